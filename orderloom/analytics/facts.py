@@ -1,0 +1,23 @@
+"""The joins that most analyses start from. Spark prunes the columns that an analysis does not use."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.operators.joins import join_to_one
+from orderloom.schema import MONEY_TOTAL
+from orderloom.sources.tables import Ledger
+
+
+def billed_lines(ledger: Ledger) -> DataFrame:
+    """The invoice lines that have an invoice and an order line, with the columns of all three."""
+    return join_to_one(join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id"), ledger.lines, "order_line_id")
+
+
+def billed_orders(ledger: Ledger) -> DataFrame:
+    """The billed lines that also have an order, with its columns too."""
+    return join_to_one(billed_lines(ledger), ledger.orders, "order_id")
+
+
+def as_total(amount: Column | str) -> Column:
+    """A sum of money in its standard type. A sum over nothing is 0."""
+    return F.zeroifnull(amount).cast(MONEY_TOTAL)
