@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_to_one
@@ -92,11 +92,17 @@ class Refusal:
     problems: str
 
 
-def find_refusal(checked: DataFrame, business_key: str, order: Column | str | None = None) -> Refusal | None:
-    """None if all rows are good. The first bad row is chosen by ``order``, or else by its business key."""
-    first = F.struct(F.coalesce(business_key, F.lit("")), "problems")
-    count, found = bad_rows(checked).agg(F.count("*"), F.min_by(first, first if order is None else order)).first()
-    return Refusal(count, *found) if count else None
+def summarise_bad_rows(checked: DataFrame, business_key: str, order: str | None = None) -> DataFrame:
+    """One row with the fields of a ``Refusal``. The first bad row is chosen by ``order``, or else by its key."""
+    first = F.struct(F.coalesce(business_key, F.lit("")).alias("key"), "problems")
+    summary = bad_rows(checked).agg(F.count("*").alias("bad_row_count"), F.min_by(first, order or first).alias("first"))
+    return summary.select("bad_row_count", "first.*")
+
+
+def find_refusal(checked: DataFrame, business_key: str, order: str | None = None) -> Refusal | None:
+    """Why the checked rows cannot be loaded, or None if all are good."""
+    refusal = Refusal(*summarise_bad_rows(checked, business_key, order).first())
+    return refusal if refusal.bad_row_count else None
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.operators.joins import union_all
 from orderloom.plans.migration import Outcome, migrate, stored_id
-from orderloom.reports.exports import EXPORTS, write_reports
+from orderloom.reports.exports import Export, standard_exports, write_reports
 from orderloom.schema import BRANCH_FEED, FEED, LEDGER_TABLES, LOG_TABLES
 from orderloom.session import new_folder
 from orderloom.sources.tables import read_table
@@ -23,18 +24,21 @@ _logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """The load's outcome (None after an unexpected error) and the folder of each report that was written."""
+    """The load's outcome (None after an unexpected error), the written reports' folders and the failed reports."""
 
     load: Outcome | None
     reports: dict[str, str]
+    failed_reports: list[str]
 
     @property
     def succeeded(self) -> bool:
-        return self.load is not None and self.load.succeeded and self.reports.keys() == EXPORTS.keys()
+        return self.load is not None and self.load.succeeded and not self.failed_reports
 
 
-def load_and_report(warehouse: Warehouse, feed: DataFrame, out_dir: str) -> RunResult:
-    """Load a feed and write the reports under ``out_dir``.
+def load_and_report(
+    warehouse: Warehouse, feed: DataFrame, out_dir: str, exports: Mapping[str, Export] | None = None
+) -> RunResult:
+    """Load a feed and write the reports, by default the standard three, under ``out_dir``.
 
     The reports are written even if the load fails, from the tables as it left them. Whatever goes
     wrong is in the warehouse's two logs.
@@ -45,7 +49,9 @@ def load_and_report(warehouse: Warehouse, feed: DataFrame, out_dir: str) -> RunR
     except Exception:
         _logger.exception("The load failed; reporting on the tables as they are")
         outcome = None
-    return RunResult(outcome, write_reports(warehouse, out_dir))
+    exports = standard_exports() if exports is None else exports
+    written = write_reports(warehouse, out_dir, exports)
+    return RunResult(outcome, written, [name for name in exports if name not in written])
 
 
 @query

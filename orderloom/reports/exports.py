@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from orderloom.sources.warehouse import Warehouse, scratch_warehouse
 
 Export = Callable[[Warehouse, str], None]
 
-_COUNT_WIDTH = 5
+COUNT_WIDTH = 5
 
 # The titles, widths and separators of the three reports.
 SUMMARY_LAYOUT = Layout(
@@ -59,7 +60,7 @@ SUPPLIER_LAYOUT = Layout(
         Cell("supplier_contact_name", "Supplier Contact", 25),
         Cell("supplier_contact_no_1", "Contact No. 1", 15, right_aligned=True),
         Cell("supplier_contact_no_2", "Contact No. 2", 15, right_aligned=True),
-        Cell("total_orders", "Total", _COUNT_WIDTH, right_aligned=True),
+        Cell("total_orders", "Total", COUNT_WIDTH, right_aligned=True),
         Cell("order_total_amount", "Order Total Amount", 20, right_aligned=True),
     ),
     separator=" | ",
@@ -87,18 +88,20 @@ def write_second_highest(warehouse: Warehouse, path: str) -> None:
 def write_supplier_totals(warehouse: Warehouse, path: str, start: date = PERIOD_START, end: date = PERIOD_END) -> None:
     """Write the period's supplier totals by name."""
     rows = supplier_period_rows(warehouse.current.ledger, start, end)
-    rows = rows.withColumn("total_orders", format_count(F.col("total_orders"), _COUNT_WIDTH))
+    rows = rows.withColumn("total_orders", format_count(F.col("total_orders"), COUNT_WIDTH))
     write_report(rows, SUPPLIER_LAYOUT, rows.columns, path)
 
 
-EXPORTS: Mapping[str, Export] = {
-    "order_invoice_summary": write_summary,
-    "second_highest_order": write_second_highest,
-    "supplier_order_info": write_supplier_totals,
-}
+def standard_exports(start: date = PERIOD_START, end: date = PERIOD_END) -> dict[str, Export]:
+    """The three reports by name, the supplier totals for the given period."""
+    return {
+        "order_invoice_summary": write_summary,
+        "second_highest_order": write_second_highest,
+        "supplier_order_info": partial(write_supplier_totals, start=start, end=end),
+    }
 
 
-def write_reports(warehouse: Warehouse, out_dir: str, exports: Mapping[str, Export] = EXPORTS) -> dict[str, str]:
+def write_reports(warehouse: Warehouse, out_dir: str, exports: Mapping[str, Export]) -> dict[str, str]:
     """Write each report to a new folder of its name under ``out_dir``; the folders that were written.
 
     A report that fails goes to the error log and does not stop the others.

@@ -1,13 +1,10 @@
 WITH
--- include reports/sql/summary_rows.sql
-SELECT 1::BIGINT AS line_no, format('{:10} ¦ {:15} ¦ {:30} ¦ {:20} ¦ {:15} ¦ {:20} ¦ {:20} ¦ {:20} ¦ {:20}', 'Order#', 'Order Period',
-    'Supplier Name', 'Order Total', 'Order Status', 'Invoice Reference', 'Invoice Total', 'Invoice Status', 'Action') AS line_text
+-- include reports/sql/summary_lines.sql
+SELECT 1::BIGINT AS line_no,
+    format('{:10} ¦ {:15} ¦ {:30} ¦ {:20} ¦ {:15} ¦ {:20} ¦ {:20} ¦ {:20} ¦ {:20}',
+        'Order#', 'Order Period', 'Supplier Name', 'Order Total', 'Order Status',
+        'Invoice Reference', 'Invoice Total', 'Invoice Status', 'Action') AS line_text
 UNION ALL SELECT 2, repeat('-', 149)
 UNION ALL
-SELECT 2 + row_number() OVER (ORDER BY order_date DESC, order_number, order_line_id, invoice_line_id),
-    regexp_replace(array_to_string([
-        if(cell[2] < 0, lpad(coalesce(cell[1], '-'), -cell[2], ' '), rpad(coalesce(cell[1], '-'), cell[2], ' '))
-        FOR cell IN [(order_number::VARCHAR, -10), (order_period, 15), (supplier_name, 30), (order_total_amount, -20), (order_status, 15),
-            (invoice_reference, 20), (invoice_total_amount, -20), (invoice_status, 20), (action, 20)]
-    ], ' | '), '[\r\n]', ' ', 'g')
-FROM summary_row
+SELECT 2 + row_number() OVER (ORDER BY order_date DESC, order_number, order_line_id, invoice_line_id), line_text
+FROM summary_line

@@ -1,7 +1,9 @@
+-- include reports/sql/title_case.sql
+,
 summary_row AS (
     SELECT try_cast(regexp_extract(order_ref[3:], '^\d{1,18}$') AS BIGINT) AS order_number,
         upper(strftime(order_date, '%b-%Y')) AS order_period,
-        coalesce(array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN regexp_extract_all(name, '[\pL\pN]+|[^\pL\pN]')], ''), '') AS supplier_name,
+        supplier_name,
         if(abs(order_total_amount) >= 1e8, repeat('#', 14), lpad(format('{:,.2f}', order_total_amount), 14, ' ')) AS order_total_amount,
         status AS order_status,
         invoice_reference,
@@ -9,6 +11,6 @@ summary_row AS (
         invoice_status,
         CASE WHEN invoice_status IS NULL THEN 'To verify' WHEN invoice_status = 'Pending' THEN 'To follow up' ELSE 'OK' END AS action,
         order_date, order_line_id, invoice_line_id
-    FROM po_line JOIN po_order USING (order_id) JOIN po_supplier USING (supplier_id)
+    FROM po_line JOIN po_order USING (order_id) JOIN titled_supplier USING (supplier_id)
     LEFT JOIN po_invoice_line USING (order_line_id) LEFT JOIN po_invoice USING (invoice_id)
 )

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_to_null
-from orderloom.schema import FEED_TEXT_BYTES, FEED_TEXT_COLUMNS
+from orderloom.operators.ordered import count_before, look_back
+from orderloom.schema import FEED, FEED_TEXT_BYTES, FEED_TEXT_COLUMNS
+from orderloom.sources.tables import conform
 
 # One field and its closing comma, starting right where the last match ended. A field is quoted,
 # with inner quotes doubled, or starts with anything but a quote, or is empty.
@@ -69,3 +71,11 @@ def read_feed_files(spark: SparkSession, path: str, line_separator: str | None =
     """
     reader = spark.read.schema(", ".join(f"{name} string" for name in FEED_TEXT_COLUMNS)).options(**_FILE_OPTIONS)
     return reader.csv(path, multiLine=True, mode="FAILFAST", nullValue=_UNUSED_NULL_MARKER, lineSep=line_separator)
+
+
+def read_as_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated files as a feed whose ``src_seq`` follows the file names, then the records."""
+    records = read_feed_files(spark, path, line_separator=None)
+    placed = records.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
+    numbered = look_back(placed, order=["file_path", "position"], src_seq=count_before())
+    return conform(numbered.withColumn("sent_at", F.lit(None)), FEED)

@@ -41,8 +41,12 @@ class Layout:
         line = F.concat_ws(self.separator, *(self._field(cell) for cell in self.cells))
         return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
+    def text_of(self, column: str) -> Column:
+        """A value as text, or the mark for a missing one."""
+        return F.coalesce(F.col(column).cast("string"), F.lit(self.missing))
+
     def _field(self, cell: Cell) -> Column:
-        value = F.coalesce(F.col(cell.column).cast("string"), F.lit(self.missing))
+        value = self.text_of(cell.column)
         if cell.width is None:
             return value
         return (F.lpad if cell.right_aligned else F.rpad)(value, cell.width, " ")

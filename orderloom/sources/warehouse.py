@@ -141,6 +141,11 @@ class Warehouse:
             with self.change() as draft:
                 draft.replace({table: draft.read(table) for table in missing})
 
+    def compact(self, tables: Iterable[Table]) -> None:
+        """Rewrite each table as one folder of evenly sized files, for instance after many small appends."""
+        with self.change() as draft:
+            draft.replace({table: draft.read(table).hint("rebalance") for table in tables})
+
     def adopt(self, data_dir: str, tables: Iterable[Table]) -> None:
         """Start tables from those of a data folder, which are read in place and never changed."""
         with self.change() as draft:

@@ -91,6 +91,7 @@ LOAD_LEDGER = StreamJob("load_ledger", lambda feed: feed, load_with_parked_lines
 DEDUPLICATE_LINES = StreamJob("deduplicate_lines", _first_lines, _pass_on_new_lines, stateful=True)
 # This one takes rows in any order.
 TRACK_SUPPLIERS = StreamJob("track_suppliers", _latest_supplier_details, _upsert_suppliers, stateful=True)
+JOBS = (LAND_ROWS, LOAD_LEDGER, DEDUPLICATE_LINES, TRACK_SUPPLIERS)
 
 
 def orders_touched(before: Snapshot, after: Snapshot) -> DataFrame:

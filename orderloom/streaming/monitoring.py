@@ -136,6 +136,7 @@ FOLLOW_UP_INVOICES = StreamJob("follow_up_invoices", _billing_notices, _update_f
 MATCH_HEADERS = StreamJob("match_headers", lambda feed: feed.withColumn("sent_micros", epoch_micros("sent_at")), _match_lines)
 # This one needs batches that follow src_seq.
 TOTAL_SUPPLIERS = StreamJob("total_suppliers", _first_headers, _add_new_orders, stateful=True)
+JOBS = (WATCH_QUALITY, FOLLOW_UP_INVOICES, MATCH_HEADERS, TOTAL_SUPPLIERS)
 
 
 @query
