@@ -36,7 +36,10 @@ def _first_two_invoices(lines: Column) -> Column:
     """Of an array of lines, the earliest, and the earliest that is on another invoice than that one."""
     first = F.array_min(lines)
     return F.flatten(
-        F.transform(F.array(first), lambda one: F.array(one, F.array_min(F.filter(lines, lambda each: each.invoice != one.invoice))))
+        F.transform(
+            F.array(first),
+            lambda one: F.array(one, F.array_min(F.filter(lines, lambda each: each.invoice != one.invoice))),
+        )
     )
 
 
@@ -51,7 +54,9 @@ def find_double_billing(ledger: Ledger, days: int = TWIN_WINDOW_DAYS) -> DataFra
     lines = checkpoint(in_blocks(join_to_one(lines, on_several_invoices, _CHARGE, "left_semi"), *_CHARGE, "day", "id"))
 
     per_invoice = lines.groupBy(*_CELL, "invoice").agg(F.count("*").alias("lines"), F.min("id").alias("id"))
-    own_invoice = per_invoice.select(*_CELL, "invoice", _lines_in_earlier_cells([*_CHARGE, "invoice"], days).alias("own_before"))
+    own_invoice = per_invoice.select(
+        *_CELL, "invoice", _lines_in_earlier_cells([*_CHARGE, "invoice"], days).alias("own_before")
+    )
     recent_cells = Window.partitionBy(*_CHARGE).orderBy("day").rangeBetween(-days, 0)
     all_invoices = (
         per_invoice.groupBy(*_CELL)

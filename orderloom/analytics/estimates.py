@@ -37,7 +37,11 @@ def estimate_cardinality(feed: DataFrame) -> DataFrame:
         "invoice_count": empty_to_null("invoice_reference"),
     }
     sketches = (
-        _with_merge_group(feed.select(month_of(F.to_date("sent_at")).alias("month"), *(key.alias(name) for name, key in counted.items())))
+        _with_merge_group(
+            feed.select(
+                month_of(F.to_date("sent_at")).alias("month"), *(key.alias(name) for name, key in counted.items())
+            )
+        )
         .groupBy("month", "merge_group")
         .agg(F.count("*").alias("rows"), *(F.hll_sketch_agg(name, _HLL_PRECISION).alias(name) for name in counted))
     )
@@ -59,7 +63,9 @@ def estimate_invoice_quantiles(ledger: Ledger) -> DataFrame:
         return F.expr(f"kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01").cast(MONEY)
 
     amounts = join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id").select(
-        month_of("invoice_date").alias("period"), "invoice_status", F.expr("CAST(invoice_amount * 100 AS BIGINT) AS cents")
+        month_of("invoice_date").alias("period"), "invoice_status", F.expr(
+            "CAST(invoice_amount * 100 AS BIGINT) AS cents"
+        )
     )
     return (
         _with_merge_group(amounts)
@@ -81,20 +87,20 @@ def find_heavy_keys(feed: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
     With the default, every key on 1% of the rows is reported and none on less than 0.5%.
     """
-    keys = {"supplier": trimmed("supplier_name"), "order": parent_ref("order_ref"), "description": empty_to_null("order_description")}
+    keys = {
+        "supplier": trimmed("supplier_name"),
+        "order": parent_ref("order_ref"),
+        "description": empty_to_null("order_description"),
+    }
     most = min(int(2 / share), _TRACKED_KEYS)
-    merged = (
-        _with_merge_group(feed.select(*(key.alias(kind) for kind, key in keys.items())))
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), *(F.expr(f"approx_top_k_accumulate(`{kind}`, {_TRACKED_KEYS})").alias(kind) for kind in keys))
-        .agg(
-            F.sum("rows").alias("rows"),
-            *(F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{kind}`, {_TRACKED_KEYS}), {most})").alias(kind) for kind in keys),
-        )
-    )
+    keyed = feed.select(*(key.alias(kind) for kind, key in keys.items())).unpivot([], list(keys), "key_kind", "key")
     return (
-        merged.unpivot("rows", list(keys), "key_kind", "top")
-        .selectExpr("rows", "key_kind", "inline(top) AS (key_value, row_estimate)")
+        _with_merge_group(keyed)
+        .groupBy("key_kind", "merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key, {_TRACKED_KEYS}) AS sketch"))
+        .groupBy("key_kind")
+        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS}) AS sketch"))
+        .selectExpr("rows", "key_kind", f"inline(approx_top_k_estimate(sketch, {most})) AS (key_value, row_estimate)")
         .where(f"key_value IS NOT NULL AND row_estimate >= {share} * rows")
         .drop("rows")
     )
@@ -122,7 +128,11 @@ def count_active_suppliers(orders: DataFrame, days: int = ACTIVE_DAYS) -> DataFr
     so_far = Window.orderBy("day")
     return (
         steps.groupBy("day")
-        .agg(F.sum("suppliers").alias("suppliers"), F.sum("orders").alias("orders"), F.expr("bool_or(orders > 0) AS has_orders"))
+        .agg(
+            F.sum("suppliers").alias("suppliers"),
+            F.sum("orders").alias("orders"),
+            F.expr("bool_or(orders > 0) AS has_orders"),
+        )
         .withColumns({"order_count": F.sum("orders").over(so_far), "active_suppliers": F.sum("suppliers").over(so_far)})
         .where("has_orders")
         .select(F.date_from_unix_date("day").alias("order_date"), "order_count", "active_suppliers")

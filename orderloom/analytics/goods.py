@@ -32,7 +32,13 @@ def find_price_outliers(lines: DataFrame, min_lines: int = 5, deviations: int =
     return (
         join_to_one(lines, norms, _GOODS)
         .where(f"abs(order_line_amount - median_amount) > {deviations} * median")
-        .select("order_line_id", _GOODS, "order_line_amount", "median_amount", F.col("median").cast(MONEY).alias("median_deviation"))
+        .select(
+            "order_line_id",
+            _GOODS,
+            "order_line_amount",
+            "median_amount",
+            F.col("median").cast(MONEY).alias("median_deviation"),
+        )
     )
 
 
@@ -51,7 +57,9 @@ def fit_price_index(ledger: Ledger, iterations: int = 10) -> DataFrame:
     """
     priced = join_to_one(ledger.lines.where("order_line_amount > 0"), ledger.orders, "order_id")
     cells = checkpoint(
-        priced.groupBy("supplier_id", _GOODS).agg(F.count("*").alias("lines"), F.sum(F.ln("order_line_amount")).alias("log_sum"))
+        priced.groupBy("supplier_id", _GOODS).agg(
+            F.count("*").alias("lines"), F.sum(F.ln("order_line_amount")).alias("log_sum")
+        )
     )
     with_supplier_effect = cells.withColumn("effect", F.lit(0.0))
     for _ in range(iterations):
@@ -59,7 +67,9 @@ def fit_price_index(ledger: Ledger, iterations: int = 10) -> DataFrame:
         suppliers = checkpoint(
             join_to_one(cells, goods, _GOODS)
             .groupBy("supplier_id")
-            .agg(F.expr("sum(lines) AS line_count"), F.expr("sum(log_sum - lines * effect) / (sum(lines) + 1) AS effect"))
+            .agg(
+                F.expr("sum(lines) AS line_count"), F.expr("sum(log_sum - lines * effect) / (sum(lines) + 1) AS effect")
+            )
         )
         with_supplier_effect = join_to_one(cells, suppliers, "supplier_id")
     return suppliers.selectExpr("supplier_id", "line_count", "exp(effect) AS price_index")

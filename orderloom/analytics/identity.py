@@ -30,7 +30,11 @@ def group_linked_suppliers(suppliers: DataFrame) -> DataFrame:
     All who share a value are linked to the first of them and not to each other, so edges stay linear.
     """
     traits = suppliers.selectExpr("supplier_id AS a", _TRAITS).where("value <> ''")
-    shared = traits.groupBy("kind", "value").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
+    shared = (
+        traits.groupBy("kind", "value")
+        .agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
     linked = connected_components(join_to_one(traits, shared, ["kind", "value"])).toDF("supplier_id", "leader")
     groups = linked.groupBy("leader").agg(F.min("supplier_id").alias("group_id"), F.count("*").alias("group_size"))
     return suppliers.join(join_to_one(linked, groups, "leader"), "supplier_id", "left").selectExpr(

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import as_total, billed_lines, billed_orders
+from orderloom.analytics.facts import billed_lines, billed_orders
 from orderloom.catalog import query
+from orderloom.functions.amounts import as_total
 from orderloom.operators.joins import join_to_one, union_all
 from orderloom.reports.orders import lines_with_invoices
 from orderloom.sources.tables import Ledger, read_ledger
@@ -17,7 +18,9 @@ AGING_DATE = date(2022, 9, 30)
 def count_orders_by_action(ledger: Ledger) -> DataFrame:
     """Per supplier, its orders to follow up, to verify and in order. An order counts by its most pressing line."""
     per_order = lines_with_invoices(ledger).groupBy("order_id").agg(
-        F.expr("bool_or(invoice_status <=> 'Pending') AS pending"), F.expr("bool_or(invoice_status IS NULL) AS unbilled")
+        F.expr("bool_or(invoice_status <=> 'Pending') AS pending"), F.expr(
+            "bool_or(invoice_status IS NULL) AS unbilled"
+        )
     )
     per_supplier = (
         per_order.join(ledger.orders, "order_id")
@@ -33,7 +36,13 @@ def count_orders_by_action(ledger: Ledger) -> DataFrame:
 
 def age_band(age: Column) -> Column:
     """The band of an age in days."""
-    return F.when(age < 0, "future").when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise("over 90")
+    return (
+        F.when(age < 0, "future")
+        .when(age <= 30, "0-30")
+        .when(age <= 60, "31-60")
+        .when(age <= 90, "61-90")
+        .otherwise("over 90")
+    )
 
 
 def age_pending_invoices(ledger: Ledger, as_of: date = AGING_DATE) -> DataFrame:
@@ -45,9 +54,16 @@ def age_pending_invoices(ledger: Ledger, as_of: date = AGING_DATE) -> DataFrame:
     band = ["supplier_id", "age_band"]
     return (
         pending.withColumn("age_band", age_band(F.datediff(F.lit(as_of), "invoice_date")))
-        .groupingSets([[*band, "invoice_reference"], [*band, "invoice_hold_reason"]], *band, "invoice_reference", "invoice_hold_reason")
+        .groupingSets(
+            [[*band, "invoice_reference"], [*band, "invoice_hold_reason"]],
+            *band,
+            "invoice_reference",
+            "invoice_hold_reason",
+        )
         .agg(F.count("*").alias("lines"), F.sum("invoice_amount").alias("amount"))
-        .withColumn("hold", F.expr("if(invoice_hold_reason <> '', struct(-lines, invoice_hold_reason AS reason, amount), NULL)"))
+        .withColumn(
+            "hold", F.expr("if(invoice_hold_reason <> '', struct(-lines, invoice_hold_reason AS reason, amount), NULL)")
+        )
         .groupBy(*band)
         .agg(
             F.count("invoice_reference").alias("invoice_count"),
@@ -86,10 +102,14 @@ def track_open_commitment(ledger: Ledger) -> DataFrame:
     events = union_all(
         [
             ledger.orders.selectExpr("supplier_id", "order_date AS activity_date", "order_total_amount AS ordered"),
-            billed_orders(ledger).selectExpr("supplier_id", "invoice_date AS activity_date", "invoice_amount AS invoiced"),
+            billed_orders(ledger).selectExpr(
+                "supplier_id", "invoice_date AS activity_date", "invoice_amount AS invoiced"
+            ),
         ]
     )
-    daily = events.groupBy("supplier_id", "activity_date").agg(*(as_total(F.sum(name)).alias(name) for name in ("ordered", "invoiced")))
+    daily = events.groupBy("supplier_id", "activity_date").agg(
+        *(as_total(F.sum(name)).alias(name) for name in ("ordered", "invoiced"))
+    )
     to_date = Window.partitionBy("supplier_id").orderBy("activity_date")
     return daily.withColumn("open_balance", as_total(F.sum(F.expr("ordered - invoiced")).over(to_date)))
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import as_total
 from orderloom.catalog import query
+from orderloom.functions.amounts import as_total
 from orderloom.functions.dates import month_of
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.ordered import count_before, look_back, total_before
@@ -24,7 +24,11 @@ def spend_by_month(orders: DataFrame) -> DataFrame:
     monthly = orders.groupBy("supplier_id", month_of("order_date").alias("period")).agg(
         F.count("*").alias("order_count"), F.sum("order_total_amount").alias("order_total")
     )
-    month_before = Window.partitionBy("supplier_id").orderBy(F.expr("12 * year(period) + month(period)")).rangeBetween(-1, -1)
+    month_before = (
+        Window.partitionBy("supplier_id")
+        .orderBy(F.expr("12 * year(period) + month(period)"))
+        .rangeBetween(-1, -1)
+    )
     this_year = Window.partitionBy("supplier_id", F.year("period")).orderBy("period")
     monthly = monthly.withColumns(
         {
@@ -59,14 +63,19 @@ def roll_up_spend(orders: DataFrame) -> DataFrame:
 
 def classify_suppliers_by_spend(orders: DataFrame) -> DataFrame:
     """Suppliers with a positive order value, ranked, with their share and their class by cumulative share."""
-    totals = orders.groupBy("supplier_id").agg(F.sum("order_total_amount").alias("order_total")).where("order_total > 0")
+    totals = (
+        orders.groupBy("supplier_id")
+        .agg(F.sum("order_total_amount").alias("order_total"))
+        .where("order_total > 0")
+    )
     ranked = look_back(
         totals.withColumn("descending", -F.col("order_total")),
         order=["descending", "supplier_id"],
         above=count_before(),
         held_above=total_before("order_total"),
     )
-    return ranked.withColumns({"held_above": as_total("held_above"), "all_spend": ranked.agg(as_total(F.sum("order_total"))).scalar()}).selectExpr(
+    all_spend = ranked.agg(as_total(F.sum("order_total"))).scalar()
+    return ranked.withColumns({"held_above": as_total("held_above"), "all_spend": all_spend}).selectExpr(
         "supplier_id",
         "order_total",
         "above + 1 AS spend_rank",
@@ -93,7 +102,9 @@ def runner_up_orders(orders: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("order_total_amount"))))
         .where("place <= 2")
         .groupBy(*group)
-        .agg(F.max("order_total_amount").alias("highest_total"), F.min("order_total_amount").alias("order_total_amount"))
+        .agg(
+            F.max("order_total_amount").alias("highest_total"), F.min("order_total_amount").alias("order_total_amount")
+        )
         .where("order_total_amount < highest_total")
     )
     runners_up = join_to_one(orders, top_two, [*group, "order_total_amount"])

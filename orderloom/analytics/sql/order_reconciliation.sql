@@ -1,5 +1,6 @@
 WITH purchase AS (
-    SELECT DISTINCT order_id, order_line_number, order_line_description, order_line_amount FROM po_line WHERE order_line_status <> 'Cancelled'
+    SELECT DISTINCT order_id, order_line_number, order_line_description, order_line_amount FROM po_line
+    WHERE order_line_status <> 'Cancelled'
 ),
 ordered AS (SELECT order_id, sum(order_line_amount) AS ordered FROM purchase GROUP BY 1),
 invoiced AS (

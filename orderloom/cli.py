@@ -111,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     reports = argparse.ArgumentParser(add_help=False)
     reports.add_argument("--reports", required=True, help="where to create one folder per report")
-    reports.add_argument("--start", type=date.fromisoformat, default=PERIOD_START, help="first day of the supplier report")
+    reports.add_argument(
+        "--start", type=date.fromisoformat, default=PERIOD_START, help="first day of the supplier report"
+    )
     reports.add_argument("--end", type=date.fromisoformat, default=PERIOD_END, help="last day of the supplier report")
 
     parser = argparse.ArgumentParser(prog="orderloom", description="Load purchase-order feeds and report on them.")
@@ -124,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_init, warehouse).add_argument("--data", help="a folder of existing tables, which are read in place")
     command(_run, warehouse, feed, reports)
-    command(_load, warehouse, feed).add_argument("--bad-rows", choices=["stop", "quarantine", "withdraw"], default="stop")
+    command(_load, warehouse, feed).add_argument(
+        "--bad-rows", choices=["stop", "quarantine", "withdraw"], default="stop"
+    )
     command(_report, warehouse, reports)
     stream = command(_stream, warehouse)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -1,9 +1,9 @@
-"""Reading money from feed text."""
+"""Reading money from feed text, and totalling it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.schema import MONEY
+from orderloom.schema import MONEY, MONEY_TOTAL
 
 
 def clean_amount(text: Column | str) -> Column:
@@ -25,3 +25,8 @@ def likely_amount(text: Column | str) -> Column:
 def is_damaged_amount(text: Column | str) -> Column:
     """Whether the text holds anything but digits, commas and spaces, so cleaning may distort it."""
     return F.regexp_like(text, F.lit("[^0-9, ]"))
+
+
+def as_total(amount: Column | str) -> Column:
+    """A sum of money in its standard type. A sum over nothing is 0."""
+    return F.zeroifnull(amount).cast(MONEY_TOTAL)

@@ -1,12 +1,17 @@
-"""Reading dates from feed text that mixes many formats."""
+"""Reading dates from feed text that mixes many formats.
+
+Trying ``to_date`` with a dozen patterns costs an exception for each miss. Here a format is ruled out by
+looking its day and month up in a list, and only a plausible reading is cast.
+"""
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted formats as Spark patterns, in order of precedence. "-" stands for any separator.
+# The accepted formats in order of precedence, in Spark's pattern letters. "-" stands for any separator.
 DATE_FORMATS = (
     "yyyy-M-d",
     "M-d-yyyy",
@@ -24,33 +29,51 @@ DATE_FORMATS = (
 MONTH_FIRST_FORMATS = ("M-d-yyyy", "M-d-yy", "MMddyyyy")
 DAY_FIRST_FORMATS = ("d-M-yyyy", "d-M-yy", "ddMMyyyy")
 
-_SEPARATOR = "[^0-9A-Za-z]+"
-_FIELD_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "yy": "[0-9]{2}",
-    "MMMM": "[A-Za-z]{4,9}",
-    "MMM": "[A-Za-z]{3}",
-    "MM": "(?:0[1-9]|1[0-2])",
-    "M": "(?:0?[1-9]|1[0-2])",
-    "dd": "(?:0[1-9]|[12][0-9]|3[01])",
-    "d": "(?:0?[1-9]|[12][0-9]|3[01])",
-    "-": _SEPARATOR,
-}
-
-
-def _shape(date_format: str) -> str:
-    fields = re.findall("y+|M+|d+|-", date_format)
-    return r"\A *" + "".join(_FIELD_SHAPES[field] for field in fields) + r" *\z"
-
-
-def normalize_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The date by the first format that covers the whole text and gives a real date, else null.
-
-    A failed parse costs the JVM an exception, so a format is tried only on text of its shape.
+_MONTHS = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split()
+
+
+def _read_field(field: str, piece: str) -> tuple[str, str]:
+    """SQL for whether a piece of text fits a pattern field, and for its value as it stands in an ISO date."""
+    if field == "yyyy":
+        return f"length({piece}) = 4 AND {piece} <> '0000'", piece
+    if field == "yy":
+        return f"length({piece}) = 2", f"'20' || {piece}"
+    if field in ("MMM", "MMMM"):
+        names = ",".join(name[:3] if field == "MMM" else name for name in _MONTHS)
+        month = f"find_in_set(upper({piece}), '{names}')"
+        return f"{month} > 0", f"string({month})"
+    numbers = range(1, 13 if field[0] == "M" else 32)
+    spellings = ",".join([*(f"{number:02}" for number in numbers), *map(str, numbers[:9])])
+    return f"find_in_set({piece}, '{spellings}') > 0", piece
+
+
+def _read_format(date_format: str) -> str:
+    """SQL for the date that the array ``pieces`` spells in this format, or null."""
+    fields = list(re.finditer("y+|M+|d+", date_format))
+    if "-" in date_format:
+        layout = "size(pieces) = 3"
+        pieces = [f"get(pieces, {index})" for index in range(3)]
+    else:
+        layout = f"size(pieces) = 1 AND length(pieces[0]) = {len(date_format)}"
+        pieces = [f"substr(pieces[0], {field.start() + 1}, {len(field[0])})" for field in fields]
+    read = {field[0][0]: _read_field(field[0], piece) for field, piece in zip(fields, pieces)}
+    fits = " AND ".join([layout, *(read[letter][0] for letter in "yMd")])
+    iso_text = f"concat_ws('-', {', '.join(read[letter][1] for letter in 'yMd')})"
+    return f"if({fits}, try_cast({iso_text} AS DATE), NULL)"
+
+
+def normalize_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The date by the first format that covers the column's whole text and gives a real date, else null.
+
+    Outer spaces are ignored. Any other run of characters but ASCII letters and digits is one separator.
     """
-    unified = F.regexp_replace(F.trim(text), _SEPARATOR, "-")
-    attempts = [F.when(F.regexp_like(text, F.lit(_shape(each))), F.try_to_date(unified, each)) for each in formats]
-    return F.coalesce(*attempts)
+    hyphenated = f"replace(replace({column}, '/', '-'), '.', '-')"
+    is_tidy = f"translate({hyphenated}, '{string.digits}{string.ascii_letters}', '') IN ('', '--')"
+    unified = f"if({is_tidy}, {hyphenated}, regexp_replace(trim({column}), '[^0-9A-Za-z]+', '-'))"
+    # Passing the pieces through a lambda splits the text once, however many formats look at it.
+    return F.expr(
+        f"transform(array(split({unified}, '-')), pieces -> coalesce({', '.join(map(_read_format, formats))}))[0]"
+    )
 
 
 def parse_iso_date(text: Column | str) -> Column:
@@ -58,12 +81,12 @@ def parse_iso_date(text: Column | str) -> Column:
     return F.try_to_date(F.regexp_substr(text, F.lit(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")), "yyyy-MM-dd")
 
 
-def day_first_date(text: Column | str) -> Column:
-    """The day-first reading of an all-numeric date, or null if it is year-first or has none.
+def day_first_date(column: str) -> Column:
+    """The date as it would be read if no format put the month first.
 
     Where this differs from ``normalize_date``, the text is ambiguous and was read month-first.
     """
-    return F.when(F.isnull(normalize_date(text, ["yyyyMMdd"])), normalize_date(text, DAY_FIRST_FORMATS))
+    return normalize_date(column, [each for each in DATE_FORMATS if each not in MONTH_FIRST_FORMATS])
 
 
 def month_of(date: Column | str) -> Column:

@@ -46,4 +46,8 @@ def format_count(count: Column, width: int) -> Column:
 
 def action_for(invoice_status: Column) -> Column:
     """What the accounts team should do about a line, given its invoice's status."""
-    return F.when(F.isnull(invoice_status), "To verify").when(invoice_status == "Pending", "To follow up").otherwise("OK")
+    return (
+        F.when(F.isnull(invoice_status), "To verify")
+        .when(invoice_status == "Pending", "To follow up")
+        .otherwise("OK")
+    )

@@ -1,5 +1,7 @@
 """Text rules. Throughout the ledger, empty text means "no value"."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,4 +39,4 @@ def match_key(name: Column | str) -> Column:
 
 def value_shape(text: Column | str) -> Column:
     """The format of a value: ``9`` for each ASCII digit, ``A`` for each ASCII letter."""
-    return F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]", "A")
+    return F.translate(text, digits + ascii_letters, "9" * len(digits) + "A" * len(ascii_letters))

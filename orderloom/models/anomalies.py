@@ -51,7 +51,7 @@ def _norms(lines: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def score_anomalies(ledger: Ledger) -> DataFrame:
-    """Every invoice line with a score per aspect, their combined ``anomaly_score``, its ``main_reason`` and its rank."""
+    """Every invoice line with its rank, a score per aspect, the combined ``anomaly_score`` and a ``main_reason``."""
     lines = checkpoint(
         billed_orders(ledger).selectExpr(
             "invoice_line_id",
@@ -65,9 +65,13 @@ def score_anomalies(ledger: Ledger) -> DataFrame:
         )
     )
     suppliers = _norms(lines, "supplier_id", "lag").withColumnRenamed("lines", "supplier_lines")
-    suppliers = suppliers.join(ledger.suppliers.selectExpr("supplier_id", "name AS supplier_name"), "supplier_id", "left")
+    suppliers = suppliers.join(
+        ledger.suppliers.selectExpr("supplier_id", "name AS supplier_name"), "supplier_id", "left"
+    )
     purchase_kind = ["supplier_id", "order_description"]
-    habits = join_to_one(lines.groupBy(*purchase_kind).agg(F.count("*").alias("category_lines")), suppliers, "supplier_id")
+    habits = join_to_one(
+        lines.groupBy(*purchase_kind).agg(F.count("*").alias("category_lines")), suppliers, "supplier_id"
+    )
     prices = _norms(lines, "order_line_description", "log_price")
 
     squares = " + ".join(f"pow({aspect}_score, 2)" for aspect in ASPECTS)
@@ -83,7 +87,9 @@ def score_anomalies(ledger: Ledger) -> DataFrame:
         )
         .selectExpr("*", f"sqrt({squares}) AS anomaly_score", f"greatest({labelled}).aspect AS main_reason")
     )
-    ranked = look_back(scored.withColumn("calm", -F.col("anomaly_score")), order=["calm", "invoice_line_id"], odder=count_before())
+    ranked = look_back(
+        scored.withColumn("calm", -F.col("anomaly_score")), order=["calm", "invoice_line_id"], odder=count_before()
+    )
     return ranked.selectExpr("odder + 1 AS anomaly_rank", *scored.columns)
 
 

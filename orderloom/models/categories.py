@@ -31,7 +31,12 @@ def _terms() -> Column:
 def find_categories(orders: DataFrame) -> DataFrame:
     """The common order descriptions, each as ``order_description`` and as ``category``."""
     is_common = F.col("count") * MAX_CATEGORIES >= orders.agg(F.count("*")).scalar()
-    return orders.groupBy("order_description").count().where(is_common).selectExpr("order_description", "order_description AS category")
+    return (
+        orders.groupBy("order_description")
+        .count()
+        .where(is_common)
+        .selectExpr("order_description", "order_description AS category")
+    )
 
 
 def classify_lines(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame:

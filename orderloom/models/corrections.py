@@ -41,7 +41,11 @@ def _date_readings(feed: DataFrame) -> DataFrame:
         "is_header": F.expr(IS_HEADER),
         "sent_on": F.to_date("sent_at"),
     }
-    texts = loaded_texts(feed.withColumns(context), {"order_date": "true", "invoice_date": IS_INVOICED_LINE}, [*context, "invoice_reference"])
+    texts = loaded_texts(
+        feed.withColumns(context),
+        {"order_date": "true", "invoice_date": IS_INVOICED_LINE},
+        [*context, "invoice_reference"],
+    )
     readings = texts.select(
         "src_seq",
         "column_name",
@@ -62,7 +66,9 @@ def _with_habit(ambiguous: DataFrame, clear: DataFrame) -> DataFrame:
     """Add ``supplier_habit``: the log odds that this supplier writes this format day-first, from its clear dates."""
     numeric = clear.where("(day_first_date <=> loaded_date) <> (month_first_date <=> loaded_date)")
     by_shape = numeric.groupBy("shape").agg(F.expr("(count(day_first_date) + 0.5D) / (count(*) + 1) AS usual"))
-    by_supplier = numeric.groupBy("supplier", "shape").agg(F.count("day_first_date").alias("day_first"), F.count("*").alias("dates"))
+    by_supplier = numeric.groupBy("supplier", "shape").agg(
+        F.count("day_first_date").alias("day_first"), F.count("*").alias("dates")
+    )
     chance = f"(coalesce(day_first, 0) + {_HABIT_PRIOR} * coalesce(usual, 0.5)) / (coalesce(dates, 0) + {_HABIT_PRIOR})"
     known = join_to_one(join_to_one(ambiguous, by_shape, "shape", "left"), by_supplier, ["supplier", "shape"], "left")
     return known.selectExpr(*ambiguous.columns, f"ln({chance}) - ln(1 - {chance}) AS supplier_habit")
@@ -82,7 +88,10 @@ def _with_timing(ambiguous: DataFrame, clear: DataFrame) -> DataFrame:
     for reading in ("day_first_date", "loaded_date"):
         counts = F.broadcast(usual.withColumnRenamed("count", f"like_{reading}"))
         rows = rows.withColumn("delay", _delay_class(reading)).join(counts, ["column_name", "delay"], "left")
-    return rows.selectExpr(*ambiguous.columns, "log1p(coalesce(like_day_first_date, 0)) - log1p(coalesce(like_loaded_date, 0)) AS sending_time")
+    return rows.selectExpr(
+        *ambiguous.columns,
+        "log1p(coalesce(like_day_first_date, 0)) - log1p(coalesce(like_loaded_date, 0)) AS sending_time",
+    )
 
 
 def _with_sightings(rows: DataFrame, witnesses: DataFrame, *candidates: str) -> DataFrame:
@@ -104,11 +113,15 @@ def suggest_dates(feed: DataFrame, ledger: Ledger) -> DataFrame:
     sent = clear.where("subject IS NOT NULL").selectExpr("column_name", "subject", "loaded_date AS value")
 
     rows = _with_timing(_with_habit(ambiguous, clear), clear)
-    rows = _with_sightings(_with_sightings(rows, sent.distinct(), "loaded_date"), sent.union(stored).distinct(), "day_first_date")
+    rows = _with_sightings(
+        _with_sightings(rows, sent.distinct(), "loaded_date"), sent.union(stored).distinct(), "day_first_date"
+    )
     evidence = ("supplier_habit", "sending_time", "other_rows")
     strongest = ", ".join(f"struct(sign(log_odds) * {name} AS weight, '{name}' AS name)" for name in evidence)
     return (
-        rows.withColumn("other_rows", F.expr(f"{_WITNESS_WEIGHT}D * (int(day_first_date_seen) - int(loaded_date_seen))"))
+        rows.withColumn(
+            "other_rows", F.expr(f"{_WITNESS_WEIGHT}D * (int(day_first_date_seen) - int(loaded_date_seen))")
+        )
         .withColumn("log_odds", F.expr(" + ".join(evidence)))
         .selectExpr(
             "src_seq",
@@ -128,28 +141,50 @@ def suggest_amounts(feed: DataFrame, ledger: Ledger) -> DataFrame:
     A line's amounts are witnessed by its cleanly typed and stored ones. An order's total is witnessed
     by its other headers, its stored total and the sum of its lines.
     """
-    place = {"parent_ref": parent_ref("order_ref"), "line": F.when(F.expr(IS_HEADER), -1).otherwise(line_number("order_ref"))}
+    place = {
+        "parent_ref": parent_ref("order_ref"),
+        "line": F.when(F.expr(IS_HEADER), -1).otherwise(line_number("order_ref")),
+    }
     amounts = checkpoint(
         loaded_texts(feed.withColumns(place), AMOUNTS_READ, list(place)).withColumns(
-            {"is_damaged": is_damaged_amount("raw_text"), "loaded_amount": clean_amount("raw_text"), "likely_amount": likely_amount("raw_text")}
+            {
+                "is_damaged": is_damaged_amount("raw_text"),
+                "loaded_amount": clean_amount("raw_text"),
+                "likely_amount": likely_amount("raw_text"),
+            }
         )
     )
     sent = amounts.where("likely_amount IS NOT NULL").withColumnRenamed("likely_amount", "value")
-    line_sums = sent.where("column_name = 'order_line_amount'").select(*place, "value").distinct().groupBy("parent_ref").agg(F.lit(-1), F.sum("value"))
+    line_sums = (
+        sent.where("column_name = 'order_line_amount'")
+        .select(*place, "value")
+        .distinct()
+        .groupBy("parent_ref")
+        .agg(F.lit(-1), F.sum("value"))
+    )
     witnesses = (
         sent.where("NOT is_damaged")
         .select(*place, "value")
         .union(line_sums)
         .union(ledger.orders.selectExpr("order_ref", "-1", "order_total_amount"))
-        .union(join_to_one(ledger.lines, ledger.orders, "order_id").select("order_ref", "order_line_number", "order_line_amount"))
+        .union(
+            join_to_one(ledger.lines, ledger.orders, "order_id").select(
+                "order_ref", "order_line_number", "order_line_amount"
+            )
+        )
     )
     damaged = amounts.where("is_damaged")
-    witnesses = checkpoint(join_to_one(witnesses, damaged.select(*place).distinct(), list(place), "left_semi").distinct())
+    witnesses = checkpoint(
+        join_to_one(witnesses, damaged.select(*place).distinct(), list(place), "left_semi").distinct()
+    )
     undisputed = witnesses.groupBy(*place).agg(F.expr("if(count(*) = 1, min(value), NULL) AS only_value"))
 
-    rows = _with_sightings(join_to_one(damaged, undisputed, list(place), "left"), witnesses, "likely_amount", "loaded_amount")
+    rows = _with_sightings(
+        join_to_one(damaged, undisputed, list(place), "left"), witnesses, "likely_amount", "loaded_amount"
+    )
     options = ", ".join(
-        f"if({value} IS NULL, NULL, struct({value} AS value, {trust}D AS confidence, '{basis}' AS basis))" for basis, value, trust in _AMOUNT_EVIDENCE
+        f"if({value} IS NULL, NULL, struct({value} AS value, {trust}D AS confidence, '{basis}' AS basis))"
+        for basis, value, trust in _AMOUNT_EVIDENCE
     )
     return rows.withColumn("best", F.expr(f"coalesce({options})")).select(
         "src_seq",
@@ -168,7 +203,9 @@ def suggest_corrections(feed: DataFrame, ledger: Ledger) -> DataFrame:
     ``differs`` marks the values worth correcting. Without any evidence the suggestion is null.
     """
     suggestions = union_all([suggest_dates(feed, ledger), suggest_amounts(feed, ledger)])
-    return suggestions.withColumn("differs", F.expr("suggested_value IS NOT NULL AND suggested_value IS DISTINCT FROM loaded_value"))
+    return suggestions.withColumn(
+        "differs", F.expr("suggested_value IS NOT NULL AND suggested_value IS DISTINCT FROM loaded_value")
+    )
 
 
 @query

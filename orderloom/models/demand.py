@@ -35,10 +35,12 @@ def segment_suppliers(orders: DataFrame, segments: int = SEGMENTS, seed: int = 1
         )
         .select("supplier_id", "order_count", "mean_total", idle_days.alias("idle_days"))
     )
-    if suppliers.isEmpty():
+    features = F.expr("array(log1p(order_count), log1p(greatest(mean_total, 0)), idle_days)")
+    any_differ = suppliers.agg(F.min(features) < F.max(features)).first()[0]
+    if not any_differ:
         return suppliers.withColumn("segment", F.lit(0))
 
-    habits = suppliers.withColumn("habits", array_to_vector(F.expr("array(log1p(order_count), log1p(greatest(mean_total, 0)), idle_days)")))
+    habits = suppliers.withColumn("habits", array_to_vector(features))
     scaled = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(habits).transform(habits)
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(scaled)
     centres = model.clusterCenters()
@@ -47,7 +49,9 @@ def segment_suppliers(orders: DataFrame, segments: int = SEGMENTS, seed: int = 1
     return model.transform(scaled).select(*suppliers.columns, segment.alias("segment"))
 
 
-def forecast_spend(orders: DataFrame, start: date = TREND_START, months: int = TREND_MONTHS, ahead: int = FORECAST_MONTHS) -> DataFrame:
+def forecast_spend(
+    orders: DataFrame, start: date = TREND_START, months: int = TREND_MONTHS, ahead: int = FORECAST_MONTHS
+) -> DataFrame:
     """Fit a straight line to each supplier's monthly order value, and extend it ``ahead`` months, never below 0.
 
     The line runs through the ``months`` months from ``start``. Months without orders count as 0 and so

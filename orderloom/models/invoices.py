@@ -20,8 +20,8 @@ from orderloom.sources.tables import Ledger, read_ledger
 # Models learn from what is dated before this day and score the rest.
 LEARN_UNTIL = date(2022, 7, 1)
 
-# How many expected holds it takes before a key's own record weighs as much as the general rate.
-_HOLD_PRIORS = {"supplier_id": 1.5, "order_line_description": 40.0}
+# The held and free lines added to every key's record as expected, so that a short record shifts little.
+_HOLD_PRIORS = {"supplier_id": (1.5, 15), "order_line_description": (40, 400)}
 # How many orders it takes before a supplier's own lag weighs as much as the general one.
 _LAG_PRIOR_ORDERS = 0.25
 # Lines from this number on share one effect on the lag.
@@ -59,12 +59,14 @@ def score_invoice_holds(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> Data
     )
     lines = lines.withColumn("log_odds", _log_odds_by_amount(lines.where("is_history")))
     chance = "1 / (1 + exp(-log_odds))"
-    for key, prior in _HOLD_PRIORS.items():
+    for key, (prior_held, prior_free) in _HOLD_PRIORS.items():
         record = lines.where("is_history").groupBy(key).agg(
             F.count("*").alias("n"), F.count_if("held").alias("holds"), F.expr(f"sum({chance}) AS expected")
         )
-        shift = f"ln((holds + {prior}) / (expected + {prior})) - ln((n - holds + 10 * {prior}) / (n - expected + 10 * {prior}))"
-        lines = join_to_one(lines, checkpoint(record.selectExpr(key, f"{shift} AS shift")), key, "left")
+        more_held = f"(holds + {prior_held}) / (expected + {prior_held})"
+        more_free = f"(n - holds + {prior_free}) / (n - expected + {prior_free})"
+        shifts = checkpoint(record.selectExpr(key, f"ln({more_held}) - ln({more_free}) AS shift"))
+        lines = join_to_one(lines, shifts, key, "left")
         lines = lines.withColumn("log_odds", F.expr("log_odds + coalesce(shift, 0)")).drop("shift")
     return lines.where("NOT is_history").selectExpr("invoice_line_id", "held", f"{chance} AS hold_score")
 
@@ -92,7 +94,11 @@ def predict_lags(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame:
         history.select("supplier_id", "order_id", "lag_days")
         .distinct()
         .groupBy("supplier_id")
-        .agg(((F.median("lag_days") - usual) * F.count("*") / (F.count("*") + _LAG_PRIOR_ORDERS)).alias("supplier_effect"))
+        .agg(
+            (
+                (F.median("lag_days") - usual) * F.count("*") / (F.count("*") + _LAG_PRIOR_ORDERS)
+            ).alias("supplier_effect")
+        )
     )
     # At most one row per place.
     places = F.broadcast(

@@ -34,7 +34,9 @@ def frequent_pairs(rows: DataFrame, min_share: Fraction, min_baskets: int = 2) -
     )
     support = max(min_baskets, math.ceil(basket_count * min_share))
     masked = ", ".join(f"{row.basket}L" for row in widest[: support - 1])
-    contents = contents.withColumn("bit", F.expr(f"int(array_position(CAST(array({masked}) AS ARRAY<BIGINT>), basket))"))
+    contents = contents.withColumn(
+        "bit", F.expr(f"int(array_position(CAST(array({masked}) AS ARRAY<BIGINT>), basket))")
+    )
 
     items = checkpoint(
         contents.groupBy("item")

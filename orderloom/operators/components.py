@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_to_one
-from orderloom.session import checkpoint
+from orderloom.session import write_out
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -33,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The leader is an arbitrary member. Nodes that are linked only to themselves are left out.
     """
     passes = []
-    edges = checkpoint(_simple_edges(edges))
+    edges = write_out(_simple_edges(edges))
     while not edges.isEmpty():
         passes.append(_pick_leaders(edges, seed=len(passes)))
-        edges = checkpoint(_contract(edges, passes[-1]))
+        edges = write_out(_contract(edges, passes[-1]))
 
     components = edges.toDF("node", "leader")
     for leaders in reversed(passes):
         merged_later = join_to_one(leaders, components.toDF("leader", "final"), "leader", "left")
         components = merged_later.selectExpr("node", "coalesce(final, leader) AS leader")
-    return checkpoint(components)
+    return write_out(components)

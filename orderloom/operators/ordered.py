@@ -41,7 +41,9 @@ def count_before() -> Running:
 
 def last_before(value: Column | str) -> Running:
     """The nearest non-null value among the earlier rows."""
-    return Running(value, lambda each: F.last(each, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
+    return Running(
+        value, lambda each: F.last(each, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier)
+    )
 
 
 def least_before(value: Column | str) -> Running:

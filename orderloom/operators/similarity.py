@@ -43,7 +43,9 @@ def _close_texts(texts: DataFrame) -> DataFrame:
     )
     candidates = join_to_one(candidates, texts.selectExpr("text_id AS left_text", "text AS other"), "left_text")
     candidates = join_to_one(candidates, texts.withColumnRenamed("text_id", "right_text"), "right_text")
-    measured = candidates.select("left_text", "right_text", "shards", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
+    measured = candidates.select(
+        "left_text", "right_text", "shards", F.levenshtein("text", "other", MAX_EDITS).alias("distance")
+    )
     return measured.where("distance >= 0")
 
 
@@ -55,12 +57,20 @@ def similar_pairs(rows: DataFrame) -> DataFrame:
     """
     texts = checkpoint(
         rows.groupBy("text").agg(
-            F.min("id").alias("text_id"), F.count("*").alias("copies"), F.ceil(F.count("*") / _ROWS_PER_SHARD).alias("shards")
+            F.min("id").alias("text_id"), F.count("*").alias("copies"), F.ceil(
+                F.count("*") / _ROWS_PER_SHARD
+            ).alias("shards")
         )
     )
     members = join_to_one(rows, texts, "text").selectExpr("text_id", "id", "pmod(xxhash64(id), shards) AS shard")
-    repeated = texts.where("copies > 1").selectExpr("text_id AS left_text", "text_id AS right_text", "shards", "0 AS distance")
-    halves = _close_texts(texts).union(repeated).join(members.selectExpr("text_id AS left_text", "id AS left_id"), "left_text")
+    repeated = texts.where("copies > 1").selectExpr(
+        "text_id AS left_text", "text_id AS right_text", "shards", "0 AS distance"
+    )
+    halves = (
+        _close_texts(texts)
+        .union(repeated)
+        .join(members.selectExpr("text_id AS left_text", "id AS left_id"), "left_text")
+    )
     return (
         spread(halves, "left_id")
         .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))

@@ -36,11 +36,17 @@ def least_in_range(rows: DataFrame, events: DataFrame, before: int, after: int)
     event in range. Only the rest are swept.
     """
     events = events.where("key IS NOT NULL AND time IS NOT NULL")
-    per_key = events.groupBy("key").agg(F.min(F.struct("event", "time")).alias("best"), F.expr("min(time) < max(time) AS varies"))
+    per_key = events.groupBy("key").agg(
+        F.min(F.struct("event", "time")).alias("best"), F.expr("min(time) < max(time) AS varies")
+    )
     in_range = f"best.time BETWEEN time - {before} AND time + {after}"
     tried = checkpoint(
         join_to_one(rows, per_key, "key", "left").selectExpr(
-            "id", "key", "time", f"if({in_range}, best.event, NULL) AS event", f"(varies AND NOT {in_range}) IS TRUE AS is_open"
+            "id",
+            "key",
+            "time",
+            f"if({in_range}, best.event, NULL) AS event",
+            f"(varies AND NOT {in_range}) IS TRUE AS is_open",
         )
     )
     still_open = tried.where("is_open")

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import union_all
+from orderloom.functions.amounts import as_total
+from orderloom.operators.joins import join_to_one, union_all
 from orderloom.schema import MONEY, Table
 from orderloom.sources.warehouse import Snapshot
 
@@ -23,7 +24,9 @@ def table_totals(snapshot: Snapshot, tables: Iterable[Table]) -> DataFrame:
     no_amount = f"CAST(NULL AS {MONEY.simpleString()})"
     return union_all(
         snapshot.read(table).selectExpr(
-            f"'{table.name}' AS table_name", "count(*) AS row_count", f"sum({table.money_column or no_amount}) AS amount"
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            f"sum({table.money_column or no_amount}) AS amount",
         )
         for table in tables
     )
@@ -43,3 +46,26 @@ def table_changes(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
         "count_if(is_changed) AS rows_changed",
         "count(is_present) AS rows_after",
     )
+
+
+def supplier_totals(ledger: Ledger) -> DataFrame:
+    """Per supplier, the number and value of its orders, order lines and invoice lines."""
+    billed = join_to_one(ledger.invoice_lines, ledger.lines, "order_line_id")
+    amounts = union_all(
+        [
+            ledger.orders.selectExpr("order_id", "supplier_id", "order_total_amount AS order_total"),
+            ledger.lines.selectExpr("order_id", "order_line_amount AS line_total"),
+            billed.selectExpr("order_id", "invoice_amount AS invoice_total"),
+        ]
+    )
+    count_of = {f"{level}_total": f"{level}_count" for level in ("order", "line", "invoice")}
+    per_order = amounts.groupBy("order_id").agg(
+        F.max("supplier_id").alias("supplier_id"),
+        *(F.count(total).alias(count) for total, count in count_of.items()),
+        *(F.sum(total).alias(total) for total in count_of),
+    )
+    figures = []
+    for total, count in count_of.items():
+        figures += [F.zeroifnull(F.sum(count)).alias(count), as_total(F.sum(total)).alias(total)]
+    per_supplier = union_all([per_order, ledger.suppliers.select("supplier_id")]).groupBy("supplier_id").agg(*figures)
+    return ledger.suppliers.select("supplier_id", "name").join(per_supplier, "supplier_id").drop("supplier_id")

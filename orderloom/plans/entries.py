@@ -48,7 +48,9 @@ def judge_entries(entries: DataFrame, ledger: Ledger) -> DataFrame:
         .selectExpr("entry_seq", "true AS holds_id")
     )
     outcome = F.expr("coalesce(problem, if(invoice_line_id IS NULL OR holds_id, 'inserted', 'duplicate_id'))")
-    return screened.join(id_holders, "entry_seq", "left").select(*entries.columns, "assigned_id", outcome.alias("outcome"))
+    return screened.join(id_holders, "entry_seq", "left").select(
+        *entries.columns, "assigned_id", outcome.alias("outcome")
+    )
 
 
 def insert_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
@@ -68,8 +70,12 @@ def insert_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 @query
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each hand-keyed row a unique id unless it brings its own."""
-    entries = assign_entry_ids(read_table(spark, data_dir, INVOICE_LINE_ENTRY), read_table(spark, data_dir, INVOICE_LINE))
-    return entries.selectExpr("entry_seq", "invoice_line_id AS supplied_id", "invoice_line_id IS NULL AS is_generated", "assigned_id")
+    entries = assign_entry_ids(
+        read_table(spark, data_dir, INVOICE_LINE_ENTRY), read_table(spark, data_dir, INVOICE_LINE)
+    )
+    return entries.selectExpr(
+        "entry_seq", "invoice_line_id AS supplied_id", "invoice_line_id IS NULL AS is_generated", "assigned_id"
+    )
 
 
 @query

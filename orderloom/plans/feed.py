@@ -21,7 +21,9 @@ IS_INVOICED_LINE = f"{IS_LINE} AND invoice_reference <> ''"
 
 def read_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main and the branch feed, told apart by a ``feed`` column."""
-    return union_all(read_table(spark, data_dir, table).withColumn("feed", F.lit(table.name)) for table in (FEED, BRANCH_FEED))
+    return union_all(
+        read_table(spark, data_dir, table).withColumn("feed", F.lit(table.name)) for table in (FEED, BRANCH_FEED)
+    )
 
 
 def row_kind() -> Column:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
+from orderloom.functions.amounts import as_total
 from orderloom.functions.text import match_key
 from orderloom.operators.constraints import good_rows, text_rules, with_problems
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.merge import last_per_key, update_matching
 from orderloom.plans.feed import IS_INVOICED_LINE, clean_lines
 from orderloom.plans.repeats import LINE_KEY, invoices_of, stored_lines_of
-from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LINE, MONEY_TOTAL, ORDER, SUPPLIER, Table, number
+from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, Table, number
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
@@ -90,6 +91,6 @@ def merge_duplicate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
             "name",
             F.zeroifnull("merged_count").alias("merged_count"),
             F.zeroifnull("order_count").alias("order_count"),
-            F.zeroifnull("order_total").cast(MONEY_TOTAL).alias("order_total"),
+            as_total("order_total").alias("order_total"),
         )
     )

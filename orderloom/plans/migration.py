@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.operators.constraints import Refusal, find_refusal, good_rows
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import join_to_one
 from orderloom.plans import stages
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, STAGE_FAILED, log_error, log_migration
-from orderloom.plans.control_totals import table_totals
+from orderloom.plans.control_totals import supplier_totals, table_totals
 from orderloom.plans.feed import clean_headers, clean_lines
 from orderloom.plans.repeats import LINE_IDENTITY
 from orderloom.schema import (
@@ -29,7 +29,6 @@ from orderloom.schema import (
     LINE,
     LOG_TABLES,
     MIGRATION_LOG,
-    MONEY_TOTAL,
     ORDER,
     SUPPLIER,
     SUPPLIER_DETAILS,
@@ -62,12 +61,16 @@ class Outcome:
     @property
     def message(self) -> str:
         """The migration log's message."""
-        return LOAD_SUCCEEDED if self.succeeded else STAGE_FAILED.format(place=self.failed_stage.value, key=self.refusal.key)
+        if self.succeeded:
+            return LOAD_SUCCEEDED
+        return STAGE_FAILED.format(place=self.failed_stage.value, key=self.refusal.key)
 
     @property
     def details(self) -> str | None:
         """The migration log's exception text."""
-        return None if self.succeeded else f"{self.refusal.problems} (bad rows in this stage: {self.refusal.bad_row_count})"
+        if self.succeeded:
+            return None
+        return f"{self.refusal.problems} (bad rows in this stage: {self.refusal.bad_row_count})"
 
 
 class _Load:
@@ -97,7 +100,9 @@ class _Load:
         return refusal
 
     def orders(self, ledger: Ledger) -> Refusal | None:
-        orders = checkpoint(stages.check_orders(stages.new_orders(good_rows(self.headers), ledger.orders), ledger.suppliers))
+        orders = checkpoint(
+            stages.check_orders(stages.new_orders(good_rows(self.headers), ledger.orders), ledger.suppliers)
+        )
         refusal = find_refusal(orders, "order_ref")
         if refusal is None:
             with self.warehouse.change() as draft:
@@ -127,23 +132,6 @@ def migrate(warehouse: Warehouse, feed: DataFrame, to_run: Sequence[Stage] = tup
     return outcome
 
 
-def supplier_totals(ledger: Ledger) -> DataFrame:
-    """Per supplier, the number and value of its orders, order lines and invoice lines."""
-    measures = {f"{level}_{kind}": to for level in ("order", "line", "invoice") for kind, to in (("count", "long"), ("total", MONEY_TOTAL))}
-    billed = join_to_one(ledger.invoice_lines, ledger.lines.select("order_line_id", "order_id"), "order_line_id")
-    per_order = union_all(
-        [
-            ledger.orders.selectExpr("order_id", "supplier_id", "1 AS order_count", "order_total_amount AS order_total"),
-            ledger.lines.selectExpr("order_id", "1 AS line_count", "order_line_amount AS line_total"),
-            billed.selectExpr("order_id", "1 AS invoice_count", "invoice_amount AS invoice_total"),
-        ]
-    )
-    sums = [F.sum(name).alias(name) for name in measures]
-    per_supplier = per_order.groupBy("order_id").agg(F.max("supplier_id").alias("supplier_id"), *sums).groupBy("supplier_id").agg(*sums)
-    totals = [F.zeroifnull(name).cast(to).alias(name) for name, to in measures.items()]
-    return ledger.suppliers.join(per_supplier, "supplier_id", "left").select("name", *totals)
-
-
 def _trial_load(
     spark: SparkSession, data_dir: str, tables: Sequence[Table], to_run: Sequence[Stage] = tuple(Stage)
 ) -> tuple[Snapshot, Snapshot]:

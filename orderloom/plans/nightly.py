@@ -59,7 +59,9 @@ def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into the stored tables, write the three reports and return their lines."""
     warehouse = scratch_warehouse(spark, data_dir, [*LEDGER_TABLES, *LOG_TABLES])
     result = load_and_report(warehouse, read_table(spark, data_dir, FEED), new_folder(spark, "reports"))
-    return union_all(read_report(spark, path).select(F.lit(name).alias("report"), "*") for name, path in result.reports.items())
+    return union_all(
+        read_report(spark, path).select(F.lit(name).alias("report"), "*") for name, path in result.reports.items()
+    )
 
 
 @query

@@ -16,7 +16,18 @@ from orderloom.plans.control_totals import count_rows
 from orderloom.plans.feed import clean_headers, clean_lines
 from orderloom.plans.migration import Outcome, Stage, migrate
 from orderloom.plans.repeats import drop_repeats, stored_claims
-from orderloom.schema import BRANCH_FEED, FEED, INVOICE, LEDGER_TABLES, LINE, MIGRATION_LOG, ORDER, SUPPLIER, Table, text
+from orderloom.schema import (
+    BRANCH_FEED,
+    FEED,
+    INVOICE,
+    LEDGER_TABLES,
+    LINE,
+    MIGRATION_LOG,
+    ORDER,
+    SUPPLIER,
+    Table,
+    text,
+)
 from orderloom.session import checkpoint, concurrently
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Draft, Snapshot, Warehouse, scratch_warehouse
@@ -102,7 +113,9 @@ def _check_every_row(feed: DataFrame, ledger: Ledger, stage: Stage) -> DataFrame
     if stage is Stage.LINES:
         return stages.check_lines(clean_lines(feed, _raw_row()), ledger.orders)
     headers = clean_headers(feed, _raw_row())
-    return stages.check_suppliers(headers) if stage is Stage.SUPPLIERS else stages.check_orders(headers, ledger.suppliers)
+    return stages.check_suppliers(headers) if stage is Stage.SUPPLIERS else stages.check_orders(
+        headers, ledger.suppliers
+    )
 
 
 def withdraw_and_resume(warehouse: Warehouse, feed: DataFrame) -> list[Attempt]:
@@ -128,7 +141,9 @@ def withdraw_and_resume(warehouse: Warehouse, feed: DataFrame) -> list[Attempt]:
 @query
 def migrate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good rows of the branch feed, and show what became of every row."""
-    return load_with_quarantine(scratch_warehouse(spark, data_dir, LEDGER_TABLES), read_table(spark, data_dir, BRANCH_FEED))
+    return load_with_quarantine(
+        scratch_warehouse(spark, data_dir, LEDGER_TABLES), read_table(spark, data_dir, BRANCH_FEED)
+    )
 
 
 @query

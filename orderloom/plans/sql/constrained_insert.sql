@@ -6,7 +6,8 @@ screened AS (
         CASE
             WHEN invoice_id IS NULL OR invoice_amount IS NULL OR order_line_id IS NULL THEN 'missing'
             WHEN strlen(invoice_description) > 200 THEN 'too_long'
-            WHEN invoice_id NOT IN (SELECT invoice_id FROM po_invoice) OR order_line_id NOT IN (SELECT order_line_id FROM po_line) THEN 'orphan'
+            WHEN invoice_id NOT IN (SELECT invoice_id FROM po_invoice) OR order_line_id NOT IN (SELECT order_line_id
+                FROM po_line) THEN 'orphan'
         END AS problem
     FROM invoice_line_entry
 ),
@@ -15,9 +16,11 @@ judged AS (
         CASE
             WHEN problem IS NOT NULL THEN problem
             WHEN invoice_line_id IN (SELECT invoice_line_id FROM po_invoice_line) THEN 'duplicate_id'
-            WHEN invoice_line_id IS NOT NULL AND entry_seq > min(entry_seq) OVER (PARTITION BY invoice_line_id, problem) THEN 'duplicate_id'
+            WHEN invoice_line_id IS NOT NULL AND entry_seq > min(entry_seq) OVER (PARTITION BY invoice_line_id,
+                problem) THEN 'duplicate_id'
             ELSE 'inserted'
         END AS outcome
     FROM screened
 )
-SELECT entry_seq, outcome, if(outcome = 'inserted', assigned_id, NULL) AS final_id FROM judged JOIN assigned USING (entry_seq)
+SELECT entry_seq, outcome, if(outcome = 'inserted', assigned_id, NULL) AS final_id
+FROM judged JOIN assigned USING (entry_seq)

@@ -9,5 +9,6 @@ WITH
 SELECT invoice_id, invoice_reference, invoice_date,
     if(latest IS NULL, i.invoice_status, latest.status) AS invoice_status,
     if(latest IS NULL, i.invoice_hold_reason, latest.reason) AS invoice_hold_reason,
-    latest IS NOT NULL AND (latest.status <> i.invoice_status OR latest.reason IS DISTINCT FROM i.invoice_hold_reason) AS changed
+    latest IS NOT NULL AND (latest.status <> i.invoice_status OR latest.reason IS DISTINCT FROM i.invoice_hold_reason)
+        AS changed
 FROM po_invoice i LEFT JOIN notice USING (invoice_id)

@@ -9,9 +9,11 @@ SELECT name,
     coalesce(l.n, 0) AS line_count, coalesce(l.total, 0)::DECIMAL(28, 2) AS line_total,
     coalesce(i.n, 0) AS invoice_count, coalesce(i.total, 0)::DECIMAL(28, 2) AS invoice_total
 FROM loaded_supplier
-LEFT JOIN (SELECT supplier_id, count(*) AS n, sum(order_total_amount) AS total FROM loaded_order GROUP BY 1) o USING (supplier_id)
+LEFT JOIN (SELECT supplier_id, count(*) AS n, sum(order_total_amount) AS total FROM loaded_order
+    GROUP BY 1) o USING (supplier_id)
 LEFT JOIN (
-    SELECT supplier_id, count(*) AS n, sum(order_line_amount) AS total FROM loaded_line JOIN loaded_order USING (order_id) GROUP BY 1
+    SELECT supplier_id, count(*) AS n, sum(order_line_amount) AS total
+    FROM loaded_line JOIN loaded_order USING (order_id) GROUP BY 1
 ) l USING (supplier_id)
 LEFT JOIN (
     SELECT supplier_id, count(*) AS n, sum(invoice_amount) AS total

@@ -8,7 +8,8 @@ checked_header AS (
             WHEN src_seq IN (SELECT src_seq FROM row_problem) OR supplier_id IS NULL THEN 'bad_order'
         END AS refusal
     FROM header h
-    LEFT JOIN (SELECT name, min(supplier_id) AS supplier_id FROM merged_supplier GROUP BY name HAVING count(*) = 1) USING (name)
+    LEFT JOIN (SELECT name, min(supplier_id) AS supplier_id FROM merged_supplier GROUP BY name
+        HAVING count(*) = 1) USING (name)
 ),
 inserted_order AS (
     FROM checked_header ANTI JOIN old_order USING (order_ref)
@@ -17,7 +18,8 @@ inserted_order AS (
 usable_order AS (
     SELECT order_ref, true AS is_new, supplier_id, total FROM inserted_order
     UNION ALL
-    SELECT order_ref, false, supplier_id, order_total_amount FROM old_order QUALIFY count(*) OVER (PARTITION BY order_ref) = 1
+    SELECT order_ref, false, supplier_id, order_total_amount FROM old_order
+    QUALIFY count(*) OVER (PARTITION BY order_ref) = 1
 ),
 good_line AS (
     FROM typed_feed ANTI JOIN row_problem USING (src_seq)

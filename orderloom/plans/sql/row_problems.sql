@@ -38,7 +38,8 @@ checked_value AS (
 ),
 row_problem AS (
     SELECT src_seq, stage, checked.label AS column_name,
-        CASE WHEN checked.text IS NULL THEN checked.if_null WHEN strlen(checked.text) > checked.most THEN 'too_long' END AS problem
+        CASE WHEN checked.text IS NULL THEN checked.if_null
+            WHEN strlen(checked.text) > checked.most THEN 'too_long' END AS problem
     FROM checked_value WHERE problem IS NOT NULL
 ),
 old_identity AS (
@@ -51,5 +52,6 @@ stored_feed_line AS (
     SELECT src_seq FROM typed_feed SEMI JOIN old_identity USING (parent_ref, line_number, order_description, amount)
     WHERE kind = 'uninvoiced'
     UNION ALL
-    SELECT src_seq FROM typed_feed SEMI JOIN old_identity USING (parent_ref, line_number, order_description, amount, invoice_reference)
+    SELECT src_seq FROM typed_feed
+    SEMI JOIN old_identity USING (parent_ref, line_number, order_description, amount, invoice_reference)
 )

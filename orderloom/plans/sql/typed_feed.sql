@@ -56,9 +56,12 @@ typed_feed AS MATERIALIZED (
         supp_email AS email_address,
         ordered.reading AS ordered_on,
         invoiced.reading AS invoiced_on,
-        try_cast(try_cast(concat('0', regexp_replace(order_total_amount, '\D', '', 'g')) AS BIGINT) AS DECIMAL(18, 2)) AS total,
-        try_cast(try_cast(concat('0', regexp_replace(order_line_amount, '\D', '', 'g')) AS BIGINT) AS DECIMAL(18, 2)) AS amount,
-        try_cast(try_cast(concat('0', regexp_replace(invoice_amount, '\D', '', 'g')) AS BIGINT) AS DECIMAL(18, 2)) AS billed
+        try_cast(try_cast(concat('0', regexp_replace(order_total_amount, '\D', '', 'g')) AS BIGINT) AS DECIMAL(18, 2))
+            AS total,
+        try_cast(try_cast(concat('0', regexp_replace(order_line_amount, '\D', '', 'g')) AS BIGINT) AS DECIMAL(18, 2))
+            AS amount,
+        try_cast(try_cast(concat('0', regexp_replace(invoice_amount, '\D', '', 'g')) AS BIGINT) AS DECIMAL(18, 2))
+            AS billed
     FROM blank_feed f
     LEFT JOIN date_reading ordered ON ordered.raw_text = f.order_date
     LEFT JOIN date_reading invoiced ON invoiced.raw_text = f.invoice_date
@@ -69,7 +72,8 @@ feed_line AS (
     SELECT *,
         CASE
             WHEN parent_ref IS NULL OR line_number IS NULL OR order_description IS NULL OR amount IS NULL THEN src_seq
-            WHEN kind = 'uninvoiced' THEN min(src_seq) OVER (PARTITION BY parent_ref, line_number, order_description, amount)
+            WHEN kind = 'uninvoiced' THEN min(src_seq) OVER (PARTITION BY parent_ref, line_number, order_description,
+                amount)
             ELSE min(src_seq) OVER (PARTITION BY parent_ref, line_number, order_description, amount, invoice_reference)
         END AS first_seq
     FROM typed_feed WHERE is_line

@@ -28,7 +28,9 @@ def land_records(warehouse: Warehouse, records: DataFrame) -> None:
     landed = F.col("outcome") == "landed"
     parsed = checkpoint(parsed.withColumn("record_text", F.when(~landed, F.col("record_text"))))
     with warehouse.change() as draft:
-        draft.append({STAGING: parsed.where(landed).withColumn("sent_at", F.lit(None)), REFUSED_RECORDS: parsed.where(~landed)})
+        draft.append(
+            {STAGING: parsed.where(landed).withColumn("sent_at", F.lit(None)), REFUSED_RECORDS: parsed.where(~landed)}
+        )
 
 
 def with_nulls_for_empty_text(feed: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered comma-separated records, and show what became of each."""
     warehouse = scratch_warehouse(spark)
     land_records(warehouse, read_table(spark, data_dir, FEED_FILE))
-    written = union_all([warehouse.read(STAGING).withColumn("outcome", F.lit("landed")), warehouse.read(REFUSED_RECORDS)])
+    written = union_all(
+        [warehouse.read(STAGING).withColumn("outcome", F.lit("landed")), warehouse.read(REFUSED_RECORDS)]
+    )
     return written.select("src_seq", "file_name", "outcome", *FEED_TEXT_COLUMNS)
 
 

@@ -31,10 +31,18 @@ def find_clashing_ids(entries: DataFrame, invoice_lines: DataFrame) -> DataFrame
 
 def find_broken_links(ledger: Ledger, entries: DataFrame) -> DataFrame:
     """One row per stored or hand-keyed row and foreign key that points at no parent."""
-    children = {ORDER: ledger.orders, LINE: ledger.lines, INVOICE_LINE: ledger.invoice_lines, INVOICE_LINE_ENTRY: entries}
+    children = {
+        ORDER: ledger.orders,
+        LINE: ledger.lines,
+        INVOICE_LINE: ledger.invoice_lines,
+        INVOICE_LINE_ENTRY: entries,
+    }
     return union_all(
         orphans(rows, ledger.read(link.parent), link.name).selectExpr(
-            f"'{table.name}' AS table_name", f"{table.key} AS row_id", f"'{link.name}' AS column_name", f"{link.name} AS missing_id"
+            f"'{table.name}' AS table_name",
+            f"{table.key} AS row_id",
+            f"'{link.name}' AS column_name",
+            f"{link.name} AS missing_id",
         )
         for table, rows in children.items()
         for link in table.links
@@ -43,8 +51,14 @@ def find_broken_links(ledger: Ledger, entries: DataFrame) -> DataFrame:
 
 def find_numbering_gaps(*sources: DataFrame) -> DataFrame:
     """The runs of absent numbers between the ``order_ref`` values, like ``PO123``, of all sources."""
-    references = union_all(source.select("order_ref") for source in sources).where(F.col("order_ref").startswith(ORDER_PREFIX))
-    numbers = references.where("NOT contains(order_ref, '-')").select(order_number("order_ref").alias("number")).distinct()
+    references = union_all(source.select("order_ref") for source in sources).where(
+        F.col("order_ref").startswith(ORDER_PREFIX)
+    )
+    numbers = (
+        references.where("NOT contains(order_ref, '-')")
+        .select(order_number("order_ref").alias("number"))
+        .distinct()
+    )
     return (
         look_back(numbers, order=["number"], previous=last_before("number"))
         .where("number - previous > 1")

@@ -40,13 +40,18 @@ def find_outages(migration_log: DataFrame) -> DataFrame:
     )
 
 
-def match_errors_to_runs(error_log: DataFrame, migration_log: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
+def match_errors_to_runs(
+    error_log: DataFrame, migration_log: DataFrame, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Each error with the last load that ended at or before it, if that was recent enough.
 
     Both logs are merged into one timeline, so no error is ever compared with more than one run.
     """
     runs = migration_log.selectExpr(
-        "migration_timestamp AS at", "false AS is_error", "m_log_id AS id", "struct(migration_timestamp, m_log_id, message) AS run"
+        "migration_timestamp AS at",
+        "false AS is_error",
+        "m_log_id AS id",
+        "struct(migration_timestamp, m_log_id, message) AS run",
     )
     errors = error_log.selectExpr("error_timestamp AS at", "true AS is_error", "e_log_id AS id", "error_message")
     timeline = look_back(union_all([runs, errors]), order=["at", "is_error", "id"], latest=last_before("run"))

@@ -31,7 +31,11 @@ def _verdicts(rows: DataFrame, sent_claims: DataFrame, stored: DataFrame) -> Dat
     contested = (
         union_all([sent_claims.select(*stored.columns, "src_seq"), stored])
         .groupBy(*stored.columns)
-        .agg(F.min("src_seq").alias("first_seq"), F.bool_or(F.isnull("src_seq")).alias("is_stored"), F.count("*").alias("claims"))
+        .agg(
+            F.min("src_seq").alias("first_seq"),
+            F.bool_or(F.isnull("src_seq")).alias("is_stored"),
+            F.count("*").alias("claims"),
+        )
         .where("first_seq IS NOT NULL AND claims > 1")
     )
     verdict = F.expr("CASE WHEN is_stored THEN 'stored' WHEN first_seq < src_seq THEN 'repeat' ELSE 'new' END")
@@ -57,10 +61,16 @@ def find_conflicting_headers(feed: DataFrame) -> DataFrame:
     headers = clean_headers(feed).select("src_seq", "order_ref", F.struct(*_ORDER_VALUES.values()).alias("sent"))
     resent = (
         headers.groupBy("order_ref")
-        .agg(F.min("src_seq").alias("first_seq"), F.min_by("sent", "src_seq").alias("first"), F.count("*").alias("copies"))
+        .agg(
+            F.min("src_seq").alias("first_seq"),
+            F.min_by("sent", "src_seq").alias("first"),
+            F.count("*").alias("copies"),
+        )
         .where("copies > 1")
     )
-    changes = [F.expr(f"if(sent.{column} <=> first.{column}, NULL, '{label}')") for label, column in _ORDER_VALUES.items()]
+    changes = [
+        F.expr(f"if(sent.{column} <=> first.{column}, NULL, '{label}')") for label, column in _ORDER_VALUES.items()
+    ]
     return (
         join_to_one(headers, resent, "order_ref")
         .where("sent <> first")
@@ -70,8 +80,12 @@ def find_conflicting_headers(feed: DataFrame) -> DataFrame:
 
 def find_line_header_mismatches(feed: DataFrame) -> DataFrame:
     """The lines that state another supplier or order date than their order's first header."""
-    headers = first_per_key(clean_headers(feed).select("order_ref", "src_seq", "name", "order_date"), ["order_ref"], "src_seq")
-    lines = clean_lines(feed, trimmed("supplier_name").alias("line_name"), normalize_date("order_date").alias("line_date"))
+    headers = first_per_key(
+        clean_headers(feed).select("order_ref", "src_seq", "name", "order_date"), ["order_ref"], "src_seq"
+    )
+    lines = clean_lines(
+        feed, trimmed("supplier_name").alias("line_name"), normalize_date("order_date").alias("line_date")
+    )
     return (
         join_to_one(lines, headers.withColumnRenamed("src_seq", "header_seq"), "order_ref")
         .selectExpr(

@@ -53,7 +53,9 @@ def count_value_shapes(feed: DataFrame) -> DataFrame:
     )
     # One row per formatted column.
     totals = F.broadcast(shapes.groupBy("column_name").agg(F.sum("value_count").alias("total")))
-    return shapes.join(totals, "column_name").selectExpr("column_name", "shape", "value_count", "value_count / total AS share", "example")
+    return shapes.join(totals, "column_name").selectExpr(
+        "column_name", "shape", "value_count", "value_count / total AS share", "example"
+    )
 
 
 @query

@@ -17,8 +17,12 @@ RAW_SUPPLIER_COLUMNS = ("supplier_name", "supp_contact_name", "supp_address", "s
 
 def count_spellings(feed: DataFrame) -> DataFrame:
     """Each distinct combination of raw supplier columns on headers, with its ``header_count`` and ``last_seq``."""
-    spellings = feed.where(IS_HEADER).select("src_seq", *(empty_to_null(name).alias(name) for name in RAW_SUPPLIER_COLUMNS))
-    return spellings.groupBy(*RAW_SUPPLIER_COLUMNS).agg(F.count("*").alias("header_count"), F.max("src_seq").alias("last_seq"))
+    spellings = feed.where(IS_HEADER).select(
+        "src_seq", *(empty_to_null(name).alias(name) for name in RAW_SUPPLIER_COLUMNS)
+    )
+    return spellings.groupBy(*RAW_SUPPLIER_COLUMNS).agg(
+        F.count("*").alias("header_count"), F.max("src_seq").alias("last_seq")
+    )
 
 
 def list_supplier_variants(feed: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -52,8 +56,14 @@ def list_supplier_versions(feed: DataFrame) -> DataFrame:
     A version is closed by the header that starts the next one, or by a marker after the supplier's
     last header. Each such boundary looks back at the start before it.
     """
-    headers = clean_headers(feed).where("name IS NOT NULL").select("name", "src_seq", F.struct(*SUPPLIER_DETAILS).alias("details"))
-    numbered = look_back(headers, by=["name"], order=["src_seq"], position=count_before(), previous=last_before("details"))
+    headers = (
+        clean_headers(feed)
+        .where("name IS NOT NULL")
+        .select("name", "src_seq", F.struct(*SUPPLIER_DETAILS).alias("details"))
+    )
+    numbered = look_back(
+        headers, by=["name"], order=["src_seq"], position=count_before(), previous=last_before("details")
+    )
     starts = numbered.where("details IS DISTINCT FROM previous").drop("previous")
     ends = numbered.groupBy("name").agg(F.count("*").alias("position"))
     boundaries = look_back(

@@ -47,13 +47,17 @@ def find_damaged_amounts(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 @query
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the date text of both feeds into dates."""
-    return read_both_feeds(spark, data_dir).select("feed", "src_seq", *(normalize_date(name).alias(name) for name in DATES_READ))
+    return read_both_feeds(spark, data_dir).select(
+        "feed", "src_seq", *(normalize_date(name).alias(name) for name in DATES_READ)
+    )
 
 
 @query
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the amount text of both feeds into money."""
-    return read_both_feeds(spark, data_dir).select("feed", "src_seq", *(clean_amount(name).alias(name) for name in AMOUNTS_READ))
+    return read_both_feeds(spark, data_dir).select(
+        "feed", "src_seq", *(clean_amount(name).alias(name) for name in AMOUNTS_READ)
+    )
 
 
 @query

@@ -29,7 +29,9 @@ SUMMARY_COLUMNS = (
 
 def lines_with_invoices(ledger: Ledger) -> DataFrame:
     """Each order line once per invoice line, or once with null invoice columns if it has none."""
-    return join_to_one(with_children(ledger.lines, ledger.invoice_lines, "order_line_id"), ledger.invoices, "invoice_id", "left")
+    return join_to_one(
+        with_children(ledger.lines, ledger.invoice_lines, "order_line_id"), ledger.invoices, "invoice_id", "left"
+    )
 
 
 def summary_rows(ledger: Ledger) -> DataFrame:
@@ -84,7 +86,9 @@ def ranked_order_details(ledger: Ledger, rank: int = 2) -> DataFrame:
     large tables scanned but never shuffled. A tie between very many orders falls back to shuffle joins.
     """
     shown = ["order_ref", "order_date", "name", "order_total_amount", "status"]
-    orders = broadcast_if_small(join_to_one(orders_at_rank(ledger.orders, rank), ledger.suppliers, "supplier_id").select("order_id", *shown))
+    orders = broadcast_if_small(
+        join_to_one(orders_at_rank(ledger.orders, rank), ledger.suppliers, "supplier_id").select("order_id", *shown)
+    )
     lines = broadcast_if_small(join_to_one(ledger.lines, orders, "order_id").select("order_line_id", *shown))
     billed = broadcast_if_small(join_to_one(ledger.invoice_lines, lines, "order_line_id").select("invoice_id", *shown))
     invoiced = join_to_one(billed, ledger.invoices, "invoice_id").select(*shown, "invoice_reference")
@@ -94,7 +98,9 @@ def ranked_order_details(ledger: Ledger, rank: int = 2) -> DataFrame:
 
 def invoice_references_by_order(ledger: Ledger) -> DataFrame:
     """Per invoiced ``order_id``, the ``invoice_references`` of all its invoice lines."""
-    billing = join_to_one(join_to_one(ledger.invoice_lines, ledger.lines, "order_line_id"), ledger.invoices, "invoice_id")
+    billing = join_to_one(
+        join_to_one(ledger.invoice_lines, ledger.lines, "order_line_id"), ledger.invoices, "invoice_id"
+    )
     return sorted_list(billing, ["order_id"], "invoice_reference", "invoice_references")
 
 

@@ -2,7 +2,8 @@ WITH
 -- include reports/sql/phone_display.sql
 ,
 contact AS (
-    SELECT name, contact_person, contact_number_1, contact_number_2, count(*) AS total_orders, sum(order_total_amount) AS total
+    SELECT name, contact_person, contact_number_1, contact_number_2, count(*) AS total_orders,
+        sum(order_total_amount) AS total
     FROM po_order JOIN po_supplier USING (supplier_id)
     WHERE order_date BETWEEN DATE '2022-01-01' AND DATE '2022-08-31'
     GROUP BY ALL

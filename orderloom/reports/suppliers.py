@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
+from orderloom.functions.amounts import as_total
 from orderloom.functions.display import format_amount, format_phone
-from orderloom.schema import MONEY_TOTAL
 from orderloom.sources.tables import Ledger, read_ledger
 
 # The default reporting period.
@@ -30,7 +30,7 @@ def totals_by_contact(ledger: Ledger, start: date = PERIOD_START, end: date = PE
         .agg(F.count("*").alias("orders"), F.sum("order_total_amount").alias("total"))
         .join(ledger.suppliers, "supplier_id")
         .groupBy(*CONTACT_COLUMNS)
-        .agg(F.sum("orders").alias("total_orders"), F.sum("total").cast(MONEY_TOTAL).alias("order_total"))
+        .agg(F.sum("orders").alias("total_orders"), as_total(F.sum("total")).alias("order_total"))
     )
 
 
@@ -58,7 +58,13 @@ def suppliers_without_orders(ledger: Ledger, start: date = PERIOD_START, end: da
     return (
         ledger.suppliers.join(activity, "supplier_id", "left")
         .where("is_active IS NOT TRUE")
-        .select("supplier_id", "name", "last_order_date", "next_order_date", F.zeroifnull("open_orders").alias("open_orders"))
+        .select(
+            "supplier_id",
+            "name",
+            "last_order_date",
+            "next_order_date",
+            F.zeroifnull("open_orders").alias("open_orders"),
+        )
     )
 
 

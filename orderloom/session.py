@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load generates more classes than the default cache holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,6 +63,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the planner knows the true size. Use it in loops.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply estimates. After a dozen self-joins
+    the planner spends longer on that arithmetic than the cluster does on the data.
+    """
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

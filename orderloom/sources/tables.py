@@ -62,4 +62,6 @@ def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Just the table's columns, in its order and with its types."""
-    return rows.selectExpr(*(f"CAST({field.name} AS {field.type.simpleString()}) AS {field.name}" for field in table.fields))
+    return rows.selectExpr(
+        *(f"CAST({field.name} AS {field.type.simpleString()}) AS {field.name}" for field in table.fields)
+    )

@@ -44,7 +44,9 @@ def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, deliveries:
     return Warehouse(spark, root)
 
 
-def trial_backfill(job: StreamJob, spark: SparkSession, data_dir: str, feed: Table = FEED, stored: Iterable[Table] = ()) -> Warehouse:
+def trial_backfill(
+    job: StreamJob, spark: SparkSession, data_dir: str, feed: Table = FEED, stored: Iterable[Table] = ()
+) -> Warehouse:
     """Backfill a scratch warehouse, which starts from the ``stored`` tables, from a data folder's feed."""
     root = scratch_warehouse(spark, data_dir, stored).root
     return backfill(job, root, read_table(spark, data_dir, feed), new_folder(spark, "inbox"))

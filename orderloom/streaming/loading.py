@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import as_total
 from orderloom.catalog import query
+from orderloom.functions.amounts import as_total
 from orderloom.operators.constraints import good_rows
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.merge import upsert
@@ -100,7 +100,11 @@ def orders_touched(before: Snapshot, after: Snapshot) -> DataFrame:
         after.read_beyond(before, LINE)
         .join(after.read_beyond(before, INVOICE_LINE), "order_line_id", "left")
         .groupBy("order_id")
-        .agg(F.count("*").alias("lines"), F.count("invoice_id").alias("invoices"), F.sum("order_line_amount").alias("amount"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count("invoice_id").alias("invoices"),
+            F.sum("order_line_amount").alias("amount"),
+        )
     )
     orders = after.read(ORDER).withColumn("is_new", F.isnull(stored_id(before, ORDER)))
     touched = orders.join(gains, "order_id", "left").where("is_new OR lines > 0")
@@ -140,4 +144,6 @@ def stream_supplier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each order line of a stream only once, and return the lines passed on."""
     passed = trial_backfill(DEDUPLICATE_LINES, spark, data_dir).read(PASSED_LINES)
-    return passed.withColumnsRenamed({"order_ref": "parent_ref", "order_line_number": "line_number", "order_line_description": "order_description"})
+    return passed.withColumnsRenamed(
+        {"order_ref": "parent_ref", "order_line_number": "line_number", "order_line_description": "order_description"}
+    )

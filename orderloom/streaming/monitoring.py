@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.analytics.facts import as_total
 from orderloom.catalog import query
+from orderloom.functions.amounts import as_total
 from orderloom.functions.dates import epoch_micros, month_of, normalize_date
 from orderloom.operators.joins import broadcast_if_small, join_to_one, present_in
 from orderloom.operators.merge import first_per_key, last_per_key, upsert
@@ -28,7 +28,9 @@ DAILY_QUALITY = Table(
     *map(number, ("row_count", "header_count", "line_count", "unreadable_dates", "dirty_amounts")),
 )
 SUPPLIER_MONTHS = Table(
-    "supplier_month", text("supplier_name"), Field("period", T.DateType()), number("order_count"), Field("order_total", MONEY_TOTAL)
+    "supplier_month", text("supplier_name"), Field("period", T.DateType()), number("order_count"), Field(
+        "order_total", MONEY_TOTAL
+    )
 )
 
 _BILLED_LINE = ("invoice_reference", "order_ref", "order_line_number", "order_line_description")
@@ -44,12 +46,16 @@ BILLING_NOTICES = Table(
     Field("invoice_amount", MONEY),
 )
 FOLLOW_UPS = Table(
-    "follow_up", text("invoice_reference"), number("billed_lines"), number("pending_lines"), Field("pending_amount", MONEY_TOTAL)
+    "follow_up", text("invoice_reference"), number("billed_lines"), number("pending_lines"), Field(
+        "pending_amount", MONEY_TOTAL
+    )
 )
 
 SEEN_HEADERS = Table("seen_header", number("src_seq"), text("order_ref"), number("sent_micros"), text("name"))
 SEEN_LINES = Table("seen_line", number("src_seq"), text("order_ref"), number("sent_micros"))
-HEADER_MATCHES = Table("header_match", number("src_seq"), number("header_seq"), number("header_micros"), text("supplier_name"))
+HEADER_MATCHES = Table(
+    "header_match", number("src_seq"), number("header_seq"), number("header_micros"), text("supplier_name")
+)
 
 
 def _daily_quality(feed: DataFrame) -> DataFrame:
@@ -106,7 +112,9 @@ def _update_follow_ups(draft: Draft, notices: DataFrame) -> None:
         )
         .where("pending_lines > 0")
     )
-    draft.replace({FOLLOW_UPS: draft.read(FOLLOW_UPS).join(touched, "invoice_reference", "left_anti").union(still_pending)})
+    draft.replace(
+        {FOLLOW_UPS: draft.read(FOLLOW_UPS).join(touched, "invoice_reference", "left_anti").union(still_pending)}
+    )
 
 
 def _match_lines(draft: Draft, rows: DataFrame) -> None:
@@ -117,7 +125,9 @@ def _match_lines(draft: Draft, rows: DataFrame) -> None:
     known = headers.union(draft.read(SEEN_HEADERS))
     events = known.selectExpr("order_ref AS key", "sent_micros AS time", "struct(src_seq, sent_micros, name) AS event")
     microsecond = timedelta(microseconds=1)
-    found = least_in_range(affected.toDF("id", "key", "time"), events, HEADER_LEAD // microsecond, HEADER_DELAY // microsecond)
+    found = least_in_range(
+        affected.toDF("id", "key", "time"), events, HEADER_LEAD // microsecond, HEADER_DELAY // microsecond
+    )
     matches = found.where("event IS NOT NULL").select("id", "event.*").toDF(*HEADER_MATCHES.columns)
     draft.append({SEEN_HEADERS: headers, SEEN_LINES: lines, HEADER_MATCHES: matches})
 
@@ -126,14 +136,20 @@ def current_matches(tables: Snapshot) -> DataFrame:
     """Every line seen so far with the first header sent near it in time, or nulls if there is none yet."""
     best = first_per_key(tables.read(HEADER_MATCHES), ["src_seq"], "header_seq")
     return tables.read(SEEN_LINES).join(best, "src_seq", "left").selectExpr(
-        "src_seq", "order_ref AS parent_ref", "header_seq", "supplier_name", "header_micros > sent_micros AS header_was_late"
+        "src_seq",
+        "order_ref AS parent_ref",
+        "header_seq",
+        "supplier_name",
+        "header_micros > sent_micros AS header_was_late",
     )
 
 
 # These three take rows in any order.
 WATCH_QUALITY = StreamJob("watch_quality", _daily_quality, _upsert_days, stateful=True)
 FOLLOW_UP_INVOICES = StreamJob("follow_up_invoices", _billing_notices, _update_follow_ups)
-MATCH_HEADERS = StreamJob("match_headers", lambda feed: feed.withColumn("sent_micros", epoch_micros("sent_at")), _match_lines)
+MATCH_HEADERS = StreamJob(
+    "match_headers", lambda feed: feed.withColumn("sent_micros", epoch_micros("sent_at")), _match_lines
+)
 # This one needs batches that follow src_seq.
 TOTAL_SUPPLIERS = StreamJob("total_suppliers", _first_headers, _add_new_orders, stateful=True)
 JOBS = (WATCH_QUALITY, FOLLOW_UP_INVOICES, MATCH_HEADERS, TOTAL_SUPPLIERS)

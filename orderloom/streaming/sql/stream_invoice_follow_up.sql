@@ -3,7 +3,8 @@ WITH
 , latest AS (
     FROM typed_feed WHERE kind = 'invoiced'
     QUALIFY row_number() OVER (
-        PARTITION BY invoice_reference, parent_ref, line_number, order_description ORDER BY sent_at DESC NULLS LAST, src_seq DESC
+        PARTITION BY invoice_reference, parent_ref, line_number, order_description ORDER BY sent_at DESC NULLS LAST,
+            src_seq DESC
     ) = 1
 )
 SELECT invoice_reference, count(*) AS billed_lines, count(*) FILTER (invoice_status = 'Pending') AS pending_lines,
