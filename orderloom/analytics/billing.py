@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import billed_lines, billed_orders
 from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.budget import draw_down
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import in_mixed_groups, join_to_one
 from orderloom.operators.ordered import count_before, look_back, total_before
+from orderloom.reports.facts import billed_lines, billed_orders
 from orderloom.schema import INVOICE_LINE
-from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 SAMPLING_INTERVAL = 500_000
@@ -39,9 +38,8 @@ def reconcile_orders(ledger: Ledger) -> DataFrame:
         .groupBy("order_id")
         .agg(F.expr("sum(if(stands, order_line_amount, 0)) AS line_total"))
     )
-    billing = join_to_one(
-        join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id", "left"), ledger.lines, "order_line_id"
-    )
+    billing = join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id", "left")
+    billing = join_to_one(billing, ledger.lines, "order_line_id")
     invoiced = billing.groupBy("order_id").agg(
         F.expr("sum(invoice_amount) AS invoiced_total"),
         F.expr("sum(invoice_amount) FILTER (WHERE invoice_status = 'Paid') AS paid_total"),
@@ -87,16 +85,9 @@ def roll_up_invoices(ledger: Ledger) -> DataFrame:
 
 def follow_instalments(ledger: Ledger) -> DataFrame:
     """The invoice lines of purchases billed under several references, with the running total and the rest."""
-    billed = checkpoint(billed_lines(ledger).select(*_PURCHASE, *_BILLING_ORDER, "invoice_reference", "invoice_amount"))
-    in_instalments = (
-        billed.select(*_PURCHASE, "invoice_reference")
-        .distinct()
-        .groupBy(*_PURCHASE)
-        .count()
-        .where("count > 1")
-    )
+    billed = billed_lines(ledger).select(*_PURCHASE, *_BILLING_ORDER, "invoice_reference", "invoice_amount")
     running = look_back(
-        join_to_one(billed, in_instalments, _PURCHASE, "left_semi"),
+        in_mixed_groups(billed, _PURCHASE, "invoice_reference"),
         by=_PURCHASE,
         order=_BILLING_ORDER,
         earlier=count_before(),

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import billed_orders
 from orderloom.catalog import query
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import in_mixed_groups
 from orderloom.operators.ordered import BLOCK, in_blocks
+from orderloom.reports.facts import billed_orders
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger
 
@@ -32,52 +32,47 @@ def _lines_in_earlier_cells(group: Sequence[str], days: int) -> Column:
     return F.zeroifnull(F.sum("lines").over(earlier)) - F.zeroifnull(F.sum("lines").over(too_old))
 
 
-def _first_two_invoices(lines: Column) -> Column:
+def _first_two_invoices(lines: str) -> Column:
     """Of an array of lines, the earliest, and the earliest that is on another invoice than that one."""
-    first = F.array_min(lines)
-    return F.flatten(
-        F.transform(
-            F.array(first),
-            lambda one: F.array(one, F.array_min(F.filter(lines, lambda each: each.invoice != one.invoice))),
-        )
-    )
 
+    def with_runner_up(first: Column) -> Column:
+        return F.array(first, F.array_min(F.filter(lines, lambda line: line.invoice != first.invoice)))
 
-def find_double_billing(ledger: Ledger, days: int = TWIN_WINDOW_DAYS) -> DataFrame:
-    """The invoice lines with an earlier twin at most ``days`` before, how many they have and the first."""
-    lines = checkpoint(
-        billed_orders(ledger)
-        .where("invoice_amount > 0")
-        .selectExpr(*_CHARGE, "unix_date(invoice_date) AS day", "invoice_line_id AS id", "invoice_reference AS invoice")
-    )
-    on_several_invoices = lines.select(*_CHARGE, "invoice").distinct().groupBy(*_CHARGE).count().where("count > 1")
-    lines = checkpoint(in_blocks(join_to_one(lines, on_several_invoices, _CHARGE, "left_semi"), *_CHARGE, "day", "id"))
+    # Going through a lambda finds the earliest line once and not once per element.
+    return F.transform(F.array(F.array_min(lines)), with_runner_up)[0]
 
-    per_invoice = lines.groupBy(*_CELL, "invoice").agg(F.count("*").alias("lines"), F.min("id").alias("id"))
-    own_invoice = per_invoice.select(
-        *_CELL, "invoice", _lines_in_earlier_cells([*_CHARGE, "invoice"], days).alias("own_before")
-    )
+
+def _recent_history(invoice_cells: DataFrame, days: int) -> DataFrame:
+    """Per cell: the recent lines before it on any invoice, and the two ``firsts`` that can be a first twin."""
     recent_cells = Window.partitionBy(*_CHARGE).orderBy("day").rangeBetween(-days, 0)
-    all_invoices = (
-        per_invoice.groupBy(*_CELL)
+    return (
+        invoice_cells.groupBy(*_CELL)
         .agg(F.sum("lines").alias("lines"), F.collect_list(F.struct("day", "id", "invoice")).alias("firsts"))
-        .withColumn("firsts", _first_two_invoices(F.col("firsts")))
-        .select(
-            *_CELL,
-            _lines_in_earlier_cells(_CHARGE, days).alias("all_before"),
-            F.flatten(F.collect_list("firsts").over(recent_cells)).alias("firsts"),
-        )
-        .withColumn("firsts", _first_two_invoices(F.col("firsts")))
+        .withColumn("firsts", _first_two_invoices("firsts"))
+        .withColumn("all_before", _lines_in_earlier_cells(_CHARGE, days))
+        .withColumn("firsts", F.flatten(F.collect_list("firsts").over(recent_cells)))
+        .select(*_CELL, "all_before", _first_two_invoices("firsts").alias("firsts"))
+    )
+
+
+def find_double_billing(ledger: Ledger, days: int = TWIN_WINDOW_DAYS) -> DataFrame:
+    """The invoice lines with an earlier twin at most ``days`` before, how many they have and the first."""
+    positive = billed_orders(ledger).where("invoice_amount > 0")
+    lines = positive.selectExpr(
+        *_CHARGE, "unix_date(invoice_date) AS day", "invoice_line_id AS id", "invoice_reference AS invoice"
     )
+    lines = checkpoint(in_blocks(in_mixed_groups(lines, _CHARGE, "invoice"), *_CHARGE, "day", "id"))
 
+    invoice_cells = lines.groupBy(*_CELL, "invoice").agg(F.count("*").alias("lines"), F.min("id").alias("id"))
+    own_before = _lines_in_earlier_cells([*_CHARGE, "invoice"], days).alias("own_before")
     places = {
         "place": F.row_number().over(Window.partitionBy(*_CELL).orderBy("id")),
         "own_place": F.row_number().over(Window.partitionBy(*_CELL, "invoice").orderBy("id")),
     }
     return (
         lines.withColumns(places)
-        .join(all_invoices, list(_CELL))
-        .join(own_invoice, [*_CELL, "invoice"])
+        .join(_recent_history(invoice_cells, days), list(_CELL))
+        .join(invoice_cells.select(*_CELL, "invoice", own_before), [*_CELL, "invoice"])
         .selectExpr(
             "id AS invoice_line_id",
             "supplier_id",

@@ -9,6 +9,7 @@ from orderloom.functions.references import parent_ref
 from orderloom.functions.text import empty_to_null, trimmed
 from orderloom.operators.joins import join_to_one, union_all
 from orderloom.schema import FEED, MONEY, ORDER
+from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
@@ -37,20 +38,17 @@ def estimate_cardinality(feed: DataFrame) -> DataFrame:
         "invoice_count": empty_to_null("invoice_reference"),
     }
     sketches = (
-        _with_merge_group(
-            feed.select(
-                month_of(F.to_date("sent_at")).alias("month"), *(key.alias(name) for name, key in counted.items())
-            )
-        )
+        _with_merge_group(feed.withColumns({"month": month_of(F.to_date("sent_at")), **counted}))
         .groupBy("month", "merge_group")
         .agg(F.count("*").alias("rows"), *(F.hll_sketch_agg(name, _HLL_PRECISION).alias(name) for name in counted))
     )
-    merged = sketches.rollup("month").agg(
-        F.expr("if(grouping(month) = 1, 'all', coalesce(date_format(month, 'yyyy-MM'), 'unknown')) AS sent_month"),
-        F.sum("rows").alias("row_count"),
+    sketches = checkpoint(sketches)
+    figures = [
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-    )
-    return merged.drop("month")
+    ]
+    monthly = sketches.groupBy(F.expr("coalesce(date_format(month, 'yyyy-MM'), 'unknown') AS sent_month")).agg(*figures)
+    return monthly.union(sketches.agg(F.lit("all"), *figures))
 
 
 def estimate_invoice_quantiles(ledger: Ledger) -> DataFrame:
@@ -63,9 +61,9 @@ def estimate_invoice_quantiles(ledger: Ledger) -> DataFrame:
         return F.expr(f"kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01").cast(MONEY)
 
     amounts = join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id").select(
-        month_of("invoice_date").alias("period"), "invoice_status", F.expr(
-            "CAST(invoice_amount * 100 AS BIGINT) AS cents"
-        )
+        month_of("invoice_date").alias("period"),
+        "invoice_status",
+        F.expr("CAST(invoice_amount * 100 AS BIGINT) AS cents"),
     )
     return (
         _with_merge_group(amounts)

@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import billed_lines, billed_orders
 from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
 from orderloom.operators.joins import join_to_one, union_all
-from orderloom.reports.orders import lines_with_invoices
+from orderloom.reports.facts import billed_lines, billed_orders, lines_with_invoices
 from orderloom.sources.tables import Ledger, read_ledger
 
 AGING_DATE = date(2022, 9, 30)
@@ -17,13 +16,14 @@ AGING_DATE = date(2022, 9, 30)
 
 def count_orders_by_action(ledger: Ledger) -> DataFrame:
     """Per supplier, its orders to follow up, to verify and in order. An order counts by its most pressing line."""
-    per_order = lines_with_invoices(ledger).groupBy("order_id").agg(
-        F.expr("bool_or(invoice_status <=> 'Pending') AS pending"), F.expr(
-            "bool_or(invoice_status IS NULL) AS unbilled"
-        )
-    )
     per_supplier = (
-        per_order.join(ledger.orders, "order_id")
+        lines_with_invoices(ledger)
+        .groupBy("order_id")
+        .agg(
+            F.expr("bool_or(invoice_status <=> 'Pending') AS pending"),
+            F.expr("bool_or(invoice_status IS NULL) AS unbilled"),
+        )
+        .join(ledger.orders, "order_id")
         .groupBy("supplier_id")
         .agg(
             F.expr("count_if(pending) AS orders_to_follow_up"),
@@ -52,18 +52,14 @@ def age_pending_invoices(ledger: Ledger, as_of: date = AGING_DATE) -> DataFrame:
     """
     pending = billed_orders(ledger).where("invoice_status = 'Pending'")
     band = ["supplier_id", "age_band"]
+    details = ["invoice_reference", "invoice_hold_reason"]
+    # The least of these is the reason on the most lines, and on a tie the first in text order.
+    hold = F.expr("if(invoice_hold_reason <> '', struct(-lines, invoice_hold_reason AS reason, amount), NULL)")
     return (
         pending.withColumn("age_band", age_band(F.datediff(F.lit(as_of), "invoice_date")))
-        .groupingSets(
-            [[*band, "invoice_reference"], [*band, "invoice_hold_reason"]],
-            *band,
-            "invoice_reference",
-            "invoice_hold_reason",
-        )
+        .groupingSets([[*band, detail] for detail in details], *band, *details)
         .agg(F.count("*").alias("lines"), F.sum("invoice_amount").alias("amount"))
-        .withColumn(
-            "hold", F.expr("if(invoice_hold_reason <> '', struct(-lines, invoice_hold_reason AS reason, amount), NULL)")
-        )
+        .withColumn("hold", hold)
         .groupBy(*band)
         .agg(
             F.count("invoice_reference").alias("invoice_count"),

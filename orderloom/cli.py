@@ -111,10 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     reports = argparse.ArgumentParser(add_help=False)
     reports.add_argument("--reports", required=True, help="where to create one folder per report")
-    reports.add_argument(
-        "--start", type=date.fromisoformat, default=PERIOD_START, help="first day of the supplier report"
-    )
-    reports.add_argument("--end", type=date.fromisoformat, default=PERIOD_END, help="last day of the supplier report")
+    for option, default, end in (("--start", PERIOD_START, "first"), ("--end", PERIOD_END, "last")):
+        reports.add_argument(option, type=date.fromisoformat, default=default, help=f"{end} day of the supplier report")
 
     parser = argparse.ArgumentParser(prog="orderloom", description="Load purchase-order feeds and report on them.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -70,10 +70,9 @@ def normalize_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column
     hyphenated = f"replace(replace({column}, '/', '-'), '.', '-')"
     is_tidy = f"translate({hyphenated}, '{string.digits}{string.ascii_letters}', '') IN ('', '--')"
     unified = f"if({is_tidy}, {hyphenated}, regexp_replace(trim({column}), '[^0-9A-Za-z]+', '-'))"
+    readings = ", ".join(map(_read_format, formats))
     # Passing the pieces through a lambda splits the text once, however many formats look at it.
-    return F.expr(
-        f"transform(array(split({unified}, '-')), pieces -> coalesce({', '.join(map(_read_format, formats))}))[0]"
-    )
+    return F.expr(f"transform(array(split({unified}, '-')), pieces -> coalesce({readings}))[0]")
 
 
 def parse_iso_date(text: Column | str) -> Column:

@@ -8,10 +8,10 @@ norm of all lines.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import billed_orders
 from orderloom.catalog import query
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.ordered import count_before, look_back
+from orderloom.reports.facts import billed_orders
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger
 

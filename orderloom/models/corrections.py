@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.functions.amounts import clean_amount, is_damaged_amount, likely_amount
-from orderloom.functions.dates import MONTH_FIRST_FORMATS, day_first_date, normalize_date
+from orderloom.functions.dates import DAY_FIRST_FORMATS, MONTH_FIRST_FORMATS, normalize_date
 from orderloom.functions.display import format_plain_amount
 from orderloom.functions.references import line_number, parent_ref
 from orderloom.functions.text import trimmed, value_shape
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import join_to_one, present_in, union_all
 from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE
 from orderloom.quality.values import AMOUNTS_READ, loaded_texts
 from orderloom.schema import FEED
-from orderloom.session import checkpoint
+from orderloom.session import write_out
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 # The log odds that another row's unambiguous spelling of the same date is worth.
@@ -24,6 +24,9 @@ _WITNESS_WEIGHT = 6.0
 # How many of a supplier's own dates it takes to weigh as much as everybody's habit with that format.
 _HABIT_PRIOR = 1.0
 
+# Where an amount belongs: an order and a line number, or a mark for the order's total.
+_PLACE = ("parent_ref", "line")
+_WHOLE_ORDER = -1
 # The kinds of evidence for an amount, strongest first: its name, the value it speaks for and how far it is trusted.
 _AMOUNT_EVIDENCE = (
     ("other_rows", "if(likely_amount_seen, likely_amount, NULL)", 0.99),
@@ -34,32 +37,35 @@ _AMOUNT_EVIDENCE = (
 
 
 def _date_readings(feed: DataFrame) -> DataFrame:
-    """Every readable date of the feed, those on lines that no load reads too, with both of its readings."""
+    """Every readable date of the feed, those on lines that no load reads too, with all of its readings.
+
+    A feed repeats few different dates very often, so each distinct text is read once.
+    """
     context = {
         "supplier": trimmed("supplier_name"),
         "parent_ref": parent_ref("order_ref"),
         "is_header": F.expr(IS_HEADER),
         "sent_on": F.to_date("sent_at"),
     }
-    texts = loaded_texts(
-        feed.withColumns(context),
-        {"order_date": "true", "invoice_date": IS_INVOICED_LINE},
-        [*context, "invoice_reference"],
-    )
-    readings = texts.select(
+    read_on = {"order_date": "true", "invoice_date": IS_INVOICED_LINE}
+    dates = loaded_texts(feed.withColumns(context), read_on, keep=[*context, "invoice_reference"]).selectExpr(
         "src_seq",
         "column_name",
         "raw_text",
         "supplier",
         "sent_on",
-        F.expr("is_header OR column_name = 'invoice_date' AS is_loaded"),
-        F.expr("if(column_name = 'order_date', parent_ref, invoice_reference) AS subject"),
-        value_shape("raw_text").alias("shape"),
-        normalize_date("raw_text").alias("loaded_date"),
-        day_first_date("raw_text").alias("day_first_date"),
-        normalize_date("raw_text", MONTH_FIRST_FORMATS).alias("month_first_date"),
+        "is_header OR column_name = 'invoice_date' AS is_loaded",
+        "if(column_name = 'order_date', parent_ref, invoice_reference) AS subject",
     )
-    return checkpoint(readings).where("loaded_date IS NOT NULL")
+    readings = {
+        "shape": value_shape("raw_text"),
+        "loaded_date": normalize_date("raw_text"),
+        "day_first_date": normalize_date("raw_text", DAY_FIRST_FORMATS),
+        "month_first_date": normalize_date("raw_text", MONTH_FIRST_FORMATS),
+        "is_ambiguous": F.expr("(month_first_date = loaded_date AND day_first_date <> loaded_date) IS TRUE"),
+    }
+    texts = write_out(dates.select("raw_text").distinct().withColumns(readings))
+    return write_out(join_to_one(dates, texts.where("loaded_date IS NOT NULL"), "raw_text"))
 
 
 def _with_habit(ambiguous: DataFrame, clear: DataFrame) -> DataFrame:
@@ -106,22 +112,20 @@ def _with_sightings(rows: DataFrame, witnesses: DataFrame, *candidates: str) ->
 def suggest_dates(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """For each ambiguous date, the likelier reading by the supplier's habit, the sending time and other rows."""
     readings = _date_readings(feed)
-    clear = readings.where("(day_first_date <> loaded_date) IS NOT TRUE")
-    ambiguous = readings.where("is_loaded AND day_first_date <> loaded_date")
+    clear = readings.where("NOT is_ambiguous")
+    ambiguous = readings.where("is_loaded AND is_ambiguous")
     # A stored date was itself loaded month-first, so it is evidence only where it shows the other reading.
     stored = ledger.orders.selectExpr("'order_date' AS column_name", "order_ref AS subject", "order_date AS value")
     sent = clear.where("subject IS NOT NULL").selectExpr("column_name", "subject", "loaded_date AS value")
 
     rows = _with_timing(_with_habit(ambiguous, clear), clear)
-    rows = _with_sightings(
-        _with_sightings(rows, sent.distinct(), "loaded_date"), sent.union(stored).distinct(), "day_first_date"
-    )
+    rows = _with_sightings(rows, sent.distinct(), "loaded_date")
+    rows = _with_sightings(rows, sent.union(stored).distinct(), "day_first_date")
+    other_rows = f"{_WITNESS_WEIGHT}D * (int(day_first_date_seen) - int(loaded_date_seen))"
     evidence = ("supplier_habit", "sending_time", "other_rows")
     strongest = ", ".join(f"struct(sign(log_odds) * {name} AS weight, '{name}' AS name)" for name in evidence)
     return (
-        rows.withColumn(
-            "other_rows", F.expr(f"{_WITNESS_WEIGHT}D * (int(day_first_date_seen) - int(loaded_date_seen))")
-        )
+        rows.withColumn("other_rows", F.expr(other_rows))
         .withColumn("log_odds", F.expr(" + ".join(evidence)))
         .selectExpr(
             "src_seq",
@@ -135,53 +139,40 @@ def suggest_dates(feed: DataFrame, ledger: Ledger) -> DataFrame:
     )
 
 
-def suggest_amounts(feed: DataFrame, ledger: Ledger) -> DataFrame:
-    """For each damaged amount, the value that the order's other rows confirm, or else the repaired typing.
+def _amount_witnesses(amounts: DataFrame, ledger: Ledger) -> DataFrame:
+    """The distinct trustworthy values at each place that has a damaged amount.
 
     A line's amounts are witnessed by its cleanly typed and stored ones. An order's total is witnessed
     by its other headers, its stored total and the sum of its lines.
     """
-    place = {
-        "parent_ref": parent_ref("order_ref"),
-        "line": F.when(F.expr(IS_HEADER), -1).otherwise(line_number("order_ref")),
-    }
-    amounts = checkpoint(
-        loaded_texts(feed.withColumns(place), AMOUNTS_READ, list(place)).withColumns(
-            {
-                "is_damaged": is_damaged_amount("raw_text"),
-                "loaded_amount": clean_amount("raw_text"),
-                "likely_amount": likely_amount("raw_text"),
-            }
-        )
-    )
     sent = amounts.where("likely_amount IS NOT NULL").withColumnRenamed("likely_amount", "value")
-    line_sums = (
-        sent.where("column_name = 'order_line_amount'")
-        .select(*place, "value")
-        .distinct()
-        .groupBy("parent_ref")
-        .agg(F.lit(-1), F.sum("value"))
-    )
-    witnesses = (
-        sent.where("NOT is_damaged")
-        .select(*place, "value")
-        .union(line_sums)
-        .union(ledger.orders.selectExpr("order_ref", "-1", "order_total_amount"))
-        .union(
-            join_to_one(ledger.lines, ledger.orders, "order_id").select(
-                "order_ref", "order_line_number", "order_line_amount"
-            )
-        )
-    )
-    damaged = amounts.where("is_damaged")
-    witnesses = checkpoint(
-        join_to_one(witnesses, damaged.select(*place).distinct(), list(place), "left_semi").distinct()
-    )
-    undisputed = witnesses.groupBy(*place).agg(F.expr("if(count(*) = 1, min(value), NULL) AS only_value"))
+    line_amounts = sent.where("column_name = 'order_line_amount'").select(*_PLACE, "value").distinct()
+    stored_lines = join_to_one(ledger.lines, ledger.orders, "order_id")
+    sources = [
+        sent.where("NOT is_damaged").select(*_PLACE, "value"),
+        line_amounts.groupBy("parent_ref").agg(F.lit(_WHOLE_ORDER), F.sum("value")),
+        ledger.orders.select("order_ref", F.lit(_WHOLE_ORDER), "order_total_amount"),
+        stored_lines.select("order_ref", "order_line_number", "order_line_amount"),
+    ]
+    witnesses = union_all(source.toDF(*_PLACE, "value") for source in sources)
+    return present_in(witnesses, amounts.where("is_damaged"), *_PLACE).distinct()
 
-    rows = _with_sightings(
-        join_to_one(damaged, undisputed, list(place), "left"), witnesses, "likely_amount", "loaded_amount"
-    )
+
+def suggest_amounts(feed: DataFrame, ledger: Ledger) -> DataFrame:
+    """For each damaged amount, the value that the order's other rows confirm, or else the repaired typing."""
+    line = F.when(F.expr(IS_HEADER), _WHOLE_ORDER).otherwise(line_number("order_ref"))
+    placed = feed.withColumns({"parent_ref": parent_ref("order_ref"), "line": line})
+    readings = {
+        "is_damaged": is_damaged_amount("raw_text"),
+        "loaded_amount": clean_amount("raw_text"),
+        "likely_amount": likely_amount("raw_text"),
+    }
+    amounts = write_out(loaded_texts(placed, AMOUNTS_READ, keep=_PLACE).withColumns(readings))
+    witnesses = write_out(_amount_witnesses(amounts, ledger))
+    undisputed = witnesses.groupBy(*_PLACE).agg(F.expr("if(count(*) = 1, min(value), NULL) AS only_value"))
+
+    rows = join_to_one(amounts.where("is_damaged"), undisputed, _PLACE, "left")
+    rows = _with_sightings(rows, witnesses, "likely_amount", "loaded_amount")
     options = ", ".join(
         f"if({value} IS NULL, NULL, struct({value} AS value, {trust}D AS confidence, '{basis}' AS basis))"
         for basis, value, trust in _AMOUNT_EVIDENCE

@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.analytics.facts import billed_orders
 from orderloom.catalog import query
 from orderloom.operators.joins import join_to_one
+from orderloom.reports.facts import billed_orders
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger
 
@@ -22,8 +22,8 @@ LEARN_UNTIL = date(2022, 7, 1)
 
 # The held and free lines added to every key's record as expected, so that a short record shifts little.
 _HOLD_PRIORS = {"supplier_id": (1.5, 15), "order_line_description": (40, 400)}
-# How many orders it takes before a supplier's own lag weighs as much as the general one.
-_LAG_PRIOR_ORDERS = 0.25
+# How many bills it takes before a supplier's own lag weighs as much as the general one.
+_LAG_PRIOR_BILLS = 0.25
 # Lines from this number on share one effect on the lag.
 _LATE_LINE = 12
 
@@ -90,15 +90,12 @@ def predict_lags(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame:
     )
     history = lines.where("lag_days < waited")
     usual = history.agg(F.median("lag_days")).first()[0] or 0.0
+    trust = F.count("*") / (F.count("*") + _LAG_PRIOR_BILLS)
     suppliers = checkpoint(
         history.select("supplier_id", "order_id", "lag_days")
         .distinct()
         .groupBy("supplier_id")
-        .agg(
-            (
-                (F.median("lag_days") - usual) * F.count("*") / (F.count("*") + _LAG_PRIOR_ORDERS)
-            ).alias("supplier_effect")
-        )
+        .agg((trust * (F.median("lag_days") - usual)).alias("supplier_effect"))
     )
     # At most one row per place.
     places = F.broadcast(

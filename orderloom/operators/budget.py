@@ -16,6 +16,7 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -115,6 +116,7 @@ def _pass_on_openings(trials: Sequence[_Trial]) -> tuple[dict[int, int], list[in
         elif trial.holds_for(left):
             left += trial.closing - trial.opening
         else:
+            # Only a guess for the next pass. A block that ran dry tends to end alike from any opening.
             unsettled.append(trial.block)
             left = trial.closing if trial.shortfall < _UNBOUNDED else max(left + trial.closing - trial.opening, 0)
     return openings, unsettled
@@ -122,15 +124,19 @@ def _pass_on_openings(trials: Sequence[_Trial]) -> tuple[dict[int, int], list[in
 
 def _settle_openings(blocks: DataFrame) -> dict[int, int]:
     """The exact opening of each block that continues an account. Only one row per block is collected."""
-    charges = blocks.select(BLOCK, "_account", "_budget", "_amount")
-    trials, openings, to_try = {}, {}, charges
-    while True:
-        for row in to_try.mapInArrow(partial(_try_block, openings), _TRIAL_SCHEMA).collect():
-            trials[row.block] = _Trial(*map(int, row))
+    ends = sorted(
+        blocks.groupBy(BLOCK).agg(F.min("_account").alias("first"), F.max("_account").alias("last")).collect()
+    )
+    spanning = {later.first for earlier, later in pairwise(ends) if earlier.last == later.first}
+    charges = blocks.where(F.col("_account").isin(spanning)).select(BLOCK, "_account", "_budget", "_amount")
+
+    trials, openings = {}, {}
+    unsettled = [end[BLOCK] for end in ends if spanning & {end.first, end.last}]
+    while unsettled:
+        tried = charges.where(F.col(BLOCK).isin(unsettled)).mapInArrow(partial(_try_block, openings), _TRIAL_SCHEMA)
+        trials.update({row.block: _Trial(*map(int, row)) for row in tried.collect()})
         openings, unsettled = _pass_on_openings([trials[block] for block in sorted(trials)])
-        if not unsettled:
-            return openings
-        to_try = charges.where(F.col(BLOCK).isin(unsettled))
+    return openings
 
 
 def draw_down(rows: DataFrame, account: str, order: Sequence[str], amount: str, budget: str) -> DataFrame:

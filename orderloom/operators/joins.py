@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from orderloom.session import checkpoint
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+# Shuffling a table of this size costs no more than finding out how to avoid it.
+SMALL_TABLE_BYTES = 8 * 2**20
 
 
 def join_to_one(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,6 +38,13 @@ def absent_from(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     return join_to_one(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The rows of those groups that have more than one value of ``column``."""
+    rows = checkpoint(rows)
+    mixed = rows.select(*keys, column).distinct().groupBy(*keys).count().where("count > 1")
+    return join_to_one(rows, mixed, keys, "left_semi")
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Left-join parents, unique by ``key``, to any number of children.
 
@@ -58,17 +67,32 @@ def look_up(rows: DataFrame, parents: DataFrame, natural_key: str, id_column: st
     return join_to_one(rows, matches, natural_key, "left").fillna({"match_count": 0})
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute and measure flat ``rows``, and mark them for broadcast only if they fit the limit.
+def join_to_few(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner-join a stored table to flat rows that are usually, but not always, few.
 
-    Spark sizes a filtered table like the whole one, and would shuffle its join partners before it
-    finds out that few rows are left.
+    Spark sizes a filtered or joined result by its inputs, and would shuffle the whole table before it
+    finds out that a handful of rows are left. So for a large table, ``few`` is computed and measured
+    first. Its range of keys prunes the scan, and it is broadcast if it fits the limit.
     """
-    rows = checkpoint(rows)
-    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(16 * len(rows.columns)), *text_bytes])
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    if _planned_bytes(table) > SMALL_TABLE_BYTES:
+        few = checkpoint(few)
+        text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in few.dtypes if kind == "string"]
+        row_bytes = sum(text_bytes, F.lit(16 * len(few.columns)))
+        size, lowest, highest = few.agg(F.zeroifnull(F.sum(row_bytes)), F.min(key), F.max(key)).first()
+        table = table.where(F.col(key).between(lowest, highest))
+        if size <= BROADCAST_LIMIT_BYTES:
+            few = F.broadcast(few)
+    return join_to_one(table, few, key)
+
+
+def _planned_bytes(table: DataFrame) -> int:
+    """The planner's size for a table, which for stored files is their size."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def mentioned_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose key occurs in a batch that is usually much smaller."""
+    return join_to_few(table, batch.select(key).distinct(), key)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

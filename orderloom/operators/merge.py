@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import absent_from, join_to_one
+from orderloom.operators.joins import absent_from, join_to_one, mentioned_in
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]) -> DataFrame:
@@ -42,6 +42,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequ
     return update_matching(target, source.drop(*keep), keys).unionByName(inserted)
 
 
-def rows_to_insert(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+def rows_to_insert(target: DataFrame, source: DataFrame, key: str, order: Column | str) -> DataFrame:
     """The first ``source`` row of each key that ``target`` lacks."""
-    return first_per_key(source, keys, order).join(target.select(*keys).distinct(), list(keys), "left_anti")
+    known = mentioned_in(target.select(key), source, key).distinct()
+    return first_per_key(source, [key], order).join(known, key, "left_anti")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,9 +42,7 @@ def count_before() -> Running:
 
 def last_before(value: Column | str) -> Running:
     """The nearest non-null value among the earlier rows."""
-    return Running(
-        value, lambda each: F.last(each, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier)
-    )
+    return Running(value, partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
 
 
 def least_before(value: Column | str) -> Running:
@@ -66,9 +65,9 @@ def look_back(rows: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
     """
     in_block = Window.partitionBy(BLOCK, *by).orderBy(*order)
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    partial = {name: running.aggregate(running.value).over(earlier) for name, running in columns.items()}
+    within_block = {name: running.aggregate(running.value).over(earlier) for name, running in columns.items()}
     is_last = F.isnull(F.lead(BLOCK).over(in_block))
-    blocks = checkpoint(in_blocks(rows, *by, *order).withColumns({**partial, "_is_last": is_last}))
+    blocks = checkpoint(in_blocks(rows, *by, *order).withColumns({**within_block, "_is_last": is_last}))
 
     # Only a block's last group can go on in the next block, so there is one handover per block.
     closing = F.struct(*by, *(running.merge(name, running.value).alias(name) for name, running in columns.items()))

@@ -56,11 +56,9 @@ def similar_pairs(rows: DataFrame) -> DataFrame:
     writing out their pairs is shared among tasks.
     """
     texts = checkpoint(
-        rows.groupBy("text").agg(
-            F.min("id").alias("text_id"), F.count("*").alias("copies"), F.ceil(
-                F.count("*") / _ROWS_PER_SHARD
-            ).alias("shards")
-        )
+        rows.groupBy("text")
+        .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
+        .withColumn("shards", F.ceil(F.col("copies") / _ROWS_PER_SHARD))
     )
     members = join_to_one(rows, texts, "text").selectExpr("text_id", "id", "pmod(xxhash64(id), shards) AS shard")
     repeated = texts.where("copies > 1").selectExpr(

@@ -10,7 +10,7 @@ from orderloom.operators.constraints import good_rows, text_rules, with_problems
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.merge import last_per_key, update_matching
 from orderloom.plans.feed import IS_INVOICED_LINE, clean_lines
-from orderloom.plans.repeats import LINE_KEY, invoices_of, stored_lines_of
+from orderloom.plans.repeats import LINE_KEY, invoices_of, lines_of, orders_mentioned
 from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, Table, number
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_table
@@ -29,7 +29,7 @@ def invoice_state_changes(feed: DataFrame, ledger: Ledger) -> DataFrame:
     invoiced = clean_lines(feed.where(IS_INVOICED_LINE))
     valid = good_rows(with_problems(invoiced, [rule for name in _STATE for rule in text_rules(INVOICE[name])]))
     sent = last_per_key(valid.select(*LINE_KEY, "src_seq", F.struct(*_STATE).alias("new")), LINE_KEY, "src_seq")
-    stored = invoices_of(ledger, stored_lines_of(ledger, invoiced))
+    stored = invoices_of(ledger, lines_of(ledger, orders_mentioned(ledger.orders, invoiced)))
     matches = join_to_one(stored, sent, LINE_KEY).select("invoice_id", "src_seq", "new", F.struct(*_STATE).alias("old"))
     return last_per_key(matches, ["invoice_id"], "src_seq").where("new <> old").select("invoice_id", "new.*")
 

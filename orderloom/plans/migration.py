@@ -20,7 +20,7 @@ from orderloom.plans import stages
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, STAGE_FAILED, log_error, log_migration
 from orderloom.plans.control_totals import supplier_totals, table_totals
 from orderloom.plans.feed import clean_headers, clean_lines
-from orderloom.plans.repeats import LINE_IDENTITY
+from orderloom.plans.repeats import LINE_IDENTITY, orders_mentioned, stored_claims
 from orderloom.schema import (
     FEED,
     INVOICE,
@@ -100,9 +100,8 @@ class _Load:
         return refusal
 
     def orders(self, ledger: Ledger) -> Refusal | None:
-        orders = checkpoint(
-            stages.check_orders(stages.new_orders(good_rows(self.headers), ledger.orders), ledger.suppliers)
-        )
+        new_orders = stages.new_orders(good_rows(self.headers), ledger.orders)
+        orders = checkpoint(stages.check_orders(new_orders, ledger.suppliers))
         refusal = find_refusal(orders, "order_ref")
         if refusal is None:
             with self.warehouse.change() as draft:
@@ -110,7 +109,9 @@ class _Load:
         return refusal
 
     def lines(self, ledger: Ledger) -> Refusal | None:
-        lines = checkpoint(stages.check_new_lines(clean_lines(self.feed), ledger.orders, ledger))
+        sent = clean_lines(self.feed)
+        parents = orders_mentioned(ledger.orders, sent)
+        lines = checkpoint(stages.check_new_lines(sent, parents, stored_claims(ledger, parents)))
         refusal = find_refusal(lines, "order_ref")
         if refusal is None:
             with self.warehouse.change() as draft:

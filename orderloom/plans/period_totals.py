@@ -46,7 +46,9 @@ def update_period_totals(warehouse: Warehouse, rebuild: bool = False) -> None:
         orders = draft.read(ORDER).withColumn("period", month_of("order_date"))
         covered = None if rebuild else draft.marks.get(_COVERED_UP_TO)
         draft.marks[_COVERED_UP_TO] = orders.agg(F.max("order_id")).first()[0] or 0
-        if covered is not None:
+        if covered is None:
+            draft.clear([PERIOD_TOTALS])
+        else:
             # At most one row per calendar month.
             months = F.broadcast(orders.where(F.col("order_id") > covered).select("period").distinct())
             orders = orders.join(months, "period", "left_semi")

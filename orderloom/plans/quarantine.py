@@ -15,7 +15,7 @@ from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, log_error, lo
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.feed import clean_headers, clean_lines
 from orderloom.plans.migration import Outcome, Stage, migrate
-from orderloom.plans.repeats import drop_repeats, stored_claims
+from orderloom.plans.repeats import drop_repeats, orders_mentioned, stored_claims
 from orderloom.schema import (
     BRANCH_FEED,
     FEED,
@@ -70,15 +70,18 @@ def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) ->
     new_orders = stages.new_orders(good_rows(orders).drop("raw"), stored.orders)
     draft.append({ORDER: ids.assign(new_orders, ORDER)})
 
-    lines = _settle(stages.check_lines(clean_lines(feed, _raw_row()), draft.read(ORDER)))
-    good_lines = good_rows(lines).drop("raw")
-    new_lines = checkpoint(drop_repeats(good_lines, stored_claims(stored, good_lines)))
+    sent = clean_lines(feed, _raw_row())
+    parents = orders_mentioned(draft.read(ORDER), sent)
+    lines = _settle(stages.check_lines(sent, parents))
+    new_lines = checkpoint(drop_repeats(good_rows(lines).drop("raw"), stored_claims(stored, parents)))
+    parked = {}
     if park_orphans:
-        draft.replace({PARKED_LINES: lines.where("match_count = 0").select("raw.*")})
+        parked = {PARKED_LINES: lines.where("match_count = 0").select("raw.*")}
         lines = lines.where("match_count > 0")
 
     refused = union_all(_for_quarantine(checked, stage) for checked, stage in zip((headers, orders, lines), Stage))
-    draft.append({**stages.fan_out(new_lines, ids), QUARANTINE: refused})
+    draft.clear(parked)
+    draft.append({**stages.fan_out(new_lines, ids), QUARANTINE: refused, **parked})
     return new_orders.select("src_seq").union(new_lines.select("src_seq"))
 
 
@@ -113,9 +116,9 @@ def _check_every_row(feed: DataFrame, ledger: Ledger, stage: Stage) -> DataFrame
     if stage is Stage.LINES:
         return stages.check_lines(clean_lines(feed, _raw_row()), ledger.orders)
     headers = clean_headers(feed, _raw_row())
-    return stages.check_suppliers(headers) if stage is Stage.SUPPLIERS else stages.check_orders(
-        headers, ledger.suppliers
-    )
+    if stage is Stage.ORDERS:
+        return stages.check_orders(headers, ledger.suppliers)
+    return stages.check_suppliers(headers)
 
 
 def withdraw_and_resume(warehouse: Warehouse, feed: DataFrame) -> list[Attempt]:
@@ -141,9 +144,8 @@ def withdraw_and_resume(warehouse: Warehouse, feed: DataFrame) -> list[Attempt]:
 @query
 def migrate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good rows of the branch feed, and show what became of every row."""
-    return load_with_quarantine(
-        scratch_warehouse(spark, data_dir, LEDGER_TABLES), read_table(spark, data_dir, BRANCH_FEED)
-    )
+    warehouse = scratch_warehouse(spark, data_dir, LEDGER_TABLES)
+    return load_with_quarantine(warehouse, read_table(spark, data_dir, BRANCH_FEED))
 
 
 @query

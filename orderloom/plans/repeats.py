@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_to_one, present_in, union_all
+from orderloom.operators.joins import join_to_few, mentioned_in, union_all
 from orderloom.sources.tables import Ledger
 
 LINE_IDENTITY = ("order_ref", "order_line_number", "order_line_description", "order_line_amount")
@@ -30,40 +30,43 @@ def claims(lines: DataFrame) -> DataFrame:
     return both.withColumn("invoice_reference", F.expr("if(is_own, invoice_reference, NULL)"))
 
 
-def stored_lines_of(ledger: Ledger, offered: DataFrame) -> DataFrame:
-    """The id and identity of the stored lines of those orders that ``offered`` mentions."""
-    orders = present_in(ledger.orders.select("order_id", "order_ref"), offered, "order_ref")
-    return join_to_one(ledger.lines, orders, "order_id").select("order_line_id", *LINE_IDENTITY)
+def orders_mentioned(orders: DataFrame, offered: DataFrame) -> DataFrame:
+    """The id and reference of the orders that ``offered`` rows refer to."""
+    return mentioned_in(orders.select("order_id", "order_ref"), offered, "order_ref")
+
+
+def lines_of(ledger: Ledger, orders: DataFrame) -> DataFrame:
+    """The id and identity of the given orders' stored lines."""
+    return join_to_few(ledger.lines, orders, "order_id").select("order_line_id", *LINE_IDENTITY)
 
 
 def invoices_of(ledger: Ledger, stored_lines: DataFrame) -> DataFrame:
     """The stored lines, once for each invoice that bills them, with that invoice's columns."""
-    billed = join_to_one(ledger.invoice_lines.select("order_line_id", "invoice_id"), stored_lines, "order_line_id")
-    return join_to_one(billed, ledger.invoices, "invoice_id")
+    billed = join_to_few(ledger.invoice_lines.select("order_line_id", "invoice_id"), stored_lines, "order_line_id")
+    return join_to_few(ledger.invoices, billed, "invoice_id")
 
 
-def stored_claims(ledger: Ledger, offered: DataFrame) -> DataFrame:
-    """The keys claimed by stored lines of the orders that ``offered`` mentions. Keys may repeat."""
-    lines = stored_lines_of(ledger, offered)
+def stored_claims(ledger: Ledger, orders: DataFrame) -> DataFrame:
+    """The keys claimed by the given orders' stored lines. Keys may repeat."""
+    lines = lines_of(ledger, orders)
     return union_all([invoices_of(ledger, lines).select(*LINE_KEY), lines.select(*LINE_IDENTITY)])
 
 
-def drop_repeats(lines: DataFrame, stored: DataFrame | None = None, exempt: str = "false") -> DataFrame:
+def drop_repeats(lines: DataFrame, stored: DataFrame, exempt: str = "false") -> DataFrame:
     """The cleaned lines that repeat neither a line with a lower ``src_seq`` nor a ``stored`` claim.
 
     Lines with a null in their identity, or that meet the SQL condition ``exempt``, all stay.
     """
     details = F.struct(*(name for name in lines.columns if name not in LINE_KEY))
-    all_claims = claims(lines).select(
+    sent = claims(lines).select(
         *LINE_KEY,
         "src_seq",
         F.when(F.col("is_own"), details).alias("line"),
         F.expr(f"if({HAS_IDENTITY} AND NOT ({exempt}), NULL, src_seq)").alias("kept_apart"),
     )
-    if stored is not None:
-        all_claims = union_all([all_claims, stored])
     return (
-        all_claims.groupBy(*LINE_KEY, "kept_apart")
+        union_all([sent, stored])
+        .groupBy(*LINE_KEY, "kept_apart")
         .agg(F.min_by("line", "src_seq").alias("line"), F.bool_or(F.isnull("src_seq")).alias("is_stored"))
         .where("line IS NOT NULL AND NOT is_stored")
         .select(*LINE_KEY, "line.*")

@@ -11,7 +11,7 @@ from orderloom.operators.constraints import lookup_rules, only_when, readable_ru
 from orderloom.operators.ids import Positions, with_new_ids
 from orderloom.operators.joins import look_up, union_all
 from orderloom.operators.merge import last_per_key, rows_to_insert, upsert
-from orderloom.plans.repeats import drop_repeats, stored_claims
+from orderloom.plans.repeats import drop_repeats
 from orderloom.schema import INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, SUPPLIER_DETAILS, Table
 from orderloom.sources.tables import Ledger
 
@@ -89,7 +89,7 @@ def merge_suppliers(suppliers: DataFrame, headers: DataFrame, ids: IdSource) ->
 
 def new_orders(headers: DataFrame, orders: DataFrame) -> DataFrame:
     """The first header of each reference that ``orders`` lacks. A loaded order never changes."""
-    return rows_to_insert(orders, headers.drop(*SUPPLIER_DETAILS), ["order_ref"], "src_seq")
+    return rows_to_insert(orders, headers.drop(*SUPPLIER_DETAILS), "order_ref", "src_seq")
 
 
 def check_orders(headers: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -98,14 +98,14 @@ def check_orders(headers: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """All cleaned lines, repeats too, with their ``order_id`` and their ``problems``."""
+    """All cleaned lines, repeats too, with their ``order_id`` among ``orders`` and their ``problems``."""
     return with_problems(look_up(lines, orders, "order_ref", ORDER.key), LINE_RULES)
 
 
-def check_new_lines(lines: DataFrame, orders: DataFrame, ledger: Ledger) -> DataFrame:
+def check_new_lines(lines: DataFrame, orders: DataFrame, stored_claims: DataFrame) -> DataFrame:
     """As ``check_lines``, but without repeats, whose values are never stored and so cannot do harm."""
     placed = look_up(lines, orders, "order_ref", ORDER.key)
-    return with_problems(drop_repeats(placed, stored_claims(ledger, lines), exempt="match_count <> 1"), LINE_RULES)
+    return with_problems(drop_repeats(placed, stored_claims, exempt="match_count <> 1"), LINE_RULES)
 
 
 def fan_out(lines: DataFrame, ids: IdSource) -> dict[Table, DataFrame]:

@@ -8,6 +8,7 @@ from orderloom.functions.references import order_number
 from orderloom.operators.constraints import orphans
 from orderloom.operators.joins import union_all
 from orderloom.operators.ordered import last_before, look_back
+from orderloom.plans.feed import IS_HEADER
 from orderloom.schema import FEED, INVOICE_LINE, INVOICE_LINE_ENTRY, LINE, ORDER
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
@@ -51,11 +52,9 @@ def find_broken_links(ledger: Ledger, entries: DataFrame) -> DataFrame:
 
 def find_numbering_gaps(*sources: DataFrame) -> DataFrame:
     """The runs of absent numbers between the ``order_ref`` values, like ``PO123``, of all sources."""
-    references = union_all(source.select("order_ref") for source in sources).where(
-        F.col("order_ref").startswith(ORDER_PREFIX)
-    )
     numbers = (
-        references.where("NOT contains(order_ref, '-')")
+        union_all(source.select("order_ref") for source in sources)
+        .where(f"startswith(order_ref, '{ORDER_PREFIX}') AND {IS_HEADER}")
         .select(order_number("order_ref").alias("number"))
         .distinct()
     )

@@ -9,7 +9,7 @@ from orderloom.functions.text import trimmed
 from orderloom.operators.joins import join_to_one, union_all
 from orderloom.operators.merge import first_per_key
 from orderloom.plans.feed import IS_HEADER, clean_headers, clean_lines
-from orderloom.plans.repeats import HAS_IDENTITY, LINE_KEY, claims, stored_claims
+from orderloom.plans.repeats import HAS_IDENTITY, LINE_KEY, claims, orders_mentioned, stored_claims
 from orderloom.schema import FEED
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
@@ -47,10 +47,11 @@ def preview_load(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """Per feed row, whether it is ``ignored``, already ``stored``, a ``repeat`` of row ``first_seq``, or ``new``."""
     headers = feed.where(IS_HEADER)
     lines = clean_lines(feed).select("src_seq", *LINE_KEY)
+    stored = stored_claims(ledger, orders_mentioned(ledger.orders, lines))
     return union_all(
         [
             _verdicts(headers, headers, ledger.orders.select("order_ref")),
-            _verdicts(lines, claims(lines.where(HAS_IDENTITY)), stored_claims(ledger, lines)),
+            _verdicts(lines, claims(lines.where(HAS_IDENTITY)), stored),
             feed.where("order_ref IS NULL OR order_ref = ''").selectExpr("src_seq", "'ignored' AS verdict"),
         ]
     )

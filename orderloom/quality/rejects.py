@@ -7,6 +7,7 @@ from orderloom.operators.constraints import good_rows, list_problems
 from orderloom.operators.joins import absent_from, union_all
 from orderloom.plans import stages
 from orderloom.plans.feed import IS_HEADER, clean_headers, clean_lines
+from orderloom.plans.repeats import orders_mentioned, stored_claims
 from orderloom.schema import BRANCH_FEED
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
@@ -30,8 +31,10 @@ def find_order_rejects(feed: DataFrame, ledger: Ledger) -> DataFrame:
 
 def find_line_rejects(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """The broken columns of the lines that are not skipped as repeats, supposing all headers load."""
-    orders = _extended(ledger.orders, feed.where(IS_HEADER), "order_ref")
-    return list_problems(stages.check_new_lines(clean_lines(feed), orders, ledger), "src_seq")
+    lines = clean_lines(feed)
+    stored_parents = orders_mentioned(ledger.orders, lines)
+    parents = _extended(stored_parents, feed.where(IS_HEADER), "order_ref")
+    return list_problems(stages.check_new_lines(lines, parents, stored_claims(ledger, stored_parents)), "src_seq")
 
 
 @query

@@ -24,20 +24,21 @@ def loaded_texts(feed: DataFrame, read_on: dict[str, str], keep: Sequence[str] =
     return values.where("raw_text IS NOT NULL")
 
 
-def find_ambiguous_dates(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def find_ambiguous_dates(feed: DataFrame) -> DataFrame:
     """The loaded dates that were read month-first but give another real date day-first."""
     return (
-        loaded_texts(feed, DATES_READ, keep)
+        loaded_texts(feed, DATES_READ)
+        .where("NOT raw_text RLIKE '[A-Za-z]'")
         .withColumns({"loaded_date": normalize_date("raw_text"), "day_first_date": day_first_date("raw_text")})
         .where("day_first_date <> loaded_date")
         .withColumn("days_apart", F.datediff("day_first_date", "loaded_date"))
     )
 
 
-def find_damaged_amounts(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def find_damaged_amounts(feed: DataFrame) -> DataFrame:
     """The loaded amounts that held more than digits, commas and spaces, beside the value probably meant."""
     return (
-        loaded_texts(feed, AMOUNTS_READ, keep)
+        loaded_texts(feed, AMOUNTS_READ)
         .where(is_damaged_amount("raw_text"))
         .withColumns({"loaded_amount": clean_amount("raw_text"), "likely_amount": likely_amount("raw_text")})
         .withColumn("difference", F.expr("likely_amount - loaded_amount"))

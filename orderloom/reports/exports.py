@@ -16,7 +16,7 @@ from orderloom.plans.audit_log import NO_SECOND_HIGHEST_ORDER, REPORT_FAILED, lo
 from orderloom.reports.orders import ranked_order_details, summary_order, summary_rows
 from orderloom.reports.suppliers import PERIOD_END, PERIOD_START, supplier_period_rows
 from orderloom.schema import LEDGER_TABLES
-from orderloom.session import checkpoint, new_folder
+from orderloom.session import checkpoint, concurrently, new_folder
 from orderloom.sources.text_report import Cell, Layout, read_report, write_report
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -104,19 +104,20 @@ def standard_exports(start: date = PERIOD_START, end: date = PERIOD_END) -> dict
 def write_reports(warehouse: Warehouse, out_dir: str, exports: Mapping[str, Export]) -> dict[str, str]:
     """Write each report to a new folder of its name under ``out_dir``; the folders that were written.
 
-    A report that fails goes to the error log and does not stop the others.
+    The reports run side by side. One that fails goes to the error log and does not stop the others.
     """
-    written = {}
-    for name, export in exports.items():
-        path = f"{out_dir}/{name}"
+
+    def is_written(name: str) -> bool:
         try:
-            export(warehouse, path)
+            exports[name](warehouse, f"{out_dir}/{name}")
         except Exception as error:
             _logger.exception("Report %s failed", name)
             log_error(warehouse, REPORT_FAILED, error)
-        else:
-            written[name] = path
-    return written
+            return False
+        return True
+
+    results = concurrently(warehouse.spark, *(partial(is_written, name) for name in exports))
+    return {name: f"{out_dir}/{name}" for name, written in zip(exports, results) if written}
 
 
 def _exported_lines(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:

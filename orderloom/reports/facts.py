@@ -1,11 +1,17 @@
-"""The joins that most analyses start from. Spark prunes the columns that an analysis does not use."""
+"""The joins that reports, analyses and models start from. Spark prunes the columns that they do not use."""
 
 from pyspark.sql import DataFrame
 
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import join_to_one, with_children
 from orderloom.sources.tables import Ledger
 
 
+def lines_with_invoices(ledger: Ledger) -> DataFrame:
+    """Each order line once per invoice line, or once with null invoice columns if it has none."""
+    billing = join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id", "left")
+    return with_children(ledger.lines, billing, "order_line_id")
+
+
 def billed_lines(ledger: Ledger) -> DataFrame:
     """The invoice lines that have an invoice and an order line, with the columns of all three."""
     return join_to_one(join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id"), ledger.lines, "order_line_id")

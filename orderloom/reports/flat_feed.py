@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.functions.display import format_plain_amount
 from orderloom.operators.joins import join_to_one, union_all
-from orderloom.reports.orders import lines_with_invoices
+from orderloom.reports.facts import lines_with_invoices
 from orderloom.schema import FEED_TEXT_COLUMNS
 from orderloom.session import new_folder
 from orderloom.sources.delimited import read_feed_files, write_feed_files
@@ -16,7 +16,7 @@ from orderloom.sources.tables import Ledger, read_ledger
 def flatten(ledger: Ledger) -> DataFrame:
     """One header per order that has a supplier, and one line per order line and invoice line.
 
-    The supplier's details are the widest part of a row, so they are joined last and never shuffled.
+    The supplier's details are the widest part of a row, so they are joined last.
     """
     headers = ledger.orders.select(
         "supplier_id",

@@ -9,9 +9,10 @@ from orderloom.catalog import query
 from orderloom.functions.display import action_for, format_amount, format_long_date, format_period
 from orderloom.functions.references import order_number
 from orderloom.functions.text import title_case
-from orderloom.operators.joins import broadcast_if_small, join_to_one, union_all, with_children
+from orderloom.operators.joins import join_to_few, join_to_one, union_all
 from orderloom.operators.lists import sorted_list
 from orderloom.operators.ranking import nth_highest, with_rank
+from orderloom.reports.facts import billed_lines, lines_with_invoices
 from orderloom.sources.tables import Ledger, read_ledger
 
 SUMMARY_COLUMNS = (
@@ -27,13 +28,6 @@ SUMMARY_COLUMNS = (
 )
 
 
-def lines_with_invoices(ledger: Ledger) -> DataFrame:
-    """Each order line once per invoice line, or once with null invoice columns if it has none."""
-    return join_to_one(
-        with_children(ledger.lines, ledger.invoice_lines, "order_line_id"), ledger.invoices, "invoice_id", "left"
-    )
-
-
 def summary_rows(ledger: Ledger) -> DataFrame:
     """The order and invoice summary, unsorted, with the columns that ``summary_order`` sorts by.
 
@@ -82,26 +76,21 @@ def orders_at_rank(orders: DataFrame, rank: int) -> DataFrame:
 def ranked_order_details(ledger: Ledger, rank: int = 2) -> DataFrame:
     """The orders at the given rank that have a supplier and lines, with all their invoice references.
 
-    Usually these are a handful of rows. Each step is measured and broadcast if so, which leaves the
-    large tables scanned but never shuffled. A tie between very many orders falls back to shuffle joins.
+    Usually these are a handful of rows, which are followed through the large tables without shuffling
+    them. A tie between very many orders falls back to shuffle joins.
     """
     shown = ["order_ref", "order_date", "name", "order_total_amount", "status"]
-    orders = broadcast_if_small(
-        join_to_one(orders_at_rank(ledger.orders, rank), ledger.suppliers, "supplier_id").select("order_id", *shown)
-    )
-    lines = broadcast_if_small(join_to_one(ledger.lines, orders, "order_id").select("order_line_id", *shown))
-    billed = broadcast_if_small(join_to_one(ledger.invoice_lines, lines, "order_line_id").select("invoice_id", *shown))
-    invoiced = join_to_one(billed, ledger.invoices, "invoice_id").select(*shown, "invoice_reference")
+    orders = join_to_few(ledger.suppliers, orders_at_rank(ledger.orders, rank), "supplier_id")
+    lines = join_to_few(ledger.lines, orders.select("order_id", *shown), "order_id")
+    billed = join_to_few(ledger.invoice_lines, lines.select("order_line_id", *shown), "order_line_id")
+    invoiced = join_to_few(ledger.invoices, billed.select("invoice_id", *shown), "invoice_id")
     listed = sorted_list(union_all([invoiced, lines.select(*shown)]), shown, "invoice_reference", "invoice_references")
     return listed.select(order_number("order_ref").alias("order_number"), *_order_details())
 
 
 def invoice_references_by_order(ledger: Ledger) -> DataFrame:
     """Per invoiced ``order_id``, the ``invoice_references`` of all its invoice lines."""
-    billing = join_to_one(
-        join_to_one(ledger.invoice_lines, ledger.lines, "order_line_id"), ledger.invoices, "invoice_id"
-    )
-    return sorted_list(billing, ["order_id"], "invoice_reference", "invoice_references")
+    return sorted_list(billed_lines(ledger), ["order_id"], "invoice_reference", "invoice_references")
 
 
 def list_orders(ledger: Ledger) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Joins are shaped so that adaptive execution can split a hot key over many tasks.
     "spark.sql.adaptive.enabled": "true",
@@ -64,10 +65,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_out(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that the planner knows the true size. Use it in loops.
+    """Like ``checkpoint``, but as Parquet: readers can skip columns, and the planner knows the true size.
 
-    A checkpoint keeps its plan's size estimate, and joins multiply estimates. After a dozen self-joins
-    the planner spends longer on that arithmetic than the cluster does on the data.
+    Loops need this. A checkpoint keeps its plan's size estimate and joins multiply estimates, so after
+    a dozen self-joins the planner spends longer on that arithmetic than the cluster does on the data.
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)

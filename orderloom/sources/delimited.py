@@ -1,5 +1,7 @@
 """Comma-separated feeds: strict parsing of delivered records, and files in both directions."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ _FILE_OPTIONS = {
 # A file whose values may span lines cannot be split for reading, so files are kept moderate.
 _RECORDS_PER_FILE = 1_000_000
 # With its default marker for null, Spark's reader also turns a quoted empty field into null.
-_UNUSED_NULL_MARKER = chr(0xFFFF)
+_UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 
 def _unquote(field: Column) -> Column:

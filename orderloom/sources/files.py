@@ -4,20 +4,16 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store."""
+    """A folder on local disk, HDFS or an object store. ``path`` is absolute, so it can be saved."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._file_system.makeQualified(self._to_path(path)).toString()
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def create(self) -> None:
-        """Make the folder, unless it exists."""
-        self._file_system.mkdirs(self._to_path(self.path))
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._to_path(self.path)):
@@ -40,10 +36,9 @@ class Folder:
         finally:
             stream.close()
 
-    def move(self, name: str, target: str) -> None:
-        """Rename an entry to the full path ``target``, which must not exist."""
-        destination = self._to_path(target)
-        if self._file_system.exists(destination):
-            raise FileExistsError(target)
-        if not self._file_system.rename(self._child(name), destination):
-            raise OSError(f"Could not rename {self.path}/{name} to {target}")
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        if self._file_system.exists(self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._file_system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {self.path}/{name} to {new_name}")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -61,14 +62,19 @@ class Draft(Snapshot):
         self._write = warehouse.write_folder
 
     def append(self, additions: Mapping[Table, DataFrame]) -> None:
-        """Add rows to tables."""
-        for table, folder in self._write_all(additions):
+        """Add rows to tables, writing them side by side."""
+        writes = [partial(self._write, table, rows) for table, rows in additions.items()]
+        for table, folder in zip(additions, concurrently(self.spark, *writes)):
             self.folders[table.name] = [*self.folders_of(table), folder]
 
+    def clear(self, tables: Iterable[Table]) -> None:
+        """Make tables empty. DataFrames that were read from them stay valid."""
+        self.folders.update({table.name: [] for table in tables})
+
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Give tables new contents."""
-        for table, folder in self._write_all(contents):
-            self.folders[table.name] = [folder]
+        """Give tables new contents, which may be derived from the old."""
+        self.clear(contents)
+        self.append(contents)
 
     def replace_partitions(self, table: Table, rows: DataFrame, column: str) -> None:
         """In a table divided by ``column``, replace the partitions that ``rows`` has and keep the others."""
@@ -77,17 +83,15 @@ class Draft(Snapshot):
         kept = [path for path in self.folders_of(table) if path.rpartition("/")[2] not in written]
         self.folders[table.name] = kept + [f"{folder}/{name}" for name in written]
 
-    def _write_all(self, rows: Mapping[Table, DataFrame]) -> Iterable[tuple[Table, str]]:
-        return zip(rows, concurrently(self.spark, *(partial(self._write, *each) for each in rows.items())))
-
 
 class Warehouse:
     """The tables under ``root``. A folder that does not exist yet is an empty warehouse."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self._manifests = Folder(spark, f"{root}/_manifests")
+        self.root = Folder(spark, root).path
+        self._changing = threading.Lock()
+        self._manifests = Folder(spark, f"{self.root}/_manifests")
         published = [name for name in self._manifests.names() if name.endswith(".json")]
         self._version = 0
         self.current = Snapshot(spark, {}, {})
@@ -102,11 +106,16 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """Collect writes, and publish them together if the block ends without an error."""
-        draft = Draft(self)
-        yield draft
+        with self._changing:
+            draft = Draft(self)
+            yield draft
+            self._publish(draft)
+
+    def _publish(self, draft: Draft) -> None:
+        """Write the next manifest under another name and rename it, so that it appears whole or not at all."""
         unpublished = f"{uuid.uuid4().hex}.draft"
         self._manifests.write_text(unpublished, json.dumps({"folders": draft.folders, "marks": draft.marks}, indent=1))
-        self._manifests.move(unpublished, f"{self._manifests.path}/{self._version + 1:012d}.json")
+        self._manifests.rename(unpublished, f"{self._version + 1:012d}.json")
         self._version += 1
         self.current = Snapshot(self.spark, draft.folders, draft.marks)
 
@@ -148,6 +157,7 @@ class Warehouse:
 
     def adopt(self, data_dir: str, tables: Iterable[Table]) -> None:
         """Start tables from those of a data folder, which are read in place and never changed."""
+        data_dir = Folder(self.spark, data_dir).path
         with self.change() as draft:
             for table in tables:
                 draft.folders.setdefault(table.name, [table_path(data_dir, table)])

@@ -8,7 +8,7 @@ from orderloom.operators import constraints
 from orderloom.operators.joins import absent_from, look_up, present_in, union_all
 from orderloom.plans import stages
 from orderloom.plans.feed import IS_HEADER, IS_LINE, clean_headers, clean_lines, row_kind
-from orderloom.plans.repeats import LINE_KEY, drop_repeats, stored_claims
+from orderloom.plans.repeats import LINE_KEY, drop_repeats, orders_mentioned, stored_claims
 from orderloom.quality.supplier_details import count_spellings
 from orderloom.schema import BRANCH_FEED, FEED, ORDER, SUPPLIER
 from orderloom.session import checkpoint
@@ -24,7 +24,7 @@ def _feed_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Led
 def _lines_not_stored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     feed, ledger = _feed_and_ledger(spark, data_dir)
     lines = clean_lines(feed.where(row_kind() == kind)).select("src_seq", *LINE_KEY)
-    return absent_from(lines, stored_claims(ledger, lines), *LINE_KEY)
+    return absent_from(lines, stored_claims(ledger, orders_mentioned(ledger.orders, lines)), *LINE_KEY)
 
 
 def _supplier_problems(spark: SparkSession, data_dir: str, rules: list[constraints.Rule]) -> DataFrame:
@@ -124,7 +124,7 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that repeat neither a stored line nor an earlier one of the feed."""
     feed, ledger = _feed_and_ledger(spark, data_dir)
     lines = clean_lines(feed)
-    return drop_repeats(lines, stored_claims(ledger, lines))
+    return drop_repeats(lines, stored_claims(ledger, orders_mentioned(ledger.orders, lines)))
 
 
 @query

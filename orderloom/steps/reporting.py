@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.ranking import nth_highest
-from orderloom.reports.orders import invoice_references_by_order, lines_with_invoices, orders_at_rank
+from orderloom.reports.facts import lines_with_invoices
+from orderloom.reports.orders import invoice_references_by_order, orders_at_rank
 from orderloom.reports.suppliers import CONTACT_COLUMNS, in_period, totals_by_contact
 from orderloom.schema import ORDER, SUPPLIER
 from orderloom.sources.tables import read_ledger, read_table

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.ids import MAX_ID
 from orderloom.schema import FEED, Table
-from orderloom.session import new_folder
+from orderloom.session import concurrently, new_folder
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
@@ -17,14 +20,14 @@ from orderloom.streaming.runner import StreamJob, catch_up
 DELIVERIES = 3
 
 
-def _cut_into_deliveries(feed: DataFrame, count: int) -> Folder:
-    """Write the feed as about equal ranges of ``src_seq``, in folders whose names sort in that order."""
-    ranks = [index / count for index in range(count)]
-    starts = feed.agg(F.percentile_approx("src_seq", ranks, 1000)).first()[0] or []
-    number = sum(((F.col("src_seq") > start).cast("int") for start in starts[1:]), F.lit(0))
-    folder = Folder(feed.sparkSession, new_folder(feed.sparkSession, "deliveries"))
-    feed.withColumn("delivery", F.lpad(number, len(str(count)), "0")).write.partitionBy("delivery").parquet(folder.path)
-    return folder
+def cut_by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
+    """The feed as up to ``count`` consecutive ranges of ``src_seq``, of about equal size."""
+    cuts = feed.approxQuantile("src_seq", [index / count for index in range(1, count)], relativeError=0.001)
+    pieces = []
+    for cut in sorted({min(int(each), MAX_ID) for each in cuts}):
+        pieces.append(feed.where(F.col("src_seq") <= cut))
+        feed = feed.where(F.col("src_seq") > cut)
+    return [*pieces, feed]
 
 
 def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> Warehouse:
@@ -34,13 +37,14 @@ def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, deliveries:
     live files in the same inbox. Returns the warehouse at ``root`` as the job left it.
     """
     spark = feed.sparkSession
-    pieces = _cut_into_deliveries(feed.select(*FEED.columns), deliveries)
-    target = Folder(spark, f"{inbox}/{pieces.path.rpartition('/')[2]}")
-    target.create()
-    for name in pieces.names():
-        if name.startswith("delivery="):
-            pieces.move(name, f"{target.path}/{name.removeprefix('delivery=')}")
-            catch_up(job, Warehouse(spark, root), inbox)
+    pieces = cut_by_arrival(feed.select(*FEED.columns), deliveries)
+    # Spark skips names that start with an underscore, so a piece appears only when it is renamed.
+    folder = Folder(spark, f"{inbox}/backfill-{uuid.uuid4().hex}")
+    writes = [partial(piece.write.parquet, f"{folder.path}/_{index}") for index, piece in enumerate(pieces)]
+    concurrently(spark, *writes)
+    for index in range(len(pieces)):
+        folder.rename(f"_{index}", str(index))
+        catch_up(job, Warehouse(spark, root), inbox)
     return Warehouse(spark, root)
 
 

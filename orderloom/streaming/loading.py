@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
 from orderloom.operators.constraints import good_rows
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import join_to_one, union_all
 from orderloom.operators.merge import upsert
 from orderloom.plans.batches import load_with_parked_lines
 from orderloom.plans.feed import clean_headers, clean_lines
 from orderloom.plans.migration import stored_id
-from orderloom.plans.repeats import HAS_IDENTITY, LINE_KEY, drop_repeats
+from orderloom.plans.repeats import HAS_IDENTITY, LINE_KEY, claims
 from orderloom.plans.stages import check_suppliers
 from orderloom.plans.staging import STAGING, with_nulls_for_empty_text
 from orderloom.schema import (
@@ -51,13 +51,17 @@ def _land_first_deliveries(draft: Draft, rows: DataFrame) -> None:
     The staging table is the memory, which saves holding a second copy of the feed as stream state. A
     redelivery keeps its sending time, so only the files that cover the batch's times are read.
     """
+    earliest, latest = rows.selectExpr("string(min(sent_at))", "string(max(sent_at))").first()
+    covered = F.col("sent_at").between(F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz"))
     content = FEED.columns[1:]
-    firsts = rows.where("sent_at IS NOT NULL").groupBy(*content).agg(F.min("src_seq").alias("src_seq"))
-    if draft.folders_of(STAGING):
-        earliest, latest = rows.selectExpr("string(min(sent_at))", "string(max(sent_at))").first()
-        covered = F.col("sent_at").between(F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz"))
-        firsts = join_to_one(firsts, draft.read(STAGING).where(covered), content, "left_anti")
-    draft.append({STAGING: firsts.unionByName(rows.where("sent_at IS NULL")).withColumn("file_name", F.lit(None))})
+    firsts = (
+        union_all([rows.where("sent_at IS NOT NULL"), draft.read(STAGING).where(covered).select(*content)])
+        .groupBy(*content)
+        .agg(F.min("src_seq").alias("src_seq"), F.bool_or(F.isnull("src_seq")).alias("is_landed"))
+        .where("NOT is_landed")
+    )
+    landing = union_all([firsts, rows.where("sent_at IS NULL")])
+    draft.append({STAGING: landing.withColumn("file_name", F.lit(None))})
 
 
 def _latest_supplier_details(feed: DataFrame) -> DataFrame:
@@ -78,7 +82,13 @@ def _upsert_suppliers(draft: Draft, suppliers: DataFrame) -> None:
 
 
 def _first_lines(feed: DataFrame) -> DataFrame:
-    return drop_repeats(clean_lines(feed).select("src_seq", *LINE_KEY).where(HAS_IDENTITY))
+    """The lines that are the first to claim their own key. The state is two small values per key."""
+    return (
+        claims(clean_lines(feed).select("src_seq", *LINE_KEY))
+        .groupBy(*LINE_KEY)
+        .agg(F.min("src_seq").alias("src_seq"), F.min_by("is_own", "src_seq").alias("is_own"))
+        .where(f"is_own AND {HAS_IDENTITY}")
+    )
 
 
 def _pass_on_new_lines(draft: Draft, lines: DataFrame) -> None:

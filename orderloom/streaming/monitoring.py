@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
 from orderloom.functions.dates import epoch_micros, month_of, normalize_date
-from orderloom.operators.joins import broadcast_if_small, join_to_one, present_in
+from orderloom.operators.joins import absent_from, mentioned_in
 from orderloom.operators.merge import first_per_key, last_per_key, upsert
 from orderloom.operators.time_range import least_in_range
 from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE, IS_LINE, clean_headers, clean_lines
@@ -28,9 +28,11 @@ DAILY_QUALITY = Table(
     *map(number, ("row_count", "header_count", "line_count", "unreadable_dates", "dirty_amounts")),
 )
 SUPPLIER_MONTHS = Table(
-    "supplier_month", text("supplier_name"), Field("period", T.DateType()), number("order_count"), Field(
-        "order_total", MONEY_TOTAL
-    )
+    "supplier_month",
+    text("supplier_name"),
+    Field("period", T.DateType()),
+    number("order_count"),
+    Field("order_total", MONEY_TOTAL),
 )
 
 _BILLED_LINE = ("invoice_reference", "order_ref", "order_line_number", "order_line_description")
@@ -46,9 +48,11 @@ BILLING_NOTICES = Table(
     Field("invoice_amount", MONEY),
 )
 FOLLOW_UPS = Table(
-    "follow_up", text("invoice_reference"), number("billed_lines"), number("pending_lines"), Field(
-        "pending_amount", MONEY_TOTAL
-    )
+    "follow_up",
+    text("invoice_reference"),
+    number("billed_lines"),
+    number("pending_lines"),
+    Field("pending_amount", MONEY_TOTAL),
 )
 
 SEEN_HEADERS = Table("seen_header", number("src_seq"), text("order_ref"), number("sent_micros"), text("name"))
@@ -100,8 +104,7 @@ def _billing_notices(feed: DataFrame) -> DataFrame:
 def _update_follow_ups(draft: Draft, notices: DataFrame) -> None:
     """Record the notices, and work out afresh just the invoices that they touch."""
     draft.append({BILLING_NOTICES: notices})
-    touched = broadcast_if_small(notices.select("invoice_reference").distinct())
-    history = join_to_one(draft.read(BILLING_NOTICES), touched, "invoice_reference", "left_semi")
+    history = mentioned_in(draft.read(BILLING_NOTICES), notices, "invoice_reference")
     still_pending = (
         last_per_key(history, _BILLED_LINE, F.struct("sent_at", "src_seq"))
         .groupBy("invoice_reference")
@@ -112,17 +115,16 @@ def _update_follow_ups(draft: Draft, notices: DataFrame) -> None:
         )
         .where("pending_lines > 0")
     )
-    draft.replace(
-        {FOLLOW_UPS: draft.read(FOLLOW_UPS).join(touched, "invoice_reference", "left_anti").union(still_pending)}
-    )
+    untouched = absent_from(draft.read(FOLLOW_UPS), notices, "invoice_reference")
+    draft.replace({FOLLOW_UPS: untouched.union(still_pending)})
 
 
 def _match_lines(draft: Draft, rows: DataFrame) -> None:
     """Match the batch's lines, and again the earlier lines of each order that it brings a header for."""
     headers = clean_headers(rows, "sent_micros").select(*SEEN_HEADERS.columns)
     lines = clean_lines(rows, "sent_micros").select(*SEEN_LINES.columns)
-    affected = lines.union(present_in(draft.read(SEEN_LINES), headers, "order_ref"))
-    known = headers.union(draft.read(SEEN_HEADERS))
+    affected = lines.union(mentioned_in(draft.read(SEEN_LINES), headers, "order_ref"))
+    known = headers.union(mentioned_in(draft.read(SEEN_HEADERS), lines, "order_ref"))
     events = known.selectExpr("order_ref AS key", "sent_micros AS time", "struct(src_seq, sent_micros, name) AS event")
     microsecond = timedelta(microseconds=1)
     found = least_in_range(

@@ -4,10 +4,10 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from orderloom.analytics.facts import billed_orders
 from orderloom.plans.audit_log import log_error
 from orderloom.plans.drills import rehearse_crash
 from orderloom.plans.migration import Stage, migrate
+from orderloom.reports.facts import billed_orders
 from orderloom.schema import ERROR_LOG, INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, MIGRATION_LOG, ORDER, SUPPLIER
 from orderloom.sources.warehouse import Warehouse
 from tests.support.rows import feed, frame, header, invoiced, line, values

@@ -6,11 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics.spend import second_highest_by_supplier
-from orderloom.operators.joins import broadcast_if_small, join_to_one, look_up, with_children
+from orderloom.catalog import all_queries, equivalent_sql
+from orderloom.operators import joins
+from orderloom.operators.joins import join_to_one, look_up, with_children
 from orderloom.operators.ordered import BLOCK, in_blocks
 from orderloom.quality.rejects import supplier_rejects
 from orderloom.reports.suppliers import supplier_order_info
+from orderloom.schema import LINE
 from orderloom.session import concurrently, new_folder, shared_folder
+from orderloom.sources.tables import read_table
+from tests.support.awkward_tables import write_awkward_tables
+from tests.support.compare import assert_same_rows, run_sql
 
 ROWS = 120_000
 
@@ -60,9 +66,27 @@ def test_a_hot_group_spans_many_blocks(skewed):
 
 
 @pytest.mark.parametrize("limit_bytes, is_broadcast", [(1_000_000, True), (50_000, False)])
-def test_broadcast_depends_on_the_measured_size(cluster, limit_bytes, is_broadcast):
-    wide = broadcast_if_small(cluster.range(100).withColumn("text", F.lit("x" * 1000)), limit_bytes)
-    assert ("BroadcastHashJoin" in final_plan(join_to_one(cluster.range(500), wide, "id"))) == is_broadcast
+def test_few_rows_prune_a_large_table_and_are_broadcast_only_if_they_fit(
+    cluster, data_root, monkeypatch, limit_bytes, is_broadcast
+):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit_bytes)
+    lines = read_table(cluster, str(data_root / "sf0.01"), LINE)
+    wide = cluster.range(20, 120).selectExpr("id AS order_id", "repeat('x', 1000) AS text")
+    joined = joins.join_to_few(lines, wide, "order_id")
+
+    plan = final_plan(joined)
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+    assert "GreaterThanOrEqual(order_id,20), LessThanOrEqual(order_id,119)" in plan
+    assert joined.count() == lines.join(wide, "order_id").count()
+
+
+@pytest.mark.parametrize("name", ["run_all", "migrate_with_quarantine", "stream_line_header_match"])
+def test_results_are_the_same_when_tables_count_as_large(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    write_awkward_tables(tmp_path, seed=5)
+    query = all_queries()[name]
+    assert_same_rows(query(spark, str(tmp_path)).collect(), run_sql(equivalent_sql(query), tmp_path)[1])
 
 
 def test_the_period_reaches_the_scan(cluster, data_root):
