@@ -1,15 +1,18 @@
-"""The command line. Exit status 1 means that a load was refused or a report failed."""
+"""The command line. Exit status 1 means that a load or a report failed, and 2 that an argument was wrong."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import all_queries
+from orderloom.functions.dates import create_sql_function
 from orderloom.plans.migration import Outcome, migrate
 from orderloom.plans.nightly import load_and_report
 from orderloom.plans.quarantine import load_with_quarantine, withdraw_and_resume
@@ -62,7 +65,7 @@ def _load(options: argparse.Namespace) -> bool:
 def _report(options: argparse.Namespace) -> bool:
     """Write the three text reports."""
     exports = standard_exports(options.start, options.end)
-    written = write_reports(Warehouse(build_session(), options.warehouse), options.reports, exports)
+    written = write_reports(Warehouse.existing(build_session(), options.warehouse), options.reports, exports)
     print(*written.values(), sep="\n")
     return written.keys() == exports.keys()
 
@@ -86,9 +89,7 @@ def _stream(options: argparse.Namespace) -> bool:
     return True
 
 
-def _query(options: argparse.Namespace) -> bool:
-    """Run a named query on a folder of tables."""
-    result = all_queries()[options.name](build_session(), options.data)
+def _deliver(result: DataFrame, options: argparse.Namespace) -> bool:
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -96,6 +97,19 @@ def _query(options: argparse.Namespace) -> bool:
     return True
 
 
+def _query(options: argparse.Namespace) -> bool:
+    """Run a named query on a folder of tables."""
+    return _deliver(all_queries()[options.name](build_session(), options.data), options)
+
+
+def _sql(options: argparse.Namespace) -> bool:
+    """Run a Spark SQL query on a warehouse's tables."""
+    spark = build_session()
+    Warehouse.existing(spark, options.warehouse).current.create_views()
+    create_sql_function(spark)
+    return _deliver(spark.sql(options.statement), options)
+
+
 def _list(_: argparse.Namespace) -> bool:
     """List the named queries."""
     for name, function in all_queries().items():
@@ -113,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--reports", required=True, help="where to create one folder per report")
     for option, default, end in (("--start", PERIOD_START, "first"), ("--end", PERIOD_END, "last")):
         reports.add_argument(option, type=date.fromisoformat, default=default, help=f"{end} day of the supplier report")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--out", help="write the whole result here as Parquet; else its first rows are shown")
 
     parser = argparse.ArgumentParser(prog="orderloom", description="Load purchase-order feeds and report on them.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -132,10 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet feed files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
-    named = command(_query)
+    command(_sql, warehouse, output).add_argument("statement")
+    named = command(_query, output)
     named.add_argument("name", choices=all_queries(), metavar="name")
     named.add_argument("--data", required=True, help="the folder of tables")
-    named.add_argument("--out", help="write the whole result here as Parquet; else its first rows are shown")
     command(_list)
     return parser
 
@@ -143,4 +159,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
-    return 0 if options.action(options) else 1
+    try:
+        return 0 if options.action(options) else 1
+    except (AnalysisException, FileExistsError, FileNotFoundError) as mistake:
+        print(f"orderloom: {mistake}", file=sys.stderr)
+        return 2

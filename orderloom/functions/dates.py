@@ -8,7 +8,7 @@ import re
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The accepted formats in order of precedence, in Spark's pattern letters. "-" stands for any separator.
@@ -62,17 +62,28 @@ def _read_format(date_format: str) -> str:
     return f"if({fits}, try_cast({iso_text} AS DATE), NULL)"
 
 
+def _read_text(text: str, formats: Sequence[str]) -> str:
+    """SQL for the first reading of ``text``. Only unusual separators take a regular expression."""
+    hyphenated = f"replace(replace({text}, '/', '-'), '.', '-')"
+    is_tidy = f"translate({hyphenated}, '{string.digits}{string.ascii_letters}', '') IN ('', '--')"
+    unified = f"if({is_tidy}, {hyphenated}, regexp_replace(trim({text}), '[^0-9A-Za-z]+', '-'))"
+    readings = ", ".join(map(_read_format, formats))
+    # Passing the pieces through a lambda splits the text once, however many formats look at it.
+    return f"transform(array(split({unified}, '-')), pieces -> coalesce({readings}))[0]"
+
+
 def normalize_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The date by the first format that covers the column's whole text and gives a real date, else null.
 
     Outer spaces are ignored. Any other run of characters but ASCII letters and digits is one separator.
     """
-    hyphenated = f"replace(replace({column}, '/', '-'), '.', '-')"
-    is_tidy = f"translate({hyphenated}, '{string.digits}{string.ascii_letters}', '') IN ('', '--')"
-    unified = f"if({is_tidy}, {hyphenated}, regexp_replace(trim({column}), '[^0-9A-Za-z]+', '-'))"
-    readings = ", ".join(map(_read_format, formats))
-    # Passing the pieces through a lambda splits the text once, however many formats look at it.
-    return F.expr(f"transform(array(split({unified}, '-')), pieces -> coalesce({readings}))[0]")
+    return F.expr(_read_text(f"`{column}`", formats))
+
+
+def create_sql_function(spark: SparkSession) -> None:
+    """Make ``normalize_date(text)`` available to Spark SQL in this session."""
+    body = _read_text("raw_text", DATE_FORMATS)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION normalize_date(raw_text STRING) RETURNS DATE RETURN {body}")
 
 
 def parse_iso_date(text: Column | str) -> Column:

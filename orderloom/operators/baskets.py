@@ -15,7 +15,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_to_one, spread
+from orderloom.operators.joins import join_to_one
+from orderloom.operators.parallelism import spread
 from orderloom.session import checkpoint, concurrently
 
 _MASK_BITS = 64

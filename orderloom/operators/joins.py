@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.parallelism import planned_bytes
 from orderloom.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -51,7 +52,7 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     Spark cannot split the right side of a left join, so one parent with very many children would
     hold up a task. An inner join plus the childless parents has no such limit.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    childless = absent_from(parents, children, key)
     return join_to_one(children, parents, key).unionByName(childless, allowMissingColumns=True)
 
 
@@ -67,40 +68,32 @@ def look_up(rows: DataFrame, parents: DataFrame, natural_key: str, id_column: st
     return join_to_one(rows, matches, natural_key, "left").fillna({"match_count": 0})
 
 
-def join_to_few(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+def join_to_few(table: DataFrame, few: DataFrame, key: str, reused: bool = False) -> DataFrame:
     """Inner-join a stored table to flat rows that are usually, but not always, few.
 
     Spark sizes a filtered or joined result by its inputs, and would shuffle the whole table before it
     finds out that a handful of rows are left. So for a large table, ``few`` is computed and measured
     first. Its range of keys prunes the scan, and it is broadcast if it fits the limit.
-    """
-    if _planned_bytes(table) > SMALL_TABLE_BYTES:
-        few = checkpoint(few)
-        text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in few.dtypes if kind == "string"]
-        row_bytes = sum(text_bytes, F.lit(16 * len(few.columns)))
-        size, lowest, highest = few.agg(F.zeroifnull(F.sum(row_bytes)), F.min(key), F.max(key)).first()
-        table = table.where(F.col(key).between(lowest, highest))
-        if size <= BROADCAST_LIMIT_BYTES:
-            few = F.broadcast(few)
-    return join_to_one(table, few, key)
 
+    Say ``reused`` if the result is needed more than once, and a large table is still scanned only once.
+    """
+    if planned_bytes(table) <= SMALL_TABLE_BYTES:
+        return join_to_one(table, few, key)
 
-def _planned_bytes(table: DataFrame) -> int:
-    """The planner's size for a table, which for stored files is their size."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if few.inputFiles():
+        few = checkpoint(few)
+    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in few.dtypes if kind == "string"]
+    row_bytes = sum(text_bytes, F.lit(16 * len(few.columns)))
+    size, lowest, highest = few.agg(F.zeroifnull(F.sum(row_bytes)), F.min(key), F.max(key)).first()
+    if size <= BROADCAST_LIMIT_BYTES:
+        few = F.broadcast(few)
+    joined = join_to_one(table.where(F.col(key).between(lowest, highest)), few, key)
+    return checkpoint(joined) if reused else joined
 
 
-def mentioned_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def mentioned_in(table: DataFrame, batch: DataFrame, key: str, reused: bool = False) -> DataFrame:
     """The rows of a stored table whose key occurs in a batch that is usually much smaller."""
-    return join_to_few(table, batch.select(key).distinct(), key)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would give such a step too few.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return join_to_few(table, batch.select(key).distinct(), key, reused)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

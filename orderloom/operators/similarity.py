@@ -8,7 +8,8 @@ makes it rare even when many texts share words like "TRADING LTD". No pair is mi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_to_one, spread
+from orderloom.operators.joins import join_to_one
+from orderloom.operators.parallelism import spread
 from orderloom.session import checkpoint
 
 MAX_EDITS = 2

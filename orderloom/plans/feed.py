@@ -11,6 +11,7 @@ from orderloom.functions.dates import normalize_date
 from orderloom.functions.references import line_number, parent_ref
 from orderloom.functions.text import empty_to_null, trimmed
 from orderloom.operators.joins import union_all
+from orderloom.operators.parallelism import use_all_cores
 from orderloom.schema import BRANCH_FEED, FEED
 from orderloom.sources.tables import read_table
 
@@ -21,9 +22,8 @@ IS_INVOICED_LINE = f"{IS_LINE} AND invoice_reference <> ''"
 
 def read_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main and the branch feed, told apart by a ``feed`` column."""
-    return union_all(
-        read_table(spark, data_dir, table).withColumn("feed", F.lit(table.name)) for table in (FEED, BRANCH_FEED)
-    )
+    feeds = (read_table(spark, data_dir, table).withColumn("feed", F.lit(table.name)) for table in (FEED, BRANCH_FEED))
+    return union_all(feeds)
 
 
 def row_kind() -> Column:
@@ -62,7 +62,7 @@ def clean_lines(feed: DataFrame, *extra: Column | str) -> DataFrame:
     ``order_ref`` becomes the parent order's. The invoice values mean something only where
     ``invoice_reference`` is not null.
     """
-    return feed.where(IS_LINE).select(
+    return use_all_cores(feed.where(IS_LINE), "src_seq").select(
         "src_seq",
         parent_ref("order_ref").alias("order_ref"),
         line_number("order_ref").alias("order_line_number"),

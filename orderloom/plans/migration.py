@@ -20,6 +20,7 @@ from orderloom.plans import stages
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, STAGE_FAILED, log_error, log_migration
 from orderloom.plans.control_totals import supplier_totals, table_totals
 from orderloom.plans.feed import clean_headers, clean_lines
+from orderloom.plans.id_source import IdSource
 from orderloom.plans.repeats import LINE_IDENTITY, orders_mentioned, stored_claims
 from orderloom.schema import (
     FEED,
@@ -81,7 +82,7 @@ class _Load:
         self.feed = feed
         self.ids, self.headers = concurrently(
             warehouse.spark,
-            lambda: stages.IdSource.measure(feed, warehouse.current.ledger),
+            lambda: IdSource(feed, warehouse.current),
             lambda: checkpoint(stages.check_suppliers(clean_headers(feed))),
         )
 
@@ -116,6 +117,7 @@ class _Load:
         if refusal is None:
             with self.warehouse.change() as draft:
                 draft.append(stages.fan_out(lines, self.ids))
+                self.ids.save(draft)
         return refusal
 
 

@@ -14,6 +14,7 @@ from orderloom.plans import stages
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, log_error, log_migration
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.feed import clean_headers, clean_lines
+from orderloom.plans.id_source import IdSource
 from orderloom.plans.migration import Outcome, Stage, migrate
 from orderloom.plans.repeats import drop_repeats, orders_mentioned, stored_claims
 from orderloom.schema import (
@@ -61,7 +62,7 @@ def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) ->
     stored = draft.ledger
     ids, headers = concurrently(
         draft.spark,
-        lambda: stages.IdSource.measure(feed, stored),
+        lambda: IdSource(feed, draft),
         lambda: checkpoint(stages.check_suppliers(clean_headers(feed, _raw_row()))),
     )
     draft.replace({SUPPLIER: stages.merge_suppliers(stored.suppliers, good_rows(headers), ids)})
@@ -82,6 +83,7 @@ def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) ->
     refused = union_all(_for_quarantine(checked, stage) for checked, stage in zip((headers, orders, lines), Stage))
     draft.clear(parked)
     draft.append({**stages.fan_out(new_lines, ids), QUARANTINE: refused, **parked})
+    ids.save(draft)
     return new_orders.select("src_seq").union(new_lines.select("src_seq"))
 
 

@@ -32,12 +32,12 @@ def claims(lines: DataFrame) -> DataFrame:
 
 def orders_mentioned(orders: DataFrame, offered: DataFrame) -> DataFrame:
     """The id and reference of the orders that ``offered`` rows refer to."""
-    return mentioned_in(orders.select("order_id", "order_ref"), offered, "order_ref")
+    return mentioned_in(orders.select("order_id", "order_ref"), offered, "order_ref", reused=True)
 
 
 def lines_of(ledger: Ledger, orders: DataFrame) -> DataFrame:
     """The id and identity of the given orders' stored lines."""
-    return join_to_few(ledger.lines, orders, "order_id").select("order_line_id", *LINE_IDENTITY)
+    return join_to_few(ledger.lines, orders, "order_id", reused=True).select("order_line_id", *LINE_IDENTITY)
 
 
 def invoices_of(ledger: Ledger, stored_lines: DataFrame) -> DataFrame:

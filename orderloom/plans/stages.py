@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import lookup_rules, only_when, readable_rule, text_rules, with_problems
-from orderloom.operators.ids import Positions, with_new_ids
-from orderloom.operators.joins import look_up, union_all
+from orderloom.operators.joins import look_up
 from orderloom.operators.merge import last_per_key, rows_to_insert, upsert
+from orderloom.plans.id_source import IdSource
 from orderloom.plans.repeats import drop_repeats
-from orderloom.schema import INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, SUPPLIER_DETAILS, Table
-from orderloom.sources.tables import Ledger
+from orderloom.schema import INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, SUPPLIER_DETAILS, Table
 
 SUPPLIER_RULES = [rule for field in SUPPLIER.fields[1:] for rule in text_rules(field)]
 
@@ -48,30 +44,6 @@ LINE_RULES = [
 ]
 
 
-@dataclass(frozen=True)
-class IdSource:
-    """Gives the rows of one feed ids above all that the ledger uses."""
-
-    positions: Positions
-    floors: dict[str, int]
-
-    @classmethod
-    def measure(cls, feed: DataFrame, ledger: Ledger) -> IdSource:
-        """Find the feed's bounds and the highest ids in one job.
-
-        Foreign keys count as ids in use, so that a new row never becomes the parent of an old orphan.
-        """
-        keys = [table.key for table in LEDGER_TABLES]
-        in_use = [ledger.read(table).select(table.key, *(link.name for link in table.links)) for table in LEDGER_TABLES]
-        bounds = union_all([feed.select("src_seq"), *in_use]).agg(F.min("src_seq"), *map(F.max, ["src_seq", *keys]))
-        lowest, highest, *highest_ids = (value or 0 for value in bounds.first())
-        return cls(Positions("src_seq", lowest, highest), {key: max(each, 0) for key, each in zip(keys, highest_ids)})
-
-    def assign(self, rows: DataFrame, *tables: Table) -> DataFrame:
-        """Add a new id for each of ``tables`` to rows that carry their ``src_seq``."""
-        return with_new_ids(rows, self.positions, **{table.key: self.floors[table.key] for table in tables})
-
-
 def check_suppliers(headers: DataFrame) -> DataFrame:
     """Cleaned headers with the ``problems`` of their supplier details."""
     return with_problems(headers, SUPPLIER_RULES)

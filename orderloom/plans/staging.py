@@ -7,9 +7,10 @@ from orderloom.catalog import query
 from orderloom.functions.references import line_number, order_number, parent_ref
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.joins import union_all
+from orderloom.operators.parallelism import use_all_cores
 from orderloom.plans.feed import read_both_feeds, row_kind
 from orderloom.schema import FEED, FEED_FILE, FEED_TEXT_COLUMNS, Table, text
-from orderloom.session import checkpoint, new_folder
+from orderloom.session import checkpoint, new_folder, write_out
 from orderloom.sources.delimited import parse_records
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
@@ -23,14 +24,14 @@ def land_records(warehouse: Warehouse, records: DataFrame) -> None:
 
     Each file's first record is its title row. Titles and blank records are skipped.
     """
-    titles = records.groupBy("file_name").agg(F.min("src_seq").alias("src_seq"))
-    parsed = parse_records(records.where("record_text <> ''").join(titles.select("src_seq"), "src_seq", "left_anti"))
+    # Written out, the titles have a known size, and Spark broadcasts them if they fit.
+    titles = write_out(records.groupBy("file_name").agg(F.min("src_seq").alias("src_seq")).select("src_seq"))
+    data = use_all_cores(records.where("record_text <> ''"), "src_seq").join(titles, "src_seq", "left_anti")
     landed = F.col("outcome") == "landed"
-    parsed = checkpoint(parsed.withColumn("record_text", F.when(~landed, F.col("record_text"))))
+    parsed = checkpoint(parse_records(data).withColumn("record_text", F.when(~landed, F.col("record_text"))))
+    staged = parsed.where(landed).withColumn("sent_at", F.lit(None))
     with warehouse.change() as draft:
-        draft.append(
-            {STAGING: parsed.where(landed).withColumn("sent_at", F.lit(None)), REFUSED_RECORDS: parsed.where(~landed)}
-        )
+        draft.append({STAGING: staged, REFUSED_RECORDS: parsed.where(~landed)})
 
 
 def with_nulls_for_empty_text(feed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.functions.amounts import clean_amount, is_damaged_amount, likely_amount
 from orderloom.functions.dates import day_first_date, normalize_date
+from orderloom.operators.parallelism import use_all_cores
 from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE, IS_LINE, read_both_feeds
 from orderloom.schema import FEED
 from orderloom.sources.tables import read_table
@@ -48,17 +49,15 @@ def find_damaged_amounts(feed: DataFrame) -> DataFrame:
 @query
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the date text of both feeds into dates."""
-    return read_both_feeds(spark, data_dir).select(
-        "feed", "src_seq", *(normalize_date(name).alias(name) for name in DATES_READ)
-    )
+    feeds = use_all_cores(read_both_feeds(spark, data_dir), "src_seq")
+    return feeds.select("feed", "src_seq", *(normalize_date(name).alias(name) for name in DATES_READ))
 
 
 @query
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the amount text of both feeds into money."""
-    return read_both_feeds(spark, data_dir).select(
-        "feed", "src_seq", *(clean_amount(name).alias(name) for name in AMOUNTS_READ)
-    )
+    feeds = read_both_feeds(spark, data_dir)
+    return feeds.select("feed", "src_seq", *(clean_amount(name).alias(name) for name in AMOUNTS_READ))
 
 
 @query

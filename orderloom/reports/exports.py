@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -15,7 +15,7 @@ from orderloom.functions.display import format_count
 from orderloom.plans.audit_log import NO_SECOND_HIGHEST_ORDER, REPORT_FAILED, log_error
 from orderloom.reports.orders import ranked_order_details, summary_order, summary_rows
 from orderloom.reports.suppliers import PERIOD_END, PERIOD_START, supplier_period_rows
-from orderloom.schema import LEDGER_TABLES
+from orderloom.schema import LEDGER_TABLES, ORDER, SUPPLIER, Table
 from orderloom.session import checkpoint, concurrently, new_folder
 from orderloom.sources.text_report import Cell, Layout, read_report, write_report
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
@@ -120,25 +120,25 @@ def write_reports(warehouse: Warehouse, out_dir: str, exports: Mapping[str, Expo
     return {name: f"{out_dir}/{name}" for name, written in zip(exports, results) if written}
 
 
-def _exported_lines(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
+def _exported_lines(spark: SparkSession, data_dir: str, export: Export, tables: Sequence[Table]) -> DataFrame:
     path = new_folder(spark, "report")
-    export(scratch_warehouse(spark, data_dir, LEDGER_TABLES), path)
+    export(scratch_warehouse(spark, data_dir, tables), path)
     return read_report(spark, path)
 
 
 @query
 def export_order_invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order and invoice summary as text, and return the lines as written."""
-    return _exported_lines(spark, data_dir, write_summary)
+    return _exported_lines(spark, data_dir, write_summary, LEDGER_TABLES)
 
 
 @query
 def export_second_highest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one second-highest order as text, and return the lines as written."""
-    return _exported_lines(spark, data_dir, write_second_highest)
+    return _exported_lines(spark, data_dir, write_second_highest, LEDGER_TABLES)
 
 
 @query
 def export_supplier_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the period's supplier totals as text, and return the lines as written."""
-    return _exported_lines(spark, data_dir, write_supplier_totals)
+    return _exported_lines(spark, data_dir, write_supplier_totals, [SUPPLIER, ORDER])

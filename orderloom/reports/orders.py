@@ -81,7 +81,7 @@ def ranked_order_details(ledger: Ledger, rank: int = 2) -> DataFrame:
     """
     shown = ["order_ref", "order_date", "name", "order_total_amount", "status"]
     orders = join_to_few(ledger.suppliers, orders_at_rank(ledger.orders, rank), "supplier_id")
-    lines = join_to_few(ledger.lines, orders.select("order_id", *shown), "order_id")
+    lines = join_to_few(ledger.lines, orders.select("order_id", *shown), "order_id", reused=True)
     billed = join_to_few(ledger.invoice_lines, lines.select("order_line_id", *shown), "order_line_id")
     invoiced = join_to_few(ledger.invoices, billed.select("invoice_id", *shown), "invoice_id")
     listed = sorted_list(union_all([invoiced, lines.select(*shown)]), shown, "invoice_reference", "invoice_references")

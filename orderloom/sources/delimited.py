@@ -67,12 +67,15 @@ def write_feed_files(feed: DataFrame, path: str) -> None:
 
 
 def read_feed_files(spark: SparkSession, path: str, line_separator: str | None = "\n") -> DataFrame:
-    """Read comma-separated files with a title row as the 17 feed columns, failing on a broken record.
+    """Read comma-separated files as the 17 feed columns, failing on a wrong title row or a broken record.
 
     With ``line_separator=None`` the line ending is detected per file.
     """
-    reader = spark.read.schema(", ".join(f"{name} string" for name in FEED_TEXT_COLUMNS)).options(**_FILE_OPTIONS)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", nullValue=_UNUSED_NULL_MARKER, lineSep=line_separator)
+    return (
+        spark.read.schema(", ".join(f"{name} string" for name in FEED_TEXT_COLUMNS))
+        .options(**_FILE_OPTIONS, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+        .csv(path, mode="FAILFAST", enforceSchema=False, lineSep=line_separator)
+    )
 
 
 def read_as_feed(spark: SparkSession, path: str) -> DataFrame:

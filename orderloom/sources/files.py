@@ -14,9 +14,13 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder, or a file, at the path."""
+        return self._file_system.exists(self._to_path(self.path))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._file_system.exists(self._to_path(self.path)):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._to_path(self.path)))
 

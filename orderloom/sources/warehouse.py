@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ from orderloom.sources.tables import Ledger, conform, read_paths, table_path
 class Snapshot:
     """The tables at one moment, with the progress marks that jobs saved along with them."""
 
-    def __init__(self, spark: SparkSession, folders: dict[str, list[str]], marks: dict[str, int]):
+    def __init__(self, spark: SparkSession, folders: dict[str, list[str]], marks: dict[str, Any] | None = None):
         self.spark = spark
         self.folders = folders
-        self.marks = marks
+        self.marks = marks or {}
 
     def folders_of(self, table: Table) -> list[str]:
         """The paths that hold the table's rows."""
@@ -53,6 +54,12 @@ class Snapshot:
         """The five business tables."""
         return Ledger(self.read)
 
+    def create_views(self) -> None:
+        """Make every written table available to Spark SQL, as a temporary view of its name."""
+        for name, folders in self.folders.items():
+            if folders:
+                self.spark.read.parquet(*folders).createOrReplaceTempView(name)
+
 
 class Draft(Snapshot):
     """A change in progress. It sees its own writes; nobody else does until it is published."""
@@ -99,6 +106,14 @@ class Warehouse:
             self._version = int(published[-1].removesuffix(".json"))
             self.current = Snapshot(spark, **json.loads(self._manifests.read_text(published[-1])))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """Open a warehouse that must have been written before, so that a mistyped path is noticed."""
+        warehouse = cls(spark, root)
+        if not warehouse.current.folders:
+            raise FileNotFoundError(f"There is no warehouse at {warehouse.root}")
+        return warehouse
+
     def read(self, table: Table) -> DataFrame:
         """The table as last published."""
         return self.current.read(table)
@@ -157,10 +172,14 @@ class Warehouse:
 
     def adopt(self, data_dir: str, tables: Iterable[Table]) -> None:
         """Start tables from those of a data folder, which are read in place and never changed."""
-        data_dir = Folder(self.spark, data_dir).path
         with self.change() as draft:
             for table in tables:
-                draft.folders.setdefault(table.name, [table_path(data_dir, table)])
+                source = Folder(self.spark, table_path(data_dir, table))
+                if not source.exists():
+                    raise FileNotFoundError(f"There is no table at {source.path}")
+                if table.name in draft.folders:
+                    raise FileExistsError(f"{self.root} already has the table {table.name}")
+                draft.folders[table.name] = [source.path]
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None, tables: Iterable[Table] = ()) -> Warehouse:

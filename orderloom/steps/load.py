@@ -1,4 +1,4 @@
-"""The steps of a load, each tried against the stored tables as they are. Nothing is written."""
+"""The steps of a load, each tried against the stored tables as they are. No table is changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,13 @@ from orderloom.operators import constraints
 from orderloom.operators.joins import absent_from, look_up, present_in, union_all
 from orderloom.plans import stages
 from orderloom.plans.feed import IS_HEADER, IS_LINE, clean_headers, clean_lines, row_kind
+from orderloom.plans.id_source import IdSource
 from orderloom.plans.repeats import LINE_KEY, drop_repeats, orders_mentioned, stored_claims
 from orderloom.quality.supplier_details import count_spellings
-from orderloom.schema import BRANCH_FEED, FEED, ORDER, SUPPLIER
+from orderloom.schema import BRANCH_FEED, FEED, LEDGER_TABLES, ORDER, SUPPLIER
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger, read_table
+from orderloom.sources.warehouse import scratch_warehouse
 
 _SUPPLIER_VALUES = SUPPLIER.fields[1:]
 
@@ -21,6 +23,10 @@ def _feed_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Led
     return read_table(spark, data_dir, FEED), read_ledger(spark, data_dir)
 
 
+def _id_source(spark: SparkSession, data_dir: str) -> IdSource:
+    return IdSource(read_table(spark, data_dir, FEED), scratch_warehouse(spark, data_dir, LEDGER_TABLES).current)
+
+
 def _lines_not_stored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     feed, ledger = _feed_and_ledger(spark, data_dir)
     lines = clean_lines(feed.where(row_kind() == kind)).select("src_seq", *LINE_KEY)
@@ -76,7 +82,7 @@ def upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the supplier table as the feed's good headers would leave it."""
     feed, ledger = _feed_and_ledger(spark, data_dir)
     headers = constraints.good_rows(stages.check_suppliers(clean_headers(feed)))
-    return stages.merge_suppliers(ledger.suppliers, headers, stages.IdSource.measure(feed, ledger))
+    return stages.merge_suppliers(ledger.suppliers, headers, _id_source(spark, data_dir))
 
 
 @query
@@ -130,7 +136,7 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def fan_out_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tables in which each new line would get a row, and that row's id."""
-    ids = stages.IdSource.measure(*_feed_and_ledger(spark, data_dir))
+    ids = _id_source(spark, data_dir)
     lines = checkpoint(dedup_lines(spark, data_dir).select("src_seq", "invoice_reference"))
     return union_all(
         rows.selectExpr("src_seq", f"'{table.name}' AS table_name", f"{table.key} AS row_id")

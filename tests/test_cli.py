@@ -37,6 +37,20 @@ def test_existing_tables_can_be_reported_on(spark, data_root, tmp_path):
     assert spark.read.text(f"{tmp_path}/r/supplier_order_info").count() == 2
 
 
+@pytest.mark.parametrize("command", ["report --reports", "init --data", "load --feed"])
+def test_a_path_that_does_not_exist_is_an_error_and_creates_nothing(tmp_path, capsys, command):
+    assert run(f"{command} {tmp_path}/other --warehouse {tmp_path}/mistyped") == 2
+    assert str(tmp_path) in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
+def test_sql_sees_the_tables_and_the_date_function(data_root, tmp_path, capsys):
+    run(f"init --warehouse {tmp_path} --data {data_root}/sf0.001")
+    statement = "SELECT normalize_date('24.07.22') FROM po_order JOIN po_supplier USING (supplier_id)"
+    assert main(["sql", "--warehouse", str(tmp_path), statement]) == 0
+    assert "2022-07-24" in capsys.readouterr().out
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     write_table(tmp_path / "inbox", FEED, [header(), header()])
     assert run(f"stream land_rows --inbox {tmp_path}/inbox --warehouse {tmp_path}/w") == 0

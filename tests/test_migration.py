@@ -127,6 +127,21 @@ def test_new_rows_never_adopt_stored_orphans(spark, warehouse):
     assert values(billed_orders(warehouse.current.ledger), "invoice_amount") == [400]
 
 
+def test_ids_stay_above_rows_that_others_added_between_loads(spark, warehouse):
+    migrate(warehouse, feed(spark, header(), line()))
+    with warehouse.change() as draft:
+        draft.append({LINE: frame(spark, LINE, [{"order_line_id": 500, "order_line_number": 2}])})
+    for number in (3, 4):
+        migrate(warehouse, feed(spark, line(f"PO1-{number}")))
+    assert values(warehouse.read(LINE), "order_line_number", "order_line_id") == [(1, 2), (2, 500), (3, 501), (4, 502)]
+
+
+def test_extreme_positions_and_ancient_dates_load(spark, warehouse):
+    rows = feed(spark, header(src_seq=-(2**63), order_date="0001-01-01"), invoiced(src_seq=2**63 - 1))
+    assert migrate(warehouse, rows).succeeded
+    assert values(billed_orders(warehouse.current.ledger), "order_date", "invoice_id") == [(date(1, 1, 1), 1)]
+
+
 def test_a_killed_load_shows_nothing_of_its_line_stage_and_can_be_restarted(spark, tmp_path):
     totals = rehearse_crash(spark, str(tmp_path), feed(spark, header(), invoiced()))
 

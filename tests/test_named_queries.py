@@ -30,7 +30,7 @@ def datasets(spark, scattered, data_root, tmp_path_factory):
 def runs(request, datasets):
     """The selected cases, started ahead of time. On tables this small one query cannot keep the cores busy."""
     cases = [item.callspec.params for item in request.session.items if item.originalname == test_named_query.__name__]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["dataset"], case["name"]): pool.submit(_run, QUERIES[case["name"]], *datasets[case["dataset"]])
         for case in cases

@@ -10,11 +10,12 @@ from orderloom.catalog import all_queries, equivalent_sql
 from orderloom.operators import joins
 from orderloom.operators.joins import join_to_one, look_up, with_children
 from orderloom.operators.ordered import BLOCK, in_blocks
+from orderloom.operators.parallelism import use_all_cores
 from orderloom.quality.rejects import supplier_rejects
 from orderloom.reports.suppliers import supplier_order_info
-from orderloom.schema import LINE
+from orderloom.schema import FEED, LINE
 from orderloom.session import concurrently, new_folder, shared_folder
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import read_table, table_path
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -89,6 +90,13 @@ def test_results_are_the_same_when_tables_count_as_large(spark, tmp_path, monkey
     assert_same_rows(query(spark, str(tmp_path)).collect(), run_sql(equivalent_sql(query), tmp_path)[1])
 
 
+def test_only_a_modest_single_file_is_spread_over_the_cores(spark, data_root, tmp_path):
+    tiny, modest = (read_table(spark, str(data_root / size), FEED) for size in ("sf0.001", "sf0.1"))
+    modest.repartition(4).write.parquet(table_path(str(tmp_path), FEED))
+    in_many_files = read_table(spark, str(tmp_path), FEED)
+    assert [use_all_cores(feed, "src_seq") is feed for feed in (tiny, modest, in_many_files)] == [True, False, True]
+
+
 def test_the_period_reaches_the_scan(cluster, data_root):
     plan = final_plan(supplier_order_info(cluster, str(data_root / "sf0.001")))
     assert "GreaterThanOrEqual(order_date,2022-01-01), LessThanOrEqual(order_date,2022-08-31)" in plan

@@ -126,6 +126,12 @@ def test_files_become_a_feed_in_name_order(spark, tmp_path):
     assert rows == [(0, "PO9", None), (1, "PO3", None), (2, "PO2", None), (3, "PO1", None)]
 
 
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(f"{','.join(sorted(FEED_TEXT_COLUMNS))}\n{',' * 16}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_as_feed(spark, str(tmp_path))
+
+
 def test_report_files_hold_the_lines_in_name_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
