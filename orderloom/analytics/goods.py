@@ -10,10 +10,12 @@ from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.ranking import lower_medians
 from orderloom.schema import LINE, MONEY
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 _GOODS = "order_line_description"
+# Iterations within one plan share the shuffles of their input, but make the plan deeper.
+_ITERATIONS_PER_PLAN = 5
 
 
 def find_price_outliers(lines: DataFrame, min_lines: int = 5, deviations: int = 10) -> DataFrame:
@@ -56,21 +58,20 @@ def fit_price_index(ledger: Ledger, iterations: int = 10) -> DataFrame:
     on sums per supplier and goods, so the lines are read only once.
     """
     priced = join_to_one(ledger.lines.where("order_line_amount > 0"), ledger.orders, "order_id")
-    cells = checkpoint(
-        priced.groupBy("supplier_id", _GOODS).agg(
-            F.count("*").alias("lines"), F.sum(F.ln("order_line_amount")).alias("log_sum")
-        )
-    )
+    sums = F.count("*").alias("lines"), F.sum(F.ln("order_line_amount")).alias("log_sum")
+    cells = write_out(priced.groupBy("supplier_id", _GOODS).agg(*sums))
+    unexplained, line_count = F.expr("sum(log_sum - lines * effect)"), F.sum("lines")
+
     with_supplier_effect = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(iterations):
-        goods = with_supplier_effect.groupBy(_GOODS).agg(F.expr("sum(log_sum - lines * effect) / sum(lines) AS effect"))
-        suppliers = checkpoint(
+    for iteration in range(1, iterations + 1):
+        goods = with_supplier_effect.groupBy(_GOODS).agg((unexplained / line_count).alias("effect"))
+        suppliers = (
             join_to_one(cells, goods, _GOODS)
             .groupBy("supplier_id")
-            .agg(
-                F.expr("sum(lines) AS line_count"), F.expr("sum(log_sum - lines * effect) / (sum(lines) + 1) AS effect")
-            )
+            .agg(line_count.alias("line_count"), (unexplained / (line_count + 1)).alias("effect"))
         )
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            suppliers = write_out(suppliers)
         with_supplier_effect = join_to_one(cells, suppliers, "supplier_id")
     return suppliers.selectExpr("supplier_id", "line_count", "exp(effect) AS price_index")
 

@@ -7,18 +7,21 @@ import inspect
 import sys
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import all_queries
 from orderloom.functions.dates import create_sql_function
+from orderloom.plans.maintenance import fold_duplicate_suppliers
 from orderloom.plans.migration import Outcome, migrate
 from orderloom.plans.nightly import load_and_report
+from orderloom.plans.period_totals import update_period_totals
 from orderloom.plans.quarantine import load_with_quarantine, withdraw_and_resume
 from orderloom.reports.exports import standard_exports, write_reports
 from orderloom.reports.suppliers import PERIOD_END, PERIOD_START
-from orderloom.schema import FEED, LEDGER_TABLES, LOG_TABLES
+from orderloom.schema import FEED, WAREHOUSE_TABLES
 from orderloom.session import build_session
 from orderloom.sources.delimited import read_as_feed
 from orderloom.sources.tables import read_paths
@@ -27,6 +30,12 @@ from orderloom.streaming import loading, monitoring
 from orderloom.streaming.runner import read_feed_stream, start
 
 STREAM_JOBS = {job.name: job for job in (*loading.JOBS, *monitoring.JOBS)}
+MAINTENANCE_TASKS = {
+    "compact": lambda warehouse: warehouse.compact(WAREHOUSE_TABLES),
+    "fold_suppliers": fold_duplicate_suppliers,
+    "refresh_totals": update_period_totals,
+    "rebuild_totals": partial(update_period_totals, rebuild=True),
+}
 
 
 def _read_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -41,8 +50,8 @@ def _init(options: argparse.Namespace) -> bool:
     """Create a warehouse, empty or on top of existing tables."""
     warehouse = Warehouse(build_session(), options.warehouse)
     if options.data:
-        warehouse.adopt(options.data, [*LEDGER_TABLES, *LOG_TABLES])
-    warehouse.create_tables([*LEDGER_TABLES, *LOG_TABLES])
+        warehouse.adopt(options.data, WAREHOUSE_TABLES)
+    warehouse.create_tables(WAREHOUSE_TABLES)
     return True
 
 
@@ -81,6 +90,12 @@ def _run(options: argparse.Namespace) -> bool:
     return result.succeeded
 
 
+def _maintain(options: argparse.Namespace) -> bool:
+    """Run a maintenance task on a warehouse."""
+    MAINTENANCE_TASKS[options.task](Warehouse.existing(build_session(), options.warehouse))
+    return True
+
+
 def _stream(options: argparse.Namespace) -> bool:
     """Run a streaming job on the feed files in an inbox."""
     spark = build_session()
@@ -144,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         "--bad-rows", choices=["stop", "quarantine", "withdraw"], default="stop"
     )
     command(_report, warehouse, reports)
+    command(_maintain, warehouse).add_argument("task", choices=MAINTENANCE_TASKS)
     stream = command(_stream, warehouse)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet feed files arrive")

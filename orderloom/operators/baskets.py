@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.parallelism import spread
-from orderloom.session import checkpoint, concurrently
+from orderloom.session import checkpoint
 
 _MASK_BITS = 64
 
@@ -29,19 +29,15 @@ def frequent_pairs(rows: DataFrame, min_share: Fraction, min_baskets: int = 2) -
     ``baskets_b``), and ``lift``: how much more often they meet than independent items would.
     """
     contents = checkpoint(rows.select("basket", "item").distinct())
-    sizes = contents.groupBy("basket").count()
-    basket_count, widest = concurrently(
-        rows.sparkSession, sizes.count, lambda: sizes.orderBy(F.desc("count"), "basket").head(_MASK_BITS)
-    )
+    sizes = checkpoint(contents.groupBy("basket").count())
+    basket_count = sizes.count()
     support = max(min_baskets, math.ceil(basket_count * min_share))
-    masked = ", ".join(f"{row.basket}L" for row in widest[: support - 1])
-    contents = contents.withColumn(
-        "bit", F.expr(f"int(array_position(CAST(array({masked}) AS ARRAY<BIGINT>), basket))")
-    )
+    widest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").head(min(support - 1, _MASK_BITS))]
+    contents = contents.withColumn("bit", F.array_position(F.lit(widest).cast("array<long>"), F.col("basket")))
 
     items = checkpoint(
         contents.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.expr("bit_or(if(bit > 0, shiftleft(1L, bit - 1), 0L)) AS mask"))
+        .agg(F.count("*").alias("baskets"), F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit) - 1), 0L)) AS mask"))
         .where(F.col("baskets") >= support)
     )
     distinct_baskets = (
@@ -58,7 +54,7 @@ def frequent_pairs(rows: DataFrame, min_share: Fraction, min_baskets: int = 2) -
         .selectExpr("item_a", "explode(slice(items, position + 2, size(items))) AS item_b", "copies")
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("unmasked"))
-        .where(F.col("unmasked") >= support - _MASK_BITS)
+        .where(F.col("unmasked") >= support - len(widest))
     )
     for side in "ab":
         pairs = join_to_one(pairs, items.toDF(f"item_{side}", f"baskets_{side}", f"mask_{side}"), f"item_{side}")

@@ -128,7 +128,9 @@ def _settle_openings(blocks: DataFrame) -> dict[int, int]:
         blocks.groupBy(BLOCK).agg(F.min("_account").alias("first"), F.max("_account").alias("last")).collect()
     )
     spanning = {later.first for earlier, later in pairwise(ends) if earlier.last == later.first}
-    charges = blocks.where(F.col("_account").isin(spanning)).select(BLOCK, "_account", "_budget", "_amount")
+    if not spanning:
+        return {}
+    charges = checkpoint(blocks.where(F.col("_account").isin(spanning)).select(BLOCK, "_account", "_budget", "_amount"))
 
     trials, openings = {}, {}
     unsettled = [end[BLOCK] for end in ends if spanning & {end.first, end.last}]

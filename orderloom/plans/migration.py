@@ -28,11 +28,11 @@ from orderloom.schema import (
     INVOICE_LINE,
     LEDGER_TABLES,
     LINE,
-    LOG_TABLES,
     MIGRATION_LOG,
     ORDER,
     SUPPLIER,
     SUPPLIER_DETAILS,
+    WAREHOUSE_TABLES,
     Table,
 )
 from orderloom.session import checkpoint, concurrently
@@ -201,6 +201,6 @@ def migrate_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the seven tables, fill them from the feed, and return what each supplier ended up with."""
     warehouse = scratch_warehouse(spark)
-    warehouse.create_tables([*LEDGER_TABLES, *LOG_TABLES])
+    warehouse.create_tables(WAREHOUSE_TABLES)
     migrate(warehouse, read_table(spark, data_dir, FEED))
     return supplier_totals(warehouse.current.ledger)

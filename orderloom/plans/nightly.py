@@ -13,7 +13,7 @@ from orderloom.catalog import query
 from orderloom.operators.joins import union_all
 from orderloom.plans.migration import Outcome, migrate, stored_id
 from orderloom.reports.exports import Export, standard_exports, write_reports
-from orderloom.schema import BRANCH_FEED, FEED, LEDGER_TABLES, LOG_TABLES
+from orderloom.schema import BRANCH_FEED, FEED, LOG_TABLES, WAREHOUSE_TABLES
 from orderloom.session import new_folder
 from orderloom.sources.tables import read_table
 from orderloom.sources.text_report import read_report
@@ -43,7 +43,7 @@ def load_and_report(
     The reports are written even if the load fails, from the tables as it left them. Whatever goes
     wrong is in the warehouse's two logs.
     """
-    warehouse.create_tables([*LEDGER_TABLES, *LOG_TABLES])
+    warehouse.create_tables(WAREHOUSE_TABLES)
     try:
         outcome = migrate(warehouse, feed)
     except Exception:
@@ -57,7 +57,7 @@ def load_and_report(
 @query
 def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into the stored tables, write the three reports and return their lines."""
-    warehouse = scratch_warehouse(spark, data_dir, [*LEDGER_TABLES, *LOG_TABLES])
+    warehouse = scratch_warehouse(spark, data_dir, WAREHOUSE_TABLES)
     result = load_and_report(warehouse, read_table(spark, data_dir, FEED), new_folder(spark, "reports"))
     return union_all(
         read_report(spark, path).select(F.lit(name).alias("report"), "*") for name, path in result.reports.items()

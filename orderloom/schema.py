@@ -166,3 +166,4 @@ ERROR_LOG = Table(
     text("exception_message", 3200, required=False),
 )
 LOG_TABLES = (MIGRATION_LOG, ERROR_LOG)
+WAREHOUSE_TABLES = (*LEDGER_TABLES, *LOG_TABLES)

@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     # Joins are shaped so that adaptive execution can split a hot key over many tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and the rows of a hot key compress far better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember keys without a time limit, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# The line under every report's titles.
 RULE = "-" * 149
+# Spark numbers files with five digits. Any more would no longer sort by name.
+MAX_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,10 @@ def write_report(rows: DataFrame, layout: Layout, order: Sequence[Column | str],
         F.col("id").alias("_section"), F.when(F.col("id") == 0, layout.title).otherwise(RULE).alias("_heading")
     )
     report = rows.withColumn("_section", F.lit(2)).unionByName(heading, allowMissingColumns=True)
-    report.orderBy("_section", *order).select(F.coalesce("_heading", layout.line())).write.text(path)
+    keys = ["_section", *order]
+    file_limit = [MAX_FILES] if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES else []
+    in_order = report.repartitionByRange(*file_limit, *keys).sortWithinPartitions(*keys)
+    in_order.select(F.coalesce("_heading", layout.line())).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

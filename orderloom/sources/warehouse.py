@@ -10,7 +10,6 @@ One job may write to a warehouse at a time.
 
 from __future__ import annotations
 
-import copy
 import json
 import threading
 import uuid
@@ -51,8 +50,8 @@ class Snapshot:
 
     @property
     def ledger(self) -> Ledger:
-        """The five business tables."""
-        return Ledger(self.read)
+        """The five business tables as they are now, whatever is written later."""
+        return Ledger(Snapshot(self.spark, dict(self.folders)).read)
 
     def create_views(self) -> None:
         """Make every written table available to Spark SQL, as a temporary view of its name."""
@@ -65,7 +64,7 @@ class Draft(Snapshot):
     """A change in progress. It sees its own writes; nobody else does until it is published."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.spark, copy.deepcopy(warehouse.current.folders), dict(warehouse.current.marks))
+        super().__init__(warehouse.spark, dict(warehouse.current.folders), dict(warehouse.current.marks))
         self._write = warehouse.write_folder
 
     def append(self, additions: Mapping[Table, DataFrame]) -> None:

@@ -31,7 +31,7 @@ from orderloom.session import new_folder
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Draft, Snapshot, scratch_warehouse
 from orderloom.streaming.backfill import backfill, trial_backfill
-from orderloom.streaming.runner import StreamJob, not_seen_before
+from orderloom.streaming.runner import StreamJob, when_first_seen
 
 CURRENT_SUPPLIERS = Table("current_supplier", *SUPPLIER.fields[1:], number("last_seq"), number("header_count"))
 PASSED_LINES = Table(
@@ -82,24 +82,21 @@ def _upsert_suppliers(draft: Draft, suppliers: DataFrame) -> None:
 
 
 def _first_lines(feed: DataFrame) -> DataFrame:
-    """The lines that are the first to claim their own key. The state is two small values per key."""
-    return (
-        claims(clean_lines(feed).select("src_seq", *LINE_KEY))
-        .groupBy(*LINE_KEY)
-        .agg(F.min("src_seq").alias("src_seq"), F.min_by("is_own", "src_seq").alias("is_own"))
-        .where(f"is_own AND {HAS_IDENTITY}")
-    )
+    """The lines that are the first to claim their own key."""
+    claimed = claims(clean_lines(feed).select("src_seq", *LINE_KEY).where(HAS_IDENTITY))
+    first_claim = F.min("src_seq").alias("src_seq"), F.min_by("is_own", "src_seq").alias("is_own")
+    return when_first_seen(claimed, LINE_KEY, *first_claim).where("is_own")
 
 
-def _pass_on_new_lines(draft: Draft, lines: DataFrame) -> None:
-    draft.append({PASSED_LINES: not_seen_before(draft, lines, "passed_line.src_seq")})
+def _pass_on_lines(draft: Draft, lines: DataFrame) -> None:
+    draft.append({PASSED_LINES: lines})
 
 
-# These three need batches that follow src_seq.
+# In these three the first batch to bring a row wins, which is its lowest src_seq if batches follow src_seq.
 LAND_ROWS = StreamJob("land_rows", with_nulls_for_empty_text, _land_first_deliveries)
 LOAD_LEDGER = StreamJob("load_ledger", lambda feed: feed, load_with_parked_lines)
-DEDUPLICATE_LINES = StreamJob("deduplicate_lines", _first_lines, _pass_on_new_lines, stateful=True)
-# This one takes rows in any order.
+DEDUPLICATE_LINES = StreamJob("deduplicate_lines", _first_lines, _pass_on_lines, stateful=True)
+# This one gives the same table for any order of arrival.
 TRACK_SUPPLIERS = StreamJob("track_suppliers", _latest_supplier_details, _upsert_suppliers, stateful=True)
 JOBS = (LAND_ROWS, LOAD_LEDGER, DEDUPLICATE_LINES, TRACK_SUPPLIERS)
 

@@ -16,7 +16,7 @@ from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE, IS_LINE, clean_hea
 from orderloom.schema import BRANCH_FEED, LINE, MONEY, MONEY_TOTAL, Field, Table, number, text
 from orderloom.sources.warehouse import Draft, Snapshot
 from orderloom.streaming.backfill import trial_backfill
-from orderloom.streaming.runner import StreamJob, not_seen_before
+from orderloom.streaming.runner import StreamJob, when_first_seen
 
 # How long before and after a line its header may have been sent.
 HEADER_LEAD = timedelta(days=90)
@@ -84,13 +84,13 @@ def _upsert_days(draft: Draft, days: DataFrame) -> None:
     draft.replace({DAILY_QUALITY: upsert(draft.read(DAILY_QUALITY), days, ["sent_date"])})
 
 
-def _first_headers(feed: DataFrame) -> DataFrame:
-    headers = clean_headers(feed).select("order_ref", "src_seq", "name", "order_date", "order_total_amount")
-    return first_per_key(headers, ["order_ref"], "src_seq")
+def _new_orders(feed: DataFrame) -> DataFrame:
+    """The supplier, date and total on each order's first header, if all three are usable."""
+    first = F.min_by(F.struct("name", "order_date", "order_total_amount"), "src_seq").alias("first")
+    return when_first_seen(clean_headers(feed), ["order_ref"], first).select("first.*").dropna()
 
 
-def _add_new_orders(draft: Draft, headers: DataFrame) -> None:
-    orders = not_seen_before(draft, headers, "supplier_month.src_seq").dropna()
+def _add_orders(draft: Draft, orders: DataFrame) -> None:
     increments = orders.select("name", month_of("order_date"), F.lit(1), "order_total_amount")
     totals = draft.read(SUPPLIER_MONTHS).union(increments).groupBy("supplier_name", "period")
     draft.replace({SUPPLIER_MONTHS: totals.agg(*(F.sum(name).alias(name) for name in ("order_count", "order_total")))})
@@ -146,14 +146,14 @@ def current_matches(tables: Snapshot) -> DataFrame:
     )
 
 
-# These three take rows in any order.
+# These three give the same tables for any order of arrival.
 WATCH_QUALITY = StreamJob("watch_quality", _daily_quality, _upsert_days, stateful=True)
 FOLLOW_UP_INVOICES = StreamJob("follow_up_invoices", _billing_notices, _update_follow_ups)
 MATCH_HEADERS = StreamJob(
     "match_headers", lambda feed: feed.withColumn("sent_micros", epoch_micros("sent_at")), _match_lines
 )
-# This one needs batches that follow src_seq.
-TOTAL_SUPPLIERS = StreamJob("total_suppliers", _first_headers, _add_new_orders, stateful=True)
+# Here the first batch to bring an order wins, which is its lowest src_seq if batches follow src_seq.
+TOTAL_SUPPLIERS = StreamJob("total_suppliers", _new_orders, _add_orders, stateful=True)
 JOBS = (WATCH_QUALITY, FOLLOW_UP_INVOICES, MATCH_HEADERS, TOTAL_SUPPLIERS)
 
 

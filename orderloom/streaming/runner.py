@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,15 +70,12 @@ def catch_up(job: StreamJob, warehouse: Warehouse, inbox: str) -> None:
     start(job, warehouse, read_feed_stream(warehouse.spark, inbox)).awaitTermination()
 
 
-def not_seen_before(draft: Draft, firsts: DataFrame, mark: str) -> DataFrame:
-    """Of the first rows per key that a batch touched, those that the batch itself brought.
+def when_first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream by key, and pass each key on only in the batch that first brings it.
 
-    Batches follow ``src_seq``, so these are the ones above the highest ``src_seq`` of earlier batches,
-    which is saved under ``mark``. No table has to be searched.
+    Unlike ``dropDuplicates``, this can choose among a batch's rows, and reduces a hot key before the
+    shuffle. In a stream the current time is the batch's, and stays the same when a batch is replayed.
     """
-    if mark in draft.marks:
-        firsts = firsts.where(F.col("src_seq") > draft.marks[mark])
-    highest = firsts.agg(F.max("src_seq")).first()[0]
-    if highest is not None:
-        draft.marks[mark] = highest
-    return firsts
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    per_key = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return per_key.agg(*aggregates, is_new.alias("_is_new")).where("_is_new").drop("_is_new")

@@ -2,7 +2,8 @@
 
 import pytest
 
-from orderloom.cli import main
+from orderloom.cli import MAINTENANCE_TASKS, main
+from orderloom.plans.period_totals import PERIOD_TOTALS
 from orderloom.plans.staging import STAGING
 from orderloom.schema import FEED, LINE, ORDER
 from orderloom.sources.delimited import write_feed_files
@@ -51,6 +52,13 @@ def test_sql_sees_the_tables_and_the_date_function(data_root, tmp_path, capsys):
     assert "2022-07-24" in capsys.readouterr().out
 
 
+def test_maintenance_keeps_every_order(spark, data_root, tmp_path):
+    run(f"init --warehouse {tmp_path} --data {data_root}/sf0.001")
+    orders = Warehouse(spark, str(tmp_path)).read(ORDER).count()
+    assert {run(f"maintain {task} --warehouse {tmp_path}") for task in MAINTENANCE_TASKS} == {0}
+    assert sum(values(Warehouse(spark, str(tmp_path)).read(PERIOD_TOTALS), "order_count")) == orders
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     write_table(tmp_path / "inbox", FEED, [header(), header()])
     assert run(f"stream land_rows --inbox {tmp_path}/inbox --warehouse {tmp_path}/w") == 0

@@ -1,5 +1,6 @@
 """The three reports and the end-to-end job, against results worked out by hand."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -62,6 +63,36 @@ def test_a_dirty_feed_becomes_three_reports(spark, warehouse, tmp_path):
     assert warehouse.read(ERROR_LOG).isEmpty()
 
 
+def test_a_year_of_orders_is_reported_by_loaded_date_and_a_rerun_changes_nothing(spark, warehouse, tmp_path):
+    # Supplier, date, total and number of lines of orders 1 to 8. The names are made up.
+    orders = [
+        ("ALDER LTD", "03-JAN-2022", "10,000", 6),
+        ("BIRCH CORP.", "10-JAN-2022", "750000", 3),
+        ("CEDAR CO. LTD.", "07-APR-2022", "21,000", 4),
+        ("ALDER LTD", "03-06-2022", "26700", 5),
+        ("CEDAR CO. LTD.", "18-JUN-2022", "36,800", 1),
+        ("ALDER LTD", "06-07-2022", "43,200", 2),
+        ("BIRCH CORP.", "20-08-2022", "581,9625", 4),
+        ("CEDAR CO. LTD.", "15-SEP-2022", "400,120", 20),
+    ]
+    rows = []
+    for number, (name, day, total, lines) in enumerate(orders, start=1):
+        rows += [invoiced(f"PO{number:03}-1", f"INV_{number}.{part}") for part in range(lines, 0, -1)]
+        rows.append(header(f"PO{number:03}", supplier_name=name, order_date=day, order_total_amount=total))
+    first, second = (load_and_report(warehouse, feed(spark, *rows), str(tmp_path / run)) for run in ("first", "second"))
+    summary, second_highest, suppliers = reports = list(map(report_lines, first.reports.values()))
+
+    lines_per_order = Counter(int(fields(text)[0]) for text in summary[2:])
+    assert list(lines_per_order.items()) == [(8, 20), (7, 4), (5, 1), (6, 2), (3, 4), (4, 5), (2, 3), (1, 6)]
+    assert fields(second_highest[2], " ¦ ")[2:] == ["BIRCH CORP.", "750,000.00", "Open", "INV_2.1|INV_2.2|INV_2.3"]
+    assert [fields(text)[4:] for text in suppliers[2:]] == [
+        ["3", "79,900.00"],
+        ["2", "6,569,625.00"],
+        ["2", "57,800.00"],
+    ]
+    assert list(map(report_lines, second.reports.values())) == reports
+
+
 def test_reports_are_written_even_after_an_unexpected_load_error(spark, warehouse, tmp_path):
     result = load_and_report(warehouse, feed(spark, header()).drop("supp_email"), str(tmp_path / "reports"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.staging import REFUSED_RECORDS, STAGING, land_records, route_rows
 from orderloom.schema import FEED_FILE, FEED_TEXT_COLUMNS, ORDER, SUPPLIER
+from orderloom.sources import text_report
 from orderloom.sources.delimited import read_as_feed, read_feed_files, write_feed_files
 from orderloom.sources.text_report import RULE, Cell, Layout, read_report, write_report
 from orderloom.sources.warehouse import Warehouse
@@ -132,7 +133,9 @@ def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
         read_as_feed(spark, str(tmp_path))
 
 
-def test_report_files_hold_the_lines_in_name_order(spark, tmp_path):
+@pytest.mark.parametrize("max_files", [5, text_report.MAX_FILES])
+def test_report_files_hold_the_lines_in_name_order(spark, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr(text_report, "MAX_FILES", max_files)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
@@ -144,6 +147,6 @@ def test_report_files_hold_the_lines_in_name_order(spark, tmp_path):
 
     expected = ["Numb¦Not", RULE, *(f"{number:4}|é t" for number in range(499, 0, -1)), "   0|-  "]
     files = sorted(Path(path).glob("part-*"))
-    assert len(files) > 3
+    assert 3 < len(files) <= max_files
     assert "".join(file.read_text(encoding="utf-8") for file in files).splitlines() == expected
     assert values(read_report(session, path)) == list(enumerate(expected, start=1))

@@ -94,6 +94,12 @@ def test_a_replayed_batch_loses_and_doubles_nothing(deliver, job, table, column,
     assert values(tables.read(table), column) == expected
 
 
+def test_a_file_that_arrives_late_loses_no_line(deliver):
+    deliver(loading.DEDUPLICATE_LINES, [line("PO1-1", src_seq=50)])
+    tables = deliver(loading.DEDUPLICATE_LINES, [line("PO1-1", src_seq=1), line("PO1-2", src_seq=2)])
+    assert values(tables.read(loading.PASSED_LINES), "src_seq") == [2, 50]
+
+
 def test_a_batch_that_died_before_publishing_is_done_again(deliver):
     def merge_and_die(draft, batch):
         loading.DEDUPLICATE_LINES.merge(draft, batch)
