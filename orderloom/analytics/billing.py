@@ -1,6 +1,6 @@
 """Checks of what was billed against what was ordered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
@@ -114,11 +114,16 @@ def approve_against_orders(ledger: Ledger) -> DataFrame:
 
 def monetary_unit_sample(invoice_lines: DataFrame, interval: int = SAMPLING_INTERVAL) -> DataFrame:
     """The positive lines in which the running total passes a multiple of ``interval``, and how many it passes."""
+
+    def multiples_up_to(total: str) -> Column:
+        # Dividing decimals is ten times slower, so it is kept for totals beyond 64 bits.
+        return F.expr(f"coalesce(try_cast({total} AS BIGINT) DIV {interval}, {total} DIV {interval})")
+
     positive = invoice_lines.where("invoice_amount > 0").select("invoice_line_id", "invoice_amount")
     return (
         look_back(positive, order=["invoice_line_id"], total_before=total_before("invoice_amount"))
         .withColumn("running_total", as_total(F.expr("total_before + invoice_amount")))
-        .withColumn("hits", F.expr(f"running_total DIV {interval} - total_before DIV {interval}"))
+        .withColumn("hits", multiples_up_to("running_total") - multiples_up_to("total_before"))
         .where("hits > 0")
         .drop("total_before")
     )

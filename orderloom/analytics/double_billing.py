@@ -32,26 +32,20 @@ def _lines_in_earlier_cells(group: Sequence[str], days: int) -> Column:
     return F.zeroifnull(F.sum("lines").over(earlier)) - F.zeroifnull(F.sum("lines").over(too_old))
 
 
-def _first_two_invoices(lines: str) -> Column:
-    """Of an array of lines, the earliest, and the earliest that is on another invoice than that one."""
+def _recent_openers(invoice_cells: DataFrame, days: int) -> DataFrame:
+    """Per charge and day, the sorted ``openers`` of the last ``days`` days, one of which is any line's first twin.
 
-    def with_runner_up(first: Column) -> Column:
-        return F.array(first, F.array_min(F.filter(lines, lambda line: line.invoice != first.invoice)))
-
-    # Going through a lambda finds the earliest line once and not once per element.
-    return F.transform(F.array(F.array_min(lines)), with_runner_up)[0]
-
-
-def _recent_history(invoice_cells: DataFrame, days: int) -> DataFrame:
-    """Per cell: the recent lines before it on any invoice, and the two ``firsts`` that can be a first twin."""
-    recent_cells = Window.partitionBy(*_CHARGE).orderBy("day").rangeBetween(-days, 0)
+    A day has two openers at most: its first line, and its first line on another invoice.
+    """
+    recent_days = Window.partitionBy(*_CHARGE).orderBy("day").rangeBetween(-days, 0)
     return (
-        invoice_cells.groupBy(*_CELL)
-        .agg(F.sum("lines").alias("lines"), F.collect_list(F.struct("day", "id", "invoice")).alias("firsts"))
-        .withColumn("firsts", _first_two_invoices("firsts"))
-        .withColumn("all_before", _lines_in_earlier_cells(_CHARGE, days))
-        .withColumn("firsts", F.flatten(F.collect_list("firsts").over(recent_cells)))
-        .select(*_CELL, "all_before", _first_two_invoices("firsts").alias("firsts"))
+        invoice_cells.groupBy(*_CHARGE, "day", "invoice")
+        .agg(F.min("id").alias("id"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*_CHARGE, "day").orderBy("id")))
+        .where("place <= 2")
+        .withColumn("openers", F.collect_list(F.struct("day", "id", "invoice")).over(recent_days))
+        .where("place = 1")
+        .select(*_CHARGE, "day", F.sort_array("openers").alias("openers"))
     )
 
 
@@ -64,6 +58,12 @@ def find_double_billing(ledger: Ledger, days: int = TWIN_WINDOW_DAYS) -> DataFra
     lines = checkpoint(in_blocks(in_mixed_groups(lines, _CHARGE, "invoice"), *_CHARGE, "day", "id"))
 
     invoice_cells = lines.groupBy(*_CELL, "invoice").agg(F.count("*").alias("lines"), F.min("id").alias("id"))
+    cells = (
+        invoice_cells.groupBy(*_CELL)
+        .agg(F.sum("lines").alias("lines"))
+        .select(*_CELL, _lines_in_earlier_cells(_CHARGE, days).alias("all_before"))
+        .join(_recent_openers(invoice_cells, days), [*_CHARGE, "day"])
+    )
     own_before = _lines_in_earlier_cells([*_CHARGE, "invoice"], days).alias("own_before")
     places = {
         "place": F.row_number().over(Window.partitionBy(*_CELL).orderBy("id")),
@@ -71,14 +71,14 @@ def find_double_billing(ledger: Ledger, days: int = TWIN_WINDOW_DAYS) -> DataFra
     }
     return (
         lines.withColumns(places)
-        .join(_recent_history(invoice_cells, days), list(_CELL))
+        .join(cells, list(_CELL))
         .join(invoice_cells.select(*_CELL, "invoice", own_before), [*_CELL, "invoice"])
         .selectExpr(
             "id AS invoice_line_id",
             "supplier_id",
             "invoice_amount",
             "(all_before + place) - (own_before + own_place) AS earlier_twins",
-            "if(firsts[0].invoice <> invoice, firsts[0].id, firsts[1].id) AS first_twin_id",
+            "get(filter(openers, opener -> opener.invoice <> invoice), 0).id AS first_twin_id",
         )
         .where("earlier_twins > 0")
     )

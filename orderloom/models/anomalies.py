@@ -21,6 +21,8 @@ _PRIOR_LINES = 3
 _QUARTILE_SPAN = 1.349
 # The smallest spreads that are believed: 10% in price and 3 days in timing.
 _MIN_SPREADS = {"log_price": 0.1, "lag": 3.0}
+# Beyond this a score grows only logarithmically, so that one extreme aspect does not drown the others.
+_DAMPING = 4
 
 ASPECTS = {
     # The line's price against what its goods usually cost.
@@ -28,7 +30,7 @@ ASPECTS = {
     # Billing more than was ordered; double scores 3.
     "overbilling": "3 * log2(greatest(double(invoice_amount) / greatest(double(order_line_amount), 1), 1))",
     # The days from order to invoice against the supplier's habit. An invoice before its order is always odd.
-    "timing": "greatest(2 * asinh(abs(lag - lag_centre) / lag_spread / 2), if(lag < 0, 3, 0))",
+    "timing": "greatest(abs(lag - lag_centre) / lag_spread, if(lag < 0, 3, 0))",
     # How seldom the supplier bills for this kind of purchase.
     "goods": "sqrt(2 * ln(supplier_lines / category_lines))",
     # A supplier that is not on file, or that has hardly billed before.
@@ -83,7 +85,7 @@ def score_anomalies(ledger: Ledger) -> DataFrame:
             "supplier_id",
             "supplier_name",
             "invoice_amount",
-            *(f"double({formula}) AS {aspect}_score" for aspect, formula in ASPECTS.items()),
+            *(f"{_DAMPING} * asinh(({formula}) / {_DAMPING}) AS {aspect}_score" for aspect, formula in ASPECTS.items()),
         )
         .selectExpr("*", f"sqrt({squares}) AS anomaly_score", f"greatest({labelled}).aspect AS main_reason")
     )

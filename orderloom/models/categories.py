@@ -42,14 +42,18 @@ def find_categories(orders: DataFrame) -> DataFrame:
 def classify_lines(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame:
     """For lines of orders from ``learn_until`` on, their order's category, if any, and the one their text suggests.
 
-    Training and scoring both work on distinct texts. Hashing gives the model a fixed size.
+    A text counts once per order, so that one huge order cannot outvote the rest. Training and scoring
+    both work on distinct texts, and hashing gives the model a fixed size.
     """
     is_history = F.col("order_date") < learn_until
     categories = F.broadcast(checkpoint(find_categories(ledger.orders.where(is_history))))
-    lines = join_to_one(ledger.lines, ledger.orders.join(categories, "order_description", "left"), "order_id")
-    recent = lines.where(~is_history).selectExpr("order_line_id", "category AS actual_category", _TEXT)
+    orders = ledger.orders.join(categories, "order_description", "left")
+    recent = join_to_one(ledger.lines, orders.where(~is_history), "order_id")
+    recent = recent.selectExpr("order_line_id", "category AS actual_category", _TEXT)
 
-    examples = checkpoint(lines.where(is_history & F.isnotnull("category")).groupBy(_TEXT, "category").count())
+    texts = ledger.lines.select("order_id", _TEXT).distinct()
+    labelled = join_to_one(texts, orders.where(is_history & F.isnotnull("category")), "order_id")
+    examples = checkpoint(labelled.groupBy(_TEXT, "category").count())
     if examples.isEmpty():
         return recent.drop(_TEXT).withColumn("predicted_category", F.lit(None).cast("string"))
 

@@ -42,7 +42,7 @@ def absent_from(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
 def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The rows of those groups that have more than one value of ``column``."""
     rows = checkpoint(rows)
-    mixed = rows.select(*keys, column).distinct().groupBy(*keys).count().where("count > 1")
+    mixed = rows.groupBy(*keys).agg((F.min(column) < F.max(column)).alias("is_mixed")).where("is_mixed")
     return join_to_one(rows, mixed, keys, "left_semi")
 
 

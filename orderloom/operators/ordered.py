@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_to_one
+from orderloom.operators.parallelism import task_count
 from orderloom.session import checkpoint
 
 BLOCK = "_block"
@@ -67,7 +68,9 @@ def look_back(rows: DataFrame, *, by: Sequence[str] = (), order: Sequence[str],
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     within_block = {name: running.aggregate(running.value).over(earlier) for name, running in columns.items()}
     is_last = F.isnull(F.lead(BLOCK).over(in_block))
-    blocks = checkpoint(in_blocks(rows, *by, *order).withColumns({**within_block, "_is_last": is_last}))
+    # Left to hash the blocks, the window would give some tasks several and others none.
+    one_per_task = in_blocks(rows, *by, *order).repartitionById(task_count(rows), BLOCK)
+    blocks = checkpoint(one_per_task.withColumns({**within_block, "_is_last": is_last}))
 
     # Only a block's last group can go on in the next block, so there is one handover per block.
     closing = F.struct(*by, *(running.merge(name, running.value).alias(name) for name, running in columns.items()))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-_MODEST_BYTES = range(2**20, 2**30)
+_MEGABYTE = 2**20
+_MODEST_BYTES = range(_MEGABYTE, 1024 * _MEGABYTE)
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -10,12 +11,23 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(rows: DataFrame) -> int:
+    """All shuffle partitions, except that tiny inputs get no more than one per core."""
+    useful = max(rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows) // _MEGABYTE)
+    return min(shuffle_partitions(rows), useful)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
+    """Hash rows over many tasks ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:

@@ -14,21 +14,25 @@ from orderloom.sources.tables import Ledger, read_ledger
 
 
 def flatten(ledger: Ledger) -> DataFrame:
-    """One header per order that has a supplier, and one line per order line and invoice line.
-
-    The supplier's details are the widest part of a row, so they are joined last.
-    """
-    headers = ledger.orders.select(
-        "supplier_id",
-        "order_date",
+    """One header per order that has a supplier, and one line per order line and invoice line."""
+    on_every_row = [
+        F.col("order_date").cast("string"),
+        F.col("name").alias("supplier_name"),
+        F.col("contact_person").alias("supp_contact_name"),
+        F.col("address").alias("supp_address"),
+        F.concat_ws(", ", "contact_number_1", "contact_number_2").alias("supp_contact_number"),
+        F.col("email_address").alias("supp_email"),
+    ]
+    orders = join_to_one(ledger.orders, ledger.suppliers, "supplier_id")
+    headers = orders.select(
+        *on_every_row,
         "order_ref",
         format_plain_amount("order_total_amount").alias("order_total_amount"),
         "order_description",
         F.col("status").alias("order_status"),
     )
-    lines = join_to_one(lines_with_invoices(ledger), ledger.orders, "order_id").select(
-        "supplier_id",
-        "order_date",
+    lines = join_to_one(lines_with_invoices(ledger), orders, "order_id").select(
+        *on_every_row,
         F.concat_ws("-", "order_ref", "order_line_number").alias("order_ref"),
         F.col("order_line_description").alias("order_description"),
         F.col("order_line_status").alias("order_status"),
@@ -40,16 +44,7 @@ def flatten(ledger: Ledger) -> DataFrame:
         format_plain_amount("invoice_amount").alias("invoice_amount"),
         "invoice_description",
     )
-    suppliers = ledger.suppliers.selectExpr(
-        "supplier_id",
-        "name AS supplier_name",
-        "contact_person AS supp_contact_name",
-        "address AS supp_address",
-        "concat_ws(', ', contact_number_1, contact_number_2) AS supp_contact_number",
-        "email_address AS supp_email",
-    )
-    rows = join_to_one(union_all([headers, lines]), suppliers, "supplier_id")
-    return rows.withColumn("order_date", F.col("order_date").cast("string")).select(*FEED_TEXT_COLUMNS)
+    return union_all([headers, lines]).select(*FEED_TEXT_COLUMNS)
 
 
 @query

@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="orderloom-")
-        context.setCheckpointDir(folder)
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or f"{PurePosixPath(urlsplit(configured).path)}/" not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
     return context.getCheckpointDir()
 
 

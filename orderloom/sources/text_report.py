@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.parallelism import shuffle_partitions
+
 # The line under every report's titles.
 RULE = "-" * 149
 # Spark numbers files with five digits. Any more would no longer sort by name.
@@ -65,7 +67,7 @@ def write_report(rows: DataFrame, layout: Layout, order: Sequence[Column | str],
     )
     report = rows.withColumn("_section", F.lit(2)).unionByName(heading, allowMissingColumns=True)
     keys = ["_section", *order]
-    file_limit = [MAX_FILES] if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES else []
+    file_limit = [MAX_FILES] if shuffle_partitions(rows) > MAX_FILES else []
     in_order = report.repartitionByRange(*file_limit, *keys).sortWithinPartitions(*keys)
     in_order.select(F.coalesce("_heading", layout.line())).write.option("maxRecordsPerFile", 0).text(path)
 

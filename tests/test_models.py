@@ -63,8 +63,9 @@ def test_models_answer_without_any_history(spark):
     assert values(classify_lines(tables)) == [(1, None, None)]
 
 
-def test_categories_are_mostly_right(large):
-    labelled = classify_lines(large).where("actual_category IS NOT NULL").toPandas()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_categories_are_mostly_right(spark, data_root, size):
+    labelled = classify_lines(read_ledger(spark, str(data_root / size))).dropna(subset="actual_category").toPandas()
     assert (labelled.actual_category == labelled.predicted_category).mean() >= 0.75
 
 
