@@ -7,9 +7,9 @@ from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.budget import draw_down
-from orderloom.operators.joins import in_mixed_groups, join_to_one
+from orderloom.operators.joins import in_mixed_groups
 from orderloom.operators.ordered import count_before, look_back, total_before
-from orderloom.reports.facts import billed_lines, billed_orders
+from orderloom.reports.facts import billed_lines, billed_orders, billing
 from orderloom.schema import INVOICE_LINE
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
@@ -38,9 +38,8 @@ def reconcile_orders(ledger: Ledger) -> DataFrame:
         .groupBy("order_id")
         .agg(F.expr("sum(if(stands, order_line_amount, 0)) AS line_total"))
     )
-    billing = join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id", "left")
-    billing = join_to_one(billing, ledger.lines, "order_line_id")
-    invoiced = billing.groupBy("order_id").agg(
+    billed = ledger.link("order_line_id").join_parents(billing(ledger, "left"), ledger.lines)
+    invoiced = billed.groupBy("order_id").agg(
         F.expr("sum(invoice_amount) AS invoiced_total"),
         F.expr("sum(invoice_amount) FILTER (WHERE invoice_status = 'Paid') AS paid_total"),
     )
@@ -86,9 +85,10 @@ def roll_up_invoices(ledger: Ledger) -> DataFrame:
 def follow_instalments(ledger: Ledger) -> DataFrame:
     """The invoice lines of purchases billed under several references, with the running total and the rest."""
     billed = billed_lines(ledger).select(*_PURCHASE, *_BILLING_ORDER, "invoice_reference", "invoice_amount")
+    instalments = in_mixed_groups(billed, _PURCHASE, "invoice_reference", row_id="invoice_line_id")
     running = look_back(
-        in_mixed_groups(billed, _PURCHASE, "invoice_reference"),
-        by=_PURCHASE,
+        instalments.drop("order_line_description"),
+        by=["group_id"],
         order=_BILLING_ORDER,
         earlier=count_before(),
         billed_before=total_before("invoice_amount"),

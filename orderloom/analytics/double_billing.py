@@ -20,8 +20,9 @@ from orderloom.sources.tables import Ledger, read_ledger
 
 TWIN_WINDOW_DAYS = 30
 
-_CHARGE = ("supplier_id", "invoice_amount", "order_line_description")
-_CELL = (*_CHARGE, "day", BLOCK)
+# Lines that agree in these columns make up one *charge*.
+_LIKENESS = ("supplier_id", "invoice_amount", "order_line_description")
+_CELL = ("charge", "day", BLOCK)
 
 
 def _lines_in_earlier_cells(group: Sequence[str], days: int) -> Column:
@@ -37,15 +38,15 @@ def _recent_openers(invoice_cells: DataFrame, days: int) -> DataFrame:
 
     A day has two openers at most: its first line, and its first line on another invoice.
     """
-    recent_days = Window.partitionBy(*_CHARGE).orderBy("day").rangeBetween(-days, 0)
+    recent_days = Window.partitionBy("charge").orderBy("day").rangeBetween(-days, 0)
     return (
-        invoice_cells.groupBy(*_CHARGE, "day", "invoice")
+        invoice_cells.groupBy("charge", "day", "invoice")
         .agg(F.min("id").alias("id"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*_CHARGE, "day").orderBy("id")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("charge", "day").orderBy("id")))
         .where("place <= 2")
         .withColumn("openers", F.collect_list(F.struct("day", "id", "invoice")).over(recent_days))
         .where("place = 1")
-        .select(*_CHARGE, "day", F.sort_array("openers").alias("openers"))
+        .select("charge", "day", F.sort_array("openers").alias("openers"))
     )
 
 
@@ -53,18 +54,19 @@ def find_double_billing(ledger: Ledger, days: int = TWIN_WINDOW_DAYS) -> DataFra
     """The invoice lines with an earlier twin at most ``days`` before, how many they have and the first."""
     positive = billed_orders(ledger).where("invoice_amount > 0")
     lines = positive.selectExpr(
-        *_CHARGE, "unix_date(invoice_date) AS day", "invoice_line_id AS id", "invoice_reference AS invoice"
+        *_LIKENESS, "unix_date(invoice_date) AS day", "invoice_line_id AS id", "invoice_reference AS invoice"
     )
-    lines = checkpoint(in_blocks(in_mixed_groups(lines, _CHARGE, "invoice"), *_CHARGE, "day", "id"))
+    lines = in_mixed_groups(lines, _LIKENESS, "invoice", row_id="id").withColumnRenamed("group_id", "charge")
+    lines = checkpoint(in_blocks(lines.drop("order_line_description"), "charge", "day", "id"))
 
     invoice_cells = lines.groupBy(*_CELL, "invoice").agg(F.count("*").alias("lines"), F.min("id").alias("id"))
     cells = (
         invoice_cells.groupBy(*_CELL)
         .agg(F.sum("lines").alias("lines"))
-        .select(*_CELL, _lines_in_earlier_cells(_CHARGE, days).alias("all_before"))
-        .join(_recent_openers(invoice_cells, days), [*_CHARGE, "day"])
+        .select(*_CELL, _lines_in_earlier_cells(["charge"], days).alias("all_before"))
+        .join(_recent_openers(invoice_cells, days), ["charge", "day"])
     )
-    own_before = _lines_in_earlier_cells([*_CHARGE, "invoice"], days).alias("own_before")
+    own_before = _lines_in_earlier_cells(["charge", "invoice"], days).alias("own_before")
     places = {
         "place": F.row_number().over(Window.partitionBy(*_CELL).orderBy("id")),
         "own_place": F.row_number().over(Window.partitionBy(*_CELL, "invoice").orderBy("id")),

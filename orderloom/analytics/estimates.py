@@ -7,7 +7,8 @@ from orderloom.catalog import query
 from orderloom.functions.dates import month_of
 from orderloom.functions.references import parent_ref
 from orderloom.functions.text import empty_to_null, trimmed
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import union_all
+from orderloom.reports.facts import billing
 from orderloom.schema import FEED, MONEY, ORDER
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger, read_table
@@ -60,7 +61,7 @@ def estimate_invoice_quantiles(ledger: Ledger) -> DataFrame:
     def quantile(rank: float) -> Column:
         return F.expr(f"kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01").cast(MONEY)
 
-    amounts = join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id").select(
+    amounts = billing(ledger).select(
         month_of("invoice_date").alias("period"),
         "invoice_status",
         F.expr("CAST(invoice_amount * 100 AS BIGINT) AS cents"),

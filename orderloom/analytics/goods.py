@@ -10,7 +10,7 @@ from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.ranking import lower_medians
 from orderloom.schema import LINE, MONEY
-from orderloom.session import checkpoint, write_out
+from orderloom.session import write_out
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 _GOODS = "order_line_description"
@@ -23,7 +23,7 @@ def find_price_outliers(lines: DataFrame, min_lines: int = 5, deviations: int =
 
     Both medians are exact, and are taken from counts per goods and amount and not from the lines.
     """
-    amounts = checkpoint(lines.groupBy(_GOODS, "order_line_amount").agg(F.count("*").alias("lines")))
+    amounts = write_out(lines.groupBy(_GOODS, "order_line_amount").agg(F.count("*").alias("lines")))
     medians = lower_medians(amounts, [_GOODS], "order_line_amount", "lines").where(F.col("size") >= min_lines)
     distances = (
         join_to_one(amounts, medians.selectExpr(_GOODS, "median AS median_amount"), _GOODS)
@@ -32,7 +32,7 @@ def find_price_outliers(lines: DataFrame, min_lines: int = 5, deviations: int =
     )
     norms = lower_medians(distances, [_GOODS, "median_amount"], "distance", "lines").where("median > 0")
     return (
-        join_to_one(lines, norms, _GOODS)
+        join_to_one(lines, write_out(norms), _GOODS, row_id="order_line_id")
         .where(f"abs(order_line_amount - median_amount) > {deviations} * median")
         .select(
             "order_line_id",
@@ -57,7 +57,7 @@ def fit_price_index(ledger: Ledger, iterations: int = 10) -> DataFrame:
     other leaves. One extra line at par shrinks the effect of suppliers with few lines. The fit runs
     on sums per supplier and goods, so the lines are read only once.
     """
-    priced = join_to_one(ledger.lines.where("order_line_amount > 0"), ledger.orders, "order_id")
+    priced = ledger.link("order_id").join_parents(ledger.lines.where("order_line_amount > 0"), ledger.orders)
     sums = F.count("*").alias("lines"), F.sum(F.ln("order_line_amount")).alias("log_sum")
     cells = write_out(priced.groupBy("supplier_id", _GOODS).agg(*sums))
     unexplained, line_count = F.expr("sum(log_sum - lines * effect)"), F.sum("lines")

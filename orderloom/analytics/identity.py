@@ -35,9 +35,11 @@ def group_linked_suppliers(suppliers: DataFrame) -> DataFrame:
         .agg(F.min("a").alias("b"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    linked = connected_components(join_to_one(traits, shared, ["kind", "value"])).toDF("supplier_id", "leader")
+    edges = join_to_one(traits, shared, ["kind", "value"], row_id="a")
+    linked = connected_components(edges).toDF("supplier_id", "leader")
     groups = linked.groupBy("leader").agg(F.min("supplier_id").alias("group_id"), F.count("*").alias("group_size"))
-    return suppliers.join(join_to_one(linked, groups, "leader"), "supplier_id", "left").selectExpr(
+    members = join_to_one(linked, groups, "leader", row_id="supplier_id")
+    return suppliers.join(members, "supplier_id", "left").selectExpr(
         "supplier_id", "coalesce(group_id, supplier_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 

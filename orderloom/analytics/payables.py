@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import union_all
 from orderloom.reports.facts import billed_lines, billed_orders, lines_with_invoices
 from orderloom.sources.tables import Ledger, read_ledger
 
@@ -75,9 +75,14 @@ def measure_invoice_lag(ledger: Ledger) -> DataFrame:
 
     The percentile keeps one counter per distinct lag, so the calendar bounds its size.
     """
-    bills = billed_lines(ledger).groupBy("order_id", "invoice_reference").agg(F.min("invoice_date").alias("billed_on"))
+    bills = (
+        billed_lines(ledger)
+        .groupBy("order_id", "invoice_reference")
+        .agg(F.min("invoice_date").alias("billed_on"), F.min("order_line_id").alias("order_line_id"))
+    )
     return (
-        join_to_one(bills, ledger.orders, "order_id")
+        ledger.link("order_id")
+        .join_parents(bills, ledger.orders)
         .withColumn("lag", F.datediff("billed_on", "order_date"))
         .groupBy("supplier_id")
         .agg(

@@ -36,7 +36,7 @@ def spend_by_month(orders: DataFrame) -> DataFrame:
             "year_to_date": as_total(F.sum("order_total").over(this_year)),
         }
     )
-    return with_rank(checkpoint(monthly), "order_total", "month_rank", by=["period"])
+    return with_rank(checkpoint(monthly), "order_total", "month_rank", by=["period"], row_id="supplier_id")
 
 
 def roll_up_spend(orders: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def runner_up_orders(orders: DataFrame) -> DataFrame:
         )
         .where("order_total_amount < highest_total")
     )
-    runners_up = join_to_one(orders, top_two, [*group, "order_total_amount"])
+    runners_up = join_to_one(orders, top_two, [*group, "order_total_amount"], row_id="order_id")
     return runners_up.select("order_id", *group, "order_ref", "order_total_amount", "highest_total")
 
 

@@ -14,24 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import all_queries
 from orderloom.functions.dates import create_sql_function
-from orderloom.plans.maintenance import fold_duplicate_suppliers
+from orderloom.plans.control_totals import count_rows
+from orderloom.plans.entries import insert_entries
+from orderloom.plans.maintenance import fold_duplicate_suppliers, merge_invoice_states
 from orderloom.plans.migration import Outcome, migrate
 from orderloom.plans.nightly import load_and_report
 from orderloom.plans.period_totals import update_period_totals
 from orderloom.plans.quarantine import load_with_quarantine, withdraw_and_resume
+from orderloom.plans.staging import REFUSED_RECORDS, STAGING, land_records
 from orderloom.reports.exports import standard_exports, write_reports
+from orderloom.reports.flat_feed import flatten
 from orderloom.reports.suppliers import PERIOD_END, PERIOD_START
-from orderloom.schema import FEED, WAREHOUSE_TABLES
+from orderloom.schema import FEED, FEED_FILE, INVOICE_LINE_ENTRY, WAREHOUSE_TABLES
 from orderloom.session import build_session
-from orderloom.sources.delimited import read_as_feed
+from orderloom.sources.delimited import read_as_feed, write_feed_files
 from orderloom.sources.tables import read_paths
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import loading, monitoring
+from orderloom.streaming.backfill import backfill
 from orderloom.streaming.runner import read_feed_stream, start
 
+FEED_READERS = {
+    "parquet": lambda spark, path: read_paths(spark, FEED, [path]),
+    "csv": read_as_feed,
+    "staged": lambda spark, path: Warehouse.existing(spark, path).read(STAGING).select(*FEED.columns),
+}
 STREAM_JOBS = {job.name: job for job in (*loading.JOBS, *monitoring.JOBS)}
 MAINTENANCE_TASKS = {
-    "compact": lambda warehouse: warehouse.compact(WAREHOUSE_TABLES),
+    "compact": lambda warehouse: warehouse.compact(warehouse.current.fragmented_tables()),
     "fold_suppliers": fold_duplicate_suppliers,
     "refresh_totals": update_period_totals,
     "rebuild_totals": partial(update_period_totals, rebuild=True),
@@ -39,7 +49,11 @@ MAINTENANCE_TASKS = {
 
 
 def _read_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_as_feed(spark, options.feed) if options.format == "csv" else read_paths(spark, FEED, [options.feed])
+    return FEED_READERS[options.format](spark, options.feed)
+
+
+def _show_outcomes(rows: DataFrame) -> None:
+    rows.groupBy("outcome").count().orderBy("outcome").show()
 
 
 def _print_outcome(outcome: Outcome) -> None:
@@ -55,12 +69,22 @@ def _init(options: argparse.Namespace) -> bool:
     return True
 
 
+def _land(options: argparse.Namespace) -> bool:
+    """Land delivered comma-separated records in a warehouse's staging table."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    before = warehouse.current
+    land_records(warehouse, read_paths(warehouse.spark, FEED_FILE, [options.records]))
+    added = partial(warehouse.current.read_beyond, before)
+    count_rows(landed=added(STAGING), refused=added(REFUSED_RECORDS)).show()
+    return True
+
+
 def _load(options: argparse.Namespace) -> bool:
     """Load a feed into a warehouse."""
     spark = build_session()
     warehouse, feed = Warehouse(spark, options.warehouse), _read_feed(spark, options)
     if options.bad_rows == "quarantine":
-        load_with_quarantine(warehouse, feed).groupBy("outcome").count().orderBy("outcome").show()
+        _show_outcomes(load_with_quarantine(warehouse, feed))
         return True
     if options.bad_rows == "withdraw":
         outcomes = [attempt.outcome for attempt in withdraw_and_resume(warehouse, feed)]
@@ -71,6 +95,27 @@ def _load(options: argparse.Namespace) -> bool:
     return outcomes[-1].succeeded
 
 
+def _enter(options: argparse.Namespace) -> bool:
+    """Insert hand-keyed invoice lines, and set aside those that break a rule."""
+    warehouse = Warehouse.existing(build_session(), options.warehouse)
+    _show_outcomes(insert_entries(warehouse, read_paths(warehouse.spark, INVOICE_LINE_ENTRY, [options.entries])))
+    return True
+
+
+def _statuses(options: argparse.Namespace) -> bool:
+    """Bring the stored invoices' statuses up to date from a feed."""
+    warehouse = Warehouse.existing(build_session(), options.warehouse)
+    changes = merge_invoice_states(warehouse, _read_feed(warehouse.spark, options))
+    print(f"Invoices changed: {changes.count()}")
+    return True
+
+
+def _export(options: argparse.Namespace) -> bool:
+    """Write a warehouse's ledger as comma-separated feed files."""
+    write_feed_files(flatten(Warehouse.existing(build_session(), options.warehouse).current.ledger), options.out)
+    return True
+
+
 def _report(options: argparse.Namespace) -> bool:
     """Write the three text reports."""
     exports = standard_exports(options.start, options.end)
@@ -98,9 +143,11 @@ def _maintain(options: argparse.Namespace) -> bool:
 
 def _stream(options: argparse.Namespace) -> bool:
     """Run a streaming job on the feed files in an inbox."""
-    spark = build_session()
+    spark, job = build_session(), STREAM_JOBS[options.job]
+    if options.backfill:
+        backfill(job, options.warehouse, read_paths(spark, FEED, [options.backfill]), options.inbox)
     stream = read_feed_stream(spark, options.inbox)
-    start(STREAM_JOBS[options.job], Warehouse(spark, options.warehouse), stream, options.every).awaitTermination()
+    start(job, Warehouse(spark, options.warehouse), stream, options.every).awaitTermination()
     return True
 
 
@@ -113,7 +160,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> bool:
 
 
 def _query(options: argparse.Namespace) -> bool:
-    """Run a named query on a folder of tables."""
+    """Run a named query on a folder of tables or a warehouse."""
     return _deliver(all_queries()[options.name](build_session(), options.data), options)
 
 
@@ -136,8 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the folder of the tables and logs")
     feed = argparse.ArgumentParser(add_help=False)
-    feed.add_argument("--feed", required=True, help="a feed file, or a folder of them")
-    feed.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    feed.add_argument("--feed", required=True, help="a feed file, a folder of them, or the warehouse that staged it")
+    feed.add_argument("--format", choices=FEED_READERS, default="parquet", help="'staged' reads a staging table")
     reports = argparse.ArgumentParser(add_help=False)
     reports.add_argument("--reports", required=True, help="where to create one folder per report")
     for option, default, end in (("--start", PERIOD_START, "first"), ("--end", PERIOD_END, "last")):
@@ -155,19 +202,24 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_init, warehouse).add_argument("--data", help="a folder of existing tables, which are read in place")
     command(_run, warehouse, feed, reports)
+    command(_land, warehouse).add_argument("--records", required=True, help="a Parquet table of delivered records")
     command(_load, warehouse, feed).add_argument(
         "--bad-rows", choices=["stop", "quarantine", "withdraw"], default="stop"
     )
+    command(_enter, warehouse).add_argument("--entries", required=True, help="a Parquet table of hand-keyed rows")
+    command(_statuses, warehouse, feed)
     command(_report, warehouse, reports)
+    command(_export, warehouse).add_argument("--out", required=True, help="the folder to create")
     command(_maintain, warehouse).add_argument("task", choices=MAINTENANCE_TASKS)
     stream = command(_stream, warehouse)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet feed files arrive")
+    stream.add_argument("--backfill", help="a stored Parquet feed to send through the inbox first")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     command(_sql, warehouse, output).add_argument("statement")
     named = command(_query, output)
     named.add_argument("name", choices=all_queries(), metavar="name")
-    named.add_argument("--data", required=True, help="the folder of tables")
+    named.add_argument("--data", required=True, help="a folder of tables, or a warehouse")
     command(_list)
     return parser
 

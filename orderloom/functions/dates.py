@@ -29,47 +29,61 @@ DATE_FORMATS = (
 MONTH_FIRST_FORMATS = ("M-d-yyyy", "M-d-yy", "MMddyyyy")
 DAY_FIRST_FORMATS = ("d-M-yyyy", "d-M-yy", "ddMMyyyy")
 
+_USUAL_FORMAT = "d-MMM-yyyy"
+_FIELD = re.compile("y+|M+|d+")
 _MONTHS = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split()
 
 
 def _read_field(field: str, piece: str) -> tuple[str, str]:
-    """SQL for whether a piece of text fits a pattern field, and for its value as it stands in an ISO date."""
+    """SQL for whether upper-case text fits a pattern field, and for its value as it stands in an ISO date."""
     if field == "yyyy":
         return f"length({piece}) = 4 AND {piece} <> '0000'", piece
     if field == "yy":
         return f"length({piece}) = 2", f"'20' || {piece}"
     if field in ("MMM", "MMMM"):
         names = ",".join(name[:3] if field == "MMM" else name for name in _MONTHS)
-        month = f"find_in_set(upper({piece}), '{names}')"
+        month = f"find_in_set({piece}, '{names}')"
         return f"{month} > 0", f"string({month})"
     numbers = range(1, 13 if field[0] == "M" else 32)
     spellings = ",".join([*(f"{number:02}" for number in numbers), *map(str, numbers[:9])])
     return f"find_in_set({piece}, '{spellings}') > 0", piece
 
 
-def _read_format(date_format: str) -> str:
-    """SQL for the date that the array ``pieces`` spells in this format, or null."""
-    fields = list(re.finditer("y+|M+|d+", date_format))
-    if "-" in date_format:
-        layout = "size(pieces) = 3"
-        pieces = [f"get(pieces, {index})" for index in range(3)]
-    else:
-        layout = f"size(pieces) = 1 AND length(pieces[0]) = {len(date_format)}"
-        pieces = [f"substr(pieces[0], {field.start() + 1}, {len(field[0])})" for field in fields]
-    read = {field[0][0]: _read_field(field[0], piece) for field, piece in zip(fields, pieces)}
+def _read_pieces(date_format: str, layout: str, pieces: Sequence[str]) -> str:
+    """SQL for the date that three pieces of text spell in this format, provided that ``layout`` holds."""
+    read = {field[0]: _read_field(field, piece) for field, piece in zip(_FIELD.findall(date_format), pieces)}
     fits = " AND ".join([layout, *(read[letter][0] for letter in "yMd")])
     iso_text = f"concat_ws('-', {', '.join(read[letter][1] for letter in 'yMd')})"
     return f"if({fits}, try_cast({iso_text} AS DATE), NULL)"
 
 
+def _read_format(date_format: str) -> str:
+    """SQL for the date that the array ``pieces`` spells in this format, or null."""
+    if "-" in date_format:
+        return _read_pieces(date_format, "size(pieces) = 3", [f"get(pieces, {index})" for index in range(3)])
+    pieces = [f"substr(pieces[0], {field.start() + 1}, {len(field[0])})" for field in _FIELD.finditer(date_format)]
+    return _read_pieces(date_format, f"size(pieces) = 1 AND length(pieces[0]) = {len(date_format)}", pieces)
+
+
+def _read_usual_spelling(text: str) -> str:
+    """SQL for the date in text exactly like ``14-MAR-2023``, which no other format can claim, or null."""
+    layout = f"octet_length({text}) = 11 AND substr({text}, 3, 1) = '-' AND substr({text}, 7, 1) = '-'"
+    return _read_pieces(_USUAL_FORMAT, layout, [f"substr({text}, {span})" for span in ("1, 2", "4, 3", "8, 4")])
+
+
 def _read_text(text: str, formats: Sequence[str]) -> str:
-    """SQL for the first reading of ``text``. Only unusual separators take a regular expression."""
+    """SQL for the first reading of ``text``. Only unusual spellings take a regular expression."""
     hyphenated = f"replace(replace({text}, '/', '-'), '.', '-')"
-    is_tidy = f"translate({hyphenated}, '{string.digits}{string.ascii_letters}', '') IN ('', '--')"
-    unified = f"if({is_tidy}, {hyphenated}, regexp_replace(trim({text}), '[^0-9A-Za-z]+', '-'))"
+    is_numeric = f"translate({hyphenated}, '{string.digits}', '') IN ('', '--')"
+    # Spark's upper() would turn some other letters into ASCII ones, and takes seconds to load on each executor.
+    capitals = f"translate(trim({text}), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    unified = f"if({is_numeric}, {hyphenated}, regexp_replace({capitals}, '[^0-9A-Z]+', '-'))"
     readings = ", ".join(map(_read_format, formats))
     # Passing the pieces through a lambda splits the text once, however many formats look at it.
-    return f"transform(array(split({unified}, '-')), pieces -> coalesce({readings}))[0]"
+    reading = f"transform(array(split({unified}, '-')), pieces -> coalesce({readings}))[0]"
+    if _USUAL_FORMAT in formats:
+        reading = f"coalesce({_read_usual_spelling(text)}, {reading})"
+    return f"if({text} <> '', {reading}, NULL)"
 
 
 def normalize_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import Link, join_to_one
 from orderloom.operators.ordered import count_before, look_back
 from orderloom.reports.facts import billed_orders
-from orderloom.session import checkpoint
+from orderloom.session import write_out
 from orderloom.sources.tables import Ledger, read_ledger
 
 # How many lines it takes before a key's own norm weighs as much as the general one.
@@ -54,7 +54,7 @@ def _norms(lines: DataFrame, key: str, value: str) -> DataFrame:
 
 def score_anomalies(ledger: Ledger) -> DataFrame:
     """Every invoice line with its rank, a score per aspect, the combined ``anomaly_score`` and a ``main_reason``."""
-    lines = checkpoint(
+    lines = write_out(
         billed_orders(ledger).selectExpr(
             "invoice_line_id",
             "supplier_id",
@@ -78,8 +78,10 @@ def score_anomalies(ledger: Ledger) -> DataFrame:
 
     squares = " + ".join(f"pow({aspect}_score, 2)" for aspect in ASPECTS)
     labelled = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in ASPECTS)
+    with_habits = join_to_one(lines, write_out(habits), purchase_kind, row_id="invoice_line_id")
     scored = (
-        join_to_one(join_to_one(lines, prices, "order_line_description"), habits, purchase_kind)
+        Link(lines, "order_line_description", "invoice_line_id")
+        .join_parents(with_habits, write_out(prices))
         .selectExpr(
             "invoice_line_id",
             "supplier_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.models.invoices import LEARN_UNTIL
 from orderloom.operators.joins import join_to_one
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 from orderloom.sources.tables import Ledger, read_ledger
 
 # A description is a category if at least one in this many orders has it, so there are at most this many.
@@ -48,11 +48,12 @@ def classify_lines(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame
     is_history = F.col("order_date") < learn_until
     categories = F.broadcast(checkpoint(find_categories(ledger.orders.where(is_history))))
     orders = ledger.orders.join(categories, "order_description", "left")
-    recent = join_to_one(ledger.lines, orders.where(~is_history), "order_id")
-    recent = recent.selectExpr("order_line_id", "category AS actual_category", _TEXT)
+    to_orders = ledger.link("order_id")
+    recent = to_orders.join_parents(ledger.lines, orders.where(~is_history))
+    recent = write_out(recent.selectExpr("order_line_id", "category AS actual_category", _TEXT))
 
-    texts = ledger.lines.select("order_id", _TEXT).distinct()
-    labelled = join_to_one(texts, orders.where(is_history & F.isnotnull("category")), "order_id")
+    texts = ledger.lines.groupBy("order_id", _TEXT).agg(F.min("order_line_id").alias("order_line_id"))
+    labelled = to_orders.join_parents(texts, orders.where(is_history & F.isnotnull("category")))
     examples = checkpoint(labelled.groupBy(_TEXT, "category").count())
     if examples.isEmpty():
         return recent.drop(_TEXT).withColumn("predicted_category", F.lit(None).cast("string"))
@@ -65,7 +66,8 @@ def classify_lines(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame
     model = Pipeline(stages=steps).fit(examples.withColumn("terms", _terms()))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)
     predictions = to_name.transform(model.transform(recent.select(_TEXT).distinct().withColumn("terms", _terms())))
-    return join_to_one(recent, predictions.select(_TEXT, "predicted_category"), _TEXT).drop(_TEXT)
+    predictions = predictions.select(_TEXT, "predicted_category")
+    return join_to_one(recent, predictions, _TEXT, row_id="order_line_id").drop(_TEXT)
 
 
 @query

@@ -16,7 +16,7 @@ from orderloom.operators.joins import join_to_one, present_in, union_all
 from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE
 from orderloom.quality.values import AMOUNTS_READ, loaded_texts
 from orderloom.schema import FEED
-from orderloom.session import write_out
+from orderloom.session import concurrently, write_out
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 # The log odds that another row's unambiguous spelling of the same date is worth.
@@ -65,7 +65,7 @@ def _date_readings(feed: DataFrame) -> DataFrame:
         "is_ambiguous": F.expr("(month_first_date = loaded_date AND day_first_date <> loaded_date) IS TRUE"),
     }
     texts = write_out(dates.select("raw_text").distinct().withColumns(readings))
-    return write_out(join_to_one(dates, texts.where("loaded_date IS NOT NULL"), "raw_text"))
+    return write_out(join_to_one(dates, texts.where("loaded_date IS NOT NULL"), "raw_text", row_id="src_seq"))
 
 
 def _with_habit(ambiguous: DataFrame, clear: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def _amount_witnesses(amounts: DataFrame, ledger: Ledger) -> DataFrame:
     """
     sent = amounts.where("likely_amount IS NOT NULL").withColumnRenamed("likely_amount", "value")
     line_amounts = sent.where("column_name = 'order_line_amount'").select(*_PLACE, "value").distinct()
-    stored_lines = join_to_one(ledger.lines, ledger.orders, "order_id")
+    stored_lines = ledger.link("order_id").join_parents(ledger.lines, ledger.orders)
     sources = [
         sent.where("NOT is_damaged").select(*_PLACE, "value"),
         line_amounts.groupBy("parent_ref").agg(F.lit(_WHOLE_ORDER), F.sum("value")),
@@ -162,16 +162,13 @@ def suggest_amounts(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """For each damaged amount, the value that the order's other rows confirm, or else the repaired typing."""
     line = F.when(F.expr(IS_HEADER), _WHOLE_ORDER).otherwise(line_number("order_ref"))
     placed = feed.withColumns({"parent_ref": parent_ref("order_ref"), "line": line})
-    readings = {
-        "is_damaged": is_damaged_amount("raw_text"),
-        "loaded_amount": clean_amount("raw_text"),
-        "likely_amount": likely_amount("raw_text"),
-    }
+    readings = {"is_damaged": is_damaged_amount("raw_text"), "likely_amount": likely_amount("raw_text")}
     amounts = write_out(loaded_texts(placed, AMOUNTS_READ, keep=_PLACE).withColumns(readings))
     witnesses = write_out(_amount_witnesses(amounts, ledger))
     undisputed = witnesses.groupBy(*_PLACE).agg(F.expr("if(count(*) = 1, min(value), NULL) AS only_value"))
 
-    rows = join_to_one(amounts.where("is_damaged"), undisputed, _PLACE, "left")
+    damaged = amounts.where("is_damaged").withColumn("loaded_amount", clean_amount("raw_text"))
+    rows = join_to_one(damaged, undisputed, _PLACE, "left", row_id="src_seq")
     rows = _with_sightings(rows, witnesses, "likely_amount", "loaded_amount")
     options = ", ".join(
         f"if({value} IS NULL, NULL, struct({value} AS value, {trust}D AS confidence, '{basis}' AS basis))"
@@ -193,8 +190,8 @@ def suggest_corrections(feed: DataFrame, ledger: Ledger) -> DataFrame:
 
     ``differs`` marks the values worth correcting. Without any evidence the suggestion is null.
     """
-    suggestions = union_all([suggest_dates(feed, ledger), suggest_amounts(feed, ledger)])
-    return suggestions.withColumn(
+    parts = concurrently(feed.sparkSession, lambda: suggest_dates(feed, ledger), lambda: suggest_amounts(feed, ledger))
+    return union_all(parts).withColumn(
         "differs", F.expr("suggested_value IS NOT NULL AND suggested_value IS DISTINCT FROM loaded_value")
     )
 

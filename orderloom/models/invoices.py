@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import Link
 from orderloom.reports.facts import billed_orders
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 from orderloom.sources.tables import Ledger, read_ledger
 
 # Models learn from what is dated before this day and score the rest.
@@ -48,7 +48,7 @@ def score_invoice_holds(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> Data
     The amount sets the odds. The supplier's and then the goods' record shift them by how many more
     holds they had than expected.
     """
-    lines = checkpoint(
+    lines = write_out(
         billed_orders(ledger).select(
             "invoice_line_id",
             *_HOLD_PRIORS,
@@ -57,6 +57,7 @@ def score_invoice_holds(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> Data
             (F.col("invoice_date") < learn_until).alias("is_history"),
         )
     )
+    links = {key: Link(lines, key, "invoice_line_id") for key in _HOLD_PRIORS}
     lines = lines.withColumn("log_odds", _log_odds_by_amount(lines.where("is_history")))
     chance = "1 / (1 + exp(-log_odds))"
     for key, (prior_held, prior_free) in _HOLD_PRIORS.items():
@@ -65,8 +66,8 @@ def score_invoice_holds(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> Data
         )
         more_held = f"(holds + {prior_held}) / (expected + {prior_held})"
         more_free = f"(n - holds + {prior_free}) / (n - expected + {prior_free})"
-        shifts = checkpoint(record.selectExpr(key, f"ln({more_held}) - ln({more_free}) AS shift"))
-        lines = join_to_one(lines, shifts, key, "left")
+        shifts = write_out(record.selectExpr(key, f"ln({more_held}) - ln({more_free}) AS shift"))
+        lines = links[key].join_parents(lines, shifts, "left")
         lines = lines.withColumn("log_odds", F.expr("log_odds + coalesce(shift, 0)")).drop("shift")
     return lines.where("NOT is_history").selectExpr("invoice_line_id", "held", f"{chance} AS hold_score")
 
@@ -78,7 +79,7 @@ def predict_lags(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame:
     place in its order. Medians keep mistyped dates from mattering. A line that was still unbilled on
     ``learn_until`` has already waited that long, so nothing shorter is predicted.
     """
-    lines = checkpoint(
+    lines = write_out(
         billed_orders(ledger).select(
             "invoice_line_id",
             "supplier_id",
@@ -91,21 +92,22 @@ def predict_lags(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame:
     history = lines.where("lag_days < waited")
     usual = history.agg(F.median("lag_days")).first()[0] or 0.0
     trust = F.count("*") / (F.count("*") + _LAG_PRIOR_BILLS)
-    suppliers = checkpoint(
+    suppliers = write_out(
         history.select("supplier_id", "order_id", "lag_days")
         .distinct()
         .groupBy("supplier_id")
         .agg((trust * (F.median("lag_days") - usual)).alias("supplier_effect"))
     )
+    to_suppliers = Link(lines, "supplier_id", "invoice_line_id")
     # At most one row per place.
     places = F.broadcast(
-        join_to_one(history, suppliers, "supplier_id")
+        to_suppliers.join_parents(history, suppliers)
         .groupBy("place")
         .agg(F.median(F.round(F.expr("lag_days - supplier_effect") - usual)).alias("place_effect"))
     )
     expected = usual + F.zeroifnull("supplier_effect") + F.zeroifnull("place_effect")
     return (
-        join_to_one(lines.where("lag_days >= waited"), suppliers, "supplier_id", "left")
+        to_suppliers.join_parents(lines.where("lag_days >= waited"), suppliers, "left")
         .join(places, "place", "left")
         .select("invoice_line_id", "lag_days", F.greatest(expected, F.col("waited")).alias("predicted_days"))
     )

@@ -7,7 +7,8 @@ An account that spans blocks needs those openings first. Working through a block
 its opening could move without changing a decision. Openings are passed from block to block on that
 evidence, and the blocks for which it does not hold are tried again, in parallel, from better
 openings. Every pass settles at least one more block of each account. Accounts that stay within
-budget, or stay exhausted, settle in a few passes whatever their size.
+budget, or stay exhausted, settle in a few passes whatever their size. For the others, each pass
+looks half as far ahead as the last, which keeps the total work proportional to the rows.
 """
 
 from __future__ import annotations
@@ -16,26 +17,33 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, count, groupby, islice, pairwise
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.operators.ordered import BLOCK, in_blocks
 from orderloom.schema import MONEY_TOTAL
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 
 # The functions below run on executors, which need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CENTS = pa.decimal128(28, 0)
 _UNBOUNDED = 10**27
-_TRIAL_SCHEMA = (
-    "block long, first_account long, last_account long, "
-    "opening decimal(28,0), closing decimal(28,0), slack decimal(28,0), shortfall decimal(28,0)"
+_CHARGE = (BLOCK, "_account", "_budget", "_amount")
+_TRIAL_SCHEMA = pa.schema(
+    [
+        *((name, pa.int64()) for name in ("block", "first_account", "last_account")),
+        *((name, _CENTS) for name in ("opening", "closing", "slack", "shortfall")),
+    ]
 )
+# This many passes try every unsettled block.
+_FULL_PASSES = 3
 
 
 @dataclass
@@ -57,55 +65,49 @@ class _Trial:
         return -self.slack <= opening - self.opening < self.shortfall
 
 
-def _charges(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
-    return zip(*(batch.column(name).to_numpy().tolist() for name in ("_account", "_budget", "_amount")))
-
-
-def _start_of_block(batch: pa.RecordBatch, openings: Mapping[int, int]) -> tuple[int, int, int]:
-    block, account, budget = (batch.column(name)[0].as_py() for name in (BLOCK, "_account", "_budget"))
-    return block, account, openings.get(block, budget)
-
-
-def _try_block(openings: Mapping[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trial = None
-    for batch in batches:
-        if trial is None:
-            block, first_account, opening = _start_of_block(batch, openings)
-            trial = _Trial(block, first_account, first_account, opening, opening)
-        for account, budget, amount in _charges(batch):
-            if account != trial.last_account:
-                trial = _Trial(block, first_account, account, budget, budget)
-            if amount <= 0:
-                trial.closing -= amount
-            elif amount <= trial.closing:
-                trial.closing -= amount
-                trial.slack = min(trial.slack, trial.closing)
-            else:
-                trial.shortfall = min(trial.shortfall, amount - trial.closing)
-    if trial is not None:
-        types = [pa.int64()] * 3 + [_CENTS] * 4
-        yield pa.RecordBatch.from_pylist([vars(trial)], pa.schema(zip(vars(trial), types)))
+def _charges(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int]]:
+    return zip(*(batch.column(name).to_numpy().tolist() for name in _CHARGE))
+
+
+def _try_blocks(openings: Mapping[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One ``_Trial`` for each block of the sorted rows."""
+    trials, trial = {}, None
+    for block, account, budget, amount in chain.from_iterable(map(_charges, batches)):
+        if trial is None or block != trial.block:
+            opening = openings.get(block, budget)
+            trial = trials[block] = _Trial(block, account, account, opening, opening)
+        elif account != trial.last_account:
+            trial = trials[block] = _Trial(block, trial.first_account, account, budget, budget)
+        if amount <= 0:
+            trial.closing -= amount
+        elif amount <= trial.closing:
+            trial.closing -= amount
+            trial.slack = min(trial.slack, trial.closing)
+        else:
+            trial.shortfall = min(trial.shortfall, amount - trial.closing)
+    yield pa.RecordBatch.from_pylist([vars(trial) for trial in trials.values()], _TRIAL_SCHEMA)
 
 
 def _decide_block(openings: Mapping[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted rows of one block, each with its decision and the cents ``_left`` after it."""
     current = left = None
     for batch in batches:
-        if current is None:
-            _, current, left = _start_of_block(batch, openings)
         decisions, balances = [], []
-        for account, budget, amount in _charges(batch):
+        for block, account, budget, amount in _charges(batch):
             if account != current:
-                current, left = account, budget
+                left = openings.get(block, budget) if current is None else budget
+                current = account
             approved = amount <= 0 or amount <= left
             if approved:
                 left -= amount
             decisions.append(approved)
             balances.append(left)
-        yield batch.append_column("approved", pa.array(decisions)).append_column("_left", pa.array(balances, _CENTS))
+        decided = batch.append_column("approved", pa.array(decisions, pa.bool_()))
+        yield decided.append_column("_left", pa.array(balances, _CENTS))
 
 
-def _pass_on_openings(trials: Sequence[_Trial]) -> tuple[dict[int, int], list[int]]:
-    """The opening of each block that continues an account, and the blocks whose trial does not cover theirs."""
+def _pass_on_openings(trials: Sequence[_Trial]) -> tuple[dict[int, int], list[_Trial]]:
+    """The opening of each block that continues an account, and the trials that do not cover theirs."""
     openings, unsettled = {}, []
     account = left = None
     for trial in trials:
@@ -117,7 +119,7 @@ def _pass_on_openings(trials: Sequence[_Trial]) -> tuple[dict[int, int], list[in
             left += trial.closing - trial.opening
         else:
             # Only a guess for the next pass. A block that ran dry tends to end alike from any opening.
-            unsettled.append(trial.block)
+            unsettled.append(trial)
             left = trial.closing if trial.shortfall < _UNBOUNDED else max(left + trial.closing - trial.opening, 0)
     return openings, unsettled
 
@@ -130,15 +132,22 @@ def _settle_openings(blocks: DataFrame) -> dict[int, int]:
     spanning = {later.first for earlier, later in pairwise(ends) if earlier.last == later.first}
     if not spanning:
         return {}
-    charges = checkpoint(blocks.where(F.col("_account").isin(spanning)).select(BLOCK, "_account", "_budget", "_amount"))
+    # As Parquet, a pass reads only the files of the blocks that it tries.
+    place = F.monotonically_increasing_id().alias("place")
+    charges = write_out(blocks.where(F.col("_account").isin(spanning)).select(*_CHARGE, place))
 
     trials, openings = {}, {}
-    unsettled = [end[BLOCK] for end in ends if spanning & {end.first, end.last}]
-    while unsettled:
-        tried = charges.where(F.col(BLOCK).isin(unsettled)).mapInArrow(partial(_try_block, openings), _TRIAL_SCHEMA)
+    to_try = [end[BLOCK] for end in ends if spanning & {end.first, end.last}]
+    for next_pass in count(2):
+        in_turn = charges.where(F.col(BLOCK).isin(to_try)).repartition(len(to_try), BLOCK).sortWithinPartitions("place")
+        tried = in_turn.mapInArrow(partial(_try_blocks, openings), from_arrow_schema(_TRIAL_SCHEMA))
         trials.update({row.block: _Trial(*map(int, row)) for row in tried.collect()})
         openings, unsettled = _pass_on_openings([trials[block] for block in sorted(trials)])
-    return openings
+        if not unsettled:
+            return openings
+        reach = max(len(trials) >> max(next_pass - _FULL_PASSES, 0), 1)
+        per_account = groupby(unsettled, attrgetter("last_account"))
+        to_try = [trial.block for _, waiting in per_account for trial in islice(waiting, reach)]
 
 
 def draw_down(rows: DataFrame, account: str, order: Sequence[str], amount: str, budget: str) -> DataFrame:

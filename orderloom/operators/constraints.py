@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import Link
 from orderloom.schema import Field
 
 
@@ -105,6 +105,6 @@ def find_refusal(checked: DataFrame, business_key: str, order: str | None = None
     return refusal if refusal.bad_row_count else None
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def orphans(children: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
     """The children whose non-null foreign key is no parent's id."""
-    return join_to_one(children.where(F.isnotnull(key)), parents.select(key), key, "left_anti")
+    return Link(children, key, row_id).join_parents(children.where(F.isnotnull(key)), parents.select(key), "left_anti")

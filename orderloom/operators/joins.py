@@ -1,99 +1,143 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+There are two defences. Wherever a join is given a ``row_id``, a column that tells the rows of one key
+apart, it salts the hottest keys, whatever the session's settings. Adaptive execution splits the rest.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.parallelism import planned_bytes
-from orderloom.session import checkpoint
+from orderloom.operators.parallelism import is_broadcast_by_planner, planned_bytes
+from orderloom.operators.skew import SALT, HotKeys, find_hot_keys
+from orderloom.session import checkpoint, write_out
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-# Shuffling a table of this size costs no more than finding out how to avoid it.
 SMALL_TABLE_BYTES = 8 * 2**20
 
 
-def join_to_one(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+class Link:
+    """A foreign key: column ``key`` of the stored table ``children``, whose own id is ``row_id``.
+
+    It joins any rows that were derived from that table and still have both columns. Hot keys are
+    looked for in the table itself, once, so the derived rows are not computed for that.
+    """
+
+    def __init__(self, children: DataFrame, key: str, row_id: str):
+        self._children = children
+        self._key = key
+        self._row_id = row_id
+
+    @cached_property
+    def _hot(self) -> HotKeys | None:
+        return find_hot_keys(self._children, [self._key], self._row_id)
+
+    def join_parents(self, rows: DataFrame, parents: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to ``parents``, which are unique by the key. ``how`` is ``inner`` or a left join."""
+        if is_broadcast_by_planner(parents) or self._hot is None:
+            return rows.join(parents, self._key, how)
+        return self._hot.scatter(rows).join(self._hot.replicate(parents), [self._key, SALT], how).drop(SALT)
+
+    def join_children(self, parents: DataFrame, rows: DataFrame) -> DataFrame:
+        """Each parent once for each of its rows, or once with nulls if it has none.
+
+        The right side of a left join cannot be split. With a hot key this is therefore an inner join
+        plus the childless parents.
+        """
+        if self._hot is None:
+            return parents.join(rows, self._key, "left")
+        return union_all([self.join_parents(rows, parents), absent_from(parents, rows, self._key)])
+
+
+def join_to_one(
+    many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner", row_id: str | None = None
+) -> DataFrame:
     """Join rows to a side with at most one row per key. Null keys match each other.
 
-    Adaptive execution splits a hot key over many tasks only if both inputs come straight from a
-    shuffle and no later step leans on the join's partitioning. With ``=`` that fails as soon as
-    an aggregation on the same key stands before or after the join. Null-safe equality partitions
-    by expressions of its own, so the join always gets its own shuffles and can always be split.
+    Give ``row_id`` only if ``many`` is cheap to read again, because it is sampled for hot keys.
+
+    Adaptive execution splits a key only if both inputs come straight from a shuffle and no later step
+    leans on the join's partitioning. With ``=`` that fails as soon as an aggregation on the same key
+    stands before or after the join. Null-safe equality partitions by expressions of its own, so the
+    join always gets its own shuffles and can always be split.
     """
-    renamed = {key: f"_one_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if row_id and not is_broadcast_by_planner(one) and (hot := find_hot_keys(many, keys, row_id)):
+        return join_to_one(hot.scatter(many), hot.replicate(one), [*keys, SALT], how).drop(SALT)
+    renamed = {key: f"_one_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
     return many.join(one.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def present_in(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+def present_in(rows: DataFrame, other: DataFrame, *keys: str, row_id: str | None = None) -> DataFrame:
     """The rows whose key occurs in ``other``. Either side may repeat a key."""
-    return join_to_one(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return join_to_one(rows, other.select(*keys).distinct(), keys, "left_semi", row_id)
 
 
-def absent_from(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+def absent_from(rows: DataFrame, other: DataFrame, *keys: str, row_id: str | None = None) -> DataFrame:
     """The rows whose key does not occur in ``other``. Either side may repeat a key."""
-    return join_to_one(rows, other.select(*keys).distinct(), keys, "left_anti")
-
+    return join_to_one(rows, other.select(*keys).distinct(), keys, "left_anti", row_id)
 
-def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The rows of those groups that have more than one value of ``column``."""
-    rows = checkpoint(rows)
-    mixed = rows.groupBy(*keys).agg((F.min(column) < F.max(column)).alias("is_mixed")).where("is_mixed")
-    return join_to_one(rows, mixed, keys, "left_semi")
 
+def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str, row_id: str) -> DataFrame:
+    """The rows of those groups that have more than one value of ``column``.
 
-def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """Left-join parents, unique by ``key``, to any number of children.
-
-    Spark cannot split the right side of a left join, so one parent with very many children would
-    hold up a task. An inner join plus the childless parents has no such limit.
+    Each gets a ``group_id``, its group's lowest ``row_id``, which is cheaper to shuffle and sort than the keys.
     """
-    childless = absent_from(parents, children, key)
-    return join_to_one(children, parents, key).unionByName(childless, allowMissingColumns=True)
+    rows = write_out(rows)
+    groups = rows.groupBy(*keys).agg(F.min(row_id).alias("group_id"), (F.min(column) < F.max(column)).alias("is_mixed"))
+    return join_to_one(rows, write_out(groups.where("is_mixed").drop("is_mixed")), keys, row_id=row_id)
 
 
-def look_up(rows: DataFrame, parents: DataFrame, natural_key: str, id_column: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, parents: DataFrame, natural_key: str, id_column: str, row_id: str | None = None
+) -> DataFrame:
     """Resolve a natural key to the parent's id.
 
     Adds ``id_column`` and ``match_count``, the number of parents with that key. The id is null
     unless there is exactly one.
     """
     matches = parents.groupBy(natural_key).agg(
-        F.when(F.count("*") == 1, F.min(id_column)).alias(id_column), F.count("*").alias("match_count")
+        F.expr(f"if(count(*) = 1, min({id_column}), NULL) AS {id_column}"), F.expr("count(*) AS match_count")
     )
-    return join_to_one(rows, matches, natural_key, "left").fillna({"match_count": 0})
+    return join_to_one(rows, matches, natural_key, "left", row_id).fillna({"match_count": 0})
 
 
-def join_to_few(table: DataFrame, few: DataFrame, key: str, reused: bool = False) -> DataFrame:
-    """Inner-join a stored table to flat rows that are usually, but not always, few.
+def join_to_few(
+    table: DataFrame, few: DataFrame, key: str, how: str = "inner", row_id: str | None = None
+) -> DataFrame:
+    """Join a stored table to flat rows that are usually, but not always, few. ``how`` is ``inner`` or ``left_semi``.
 
     Spark sizes a filtered or joined result by its inputs, and would shuffle the whole table before it
     finds out that a handful of rows are left. So for a large table, ``few`` is computed and measured
     first. Its range of keys prunes the scan, and it is broadcast if it fits the limit.
-
-    Say ``reused`` if the result is needed more than once, and a large table is still scanned only once.
     """
-    if planned_bytes(table) <= SMALL_TABLE_BYTES:
-        return join_to_one(table, few, key)
+    if is_small(table):
+        return join_to_one(table, few, key, how)
 
     if few.inputFiles():
         few = checkpoint(few)
     text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in few.dtypes if kind == "string"]
     row_bytes = sum(text_bytes, F.lit(16 * len(few.columns)))
     size, lowest, highest = few.agg(F.zeroifnull(F.sum(row_bytes)), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(lowest, highest))
     if size <= BROADCAST_LIMIT_BYTES:
-        few = F.broadcast(few)
-    joined = join_to_one(table.where(F.col(key).between(lowest, highest)), few, key)
-    return checkpoint(joined) if reused else joined
+        return join_to_one(in_range, F.broadcast(few), key, how)
+    return join_to_one(in_range, few, key, how, row_id)
 
 
-def mentioned_in(table: DataFrame, batch: DataFrame, key: str, reused: bool = False) -> DataFrame:
+def mentioned_in(table: DataFrame, batch: DataFrame, key: str, row_id: str | None = None) -> DataFrame:
     """The rows of a stored table whose key occurs in a batch that is usually much smaller."""
-    return join_to_few(table, batch.select(key).distinct(), key, reused)
+    return join_to_few(table, batch.select(key).distinct(), key, "left_semi", row_id)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether shuffling a stored table costs no more than finding out how to avoid it."""
+    return planned_bytes(table) <= SMALL_TABLE_BYTES
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import absent_from, join_to_one, mentioned_in
+from orderloom.operators.joins import absent_from, is_small, join_to_one, mentioned_in
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]) -> DataFrame:
@@ -25,24 +25,28 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def update_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def update_matching(target: DataFrame, source: DataFrame, keys: Sequence[str], row_id: str | None = None) -> DataFrame:
     """Overwrite the columns that both sides have, nulls too, wherever ``source`` has the key.
 
-    ``source`` has one row per key; ``target`` may have several.
+    ``source`` has one row per key; ``target`` may have several, which ``row_id`` tells apart.
     """
     shared = [name for name in source.columns if name in target.columns and name not in keys]
     updates = source.select(*keys, F.struct(*shared).alias("_update"))
     values = {name: F.expr(f"if(_update IS NULL, `{name}`, _update.`{name}`)") for name in shared}
-    return join_to_one(target, updates, keys, "left").withColumns(values).drop("_update")
+    return join_to_one(target, updates, keys, "left", row_id).withColumns(values).drop("_update")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), row_id: str | None = None
+) -> DataFrame:
     """Update known keys and insert new ones. Known rows retain their ``keep`` columns, such as an id."""
     inserted = absent_from(source, target, *keys).select(*target.columns)
-    return update_matching(target, source.drop(*keep), keys).unionByName(inserted)
+    return update_matching(target, source.drop(*keep), keys, row_id).unionByName(inserted)
 
 
 def rows_to_insert(target: DataFrame, source: DataFrame, key: str, order: Column | str) -> DataFrame:
     """The first ``source`` row of each key that ``target`` lacks."""
-    known = mentioned_in(target.select(key), source, key).distinct()
+    known = target.select(key)
+    if not is_small(known):
+        known = mentioned_in(known, source, key).distinct()
     return first_per_key(source, [key], order).join(known, key, "left_anti")

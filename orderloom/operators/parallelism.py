@@ -1,9 +1,14 @@
-"""Extra parallelism for steps whose cost Spark cannot tell from the size of their input."""
+"""What the planner assumes about sizes, and extra parallelism for steps whose cost it cannot tell from them."""
 
 from pyspark.sql import DataFrame
 
+from orderloom.sources.files import count_row_groups
+
 _MEGABYTE = 2**20
 _MODEST_BYTES = range(_MEGABYTE, 1024 * _MEGABYTE)
+_FEW_FILES = 4
+# Less compressed input than this does not pay for starting a task.
+_MIN_TASK_BYTES = _MEGABYTE // 4
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -11,6 +16,11 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcast_by_planner(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's limit for automatic broadcasts."""
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -31,11 +41,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a modest table that lies in one or two files, ahead of costly work on each row.
+    """Spread a modest table whose scan would leave most cores idle, ahead of costly work on each row.
 
-    Such a file is often a single row group and so a single task. Anything larger, or in more files, is
-    returned as it is: its scan is parallel already and a shuffle would only cost.
+    A Parquet row group is read by a single task. A table with enough of them is returned as it is,
+    because a shuffle would only cost.
     """
-    if rows.isStreaming or planned_bytes(rows) not in _MODEST_BYTES or len(rows.inputFiles()) not in (1, 2):
+    if rows.isStreaming or planned_bytes(rows) not in _MODEST_BYTES:
+        return rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) < _FEW_FILES or not all(path.endswith(".parquet") for path in files):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    tasks = min(spark.sparkContext.defaultParallelism, planned_bytes(rows) // _MIN_TASK_BYTES)
+    busy = sum(count_row_groups(spark, path) for path in files)
+    return rows.repartition(tasks, key) if 2 * busy < tasks else rows

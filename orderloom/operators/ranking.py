@@ -16,11 +16,17 @@ def nth_highest(rows: DataFrame, column: str, n: int) -> DataFrame:
     return rows.select(column).distinct().orderBy(F.desc(column)).offset(n - 1).limit(1)
 
 
-def with_rank(rows: DataFrame, value: str, name: str, *, by: Sequence[str] = (), dense: bool = False) -> DataFrame:
-    """Add column ``name``: 1 plus the number of rows, or if ``dense`` of distinct values, above ``value``."""
+def with_rank(
+    rows: DataFrame, value: str, name: str, *, by: Sequence[str] = (), dense: bool = False, row_id: str | None = None
+) -> DataFrame:
+    """Add column ``name``: 1 plus the number of rows, or if ``dense`` of distinct values, above ``value``.
+
+    ``row_id`` tells tied rows apart, so that a very large tie can be salted.
+    """
     ties = rows.groupBy(*by, value).count().withColumn("_descending", -F.col(value))
     ranked = look_back(ties, by=by, order=["_descending"], _above=count_before() if dense else total_before("count"))
-    return join_to_one(rows, ranked.select(*by, value, (F.col("_above") + 1).alias(name)), [*by, value])
+    ranks = ranked.select(*by, value, (F.col("_above") + 1).alias(name))
+    return join_to_one(rows, ranks, [*by, value], row_id=row_id)
 
 
 def lower_medians(histogram: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:

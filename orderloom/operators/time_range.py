@@ -41,7 +41,7 @@ def least_in_range(rows: DataFrame, events: DataFrame, before: int, after: int)
     )
     in_range = f"best.time BETWEEN time - {before} AND time + {after}"
     tried = checkpoint(
-        join_to_one(rows, per_key, "key", "left").selectExpr(
+        join_to_one(rows, per_key, "key", "left", row_id="id").selectExpr(
             "id",
             "key",
             "time",
@@ -49,7 +49,9 @@ def least_in_range(rows: DataFrame, events: DataFrame, before: int, after: int)
             f"(varies AND NOT {in_range}) IS TRUE AS is_open",
         )
     )
-    still_open = tried.where("is_open")
+    settled, still_open = tried.where("NOT is_open").select("id", "key", "event"), tried.where("is_open")
+    if still_open.isEmpty():
+        return settled
     rivals = events.groupBy("key", "time").agg(F.min("event").alias("event"))
     rivals = join_to_one(rivals, still_open.select("key").distinct(), "key", "left_semi")
-    return tried.where("NOT is_open").select("id", "key", "event").union(_sweep(still_open, rivals, before, after))
+    return settled.union(_sweep(still_open, rivals, before, after))

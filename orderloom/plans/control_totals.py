@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import as_total
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import union_all
 from orderloom.schema import MONEY, Table
+from orderloom.sources.tables import Ledger
 from orderloom.sources.warehouse import Snapshot
 
 
@@ -50,7 +51,7 @@ def table_changes(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
 
 def supplier_totals(ledger: Ledger) -> DataFrame:
     """Per supplier, the number and value of its orders, order lines and invoice lines."""
-    billed = join_to_one(ledger.invoice_lines, ledger.lines, "order_line_id")
+    billed = ledger.link("order_line_id").join_parents(ledger.invoice_lines, ledger.lines)
     amounts = union_all(
         [
             ledger.orders.selectExpr("order_id", "supplier_id", "order_total_amount AS order_total"),

@@ -7,7 +7,7 @@ from orderloom.catalog import query
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.constraints import Rule, length_rules, not_null_rules
 from orderloom.operators.ids import Positions, with_new_ids
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import Link, union_all
 from orderloom.schema import INVOICE, INVOICE_LINE, INVOICE_LINE_ENTRY, LINE, Table, text
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_table
@@ -35,7 +35,7 @@ def judge_entries(entries: DataFrame, ledger: Ledger) -> DataFrame:
     screened = assign_entry_ids(entries, ledger.invoice_lines)
     for link in INVOICE_LINE_ENTRY.links:
         parents = ledger.read(link.parent).selectExpr(link.name, f"true AS has_{link.name}")
-        screened = join_to_one(screened, parents, link.name, "left")
+        screened = Link(entries, link.name, "entry_seq").join_parents(screened, parents, "left")
         rules.append(Rule(link.name, "orphan", f"has_{link.name} IS NULL"))
     first_problem = F.coalesce(*(F.when(F.expr(rule.broken_when), rule.problem) for rule in rules))
     screened = checkpoint(screened.select(*entries.columns, "assigned_id", first_problem.alias("problem")))

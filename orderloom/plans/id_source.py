@@ -29,7 +29,7 @@ class IdSource:
         bounds = union_all([feed.select("src_seq"), *in_use]).agg(F.min("src_seq"), *map(F.max, ["src_seq", *_KEYS]))
         lowest, highest, *highest_ids = (value or 0 for value in bounds.first())
 
-        self._folders = dict(stored.folders)
+        self._folders = {table.name: stored.folders_of(table) for table in LEDGER_TABLES}
         self._positions = Positions("src_seq", lowest, highest)
         self._floors = {key: max(found, known["ids"][key]) for key, found in zip(_KEYS, highest_ids)}
 

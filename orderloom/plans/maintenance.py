@@ -29,7 +29,7 @@ def invoice_state_changes(feed: DataFrame, ledger: Ledger) -> DataFrame:
     invoiced = clean_lines(feed.where(IS_INVOICED_LINE))
     valid = good_rows(with_problems(invoiced, [rule for name in _STATE for rule in text_rules(INVOICE[name])]))
     sent = last_per_key(valid.select(*LINE_KEY, "src_seq", F.struct(*_STATE).alias("new")), LINE_KEY, "src_seq")
-    stored = invoices_of(ledger, lines_of(ledger, orders_mentioned(ledger.orders, invoiced)))
+    stored = invoices_of(ledger, lines_of(ledger, orders_mentioned(ledger.orders, feed)))
     matches = join_to_one(stored, sent, LINE_KEY).select("invoice_id", "src_seq", "new", F.struct(*_STATE).alias("old"))
     return last_per_key(matches, ["invoice_id"], "src_seq").where("new <> old").select("invoice_id", "new.*")
 
@@ -46,8 +46,8 @@ def duplicate_suppliers(suppliers: DataFrame) -> DataFrame:
     """Each supplier that respells the name of one with a lower id, with the lowest as ``surviving_id``."""
     keyed = suppliers.select("supplier_id", match_key("name").alias("key")).where("key <> ''")
     survivors = keyed.groupBy("key").agg(F.min("supplier_id").alias("surviving_id"), F.count("*").alias("spellings"))
-    duplicates = join_to_one(keyed, survivors.where("spellings > 1"), "key").where("supplier_id <> surviving_id")
-    return duplicates.select("supplier_id", "surviving_id")
+    respelt = join_to_one(keyed, survivors.where("spellings > 1"), "key", row_id="supplier_id")
+    return respelt.where("supplier_id <> surviving_id").select("supplier_id", "surviving_id")
 
 
 def fold_duplicate_suppliers(warehouse: Warehouse) -> DataFrame:
@@ -55,7 +55,7 @@ def fold_duplicate_suppliers(warehouse: Warehouse) -> DataFrame:
     with warehouse.change() as draft:
         draft.append({SUPPLIER_REDIRECTS: duplicate_suppliers(draft.read(SUPPLIER))})
         redirects = draft.read_beyond(warehouse.current, SUPPLIER_REDIRECTS)
-        orders = join_to_one(draft.read(ORDER), redirects, "supplier_id", "left")
+        orders = draft.ledger.link("supplier_id").join_parents(draft.read(ORDER), redirects, "left")
         draft.replace(
             {
                 SUPPLIER: draft.read(SUPPLIER).join(redirects, "supplier_id", "left_anti"),

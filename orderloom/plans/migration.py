@@ -101,8 +101,7 @@ class _Load:
         return refusal
 
     def orders(self, ledger: Ledger) -> Refusal | None:
-        new_orders = stages.new_orders(good_rows(self.headers), ledger.orders)
-        orders = checkpoint(stages.check_orders(new_orders, ledger.suppliers))
+        orders = checkpoint(stages.check_new_orders(good_rows(self.headers), ledger.suppliers, ledger.orders))
         refusal = find_refusal(orders, "order_ref")
         if refusal is None:
             with self.warehouse.change() as draft:
@@ -110,9 +109,8 @@ class _Load:
         return refusal
 
     def lines(self, ledger: Ledger) -> Refusal | None:
-        sent = clean_lines(self.feed)
-        parents = orders_mentioned(ledger.orders, sent)
-        lines = checkpoint(stages.check_new_lines(sent, parents, stored_claims(ledger, parents)))
+        parents = orders_mentioned(ledger.orders, self.feed)
+        lines = checkpoint(stages.check_new_lines(clean_lines(self.feed), parents, stored_claims(ledger, parents)))
         refusal = find_refusal(lines, "order_ref")
         if refusal is None:
             with self.warehouse.change() as draft:
@@ -162,8 +160,10 @@ def migrate_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load suppliers and new orders, and return the order table as written, with supplier names."""
     before, after = _trial_load(spark, data_dir, [SUPPLIER, ORDER], [Stage.SUPPLIERS, Stage.ORDERS])
-    names = after.read(SUPPLIER).selectExpr("supplier_id", "name AS supplier_name")
-    return join_to_one(after.read(ORDER), names, "supplier_id", "left").select(
+    ledger = after.ledger
+    names = ledger.suppliers.selectExpr("supplier_id", "name AS supplier_name")
+    orders = ledger.link("supplier_id").join_parents(ledger.orders, names, "left")
+    return orders.select(
         "order_id",
         stored_id(before, ORDER),
         "order_ref",
@@ -180,8 +180,9 @@ def migrate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load, and return the added lines with their invoices from the written tables."""
     before, after = _trial_load(spark, data_dir, LEDGER_TABLES)
     billing = after.read_beyond(before, INVOICE_LINE).join(after.read_beyond(before, INVOICE), "invoice_id")
-    lines = after.read_beyond(before, LINE).join(billing, "order_line_id", "left")
-    return join_to_one(lines, after.read(ORDER).select("order_id", "order_ref"), "order_id").select(
+    references = after.read(ORDER).select("order_id", "order_ref")
+    lines = join_to_one(after.read_beyond(before, LINE), references, "order_id", row_id="order_line_id")
+    return lines.join(billing, "order_line_id", "left").select(
         *LINE_IDENTITY, "order_line_status", *INVOICE.columns[1:], "invoice_amount", "invoice_description"
     )
 

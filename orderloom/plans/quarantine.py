@@ -53,38 +53,61 @@ def _for_quarantine(checked: DataFrame, stage: Stage) -> DataFrame:
     return bad_rows(checked).select("raw.*", F.lit(_BAD_OUTCOMES[stage]).alias("outcome"), "problems")
 
 
-def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) -> DataFrame:
-    """Run all three stages on the good rows and quarantine the rest; the ``src_seq`` of inserted rows.
+@dataclass(frozen=True)
+class _HeaderStages:
+    """What the supplier and order stages leave for the line stage."""
 
-    Rows are checked before repeats are dropped, so a bad row never hides a later good one. With
-    ``park_orphans``, the lines whose order is not loaded yet become the table of parked lines.
-    """
-    stored = draft.ledger
+    ids: IdSource
+    new_orders: DataFrame
+    refused: DataFrame
+
+
+def _load_headers(draft: Draft, stored: Ledger, feed: DataFrame) -> _HeaderStages:
+    """Write the good headers' suppliers and new orders."""
     ids, headers = concurrently(
         draft.spark,
         lambda: IdSource(feed, draft),
         lambda: checkpoint(stages.check_suppliers(clean_headers(feed, _raw_row()))),
     )
     draft.replace({SUPPLIER: stages.merge_suppliers(stored.suppliers, good_rows(headers), ids)})
-
     orders = _settle(stages.check_orders(good_rows(headers), draft.read(SUPPLIER)))
-    new_orders = stages.new_orders(good_rows(orders).drop("raw"), stored.orders)
-    draft.append({ORDER: ids.assign(new_orders, ORDER)})
-
-    sent = clean_lines(feed, _raw_row())
-    parents = orders_mentioned(draft.read(ORDER), sent)
-    lines = _settle(stages.check_lines(sent, parents))
-    new_lines = checkpoint(drop_repeats(good_rows(lines).drop("raw"), stored_claims(stored, parents)))
-    parked = {}
+    new_orders = checkpoint(ids.assign(stages.new_orders(good_rows(orders).drop("raw"), stored.orders), ORDER))
+    draft.append({ORDER: new_orders})
+    refused = _for_quarantine(headers, Stage.SUPPLIERS).union(_for_quarantine(orders, Stage.ORDERS))
+    return _HeaderStages(ids, new_orders, refused)
+
+
+def _look_up_stored(stored: Ledger, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored orders that the feed has lines for, and the keys that their lines claim."""
+    parents = orders_mentioned(stored.orders, feed)
+    return parents, checkpoint(stored_claims(stored, parents))
+
+
+def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) -> DataFrame:
+    """Run all three stages on the good rows and quarantine the rest; the ``src_seq`` of inserted rows.
+
+    Rows are checked before repeats are dropped, so a bad row never hides a later good one. With
+    ``park_orphans``, the lines whose order is not loaded yet become the table of parked lines.
+    """
+    before = draft.copy()
+    stored = before.ledger
+    # New orders have no stored lines, so the search for those need not wait for the header stages.
+    headers, (stored_parents, claimed) = concurrently(
+        draft.spark, lambda: _load_headers(draft, stored, feed), lambda: _look_up_stored(stored, feed)
+    )
+    parents = stored_parents.union(draft.read_beyond(before, ORDER).select(*stored_parents.columns))
+    lines = _settle(stages.check_lines(clean_lines(feed, _raw_row()), parents))
+    new_lines = checkpoint(drop_repeats(good_rows(lines).drop("raw"), claimed))
+
+    additions = stages.fan_out(new_lines, headers.ids)
     if park_orphans:
-        parked = {PARKED_LINES: lines.where("match_count = 0").select("raw.*")}
+        draft.clear([PARKED_LINES])
+        additions[PARKED_LINES] = lines.where("match_count = 0").select("raw.*")
         lines = lines.where("match_count > 0")
-
-    refused = union_all(_for_quarantine(checked, stage) for checked, stage in zip((headers, orders, lines), Stage))
-    draft.clear(parked)
-    draft.append({**stages.fan_out(new_lines, ids), QUARANTINE: refused, **parked})
-    ids.save(draft)
-    return new_orders.select("src_seq").union(new_lines.select("src_seq"))
+    additions[QUARANTINE] = headers.refused.union(_for_quarantine(lines, Stage.LINES))
+    draft.append(additions)
+    headers.ids.save(draft)
+    return headers.new_orders.select("src_seq").union(new_lines.select("src_seq"))
 
 
 def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

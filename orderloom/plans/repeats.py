@@ -16,7 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.references import parent_ref
 from orderloom.operators.joins import join_to_few, mentioned_in, union_all
+from orderloom.plans.feed import IS_LINE
+from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger
 
 LINE_IDENTITY = ("order_ref", "order_line_number", "order_line_description", "order_line_amount")
@@ -30,19 +33,22 @@ def claims(lines: DataFrame) -> DataFrame:
     return both.withColumn("invoice_reference", F.expr("if(is_own, invoice_reference, NULL)"))
 
 
-def orders_mentioned(orders: DataFrame, offered: DataFrame) -> DataFrame:
-    """The id and reference of the orders that ``offered`` rows refer to."""
-    return mentioned_in(orders.select("order_id", "order_ref"), offered, "order_ref", reused=True)
+def orders_mentioned(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """The id and reference of the orders that the feed has lines for, computed once."""
+    references = feed.where(IS_LINE).select(parent_ref("order_ref").alias("order_ref"))
+    return checkpoint(mentioned_in(orders.select("order_id", "order_ref"), references, "order_ref", row_id="order_id"))
 
 
 def lines_of(ledger: Ledger, orders: DataFrame) -> DataFrame:
-    """The id and identity of the given orders' stored lines."""
-    return join_to_few(ledger.lines, orders, "order_id", reused=True).select("order_line_id", *LINE_IDENTITY)
+    """The id and identity of the given orders' stored lines, computed once."""
+    lines = join_to_few(ledger.lines, orders, "order_id", row_id="order_line_id")
+    return checkpoint(lines.select("order_line_id", *LINE_IDENTITY))
 
 
 def invoices_of(ledger: Ledger, stored_lines: DataFrame) -> DataFrame:
     """The stored lines, once for each invoice that bills them, with that invoice's columns."""
-    billed = join_to_few(ledger.invoice_lines.select("order_line_id", "invoice_id"), stored_lines, "order_line_id")
+    links = ledger.invoice_lines.select("invoice_line_id", "order_line_id", "invoice_id")
+    billed = join_to_few(links, stored_lines, "order_line_id", row_id="invoice_line_id").drop("invoice_line_id")
     return join_to_few(ledger.invoices, billed, "invoice_id")
 
 

@@ -56,7 +56,8 @@ def latest_suppliers(headers: DataFrame) -> DataFrame:
 
 def merge_suppliers(suppliers: DataFrame, headers: DataFrame, ids: IdSource) -> DataFrame:
     """The supplier table after good headers: known names get the latest details, new names a row."""
-    return upsert(suppliers, ids.assign(latest_suppliers(headers), SUPPLIER), ["name"], keep=[SUPPLIER.key])
+    sent = ids.assign(latest_suppliers(headers), SUPPLIER)
+    return upsert(suppliers, sent, ["name"], keep=[SUPPLIER.key], row_id=SUPPLIER.key)
 
 
 def new_orders(headers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -66,17 +67,23 @@ def new_orders(headers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def check_orders(headers: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Cleaned headers with their ``supplier_id`` and the ``problems`` of their order values."""
-    return with_problems(look_up(headers.drop(*SUPPLIER_DETAILS), suppliers, "name", SUPPLIER.key), ORDER_RULES)
+    placed = look_up(headers.drop(*SUPPLIER_DETAILS), suppliers, "name", SUPPLIER.key, row_id="src_seq")
+    return with_problems(placed, ORDER_RULES)
+
+
+def check_new_orders(headers: DataFrame, suppliers: DataFrame, orders: DataFrame) -> DataFrame:
+    """As ``check_orders``, but only the headers that would become orders."""
+    return new_orders(check_orders(headers, suppliers), orders)
 
 
 def check_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """All cleaned lines, repeats too, with their ``order_id`` among ``orders`` and their ``problems``."""
-    return with_problems(look_up(lines, orders, "order_ref", ORDER.key), LINE_RULES)
+    return with_problems(look_up(lines, orders, "order_ref", ORDER.key, row_id="src_seq"), LINE_RULES)
 
 
 def check_new_lines(lines: DataFrame, orders: DataFrame, stored_claims: DataFrame) -> DataFrame:
     """As ``check_lines``, but without repeats, whose values are never stored and so cannot do harm."""
-    placed = look_up(lines, orders, "order_ref", ORDER.key)
+    placed = look_up(lines, orders, "order_ref", ORDER.key, row_id="src_seq")
     return with_problems(drop_repeats(placed, stored_claims, exempt="match_count <> 1"), LINE_RULES)
 
 

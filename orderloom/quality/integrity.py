@@ -39,7 +39,7 @@ def find_broken_links(ledger: Ledger, entries: DataFrame) -> DataFrame:
         INVOICE_LINE_ENTRY: entries,
     }
     return union_all(
-        orphans(rows, ledger.read(link.parent), link.name).selectExpr(
+        orphans(rows, ledger.read(link.parent), link.name, table.key).selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.key} AS row_id",
             f"'{link.name}' AS column_name",

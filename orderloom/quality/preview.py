@@ -1,4 +1,4 @@
-"""What a load would add, skip and silently ignore, found without writing anything."""
+"""What a load would add, skip and silently ignore, found without changing any table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from orderloom.operators.merge import first_per_key
 from orderloom.plans.feed import IS_HEADER, clean_headers, clean_lines
 from orderloom.plans.repeats import HAS_IDENTITY, LINE_KEY, claims, orders_mentioned, stored_claims
 from orderloom.schema import FEED
+from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 # The order values that a resent header can contradict: the feed's name for each, and the cleaned column.
@@ -39,15 +40,15 @@ def _verdicts(rows: DataFrame, sent_claims: DataFrame, stored: DataFrame) -> Dat
         .where("first_seq IS NOT NULL AND claims > 1")
     )
     verdict = F.expr("CASE WHEN is_stored THEN 'stored' WHEN first_seq < src_seq THEN 'repeat' ELSE 'new' END")
-    judged = join_to_one(rows, contested, stored.columns, "left").withColumn("verdict", verdict)
+    judged = join_to_one(rows, contested, stored.columns, "left", row_id="src_seq").withColumn("verdict", verdict)
     return judged.selectExpr("src_seq", "verdict", "if(verdict = 'repeat', first_seq, NULL) AS first_seq")
 
 
 def preview_load(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """Per feed row, whether it is ``ignored``, already ``stored``, a ``repeat`` of row ``first_seq``, or ``new``."""
     headers = feed.where(IS_HEADER)
-    lines = clean_lines(feed).select("src_seq", *LINE_KEY)
-    stored = stored_claims(ledger, orders_mentioned(ledger.orders, lines))
+    lines = checkpoint(clean_lines(feed).select("src_seq", *LINE_KEY))
+    stored = stored_claims(ledger, orders_mentioned(ledger.orders, feed))
     return union_all(
         [
             _verdicts(headers, headers, ledger.orders.select("order_ref")),
@@ -73,7 +74,7 @@ def find_conflicting_headers(feed: DataFrame) -> DataFrame:
         F.expr(f"if(sent.{column} <=> first.{column}, NULL, '{label}')") for label, column in _ORDER_VALUES.items()
     ]
     return (
-        join_to_one(headers, resent, "order_ref")
+        join_to_one(headers, resent, "order_ref", row_id="src_seq")
         .where("sent <> first")
         .select("src_seq", "order_ref", "first_seq", F.concat_ws(",", *changes).alias("changed_columns"))
     )
@@ -88,7 +89,7 @@ def find_line_header_mismatches(feed: DataFrame) -> DataFrame:
         feed, trimmed("supplier_name").alias("line_name"), normalize_date("order_date").alias("line_date")
     )
     return (
-        join_to_one(lines, headers.withColumnRenamed("src_seq", "header_seq"), "order_ref")
+        join_to_one(lines, headers.withColumnRenamed("src_seq", "header_seq"), "order_ref", row_id="src_seq")
         .selectExpr(
             "src_seq",
             "order_ref AS parent_ref",

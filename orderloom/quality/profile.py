@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.functions.text import value_shape
+from orderloom.operators.parallelism import use_all_cores
 from orderloom.plans.feed import IS_HEADER, IS_LINE
 from orderloom.schema import FEED, FEED_TEXT_COLUMNS
 from orderloom.session import checkpoint
@@ -61,10 +62,10 @@ def count_value_shapes(feed: DataFrame) -> DataFrame:
 @query
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the feed."""
-    return profile_columns(read_table(spark, data_dir, FEED))
+    return profile_columns(use_all_cores(read_table(spark, data_dir, FEED), "src_seq"))
 
 
 @query
 def feed_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the formats in which references, dates, amounts and phones arrive."""
-    return count_value_shapes(read_table(spark, data_dir, FEED))
+    return count_value_shapes(use_all_cores(read_table(spark, data_dir, FEED), "src_seq"))

@@ -26,13 +26,13 @@ def find_order_rejects(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """The broken columns of the headers that would become orders, supposing the good suppliers load."""
     headers = clean_headers(feed)
     suppliers = _extended(ledger.suppliers, good_rows(stages.check_suppliers(headers)), "name")
-    return list_problems(stages.check_orders(stages.new_orders(headers, ledger.orders), suppliers), "src_seq")
+    return list_problems(stages.check_new_orders(headers, suppliers, ledger.orders), "src_seq")
 
 
 def find_line_rejects(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """The broken columns of the lines that are not skipped as repeats, supposing all headers load."""
     lines = clean_lines(feed)
-    stored_parents = orders_mentioned(ledger.orders, lines)
+    stored_parents = orders_mentioned(ledger.orders, feed)
     parents = _extended(stored_parents, feed.where(IS_HEADER), "order_ref")
     return list_problems(stages.check_new_lines(lines, parents, stored_claims(ledger, stored_parents)), "src_seq")
 

@@ -44,7 +44,7 @@ def list_supplier_changes(feed: DataFrame, suppliers: DataFrame) -> DataFrame:
     sent = latest_suppliers(clean_headers(feed)).select("name", F.struct(*SUPPLIER_DETAILS).alias("sent"))
     pairs = ", ".join(f"'{name}', {name}, sent.{name}" for name in SUPPLIER_DETAILS)
     return (
-        join_to_one(suppliers, sent, "name")
+        join_to_one(suppliers, sent, "name", row_id="supplier_id")
         .selectExpr("supplier_id", f"stack({len(SUPPLIER_DETAILS)}, {pairs}) AS (column_name, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")
     )

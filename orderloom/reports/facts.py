@@ -2,21 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-from orderloom.operators.joins import join_to_one, with_children
 from orderloom.sources.tables import Ledger
 
 
+def billing(ledger: Ledger, how: str = "inner") -> DataFrame:
+    """The invoice lines with their invoice's columns. A ``left`` join keeps those that have no invoice."""
+    return ledger.link("invoice_id").join_parents(ledger.invoice_lines, ledger.invoices, how)
+
+
 def lines_with_invoices(ledger: Ledger) -> DataFrame:
     """Each order line once per invoice line, or once with null invoice columns if it has none."""
-    billing = join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id", "left")
-    return with_children(ledger.lines, billing, "order_line_id")
+    return ledger.link("order_line_id").join_children(ledger.lines, billing(ledger, "left"))
 
 
 def billed_lines(ledger: Ledger) -> DataFrame:
     """The invoice lines that have an invoice and an order line, with the columns of all three."""
-    return join_to_one(join_to_one(ledger.invoice_lines, ledger.invoices, "invoice_id"), ledger.lines, "order_line_id")
+    return ledger.link("order_line_id").join_parents(billing(ledger), ledger.lines)
 
 
 def billed_orders(ledger: Ledger) -> DataFrame:
     """The billed lines that also have an order, with its columns too."""
-    return join_to_one(billed_lines(ledger), ledger.orders, "order_id")
+    return ledger.link("order_id").join_parents(billed_lines(ledger), ledger.orders)

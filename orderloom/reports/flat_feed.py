@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.functions.display import format_plain_amount
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import union_all
 from orderloom.reports.facts import lines_with_invoices
 from orderloom.schema import FEED_TEXT_COLUMNS
 from orderloom.session import new_folder
@@ -23,7 +23,7 @@ def flatten(ledger: Ledger) -> DataFrame:
         F.concat_ws(", ", "contact_number_1", "contact_number_2").alias("supp_contact_number"),
         F.col("email_address").alias("supp_email"),
     ]
-    orders = join_to_one(ledger.orders, ledger.suppliers, "supplier_id")
+    orders = ledger.link("supplier_id").join_parents(ledger.orders, ledger.suppliers)
     headers = orders.select(
         *on_every_row,
         "order_ref",
@@ -31,7 +31,7 @@ def flatten(ledger: Ledger) -> DataFrame:
         "order_description",
         F.col("status").alias("order_status"),
     )
-    lines = join_to_one(lines_with_invoices(ledger), orders, "order_id").select(
+    lines = ledger.link("order_id").join_parents(lines_with_invoices(ledger), orders).select(
         *on_every_row,
         F.concat_ws("-", "order_ref", "order_line_number").alias("order_ref"),
         F.col("order_line_description").alias("order_description"),

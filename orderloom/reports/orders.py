@@ -9,10 +9,11 @@ from orderloom.catalog import query
 from orderloom.functions.display import action_for, format_amount, format_long_date, format_period
 from orderloom.functions.references import order_number
 from orderloom.functions.text import title_case
-from orderloom.operators.joins import join_to_few, join_to_one, union_all
+from orderloom.operators.joins import join_to_few, union_all
 from orderloom.operators.lists import sorted_list
 from orderloom.operators.ranking import nth_highest, with_rank
 from orderloom.reports.facts import billed_lines, lines_with_invoices
+from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_ledger
 
 SUMMARY_COLUMNS = (
@@ -34,7 +35,7 @@ def summary_rows(ledger: Ledger) -> DataFrame:
     Names and order values are formatted once per supplier and order, before they are spread over lines.
     """
     names = ledger.suppliers.select("supplier_id", title_case("name").alias("supplier_name"))
-    orders = join_to_one(ledger.orders, names, "supplier_id").select(
+    orders = ledger.link("supplier_id").join_parents(ledger.orders, names).select(
         "order_id",
         "order_date",
         order_number("order_ref").alias("order_number"),
@@ -44,7 +45,7 @@ def summary_rows(ledger: Ledger) -> DataFrame:
         F.col("status").alias("order_status"),
     )
     shown = {"invoice_total_amount": format_amount("invoice_amount"), "action": action_for(F.col("invoice_status"))}
-    rows = join_to_one(lines_with_invoices(ledger), orders, "order_id").withColumns(shown)
+    rows = ledger.link("order_id").join_parents(lines_with_invoices(ledger), orders).withColumns(shown)
     return rows.select(*SUMMARY_COLUMNS, "order_date", "order_line_id", "invoice_line_id")
 
 
@@ -81,8 +82,9 @@ def ranked_order_details(ledger: Ledger, rank: int = 2) -> DataFrame:
     """
     shown = ["order_ref", "order_date", "name", "order_total_amount", "status"]
     orders = join_to_few(ledger.suppliers, orders_at_rank(ledger.orders, rank), "supplier_id")
-    lines = join_to_few(ledger.lines, orders.select("order_id", *shown), "order_id", reused=True)
-    billed = join_to_few(ledger.invoice_lines, lines.select("order_line_id", *shown), "order_line_id")
+    line_ids = ledger.lines.select("order_line_id", "order_id")
+    lines = checkpoint(join_to_few(line_ids, orders.select("order_id", *shown), "order_id", row_id="order_line_id"))
+    billed = join_to_few(ledger.invoice_lines, lines, "order_line_id", row_id="invoice_line_id")
     invoiced = join_to_few(ledger.invoices, billed.select("invoice_id", *shown), "invoice_id")
     listed = sorted_list(union_all([invoiced, lines.select(*shown)]), shown, "invoice_reference", "invoice_references")
     return listed.select(order_number("order_ref").alias("order_number"), *_order_details())
@@ -95,9 +97,10 @@ def invoice_references_by_order(ledger: Ledger) -> DataFrame:
 
 def list_orders(ledger: Ledger) -> DataFrame:
     """Every order with the rank of its total and all its invoice references."""
-    ranked = with_rank(ledger.orders, "order_total_amount", "total_rank", dense=True)
+    ranked = with_rank(ledger.orders, "order_total_amount", "total_rank", dense=True, row_id="order_id")
     return (
-        join_to_one(ranked, ledger.suppliers, "supplier_id", "left")
+        ledger.link("supplier_id")
+        .join_parents(ranked, ledger.suppliers.select("supplier_id", "name"), "left")
         .join(invoice_references_by_order(ledger), "order_id", "left")
         .select("order_id", "total_rank", *_order_details())
     )

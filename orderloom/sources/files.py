@@ -1,5 +1,7 @@
 """Small file operations through the session's Hadoop file systems, so any Spark path works."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,19 +28,13 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._file_system.open(self._child(name))
-        try:
+        with closing(self._file_system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, content: str) -> None:
         """Create a small UTF-8 file. Fails if it exists."""
-        stream = self._file_system.create(self._child(name), False)
-        try:
+        with closing(self._file_system.create(self._child(name), False)) as stream:
             stream.write(content.encode())
-        finally:
-            stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken."""
@@ -46,3 +42,11 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name}")
         if not self._file_system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
+
+
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can share its scan."""
+    parquet, path = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop.fs.Path
+    file = parquet.util.HadoopInputFile.fromPath(path(spark._jvm.java.net.URI(uri)), spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()

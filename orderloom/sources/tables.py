@@ -3,36 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schema import INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, Table
+from orderloom.operators.joins import Link
+from orderloom.schema import INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Table
+from orderloom.sources.manifest import Manifest, read_manifest
+
+_TABLE_WITH_FOREIGN_KEY = {link.name: table for table in LEDGER_TABLES for link in table.links}
 
 
 class Ledger:
     """The five business tables as DataFrames. Each is opened when first used."""
 
     def __init__(self, read: Callable[[Table], DataFrame]):
-        self.read = read
+        self.read = cache(read)
+        self._links: dict[str, Link] = {}
+
+    def link(self, key: str) -> Link:
+        """The joins along one of the four foreign keys, such as ``order_id`` from lines to orders."""
+        children = _TABLE_WITH_FOREIGN_KEY[key]
+        return self._links.setdefault(key, Link(self.read(children), key, children.key))
 
-    @cached_property
+    @property
     def suppliers(self) -> DataFrame:
         return self.read(SUPPLIER)
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         return self.read(ORDER)
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
         return self.read(LINE)
 
-    @cached_property
+    @property
     def invoices(self) -> DataFrame:
         return self.read(INVOICE)
 
-    @cached_property
+    @property
     def invoice_lines(self) -> DataFrame:
         return self.read(INVOICE_LINE)
 
@@ -42,6 +52,11 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def locate_table(manifest: Manifest, data_dir: str, table: Table) -> list[str]:
+    """The paths that hold a table. A data folder may be a warehouse, and then its manifest has the say."""
+    return manifest.folders.get(table.name, [table_path(data_dir, table)])
+
+
 def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     """The rows under ``paths`` with the table's schema; an empty table if there are no paths."""
     if paths:
@@ -52,12 +67,13 @@ def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of a data folder."""
-    return read_paths(spark, table, [table_path(data_dir, table)])
+    return read_paths(spark, table, locate_table(read_manifest(spark, data_dir), data_dir, table))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """The business tables of a data folder."""
-    return Ledger(lambda table: read_table(spark, data_dir, table))
+    """The business tables of a data folder, all as of the same moment."""
+    manifest = read_manifest(spark, data_dir)
+    return Ledger(lambda table: read_paths(spark, table, locate_table(manifest, data_dir, table)))
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

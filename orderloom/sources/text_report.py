@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.parallelism import shuffle_partitions
+from orderloom.operators.parallelism import shuffle_partitions, task_count
 
 # The line under every report's titles.
 RULE = "-" * 149
@@ -75,16 +75,19 @@ def write_report(rows: DataFrame, layout: Layout, order: Sequence[Column | str],
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report as ``line_no`` (from 1) and ``line_text``.
 
-    Lines are numbered within each input split and shifted by the sizes of the splits before it.
-    Only those sizes, one row per split, pass through a single task.
+    Lines are numbered within each file, which one task wrote, and shifted by the sizes of the files
+    before it. Only those sizes, ``MAX_FILES`` at most, pass through a single task and are broadcast.
     """
-    split = ["file_name", "file_block_start"]
-    lines = spark.read.text(path, lineSep="\n").select("value", *(f"_metadata.{name}" for name in split))
-    earlier_splits = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lines.groupBy(*split).count().select(*split, F.sum("count").over(earlier_splits).alias("offset"))
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value", "int(substr(_metadata.file_name, length('part-') + 1, 5)) AS file_no", "_metadata.file_block_start"
+    )
+    earlier_files = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy("file_no").count().select("file_no", F.sum("count").over(earlier_files).alias("offset"))
+    in_file = Window.partitionBy("file_no").orderBy("file_block_start", "position")
     return (
         lines.withColumn("position", F.monotonically_increasing_id())
-        .withColumn("position", F.row_number().over(Window.partitionBy(*split).orderBy("position")))
-        .join(offsets, split)
+        .repartitionById(task_count(lines), "file_no")
+        .withColumn("position", F.row_number().over(in_file))
+        .join(F.broadcast(offsets), "file_no")
         .select((F.zeroifnull("offset") + F.col("position")).alias("line_no"), F.col("value").alias("line_text"))
     )

@@ -10,7 +10,6 @@ One job may write to a warehouse at a time.
 
 from __future__ import annotations
 
-import json
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -21,10 +20,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.schema import Table
+from orderloom.schema import Field, Table
 from orderloom.session import concurrently, new_folder
 from orderloom.sources.files import Folder
-from orderloom.sources.tables import Ledger, conform, read_paths, table_path
+from orderloom.sources.manifest import Manifest, publish_manifest, read_manifest
+from orderloom.sources.tables import Ledger, conform, locate_table, read_paths
+
+
+def _is_partition(path: str) -> bool:
+    return "=" in path.rpartition("/")[2]
 
 
 class Snapshot:
@@ -48,10 +52,22 @@ class Snapshot:
         shared = set(other.folders_of(table))
         return read_paths(self.spark, table, [folder for folder in self.folders_of(table) if folder not in shared])
 
+    def copy(self) -> Snapshot:
+        """The tables as they are now, whatever is written later."""
+        return Snapshot(self.spark, dict(self.folders), dict(self.marks))
+
     @property
     def ledger(self) -> Ledger:
-        """The five business tables as they are now, whatever is written later."""
-        return Ledger(Snapshot(self.spark, dict(self.folders)).read)
+        """The five business tables as they are now."""
+        return Ledger(self.copy().read)
+
+    def fragmented_tables(self) -> list[Table]:
+        """The undivided tables that lie in several folders, whichever job wrote them."""
+        return [
+            Table(name, *(Field(column.name, column.dataType) for column in self.spark.read.parquet(paths[-1]).schema))
+            for name, paths in self.folders.items()
+            if len(paths) > 1 and not _is_partition(paths[-1])
+        ]
 
     def create_views(self) -> None:
         """Make every written table available to Spark SQL, as a temporary view of its name."""
@@ -85,7 +101,7 @@ class Draft(Snapshot):
     def replace_partitions(self, table: Table, rows: DataFrame, column: str) -> None:
         """In a table divided by ``column``, replace the partitions that ``rows`` has and keep the others."""
         folder = self._write(table, rows, column)
-        written = [name for name in Folder(self.spark, folder).names() if "=" in name]
+        written = [name for name in Folder(self.spark, folder).names() if _is_partition(name)]
         kept = [path for path in self.folders_of(table) if path.rpartition("/")[2] not in written]
         self.folders[table.name] = kept + [f"{folder}/{name}" for name in written]
 
@@ -97,13 +113,9 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).path
         self._changing = threading.Lock()
-        self._manifests = Folder(spark, f"{self.root}/_manifests")
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        self._version = 0
-        self.current = Snapshot(spark, {}, {})
-        if published:
-            self._version = int(published[-1].removesuffix(".json"))
-            self.current = Snapshot(spark, **json.loads(self._manifests.read_text(published[-1])))
+        manifest = read_manifest(spark, self.root)
+        self._version = manifest.version
+        self.current = Snapshot(spark, manifest.folders, manifest.marks)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -126,10 +138,7 @@ class Warehouse:
             self._publish(draft)
 
     def _publish(self, draft: Draft) -> None:
-        """Write the next manifest under another name and rename it, so that it appears whole or not at all."""
-        unpublished = f"{uuid.uuid4().hex}.draft"
-        self._manifests.write_text(unpublished, json.dumps({"folders": draft.folders, "marks": draft.marks}, indent=1))
-        self._manifests.rename(unpublished, f"{self._version + 1:012d}.json")
+        publish_manifest(self.spark, self.root, Manifest(self._version + 1, draft.folders, draft.marks))
         self._version += 1
         self.current = Snapshot(self.spark, draft.folders, draft.marks)
 
@@ -165,20 +174,24 @@ class Warehouse:
                 draft.replace({table: draft.read(table) for table in missing})
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Rewrite each table as one folder of evenly sized files, for instance after many small appends."""
+        """Rewrite each table as one folder of evenly sized files, for instance after many small appends.
+
+        Rows are kept in order of their key, so that a scan for recent rows can still skip old files.
+        """
         with self.change() as draft:
-            draft.replace({table: draft.read(table).hint("rebalance") for table in tables})
+            draft.replace({table: draft.read(table).orderBy(table.key) for table in tables})
 
     def adopt(self, data_dir: str, tables: Iterable[Table]) -> None:
         """Start tables from those of a data folder, which are read in place and never changed."""
+        manifest = read_manifest(self.spark, data_dir)
         with self.change() as draft:
             for table in tables:
-                source = Folder(self.spark, table_path(data_dir, table))
-                if not source.exists():
-                    raise FileNotFoundError(f"There is no table at {source.path}")
                 if table.name in draft.folders:
                     raise FileExistsError(f"{self.root} already has the table {table.name}")
-                draft.folders[table.name] = [source.path]
+                sources = [Folder(self.spark, path) for path in locate_table(manifest, data_dir, table)]
+                if missing := [source.path for source in sources if not source.exists()]:
+                    raise FileNotFoundError(f"There is no table at {missing[0]}")
+                draft.folders[table.name] = [source.path for source in sources]
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None, tables: Iterable[Table] = ()) -> Warehouse:

@@ -30,7 +30,7 @@ def _id_source(spark: SparkSession, data_dir: str) -> IdSource:
 def _lines_not_stored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     feed, ledger = _feed_and_ledger(spark, data_dir)
     lines = clean_lines(feed.where(row_kind() == kind)).select("src_seq", *LINE_KEY)
-    return absent_from(lines, stored_claims(ledger, orders_mentioned(ledger.orders, lines)), *LINE_KEY)
+    return absent_from(lines, stored_claims(ledger, orders_mentioned(ledger.orders, feed)), *LINE_KEY, row_id="src_seq")
 
 
 def _supplier_problems(spark: SparkSession, data_dir: str, rules: list[constraints.Rule]) -> DataFrame:
@@ -89,7 +89,8 @@ def upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_orders_anti(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the headers, repeats included, whose order is not stored yet."""
     feed, ledger = _feed_and_ledger(spark, data_dir)
-    return absent_from(feed.where(IS_HEADER), ledger.orders, "order_ref").select("src_seq", "order_ref")
+    headers = feed.where(IS_HEADER).select("src_seq", "order_ref")
+    return absent_from(headers, ledger.orders, "order_ref", row_id="src_seq")
 
 
 @query
@@ -103,14 +104,16 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each header's supplier among the stored ones."""
     feed, ledger = _feed_and_ledger(spark, data_dir)
-    return look_up(clean_headers(feed).select("src_seq", "name"), ledger.suppliers, "name", SUPPLIER.key)
+    headers = clean_headers(feed).select("src_seq", "name")
+    return look_up(headers, ledger.suppliers, "name", SUPPLIER.key, row_id="src_seq")
 
 
 @query
 def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each line's order among the stored ones."""
     feed, ledger = _feed_and_ledger(spark, data_dir)
-    return look_up(clean_lines(feed).select("src_seq", "order_ref"), ledger.orders, "order_ref", ORDER.key)
+    lines = clean_lines(feed).select("src_seq", "order_ref")
+    return look_up(lines, ledger.orders, "order_ref", ORDER.key, row_id="src_seq")
 
 
 @query
@@ -129,8 +132,7 @@ def new_invoiced_lines_anti(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that repeat neither a stored line nor an earlier one of the feed."""
     feed, ledger = _feed_and_ledger(spark, data_dir)
-    lines = clean_lines(feed)
-    return drop_repeats(lines, stored_claims(ledger, orders_mentioned(ledger.orders, lines)))
+    return drop_repeats(clean_lines(feed), stored_claims(ledger, orders_mentioned(ledger.orders, feed)))
 
 
 @query

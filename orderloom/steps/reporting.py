@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
-from orderloom.operators.joins import join_to_one
 from orderloom.operators.ranking import nth_highest
 from orderloom.reports.facts import lines_with_invoices
 from orderloom.reports.orders import invoice_references_by_order, orders_at_rank
@@ -17,7 +16,8 @@ from orderloom.sources.tables import read_ledger, read_table
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order lines that reach the summary: those with an order and a supplier."""
     ledger = read_ledger(spark, data_dir)
-    lines = join_to_one(ledger.lines, join_to_one(ledger.orders, ledger.suppliers, "supplier_id"), "order_id")
+    orders = ledger.link("supplier_id").join_parents(ledger.orders, ledger.suppliers)
+    lines = ledger.link("order_id").join_parents(ledger.lines, orders)
     return lines.select("order_line_id", "order_line_status", "order_ref", "status", "name")
 
 

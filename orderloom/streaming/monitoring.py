@@ -104,7 +104,7 @@ def _billing_notices(feed: DataFrame) -> DataFrame:
 def _update_follow_ups(draft: Draft, notices: DataFrame) -> None:
     """Record the notices, and work out afresh just the invoices that they touch."""
     draft.append({BILLING_NOTICES: notices})
-    history = mentioned_in(draft.read(BILLING_NOTICES), notices, "invoice_reference")
+    history = mentioned_in(draft.read(BILLING_NOTICES), notices, "invoice_reference", row_id="src_seq")
     still_pending = (
         last_per_key(history, _BILLED_LINE, F.struct("sent_at", "src_seq"))
         .groupBy("invoice_reference")
@@ -123,8 +123,8 @@ def _match_lines(draft: Draft, rows: DataFrame) -> None:
     """Match the batch's lines, and again the earlier lines of each order that it brings a header for."""
     headers = clean_headers(rows, "sent_micros").select(*SEEN_HEADERS.columns)
     lines = clean_lines(rows, "sent_micros").select(*SEEN_LINES.columns)
-    affected = lines.union(mentioned_in(draft.read(SEEN_LINES), headers, "order_ref"))
-    known = headers.union(mentioned_in(draft.read(SEEN_HEADERS), lines, "order_ref"))
+    affected = lines.union(mentioned_in(draft.read(SEEN_LINES), headers, "order_ref", row_id="src_seq"))
+    known = headers.union(mentioned_in(draft.read(SEEN_HEADERS), lines, "order_ref", row_id="src_seq"))
     events = known.selectExpr("order_ref AS key", "sent_micros AS time", "struct(src_seq, sent_micros, name) AS event")
     microsecond = timedelta(microseconds=1)
     found = least_in_range(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schema import FEED
-from orderloom.session import checkpoint
+from orderloom.session import STREAM_STATE_SETTINGS, checkpoint, temporary_settings
 from orderloom.sources.warehouse import Draft, Warehouse
 
+# A stream copies its session's settings as it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,35 +37,28 @@ def read_feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(FEED.schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """A stateful stream switches adaptive execution off in its session, but batch joins need it against skew."""
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def start(job: StreamJob, warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start or resume a job. It runs at the interval ``every``, or else stops once it has caught up.
 
     Progress is saved inside the warehouse. A batch that Spark replays after a crash is recognised by
-    its number and changes no table.
+    its number and changes no table. State is kept on disk, unless the session has chosen otherwise.
     """
 
     def merge_once(batch: DataFrame, batch_no: int) -> None:
         if job.stateful:
             # This advances the state store exactly once, and does so for a replayed batch too.
             batch = checkpoint(batch)
-        with _adaptive_execution(batch.sparkSession):
+        # A stateful stream switches adaptive execution off in its session, but the merge's joins need it.
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             warehouse.apply_once(job.name, batch_no, lambda draft: job.merge(draft, batch))
 
     writer = job.transform(stream).writeStream.outputMode("update").foreachBatch(merge_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{job.name}")
+    spark = stream.sparkSession
+    with _starting:
+        settings = {name: spark.conf.get(name, default) for name, default in STREAM_STATE_SETTINGS.items()}
+        with temporary_settings(spark, settings):
+            return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{job.name}")
 
 
 def catch_up(job: StreamJob, warehouse: Warehouse, inbox: str) -> None:

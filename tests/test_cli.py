@@ -5,8 +5,8 @@ import pytest
 from orderloom.cli import MAINTENANCE_TASKS, main
 from orderloom.plans.period_totals import PERIOD_TOTALS
 from orderloom.plans.staging import STAGING
-from orderloom.schema import FEED, LINE, ORDER
-from orderloom.sources.delimited import write_feed_files
+from orderloom.schema import FEED, FEED_FILE, FEED_TEXT_COLUMNS, INVOICE_LINE_ENTRY, LINE, ORDER
+from orderloom.sources.delimited import read_feed_files, write_feed_files
 from orderloom.sources.warehouse import Warehouse
 from tests.support.rows import feed, header, invoiced, line, values, write_table
 
@@ -65,6 +65,50 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
     assert values(Warehouse(spark, f"{tmp_path}/w").read(STAGING), "src_seq") == [1]
 
 
+def test_a_backfilled_stream_goes_on_after_its_table_is_compacted(spark, tmp_path):
+    stream = f"stream land_rows --inbox {tmp_path}/inbox --warehouse {tmp_path}/w"
+    write_table(tmp_path, FEED, [header("PO1"), header("PO2"), header("PO1")])
+    assert run(f"{stream} --backfill {tmp_path}/po_feed.parquet") == 0
+    assert run(f"maintain compact --warehouse {tmp_path}/w") == 0
+    assert len(Warehouse(spark, f"{tmp_path}/w").current.folders_of(STAGING)) == 1
+
+    write_table(tmp_path / "inbox", FEED, [header("PO2", src_seq=4), header("PO3", src_seq=5)])
+    assert run(stream) == 0
+    assert values(Warehouse(spark, f"{tmp_path}/w").read(STAGING), "src_seq") == [1, 2, 5]
+
+
+def test_records_are_landed_loaded_corrected_and_exported(spark, tmp_path, capsys):
+    sent = [header(), invoiced(invoice_status="Pending")]
+    texts = ["titles", *(",".join(f'"{row.get(name, "")}"' for name in FEED_TEXT_COLUMNS) for row in sent), "cut short"]
+    write_table(tmp_path, FEED_FILE, [{"file_name": "a.csv", "record_text": text} for text in texts])
+    write_table(tmp_path, FEED, [invoiced(invoice_status="Paid")])
+    write_table(tmp_path, INVOICE_LINE_ENTRY, [{"invoice_id": 2, "order_line_id": 2, "invoice_amount": -50}, {}])
+    commands = [
+        f"land --records {tmp_path}/feed_file.parquet",
+        f"load --feed {tmp_path}/w --format staged",
+        f"statuses --feed {tmp_path}/po_feed.parquet",
+        f"enter --entries {tmp_path}/invoice_line_entry.parquet",
+        f"export --out {tmp_path}/flat",
+    ]
+    assert [run(f"{command} --warehouse {tmp_path}/w") for command in commands] == [0] * len(commands)
+
+    assert "Invoices changed: 1" in capsys.readouterr().out
+    exported = values(read_feed_files(spark, f"{tmp_path}/flat"), "order_ref", "invoice_status", "invoice_amount")
+    assert exported == [("PO1", None, None), ("PO1-1", "Paid", "-50"), ("PO1-1", "Paid", "400")]
+
+
+def test_named_queries_run_on_a_warehouse_without_changing_it(spark, tmp_path):
+    write_table(tmp_path, FEED, [header(), invoiced()])
+    run(f"load --feed {tmp_path}/po_feed.parquet --warehouse {tmp_path}/w")
+    folders = Warehouse(spark, f"{tmp_path}/w").current.folders
+    for name in ("order_reconciliation", "merge_duplicate_suppliers"):
+        assert run(f"query {name} --data {tmp_path}/w --out {tmp_path}/{name}") == 0
+
+    assert values(spark.read.parquet(f"{tmp_path}/order_reconciliation"), "verdict") == ["under_invoiced"]
+    assert values(spark.read.parquet(f"{tmp_path}/merge_duplicate_suppliers"), "order_count") == [1]
+    assert Warehouse(spark, f"{tmp_path}/w").current.folders == folders
+
+
 def test_named_queries_are_listed_and_run(spark, data_root, tmp_path, capsys):
     assert run("list") == 0
     assert "spend_rollup" in capsys.readouterr().out

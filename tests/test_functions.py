@@ -71,6 +71,7 @@ def test_the_first_format_that_gives_a_real_date_wins(spark):
 def test_unreadable_dates_are_null(spark):
     texts = [None, "", "29-02-2023", "13-13-2022", "0000-01-01", "2022-07-24 10:00", "24-JUL-2022.", "-2022-07-24"]
     texts += ["2022-07-24\n", "24-JULY-22", "24-JULI-2022", "2022-07-1T", "1-1-202", "1-1-2o22", "1-1-o2", "2022724"]
+    texts += ["24-ſEP-2022", "31-FEB-2023", "00-JAN-2023", "01-JAN-0000", "01-JAN-+202", "01-JAN- 202", "01-JAN-2o22"]
     cases = dict.fromkeys(texts)
     assert results(spark, dates.normalize_date("x"), cases) == cases
 

@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 
@@ -131,6 +131,17 @@ def test_draw_down_equals_deciding_in_turn(scattered, rng, budget, lowest_amount
     ) == expected
 
 
+def test_draw_down_of_an_account_that_no_guess_can_settle(spark, rng):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    amounts = [rng.randint(-400, 900) for _ in range(1200)]
+    expected = list(accumulate(amounts, lambda left, amount: left - amount if amount <= left else left, initial=500))
+    charges = session.createDataFrame(enumerate(amounts), "turn int, amount int").selectExpr("*", "1L AS a", "500 AS b")
+    decided = draw_down(charges, "a", ["turn"], "amount", "b")
+    assert values(decided, "turn", "budget_left") == list(enumerate(expected[1:]))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng):
     chain = rng.sample(range(1000, 9000), 1500)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(100)), (-1, -2), (-2, -1), (-9, -9)]

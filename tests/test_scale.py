@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.analytics.spend import second_highest_by_supplier
 from orderloom.catalog import all_queries, equivalent_sql
 from orderloom.operators import joins
-from orderloom.operators.joins import join_to_one, look_up, with_children
+from orderloom.operators.joins import join_to_one, look_up
 from orderloom.operators.ordered import BLOCK, in_blocks
 from orderloom.operators.parallelism import use_all_cores
 from orderloom.quality.rejects import supplier_rejects
@@ -57,10 +57,6 @@ def test_a_hot_key_is_split_in_a_lookup(cluster, skewed):
     assert "skew=true" in final_plan(look_up(skewed, parents, "key", "parent_id").agg(F.max("id"), F.max("parent_id")))
 
 
-def test_a_parent_with_very_many_children_is_split(cluster, skewed):
-    assert "skew=true" in final_plan(with_children(cluster.range(ROWS).toDF("key"), skewed, "key").agg(F.max("id")))
-
-
 def test_a_hot_group_spans_many_blocks(skewed):
     largest_block = in_blocks(skewed, "key", "id").groupBy(BLOCK).count().agg(F.max("count")).first()[0]
     assert largest_block < ROWS / 10

@@ -11,6 +11,7 @@ from orderloom.catalog import equivalent_sql
 from orderloom.plans.quarantine import PARKED_LINES, QUARANTINE
 from orderloom.plans.staging import STAGING
 from orderloom.schema import BRANCH_FEED, FEED, LINE
+from orderloom.session import STREAM_STATE_SETTINGS
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import loading, monitoring
 from orderloom.streaming.runner import catch_up
@@ -94,6 +95,12 @@ def test_a_replayed_batch_loses_and_doubles_nothing(deliver, job, table, column,
     assert values(tables.read(table), column) == expected
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, deliver, tmp_path):
+    deliver(loading.DEDUPLICATE_LINES, [line()])
+    assert list(tmp_path.glob("warehouse/_streams/*/state/**/*.changelog"))
+    assert not [name for name in STREAM_STATE_SETTINGS if spark.conf.get(name, None)]
+
+
 def test_a_file_that_arrives_late_loses_no_line(deliver):
     deliver(loading.DEDUPLICATE_LINES, [line("PO1-1", src_seq=50)])
     tables = deliver(loading.DEDUPLICATE_LINES, [line("PO1-1", src_seq=1), line("PO1-2", src_seq=2)])
