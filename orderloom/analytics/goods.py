@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.operators.baskets import frequent_pairs
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import Link, join_to_one
 from orderloom.operators.ranking import lower_medians
 from orderloom.schema import LINE, MONEY
 from orderloom.session import write_out
@@ -62,17 +62,18 @@ def fit_price_index(ledger: Ledger, iterations: int = 10) -> DataFrame:
     cells = write_out(priced.groupBy("supplier_id", _GOODS).agg(*sums))
     unexplained, line_count = F.expr("sum(log_sum - lines * effect)"), F.sum("lines")
 
+    to_goods, to_suppliers = Link(cells, _GOODS, "supplier_id"), Link(cells, "supplier_id", _GOODS)
     with_supplier_effect = cells.withColumn("effect", F.lit(0.0))
     for iteration in range(1, iterations + 1):
         goods = with_supplier_effect.groupBy(_GOODS).agg((unexplained / line_count).alias("effect"))
         suppliers = (
-            join_to_one(cells, goods, _GOODS)
+            to_goods.join_parents(cells, goods)
             .groupBy("supplier_id")
             .agg(line_count.alias("line_count"), (unexplained / (line_count + 1)).alias("effect"))
         )
         if iteration % _ITERATIONS_PER_PLAN == 0:
             suppliers = write_out(suppliers)
-        with_supplier_effect = join_to_one(cells, suppliers, "supplier_id")
+        with_supplier_effect = to_suppliers.join_parents(cells, suppliers)
     return suppliers.selectExpr("supplier_id", "line_count", "exp(effect) AS price_index")
 
 

@@ -1,4 +1,4 @@
-"""The command line. Exit status 1 means that a load or a report failed, and 2 that an argument was wrong."""
+"""The command line. Exit status 1 means that a load or a report failed, and 2 that an input is unusable."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import all_queries
 from orderloom.functions.dates import create_sql_function
+from orderloom.operators.constraints import BrokenKeyError, require_key
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.entries import insert_entries
 from orderloom.plans.maintenance import fold_duplicate_suppliers, merge_invoice_states
@@ -25,7 +26,7 @@ from orderloom.plans.staging import REFUSED_RECORDS, STAGING, land_records
 from orderloom.reports.exports import standard_exports, write_reports
 from orderloom.reports.flat_feed import flatten
 from orderloom.reports.suppliers import PERIOD_END, PERIOD_START
-from orderloom.schema import FEED, FEED_FILE, INVOICE_LINE_ENTRY, WAREHOUSE_TABLES
+from orderloom.schema import FEED, FEED_FILE, INVOICE_LINE_ENTRY, WAREHOUSE_TABLES, Table
 from orderloom.session import build_session
 from orderloom.sources.delimited import read_as_feed, write_feed_files
 from orderloom.sources.tables import read_paths
@@ -49,7 +50,12 @@ MAINTENANCE_TASKS = {
 
 
 def _read_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return FEED_READERS[options.format](spark, options.feed)
+    """New ids are derived from ``src_seq``, so a feed in which it repeats is turned away."""
+    return require_key(FEED_READERS[options.format](spark, options.feed), FEED.key)
+
+
+def _read_input(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    return require_key(read_paths(spark, table, [path]), table.key)
 
 
 def _show_outcomes(rows: DataFrame) -> None:
@@ -73,7 +79,7 @@ def _land(options: argparse.Namespace) -> bool:
     """Land delivered comma-separated records in a warehouse's staging table."""
     warehouse = Warehouse(build_session(), options.warehouse)
     before = warehouse.current
-    land_records(warehouse, read_paths(warehouse.spark, FEED_FILE, [options.records]))
+    land_records(warehouse, _read_input(warehouse.spark, FEED_FILE, options.records))
     added = partial(warehouse.current.read_beyond, before)
     count_rows(landed=added(STAGING), refused=added(REFUSED_RECORDS)).show()
     return True
@@ -98,7 +104,7 @@ def _load(options: argparse.Namespace) -> bool:
 def _enter(options: argparse.Namespace) -> bool:
     """Insert hand-keyed invoice lines, and set aside those that break a rule."""
     warehouse = Warehouse.existing(build_session(), options.warehouse)
-    _show_outcomes(insert_entries(warehouse, read_paths(warehouse.spark, INVOICE_LINE_ENTRY, [options.entries])))
+    _show_outcomes(insert_entries(warehouse, _read_input(warehouse.spark, INVOICE_LINE_ENTRY, options.entries)))
     return True
 
 
@@ -145,7 +151,7 @@ def _stream(options: argparse.Namespace) -> bool:
     """Run a streaming job on the feed files in an inbox."""
     spark, job = build_session(), STREAM_JOBS[options.job]
     if options.backfill:
-        backfill(job, options.warehouse, read_paths(spark, FEED, [options.backfill]), options.inbox)
+        backfill(job, options.warehouse, _read_input(spark, FEED, options.backfill), options.inbox)
     stream = read_feed_stream(spark, options.inbox)
     start(job, Warehouse(spark, options.warehouse), stream, options.every).awaitTermination()
     return True
@@ -229,6 +235,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return 0 if options.action(options) else 1
-    except (AnalysisException, FileExistsError, FileNotFoundError) as mistake:
+    except (AnalysisException, BrokenKeyError, FileExistsError, FileNotFoundError) as mistake:
         print(f"orderloom: {mistake}", file=sys.stderr)
         return 2

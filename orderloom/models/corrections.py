@@ -13,6 +13,7 @@ from orderloom.functions.display import format_plain_amount
 from orderloom.functions.references import line_number, parent_ref
 from orderloom.functions.text import trimmed, value_shape
 from orderloom.operators.joins import join_to_one, present_in, union_all
+from orderloom.operators.parallelism import use_all_cores
 from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE
 from orderloom.quality.values import AMOUNTS_READ, loaded_texts
 from orderloom.schema import FEED
@@ -190,6 +191,7 @@ def suggest_corrections(feed: DataFrame, ledger: Ledger) -> DataFrame:
 
     ``differs`` marks the values worth correcting. Without any evidence the suggestion is null.
     """
+    feed = use_all_cores(feed, "src_seq")
     parts = concurrently(feed.sparkSession, lambda: suggest_dates(feed, ledger), lambda: suggest_amounts(feed, ledger))
     return union_all(parts).withColumn(
         "differs", F.expr("suggested_value IS NOT NULL AND suggested_value IS DISTINCT FROM loaded_value")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.parallelism import spread
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 
 _MASK_BITS = 64
 
@@ -35,13 +35,13 @@ def frequent_pairs(rows: DataFrame, min_share: Fraction, min_baskets: int = 2) -
     widest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").head(min(support - 1, _MASK_BITS))]
     contents = contents.withColumn("bit", F.array_position(F.lit(widest).cast("array<long>"), F.col("basket")))
 
-    items = checkpoint(
+    items = write_out(
         contents.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit) - 1), 0L)) AS mask"))
         .where(F.col("baskets") >= support)
     )
     distinct_baskets = (
-        join_to_one(contents.where("bit = 0"), items, "item", "left_semi")
+        join_to_one(contents.where("bit = 0"), items, "item", "left_semi", row_id="basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where("size(items) > 1")

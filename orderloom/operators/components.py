@@ -8,7 +8,7 @@ passes, and the total work stays proportional to the number of edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import Link, join_to_one
 from orderloom.session import write_out
 
 
@@ -22,9 +22,10 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = join_to_one(edges, leaders.toDF(end, f"leader_{end}"), end)
-    return _simple_edges(edges.selectExpr("leader_a AS a", "leader_b AS b"))
+    relabelled = edges
+    for end, other_end in ("ab", "ba"):
+        relabelled = Link(edges, end, other_end).join_parents(relabelled, leaders.toDF(end, f"leader_{end}"))
+    return _simple_edges(relabelled.selectExpr("leader_a AS a", "leader_b AS b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,11 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = write_out(_simple_edges(edges))
     while not edges.isEmpty():
-        passes.append(_pick_leaders(edges, seed=len(passes)))
+        passes.append(write_out(_pick_leaders(edges, seed=len(passes))))
         edges = write_out(_contract(edges, passes[-1]))
 
     components = edges.toDF("node", "leader")
     for leaders in reversed(passes):
-        merged_later = join_to_one(leaders, components.toDF("leader", "final"), "leader", "left")
+        merged_later = join_to_one(leaders, components.toDF("leader", "final"), "leader", "left", row_id="node")
         components = merged_later.selectExpr("node", "coalesce(final, leader) AS leader")
     return write_out(components)

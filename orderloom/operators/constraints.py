@@ -105,6 +105,22 @@ def find_refusal(checked: DataFrame, business_key: str, order: str | None = None
     return refusal if refusal.bad_row_count else None
 
 
+def key_violations(rows: DataFrame, key: str) -> DataFrame:
+    """The values that keep a column from being a key, null or repeated ones, each with its ``count``."""
+    return rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1))
+
+
+class BrokenKeyError(ValueError):
+    """An input cannot be used because its key column has a null or a repeated value."""
+
+
+def require_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows as they are, once it is certain that ``key`` tells all of them apart."""
+    if found := key_violations(rows, key).first():
+        raise BrokenKeyError(f"{key} must be unique and not null, but is {found[key]} on {found['count']} row(s)")
+    return rows
+
+
 def orphans(children: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
     """The children whose non-null foreign key is no parent's id."""
     return Link(children, key, row_id).join_parents(children.where(F.isnotnull(key)), parents.select(key), "left_anti")

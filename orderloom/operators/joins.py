@@ -21,7 +21,7 @@ SMALL_TABLE_BYTES = 8 * 2**20
 
 
 class Link:
-    """A foreign key: column ``key`` of the stored table ``children``, whose own id is ``row_id``.
+    """A foreign key: column ``key`` of the stored table ``children``, in which ``row_id`` tells siblings apart.
 
     It joins any rows that were derived from that table and still have both columns. Hot keys are
     looked for in the table itself, once, so the derived rows are not computed for that.

@@ -19,8 +19,7 @@ from orderloom.operators.joins import join_to_one
 from orderloom.plans import stages
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, STAGE_FAILED, log_error, log_migration
 from orderloom.plans.control_totals import supplier_totals, table_totals
-from orderloom.plans.feed import clean_headers, clean_lines
-from orderloom.plans.id_source import IdSource
+from orderloom.plans.feed import clean_lines
 from orderloom.plans.repeats import LINE_IDENTITY, orders_mentioned, stored_claims
 from orderloom.schema import (
     FEED,
@@ -35,7 +34,7 @@ from orderloom.schema import (
     WAREHOUSE_TABLES,
     Table,
 )
-from orderloom.session import checkpoint, concurrently
+from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Snapshot, Warehouse, scratch_warehouse
 
@@ -80,11 +79,7 @@ class _Load:
     def __init__(self, warehouse: Warehouse, feed: DataFrame):
         self.warehouse = warehouse
         self.feed = feed
-        self.ids, self.headers = concurrently(
-            warehouse.spark,
-            lambda: IdSource(feed, warehouse.current),
-            lambda: checkpoint(stages.check_suppliers(clean_headers(feed))),
-        )
+        self.ids, self.headers = stages.open_feed(feed, warehouse.current)
 
     def run(self, to_run: Sequence[Stage]) -> Outcome:
         steps = {Stage.SUPPLIERS: self.suppliers, Stage.ORDERS: self.orders, Stage.LINES: self.lines}

@@ -64,11 +64,7 @@ class _HeaderStages:
 
 def _load_headers(draft: Draft, stored: Ledger, feed: DataFrame) -> _HeaderStages:
     """Write the good headers' suppliers and new orders."""
-    ids, headers = concurrently(
-        draft.spark,
-        lambda: IdSource(feed, draft),
-        lambda: checkpoint(stages.check_suppliers(clean_headers(feed, _raw_row()))),
-    )
+    ids, headers = stages.open_feed(feed, draft, _raw_row())
     draft.replace({SUPPLIER: stages.merge_suppliers(stored.suppliers, good_rows(headers), ids)})
     orders = _settle(stages.check_orders(good_rows(headers), draft.read(SUPPLIER)))
     new_orders = checkpoint(ids.assign(stages.new_orders(good_rows(orders).drop("raw"), stored.orders), ORDER))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from orderloom.operators.constraints import lookup_rules, only_when, readable_rule, text_rules, with_problems
 from orderloom.operators.joins import look_up
 from orderloom.operators.merge import last_per_key, rows_to_insert, upsert
+from orderloom.operators.parallelism import use_all_cores
+from orderloom.plans.feed import clean_headers
 from orderloom.plans.id_source import IdSource
 from orderloom.plans.repeats import drop_repeats
 from orderloom.schema import INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, SUPPLIER_DETAILS, Table
+from orderloom.session import checkpoint, concurrently
+from orderloom.sources.warehouse import Snapshot
 
 SUPPLIER_RULES = [rule for field in SUPPLIER.fields[1:] for rule in text_rules(field)]
 
@@ -49,6 +53,12 @@ def check_suppliers(headers: DataFrame) -> DataFrame:
     return with_problems(headers, SUPPLIER_RULES)
 
 
+def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> tuple[IdSource, DataFrame]:
+    """What every load starts from: its source of ids, and the headers after ``check_suppliers``, computed once."""
+    headers = check_suppliers(clean_headers(use_all_cores(feed, "src_seq"), *extra))
+    return tuple(concurrently(stored.spark, lambda: IdSource(feed, stored), lambda: checkpoint(headers)))
+
+
 def latest_suppliers(headers: DataFrame) -> DataFrame:
     """Per supplier name, the details on its last header."""
     return last_per_key(headers.select("name", "src_seq", *SUPPLIER_DETAILS), ["name"], "src_seq")

@@ -28,7 +28,7 @@ def loaded_texts(feed: DataFrame, read_on: dict[str, str], keep: Sequence[str] =
 def find_ambiguous_dates(feed: DataFrame) -> DataFrame:
     """The loaded dates that were read month-first but give another real date day-first."""
     return (
-        loaded_texts(feed, DATES_READ)
+        loaded_texts(use_all_cores(feed, "src_seq"), DATES_READ)
         .where("NOT raw_text RLIKE '[A-Za-z]'")
         .withColumns({"loaded_date": normalize_date("raw_text"), "day_first_date": day_first_date("raw_text")})
         .where("day_first_date <> loaded_date")

@@ -31,6 +31,14 @@ def test_load_follows_the_policy_for_bad_rows(spark, tmp_path, policy, status, l
     assert Warehouse(spark, f"{tmp_path}/w").read(LINE).count() == lines
 
 
+@pytest.mark.parametrize("position", [1, None])
+def test_a_feed_whose_positions_are_no_key_is_turned_away(tmp_path, capsys, position):
+    write_table(tmp_path, FEED, [header("PO1"), header("PO2", src_seq=position)])
+    assert run(f"load --feed {tmp_path}/po_feed.parquet --warehouse {tmp_path}/w") == 2
+    assert "src_seq must be unique" in capsys.readouterr().err
+    assert not (tmp_path / "w").exists()
+
+
 def test_existing_tables_can_be_reported_on(spark, data_root, tmp_path):
     assert run(f"init --warehouse {tmp_path}/w --data {data_root}/sf0.001") == 0
     assert not Warehouse(spark, f"{tmp_path}/w").read(ORDER).isEmpty()
