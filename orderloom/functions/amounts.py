@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.schema import MONEY, MONEY_TOTAL
 
+# The decimal digits of other scripts, such as the full-width and Arabic-Indic ones.
+_OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x10000))))
+
 
 def clean_amount(text: Column | str) -> Column:
     """The amount that a load stores: the text's ASCII digits, read as a whole number.
@@ -22,6 +25,12 @@ def likely_amount(text: Column | str) -> Column:
     return F.regexp_substr(repaired, F.lit(r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z")).cast(MONEY)
 
 
+def in_plain_notation(text: Column | str) -> Column:
+    """Amount text without currency signs or any kind of space, and with the digits of other scripts in ASCII."""
+    bare = F.regexp_replace(text, r"[\p{Sc}\p{Z}]+", "")
+    return F.translate(bare, _OTHER_DIGITS, "".join(str(int(digit)) for digit in _OTHER_DIGITS))
+
+
 def is_damaged_amount(text: Column | str) -> Column:
     """Whether the text holds anything but digits, commas and spaces, so cleaning may distort it."""
     return F.regexp_like(text, F.lit("[^0-9, ]"))

@@ -12,7 +12,7 @@ from orderloom.catalog import query
 from orderloom.operators.joins import Link, join_to_one
 from orderloom.operators.ordered import count_before, look_back
 from orderloom.reports.facts import billed_orders
-from orderloom.session import write_out
+from orderloom.session import concurrently, write_out
 from orderloom.sources.tables import Ledger, read_ledger
 
 # How many lines it takes before a key's own norm weighs as much as the general one.
@@ -23,14 +23,23 @@ _QUARTILE_SPAN = 1.349
 _MIN_SPREADS = {"log_price": 0.1, "lag": 3.0}
 # Beyond this a score grows only logarithmically, so that one extreme aspect does not drown the others.
 _DAMPING = 4
+# Instalments seldom bill less than this share of a line.
+_SMALLEST_INSTALMENT = 0.2
+# An order billed on at least this many different days is a standing order, which may be billed at any later time.
+_STANDING_ORDER_DAYS = 20
+
+_PURCHASE_KIND = ("supplier_id", "order_description")
 
 ASPECTS = {
     # The line's price against what its goods usually cost.
     "amount": "abs(log_price - log_price_centre) / log_price_spread",
     # Billing more than was ordered; double scores 3.
     "overbilling": "3 * log2(greatest(double(invoice_amount) / greatest(double(order_line_amount), 1), 1))",
+    # Billing less than any instalment would, as when a digit is lost; a tenth scores 6. Credits are exempt.
+    "underbilling": f"""if(invoice_amount < 0, 0,
+        6 * log2(greatest({_SMALLEST_INSTALMENT}D * order_line_amount / greatest(double(invoice_amount), 1), 1)))""",
     # The days from order to invoice against the supplier's habit. An invoice before its order is always odd.
-    "timing": "greatest(abs(lag - lag_centre) / lag_spread, if(lag < 0, 3, 0))",
+    "timing": "greatest(if(is_standing AND lag >= 0, 0, abs(lag - lag_centre) / lag_spread), if(lag < 0, 3, 0))",
     # How seldom the supplier bills for this kind of purchase.
     "goods": "sqrt(2 * ln(supplier_lines / category_lines))",
     # A supplier that is not on file, or that has hardly billed before.
@@ -52,13 +61,26 @@ def _norms(lines: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def score_anomalies(ledger: Ledger) -> DataFrame:
-    """Every invoice line with its rank, a score per aspect, the combined ``anomaly_score`` and a ``main_reason``."""
+def _supplier_habits(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier and kind of purchase: the supplier's name and usual lag, and how often it bills for that kind."""
+    names = suppliers.selectExpr("supplier_id", "name AS supplier_name")
+    norms = _norms(lines, "supplier_id", "lag").withColumnRenamed("lines", "supplier_lines")
+    kinds = lines.groupBy(*_PURCHASE_KIND).agg(F.count("*").alias("category_lines"))
+    return join_to_one(kinds, norms.join(names, "supplier_id", "left"), "supplier_id")
+
+
+def _standing_orders(lines: DataFrame) -> DataFrame:
+    billing_days = lines.groupBy("order_id").agg(F.count_distinct("lag").alias("days"))
+    return billing_days.where(F.col("days") >= _STANDING_ORDER_DAYS).selectExpr("order_id", "true AS is_standing")
+
+
+def _lines_with_norms(ledger: Ledger) -> DataFrame:
+    """Every invoice line with all that the formulas of ``ASPECTS`` refer to."""
     lines = write_out(
         billed_orders(ledger).selectExpr(
             "invoice_line_id",
-            "supplier_id",
-            "order_description",
+            "order_id",
+            *_PURCHASE_KIND,
             "order_line_description",
             "order_line_amount",
             "invoice_amount",
@@ -66,29 +88,25 @@ def score_anomalies(ledger: Ledger) -> DataFrame:
             "datediff(invoice_date, order_date) AS lag",
         )
     )
-    suppliers = _norms(lines, "supplier_id", "lag").withColumnRenamed("lines", "supplier_lines")
-    suppliers = suppliers.join(
-        ledger.suppliers.selectExpr("supplier_id", "name AS supplier_name"), "supplier_id", "left"
+    habits, prices, standing = concurrently(
+        lines.sparkSession,
+        lambda: write_out(_supplier_habits(lines, ledger.suppliers)),
+        lambda: write_out(_norms(lines, "order_line_description", "log_price")),
+        lambda: write_out(_standing_orders(lines)),
     )
-    purchase_kind = ["supplier_id", "order_description"]
-    habits = join_to_one(
-        lines.groupBy(*purchase_kind).agg(F.count("*").alias("category_lines")), suppliers, "supplier_id"
-    )
-    prices = _norms(lines, "order_line_description", "log_price")
+    rows = join_to_one(lines, habits, _PURCHASE_KIND, row_id="invoice_line_id")
+    rows = Link(lines, "order_line_description", "invoice_line_id").join_parents(rows, prices)
+    return Link(lines, "order_id", "invoice_line_id").join_parents(rows, standing, "left")
+
 
+def score_anomalies(ledger: Ledger) -> DataFrame:
+    """Every invoice line with its rank, a score per aspect, the combined ``anomaly_score`` and a ``main_reason``."""
+    scores = [f"{_DAMPING} * asinh(({formula}) / {_DAMPING}) AS {aspect}_score" for aspect, formula in ASPECTS.items()]
     squares = " + ".join(f"pow({aspect}_score, 2)" for aspect in ASPECTS)
     labelled = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in ASPECTS)
-    with_habits = join_to_one(lines, write_out(habits), purchase_kind, row_id="invoice_line_id")
     scored = (
-        Link(lines, "order_line_description", "invoice_line_id")
-        .join_parents(with_habits, write_out(prices))
-        .selectExpr(
-            "invoice_line_id",
-            "supplier_id",
-            "supplier_name",
-            "invoice_amount",
-            *(f"{_DAMPING} * asinh(({formula}) / {_DAMPING}) AS {aspect}_score" for aspect, formula in ASPECTS.items()),
-        )
+        _lines_with_norms(ledger)
+        .selectExpr("invoice_line_id", "supplier_id", "supplier_name", "invoice_amount", *scores)
         .selectExpr("*", f"sqrt({squares}) AS anomaly_score", f"greatest({labelled}).aspect AS main_reason")
     )
     ranked = look_back(

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
-from orderloom.functions.amounts import clean_amount, is_damaged_amount, likely_amount
+from orderloom.functions.amounts import clean_amount, in_plain_notation, is_damaged_amount, likely_amount
 from orderloom.functions.dates import DAY_FIRST_FORMATS, MONTH_FIRST_FORMATS, normalize_date
 from orderloom.functions.display import format_plain_amount
 from orderloom.functions.references import line_number, parent_ref
 from orderloom.functions.text import trimmed, value_shape
 from orderloom.operators.joins import join_to_one, present_in, union_all
-from orderloom.operators.parallelism import use_all_cores
+from orderloom.operators.parallelism import LIGHT_TASK_BYTES, use_all_cores
 from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE
 from orderloom.quality.values import AMOUNTS_READ, loaded_texts
 from orderloom.schema import FEED
@@ -163,8 +163,9 @@ def suggest_amounts(feed: DataFrame, ledger: Ledger) -> DataFrame:
     """For each damaged amount, the value that the order's other rows confirm, or else the repaired typing."""
     line = F.when(F.expr(IS_HEADER), _WHOLE_ORDER).otherwise(line_number("order_ref"))
     placed = feed.withColumns({"parent_ref": parent_ref("order_ref"), "line": line})
-    readings = {"is_damaged": is_damaged_amount("raw_text"), "likely_amount": likely_amount("raw_text")}
-    amounts = write_out(loaded_texts(placed, AMOUNTS_READ, keep=_PLACE).withColumns(readings))
+    texts = loaded_texts(placed, AMOUNTS_READ, keep=_PLACE).withColumn("is_damaged", is_damaged_amount("raw_text"))
+    plain = F.when(F.col("is_damaged"), in_plain_notation("raw_text")).otherwise(F.col("raw_text"))
+    amounts = write_out(texts.withColumn("likely_amount", likely_amount(plain)))
     witnesses = write_out(_amount_witnesses(amounts, ledger))
     undisputed = witnesses.groupBy(*_PLACE).agg(F.expr("if(count(*) = 1, min(value), NULL) AS only_value"))
 
@@ -191,7 +192,7 @@ def suggest_corrections(feed: DataFrame, ledger: Ledger) -> DataFrame:
 
     ``differs`` marks the values worth correcting. Without any evidence the suggestion is null.
     """
-    feed = use_all_cores(feed, "src_seq")
+    feed = use_all_cores(feed, "src_seq", LIGHT_TASK_BYTES)
     parts = concurrently(feed.sparkSession, lambda: suggest_dates(feed, ledger), lambda: suggest_amounts(feed, ledger))
     return union_all(parts).withColumn(
         "differs", F.expr("suggested_value IS NOT NULL AND suggested_value IS DISTINCT FROM loaded_value")

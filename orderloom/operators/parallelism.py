@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from orderloom.sources.files import count_row_groups
 
 _MEGABYTE = 2**20
-_MODEST_BYTES = range(_MEGABYTE, 1024 * _MEGABYTE)
+_MODEST_BYTES = 1024 * _MEGABYTE
 _FEW_FILES = 4
-# Less compressed input than this does not pay for starting a task.
-_MIN_TASK_BYTES = _MEGABYTE // 4
+# The compressed input that pays for a task of its own, if all its rows take costly work and if only some do.
+HEAVY_TASK_BYTES = _MEGABYTE // 2
+LIGHT_TASK_BYTES = 2 * _MEGABYTE
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -40,17 +41,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, key: str, task_bytes: int = HEAVY_TASK_BYTES) -> DataFrame:
     """Spread a modest table whose scan would leave most cores idle, ahead of costly work on each row.
 
     A Parquet row group is read by a single task. A table with enough of them is returned as it is,
     because a shuffle would only cost.
     """
-    if rows.isStreaming or planned_bytes(rows) not in _MODEST_BYTES:
+    if rows.isStreaming:
         return rows
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, size = rows.sparkSession, planned_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // task_bytes)
+    if tasks <= 2 or size > _MODEST_BYTES:
+        return rows
+    files = rows.inputFiles()
     if not 0 < len(files) < _FEW_FILES or not all(path.endswith(".parquet") for path in files):
         return rows
-    tasks = min(spark.sparkContext.defaultParallelism, planned_bytes(rows) // _MIN_TASK_BYTES)
-    busy = sum(count_row_groups(spark, path) for path in files)
-    return rows.repartition(tasks, key) if 2 * busy < tasks else rows
+    scanning = sum(count_row_groups(spark, path) for path in files)
+    return rows.repartition(tasks, key) if tasks > 2 * scanning else rows

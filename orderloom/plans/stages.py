@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from orderloom.operators.constraints import lookup_rules, only_when, readable_rule, text_rules, with_problems
 from orderloom.operators.joins import look_up
 from orderloom.operators.merge import last_per_key, rows_to_insert, upsert
-from orderloom.operators.parallelism import use_all_cores
+from orderloom.operators.parallelism import LIGHT_TASK_BYTES, use_all_cores
 from orderloom.plans.feed import clean_headers
 from orderloom.plans.id_source import IdSource
 from orderloom.plans.repeats import drop_repeats
@@ -55,7 +55,7 @@ def check_suppliers(headers: DataFrame) -> DataFrame:
 
 def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> tuple[IdSource, DataFrame]:
     """What every load starts from: its source of ids, and the headers after ``check_suppliers``, computed once."""
-    headers = check_suppliers(clean_headers(use_all_cores(feed, "src_seq"), *extra))
+    headers = check_suppliers(clean_headers(use_all_cores(feed, "src_seq", LIGHT_TASK_BYTES), *extra))
     return tuple(concurrently(stored.spark, lambda: IdSource(feed, stored), lambda: checkpoint(headers)))
 
 

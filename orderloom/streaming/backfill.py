@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.ids import MAX_ID
-from orderloom.operators.parallelism import use_all_cores
+from orderloom.operators.parallelism import LIGHT_TASK_BYTES, use_all_cores
 from orderloom.schema import FEED, Table
 from orderloom.session import concurrently, new_folder
 from orderloom.sources.files import Folder
@@ -41,7 +41,7 @@ def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, deliveries:
     pieces = cut_by_arrival(feed.select(*FEED.columns), deliveries)
     # Spark skips names that start with an underscore, so a piece appears only when it is renamed.
     folder = Folder(spark, f"{inbox}/backfill-{uuid.uuid4().hex}")
-    writers = (use_all_cores(piece, "src_seq").write for piece in pieces)
+    writers = (use_all_cores(piece, "src_seq", LIGHT_TASK_BYTES).write for piece in pieces)
     concurrently(spark, *(partial(writer.parquet, f"{folder.path}/_{index}") for index, writer in enumerate(writers)))
     for index in range(len(pieces)):
         folder.rename(f"_{index}", str(index))

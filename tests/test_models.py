@@ -96,7 +96,7 @@ def test_suppliers_with_equal_habits_share_a_segment(spark, count):
     assert values(segment_suppliers(orders), "segment") == [0] * count
 
 
-def test_planted_anomalies_rank_first_for_the_right_reason(spark):
+def test_planted_anomalies_rank_first_for_the_right_reason_ahead_of_credits_and_standing_orders(spark):
     rng, ids = random.Random(5), range(1, 301)
     prices = [rng.randint(90, 110) for _ in ids]
     tables = {
@@ -113,15 +113,21 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     tables[INVOICE][2]["invoice_date"] = date(2022, 12, 1)
     tables[ORDER][3]["order_description"] = "Yachts"
     tables[ORDER][4]["supplier_id"] = 404
+    tables[INVOICE_LINE][5]["invoice_amount"] = 9
+    tables[INVOICE_LINE][6]["invoice_amount"] = -9
+    for month in range(24):
+        tables[LINE][10 + month]["order_id"] = 11
+        tables[INVOICE][10 + month]["invoice_date"] = date(2022, 4, 1) + timedelta(30 * month)
     ranked = values(score_anomalies(ledger(spark, tables)), "anomaly_rank", "invoice_line_id", "main_reason")
 
     assert [rank for rank, _, _ in ranked] == list(ids)
-    assert {each: reason for _, each, reason in ranked[:5]} == {
+    assert {each: reason for _, each, reason in ranked[:6]} == {
         1: "amount",
         2: "overbilling",
         3: "timing",
         4: "goods",
         5: "supplier",
+        6: "underbilling",
     }
 
 
@@ -141,6 +147,13 @@ def test_ambiguous_dates_follow_each_suppliers_habit(spark):
     assert suggestions == [(src_seq, day.isoformat(), "supplier_habit") for src_seq, day in ambiguous]
 
 
+def test_foreign_digits_currency_signs_and_odd_spaces_are_read(spark):
+    # The spellings are made up for the test.
+    meant = {"１８８６０": "18860", "٤٠٢": "402", "€ 1,044.5o": "1044.50", "6\N{NO-BREAK SPACE}040": "6040"}
+    rows = feed(spark, *(header(f"PO{number}", order_total_amount=text) for number, text in enumerate(meant)))
+    assert dict(values(suggest_corrections(rows, ledger(spark, {})), "raw_text", "suggested_value")) == meant
+
+
 def test_other_rows_and_sending_times_decide_corrections(spark):
     # The mistyped values are made up for the test.
     rows = feed(

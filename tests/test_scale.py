@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,22 @@ def test_only_a_modest_single_file_is_spread_over_the_cores(spark, data_root, tm
     assert [use_all_cores(feed, "src_seq") is feed for feed in (tiny, modest, in_many_files)] == [True, False, True]
 
 
+def test_a_single_file_with_enough_row_groups_is_not_shuffled(spark, data_root, tmp_path):
+    rows = pq.read_table(table_path(str(data_root / "sf0.1"), FEED))
+    pq.write_table(rows, table_path(str(tmp_path), FEED), row_group_size=5000)
+    feed = read_table(spark, str(tmp_path), FEED)
+    assert use_all_cores(feed, "src_seq") is feed
+
+
+@pytest.mark.parametrize("name", ["export_order_invoice_summary", "duplicate_billing", "order_register"])
+def test_a_result_is_the_same_after_all_shuffle_output_is_lost(cluster, data_root, name):
+    result = all_queries()[name](cluster, str(data_root / "sf0.001"))
+    before = result.collect()
+    environment = cluster.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_the_period_reaches_the_scan(cluster, data_root):
     plan = final_plan(supplier_order_info(cluster, str(data_root / "sf0.001")))
     assert "GreaterThanOrEqual(order_date,2022-01-01), LessThanOrEqual(order_date,2022-08-31)" in plan
