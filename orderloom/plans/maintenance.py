@@ -53,8 +53,7 @@ def duplicate_suppliers(suppliers: DataFrame) -> DataFrame:
 def fold_duplicate_suppliers(warehouse: Warehouse) -> DataFrame:
     """Drop respelt suppliers and move their orders to the survivors, as one change; the new redirects."""
     with warehouse.change() as draft:
-        draft.append({SUPPLIER_REDIRECTS: duplicate_suppliers(draft.read(SUPPLIER))})
-        redirects = draft.read_beyond(warehouse.current, SUPPLIER_REDIRECTS)
+        [redirects] = draft.append_and_read({SUPPLIER_REDIRECTS: duplicate_suppliers(draft.read(SUPPLIER))})
         orders = draft.ledger.link("supplier_id").join_parents(draft.read(ORDER), redirects, "left")
         draft.replace(
             {

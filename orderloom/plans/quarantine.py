@@ -58,7 +58,8 @@ class _HeaderStages:
     """What the supplier and order stages leave for the line stage."""
 
     ids: IdSource
-    new_orders: DataFrame
+    inserted: DataFrame
+    written_orders: DataFrame
     refused: DataFrame
 
 
@@ -68,9 +69,9 @@ def _load_headers(draft: Draft, stored: Ledger, feed: DataFrame) -> _HeaderStage
     draft.replace({SUPPLIER: stages.merge_suppliers(stored.suppliers, good_rows(headers), ids)})
     orders = _settle(stages.check_orders(good_rows(headers), draft.read(SUPPLIER)))
     new_orders = checkpoint(ids.assign(stages.new_orders(good_rows(orders).drop("raw"), stored.orders), ORDER))
-    draft.append({ORDER: new_orders})
+    [written_orders] = draft.append_and_read({ORDER: new_orders})
     refused = _for_quarantine(headers, Stage.SUPPLIERS).union(_for_quarantine(orders, Stage.ORDERS))
-    return _HeaderStages(ids, new_orders, refused)
+    return _HeaderStages(ids, new_orders.select("src_seq"), written_orders, refused)
 
 
 def _look_up_stored(stored: Ledger, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,13 +86,12 @@ def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) ->
     Rows are checked before repeats are dropped, so a bad row never hides a later good one. With
     ``park_orphans``, the lines whose order is not loaded yet become the table of parked lines.
     """
-    before = draft.copy()
-    stored = before.ledger
+    stored = draft.ledger
     # New orders have no stored lines, so the search for those need not wait for the header stages.
     headers, (stored_parents, claimed) = concurrently(
         draft.spark, lambda: _load_headers(draft, stored, feed), lambda: _look_up_stored(stored, feed)
     )
-    parents = stored_parents.union(draft.read_beyond(before, ORDER).select(*stored_parents.columns))
+    parents = stored_parents.union(headers.written_orders.select(*stored_parents.columns))
     lines = _settle(stages.check_lines(clean_lines(feed, _raw_row()), parents))
     new_lines = checkpoint(drop_repeats(good_rows(lines).drop("raw"), claimed))
 
@@ -103,7 +103,7 @@ def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) ->
     additions[QUARANTINE] = headers.refused.union(_for_quarantine(lines, Stage.LINES))
     draft.append(additions)
     headers.ids.save(draft)
-    return headers.new_orders.select("src_seq").union(new_lines.select("src_seq"))
+    return headers.inserted.union(new_lines.select("src_seq"))
 
 
 def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

@@ -52,14 +52,10 @@ class Snapshot:
         shared = set(other.folders_of(table))
         return read_paths(self.spark, table, [folder for folder in self.folders_of(table) if folder not in shared])
 
-    def copy(self) -> Snapshot:
-        """The tables as they are now, whatever is written later."""
-        return Snapshot(self.spark, dict(self.folders), dict(self.marks))
-
     @property
     def ledger(self) -> Ledger:
-        """The five business tables as they are now."""
-        return Ledger(self.copy().read)
+        """The five business tables as they are now, whatever is written later."""
+        return Ledger(Snapshot(self.spark, dict(self.folders)).read)
 
     def fragmented_tables(self) -> list[Table]:
         """The undivided tables that lie in several folders, whichever job wrote them."""
@@ -89,6 +85,11 @@ class Draft(Snapshot):
         for table, folder in zip(additions, concurrently(self.spark, *writes)):
             self.folders[table.name] = [*self.folders_of(table), folder]
 
+    def append_and_read(self, additions: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Like ``append``, and return each addition as written, so that using it again does not compute it again."""
+        self.append(additions)
+        return [read_paths(self.spark, table, self.folders_of(table)[-1:]) for table in additions]
+
     def clear(self, tables: Iterable[Table]) -> None:
         """Make tables empty. DataFrames that were read from them stay valid."""
         self.folders.update({table.name: [] for table in tables})

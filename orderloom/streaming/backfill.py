@@ -19,6 +19,8 @@ from orderloom.sources.warehouse import Warehouse, scratch_warehouse
 from orderloom.streaming.runner import StreamJob, catch_up
 
 DELIVERIES = 3
+# Cleaning costs far more than reading, so delivered files are made to be shared among tasks.
+_ROWS_PER_GROUP = 100_000
 
 
 def cut_by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -31,6 +33,11 @@ def cut_by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
     return [*pieces, feed]
 
 
+def _deliver(piece: DataFrame, path: str) -> None:
+    writer = use_all_cores(piece, "src_seq", LIGHT_TASK_BYTES).write
+    writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
+
+
 def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> Warehouse:
     """Put a feed into ``inbox`` piece by piece, in order of arrival, and let the job catch up after each.
 
@@ -41,8 +48,7 @@ def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, deliveries:
     pieces = cut_by_arrival(feed.select(*FEED.columns), deliveries)
     # Spark skips names that start with an underscore, so a piece appears only when it is renamed.
     folder = Folder(spark, f"{inbox}/backfill-{uuid.uuid4().hex}")
-    writers = (use_all_cores(piece, "src_seq", LIGHT_TASK_BYTES).write for piece in pieces)
-    concurrently(spark, *(partial(writer.parquet, f"{folder.path}/_{index}") for index, writer in enumerate(writers)))
+    concurrently(spark, *(partial(_deliver, piece, f"{folder.path}/_{index}") for index, piece in enumerate(pieces)))
     for index in range(len(pieces)):
         folder.rename(f"_{index}", str(index))
         catch_up(job, Warehouse(spark, root), inbox)

@@ -103,7 +103,7 @@ def _billing_notices(feed: DataFrame) -> DataFrame:
 
 def _update_follow_ups(draft: Draft, notices: DataFrame) -> None:
     """Record the notices, and work out afresh just the invoices that they touch."""
-    draft.append({BILLING_NOTICES: notices})
+    [notices] = draft.append_and_read({BILLING_NOTICES: notices})
     history = mentioned_in(draft.read(BILLING_NOTICES), notices, "invoice_reference", row_id="src_seq")
     still_pending = (
         last_per_key(history, _BILLED_LINE, F.struct("sent_at", "src_seq"))
@@ -121,17 +121,19 @@ def _update_follow_ups(draft: Draft, notices: DataFrame) -> None:
 
 def _match_lines(draft: Draft, rows: DataFrame) -> None:
     """Match the batch's lines, and again the earlier lines of each order that it brings a header for."""
-    headers = clean_headers(rows, "sent_micros").select(*SEEN_HEADERS.columns)
-    lines = clean_lines(rows, "sent_micros").select(*SEEN_LINES.columns)
-    affected = lines.union(mentioned_in(draft.read(SEEN_LINES), headers, "order_ref", row_id="src_seq"))
-    known = headers.union(mentioned_in(draft.read(SEEN_HEADERS), lines, "order_ref", row_id="src_seq"))
+    earlier_headers, earlier_lines = draft.read(SEEN_HEADERS), draft.read(SEEN_LINES)
+    headers, lines = draft.append_and_read(
+        {SEEN_HEADERS: clean_headers(rows, "sent_micros"), SEEN_LINES: clean_lines(rows, "sent_micros")}
+    )
+    affected = lines.union(mentioned_in(earlier_lines, headers, "order_ref", row_id="src_seq"))
+    known = headers.union(mentioned_in(earlier_headers, lines, "order_ref", row_id="src_seq"))
     events = known.selectExpr("order_ref AS key", "sent_micros AS time", "struct(src_seq, sent_micros, name) AS event")
     microsecond = timedelta(microseconds=1)
     found = least_in_range(
         affected.toDF("id", "key", "time"), events, HEADER_LEAD // microsecond, HEADER_DELAY // microsecond
     )
     matches = found.where("event IS NOT NULL").select("id", "event.*").toDF(*HEADER_MATCHES.columns)
-    draft.append({SEEN_HEADERS: headers, SEEN_LINES: lines, HEADER_MATCHES: matches})
+    draft.append({HEADER_MATCHES: matches})
 
 
 def current_matches(tables: Snapshot) -> DataFrame:
