@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_QUERY_PACKAGES = ("analytics", "models", "plans", "quality", "reports", "steps", "streaming")
 _INCLUDE = re.compile(r"^-- include (\S+)$", re.MULTILINE)
 _queries: dict[str, Query] = {}
 
@@ -29,9 +30,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every named query of the library."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every named query on purchase orders."""
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE_FOLDER / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_queries.items()))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.parallelism import is_broadcast_by_planner, planned_bytes
@@ -107,6 +107,34 @@ def look_up(
     return join_to_one(rows, matches, natural_key, "left", row_id).fillna({"match_count": 0})
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of the rows in memory, which their compressed files do not tell."""
+    size = F.lit(16 * len(rows.columns)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "map", "struct")):
+            # A nested value takes at most eight times the room of its text.
+            size += 8 * F.zeroifnull(F.octet_length(F.col(name).cast("string"))).cast("long")
+    return F.zeroifnull(F.sum(size))
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within ``BROADCAST_LIMIT_BYTES``. It is measured unless its files are larger."""
+    if planned_bytes(stored) > BROADCAST_LIMIT_BYTES:
+        return False
+    return stored.agg(_total_bytes(stored)).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
+def join_to_stored(
+    many: DataFrame, stored: DataFrame, keys: str | Sequence[str], how: str = "inner", row_id: str | None = None
+) -> DataFrame:
+    """``join_to_one`` with a stored side, which is broadcast if it fits, so that ``many`` stays where it is."""
+    if fits_broadcast(stored):
+        return join_to_one(many, F.broadcast(stored), keys, how)
+    return join_to_one(many, stored, keys, how, row_id)
+
+
 def join_to_few(
     table: DataFrame, few: DataFrame, key: str, how: str = "inner", row_id: str | None = None
 ) -> DataFrame:

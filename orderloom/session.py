@@ -97,11 +97,36 @@ def write_out(rows: DataFrame) -> DataFrame:
     Loops need this. A checkpoint keeps its plan's size estimate and joins multiply estimates, so after
     a dozen self-joins the planner spends longer on that arithmetic than the cluster does on the data.
     """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    return _write_and_reopen(rows, new_folder(rows.sparkSession, "table"))
+
+
+def _write_and_reopen(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A job's intermediate tables, in a new folder of their own that is removed when the ``with`` block ends.
+
+    Whatever outlives the block must not read them any more.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def write(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Like ``write_out``, with any options for the Parquet writer."""
+        return _write_and_reopen(rows, f"{self._folder}/{uuid.uuid4().hex}", **options)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -26,15 +26,29 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._to_path(self.path)))
 
+    def create(self) -> None:
+        """Make the folder. Fails if it already holds anything."""
+        if self.names():
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._to_path(self.path))
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
+        with closing(self._file_system.create(self._child(name), False)) as stream:
+            stream.write(content)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._file_system.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        return self.read_bytes(name).decode()
 
     def write_text(self, name: str, content: str) -> None:
         """Create a small UTF-8 file. Fails if it exists."""
-        with closing(self._file_system.create(self._child(name), False)) as stream:
-            stream.write(content.encode())
+        self.write_bytes(name, content.encode())
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken."""
