@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
@@ -16,11 +16,11 @@ from typing import NamedTuple
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("script style title textarea noscript noframes iframe".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LAYOUT = frozenset("article aside body center div footer form header main nav td".split())
+_LAYOUT = frozenset("article aside body center div footer form header main nav section td".split())
 _BLOCKS = _HEADINGS | _LAYOUT
 _BLOCKS |= frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr html legend li menu
-    ol p pre section summary table tbody tfoot th thead tr ul""".split()
+    ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
 _NEVER_CONTENT = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
@@ -48,33 +48,39 @@ _DESCRIPTION = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Line(NamedTuple):
-    """A block's text, how much of it is links, and the number of the article that it lies in, if any."""
-
-    text: str = ""
-    link_chars: int = 0
-    links: int = 0
-    heading: str | None = None
-    article: int | None = None
-    in_main: bool = False
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element, with what it inherits from those around it and sums over those inside it.
 
+    ``kind`` is its tag and class. ``box`` is the nearest element, itself included, that is a part of the layout.
+    """
 
-@dataclass(eq=False, slots=True)
-class _Element:
     tag: str
-    parent: _Element | None
+    parent: Element | None = field(default=None, repr=False)
+    kind: tuple[str, str] = ("", "")
+    box: Element | None = field(default=None, repr=False)
     is_furniture: bool = False
     is_suspect: bool = False
-    is_main: bool = False
-    heading: str | None = None
+    in_main: bool = False
+    in_article: bool = False
     in_link: bool = False
-    article: int | None = None
+    heading: str | None = None
     holds_title: bool = False
     chars: int = 0
     blocks: int = 0
 
 
-def _open_element(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
+class Line(NamedTuple):
+    """A block's text, how much of it is links, its heading tag if any, and its box. A blank line has no box."""
+
+    text: str = ""
+    link_chars: int = 0
+    links: int = 0
+    heading: str | None = None
+    box: Element | None = None
+
+
+def _open_element(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     # A heading's id is usually made from its own words.
     names = [values.get("class", ""), values.get("role", ""), "" if tag in _HEADINGS else values.get("id", "")]
@@ -82,17 +88,20 @@ def _open_element(tag: str, attributes: str, parent: _Element, number: int) -> _
     is_hidden = (
         "hidden" in values or values.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    in_content = parent.article is not None or parent.is_main
+    in_content = parent.in_article or parent.in_main
     is_site_header = "header" in words and not in_content and words.isdisjoint({"article", "entry", "post", "story"})
-    return _Element(
+    # An article inside another is a comment on it.
+    is_comment = tag == "article" and parent.in_article
+    return Element(
         tag,
         parent,
+        kind=(tag, values.get("class", "")),
         is_furniture=is_hidden or tag in _NEVER_CONTENT or (tag == "header" and not in_content),
-        is_suspect=tag == "form" or is_site_header or not words.isdisjoint(_FURNITURE_WORDS),
-        is_main=parent.is_main or tag == "main" or values.get("role") == "main",
-        heading=tag if tag in _HEADINGS else parent.heading,
+        is_suspect=tag == "form" or is_site_header or is_comment or not words.isdisjoint(_FURNITURE_WORDS),
+        in_main=parent.in_main or tag == "main" or values.get("role") == "main",
+        in_article=parent.in_article or tag == "article",
         in_link=parent.in_link or (tag == "a" and "href" in values),
-        article=number if tag == "article" and parent.article is None else parent.article,
+        heading=tag if tag in _HEADINGS else parent.heading,
     )
 
 
@@ -112,8 +121,8 @@ class _Page:
     """A page's elements, and its events in order: text in an element, or None at the edge of a block."""
 
     def __init__(self, html: str):
-        self.elements = [_Element("", None)]
-        self.events: list[tuple[_Element, str | None]] = []
+        self.elements = [Element("", None)]
+        self.events: list[tuple[Element, str | None]] = []
         self._open, self._open_blocks = list(self.elements), list(self.elements)
         self._open_tags: Counter[str] = Counter()
         for text, is_end, tag, attributes in _tokens(html):
@@ -123,6 +132,7 @@ class _Page:
             if tag in _VOID or tag in ("", "html", "head", "body") or (is_end and not self._open_tags[tag]):
                 if tag in _BLOCKS:
                     self.events.append((self.elements[0], None))
+                    self._open[-1].blocks += 1
             elif is_end:
                 self._close(tag)
             else:
@@ -134,7 +144,7 @@ class _Page:
             self._close("a")
         while tag in _BLOCKS and self._open_blocks[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
             self._close(self._open_blocks[-1].tag)
-        element = _open_element(tag, attributes, self._open[-1], len(self.elements))
+        element = _open_element(tag, attributes, self._open[-1])
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -154,7 +164,7 @@ class _Page:
                 return
 
 
-def _mark_furniture(elements: list[_Element]) -> None:
+def _mark_furniture(elements: list[Element]) -> None:
     """Condemn the suspects, except those that wrap the page's title and most of its text, and all inside them."""
     for tag in ("main", "article", "h1"):
         if first := next((element for element in elements if element.tag == tag and not element.is_suspect), None):
@@ -169,20 +179,38 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.is_furniture |= element.parent.is_furniture or (element.is_suspect and not is_wrapper)
 
 
-def _line(parts: list[tuple[_Element, str]]) -> Line:
+def _mark_boxes(elements: list[Element]) -> None:
+    """Layout elements are boxes, except inside an article and where a run of like ones serves as paragraphs."""
+    root, *others = elements
+    counts, chars = Counter(), Counter()
+    for element in others:
+        if element.tag in _LAYOUT and element.blocks <= 1:
+            counts[element.parent, element.kind] += 1
+            chars[element.parent, element.kind] += element.chars
+    root.box = root
+    for element in others:
+        parent, like = element.parent, (element.parent, element.kind)
+        is_paragraph = element.blocks <= 1 and counts[like] > 1 and 2 * chars[like] > parent.chars
+        opens_content = (element.in_article, element.in_main) != (parent.in_article, parent.in_main)
+        is_box = not parent.in_article and (opens_content or (element.tag in _LAYOUT and not is_paragraph))
+        element.box = element if is_box else parent.box
+
+
+def _line(parts: list[tuple[Element, str]]) -> Line:
     links = [text.strip() for element, text in parts if element.in_link]
     element = max(parts, key=lambda part: len(part[1].strip()))[0]
     text = " ".join("".join(text for _, text in parts).split())
-    return Line(text, sum(map(len, links)), len(links), element.heading, element.article, element.is_main)
+    return Line(text, sum(map(len, links)), len(links), element.heading, element.box)
 
 
-def strip_markup(html: str) -> list[Line]:
+def strip_markup(html: str, blank_lines: int) -> list[Line]:
     """The page's lines in order, without scripts, styles and whatever its markup declares to be furniture.
 
-    Each edge of a layout element that groups several blocks leaves a blank line, unless it lies inside an article.
+    Each edge of a box leaves ``blank_lines``, however the source happens to be wrapped.
     """
     page = _Page(html)
     _mark_furniture(page.elements)
+    _mark_boxes(page.elements)
     lines, parts = [], []
     for element, text in page.events:
         if text is not None:
@@ -192,9 +220,8 @@ def strip_markup(html: str) -> list[Line]:
         if parts and (line := _line(parts)).text:
             lines.append(line)
         parts = []
-        groups_blocks = element.tag in _LAYOUT and element.blocks > 1 and not element.is_furniture
-        if groups_blocks and element.parent.article is None:
-            lines.append(Line())
+        if element.parent and element.box is element and not element.is_furniture and lines and lines[-1].text:
+            lines += [Line()] * blank_lines
     return lines
 
 

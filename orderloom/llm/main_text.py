@@ -8,19 +8,18 @@ begins and dives to nothing where it ends, and the text between those two points
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.llm.html_lines import Line, strip_markup
+from orderloom.llm.html_lines import Element, Line, strip_markup
 from orderloom.llm.tasks import map_texts
 
-# Between two groups of blocks lie two blank lines, one for each edge, and the sum has to dive there.
-WINDOW_LINES = 2
+WINDOW_LINES = 3
 SURGE_CHARS = 80
 
-_STRAY_SHARE = 0.4
+# Comments can outweigh an article, so the stretch under the page's title counts this many times.
+_TITLE_WEIGHT = 5
 
 
 def _is_links(line: Line) -> bool:
@@ -37,51 +36,67 @@ def _without_menus(lines: Sequence[Line]) -> list[Line]:
 def _lengths(lines: Sequence[Line]) -> list[int]:
     """What each line adds to the sum. If a page says where its content is, text elsewhere adds nothing."""
     lengths = [max(len(line.text) - line.link_chars, bool(line.text)) for line in lines]
-    if any(line.in_main for line in lines):
-        lengths = [length * line.in_main for length, line in zip(lengths, lines)]
-    in_articles = [length * (line.article is not None) for length, line in zip(lengths, lines)]
+    if any(in_main := [length and length * line.box.in_main for length, line in zip(lengths, lines)]):
+        lengths = in_main
+    in_articles = [length and length * line.box.in_article for length, line in zip(lengths, lines)]
     titles = [line for length, line in zip(lengths, lines) if length and line.heading == "h1"]
     # Teasers are articles too. They give themselves away by lacking both the title and most of the text.
-    are_teasers = titles and all(title.article is None for title in titles) and 2 * sum(in_articles) < sum(lengths)
+    are_teasers = titles and not any(title.box.in_article for title in titles) and 2 * sum(in_articles) < sum(lengths)
     return in_articles if any(in_articles) and not are_teasers else lengths
 
 
-def _surges(lengths: Sequence[int], window_lines: int, surge_chars: int) -> Iterator[range]:
-    """The lines from each surge to the next dive. On a page of little text, the highest sum counts as a surge."""
-    sums = [sum(lengths[at : at + window_lines]) for at in range(len(lengths) + 1)]
-    threshold, foot, has_surged = max(min(surge_chars, max(sums)), 1), 0, False
+def _stretches(sums: Sequence[int], lengths: Sequence[int]) -> Iterator[range]:
+    """The lines from each rise of the window sum to its next dive."""
+    start = None
     for at, total in enumerate(sums):
-        has_surged |= total >= threshold
-        if total == 0:
-            if has_surged:
-                yield range(foot, at)
-            foot, has_surged = at + 1, False
+        if start is None and total and lengths[at]:
+            start = at
+        elif start is not None and not total:
+            yield range(start, at)
+            start = None
 
 
-def _without_strays(body: range, lines: Sequence[Line], lengths: Sequence[int]) -> list[int]:
-    """The body's full lines, less any light run at either end that a blank line sets off, such as a footer."""
-    runs = [list(run) for is_full, run in groupby(body, lambda at: lengths[at] > 0) if is_full]
-    totals = [sum(lengths[at] for at in run) for run in runs]
-    least = _STRAY_SHARE * max(totals, default=0)
-    solid = [n for n, run in enumerate(runs) if totals[n] >= least or any(lines[at].heading == "h1" for at in run)]
-    return [at for run in runs[solid[0] : solid[-1] + 1] for at in run] if solid else []
+def _continues(box: Element, core: Element, title: Element | None) -> bool:
+    """Whether text in ``box`` carries on that in ``core``, as after a picture or in a further section."""
+    around, around_core = (element.parent and element.parent.box for element in (box, core))
+    is_under_title = title is not None and around_core is title
+    if around is around_core and box.kind == core.kind and not box.in_article:
+        return box is core or is_under_title or box.tag == "section" or bool(box.kind[1])
+    return box is core or (around is core and box.tag == "section") or (is_under_title and box is title)
 
 
 def main_text(html: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
-    """One page's article, a line per block."""
-    lines = _without_menus(strip_markup(html))
-    lengths = _lengths(lines)
-
-    def weight(stretch: Sequence[int]) -> int:
-        return sum(lengths[at] for at in stretch) * (3 if any(lines[at].heading == "h1" for at in stretch) else 1)
-
-    body = max(_surges(lengths, window_lines, surge_chars), key=weight, default=range(0))
-    return "\n".join(lines[at].text for at in _without_strays(body, lines, lengths))
+    """One page's article, a line per block.
 
-
-def extract_main_text(
-    pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS
-) -> DataFrame:
+    Of the stretches in which the sum surges to ``surge_chars``, or to the page's highest, the heaviest is the core.
+    The text runs from the rise of the first stretch that belongs with it to the dive of the last.
+    """
+    lines = _without_menus(strip_markup(html, blank_lines=window_lines))
+    lengths = _lengths(lines)
+    sums = [sum(lengths[at : at + window_lines]) for at in range(len(lengths) + 1)]
+    if not (stretches := list(_stretches(sums, lengths))):
+        return ""
+    threshold = min(surge_chars, max(sums))
+    surging = [n for n, stretch in enumerate(stretches) if any(sums[at] >= threshold for at in stretch)]
+    has_title = [any(lines[at].heading == "h1" for at in stretch) for stretch in stretches]
+    prose = [sum(lengths[at] for at in stretch if not lines[at].heading) for stretch in stretches]
+
+    def follows_title(n: int) -> bool:
+        return n > 0 and has_title[n - 1] and prose[n - 1] < surge_chars and not lines[stretches[n].start].heading
+
+    core = max(surging, key=lambda n: prose[n] * (_TITLE_WEIGHT if has_title[n] else 2 if follows_title(n) else 1))
+    boxes = [lines[stretch.start].box for stretch in stretches]
+    title = next((boxes[n] for n in reversed(range(core + 1)) if has_title[n]), None)
+    parts = [n for n, box in enumerate(boxes) if _continues(box, boxes[core], title)]
+    body = range(stretches[parts[0] - follows_title(parts[0])].start, stretches[parts[-1]].stop)
+    kept = [lines[at] for at in body if lengths[at] and (lines[at].box is boxes[core] or not _is_links(lines[at]))]
+    # A subheading at the very end introduced something that has been left out.
+    while len(kept) > 1 and kept[-1].heading not in (None, "h1"):
+        kept.pop()
+    return "\n".join(line.text for line in kept)
+
+
+def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
     """Add or replace ``text``: the article in each whole ``html``, without menus, adverts, comments and the like.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
