@@ -29,6 +29,10 @@ def _words() -> Column:
     return F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
 
 
+def _window_hash(words: str) -> Column:
+    return F.xxhash64(words)
+
+
 def _identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
@@ -46,7 +50,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         .where("size(gram) > 0")
         .groupBy("gram")
         .agg(F.collect_set("item").alias("items"))
-        .withColumn("hash", F.xxhash64("gram"))
+        .withColumn("hash", _window_hash("gram"))
     )
 
 
@@ -63,7 +67,7 @@ def _verified_hits(docs: DataFrame, windows: DataFrame, scratch: Scratch) -> Dat
         places.withColumn("length", F.explode(F.col("lengths").cast("array<int>")))
         .where("start + length <= size(words)")
         .selectExpr(*_DOCUMENT, "start", "slice(words, start + 1, length) AS seen")
-        .withColumn("hash", F.xxhash64("seen"))
+        .withColumn("hash", _window_hash("seen"))
         .join(_broadcast_if_it_fits(hashes), "hash", "left_semi")
         .transform(join_to_stored, windows.selectExpr("hash", "gram AS seen", "items"), ["hash", "seen"])
     )

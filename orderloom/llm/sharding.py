@@ -36,14 +36,15 @@ class _Run(NamedTuple):
     rows: int
 
 
-def _position(*columns: Column | str) -> Column:
+def ring_position(*columns: Column | str) -> Column:
+    """Where these values lie on the ring."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 2)
 
 
-def _ring(spark: SparkSession, shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
+def ring_points(spark: SparkSession, shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     """The position and shard of each point, clockwise. A shard's points do not depend on the other shards."""
     nodes = spark.range(shards * virtual_nodes).selectExpr(f"id DIV {virtual_nodes} AS shard", "id")
-    points = nodes.select(_position("shard", F.col("id") % virtual_nodes), "shard")
+    points = nodes.select(ring_position("shard", F.col("id") % virtual_nodes), "shard")
     return sorted(map(tuple, points.collect()))
 
 
@@ -116,8 +117,8 @@ def assign_shards(
     """
     if shards < 1 or slack < 0 or not 0 < shards * virtual_nodes <= MAX_RING_POINTS:
         raise ValueError(f"A ring needs from 1 to {MAX_RING_POINTS} points, and slack cannot be negative")
-    ring = _ring(rows.sparkSession, shards, virtual_nodes)
-    placed = rows.select(F.struct("*").alias("row"), _position(key).alias("position"))
+    ring = ring_points(rows.sparkSession, shards, virtual_nodes)
+    placed = rows.select(F.struct("*").alias("row"), ring_position(key).alias("position"))
     placed = placed.withColumn("content", F.xxhash64(F.col("row").cast("string")))
     ranked = look_back(placed, order=["position", "content"], rank=count_before())
 

@@ -108,7 +108,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _library_encoder(definition: str, is_byte_level: bool) -> Callable[[pa.Array], pa.ListArray]:
+def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ids. It goes word by word if the tokenizer's definition allows that."""
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -119,7 +120,7 @@ def _library_encoder(definition: str, is_byte_level: bool) -> Callable[[pa.Array
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return flat_ids([encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-    if not is_byte_level:
+    if not _is_plain_byte_level(json.loads(definition)):
         return lambda texts: as_lists(*encode(texts.to_pylist()))
 
     token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
@@ -143,7 +144,7 @@ class LibraryTokenizer:
     def __init__(self, spark: SparkSession, path: str):
         definition = read_vocabulary(spark, path)
         self.vocabulary_size = Tokenizer.from_str(definition).get_vocab_size()
-        self._encoder = PerWorker(spark, _library_encoder, definition, _is_plain_byte_level(json.loads(definition)))
+        self._encoder = PerWorker(spark, library_encoder, definition)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``token_ids``, the ids of each whole ``text``. Null and empty texts have none.
