@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.tasks import PerWorker, flat_lists, map_texts
+from orderloom.llm.tasks import PerWorker, flat_lists, map_texts, stream_texts
 from orderloom.llm.tokenizing import WordMemo, read_vocabulary
 from orderloom.llm.transducer import Transducer
 from orderloom.llm.utf8 import Utf8Stream
@@ -90,7 +90,7 @@ class BytePairEncoding:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, the ids of each whole ``text``, in time linear in its length. Null has no ids."""
         codec = self._codec
-        return docs.withColumn("token_ids", map_texts(lambda texts: codec.get().encode(texts), "array<int>"))
+        return docs.withColumn("token_ids", stream_texts(lambda texts: codec.get().encode(texts), "array<int>"))
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """Add the ``text`` that ``token_ids`` spell. Null spells nothing; unknown ids and broken UTF-8 give U+FFFD."""

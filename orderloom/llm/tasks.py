@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
-from typing import Any
+from typing import Any, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,10 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def _valid_text(column: str) -> Column:
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, column: str = "text") -> Column:
     """Apply ``compute`` to a text column, a slice of whole texts at a time.
 
@@ -81,5 +85,13 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, column:
     def on_slices(texts):
         return pa.concat_arrays([compute(part) for part in _slices(texts)])
 
-    text = F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-    return F.arrow_udf(on_slices, return_type)(text)
+    return F.arrow_udf(on_slices, return_type)(_valid_text(column))
+
+
+def stream_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, column: str = "text") -> Column:
+    """As ``map_texts``, for results that outweigh their texts: each slice's result leaves the worker at once."""
+
+    def slice_by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(part) for texts in batches for part in _slices(texts))
+
+    return F.arrow_udf(slice_by_slice, return_type)(_valid_text(column))

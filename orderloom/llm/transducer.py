@@ -11,6 +11,7 @@ are emitted, so a state holds only the lookahead, whose length the vocabulary bo
 
 from __future__ import annotations
 
+import marshal
 import math
 from collections.abc import Mapping
 from itertools import pairwise
@@ -29,7 +30,7 @@ class Transducer:
     The built part is forgotten when it reaches ``max_transitions``. That bounds memory and changes no output.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 200_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 250_000):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
@@ -39,7 +40,9 @@ class Transducer:
         # States are numbered in steps of 256, so that a state plus a byte is the key of a transition.
         self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
         self._states: dict[tuple[int, ...], int] = {}
-        self._readings: list[tuple[Reading, ...]] = []
+        self._final_outputs: list[tuple[int, ...]] = []
+        # Readings are needed only to build transitions, and take a tenth of the room when serialised.
+        self._readings: list[bytes] = []
         self._forget()
 
     def encode(self, piece: bytes) -> list[int]:
@@ -52,7 +55,7 @@ class Transducer:
         for byte in piece:
             state, emitted = built(state + byte) or self._build(state, byte)
             ids += emitted
-        ids += self._readings[state >> 8][-1][0]
+        ids += self._final_outputs[state >> 8]
         return ids
 
     @property
@@ -61,7 +64,7 @@ class Transducer:
         return max(sum(len(self._tokens[token]) for token in held) for held in self._states)
 
     def _forget(self) -> None:
-        for table in (self._may_follow, self._transitions, self._states, self._readings):
+        for table in (self._may_follow, self._transitions, self._states, self._final_outputs, self._readings):
             table.clear()
         self._state_of((((), b""),))
 
@@ -69,11 +72,12 @@ class Transducer:
         """The last reading is the one that ends here. It spells the lookahead, and so identifies the state."""
         state = self._states.setdefault(readings[-1][0], len(self._readings) << 8)
         if len(self._states) > len(self._readings):
-            self._readings.append(readings)
+            self._final_outputs.append(readings[-1][0])
+            self._readings.append(marshal.dumps(readings))
         return state
 
     def _build(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        readings = self._readings[state >> 8]
+        readings = marshal.loads(self._readings[state >> 8])
         if len(self._transitions) >= self._max_transitions:
             self._forget()
             state = self._state_of(readings)
