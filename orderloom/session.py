@@ -39,6 +39,8 @@ RECOMMENDED_SETTINGS = {
     # Recording a Python call site for every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Names the folder of the job that a thread is running. Threads that it starts through Spark inherit it.
+_JOB_FOLDER = "orderloom.jobFolder"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -82,7 +84,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_JOB_FOLDER) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -113,18 +116,31 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self.folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def write(self, rows: DataFrame, **options: str) -> DataFrame:
         """Like ``write_out``, with any options for the Parquet writer."""
-        return _write_and_reopen(rows, f"{self._folder}/{uuid.uuid4().hex}", **options)
+        return _write_and_reopen(rows, f"{self.folder}/{uuid.uuid4().hex}", **options)
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove all that ``write_out`` and ``new_folder`` give to a block, once it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_JOB_FOLDER)
+    with Scratch(spark) as scratch:
+        context.setLocalProperty(_JOB_FOLDER, scratch.folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_JOB_FOLDER, outer)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
