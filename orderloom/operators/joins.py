@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.parallelism import is_broadcast_by_planner, planned_bytes
+from orderloom.operators.pruning import MAX_RANGES, in_ranges, key_ranges
 from orderloom.operators.skew import SALT, HotKeys, find_hot_keys
 from orderloom.session import checkpoint, write_out
 
@@ -54,11 +55,17 @@ class Link:
 
 
 def join_to_one(
-    many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner", row_id: str | None = None
+    many: DataFrame,
+    one: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a side with at most one row per key. Null keys match each other.
 
-    Give ``row_id`` only if ``many`` is cheap to read again, because it is sampled for hot keys.
+    Give ``row_id`` only if ``many`` is cheap to read again, because it is sampled for hot keys. If it
+    is not, ``like`` can give stored rows with the same keys to sample in its place.
 
     Adaptive execution splits a key only if both inputs come straight from a shuffle and no later step
     leans on the join's partitioning. With ``=`` that fails as soon as an aggregation on the same key
@@ -66,7 +73,8 @@ def join_to_one(
     join always gets its own shuffles and can always be split.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if row_id and not is_broadcast_by_planner(one) and (hot := find_hot_keys(many, keys, row_id)):
+    sampled = many if like is None else like
+    if row_id and not is_broadcast_by_planner(one) and (hot := find_hot_keys(sampled, keys, row_id)):
         return join_to_one(hot.scatter(many), hot.replicate(one), [*keys, SALT], how).drop(SALT)
     renamed = {key: f"_one_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
@@ -94,7 +102,12 @@ def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str, row_id: s
 
 
 def look_up(
-    rows: DataFrame, parents: DataFrame, natural_key: str, id_column: str, row_id: str | None = None
+    rows: DataFrame,
+    parents: DataFrame,
+    natural_key: str,
+    id_column: str,
+    row_id: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Resolve a natural key to the parent's id.
 
@@ -104,7 +117,7 @@ def look_up(
     matches = parents.groupBy(natural_key).agg(
         F.expr(f"if(count(*) = 1, min({id_column}), NULL) AS {id_column}"), F.expr("count(*) AS match_count")
     )
-    return join_to_one(rows, matches, natural_key, "left", row_id).fillna({"match_count": 0})
+    return join_to_one(rows, matches, natural_key, "left", row_id, like).fillna({"match_count": 0})
 
 
 def _total_bytes(rows: DataFrame) -> Column:
@@ -136,26 +149,36 @@ def join_to_stored(
 
 
 def join_to_few(
-    table: DataFrame, few: DataFrame, key: str, how: str = "inner", row_id: str | None = None
+    table: DataFrame,
+    few: DataFrame,
+    key: str,
+    how: str = "inner",
+    row_id: str | None = None,
+    few_row_id: str | None = None,
 ) -> DataFrame:
     """Join a stored table to flat rows that are usually, but not always, few. ``how`` is ``inner`` or ``left_semi``.
 
+    The rows are those of ``join_to_one`` at every size, so null keys match each other. Give ``row_id`` if the
+    table repeats keys, or, for an inner join, ``few_row_id`` if the other side does.
+
     Spark sizes a filtered or joined result by its inputs, and would shuffle the whole table before it
     finds out that a handful of rows are left. So for a large table, ``few`` is computed and measured
-    first. Its range of keys prunes the scan, and it is broadcast if it fits the limit.
+    first. Its keys prune the scan, and it is broadcast if it fits the limit.
     """
     if is_small(table):
         return join_to_one(table, few, key, how)
 
     if few.inputFiles():
         few = checkpoint(few)
-    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in few.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(16 * len(few.columns)))
-    size, lowest, highest = few.agg(F.zeroifnull(F.sum(row_bytes)), F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(lowest, highest))
-    if size <= BROADCAST_LIMIT_BYTES:
-        return join_to_one(in_range, F.broadcast(few), key, how)
-    return join_to_one(in_range, few, key, how, row_id)
+    size, has_null = few.agg(_total_bytes(few), F.count_if(F.isnull(key)) > 0).first()
+    fits = size <= BROADCAST_LIMIT_BYTES
+    could_match = in_ranges(key, key_ranges(few, key, MAX_RANGES if fits else 1)) | (F.isnull(key) & F.lit(has_null))
+    table = table.where(could_match)
+    if fits:
+        return join_to_one(table, F.broadcast(few), key, how)
+    if few_row_id:
+        return join_to_one(few, table, key, how, few_row_id).select(*table.columns, *few.drop(key).columns)
+    return join_to_one(table, few, key, how, row_id)
 
 
 def mentioned_in(table: DataFrame, batch: DataFrame, key: str, row_id: str | None = None) -> DataFrame:

@@ -33,12 +33,16 @@ def claims(lines: DataFrame) -> DataFrame:
     return both.withColumn("invoice_reference", F.expr("if(is_own, invoice_reference, NULL)"))
 
 
-def orders_mentioned(orders: DataFrame, feed: DataFrame) -> DataFrame:
-    """The id and reference of the orders that the feed has lines for, computed once."""
-    references = feed.where(IS_LINE).select(parent_ref("order_ref").alias("order_ref"))
+def orders_referred_to(orders: DataFrame, references: DataFrame) -> DataFrame:
+    """The id and reference of the orders whose ``order_ref`` is among the given ones, computed once."""
     return checkpoint(mentioned_in(orders.select("order_id", "order_ref"), references, "order_ref", row_id="order_id"))
 
 
+def orders_mentioned(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """As ``orders_referred_to``, for the orders that a feed has lines for."""
+    return orders_referred_to(orders, feed.where(IS_LINE).select(parent_ref("order_ref").alias("order_ref")))
+
+
 def lines_of(ledger: Ledger, orders: DataFrame) -> DataFrame:
     """The id and identity of the given orders' stored lines, computed once."""
     lines = join_to_few(ledger.lines, orders, "order_id", row_id="order_line_id")
@@ -48,8 +52,8 @@ def lines_of(ledger: Ledger, orders: DataFrame) -> DataFrame:
 def invoices_of(ledger: Ledger, stored_lines: DataFrame) -> DataFrame:
     """The stored lines, once for each invoice that bills them, with that invoice's columns."""
     links = ledger.invoice_lines.select("invoice_line_id", "order_line_id", "invoice_id")
-    billed = join_to_few(links, stored_lines, "order_line_id", row_id="invoice_line_id").drop("invoice_line_id")
-    return join_to_few(ledger.invoices, billed, "invoice_id")
+    billed = join_to_few(links, stored_lines, "order_line_id", row_id="invoice_line_id")
+    return join_to_few(ledger.invoices, billed, "invoice_id", few_row_id="invoice_line_id").drop("invoice_line_id")
 
 
 def stored_claims(ledger: Ledger, orders: DataFrame) -> DataFrame:

@@ -81,11 +81,12 @@ def ranked_order_details(ledger: Ledger, rank: int = 2) -> DataFrame:
     them. A tie between very many orders falls back to shuffle joins.
     """
     shown = ["order_ref", "order_date", "name", "order_total_amount", "status"]
-    orders = join_to_few(ledger.suppliers, orders_at_rank(ledger.orders, rank), "supplier_id")
+    orders = join_to_few(ledger.suppliers, orders_at_rank(ledger.orders, rank), "supplier_id", few_row_id="order_id")
     line_ids = ledger.lines.select("order_line_id", "order_id")
     lines = checkpoint(join_to_few(line_ids, orders.select("order_id", *shown), "order_id", row_id="order_line_id"))
     billed = join_to_few(ledger.invoice_lines, lines, "order_line_id", row_id="invoice_line_id")
-    invoiced = join_to_few(ledger.invoices, billed.select("invoice_id", *shown), "invoice_id")
+    billed = billed.select("invoice_line_id", "invoice_id", *shown)
+    invoiced = join_to_few(ledger.invoices, billed, "invoice_id", few_row_id="invoice_line_id")
     listed = sorted_list(union_all([invoiced, lines.select(*shown)]), shown, "invoice_reference", "invoice_references")
     return listed.select(order_number("order_ref").alias("order_number"), *_order_details())
 
