@@ -1,11 +1,11 @@
 """Reading dates from feed text that mixes many formats.
 
-Trying ``to_date`` with a dozen patterns costs an exception for each miss. Here a format is ruled out by
-looking its day and month up in a list, and only a plausible reading is cast.
+Trying ``to_date`` with a dozen patterns costs an exception for each miss. Here the formats become one regular
+expression that matches real dates only and rewrites them to a single spelling. That is also compact enough
+to stay inside whole-stage code generation.
 """
 
 import re
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -32,58 +32,78 @@ DAY_FIRST_FORMATS = ("d-M-yyyy", "d-M-yy", "ddMMyyyy")
 _USUAL_FORMAT = "d-MMM-yyyy"
 _FIELD = re.compile("y+|M+|d+")
 _MONTHS = "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split()
-
-
-def _read_field(field: str, piece: str) -> tuple[str, str]:
-    """SQL for whether upper-case text fits a pattern field, and for its value as it stands in an ISO date."""
-    if field == "yyyy":
-        return f"length({piece}) = 4 AND {piece} <> '0000'", piece
-    if field == "yy":
-        return f"length({piece}) = 2", f"'20' || {piece}"
-    if field in ("MMM", "MMMM"):
-        names = ",".join(name[:3] if field == "MMM" else name for name in _MONTHS)
-        month = f"find_in_set({piece}, '{names}')"
-        return f"{month} > 0", f"string({month})"
-    numbers = range(1, 13 if field[0] == "M" else 32)
-    spellings = ",".join([*(f"{number:02}" for number in numbers), *map(str, numbers[:9])])
-    return f"find_in_set({piece}, '{spellings}') > 0", piece
-
-
-def _read_pieces(date_format: str, layout: str, pieces: Sequence[str]) -> str:
-    """SQL for the date that three pieces of text spell in this format, provided that ``layout`` holds."""
-    read = {field[0]: _read_field(field, piece) for field, piece in zip(_FIELD.findall(date_format), pieces)}
-    fits = " AND ".join([layout, *(read[letter][0] for letter in "yMd")])
-    iso_text = f"concat_ws('-', {', '.join(read[letter][1] for letter in 'yMd')})"
-    return f"if({fits}, try_cast({iso_text} AS DATE), NULL)"
-
-
-def _read_format(date_format: str) -> str:
-    """SQL for the date that the array ``pieces`` spells in this format, or null."""
-    if "-" in date_format:
-        return _read_pieces(date_format, "size(pieces) = 3", [f"get(pieces, {index})" for index in range(3)])
-    pieces = [f"substr(pieces[0], {field.start() + 1}, {len(field[0])})" for field in _FIELD.finditer(date_format)]
-    return _read_pieces(date_format, f"size(pieces) = 1 AND length(pieces[0]) = {len(date_format)}", pieces)
+_SEPARATOR = "[^0-9A-Z]++"
+# Two-digit years lie in this century. It is put in front of every text, where their formats pick it up.
+_CENTURY = "20"
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = {"yyyy": f"(?:..(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)", "yy": _MULTIPLE_OF_FOUR}
+
+
+def _months_pattern(field: str, months: Sequence[int]) -> str:
+    if len(field) > 2:
+        return "|".join(_MONTHS[month - 1][: 3 if field == "MMM" else None] for month in months)
+    return "|".join(f"0?{month}" if field == "M" and month < 10 else f"{month:02}" for month in months)
+
+
+def _capture(field: str) -> str:
+    """A pattern for any value of a field, with one group. That of a month's name holds its first three letters."""
+    if len(field) > 2 and field[0] == "M":
+        return f"(?=(?:{_months_pattern(field, range(1, 13))})(?![A-Z]))(...)[A-Z]*+"
+    single = "0?[1-9]" if len(field) == 1 else "0[1-9]"
+    year = "(?!0000)[0-9]{4}" if field == "yyyy" else "[0-9]{2}"
+    return "(" + {"y": year, "M": f"1[0-2]|{single}", "d": f"[12][0-9]|3[01]|{single}"}[field[0]] + ")"
+
+
+def _format_pattern(date_format: str) -> str:
+    """A pattern for the century and then a real date in this format, with a group per field."""
+    fields = {field[0]: field for field in _FIELD.findall(date_format)}
+
+    def spell(**patterns: str) -> str:
+        parts = date_format.split("-")
+        return _SEPARATOR.join(_FIELD.sub(lambda field: f"(?:{patterns[field[0][0]]})", part) for part in parts)
+
+    year, february = f"[0-9]{{{len(fields['y'])}}}", _months_pattern(fields["M"], [2])
+    impossible = (
+        spell(y=year, M=_months_pattern(fields["M"], [4, 6, 9, 11]), d="31"),
+        spell(y=year, M=february, d="3[01]"),
+        spell(y=f"(?!{_LEAP_YEAR[fields['y']]}){year}", M=february, d="29"),
+    )
+    century = f"({_CENTURY})" if fields["y"] == "yy" else _CENTURY
+    captured = spell(**{letter: _capture(field) for letter, field in fields.items()})
+    return rf"{century} *+(?!(?:{'|'.join(impossible)}) *+\z){captured} *+\z"
+
+
+def _rewrite(formats: Sequence[str]) -> tuple[str, str]:
+    """A pattern for the first of these formats that fits, and the replacement that spells its year, month and day."""
+    letters = []
+    for date_format in formats:
+        fields = _FIELD.findall(date_format)
+        letters += ["y"] * ("yy" in fields) + [field[0] for field in fields]
+    # The groups of the other formats are empty, so all of them can be written side by side.
+    parts = ("".join(f"${group}" for group, found in enumerate(letters, 1) if found == letter) for letter in "yMd")
+    return rf"(?is)\A(?:{'|'.join(map(_format_pattern, formats))})", "-".join(parts)
 
 
 def _read_usual_spelling(text: str) -> str:
     """SQL for the date in text exactly like ``14-MAR-2023``, which no other format can claim, or null."""
-    layout = f"octet_length({text}) = 11 AND substr({text}, 3, 1) = '-' AND substr({text}, 7, 1) = '-'"
-    return _read_pieces(_USUAL_FORMAT, layout, [f"substr({text}, {span})" for span in ("1, 2", "4, 3", "8, 4")])
+    day, name, year = (f"substr({text}, {span})" for span in ("1, 2", "4, 3", "8, 4"))
+    month = f"find_in_set({name}, '{','.join(month[:3] for month in _MONTHS)}')"
+    is_usual = rf"{text} RLIKE r'\A[0-9]{{2}}-[A-Z]{{3}}-(?!0000)[0-9]{{4}}\z'"
+    return f"if({is_usual}, try_cast(concat_ws('-', {year}, string({month}), {day}) AS DATE), NULL)"
 
 
 def _read_text(text: str, formats: Sequence[str]) -> str:
-    """SQL for the first reading of ``text``. Only unusual spellings take a regular expression."""
-    hyphenated = f"replace(replace({text}, '/', '-'), '.', '-')"
-    is_numeric = f"translate({hyphenated}, '{string.digits}', '') IN ('', '--')"
-    # Spark's upper() would turn some other letters into ASCII ones, and takes seconds to load on each executor.
-    capitals = f"translate(trim({text}), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
-    unified = f"if({is_numeric}, {hyphenated}, regexp_replace({capitals}, '[^0-9A-Z]+', '-'))"
-    readings = ", ".join(map(_read_format, formats))
-    # Passing the pieces through a lambda splits the text once, however many formats look at it.
-    reading = f"transform(array(split({unified}, '-')), pieces -> coalesce({readings}))[0]"
-    if _USUAL_FORMAT in formats:
-        reading = f"coalesce({_read_usual_spelling(text)}, {reading})"
-    return f"if({text} <> '', {reading}, NULL)"
+    """SQL for the first reading of ``text``. No text fits both a format with a month's name and one without."""
+    prefixed = f"concat('{_CENTURY}', {text})"
+    readings = [_read_usual_spelling(text)] if _USUAL_FORMAT in formats else []
+    if numeric := [each for each in formats if "MMM" not in each]:
+        pattern, spelling = _rewrite(numeric)
+        readings.append(f"try_cast(regexp_replace({prefixed}, r'{pattern}?.*', '{spelling}') AS DATE)")
+    if named := [each for each in formats if "MMM" in each]:
+        pattern, spelling = _rewrite(named)
+        parsed = f"date(to_timestamp_ntz(regexp_replace({prefixed}, r'{pattern}.*', '{spelling}'), 'yyyy-MMM-d'))"
+        readings.append(f"if({prefixed} RLIKE r'{pattern}', {parsed}, NULL)")
+    return f"coalesce({', '.join(readings)})"
 
 
 def normalize_date(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:

@@ -1,7 +1,9 @@
 """Cleaning and display rules on hand-picked values. The corrupted texts are made up for the tests."""
 
+from calendar import month_name, monthrange
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -76,6 +78,21 @@ def test_unreadable_dates_are_null(spark):
     assert results(spark, dates.normalize_date("x"), cases) == cases
 
 
+def test_every_day_is_read_only_if_the_calendar_has_it(spark):
+    def real(year, month, day):
+        return date(year, month, day) if 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1] else None
+
+    cases = {}
+    for year, month, day in product((400, 1011, 1900, 2000, 2023, 2024), range(1, 13), (1, 12, 28, 29, 30, 31, 32)):
+        name, found = month_name[month], real(year, month, day)
+        for text in (f"{year:04}/{month}/{day}", f"{day} {name} {year:04}", f"{day:02}-{name[:3].upper()}-{year:04}"):
+            cases[text] = found
+        cases[f"{day}.{name[:3]}.{year % 100:02}"] = real(2000 + year % 100, month, day)
+        first, second, as_year = *divmod(year, 100), 100 * month + day
+        cases[f"{year:04}{as_year:04}"] = found or real(as_year, first, second) or real(as_year, second, first)
+    assert results(spark, dates.normalize_date("x"), cases) == cases
+
+
 def test_the_formats_can_be_chosen(spark):
     cases = {"03-06-2022": date(2022, 6, 3), "2022-03-06": None}
     assert results(spark, dates.normalize_date("x", dates.DAY_FIRST_FORMATS), cases) == cases
