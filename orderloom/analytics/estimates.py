@@ -84,14 +84,17 @@ def estimate_invoice_quantiles(ledger: Ledger) -> DataFrame:
 def find_heavy_keys(feed: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The suppliers, orders and descriptions estimated to be on at least ``share`` of a feed's rows.
 
-    With the default, every key on 1% of the rows is reported and none on less than 0.5%.
+    With the default, every key on 1% of the rows is reported and none on less than 0.5%. A share too
+    small for the sketch to tell apart is an error.
     """
+    if share < 2 / _TRACKED_KEYS:
+        raise ValueError(f"share must be at least 2/{_TRACKED_KEYS}")
     keys = {
         "supplier": trimmed("supplier_name"),
         "order": parent_ref("order_ref"),
         "description": empty_to_null("order_description"),
     }
-    most = min(int(2 / share), _TRACKED_KEYS)
+    most = int(2 / share)
     keyed = feed.select(*(key.alias(kind) for kind, key in keys.items())).unpivot([], list(keys), "key_kind", "key")
     return (
         _with_merge_group(keyed)

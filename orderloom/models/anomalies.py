@@ -2,16 +2,16 @@
 
 Each aspect is scored on the scale of a standard deviation, where about 3 is remarkable. Norms are
 medians and quartiles, which the odd lines themselves cannot shift. A key with few lines leans on the
-norm of all lines.
+norm of all lines, and an order's rhythm of billing leans on its supplier's in the same way.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.operators.joins import Link, join_to_one
 from orderloom.operators.ordered import count_before, look_back
-from orderloom.reports.facts import billed_orders
+from orderloom.reports.facts import billing
 from orderloom.session import concurrently, write_out
 from orderloom.sources.tables import Ledger, read_ledger
 
@@ -25,8 +25,6 @@ _MIN_SPREADS = {"log_price": 0.1, "lag": 3.0}
 _DAMPING = 4
 # Instalments seldom bill less than this share of a line.
 _SMALLEST_INSTALMENT = 0.2
-# An order billed on at least this many different days is a standing order, which may be billed at any later time.
-_STANDING_ORDER_DAYS = 20
 
 _PURCHASE_KIND = ("supplier_id", "order_description")
 
@@ -34,22 +32,28 @@ ASPECTS = {
     # The line's price against what its goods usually cost.
     "amount": "abs(log_price - log_price_centre) / log_price_spread",
     # Billing more than was ordered; double scores 3.
-    "overbilling": "3 * log2(greatest(double(invoice_amount) / greatest(double(order_line_amount), 1), 1))",
+    "overbilling": "3 * log2(greatest(double(invoice_amount) / if(order_line_amount < 1, 1, order_line_amount), 1))",
     # Billing less than any instalment would, as when a digit is lost; a tenth scores 6. Credits are exempt.
     "underbilling": f"""if(invoice_amount < 0, 0,
         6 * log2(greatest({_SMALLEST_INSTALMENT}D * order_line_amount / greatest(double(invoice_amount), 1), 1)))""",
-    # The days from order to invoice against the supplier's habit. An invoice before its order is always odd.
-    "timing": "greatest(if(is_standing AND lag >= 0, 0, abs(lag - lag_centre) / lag_spread), if(lag < 0, 3, 0))",
+    # The days from order to invoice against the habit of supplier and order. An invoice before its order is odd.
+    "timing": "greatest(abs(lag - lag_centre) / lag_spread, if(lag < 0, 3, 0))",
     # How seldom the supplier bills for this kind of purchase.
     "goods": "sqrt(2 * ln(supplier_lines / category_lines))",
     # A supplier that is not on file, or that has hardly billed before.
-    "supplier": "if(supplier_name IS NULL, 4, 2 / sqrt(supplier_lines))",
+    "supplier": "if(supplier_id IS NULL, 0, if(supplier_name IS NULL, 4, 2 / sqrt(supplier_lines)))",
+    # An invoice, order line or order that is not on file. Aspects that need it then score 0.
+    "link": "if(lag IS NULL, 6, 0)",
 }
 
 
+def _quartiles(value: str) -> Column:
+    return F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
+
+
 def _norms(lines: DataFrame, key: str, value: str) -> DataFrame:
     """Per key: its number of ``lines``, and the centre and spread of ``value``."""
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
+    quartiles = _quartiles(value)
     low, centre, high = lines.agg(quartiles).first()[0] or (0, 0, 0)
     own = f"lines / (lines + {_PRIOR_LINES})"
     spread = f"({own} * (q[2] - q[0]) + (1 - {own}) * {float(high - low)}D) / {_QUARTILE_SPAN}"
@@ -69,15 +73,27 @@ def _supplier_habits(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     return join_to_one(kinds, norms.join(names, "supplier_id", "left"), "supplier_id")
 
 
-def _standing_orders(lines: DataFrame) -> DataFrame:
-    billing_days = lines.groupBy("order_id").agg(F.count_distinct("lag").alias("days"))
-    return billing_days.where(F.col("days") >= _STANDING_ORDER_DAYS).selectExpr("order_id", "true AS is_standing")
+def _order_rhythms(lines: DataFrame) -> DataFrame:
+    """Per order: the centre and spread of its billing days, and a weight that grows with each day after the first.
+
+    A standing order thus earns a wide spread, while a single late invoice cannot vouch for itself.
+    """
+    days = lines.where("lag IS NOT NULL").select("order_id", "lag").distinct()
+    orders = days.groupBy("order_id").agg((F.count("*") - 1).alias("later_days"), _quartiles("lag").alias("q"))
+    return orders.where("later_days > 0").selectExpr(
+        "order_id",
+        f"later_days / (later_days + {_PRIOR_LINES}) AS order_weight",
+        "q[1] AS order_centre",
+        f"greatest((q[2] - q[0]) / {_QUARTILE_SPAN}D, {_MIN_SPREADS['lag']}D) AS order_spread",
+    )
 
 
 def _lines_with_norms(ledger: Ledger) -> DataFrame:
     """Every invoice line with all that the formulas of ``ASPECTS`` refer to."""
+    ordered = ledger.link("order_line_id").join_parents(billing(ledger, "left"), ledger.lines, "left")
+    linked = ledger.link("order_id").join_parents(ordered, ledger.orders, "left")
     lines = write_out(
-        billed_orders(ledger).selectExpr(
+        linked.selectExpr(
             "invoice_line_id",
             "order_id",
             *_PURCHASE_KIND,
@@ -88,20 +104,25 @@ def _lines_with_norms(ledger: Ledger) -> DataFrame:
             "datediff(invoice_date, order_date) AS lag",
         )
     )
-    habits, prices, standing = concurrently(
+    habits, prices, rhythms = concurrently(
         lines.sparkSession,
         lambda: write_out(_supplier_habits(lines, ledger.suppliers)),
         lambda: write_out(_norms(lines, "order_line_description", "log_price")),
-        lambda: write_out(_standing_orders(lines)),
+        lambda: write_out(_order_rhythms(lines)),
     )
     rows = join_to_one(lines, habits, _PURCHASE_KIND, row_id="invoice_line_id")
-    rows = Link(lines, "order_line_description", "invoice_line_id").join_parents(rows, prices)
-    return Link(lines, "order_id", "invoice_line_id").join_parents(rows, standing, "left")
+    rows = Link(lines, "order_line_description", "invoice_line_id").join_parents(rows, prices, "left")
+    rows = Link(lines, "order_id", "invoice_line_id").join_parents(rows, rhythms, "left")
+    shift = "lag_{0} + zeroifnull(order_weight * (order_{0} - lag_{0}))"
+    return rows.withColumns({f"lag_{norm}": F.expr(shift.format(norm)) for norm in ("centre", "spread")})
 
 
 def score_anomalies(ledger: Ledger) -> DataFrame:
     """Every invoice line with its rank, a score per aspect, the combined ``anomaly_score`` and a ``main_reason``."""
-    scores = [f"{_DAMPING} * asinh(({formula}) / {_DAMPING}) AS {aspect}_score" for aspect, formula in ASPECTS.items()]
+    scores = [
+        f"{_DAMPING} * asinh(zeroifnull({formula}) / {_DAMPING}) AS {aspect}_score"
+        for aspect, formula in ASPECTS.items()
+    ]
     squares = " + ".join(f"pow({aspect}_score, 2)" for aspect in ASPECTS)
     labelled = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in ASPECTS)
     scored = (

@@ -19,13 +19,13 @@ from orderloom.sources.tables import Ledger, read_ledger
 
 # Models learn from what is dated before this day and score the rest.
 LEARN_UNTIL = date(2022, 7, 1)
+# Lines from this number on are too rare to have an effect on the lag each, and share one.
+POOLED_FROM_LINE = 12
 
 # The held and free lines added to every key's record as expected, so that a short record shifts little.
 _HOLD_PRIORS = {"supplier_id": (1.5, 15), "order_line_description": (40, 400)}
 # How many bills it takes before a supplier's own lag weighs as much as the general one.
 _LAG_PRIOR_BILLS = 0.25
-# Lines from this number on share one effect on the lag.
-_LATE_LINE = 12
 
 
 def _log_odds_by_amount(history: DataFrame) -> Column:
@@ -72,19 +72,20 @@ def score_invoice_holds(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> Data
     return lines.where("NOT is_history").selectExpr("invoice_line_id", "held", f"{chance} AS hold_score")
 
 
-def predict_lags(ledger: Ledger, learn_until: date = LEARN_UNTIL) -> DataFrame:
+def predict_lags(ledger: Ledger, learn_until: date = LEARN_UNTIL, pooled_from: int = POOLED_FROM_LINE) -> DataFrame:
     """For invoice lines from ``learn_until`` on, the actual and the predicted days from order to invoice.
 
     The prediction is the general median, plus the supplier's median deviation, plus that of the line's
-    place in its order. Medians keep mistyped dates from mattering. A line that was still unbilled on
-    ``learn_until`` has already waited that long, so nothing shorter is predicted.
+    place in its order, where all line numbers of ``pooled_from`` and above count as one place. Medians keep
+    mistyped dates from mattering. A line that was still unbilled on ``learn_until`` has already waited that
+    long, so nothing shorter is predicted.
     """
     lines = write_out(
         billed_orders(ledger).select(
             "invoice_line_id",
             "supplier_id",
             "order_id",
-            F.expr(f"greatest(least(order_line_number, {_LATE_LINE}), 1) AS place"),
+            F.expr(f"greatest(least(order_line_number, {pooled_from}), 1) AS place"),
             F.datediff("invoice_date", "order_date").alias("lag_days"),
             F.datediff(F.lit(learn_until), "order_date").alias("waited"),
         )

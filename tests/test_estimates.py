@@ -9,7 +9,7 @@ from orderloom.analytics import estimates
 from orderloom.schema import INVOICE, INVOICE_LINE
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import run_sql
-from tests.support.rows import ledger, values
+from tests.support.rows import feed, ledger, values
 
 KEYS = """
     SELECT sent_at, nullif(trim(supplier_name, ' '), '') AS supplier,
@@ -42,6 +42,11 @@ def test_cardinality(spark, data_dir):
     assert values(estimates.approx_feed_cardinality(spark, data_dir)) == expected
 
 
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="share"):
+        estimates.find_heavy_keys(feed(spark), share=0.0001)
+
+
 def test_heavy_keys(spark, data_dir):
     sql = f"""
         SELECT kind, key, count(*)

@@ -131,6 +131,25 @@ def test_planted_anomalies_rank_first_for_the_right_reason_ahead_of_credits_and_
     }
 
 
+def test_a_very_late_invoice_stands_out_however_often_its_order_is_billed_and_broken_links_are_scored(spark):
+    bills = [(order_id, 30 + order_id % 7) for order_id in range(100, 200)]
+    bills += [(days, 30 + 14 * day) for days in (19, 20, 60) for day in range(days - 1)]
+    bills = [(19, 3650), (20, 3650), (60, 3650), *bills]
+    ids = range(1, len(bills) + 1)
+    tables = {
+        SUPPLIER: [{}],
+        ORDER: [{"order_id": order_id} for order_id in {order_id for order_id, _ in bills}],
+        LINE: [{"order_id": order_id} for order_id, _ in bills],
+        INVOICE: [{"invoice_date": date(2022, 3, 5) + timedelta(lag)} for _, lag in bills],
+        INVOICE_LINE: [{"invoice_id": each, "order_line_id": each} for each in ids],
+    }
+    tables[INVOICE_LINE][3]["invoice_id"] = tables[INVOICE_LINE][4]["order_line_id"] = tables[LINE][5]["order_id"] = 404
+    ranked = values(score_anomalies(ledger(spark, tables)), "anomaly_rank", "invoice_line_id", "main_reason")
+
+    assert len(ranked) == len(bills)
+    assert sorted(row[1:] for row in ranked[:6]) == list(enumerate(["timing"] * 3 + ["link"] * 3, start=1))
+
+
 def test_ambiguous_dates_follow_each_suppliers_habit(spark):
     rng = random.Random(6)
     habits = {"DAY FIRST LTD": "%d-%m-%Y", "MONTH FIRST INC": "%m-%d-%Y"}
