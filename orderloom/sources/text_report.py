@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.parallelism import shuffle_partitions, task_count
+from orderloom.operators.parallelism import shuffle_partitions
 
 # The line under every report's titles.
 RULE = "-" * 149
 # Spark numbers files with five digits. Any more would no longer sort by name.
 MAX_FILES = 100_000
+# A task starts a new file after so many lines, which keeps each small enough to be read whole.
+LINES_PER_FILE = 200_000
 
 
 @dataclass(frozen=True)
@@ -69,25 +71,23 @@ def write_report(rows: DataFrame, layout: Layout, order: Sequence[Column | str],
     keys = ["_section", *order]
     file_limit = [MAX_FILES] if shuffle_partitions(rows) > MAX_FILES else []
     in_order = report.repartitionByRange(*file_limit, *keys).sortWithinPartitions(*keys)
-    in_order.select(F.coalesce("_heading", layout.line())).write.option("maxRecordsPerFile", 0).text(path)
+    in_order.select(F.coalesce("_heading", layout.line())).write.option("maxRecordsPerFile", LINES_PER_FILE).text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report as ``line_no`` (from 1) and ``line_text``.
 
-    Lines are numbered within each file, which one task wrote, and shifted by the sizes of the files
-    before it. Only those sizes, ``MAX_FILES`` at most, pass through a single task and are broadcast.
+    Lines are numbered within each file as it is read, and shifted by the sizes of the files before it. Only
+    those sizes are shuffled, and they are broadcast if there are at most ``MAX_FILES``.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value", "int(substr(_metadata.file_name, length('part-') + 1, 5)) AS file_no", "_metadata.file_block_start"
-    )
-    earlier_files = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lines.groupBy("file_no").count().select("file_no", F.sum("count").over(earlier_files).alias("offset"))
-    in_file = Window.partitionBy("file_no").orderBy("file_block_start", "position")
+    sizes = spark.read.text(path, lineSep="\n").groupBy("_metadata.file_name").count()
+    # A name is a task's number, the job's id, and a count of that task's files that can outgrow its three digits.
+    in_order = Window.orderBy(F.substring_index("file_name", "-", 2), F.length("file_name"), "file_name")
+    offsets = sizes.withColumn("offset", F.sum("count").over(in_order) - F.col("count"))
+    files = spark.read.text(path, wholetext=True).select("value", "_metadata.file_name")
     return (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .repartitionById(task_count(lines), "file_no")
-        .withColumn("position", F.row_number().over(in_file))
-        .join(F.broadcast(offsets), "file_no")
-        .select((F.zeroifnull("offset") + F.col("position")).alias("line_no"), F.col("value").alias("line_text"))
+        files.join(F.broadcast(offsets) if len(files.inputFiles()) <= MAX_FILES else offsets, "file_name")
+        .select("offset", "count", F.posexplode(F.split("value", "\n")).alias("position", "line_text"))
+        .where("position < count")
+        .selectExpr("offset + position + 1 AS line_no", "line_text")
     )

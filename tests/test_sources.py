@@ -11,6 +11,7 @@ from orderloom.sources import text_report
 from orderloom.sources.delimited import read_as_feed, read_feed_files, write_feed_files
 from orderloom.sources.text_report import RULE, Cell, Layout, read_report, write_report
 from orderloom.sources.warehouse import Warehouse
+from tests.support.event_log import recording
 from tests.support.rows import feed, frame, header, invoiced, line, values, write_table
 
 
@@ -150,3 +151,12 @@ def test_report_files_hold_the_lines_in_name_order(spark, tmp_path, monkeypatch,
     assert 3 < len(files) <= max_files
     assert "".join(file.read_text(encoding="utf-8") for file in files).splitlines() == expected
     assert values(read_report(session, path)) == list(enumerate(expected, start=1))
+
+
+def test_a_report_in_many_small_files_is_numbered_without_shuffling_its_lines(scattered, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_report, "LINES_PER_FILE", 100)
+    path = str(tmp_path / "a report")
+    write_report(scattered.range(2000), Layout([Cell("id", "")], "", "", missing="-"), ["id"], path)
+    with recording(scattered, tmp_path / "events") as log:
+        assert values(read_report(scattered, path)) == list(enumerate(["", RULE, *map(str, range(2000))], start=1))
+    assert log.rows_shuffled == len(list(Path(path).glob("part-*"))) > 20
