@@ -1,7 +1,8 @@
 """Approving amounts one after another against a budget.
 
-Whether an amount is approved depends on every earlier decision, so no running sum can express it.
-The sorted rows are cut into blocks, and each task works through one block from its opening budget.
+Up to an account's first refusal everything is approved, so a running sum decides those rows, which are
+most. From there on each decision depends on all earlier ones, and no sum can express it. Those rows alone
+are sorted and cut into blocks, and each task works through one block from its opening budget.
 
 An account that spans blocks needs those openings first. Working through a block also tells how far
 its opening could move without changing a decision. Openings are passed from block to block on that
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderloom.operators.ordered import BLOCK, in_blocks
+from orderloom.operators.joins import join_to_stored
+from orderloom.operators.ordered import BLOCK, in_blocks, look_back, total_before
 from orderloom.schema import MONEY_TOTAL
 from orderloom.session import checkpoint, write_out
 
@@ -150,12 +152,7 @@ def _settle_openings(blocks: DataFrame) -> dict[int, int]:
         to_try = [trial.block for _, waiting in per_account for trial in islice(waiting, reach)]
 
 
-def draw_down(rows: DataFrame, account: str, order: Sequence[str], amount: str, budget: str) -> DataFrame:
-    """Add ``approved`` and ``budget_left`` to rows taken in ``order`` per integer ``account``.
-
-    An amount is approved if it is not positive or fits what is left of the account's ``budget``. Only
-    approved amounts change the budget, so a small amount can still pass after a large one was refused.
-    """
+def _decide_in_turn(rows: DataFrame, account: str, order: Sequence[str], amount: str, budget: str) -> DataFrame:
     blocks = checkpoint(in_blocks(rows, account, *order).sortWithinPartitions(account, *order)).selectExpr(
         "*",
         f"`{account}` AS _account",
@@ -165,3 +162,24 @@ def draw_down(rows: DataFrame, account: str, order: Sequence[str], amount: str,
     schema = f"{blocks.schema.toDDL()}, approved boolean, _left decimal(28,0)"
     decided = blocks.mapInArrow(partial(_decide_block, _settle_openings(blocks)), schema)
     return decided.select(*rows.columns, "approved", F.expr("_left * 0.01").cast(MONEY_TOTAL).alias("budget_left"))
+
+
+def draw_down(rows: DataFrame, account: str, order: Sequence[str], amount: str, budget: str) -> DataFrame:
+    """Add ``approved`` and ``budget_left`` to rows taken in ``order`` per integer ``account``.
+
+    An amount is approved if it is not positive or fits what is left of the account's ``budget``. Only
+    approved amounts change the budget, so a small amount can still pass after a large one was refused.
+    """
+    summed = look_back(rows, by=[account], order=order, _spent=total_before(amount))
+    place, unspent = F.struct(*order), F.col(budget) - F.col("_spent")
+    first_refusals = write_out(
+        summed.where(F.col(amount) > F.greatest(unspent, F.lit(0)))
+        .groupBy(account)
+        .agg(F.min(place).alias("_refused_at"), F.min_by(unspent, place).alias("_unspent"))
+    )
+    marked = join_to_stored(summed, first_refusals, account, "left", row_id=order[-1])
+    is_contested = F.coalesce(place >= F.col("_refused_at"), F.lit(False))
+    left = (unspent - F.col(amount)).cast(MONEY_TOTAL)
+    plain = marked.where(~is_contested).select(*rows.columns, F.lit(True).alias("approved"), left.alias("budget_left"))
+    contested = marked.where(is_contested).select(*rows.columns, "_unspent")
+    return plain.union(_decide_in_turn(contested, account, order, amount, "_unspent").drop("_unspent"))
