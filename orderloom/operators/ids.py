@@ -1,46 +1,87 @@
-"""Surrogate ids that need no sequence, no sort and no luck with task retries."""
+"""Surrogate ids that need no sequence, no sort of the rows and no luck with task retries.
+
+An id is a floor plus the row's offset, which follows from its position, such as its place in a feed.
+Positions are grouped in blocks of 2**32. Within a block their distances are kept, and the empty stretches
+between blocks are skipped, so a far-off position uses up one id and not the range that leads to it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordered import count_before, look_back
+from orderloom.operators.joins import join_to_one
+from orderloom.operators.ordered import look_back, total_before
 
 MAX_ID = 2**63 - 1
-# One job may use up at most this share of the ids that are still free by leaving gaps.
-_SPARSE_SHARE = 1024
+# So many blocks are written into the plan. More are joined as a table, which gives the same offsets.
+MAX_LISTED_BLOCKS = 1000
+
+# Block 0 is centred on position 0.
+_BLOCK_OF = "shiftright(shiftright(CAST(`{}` AS long), 31) + 1, 1)"
+# The positive ids are surveyed in 2**12 equal parts.
+_SURVEY_BITS = 51
 
 
 @dataclass(frozen=True)
 class Positions:
-    """A column that is unique per row, such as its place in a feed, and bounds on its values."""
+    """A ``column`` that is unique per row, and the ``span`` of its offsets.
+
+    ``with_origin`` gives each row the ``lowest`` position and the first ``offset`` of its block.
+    """
 
     column: str
-    lowest: int
-    highest: int
+    span: int
+    with_origin: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def measure(cls, rows: DataFrame, column: str) -> Positions:
-        """Take the bounds from ``rows``."""
-        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-        return cls(column, lowest or 0, highest or 0)
+        """Find the blocks that ``rows`` occupy. Any of these rows can then be given ids."""
+        block = _BLOCK_OF.format(column)
+        blocks = rows.groupBy(F.expr(block).alias("_id_block")).agg(
+            F.min(column).alias("lowest"), (F.max(column) - F.min(column) + 1).alias("width")
+        )
+        listed = blocks.orderBy("lowest").head(MAX_LISTED_BLOCKS + 1)
+        if len(listed) > MAX_LISTED_BLOCKS:
+            placed = look_back(blocks, order=["lowest"], offset=total_before("width"))
+            table = placed.selectExpr("_id_block", "struct(lowest, offset) AS _origin")
+
+            def join_origins(some: DataFrame) -> DataFrame:
+                return join_to_one(some.withColumn("_id_block", F.expr(block)), table, "_id_block").drop("_id_block")
+
+            return cls(column, placed.agg(F.sum("width")).first()[0], join_origins)
+
+        *offsets, span = accumulate((width for _, _, width in listed), initial=0)
+        origins = ", ".join(
+            f"{number}L, named_struct('lowest', {lowest}L, 'offset', {offset}L)"
+            for (number, lowest, _), offset in zip(listed or [(0, 0, 0)], offsets or [0])
+        )
+        return cls(column, span, lambda some: some.withColumn("_origin", F.expr(f"map({origins})[{block}]")))
+
+
+def with_new_ids(rows: DataFrame, positions: Positions, ceiling: int = MAX_ID, **floors: int) -> DataFrame:
+    """Add one id column per keyword, unique, above the given floor and at most ``ceiling``.
+
+    Ids depend only on the data, so reruns and retried tasks agree.
+    """
+    if positions.span > (room := ceiling - max(floors.values())):
+        raise OverflowError(f"Only {room} ids are left for {', '.join(floors)}")
+    offset = F.col(positions.column) - F.col("_origin.lowest") + F.col("_origin.offset")
+    ids = {name: offset + floor + 1 for name, floor in floors.items()}
+    return positions.with_origin(rows).withColumns(ids).drop("_origin")
 
 
-def with_new_ids(rows: DataFrame, positions: Positions, **floors: int) -> DataFrame:
-    """Add one id column per keyword, unique and above the given floor.
+def widest_unused_range(rows: DataFrame, column: str) -> tuple[int, int]:
+    """The floor and ceiling of a wide range of positive ids that ``column`` does not use.
 
-    An id is the floor plus the row's distance from the lowest position. It depends only on the
-    data, so reruns and retried tasks agree, and it costs no shuffle. Positions so far apart that
-    this would waste the id range are replaced by their ranks.
+    It is the widest of all, unless the ids are so evenly spread that no range takes up a 4,096th of the whole.
     """
-    room = MAX_ID - max(floors.values())
-    if positions.highest - positions.lowest < room // _SPARSE_SHARE:
-        rows = rows.withColumn("_offset", F.col(positions.column) - positions.lowest)
-    else:
-        rows = look_back(rows, order=[positions.column], _offset=count_before())
-        if rows.count() > room:
-            raise OverflowError(f"Only {room} ids are left for {', '.join(floors)}")
-    return rows.withColumns({name: F.col("_offset") + floor + 1 for name, floor in floors.items()}).drop("_offset")
+    parts = rows.where(F.col(column) > 0).groupBy(F.shiftright(column, _SURVEY_BITS))
+    used = sorted(parts.agg(F.min(column), F.max(column)).collect())
+    floors = [0, *(highest for _, _, highest in used)]
+    ceilings = [*(lowest - 1 for _, lowest, _ in used), MAX_ID]
+    return max(zip(floors, ceilings), key=lambda bounds: bounds[1] - bounds[0])

@@ -1,4 +1,7 @@
-"""The two append-only logs: one row per load, and one per unexpected error."""
+"""The two append-only logs: one row per load, and one per unexpected error.
+
+A failure to write either goes to Python's log, so that it neither fails a finished load nor hides an error.
+"""
 
 from __future__ import annotations
 
@@ -25,12 +28,9 @@ def log_migration(warehouse: Warehouse, message: str, details: str | None = None
 
 
 def log_error(warehouse: Warehouse, message: str, cause: Exception | str | None = None) -> None:
-    """Record an error. A failure to do so goes to Python's log, so that it does not hide the error itself."""
+    """Record an error."""
     details = f"{type(cause).__name__}: {cause}" if isinstance(cause, Exception) else cause
-    try:
-        _append(warehouse, ERROR_LOG, message, details)
-    except Exception:
-        _logger.exception("Could not add %r to the error log", message)
+    _append(warehouse, ERROR_LOG, message, details)
 
 
 def _append(warehouse: Warehouse, log: Table, message: str, details: str | None) -> None:
@@ -38,5 +38,9 @@ def _append(warehouse: Warehouse, log: Table, message: str, details: str | None)
         details = details.encode(errors="replace")[: log["exception_message"].max_bytes].decode(errors="ignore")
     next_id = F.greatest(F.max(log.key), F.lit(0)) + 1
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    with warehouse.change() as draft:
-        draft.append({log: draft.read(log).agg(next_id, now_in_utc, F.lit(message), F.lit(details)).toDF(*log.columns)})
+    try:
+        with warehouse.change() as draft:
+            row = draft.read(log).agg(next_id, now_in_utc, F.lit(message), F.lit(details))
+            draft.append({log: row.toDF(*log.columns)})
+    except Exception:
+        _logger.exception("Could not add %r to %s", message, log.name)

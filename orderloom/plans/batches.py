@@ -11,13 +11,16 @@ from pyspark.sql import types as T
 
 from orderloom.catalog import query
 from orderloom.plans.control_totals import count_rows
-from orderloom.plans.quarantine import PARKED_LINES, QUARANTINE, load_good_rows
+from orderloom.plans.feed import IS_HEADER
+from orderloom.plans.quarantine import PARKED_LINES, load_good_rows, logged_load
 from orderloom.schema import FEED, INVOICE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Field, Table, number
 from orderloom.sources.tables import read_table
-from orderloom.sources.warehouse import Draft, Warehouse, scratch_warehouse
+from orderloom.sources.warehouse import Draft, Snapshot, Warehouse, scratch_warehouse
 
 QUARTER_STARTS = (date(2023, 1, 1), date(2023, 4, 1), date(2023, 7, 1))
 
+_ORDERS_MARK = "orders_offered_to_parked_lines"
+
 BATCH_LOG = Table(
     "batch_log",
     Field("batch_no", T.IntegerType()),
@@ -32,32 +35,40 @@ BATCH_LOG = Table(
 
 
 def load_with_parked_lines(draft: Draft, rows: DataFrame) -> DataFrame:
-    """Load feed rows together with the lines parked so far, and return all that was offered."""
-    offered = rows.select(*FEED.columns).union(draft.read(PARKED_LINES))
-    load_good_rows(draft, offered, park_orphans=True)
-    return offered
+    """As ``load_good_rows``, for a batch and the parked lines whose order may have arrived.
+
+    That is an order that the batch has a header for, or that another job has loaded since the last batch.
+    """
+    offered_before = Snapshot(draft.spark, {ORDER.name: draft.marks.get(_ORDERS_MARK, [])})
+    loaded_since = draft.read_beyond(offered_before, ORDER)
+    arrived = rows.where(IS_HEADER).select("order_ref").union(loaded_since.select("order_ref"))
+    waiting = draft.take_out(PARKED_LINES, arrived.toDF("parent_ref"), "parent_ref")
+    decided = load_good_rows(draft, rows.select(*FEED.columns).union(waiting.select(*FEED.columns)), is_batch=True)
+    draft.marks[_ORDERS_MARK] = draft.folders_of(ORDER)
+    return decided
 
 
 def load_batch(warehouse: Warehouse, rows: DataFrame, batch_no: int) -> bool:
-    """Load one batch and record its counts, all as one change. False if it had been loaded before."""
+    """Load one batch and record its counts, as one change, and log it. False if it had been loaded before."""
     before = warehouse.current
 
     def load(draft: Draft) -> None:
-        offered = load_with_parked_lines(draft, rows)
+        decided = load_with_parked_lines(draft, rows)
         counts = count_rows(
-            rows_offered=offered,
+            rows_offered=rows.select("src_seq").union(before.read(PARKED_LINES).select("src_seq")),
             suppliers_before=before.read(SUPPLIER),
             suppliers_after=draft.read(SUPPLIER),
             orders_added=draft.read_beyond(before, ORDER),
             lines_added=draft.read_beyond(before, LINE),
             invoices_added=draft.read_beyond(before, INVOICE),
-            rows_quarantined=draft.read_beyond(before, QUARANTINE),
+            rows_quarantined=decided.where("outcome <> 'inserted'"),
             lines_parked=draft.read(PARKED_LINES),
         )
         derived = {"batch_no": F.lit(batch_no), "suppliers_added": F.expr("suppliers_after - suppliers_before")}
         draft.append({BATCH_LOG: counts.withColumns(derived)})
 
-    return warehouse.apply_once(BATCH_LOG.name, batch_no, load)
+    with logged_load(warehouse):
+        return warehouse.apply_once(BATCH_LOG.name, batch_no, load)
 
 
 def cut_by_sending_time(feed: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.constraints import Rule, length_rules, not_null_rules
-from orderloom.operators.ids import Positions, with_new_ids
-from orderloom.operators.joins import Link, union_all
+from orderloom.operators.ids import MAX_ID, Positions, widest_unused_range, with_new_ids
+from orderloom.operators.joins import Link
 from orderloom.schema import INVOICE, INVOICE_LINE, INVOICE_LINE_ENTRY, LINE, Table, text
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_table
@@ -16,12 +16,13 @@ from orderloom.sources.warehouse import Warehouse, scratch_warehouse
 REFUSED_ENTRIES = Table("refused_entry", *INVOICE_LINE_ENTRY.fields, text("outcome"))
 
 
-def assign_entry_ids(entries: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Add ``assigned_id``: the entry's own id, or a new one above every stored and supplied id."""
-    in_use = union_all([entries.select("entry_seq", "invoice_line_id"), invoice_lines.select("invoice_line_id")])
-    bounds = in_use.agg(F.min("entry_seq"), F.max("entry_seq"), F.max("invoice_line_id")).first()
-    lowest, highest, highest_id = (value or 0 for value in bounds)
-    numbered = with_new_ids(entries, Positions("entry_seq", lowest, highest), assigned_id=max(highest_id, 0))
+def _ids_in_use(entries: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    return entries.select("invoice_line_id").union(invoice_lines.select("invoice_line_id"))
+
+
+def assign_entry_ids(entries: DataFrame, floor: int, ceiling: int = MAX_ID) -> DataFrame:
+    """Add ``assigned_id``: the entry's own id, or a new one above ``floor``."""
+    numbered = with_new_ids(entries, Positions.measure(entries, "entry_seq"), ceiling, assigned_id=floor)
     return numbered.withColumn("assigned_id", F.coalesce("invoice_line_id", "assigned_id"))
 
 
@@ -29,10 +30,12 @@ def judge_entries(entries: DataFrame, ledger: Ledger) -> DataFrame:
     """Add ``assigned_id`` and the first ``outcome`` that applies to each entry.
 
     The outcomes are ``missing``, ``too_long``, ``orphan``, ``duplicate_id`` and ``inserted``. A supplied
-    id goes to the first entry that is otherwise good, unless a stored row has it.
+    id goes to the first entry that is otherwise good, unless a stored row has it. New ids come from the
+    widest unused range, so a mistyped huge id does not leave the others without any.
     """
     rules = not_null_rules(INVOICE_LINE_ENTRY.fields) + length_rules(INVOICE_LINE_ENTRY.fields)
-    screened = assign_entry_ids(entries, ledger.invoice_lines)
+    unused = widest_unused_range(_ids_in_use(entries, ledger.invoice_lines), "invoice_line_id")
+    screened = assign_entry_ids(entries, *unused)
     for link in INVOICE_LINE_ENTRY.links:
         parents = ledger.read(link.parent).selectExpr(link.name, f"true AS has_{link.name}")
         screened = Link(entries, link.name, "entry_seq").join_parents(screened, parents, "left")
@@ -70,10 +73,10 @@ def insert_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 @query
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each hand-keyed row a unique id unless it brings its own."""
-    entries = assign_entry_ids(
-        read_table(spark, data_dir, INVOICE_LINE_ENTRY), read_table(spark, data_dir, INVOICE_LINE)
-    )
-    return entries.selectExpr(
+    entries = read_table(spark, data_dir, INVOICE_LINE_ENTRY)
+    in_use = _ids_in_use(entries, read_table(spark, data_dir, INVOICE_LINE))
+    [highest] = in_use.selectExpr("greatest(max(invoice_line_id), 0)").first()
+    return assign_entry_ids(entries, highest).selectExpr(
         "entry_seq", "invoice_line_id AS supplied_id", "invoice_line_id IS NULL AS is_generated", "assigned_id"
     )
 

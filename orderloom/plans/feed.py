@@ -12,13 +12,17 @@ from orderloom.functions.references import line_number, parent_ref
 from orderloom.functions.text import empty_to_null, trimmed
 from orderloom.operators.joins import union_all
 from orderloom.operators.parallelism import use_all_cores
-from orderloom.schema import BRANCH_FEED, FEED
+from orderloom.schema import BRANCH_FEED, FEED, FEED_TEXT_COLUMNS
 from orderloom.sources.tables import read_table
 
 IS_HEADER = "order_ref <> '' AND NOT contains(order_ref, '-')"
 IS_LINE = "contains(order_ref, '-')"
 IS_INVOICED_LINE = f"{IS_LINE} AND invoice_reference <> ''"
 
+# The feed columns that cleaning reads on each kind of row.
+HEADER_COLUMNS = tuple(FEED.columns[: FEED.columns.index("order_status") + 1])
+LINE_COLUMNS = ("src_seq", "order_ref", *FEED_TEXT_COLUMNS[FEED_TEXT_COLUMNS.index("order_description") :])
+
 
 def read_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main and the branch feed, told apart by a ``feed`` column."""
@@ -36,10 +40,10 @@ def row_kind() -> Column:
     )
 
 
-def clean_headers(feed: DataFrame, *extra: Column | str) -> DataFrame:
-    """The feed's headers with the values of the supplier and order tables, plus ``extra`` feed columns."""
+def header_values() -> list[Column | str]:
+    """A header's ``src_seq`` and its values for the supplier and order tables."""
     first_phone, second_phone = phone_numbers("supp_contact_number")
-    return feed.where(IS_HEADER).select(
+    return [
         "src_seq",
         trimmed("supplier_name").alias("name"),
         clean_address("supp_address").alias("address"),
@@ -52,8 +56,12 @@ def clean_headers(feed: DataFrame, *extra: Column | str) -> DataFrame:
         clean_amount("order_total_amount").alias("order_total_amount"),
         empty_to_null("order_description").alias("order_description"),
         empty_to_null("order_status").alias("status"),
-        *extra,
-    )
+    ]
+
+
+def clean_headers(feed: DataFrame, *extra: Column | str) -> DataFrame:
+    """The feed's headers as ``header_values``, plus ``extra`` feed columns."""
+    return feed.where(IS_HEADER).select(*header_values(), *extra)
 
 
 def clean_lines(feed: DataFrame, *extra: Column | str) -> DataFrame:

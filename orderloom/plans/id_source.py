@@ -1,5 +1,9 @@
 """Ids for the rows that one load adds."""
 
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,31 +16,41 @@ _MARK = "highest_ids"
 _KEYS = [table.key for table in LEDGER_TABLES]
 
 
-class IdSource:
-    """Gives the rows of one feed ids above all that the stored tables use.
+@dataclass(frozen=True)
+class HighestIds:
+    """The highest of each kind of id that these ``folders`` use.
 
     Foreign keys count as ids in use, so that a new row never becomes the parent of an old orphan.
-    Folders never change, so only those that no earlier load has looked at are scanned.
     """
 
-    def __init__(self, feed: DataFrame, stored: Snapshot):
-        known = stored.marks.get(_MARK, {"folders": {}, "ids": dict.fromkeys(_KEYS, 0)})
-        scanned = Snapshot(stored.spark, known["folders"])
-        in_use = [
+    folders: dict[str, list[str]]
+    ids: dict[str, int]
+
+    @classmethod
+    def find(cls, stored: Snapshot) -> HighestIds:
+        """Folders never change, so only those that no earlier load has looked at are scanned."""
+        known = cls(**stored.marks.get(_MARK, {"folders": {}, "ids": dict.fromkeys(_KEYS, 0)}))
+        scanned = Snapshot(stored.spark, known.folders)
+        in_use = union_all(
             stored.read_beyond(scanned, table).select(table.key, *(link.name for link in table.links))
             for table in LEDGER_TABLES
-        ]
-        bounds = union_all([feed.select("src_seq"), *in_use]).agg(F.min("src_seq"), *map(F.max, ["src_seq", *_KEYS]))
-        lowest, highest, *highest_ids = (value or 0 for value in bounds.first())
+        )
+        found = in_use.agg(*map(F.max, _KEYS)).first()
+        folders = {table.name: stored.folders_of(table) for table in LEDGER_TABLES}
+        return cls(folders, {key: max(highest or 0, known.ids[key]) for key, highest in zip(_KEYS, found)})
+
+
+@dataclass(frozen=True)
+class IdSource:
+    """Gives the rows of one feed ids above all that the stored tables use."""
 
-        self._folders = {table.name: stored.folders_of(table) for table in LEDGER_TABLES}
-        self._positions = Positions("src_seq", lowest, highest)
-        self._floors = {key: max(found, known["ids"][key]) for key, found in zip(_KEYS, highest_ids)}
+    positions: Positions
+    highest: HighestIds
 
     def assign(self, rows: DataFrame, *tables: Table) -> DataFrame:
         """Add a new id for each of ``tables`` to rows that carry their ``src_seq``."""
-        return with_new_ids(rows, self._positions, **{table.key: self._floors[table.key] for table in tables})
+        return with_new_ids(rows, self.positions, **{table.key: self.highest.ids[table.key] for table in tables})
 
     def save(self, draft: Draft) -> None:
         """Record what was scanned, to spare the next load from scanning it again."""
-        draft.marks[_MARK] = {"folders": self._folders, "ids": self._floors}
+        draft.marks[_MARK] = asdict(self.highest)

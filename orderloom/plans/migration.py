@@ -20,7 +20,7 @@ from orderloom.plans import stages
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, STAGE_FAILED, log_error, log_migration
 from orderloom.plans.control_totals import supplier_totals, table_totals
 from orderloom.plans.feed import clean_lines
-from orderloom.plans.repeats import LINE_IDENTITY, orders_mentioned, stored_claims
+from orderloom.plans.repeats import LINE_IDENTITY, orders_referred_to, stored_claims
 from orderloom.schema import (
     FEED,
     INVOICE,
@@ -34,7 +34,7 @@ from orderloom.schema import (
     WAREHOUSE_TABLES,
     Table,
 )
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, released_afterwards
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Snapshot, Warehouse, scratch_warehouse
 
@@ -79,7 +79,8 @@ class _Load:
     def __init__(self, warehouse: Warehouse, feed: DataFrame):
         self.warehouse = warehouse
         self.feed = feed
-        self.ids, self.headers = stages.open_feed(feed, warehouse.current)
+        opened = stages.open_feed(feed, warehouse.current)
+        self.ids, self.headers, self.line_refs = opened.ids, opened.headers, opened.line_refs
 
     def run(self, to_run: Sequence[Stage]) -> Outcome:
         steps = {Stage.SUPPLIERS: self.suppliers, Stage.ORDERS: self.orders, Stage.LINES: self.lines}
@@ -104,8 +105,9 @@ class _Load:
         return refusal
 
     def lines(self, ledger: Ledger) -> Refusal | None:
-        parents = orders_mentioned(ledger.orders, self.feed)
-        lines = checkpoint(stages.check_new_lines(clean_lines(self.feed), parents, stored_claims(ledger, parents)))
+        parents = orders_referred_to(ledger.orders, self.line_refs)
+        claimed = stored_claims(ledger, parents)
+        lines = checkpoint(stages.check_new_lines(clean_lines(self.feed), parents, claimed, self.line_refs))
         refusal = find_refusal(lines, "order_ref")
         if refusal is None:
             with self.warehouse.change() as draft:
@@ -118,13 +120,16 @@ def migrate(warehouse: Warehouse, feed: DataFrame, to_run: Sequence[Stage] = tup
     """Load a feed and add the outcome to the migration log.
 
     Bad rows are an outcome, not an exception. Anything unexpected goes to the error log and is raised.
+    A success is logged only if all three stages have run.
     """
     try:
-        outcome = _Load(warehouse, feed).run(to_run)
+        with released_afterwards(warehouse.spark):
+            outcome = _Load(warehouse, feed).run(to_run)
     except Exception as error:
         log_error(warehouse, LOAD_FAILED, error)
         raise
-    log_migration(warehouse, outcome.message, outcome.details)
+    if not outcome.succeeded or set(to_run) == set(Stage):
+        log_migration(warehouse, outcome.message, outcome.details)
     return outcome
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +11,14 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.operators.constraints import bad_rows, good_rows
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import absent_from, mentioned_in, union_all
 from orderloom.plans import stages
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, log_error, log_migration
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.feed import clean_headers, clean_lines
 from orderloom.plans.id_source import IdSource
 from orderloom.plans.migration import Outcome, Stage, migrate
-from orderloom.plans.repeats import drop_repeats, orders_mentioned, stored_claims
+from orderloom.plans.repeats import drop_repeats, orders_referred_to, stored_claims
 from orderloom.schema import (
     BRANCH_FEED,
     FEED,
@@ -29,13 +31,14 @@ from orderloom.schema import (
     Table,
     text,
 )
-from orderloom.session import checkpoint, concurrently
+from orderloom.session import checkpoint, concurrently, released_afterwards, write_out
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Draft, Snapshot, Warehouse, scratch_warehouse
 
 QUARANTINE = Table("quarantine", *FEED.fields, text("outcome"), text("problems"))
-PARKED_LINES = Table("parked_line", *FEED.fields)
+PARKED_LINES = Table("parked_line", *FEED.fields, text("parent_ref"))
 
+_REFUSED_MARK = "rows_refused_by_last_load"
 _BAD_OUTCOMES = {Stage.SUPPLIERS: "bad_supplier", Stage.ORDERS: "bad_order", Stage.LINES: "bad_line"}
 
 
@@ -57,68 +60,94 @@ def _for_quarantine(checked: DataFrame, stage: Stage) -> DataFrame:
 class _HeaderStages:
     """What the supplier and order stages leave for the line stage."""
 
-    ids: IdSource
     inserted: DataFrame
     written_orders: DataFrame
     refused: DataFrame
 
 
-def _load_headers(draft: Draft, stored: Ledger, feed: DataFrame) -> _HeaderStages:
+def _rewrite_suppliers(draft: Draft, headers: DataFrame, ids: IdSource) -> DataFrame:
+    draft.replace({SUPPLIER: stages.merge_suppliers(draft.read(SUPPLIER), headers, ids)})
+    return draft.read(SUPPLIER)
+
+
+def _update_suppliers(draft: Draft, headers: DataFrame, ids: IdSource) -> DataFrame:
+    """Write only the suppliers that are new or have changed, and return all that the headers name."""
+    known = write_out(mentioned_in(draft.read(SUPPLIER), headers, "name", row_id=SUPPLIER.key))
+    named = write_out(stages.merge_suppliers(known, headers, ids))
+    changed = absent_from(named, known, *SUPPLIER.columns)
+    draft.take_out(SUPPLIER, changed, SUPPLIER.key)
+    draft.append({SUPPLIER: changed})
+    return named
+
+
+def _load_headers(draft: Draft, stored: Ledger, feed: stages.OpenFeed, is_batch: bool) -> _HeaderStages:
     """Write the good headers' suppliers and new orders."""
-    ids, headers = stages.open_feed(feed, draft, _raw_row())
-    draft.replace({SUPPLIER: stages.merge_suppliers(stored.suppliers, good_rows(headers), ids)})
-    orders = _settle(stages.check_orders(good_rows(headers), draft.read(SUPPLIER)))
-    new_orders = checkpoint(ids.assign(stages.new_orders(good_rows(orders).drop("raw"), stored.orders), ORDER))
+    headers = good_rows(feed.headers)
+    suppliers = (_update_suppliers if is_batch else _rewrite_suppliers)(draft, headers, feed.ids)
+    orders = _settle(stages.check_orders(headers, suppliers))
+    new_orders = checkpoint(feed.ids.assign(stages.new_orders(good_rows(orders).drop("raw"), stored.orders), ORDER))
     [written_orders] = draft.append_and_read({ORDER: new_orders})
-    refused = _for_quarantine(headers, Stage.SUPPLIERS).union(_for_quarantine(orders, Stage.ORDERS))
-    return _HeaderStages(ids, new_orders.select("src_seq"), written_orders, refused)
+    refused = _for_quarantine(feed.headers, Stage.SUPPLIERS).union(_for_quarantine(orders, Stage.ORDERS))
+    return _HeaderStages(new_orders.select("src_seq"), written_orders, refused)
 
 
-def _look_up_stored(stored: Ledger, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _look_up_stored(stored: Ledger, line_refs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored orders that the feed has lines for, and the keys that their lines claim."""
-    parents = orders_mentioned(stored.orders, feed)
+    parents = orders_referred_to(stored.orders, line_refs)
     return parents, checkpoint(stored_claims(stored, parents))
 
 
-def load_good_rows(draft: Draft, feed: DataFrame, park_orphans: bool = False) -> DataFrame:
-    """Run all three stages on the good rows and quarantine the rest; the ``src_seq`` of inserted rows.
+def load_good_rows(draft: Draft, feed: DataFrame, is_batch: bool = False) -> DataFrame:
+    """Run all three stages on the good rows and quarantine the rest; the ``outcome`` of inserted and bad rows.
 
-    Rows are checked before repeats are dropped, so a bad row never hides a later good one. With
-    ``park_orphans``, the lines whose order is not loaded yet become the table of parked lines.
+    Rows are checked before repeats are dropped, so a bad row never hides a later good one. A row that is
+    in quarantine already is not put there again. A batch is one small part of a feed: its lines whose order is
+    not loaded yet are parked, and it rewrites only the supplier files that it changes.
     """
-    stored = draft.ledger
+    stored, opened = draft.ledger, stages.open_feed(feed, draft, _raw_row())
     # New orders have no stored lines, so the search for those need not wait for the header stages.
     headers, (stored_parents, claimed) = concurrently(
-        draft.spark, lambda: _load_headers(draft, stored, feed), lambda: _look_up_stored(stored, feed)
+        draft.spark,
+        lambda: _load_headers(draft, stored, opened, is_batch),
+        lambda: _look_up_stored(stored, opened.line_refs),
     )
     parents = stored_parents.union(headers.written_orders.select(*stored_parents.columns))
-    lines = _settle(stages.check_lines(clean_lines(feed, _raw_row()), parents))
-    new_lines = checkpoint(drop_repeats(good_rows(lines).drop("raw"), claimed))
+    lines = _settle(stages.check_lines(clean_lines(feed, _raw_row()), parents, opened.line_refs))
+    is_parked = F.expr("match_count = 0") & F.lit(is_batch)
+    new_lines, refused = concurrently(
+        draft.spark,
+        lambda: checkpoint(drop_repeats(good_rows(lines).drop("raw"), claimed)),
+        lambda: checkpoint(headers.refused.union(_for_quarantine(lines.where(~is_parked), Stage.LINES))),
+    )
 
-    additions = stages.fan_out(new_lines, headers.ids)
-    if park_orphans:
-        draft.clear([PARKED_LINES])
-        additions[PARKED_LINES] = lines.where("match_count = 0").select("raw.*")
-        lines = lines.where("match_count > 0")
-    additions[QUARANTINE] = headers.refused.union(_for_quarantine(lines, Stage.LINES))
-    draft.append(additions)
-    headers.ids.save(draft)
-    return headers.inserted.union(new_lines.select("src_seq"))
+    additions = {**stages.fan_out(new_lines, opened.ids), QUARANTINE: draft.lacking(QUARANTINE, refused, FEED.columns)}
+    if is_batch:
+        additions[PARKED_LINES] = lines.where(is_parked).selectExpr("raw.*", "order_ref AS parent_ref")
+    _, draft.marks[_REFUSED_MARK] = concurrently(draft.spark, lambda: draft.append(additions), refused.count)
+    opened.ids.save(draft)
+    inserted = headers.inserted.union(new_lines.select("src_seq")).withColumn("outcome", F.lit("inserted"))
+    return refused.select("src_seq", "outcome").union(inserted)
 
 
-def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Load a feed's good rows as one change and log it; the ``outcome`` of every feed row by ``src_seq``."""
+@contextmanager
+def logged_load(warehouse: Warehouse) -> Iterator[None]:
+    """Log how the ``load_good_rows`` inside the block ended, unless the block found it done before."""
     before = warehouse.current
     try:
-        with warehouse.change() as draft:
-            inserted = load_good_rows(draft, feed)
+        with released_afterwards(warehouse.spark):
+            yield
     except Exception as error:
         log_error(warehouse, LOAD_FAILED, error)
         raise
-    log_migration(warehouse, LOAD_SUCCEEDED)
+    if warehouse.current is not before:
+        refused = warehouse.current.marks[_REFUSED_MARK]
+        log_migration(warehouse, LOAD_SUCCEEDED, f"bad rows quarantined: {refused}" if refused else None)
+
 
-    refused = warehouse.current.read_beyond(before, QUARANTINE).select("src_seq", "outcome")
-    decided = refused.union(inserted.withColumn("outcome", F.lit("inserted")))
+def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Load a feed's good rows as one change and log it; the ``outcome`` of every feed row by ``src_seq``."""
+    with logged_load(warehouse), warehouse.change() as draft:
+        decided = load_good_rows(draft, feed)
     return feed.join(decided, "src_seq", "left").selectExpr(
         "src_seq", "coalesce(outcome, if(order_ref <> '', 'skipped', 'ignored')) AS outcome"
     )
@@ -149,16 +178,16 @@ def withdraw_and_resume(warehouse: Warehouse, feed: DataFrame) -> list[Attempt]:
     """
     attempts = []
     for _ in range(len(Stage) + 1):
-        before = warehouse.current
         outcome = migrate(warehouse, feed)
-        if not outcome.succeeded:
-            with warehouse.change() as draft:
-                checked = _check_every_row(feed, draft.ledger, outcome.failed_stage)
-                draft.append({QUARANTINE: _for_quarantine(checked, outcome.failed_stage)})
-        attempts.append(Attempt(outcome, warehouse.current, warehouse.current.read_beyond(before, QUARANTINE)))
         if outcome.succeeded:
+            attempts.append(Attempt(outcome, warehouse.current, feed.limit(0)))
             break
-        feed = feed.join(attempts[-1].withdrawn.select("src_seq"), "src_seq", "left_anti")
+        with warehouse.change() as draft:
+            checked = _check_every_row(feed, draft.ledger, outcome.failed_stage)
+            withdrawn = checkpoint(_for_quarantine(checked, outcome.failed_stage))
+            draft.append({QUARANTINE: draft.lacking(QUARANTINE, withdrawn, FEED.columns)})
+        attempts.append(Attempt(outcome, warehouse.current, withdrawn))
+        feed = feed.join(withdrawn.select("src_seq"), "src_seq", "left_anti")
     return attempts
 
 

@@ -1,5 +1,17 @@
-WITH assigned AS (
--- include plans/sql/surrogate_keys.sql
+WITH id_position AS (SELECT entry_seq AS src_seq FROM invoice_line_entry),
+-- include plans/sql/id_offset.sql
+,
+widest_gap AS (
+    SELECT id AS id_floor
+    FROM (SELECT 0 AS id UNION SELECT invoice_line_id FROM invoice_line_entry
+        UNION SELECT invoice_line_id FROM po_invoice_line)
+    WHERE id >= 0
+    ORDER BY coalesce(lead(id) OVER (ORDER BY id) - 1, 9223372036854775807) - id DESC, id
+    LIMIT 1
+),
+assigned AS (
+    SELECT entry_seq, coalesce(invoice_line_id, (FROM widest_gap) + step) AS assigned_id
+    FROM invoice_line_entry JOIN id_offset ON src_seq = entry_seq
 ),
 screened AS (
     SELECT entry_seq, invoice_line_id,

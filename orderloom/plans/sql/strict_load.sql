@@ -2,7 +2,9 @@
 -- include plans/sql/row_problems.sql
 ,
 supplier_problem AS (SELECT src_seq, column_name, problem FROM row_problem WHERE stage = 'supplier'),
-id_offset AS (SELECT src_seq, src_seq - min(src_seq) OVER () + 1 AS step FROM typed_feed),
+id_position AS (SELECT src_seq FROM typed_feed WHERE kind <> 'ignored'),
+-- include plans/sql/id_offset.sql
+,
 id_floor AS (
     SELECT
         greatest(0, (SELECT max(supplier_id) FROM old_supplier), (SELECT max(supplier_id) FROM old_order)) AS suppliers,

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from orderloom.functions.references import parent_ref
 from orderloom.operators.constraints import lookup_rules, only_when, readable_rule, text_rules, with_problems
+from orderloom.operators.ids import Positions
 from orderloom.operators.joins import look_up
 from orderloom.operators.merge import last_per_key, rows_to_insert, upsert
 from orderloom.operators.parallelism import LIGHT_TASK_BYTES, use_all_cores
-from orderloom.plans.feed import clean_headers
-from orderloom.plans.id_source import IdSource
+from orderloom.plans.feed import IS_HEADER, header_values
+from orderloom.plans.id_source import HighestIds, IdSource
 from orderloom.plans.repeats import drop_repeats
 from orderloom.schema import INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, SUPPLIER_DETAILS, Table
-from orderloom.session import checkpoint, concurrently
+from orderloom.session import concurrently, write_out
 from orderloom.sources.warehouse import Snapshot
 
 SUPPLIER_RULES = [rule for field in SUPPLIER.fields[1:] for rule in text_rules(field)]
@@ -53,10 +58,32 @@ def check_suppliers(headers: DataFrame) -> DataFrame:
     return with_problems(headers, SUPPLIER_RULES)
 
 
-def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> tuple[IdSource, DataFrame]:
-    """What every load starts from: its source of ids, and the headers after ``check_suppliers``, computed once."""
-    headers = check_suppliers(clean_headers(use_all_cores(feed, "src_seq", LIGHT_TASK_BYTES), *extra))
-    return tuple(concurrently(stored.spark, lambda: IdSource(feed, stored), lambda: checkpoint(headers)))
+@dataclass(frozen=True)
+class OpenFeed:
+    """A feed's source of ids, its headers after ``check_suppliers``, and each line's ``src_seq`` and parent."""
+
+    ids: IdSource
+    headers: DataFrame
+    line_refs: DataFrame
+
+
+def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
+    """What every load starts from, taken in one scan. Only cleaning the lines needs the feed again."""
+
+    def outline_feed() -> tuple[DataFrame, Positions]:
+        outline = write_out(
+            use_all_cores(feed.where("order_ref <> ''"), "src_seq", LIGHT_TASK_BYTES).select(
+                "src_seq",
+                parent_ref("order_ref").alias("order_ref"),
+                F.expr(IS_HEADER).alias("is_header"),
+                F.when(F.expr(IS_HEADER), F.struct(*header_values(), *extra)).alias("header"),
+            )
+        )
+        return outline, Positions.measure(outline, "src_seq")
+
+    (rows, positions), highest = concurrently(stored.spark, outline_feed, lambda: HighestIds.find(stored))
+    headers = check_suppliers(rows.where("is_header").select("header.*"))
+    return OpenFeed(IdSource(positions, highest), headers, rows.where("NOT is_header").select("src_seq", "order_ref"))
 
 
 def latest_suppliers(headers: DataFrame) -> DataFrame:
@@ -86,14 +113,19 @@ def check_new_orders(headers: DataFrame, suppliers: DataFrame, orders: DataFrame
     return new_orders(check_orders(headers, suppliers), orders)
 
 
-def check_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """All cleaned lines, repeats too, with their ``order_id`` among ``orders`` and their ``problems``."""
-    return with_problems(look_up(lines, orders, "order_ref", ORDER.key, row_id="src_seq"), LINE_RULES)
+def check_lines(lines: DataFrame, orders: DataFrame, line_refs: DataFrame | None = None) -> DataFrame:
+    """All cleaned lines, repeats too, with their ``order_id`` among ``orders`` and their ``problems``.
+
+    Given the ``line_refs`` of an open feed, hot orders are looked for there and not in the feed.
+    """
+    return with_problems(look_up(lines, orders, "order_ref", ORDER.key, "src_seq", line_refs), LINE_RULES)
 
 
-def check_new_lines(lines: DataFrame, orders: DataFrame, stored_claims: DataFrame) -> DataFrame:
+def check_new_lines(
+    lines: DataFrame, orders: DataFrame, stored_claims: DataFrame, line_refs: DataFrame | None = None
+) -> DataFrame:
     """As ``check_lines``, but without repeats, whose values are never stored and so cannot do harm."""
-    placed = look_up(lines, orders, "order_ref", ORDER.key, row_id="src_seq")
+    placed = look_up(lines, orders, "order_ref", ORDER.key, "src_seq", line_refs)
     return with_problems(drop_repeats(placed, stored_claims, exempt="match_count <> 1"), LINE_RULES)
 
 

@@ -22,7 +22,8 @@ REFUSED_RECORDS = Table("refused_record", *FEED_FILE.fields, text("outcome"))
 def land_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Append well-formed records to the staging table, uncleaned, and set the others aside as raw text.
 
-    Each file's first record is its title row. Titles and blank records are skipped.
+    Each file's first record is its title row. Titles and blank records are skipped, and so are records
+    that an earlier run has landed or refused.
     """
     # Written out, the titles have a known size, and Spark broadcasts them if they fit.
     titles = write_out(records.groupBy("file_name").agg(F.min("src_seq").alias("src_seq")).select("src_seq"))
@@ -31,7 +32,8 @@ def land_records(warehouse: Warehouse, records: DataFrame) -> None:
     parsed = checkpoint(parse_records(data).withColumn("record_text", F.when(~landed, F.col("record_text"))))
     staged = parsed.where(landed).withColumn("sent_at", F.lit(None))
     with warehouse.change() as draft:
-        draft.append({STAGING: staged, REFUSED_RECORDS: parsed.where(~landed)})
+        additions = {STAGING: staged, REFUSED_RECORDS: parsed.where(~landed)}
+        draft.append({table: draft.lacking(table, rows, table.columns) for table, rows in additions.items()})
 
 
 def with_nulls_for_empty_text(feed: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ class Folder:
             raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
 
 
+def path_of_uri(spark: SparkSession, uri: str) -> str:
+    """A file that Spark names by its percent-encoded URI, spelt as ``Folder.path`` would."""
+    return Folder(spark, spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()).path
+
+
 def count_row_groups(spark: SparkSession, uri: str) -> int:
     """The number of row groups in a Parquet file, which is how many tasks can share its scan."""
     parquet, path = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop.fs.Path

@@ -20,9 +20,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import absent_from, mentioned_in
 from orderloom.schema import Field, Table
-from orderloom.session import concurrently, new_folder
-from orderloom.sources.files import Folder
+from orderloom.session import concurrently, new_folder, write_out
+from orderloom.sources.files import Folder, path_of_uri
 from orderloom.sources.manifest import Manifest, publish_manifest, read_manifest
 from orderloom.sources.tables import Ledger, conform, locate_table, read_paths
 
@@ -52,6 +53,12 @@ class Snapshot:
         shared = set(other.folders_of(table))
         return read_paths(self.spark, table, [folder for folder in self.folders_of(table) if folder not in shared])
 
+    def lacking(self, table: Table, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """Those of ``rows`` that equal no row of the table in ``columns``, which include its key."""
+        if not self.folders_of(table):
+            return rows
+        return absent_from(conform(rows, table), mentioned_in(self.read(table), rows, table.key), *columns)
+
     @property
     def ledger(self) -> Ledger:
         """The five business tables as they are now, whatever is written later."""
@@ -99,6 +106,30 @@ class Draft(Snapshot):
         self.clear(contents)
         self.append(contents)
 
+    def take_out(self, table: Table, wanted: DataFrame, key: str) -> DataFrame:
+        """Remove and return the rows whose ``key`` occurs in ``wanted``. Only the files that hold them are rewritten."""
+        if not self.folders_of(table):
+            return self.read(table)
+        located = self.read(table).withColumn("_file", F.col("_metadata.file_path"))
+        found = write_out(mentioned_in(located, wanted, key, row_id=table.key))
+        if touched := {path_of_uri(self.spark, uri) for [uri] in found.select("_file").distinct().collect()}:
+            kept = []
+            for path in self.folders_of(table):
+                if any(file.startswith(f"{path}/") for file in touched):
+                    kept += [path_of_uri(self.spark, uri) for uri in read_paths(self.spark, table, [path]).inputFiles()]
+                else:
+                    kept.append(path)
+            self.folders[table.name] = [path for path in kept if path not in touched]
+            rest = absent_from(read_paths(self.spark, table, sorted(touched)), found, key, row_id=table.key)
+            self.append({table: rest})
+        return found.drop("_file")
+
+    def take_latest(self, table: Table, count: int) -> DataFrame:
+        """Remove and return the rows of the table's last ``count`` folders."""
+        folders = self.folders_of(table)
+        self.folders[table.name] = folders[:-count]
+        return read_paths(self.spark, table, folders[-count:])
+
     def replace_partitions(self, table: Table, rows: DataFrame, column: str) -> None:
         """In a table divided by ``column``, replace the partitions that ``rows`` has and keep the others."""
         folder = self._write(table, rows, column)

@@ -8,8 +8,9 @@ from orderloom.functions import display
 from orderloom.functions.references import order_number
 from orderloom.functions.text import title_case
 from orderloom.reports.exports import COUNT_WIDTH, SUMMARY_LAYOUT, SUPPLIER_LAYOUT
+from orderloom.reports.facts import lines_with_invoices
 from orderloom.reports.orders import summary_rows
-from orderloom.schema import INVOICE, INVOICE_LINE, ORDER, SUPPLIER, Table
+from orderloom.schema import INVOICE_LINE, ORDER, SUPPLIER, Table
 from orderloom.sources.tables import read_ledger, read_table
 
 
@@ -67,8 +68,10 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def invoice_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the action that each invoice's status calls for."""
-    return _shown(spark, data_dir, INVOICE, "invoice_status", display.action_for(F.col("invoice_status")))
+    """Show the action that each order line's invoice calls for, or its lack of one."""
+    action = display.action_for(F.col("invoice_status")).alias("shown")
+    lines = lines_with_invoices(read_ledger(spark, data_dir))
+    return lines.select("order_line_id", "invoice_id", "invoice_status", action)
 
 
 @query

@@ -8,8 +8,7 @@ from orderloom.operators import constraints
 from orderloom.operators.joins import absent_from, look_up, present_in, union_all
 from orderloom.plans import stages
 from orderloom.plans.feed import IS_HEADER, IS_LINE, clean_headers, clean_lines, row_kind
-from orderloom.plans.id_source import IdSource
-from orderloom.plans.repeats import LINE_KEY, drop_repeats, orders_mentioned, stored_claims
+from orderloom.plans.repeats import LINE_KEY, drop_repeats, orders_mentioned, orders_referred_to, stored_claims
 from orderloom.quality.supplier_details import count_spellings
 from orderloom.schema import BRANCH_FEED, FEED, LEDGER_TABLES, ORDER, SUPPLIER
 from orderloom.session import checkpoint
@@ -23,8 +22,16 @@ def _feed_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Led
     return read_table(spark, data_dir, FEED), read_ledger(spark, data_dir)
 
 
-def _id_source(spark: SparkSession, data_dir: str) -> IdSource:
-    return IdSource(read_table(spark, data_dir, FEED), scratch_warehouse(spark, data_dir, LEDGER_TABLES).current)
+def _open_feed(spark: SparkSession, data_dir: str) -> stages.OpenFeed:
+    stored = scratch_warehouse(spark, data_dir, LEDGER_TABLES).current
+    return stages.open_feed(read_table(spark, data_dir, FEED), stored)
+
+
+def _orders_to_insert(feed: stages.OpenFeed, ledger: Ledger) -> DataFrame:
+    """The first good header of each new order, with its ids."""
+    headers = constraints.good_rows(feed.headers)
+    checked = stages.check_orders(headers, stages.merge_suppliers(ledger.suppliers, headers, feed.ids))
+    return feed.ids.assign(stages.new_orders(constraints.good_rows(checked), ledger.orders), ORDER)
 
 
 def _lines_not_stored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -70,9 +77,9 @@ def distinct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def known_suppliers_semi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed's supplier names into those that would be updated and those that would be inserted."""
+    """Split the good headers' supplier names into those that would be updated and those that would be inserted."""
     feed, ledger = _feed_and_ledger(spark, data_dir)
-    names = clean_headers(feed).select("name").distinct()
+    names = constraints.good_rows(stages.check_suppliers(clean_headers(feed))).select("name").distinct()
     known = present_in(names, ledger.suppliers, "name").withColumn("known", F.lit(True))
     return known.union(absent_from(names, ledger.suppliers, "name").withColumn("known", F.lit(False)))
 
@@ -80,9 +87,8 @@ def known_suppliers_semi(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def upsert_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the supplier table as the feed's good headers would leave it."""
-    feed, ledger = _feed_and_ledger(spark, data_dir)
-    headers = constraints.good_rows(stages.check_suppliers(clean_headers(feed)))
-    return stages.merge_suppliers(ledger.suppliers, headers, _id_source(spark, data_dir))
+    feed = _open_feed(spark, data_dir)
+    return stages.merge_suppliers(read_table(spark, data_dir, SUPPLIER), constraints.good_rows(feed.headers), feed.ids)
 
 
 @query
@@ -95,9 +101,9 @@ def new_orders_anti(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the one header per new order that would be inserted."""
-    feed, ledger = _feed_and_ledger(spark, data_dir)
-    return stages.new_orders(clean_headers(feed), ledger.orders)
+    """List the one header per new order that would be inserted, with bad rows set aside."""
+    orders = _orders_to_insert(_open_feed(spark, data_dir), read_ledger(spark, data_dir))
+    return orders.drop(ORDER.key, SUPPLIER.key, "match_count")
 
 
 @query
@@ -137,12 +143,15 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def fan_out_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the tables in which each new line would get a row, and that row's id."""
-    ids = _id_source(spark, data_dir)
-    lines = checkpoint(dedup_lines(spark, data_dir).select("src_seq", "invoice_reference"))
+    """Show the tables in which each new line would get a row, and that row's id, with bad rows set aside."""
+    (feed, ledger), opened = _feed_and_ledger(spark, data_dir), _open_feed(spark, data_dir)
+    stored = orders_referred_to(ledger.orders, opened.line_refs)
+    parents = stored.union(_orders_to_insert(opened, ledger).select(*stored.columns))
+    good = constraints.good_rows(checkpoint(stages.check_lines(clean_lines(feed), parents, opened.line_refs)))
+    lines = checkpoint(drop_repeats(good, stored_claims(ledger, stored)).select("src_seq", "invoice_reference"))
     return union_all(
         rows.selectExpr("src_seq", f"'{table.name}' AS table_name", f"{table.key} AS row_id")
-        for table, rows in stages.fan_out(lines, ids).items()
+        for table, rows in stages.fan_out(lines, opened.ids).items()
     )
 
 

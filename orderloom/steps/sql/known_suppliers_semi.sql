@@ -1,3 +1,3 @@
 WITH
--- include plans/sql/main_feed.sql
-SELECT DISTINCT name, coalesce(name IN (SELECT name FROM po_supplier), false) AS known FROM header
+-- include plans/sql/main_load.sql
+SELECT name, name IN (SELECT name FROM po_supplier) AS known FROM sent_supplier

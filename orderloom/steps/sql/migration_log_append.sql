@@ -2,5 +2,4 @@ WITH
 -- include plans/sql/unchecked_load.sql
 SELECT m_log_id, message FROM migration_log
 UNION ALL
-SELECT (SELECT greatest(max(m_log_id), 0) + 1 FROM migration_log), if(stages_done = 0, message, 'Migration Succeeded')
-FROM outcome
+SELECT (SELECT greatest(max(m_log_id), 0) + 1 FROM migration_log), message FROM outcome

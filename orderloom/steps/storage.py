@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import query
 from orderloom.plans.control_totals import table_totals
-from orderloom.plans.migration import Stage, migrate
+from orderloom.plans.migration import migrate
 from orderloom.reports.exports import write_second_highest
 from orderloom.schema import BRANCH_FEED, ERROR_LOG, FEED, LEDGER_TABLES, MIGRATION_LOG
 from orderloom.session import new_folder
@@ -28,9 +28,9 @@ def typed_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def migration_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the supplier stage on the branch feed, and return the migration log's messages afterwards."""
-    warehouse = scratch_warehouse(spark, data_dir, [MIGRATION_LOG])
-    migrate(warehouse, read_table(spark, data_dir, BRANCH_FEED), [Stage.SUPPLIERS])
+    """Run the strict load on the branch feed, and return the migration log's messages afterwards."""
+    warehouse = scratch_warehouse(spark, data_dir, [*LEDGER_TABLES, MIGRATION_LOG])
+    migrate(warehouse, read_table(spark, data_dir, BRANCH_FEED))
     return warehouse.read(MIGRATION_LOG).select("m_log_id", "message")
 
 

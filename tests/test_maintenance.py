@@ -39,6 +39,15 @@ def test_entries_are_inserted_or_set_aside(spark, warehouse):
     assert refused == {1: "orphan", 3: "duplicate_id", 4: "duplicate_id", 5: "too_long", 6: "missing"}
 
 
+def test_a_mistyped_huge_id_leaves_the_other_entries_their_ids(spark, warehouse):
+    store(warehouse, dict.fromkeys(LEDGER_TABLES, [{}]))
+    good = {"invoice_id": 1, "invoice_amount": 5, "order_line_id": 1}
+    entries = [{"invoice_line_id": 2**63 - 1}, good, {**good, "invoice_line_id": 2**63 - 2}, good]
+    judged = insert_entries(warehouse, frame(spark, INVOICE_LINE_ENTRY, entries))
+    assert values(judged, "outcome") == ["inserted", "inserted", "inserted", "missing"]
+    assert values(warehouse.read(INVOICE_LINE), "invoice_line_id") == [1, 3, 5, 2**63 - 2]
+
+
 def test_the_latest_valid_notice_settles_an_invoice_once(spark, warehouse):
     store(
         warehouse,

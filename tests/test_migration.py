@@ -172,3 +172,20 @@ def test_log_rows_are_stamped_in_utc_and_fit_their_column(scattered, tmp_path):
     [(logged_at, details)] = values(warehouse.read(ERROR_LOG), "error_timestamp", "exception_message")
     assert start <= logged_at <= datetime.now(UTC).replace(tzinfo=None)
     assert details == "x" + "é" * 1599
+
+
+def test_running_some_of_the_stages_is_not_logged_as_a_success(spark, warehouse):
+    assert migrate(warehouse, feed(spark, header()), [Stage.SUPPLIERS]).succeeded
+    assert warehouse.read(SUPPLIER).count() == 1 and warehouse.read(MIGRATION_LOG).isEmpty()
+
+
+def test_a_log_that_cannot_be_written_does_not_fail_a_published_load(spark, tmp_path, caplog):
+    class WithoutLogs(Warehouse):
+        def write_folder(self, table, *arguments):
+            if table is MIGRATION_LOG:
+                raise OSError("disk full")
+            return super().write_folder(table, *arguments)
+
+    warehouse = WithoutLogs(spark, str(tmp_path))
+    assert migrate(warehouse, feed(spark, header(), line())).succeeded
+    assert warehouse.read(LINE).count() == 1 and "disk full" in caplog.text

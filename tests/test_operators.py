@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 
 import pytest
 
-from orderloom.operators import ordered
+from orderloom.operators import budget, ids, ordered
 from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.budget import draw_down
 from orderloom.operators.components import connected_components
@@ -101,25 +101,32 @@ def test_upsert_overwrites_with_nulls_and_keeps_ids(spark):
 @pytest.mark.parametrize("places", [[-7, 0, 12], [-MAX_ID - 1, 0, MAX_ID]])
 def test_new_ids_are_unique_and_independent_of_partitioning(spark, places):
     rows = spark.createDataFrame([(place,) for place in places], "place long")
-    positions = Positions("place", min(places), max(places))
+    positions = Positions.measure(rows, "place")
     assigned = values(with_new_ids(rows, positions, id=100))
     assert len({new_id for _, new_id in assigned if new_id > 100}) == len(places)
     assert values(with_new_ids(rows.repartition(2), positions, id=100)) == assigned
 
 
+@pytest.mark.parametrize("listed_blocks", [1, ids.MAX_LISTED_BLOCKS])
+def test_a_far_off_position_takes_one_id_and_changes_no_other(spark, monkeypatch, listed_blocks):
+    monkeypatch.setattr(ids, "MAX_LISTED_BLOCKS", listed_blocks)
+    rows = spark.sql(f"SELECT explode(array(5, 7, 10, {10**15}, {10**15 + 2}, {MAX_ID})) AS place")
+    assert values(with_new_ids(rows, Positions.measure(rows, "place"), id=100), "id") == [101, 103, 106, 107, 109, 110]
+
+
 def test_running_out_of_ids_is_an_error(spark):
     with pytest.raises(OverflowError):
-        with_new_ids(spark.range(3), Positions("id", 0, 2), new_id=MAX_ID - 2)
+        with_new_ids(spark.range(3), Positions.measure(spark.range(3), "id"), new_id=MAX_ID - 2)
 
 
-@pytest.mark.parametrize("budget", ["-20", "300.50", "9999999999999999.99"])
+@pytest.mark.parametrize("total", ["-20", "300.50", "9999999999999999.99"])
 @pytest.mark.parametrize("lowest_amount", [0, -3000])
-def test_draw_down_equals_deciding_in_turn(scattered, rng, budget, lowest_amount):
+def test_draw_down_equals_deciding_in_turn(scattered, rng, total, lowest_amount):
     rows = [
-        (skewed_key(rng, 8), turn, Decimal(rng.randint(lowest_amount, 9000)) / 100, Decimal(budget))
+        (skewed_key(rng, 8), turn, Decimal(rng.randint(lowest_amount, 9000)) / 100, Decimal(total))
         for turn in range(500)
     ]
-    left, expected = defaultdict(lambda: Decimal(budget)), []
+    left, expected = defaultdict(lambda: Decimal(total)), []
     for account, turn, amount, _ in rows:
         approved = amount <= 0 or amount <= left[account]
         left[account] -= amount * approved
@@ -142,6 +149,19 @@ def test_draw_down_of_an_account_that_no_guess_can_settle(spark, rng):
     assert values(decided, "turn", "budget_left") == list(enumerate(expected[1:]))
 
 
+def test_rows_before_an_accounts_first_refusal_never_reach_python(spark, monkeypatch):
+    folded, decide_in_turn = [], budget._decide_in_turn
+
+    def spy(rows, *arguments):
+        folded.extend(values(rows, "account", "turn"))
+        return decide_in_turn(rows, *arguments)
+
+    monkeypatch.setattr(budget, "_decide_in_turn", spy)
+    charges = spark.range(10).selectExpr("id % 2 AS account", "id AS turn", "10 AS amount", "50 - id % 2 * 20 AS total")
+    decided = draw_down(charges, "account", ["turn"], "amount", "total")
+    assert folded == values(decided.where("NOT approved"), "account", "turn") == [(1, 7), (1, 9)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng):
     chain = rng.sample(range(1000, 9000), 1500)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(100)), (-1, -2), (-2, -1), (-9, -9)]

@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.spend import second_highest_by_supplier
 from orderloom.catalog import all_queries, equivalent_sql
-from orderloom.operators import joins
+from orderloom.operators import joins, skew
 from orderloom.operators.joins import join_to_one, look_up
 from orderloom.operators.ordered import BLOCK, in_blocks
 from orderloom.operators.parallelism import use_all_cores
+from orderloom.operators.pruning import in_ranges, key_ranges
+from orderloom.plans.feed import clean_headers, clean_lines
+from orderloom.plans.migration import migrate
 from orderloom.quality.rejects import supplier_rejects
 from orderloom.reports.suppliers import supplier_order_info
 from orderloom.schema import FEED, LINE
-from orderloom.session import concurrently, new_folder, shared_folder
+from orderloom.session import concurrently, new_folder, released_afterwards, shared_folder, write_out
+from orderloom.sources.files import Folder
 from orderloom.sources.tables import read_table, table_path
+from orderloom.sources.warehouse import Warehouse
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.event_log import recording
+from tests.support.rows import values
 
 ROWS = 120_000
 
@@ -79,6 +86,24 @@ def test_few_rows_prune_a_large_table_and_are_broadcast_only_if_they_fit(
     assert joined.count() == lines.join(wide, "order_id").count()
 
 
+@pytest.mark.parametrize("small_bytes, limit_bytes", [(10**9, 10**9), (0, 10**9), (0, 0)])
+@pytest.mark.parametrize("keys, expected", [("1, NULL", [None, 1]), ("int(NULL)", [None]), ("9", [])])
+def test_joining_to_few_rows_gives_the_same_at_every_size(spark, monkeypatch, small_bytes, limit_bytes, keys, expected):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", small_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit_bytes)
+    table = spark.sql("SELECT explode(array(1, 2, NULL)) AS key, 'stored' AS side")
+    few = spark.sql(f"SELECT 7 AS id, explode(array({keys})) AS key")
+    assert values(joins.join_to_few(table, few, "key", few_row_id="id")) == [(key, "stored", 7) for key in expected]
+
+
+@pytest.mark.parametrize("key", ["id", "concat('PO', id)", "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 1 MINUTE"])
+def test_one_old_key_does_not_widen_a_batchs_ranges_over_the_table(spark, key):
+    table = spark.range(100_000, 200_000).selectExpr("id", f"{key} AS key")
+    batch = table.where("id = 100007 OR id > 199000 AND id % 3 = 0")
+    covered = table.where(in_ranges("key", key_ranges(batch, "key")))
+    assert batch.exceptAll(covered).isEmpty() and covered.count() <= 1001
+
+
 @pytest.mark.parametrize("name", ["run_all", "migrate_with_quarantine", "stream_line_header_match"])
 def test_results_are_the_same_when_tables_count_as_large(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
@@ -122,6 +147,30 @@ def test_cleaning_reads_only_the_columns_that_are_used(cluster, data_root):
     assert "order_date" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("clean", [clean_headers, clean_lines])
+def test_cleaning_is_one_generated_method_that_the_jvm_will_compile(spark, data_root, clean):
+    execution = clean(read_table(spark, str(data_root / "sf0.001"), FEED))._jdf.queryExecution()
+    assert execution.executedPlan().toString().startswith("*(1) Project")
+    assert execution.debug().codegenToSeq().head()._3().maxMethodCodeSize() < 8000
+
+
+def test_a_load_scans_its_feed_twice(cluster, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
+    feed = read_table(cluster, str(data_root / "sf0.001"), FEED)
+    with recording(cluster, tmp_path / "events") as log:
+        assert migrate(Warehouse(cluster, str(tmp_path / "warehouse")), feed).succeeded
+    assert log.scans_of("po_feed.parquet") == 2
+
+
+def test_a_job_releases_the_tables_that_it_wrote_out_and_no_others(spark):
+    earlier = write_out(spark.range(3))
+    with released_afterwards(spark):
+        written = [write_out(spark.range(1)), *concurrently(spark, lambda: write_out(spark.range(2)))]
+    later = write_out(spark.range(4))
+    assert not [path for rows in written for path in rows.inputFiles() if Folder(spark, path).exists()]
+    assert (earlier.count(), later.count()) == (3, 4)
+
+
 def test_top_two_per_group_is_limited_before_the_shuffle(cluster, data_root):
     assert "2, Partial" in final_plan(second_highest_by_supplier(cluster, str(data_root / "sf0.001")))
 

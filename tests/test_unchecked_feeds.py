@@ -6,13 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.plans.batches import BATCH_LOG, QUARTER_STARTS, load_batch, load_in_batches, migrate_in_batches
+from orderloom.plans.migration import Stage, migrate
 from orderloom.plans.nightly import run_all_failed_load
-from orderloom.plans.quarantine import PARKED_LINES, QUARANTINE, load_with_quarantine, migrate_fix_and_resume
-from orderloom.schema import BRANCH_FEED, ERROR_LOG, FEED, LEDGER_TABLES, LINE, LOG_TABLES, MIGRATION_LOG
+from orderloom.plans.quarantine import (
+    PARKED_LINES,
+    QUARANTINE,
+    load_with_quarantine,
+    migrate_fix_and_resume,
+    withdraw_and_resume,
+)
+from orderloom.plans.staging import REFUSED_RECORDS, STAGING, land_records
+from orderloom.schema import BRANCH_FEED, ERROR_LOG, FEED, FEED_FILE, LEDGER_TABLES, LINE, LOG_TABLES, MIGRATION_LOG
 from orderloom.sources.warehouse import Warehouse
 from tests.support.awkward_tables import ALL_TABLES, write_awkward_tables
 from tests.support.row_by_row import Model
-from tests.support.rows import feed, header, invoiced, line, values
+from tests.support.rows import feed, frame, header, invoiced, line, values
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +62,23 @@ def test_bad_rows_are_kept_raw_with_reasons_and_hide_no_good_row(spark, warehous
         (7, "invoice_status:too_long"),
     ]
     assert warehouse.read(QUARANTINE).select(*FEED.columns).exceptAll(rows).isEmpty()
-    assert values(warehouse.read(MIGRATION_LOG), "message") == ["Migration Succeeded"]
+    logged = ("Migration Succeeded", "bad rows quarantined: 5")
+    assert values(warehouse.read(MIGRATION_LOG), "message", "exception_message") == [logged]
+
+
+def test_quarantining_twice_adds_no_rows_but_another_feed_with_the_same_positions_does(spark, warehouse):
+    rows = feed(spark, header(supp_email=None), line("PO404-1"))
+    assert values(load_with_quarantine(warehouse, rows)) == values(load_with_quarantine(warehouse, rows))
+    assert values(warehouse.read(QUARANTINE), "src_seq") == [1, 2]
+    withdraw_and_resume(warehouse, feed(spark, header(supp_email=None), header("PO2", supp_email=None)))
+    assert values(warehouse.read(QUARANTINE), "src_seq") == [1, 2, 2]
+
+
+def test_landing_twice_adds_no_rows(spark, warehouse):
+    texts = ["titles", "PO1" + "," * 16, "cut short"]
+    for _ in range(2):
+        land_records(warehouse, frame(spark, FEED_FILE, [{"file_name": "a", "record_text": text} for text in texts]))
+    assert [values(warehouse.read(table), "src_seq") for table in (STAGING, REFUSED_RECORDS)] == [[2], [3]]
 
 
 def test_withdrawing_and_resuming(spark, make_tables):
@@ -97,6 +121,21 @@ def test_a_restart_goes_on_with_the_next_batch_and_its_parked_lines(spark, wareh
         restarted.read(BATCH_LOG), "batch_no", "rows_offered", "lines_added", "lines_parked"
     ) == [(1, 1, 0, 1), (2, 2, 1, 0)]
     assert restarted.read(LINE).count() == 1
+    assert values(restarted.read(MIGRATION_LOG), "message") == ["Migration Succeeded"] * 2
+
+
+def test_a_parked_line_follows_an_order_that_another_job_loaded_and_the_others_stay(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a warehouse"))
+    load_batch(warehouse, feed(spark, line("PO1-1"), line("PO2-1")).coalesce(1), batch_no=1)
+    migrate(warehouse, feed(spark, header("PO1")), [Stage.SUPPLIERS, Stage.ORDERS])
+    load_batch(warehouse, feed(spark), batch_no=2)
+    assert values(warehouse.read(PARKED_LINES), "order_ref") == ["PO2-1"] and warehouse.read(LINE).count() == 1
+
+
+def test_a_batch_that_breaks_down_is_logged(spark, warehouse):
+    with pytest.raises(Exception, match="supp_email"):
+        load_batch(warehouse, feed(spark, header()).drop("supp_email"), batch_no=1)
+    assert values(warehouse.read(ERROR_LOG), "error_message") == ["Migration Failed"]
 
 
 def test_a_failed_run_adds_one_row_to_each_log(spark, make_tables):
