@@ -2,57 +2,35 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.operators.ids import MAX_ID
-from orderloom.operators.parallelism import LIGHT_TASK_BYTES, use_all_cores
 from orderloom.schema import FEED, Table
-from orderloom.session import concurrently, new_folder
+from orderloom.session import new_folder
 from orderloom.sources.files import Folder
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
+from orderloom.streaming.backlog import BATCH_ROWS, Backlog
 from orderloom.streaming.runner import StreamJob, catch_up
 
-DELIVERIES = 3
-# Cleaning costs far more than reading, so delivered files are made to be shared among tasks.
-_ROWS_PER_GROUP = 100_000
+# Even a small feed comes in this many batches, so that a trial shows the job stopping and resuming.
+MIN_BATCHES = 3
 
 
-def cut_by_arrival(feed: DataFrame, count: int) -> list[DataFrame]:
-    """The feed as up to ``count`` consecutive ranges of ``src_seq``, of about equal size."""
-    cuts = feed.approxQuantile("src_seq", [index / count for index in range(1, count)], relativeError=0.001)
-    pieces = []
-    for cut in sorted({min(int(each), MAX_ID) for each in cuts}):
-        pieces.append(feed.where(F.col("src_seq") <= cut))
-        feed = feed.where(F.col("src_seq") > cut)
-    return [*pieces, feed]
+def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, batch_rows: int = BATCH_ROWS) -> Warehouse:
+    """Run a job over a stored feed in order of arrival, in batches of about ``batch_rows`` rows at most.
 
-
-def _deliver(piece: DataFrame, path: str) -> None:
-    writer = use_all_cores(piece, "src_seq", LIGHT_TASK_BYTES).write
-    writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
-
-
-def backfill(job: StreamJob, root: str, feed: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> Warehouse:
-    """Put a feed into ``inbox`` piece by piece, in order of arrival, and let the job catch up after each.
-
-    The job stops after every piece and resumes from what is on storage. Afterwards it can go on with
-    live files in the same inbox. Returns the warehouse at ``root`` as the job left it.
+    After a crash, calling this again or just restarting the job finishes the work. Backfilling the same rows
+    twice adds nothing. The job can then go on with live files in ``inbox``, which is created if need be.
+    Returns the warehouse at ``root`` as the job left it.
     """
-    spark = feed.sparkSession
-    pieces = cut_by_arrival(feed.select(*FEED.columns), deliveries)
-    # Spark skips names that start with an underscore, so a piece appears only when it is renamed.
-    folder = Folder(spark, f"{inbox}/backfill-{uuid.uuid4().hex}")
-    concurrently(spark, *(partial(_deliver, piece, f"{folder.path}/_{index}") for index, piece in enumerate(pieces)))
-    for index in range(len(pieces)):
-        folder.rename(f"_{index}", str(index))
-        catch_up(job, Warehouse(spark, root), inbox)
-    return Warehouse(spark, root)
+    warehouse = Warehouse(feed.sparkSession, root)
+    Backlog(warehouse, job.name).add(feed.select(*job.reads), batch_rows, MIN_BATCHES)
+    if not (live := Folder(warehouse.spark, inbox)).exists():
+        live.create()
+    catch_up(job, warehouse, inbox)
+    return warehouse
 
 
 def trial_backfill(

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
 from orderloom.operators.constraints import good_rows
-from orderloom.operators.joins import join_to_one, union_all
-from orderloom.operators.merge import upsert
+from orderloom.operators.joins import mentioned_in, union_all
 from orderloom.plans.batches import load_with_parked_lines
-from orderloom.plans.feed import clean_headers, clean_lines
+from orderloom.plans.feed import HEADER_COLUMNS, LINE_COLUMNS, clean_headers, clean_lines
 from orderloom.plans.migration import stored_id
+from orderloom.plans.quarantine import logged_load
 from orderloom.plans.repeats import HAS_IDENTITY, LINE_KEY, claims
 from orderloom.plans.stages import check_suppliers
 from orderloom.plans.staging import STAGING, with_nulls_for_empty_text
@@ -31,9 +31,12 @@ from orderloom.session import new_folder
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Draft, Snapshot, scratch_warehouse
 from orderloom.streaming.backfill import backfill, trial_backfill
+from orderloom.streaming.change_log import ChangeLog
 from orderloom.streaming.runner import StreamJob, when_first_seen
 
-CURRENT_SUPPLIERS = Table("current_supplier", *SUPPLIER.fields[1:], number("last_seq"), number("header_count"))
+CURRENT_SUPPLIERS = ChangeLog(
+    Table("current_supplier", *SUPPLIER.fields[1:], number("last_seq"), number("header_count")), keys=["name"]
+)
 PASSED_LINES = Table(
     "passed_line",
     number("src_seq"),
@@ -49,13 +52,11 @@ def _land_first_deliveries(draft: Draft, rows: DataFrame) -> None:
     """Append the rows that are not redeliveries. Rows without a sending time cannot be told from one and all land.
 
     The staging table is the memory, which saves holding a second copy of the feed as stream state. A
-    redelivery keeps its sending time, so only the files that cover the batch's times are read.
+    redelivery keeps its sending time, so only the staged rows with one of the batch's very times are compared.
     """
-    earliest, latest = rows.selectExpr("string(min(sent_at))", "string(max(sent_at))").first()
-    covered = F.col("sent_at").between(F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz"))
-    content = FEED.columns[1:]
+    timed, content = rows.where("sent_at IS NOT NULL"), FEED.columns[1:]
     firsts = (
-        union_all([rows.where("sent_at IS NOT NULL"), draft.read(STAGING).where(covered).select(*content)])
+        union_all([timed, mentioned_in(draft.read(STAGING), timed, "sent_at", row_id="src_seq").select(*content)])
         .groupBy(*content)
         .agg(F.min("src_seq").alias("src_seq"), F.bool_or(F.isnull("src_seq")).alias("is_landed"))
         .where("NOT is_landed")
@@ -77,10 +78,6 @@ def _latest_supplier_details(feed: DataFrame) -> DataFrame:
     return latest.select("name", "details.*", "last_seq", "header_count")
 
 
-def _upsert_suppliers(draft: Draft, suppliers: DataFrame) -> None:
-    draft.replace({CURRENT_SUPPLIERS: upsert(draft.read(CURRENT_SUPPLIERS), suppliers, ["name"])})
-
-
 def _first_lines(feed: DataFrame) -> DataFrame:
     """The lines that are the first to claim their own key."""
     claimed = claims(clean_lines(feed).select("src_seq", *LINE_KEY).where(HAS_IDENTITY))
@@ -94,11 +91,14 @@ def _pass_on_lines(draft: Draft, lines: DataFrame) -> None:
 
 # In these three the first batch to bring a row wins, which is its lowest src_seq if batches follow src_seq.
 LAND_ROWS = StreamJob("land_rows", with_nulls_for_empty_text, _land_first_deliveries)
-LOAD_LEDGER = StreamJob("load_ledger", lambda feed: feed, load_with_parked_lines)
-DEDUPLICATE_LINES = StreamJob("deduplicate_lines", _first_lines, _pass_on_lines, stateful=True)
+LOAD_LEDGER = StreamJob("load_ledger", lambda feed: feed, load_with_parked_lines, around=logged_load)
+DEDUPLICATE_LINES = StreamJob("deduplicate_lines", _first_lines, _pass_on_lines, stateful=True, reads=LINE_COLUMNS)
 # This one gives the same table for any order of arrival.
-TRACK_SUPPLIERS = StreamJob("track_suppliers", _latest_supplier_details, _upsert_suppliers, stateful=True)
+TRACK_SUPPLIERS = StreamJob(
+    "track_suppliers", _latest_supplier_details, CURRENT_SUPPLIERS.record, stateful=True, reads=HEADER_COLUMNS
+)
 JOBS = (LAND_ROWS, LOAD_LEDGER, DEDUPLICATE_LINES, TRACK_SUPPLIERS)
+CHANGE_LOGS = (CURRENT_SUPPLIERS,)
 
 
 def orders_touched(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -115,7 +115,7 @@ def orders_touched(before: Snapshot, after: Snapshot) -> DataFrame:
     )
     orders = after.read(ORDER).withColumn("is_new", F.isnull(stored_id(before, ORDER)))
     touched = orders.join(gains, "order_id", "left").where("is_new OR lines > 0")
-    return join_to_one(touched, after.read(SUPPLIER), "supplier_id", "left").select(
+    return after.ledger.link("supplier_id").join_parents(touched, after.read(SUPPLIER), "left").select(
         "order_ref",
         "is_new",
         F.col("name").alias("supplier_name"),
@@ -144,7 +144,7 @@ def stream_migrate_data(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_supplier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each supplier's latest valid details from a stream of headers, and return the table."""
-    return trial_backfill(TRACK_SUPPLIERS, spark, data_dir).read(CURRENT_SUPPLIERS)
+    return CURRENT_SUPPLIERS.current(trial_backfill(TRACK_SUPPLIERS, spark, data_dir).current)
 
 
 @query

@@ -7,52 +7,77 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderloom.catalog import query
-from orderloom.functions.amounts import as_total
 from orderloom.functions.dates import epoch_micros, month_of, normalize_date
-from orderloom.operators.joins import absent_from, mentioned_in
-from orderloom.operators.merge import first_per_key, last_per_key, upsert
+from orderloom.functions.references import parent_ref
+from orderloom.functions.text import trimmed
+from orderloom.operators.joins import mentioned_in, present_in
+from orderloom.operators.merge import first_per_key
+from orderloom.operators.pruning import in_ranges, key_ranges
 from orderloom.operators.time_range import least_in_range
-from orderloom.plans.feed import IS_HEADER, IS_INVOICED_LINE, IS_LINE, clean_headers, clean_lines
+from orderloom.plans.feed import (
+    HEADER_COLUMNS,
+    IS_HEADER,
+    IS_INVOICED_LINE,
+    IS_LINE,
+    LINE_COLUMNS,
+    clean_headers,
+    clean_lines,
+)
 from orderloom.schema import BRANCH_FEED, LINE, MONEY, MONEY_TOTAL, Field, Table, number, text
 from orderloom.sources.warehouse import Draft, Snapshot
 from orderloom.streaming.backfill import trial_backfill
-from orderloom.streaming.runner import StreamJob, when_first_seen
+from orderloom.streaming.change_log import ChangeLog
+from orderloom.streaming.runner import StreamJob, aggregate_with_novelty, when_first_seen
 
 # How long before and after a line its header may have been sent.
 HEADER_LEAD = timedelta(days=90)
 HEADER_DELAY = timedelta(days=7)
 
-DAILY_QUALITY = Table(
-    "daily_quality",
-    Field("sent_date", T.DateType()),
-    *map(number, ("row_count", "header_count", "line_count", "unreadable_dates", "dirty_amounts")),
+DAILY_QUALITY = ChangeLog(
+    Table(
+        "daily_quality",
+        Field("sent_date", T.DateType()),
+        *map(number, ("row_count", "header_count", "line_count", "unreadable_dates", "dirty_amounts")),
+    ),
+    keys=["sent_date"],
 )
-SUPPLIER_MONTHS = Table(
-    "supplier_month",
-    text("supplier_name"),
-    Field("period", T.DateType()),
-    number("order_count"),
-    Field("order_total", MONEY_TOTAL),
+SUPPLIER_MONTHS = ChangeLog(
+    Table(
+        "supplier_month",
+        text("supplier_name"),
+        Field("period", T.DateType()),
+        number("order_count"),
+        Field("order_total", MONEY_TOTAL),
+    ),
+    keys=["supplier_name", "period"],
+    increments=True,
 )
 
 _BILLED_LINE = ("invoice_reference", "order_ref", "order_line_number", "order_line_description")
-BILLING_NOTICES = Table(
-    "billing_notice",
-    number("src_seq"),
-    Field("sent_at", T.TimestampNTZType()),
-    text("invoice_reference"),
-    text("order_ref"),
-    LINE["order_line_number"],
-    LINE["order_line_description"],
-    Field("is_pending", T.BooleanType()),
-    Field("invoice_amount", MONEY),
+# What each billed line that was ever pending adds to its invoice; null once it is settled.
+PENDING_LINES = ChangeLog(
+    Table(
+        "pending_line",
+        text("invoice_reference"),
+        text("order_ref"),
+        LINE["order_line_number"],
+        LINE["order_line_description"],
+        Field("pending_amount", MONEY),
+    ),
+    keys=_BILLED_LINE,
+    listed="pending_amount IS NOT NULL",
 )
-FOLLOW_UPS = Table(
-    "follow_up",
-    text("invoice_reference"),
-    number("billed_lines"),
-    number("pending_lines"),
-    Field("pending_amount", MONEY_TOTAL),
+FOLLOW_UPS = ChangeLog(
+    Table(
+        "follow_up",
+        text("invoice_reference"),
+        number("billed_lines"),
+        number("pending_lines"),
+        Field("pending_amount", MONEY_TOTAL),
+    ),
+    keys=["invoice_reference"],
+    increments=True,
+    listed="pending_lines > 0",
 )
 
 SEEN_HEADERS = Table("seen_header", number("src_seq"), text("order_ref"), number("sent_micros"), text("name"))
@@ -61,6 +86,11 @@ HEADER_MATCHES = Table(
     "header_match", number("src_seq"), number("header_seq"), number("header_micros"), text("supplier_name")
 )
 
+_QUALITY_COLUMNS = (
+    *("src_seq", "sent_at", "order_ref", "invoice_reference"),
+    *("order_date", "invoice_date", "order_total_amount", "order_line_amount"),
+)
+
 
 def _daily_quality(feed: DataFrame) -> DataFrame:
     loaded = feed.where("sent_at IS NOT NULL").selectExpr(
@@ -80,10 +110,6 @@ def _daily_quality(feed: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_days(draft: Draft, days: DataFrame) -> None:
-    draft.replace({DAILY_QUALITY: upsert(draft.read(DAILY_QUALITY), days, ["sent_date"])})
-
-
 def _new_orders(feed: DataFrame) -> DataFrame:
     """The supplier, date and total on each order's first header, if all three are usable."""
     first = F.min_by(F.struct("name", "order_date", "order_total_amount"), "src_seq").alias("first")
@@ -91,47 +117,67 @@ def _new_orders(feed: DataFrame) -> DataFrame:
 
 
 def _add_orders(draft: Draft, orders: DataFrame) -> None:
-    increments = orders.select("name", month_of("order_date"), F.lit(1), "order_total_amount")
-    totals = draft.read(SUPPLIER_MONTHS).union(increments).groupBy("supplier_name", "period")
-    draft.replace({SUPPLIER_MONTHS: totals.agg(*(F.sum(name).alias(name) for name in ("order_count", "order_total")))})
-
-
-def _billing_notices(feed: DataFrame) -> DataFrame:
-    lines = clean_lines(feed.where(IS_INVOICED_LINE), "sent_at")
-    return lines.withColumn("is_pending", F.expr("invoice_status <=> 'Pending'")).select(*BILLING_NOTICES.columns)
-
-
-def _update_follow_ups(draft: Draft, notices: DataFrame) -> None:
-    """Record the notices, and work out afresh just the invoices that they touch."""
-    [notices] = draft.append_and_read({BILLING_NOTICES: notices})
-    history = mentioned_in(draft.read(BILLING_NOTICES), notices, "invoice_reference", row_id="src_seq")
-    still_pending = (
-        last_per_key(history, _BILLED_LINE, F.struct("sent_at", "src_seq"))
-        .groupBy("invoice_reference")
-        .agg(
-            F.count("*").alias("billed_lines"),
-            F.count_if("is_pending").alias("pending_lines"),
-            as_total(F.expr("sum(invoice_amount) FILTER (WHERE is_pending)")).alias("pending_amount"),
-        )
-        .where("pending_lines > 0")
+    months = orders.groupBy("name", month_of("order_date")).agg(F.count("*"), F.sum("order_total_amount"))
+    SUPPLIER_MONTHS.record(draft, months.toDF(*SUPPLIER_MONTHS.table.columns))
+
+
+def _latest_notices(feed: DataFrame) -> DataFrame:
+    """Per billed line, the ``pending_amount`` of its latest notice, or null if that is not pending."""
+    pending_amount = F.expr("if(invoice_status = 'Pending', zeroifnull(invoice_amount), NULL)")
+    return aggregate_with_novelty(
+        clean_lines(feed.where(IS_INVOICED_LINE), "sent_at"),
+        _BILLED_LINE,
+        F.max_by(pending_amount, F.struct("sent_at", "src_seq")).alias("pending_amount"),
+        (F.count(pending_amount) > 0).alias("was_ever_pending"),
+    )
+
+
+def _update_follow_ups(draft: Draft, lines: DataFrame) -> None:
+    """Add what the batch's billed lines now contribute to their invoices, and take back what they did before."""
+    resent = lines.where("was_ever_pending AND NOT is_new")
+    on_record = mentioned_in(draft.read(PENDING_LINES.stored), resent, "invoice_reference", row_id="order_ref")
+    earlier = PENDING_LINES.fold(present_in(on_record, resent, *_BILLED_LINE))
+    changes = lines.selectExpr("invoice_reference", "is_new", "pending_amount", "1 AS sign").union(
+        earlier.selectExpr("invoice_reference", "false", "pending_amount", "-1")
+    )
+    increments = changes.groupBy("invoice_reference").agg(
+        F.count_if("is_new").alias("billed_lines"),
+        F.expr("sum(if(pending_amount IS NULL, 0, sign)) AS pending_lines"),
+        F.expr("sum(sign * zeroifnull(pending_amount)) AS pending_amount"),
     )
-    untouched = absent_from(draft.read(FOLLOW_UPS), notices, "invoice_reference")
-    draft.replace({FOLLOW_UPS: untouched.union(still_pending)})
+    FOLLOW_UPS.record(draft, increments.where("billed_lines <> 0 OR pending_lines <> 0 OR pending_amount <> 0"))
+    PENDING_LINES.record(draft, lines.where("was_ever_pending").sortWithinPartitions("invoice_reference"))
+
+
+def _references_in_time(feed: DataFrame) -> DataFrame:
+    return feed.where("order_ref <> ''").select(
+        "src_seq",
+        F.expr(IS_HEADER).alias("is_header"),
+        parent_ref("order_ref").alias("order_ref"),
+        epoch_micros("sent_at").alias("sent_micros"),
+        trimmed("supplier_name").alias("name"),
+    )
+
+
+def _sent_near(history: DataFrame, batch: DataFrame, before: int, after: int) -> DataFrame:
+    """The earlier rows of the batch's orders. Files from times that none of its rows can reach are skipped."""
+    reach = ((first - before, last + after) for first, last in key_ranges(batch, "sent_micros"))
+    return mentioned_in(history.where(in_ranges("sent_micros", reach)), batch, "order_ref", row_id="src_seq")
 
 
 def _match_lines(draft: Draft, rows: DataFrame) -> None:
     """Match the batch's lines, and again the earlier lines of each order that it brings a header for."""
+    lead, delay = (span // timedelta(microseconds=1) for span in (HEADER_LEAD, HEADER_DELAY))
     earlier_headers, earlier_lines = draft.read(SEEN_HEADERS), draft.read(SEEN_LINES)
+    # Sorted by reference, a file's few old references no longer widen the bounds of all its pages.
+    rows = rows.sortWithinPartitions("order_ref")
     headers, lines = draft.append_and_read(
-        {SEEN_HEADERS: clean_headers(rows, "sent_micros"), SEEN_LINES: clean_lines(rows, "sent_micros")}
+        {SEEN_HEADERS: rows.where("is_header"), SEEN_LINES: rows.where("NOT is_header")}
     )
-    affected = lines.union(mentioned_in(earlier_lines, headers, "order_ref", row_id="src_seq"))
-    known = headers.union(mentioned_in(earlier_headers, lines, "order_ref", row_id="src_seq"))
+    affected = lines.union(_sent_near(earlier_lines, headers, before=delay, after=lead))
+    known = headers.union(_sent_near(earlier_headers, lines, before=lead, after=delay))
     events = known.selectExpr("order_ref AS key", "sent_micros AS time", "struct(src_seq, sent_micros, name) AS event")
-    microsecond = timedelta(microseconds=1)
-    found = least_in_range(
-        affected.toDF("id", "key", "time"), events, HEADER_LEAD // microsecond, HEADER_DELAY // microsecond
-    )
+    found = least_in_range(affected.toDF("id", "key", "time"), events, lead, delay)
     matches = found.where("event IS NOT NULL").select("id", "event.*").toDF(*HEADER_MATCHES.columns)
     draft.append({HEADER_MATCHES: matches})
 
@@ -149,32 +195,35 @@ def current_matches(tables: Snapshot) -> DataFrame:
 
 
 # These three give the same tables for any order of arrival.
-WATCH_QUALITY = StreamJob("watch_quality", _daily_quality, _upsert_days, stateful=True)
-FOLLOW_UP_INVOICES = StreamJob("follow_up_invoices", _billing_notices, _update_follow_ups)
+WATCH_QUALITY = StreamJob("watch_quality", _daily_quality, DAILY_QUALITY.record, stateful=True, reads=_QUALITY_COLUMNS)
+FOLLOW_UP_INVOICES = StreamJob(
+    "follow_up_invoices", _latest_notices, _update_follow_ups, stateful=True, reads=(*LINE_COLUMNS, "sent_at")
+)
 MATCH_HEADERS = StreamJob(
-    "match_headers", lambda feed: feed.withColumn("sent_micros", epoch_micros("sent_at")), _match_lines
+    "match_headers", _references_in_time, _match_lines, reads=("src_seq", "order_ref", "supplier_name", "sent_at")
 )
 # Here the first batch to bring an order wins, which is its lowest src_seq if batches follow src_seq.
-TOTAL_SUPPLIERS = StreamJob("total_suppliers", _new_orders, _add_orders, stateful=True)
+TOTAL_SUPPLIERS = StreamJob("total_suppliers", _new_orders, _add_orders, stateful=True, reads=HEADER_COLUMNS)
 JOBS = (WATCH_QUALITY, FOLLOW_UP_INVOICES, MATCH_HEADERS, TOTAL_SUPPLIERS)
+CHANGE_LOGS = (DAILY_QUALITY, SUPPLIER_MONTHS, PENDING_LINES, FOLLOW_UPS)
 
 
 @query
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the volume and dirt of the arriving branch feed, and return the daily counts."""
-    return trial_backfill(WATCH_QUALITY, spark, data_dir, BRANCH_FEED).read(DAILY_QUALITY)
+    return DAILY_QUALITY.current(trial_backfill(WATCH_QUALITY, spark, data_dir, BRANCH_FEED).current)
 
 
 @query
 def stream_supplier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep order totals per supplier and month from a stream, counting each order once, and return them."""
-    return trial_backfill(TOTAL_SUPPLIERS, spark, data_dir).read(SUPPLIER_MONTHS)
+    return SUPPLIER_MONTHS.current(trial_backfill(TOTAL_SUPPLIERS, spark, data_dir).current)
 
 
 @query
 def stream_invoice_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a list of invoices with pending lines, which drop off once settled, and return it."""
-    return trial_backfill(FOLLOW_UP_INVOICES, spark, data_dir).read(FOLLOW_UPS)
+    return FOLLOW_UPS.current(trial_backfill(FOLLOW_UP_INVOICES, spark, data_dir).current)
 
 
 @query

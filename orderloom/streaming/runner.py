@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.schema import FEED
-from orderloom.session import STREAM_STATE_SETTINGS, checkpoint, temporary_settings
+from orderloom.session import STREAM_STATE_SETTINGS, checkpoint, released_afterwards, temporary_settings
 from orderloom.sources.warehouse import Draft, Warehouse
+from orderloom.streaming.backlog import Backlog
+
+# The most Parquet that one batch takes from an inbox. Further files wait for the next batch.
+BATCH_BYTES = 4 * 2**30
 
 # A stream copies its session's settings as it starts, so streams start one at a time.
 _starting = threading.Lock()
@@ -23,18 +28,22 @@ class StreamJob:
     """``transform`` shapes the stream, and ``merge`` writes each of its batches into the tables.
 
     If ``transform`` aggregates, Spark's state store keeps the aggregate, and a batch holds the current
-    row of each key that it touched. Such a job must say ``stateful``.
+    row of each key that it touched. Such a job must say ``stateful``. The job sees the feed columns
+    that it ``reads``, and each batch is applied inside the context that ``around`` gives.
     """
 
     name: str
     transform: Callable[[DataFrame], DataFrame]
     merge: Callable[[Draft, DataFrame], object]
     stateful: bool = False
+    reads: Sequence[str] = tuple(FEED.columns)
+    around: Callable[[Warehouse], AbstractContextManager] = nullcontext
 
 
-def read_feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The Parquet feed files that appear anywhere under ``inbox``, as a stream."""
-    return spark.readStream.schema(FEED.schema).option("recursiveFileLookup", True).parquet(inbox)
+def read_feed_stream(spark: SparkSession, inbox: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The Parquet feed files that appear anywhere under ``inbox`` as a stream, oldest first and in bounded batches."""
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(FEED.schema).options(recursiveFileLookup=True, **limit).parquet(inbox)
 
 
 def start(job: StreamJob, warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -50,28 +59,48 @@ def start(job: StreamJob, warehouse: Warehouse, stream: DataFrame, every: str |
             batch = checkpoint(batch)
         # A stateful stream switches adaptive execution off in its session, but the merge's joins need it.
         with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            warehouse.apply_once(job.name, batch_no, lambda draft: job.merge(draft, batch))
+            with released_afterwards(spark), job.around(warehouse):
+                warehouse.apply_once(job.name, batch_no, lambda draft: job.merge(draft, batch))
 
-    writer = job.transform(stream).writeStream.outputMode("update").foreachBatch(merge_once)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = stream.sparkSession
+    # A piece of a backfill is bounded already, and cutting it again would mix up its order.
+    backfilled = read_feed_stream(spark, Backlog(warehouse, job.name).open_outlet(), batch_bytes=None)
+    feed = stream.select(*job.reads).union(backfilled.select(*job.reads))
+    writer = job.transform(feed).writeStream.outputMode("update").foreachBatch(merge_once)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _starting:
         settings = {name: spark.conf.get(name, default) for name, default in STREAM_STATE_SETTINGS.items()}
         with temporary_settings(spark, settings):
             return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{job.name}")
 
 
-def catch_up(job: StreamJob, warehouse: Warehouse, inbox: str) -> None:
-    """Process the files that have arrived in ``inbox`` since the job last ran, and stop."""
-    start(job, warehouse, read_feed_stream(warehouse.spark, inbox)).awaitTermination()
+def catch_up(job: StreamJob, warehouse: Warehouse, inbox: str, batch_bytes: int = BATCH_BYTES) -> None:
+    """Process the files that have arrived in ``inbox`` and whatever is left of a backfill, and stop.
+
+    The job stops after each piece of a backfill and resumes from its saved progress.
+    """
+    backlog = Backlog(warehouse, job.name)
+    # After a crash, the piece that is out already is finished before another joins it.
+    if not backlog.has_begun():
+        backlog.release_next()
+    while True:
+        start(job, warehouse, read_feed_stream(warehouse.spark, inbox, batch_bytes)).awaitTermination()
+        if not backlog.release_next():
+            return
+
+
+def aggregate_with_novelty(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream by key, and add ``is_new``: whether this is the first batch to bring the key.
+
+    In a stream the current time is the batch's, and stays the same when a batch is replayed.
+    """
+    per_key = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return per_key.agg(*aggregates, (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
 
 
 def when_first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream by key, and pass each key on only in the batch that first brings it.
 
-    Unlike ``dropDuplicates``, this can choose among a batch's rows, and reduces a hot key before the
-    shuffle. In a stream the current time is the batch's, and stays the same when a batch is replayed.
+    Unlike ``dropDuplicates``, this can choose among a batch's rows, and reduces a hot key before the shuffle.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    per_key = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    return per_key.agg(*aggregates, is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    return aggregate_with_novelty(stream, keys, *aggregates).where("is_new").drop("is_new")

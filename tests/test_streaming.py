@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from orderloom.catalog import equivalent_sql
 from orderloom.plans.quarantine import PARKED_LINES, QUARANTINE
 from orderloom.plans.staging import STAGING
-from orderloom.schema import BRANCH_FEED, FEED, LINE
+from orderloom.schema import BRANCH_FEED, FEED, LINE, MIGRATION_LOG, Table, number
 from orderloom.session import STREAM_STATE_SETTINGS
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming import loading, monitoring
+from orderloom.streaming import change_log, loading, monitoring
 from orderloom.streaming.runner import catch_up
 from tests.support.awkward_tables import feed_rows, write_empty_tables
 from tests.support.compare import assert_same_rows, run_sql
@@ -34,6 +34,10 @@ def deliver(spark, tmp_path):
     return deliver_rows
 
 
+def rows_of(table):
+    return lambda tables: tables.read(table)
+
+
 class DiesAfterPublishing(Warehouse):
     """The tables have the batch, but Spark has not recorded that, and will replay it."""
 
@@ -45,21 +49,9 @@ class DiesAfterPublishing(Warehouse):
 @pytest.mark.parametrize(
     "job, query, result",
     [
-        (
-            loading.TRACK_SUPPLIERS,
-            loading.stream_supplier_upsert,
-            lambda tables: tables.read(loading.CURRENT_SUPPLIERS),
-        ),
-        (
-            monitoring.WATCH_QUALITY,
-            monitoring.stream_feed_quality,
-            lambda tables: tables.read(monitoring.DAILY_QUALITY),
-        ),
-        (
-            monitoring.FOLLOW_UP_INVOICES,
-            monitoring.stream_invoice_follow_up,
-            lambda tables: tables.read(monitoring.FOLLOW_UPS),
-        ),
+        (loading.TRACK_SUPPLIERS, loading.stream_supplier_upsert, loading.CURRENT_SUPPLIERS.current),
+        (monitoring.WATCH_QUALITY, monitoring.stream_feed_quality, monitoring.DAILY_QUALITY.current),
+        (monitoring.FOLLOW_UP_INVOICES, monitoring.stream_invoice_follow_up, monitoring.FOLLOW_UPS.current),
         (monitoring.MATCH_HEADERS, monitoring.stream_line_header_match, monitoring.current_matches),
     ],
     ids=["suppliers", "quality", "follow-ups", "matches"],
@@ -78,21 +70,21 @@ def test_rows_may_arrive_in_any_order(deliver, tmp_path, job, query, result):
 
 
 @pytest.mark.parametrize(
-    "job, table, column, expected",
+    "job, result, column, expected",
     [
-        (loading.LAND_ROWS, STAGING, "src_seq", [1, 2, 5, 6]),
-        (loading.DEDUPLICATE_LINES, loading.PASSED_LINES, "src_seq", [2, 6]),
-        (loading.TRACK_SUPPLIERS, loading.CURRENT_SUPPLIERS, "header_count", [3]),
-        (loading.LOAD_LEDGER, LINE, "order_line_number", [1, 2]),
-        (monitoring.TOTAL_SUPPLIERS, monitoring.SUPPLIER_MONTHS, "order_count", [2]),
+        (loading.LAND_ROWS, rows_of(STAGING), "src_seq", [1, 2, 5, 6]),
+        (loading.DEDUPLICATE_LINES, rows_of(loading.PASSED_LINES), "src_seq", [2, 6]),
+        (loading.TRACK_SUPPLIERS, loading.CURRENT_SUPPLIERS.current, "header_count", [3]),
+        (loading.LOAD_LEDGER, rows_of(LINE), "order_line_number", [1, 2]),
+        (monitoring.TOTAL_SUPPLIERS, monitoring.SUPPLIER_MONTHS.current, "order_count", [2]),
     ],
     ids=["staging", "lines", "suppliers", "ledger", "totals"],
 )
-def test_a_replayed_batch_loses_and_doubles_nothing(deliver, job, table, column, expected):
+def test_a_replayed_batch_loses_and_doubles_nothing(deliver, job, result, column, expected):
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(job, [header(), line()], DiesAfterPublishing)
     tables = deliver(job, [header(src_seq=3), line(src_seq=4), header("PO2", src_seq=5), line("PO1-2", src_seq=6)])
-    assert values(tables.read(table), column) == expected
+    assert values(result(tables), column) == expected
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, deliver, tmp_path):
@@ -125,13 +117,35 @@ def test_lines_wait_for_their_order_across_restarts(deliver):
     tables = deliver(loading.LOAD_LEDGER, [line(src_seq=3), header(src_seq=4)])
     assert tables.read(PARKED_LINES).isEmpty() and tables.read(LINE).count() == 1
     assert values(tables.read(QUARANTINE), "src_seq", "problems") == [(2, "line_number:invalid")]
+    assert values(tables.read(MIGRATION_LOG), "m_log_id", "exception_message") == [
+        (1, None),
+        (2, "bad rows quarantined: 1"),
+    ]
 
 
 def test_a_settled_invoice_leaves_the_list_and_an_older_notice_cannot_bring_it_back(deliver):
     def follow_ups_after(src_seq, day, status):
         notice = invoiced(src_seq=src_seq, sent_at=datetime(2023, 1, day), invoice_status=status)
-        return values(deliver(monitoring.FOLLOW_UP_INVOICES, [notice]).read(monitoring.FOLLOW_UPS))
+        return values(monitoring.FOLLOW_UPS.current(deliver(monitoring.FOLLOW_UP_INVOICES, [notice])))
 
     assert follow_ups_after(1, 10, "Pending") == [("INV1", 1, 1, 400)]
     assert follow_ups_after(2, 20, "Paid") == []
     assert follow_ups_after(3, 15, "Pending") == []
+
+
+def test_an_inbox_is_taken_in_bounded_batches(spark, warehouse, tmp_path):
+    for position in range(3):
+        write_table(tmp_path / "inbox", FEED, [header(f"PO{position}", src_seq=position)], name=f"file-{position}")
+    catch_up(loading.LAND_ROWS, warehouse, str(tmp_path / "inbox"), batch_bytes=1)
+    assert len(warehouse.current.folders_of(STAGING)) == warehouse.read(STAGING).count() == 3
+
+
+@pytest.mark.parametrize("increments, expected", [(False, [(0, 6), (1, 5)]), (True, [(0, 12), (1, 9)])])
+def test_merging_a_change_log_changes_no_row(spark, warehouse, monkeypatch, increments, expected):
+    monkeypatch.setattr(change_log, "MERGE_FACTOR", 2)
+    log = change_log.ChangeLog(Table("figure", number("key"), number("value")), ["key"], increments)
+    with warehouse.change() as draft:
+        for batch in range(1, 7):
+            log.record(draft, spark.sql(f"SELECT {batch % 2} AS key, {batch} AS value"))
+    assert len(warehouse.current.folders_of(log.stored)) == 2
+    assert values(log.current(warehouse.current)) == expected
