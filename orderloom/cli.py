@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
@@ -23,17 +24,19 @@ from orderloom.plans.nightly import load_and_report
 from orderloom.plans.period_totals import update_period_totals
 from orderloom.plans.quarantine import load_with_quarantine, withdraw_and_resume
 from orderloom.plans.staging import REFUSED_RECORDS, STAGING, land_records
+from orderloom.quality.integrity import count_violations
 from orderloom.reports.exports import standard_exports, write_reports
 from orderloom.reports.flat_feed import flatten
 from orderloom.reports.suppliers import PERIOD_END, PERIOD_START
 from orderloom.schema import FEED, FEED_FILE, INVOICE_LINE_ENTRY, WAREHOUSE_TABLES, Table
-from orderloom.session import build_session
+from orderloom.session import build_session, released_afterwards
 from orderloom.sources.delimited import read_as_feed, write_feed_files
-from orderloom.sources.tables import read_paths
+from orderloom.sources.tables import read_ledger, read_paths, read_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import loading, monitoring
 from orderloom.streaming.backfill import backfill
-from orderloom.streaming.runner import read_feed_stream, start
+from orderloom.streaming.backlog import BATCH_ROWS
+from orderloom.streaming.runner import BATCH_BYTES, catch_up, read_feed_stream, start
 
 FEED_READERS = {
     "parquet": lambda spark, path: read_paths(spark, FEED, [path]),
@@ -67,9 +70,13 @@ def _print_outcome(outcome: Outcome) -> None:
 
 
 def _init(options: argparse.Namespace) -> bool:
-    """Create a warehouse, empty or on top of existing tables."""
+    """Create a warehouse, empty or on top of existing tables, whose ids must be unique. Other faults are listed."""
     warehouse = Warehouse(build_session(), options.warehouse)
     if options.data:
+        for table in WAREHOUSE_TABLES:
+            require_key(read_table(warehouse.spark, options.data, table), table.key)
+        for fault in sorted(count_violations(read_ledger(warehouse.spark, options.data)).collect()):
+            print(f"{fault.table_name}.{fault.column_name}: {fault.problem} on {fault.row_count} row(s)")
         warehouse.adopt(options.data, WAREHOUSE_TABLES)
     warehouse.create_tables(WAREHOUSE_TABLES)
     return True
@@ -151,9 +158,14 @@ def _stream(options: argparse.Namespace) -> bool:
     """Run a streaming job on the feed files in an inbox."""
     spark, job = build_session(), STREAM_JOBS[options.job]
     if options.backfill:
-        backfill(job, options.warehouse, _read_input(spark, FEED, options.backfill), options.inbox)
-    stream = read_feed_stream(spark, options.inbox)
-    start(job, Warehouse(spark, options.warehouse), stream, options.every).awaitTermination()
+        feed = _read_input(spark, FEED, options.backfill)
+        warehouse = backfill(job, options.warehouse, feed, options.inbox, options.batch_rows)
+    else:
+        warehouse = Warehouse(spark, options.warehouse)
+        catch_up(job, warehouse, options.inbox, options.batch_bytes)
+    if options.every:
+        stream = read_feed_stream(spark, options.inbox, options.batch_bytes)
+        start(job, warehouse, stream, options.every).awaitTermination()
     return True
 
 
@@ -173,7 +185,10 @@ def _query(options: argparse.Namespace) -> bool:
 def _sql(options: argparse.Namespace) -> bool:
     """Run a Spark SQL query on a warehouse's tables."""
     spark = build_session()
-    Warehouse.existing(spark, options.warehouse).current.create_views()
+    tables = Warehouse.existing(spark, options.warehouse).current
+    tables.create_views()
+    for log in (*loading.CHANGE_LOGS, *monitoring.CHANGE_LOGS):
+        log.current(tables).createOrReplaceTempView(log.table.name)
     create_sql_function(spark)
     return _deliver(spark.sql(options.statement), options)
 
@@ -220,7 +235,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, warehouse)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet feed files arrive")
-    stream.add_argument("--backfill", help="a stored Parquet feed to send through the inbox first")
+    stream.add_argument("--backfill", help="a stored Parquet feed to work through first")
+    stream.add_argument("--batch-rows", type=int, default=BATCH_ROWS, help="the size of a backfill's batches")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the most a batch takes from the inbox")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     command(_sql, warehouse, output).add_argument("statement")
     named = command(_query, output)
@@ -234,7 +251,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     try:
-        return 0 if options.action(options) else 1
+        with nullcontext() if options.action is _list else released_afterwards(build_session()):
+            return 0 if options.action(options) else 1
     except (AnalysisException, BrokenKeyError, FileExistsError, FileNotFoundError) as mistake:
         print(f"orderloom: {mistake}", file=sys.stderr)
         return 2

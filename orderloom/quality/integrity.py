@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.functions.references import order_number
-from orderloom.operators.constraints import orphans
+from orderloom.operators.constraints import length_rules, list_problems, not_null_rules, orphans, with_problems
 from orderloom.operators.joins import union_all
 from orderloom.operators.ordered import last_before, look_back
 from orderloom.plans.feed import IS_HEADER
-from orderloom.schema import FEED, INVOICE_LINE, INVOICE_LINE_ENTRY, LINE, ORDER
+from orderloom.schema import FEED, INVOICE_LINE, INVOICE_LINE_ENTRY, LEDGER_TABLES, LINE, ORDER
 from orderloom.sources.tables import Ledger, read_ledger, read_table
 
 ORDER_PREFIX = "PO"
@@ -50,6 +50,19 @@ def find_broken_links(ledger: Ledger, entries: DataFrame) -> DataFrame:
     )
 
 
+def count_violations(ledger: Ledger) -> DataFrame:
+    """Per ``table_name``, ``column_name`` and ``problem``, the ``row_count`` that a load would have refused."""
+    found = []
+    for table in LEDGER_TABLES:
+        rows = ledger.read(table).withColumn("table_name", F.lit(table.name))
+        checked = with_problems(rows, not_null_rules(table.fields) + length_rules(table.fields))
+        found.append(list_problems(checked, "table_name"))
+        for link in table.links:
+            unlinked = orphans(rows, ledger.read(link.parent), link.name, table.key)
+            found.append(unlinked.selectExpr("table_name", f"'{link.name}' AS column_name", "'orphan' AS problem"))
+    return union_all(found).groupBy("table_name", "column_name", "problem").agg(F.count("*").alias("row_count"))
+
+
 def find_numbering_gaps(*sources: DataFrame) -> DataFrame:
     """The runs of absent numbers between the ``order_ref`` values, like ``PO123``, of all sources."""
     numbers = (

@@ -8,6 +8,7 @@ from orderloom.plans.staging import STAGING
 from orderloom.schema import FEED, FEED_FILE, FEED_TEXT_COLUMNS, INVOICE_LINE_ENTRY, LINE, ORDER
 from orderloom.sources.delimited import read_feed_files, write_feed_files
 from orderloom.sources.warehouse import Warehouse
+from tests.support.awkward_tables import write_empty_tables
 from tests.support.rows import feed, header, invoiced, line, values, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,6 +47,21 @@ def test_existing_tables_can_be_reported_on(spark, data_root, tmp_path):
     assert spark.read.text(f"{tmp_path}/r/supplier_order_info").count() == 2
 
 
+def test_existing_tables_are_refused_for_a_repeated_id_and_reported_for_other_faults(tmp_path, capsys):
+    write_empty_tables(tmp_path)
+    write_table(tmp_path, ORDER, [{}, {"order_id": 1}])
+    assert run(f"init --warehouse {tmp_path}/w --data {tmp_path}") == 2
+    assert "order_id must be unique" in capsys.readouterr().err and not (tmp_path / "w").exists()
+
+    write_table(tmp_path, ORDER, [{"status": None}, {"order_ref": "PO" + "1" * 11}])
+    assert run(f"init --warehouse {tmp_path}/w --data {tmp_path}") == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "po_order.order_ref: too_long on 1 row(s)",
+        "po_order.status: missing on 1 row(s)",
+        "po_order.supplier_id: orphan on 2 row(s)",
+    ]
+
+
 @pytest.mark.parametrize("command", ["report --reports", "init --data", "load --feed"])
 def test_a_path_that_does_not_exist_is_an_error_and_creates_nothing(tmp_path, capsys, command):
     assert run(f"{command} {tmp_path}/other --warehouse {tmp_path}/mistyped") == 2
