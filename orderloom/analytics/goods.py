@@ -26,7 +26,7 @@ def find_price_outliers(lines: DataFrame, min_lines: int = 5, deviations: int =
     amounts = write_out(lines.groupBy(_GOODS, "order_line_amount").agg(F.count("*").alias("lines")))
     medians = lower_medians(amounts, [_GOODS], "order_line_amount", "lines").where(F.col("size") >= min_lines)
     distances = (
-        join_to_one(amounts, medians.selectExpr(_GOODS, "median AS median_amount"), _GOODS)
+        join_to_one(amounts, medians.selectExpr(_GOODS, "median AS median_amount"), _GOODS, row_id="order_line_amount")
         .groupBy(_GOODS, "median_amount", F.expr("abs(order_line_amount - median_amount) AS distance"))
         .agg(F.sum("lines").alias("lines"))
     )

@@ -77,7 +77,8 @@ def _with_habit(ambiguous: DataFrame, clear: DataFrame) -> DataFrame:
         F.count("day_first_date").alias("day_first"), F.count("*").alias("dates")
     )
     chance = f"(coalesce(day_first, 0) + {_HABIT_PRIOR} * coalesce(usual, 0.5)) / (coalesce(dates, 0) + {_HABIT_PRIOR})"
-    known = join_to_one(join_to_one(ambiguous, by_shape, "shape", "left"), by_supplier, ["supplier", "shape"], "left")
+    known = join_to_one(ambiguous, by_shape, "shape", "left", row_id="src_seq")
+    known = join_to_one(known, by_supplier, ["supplier", "shape"], "left", row_id="src_seq", like=ambiguous)
     return known.selectExpr(*ambiguous.columns, f"ln({chance}) - ln(1 - {chance}) AS supplier_habit")
 
 
@@ -101,12 +102,12 @@ def _with_timing(ambiguous: DataFrame, clear: DataFrame) -> DataFrame:
     )
 
 
-def _with_sightings(rows: DataFrame, witnesses: DataFrame, *candidates: str) -> DataFrame:
+def _with_sightings(rows: DataFrame, witnesses: DataFrame, *candidates: str, like: DataFrame) -> DataFrame:
     """For each candidate column, add whether a witness, a row of keys and a ``value``, states that value."""
     keys = [name for name in witnesses.columns if name != "value"]
     for name in candidates:
         seen = witnesses.selectExpr(*keys, f"value AS {name}", f"true AS {name}_seen")
-        rows = join_to_one(rows, seen, [*keys, name], "left").fillna({f"{name}_seen": False})
+        rows = join_to_one(rows, seen, [*keys, name], "left", "src_seq", like).fillna({f"{name}_seen": False})
     return rows
 
 
@@ -120,8 +121,8 @@ def suggest_dates(feed: DataFrame, ledger: Ledger) -> DataFrame:
     sent = clear.where("subject IS NOT NULL").selectExpr("column_name", "subject", "loaded_date AS value")
 
     rows = _with_timing(_with_habit(ambiguous, clear), clear)
-    rows = _with_sightings(rows, sent.distinct(), "loaded_date")
-    rows = _with_sightings(rows, sent.union(stored).distinct(), "day_first_date")
+    rows = _with_sightings(rows, sent.distinct(), "loaded_date", like=ambiguous)
+    rows = _with_sightings(rows, sent.union(stored).distinct(), "day_first_date", like=ambiguous)
     other_rows = f"{_WITNESS_WEIGHT}D * (int(day_first_date_seen) - int(loaded_date_seen))"
     evidence = ("supplier_habit", "sending_time", "other_rows")
     strongest = ", ".join(f"struct(sign(log_odds) * {name} AS weight, '{name}' AS name)" for name in evidence)
@@ -171,7 +172,7 @@ def suggest_amounts(feed: DataFrame, ledger: Ledger) -> DataFrame:
 
     damaged = amounts.where("is_damaged").withColumn("loaded_amount", clean_amount("raw_text"))
     rows = join_to_one(damaged, undisputed, _PLACE, "left", row_id="src_seq")
-    rows = _with_sightings(rows, witnesses, "likely_amount", "loaded_amount")
+    rows = _with_sightings(rows, witnesses, "likely_amount", "loaded_amount", like=damaged)
     options = ", ".join(
         f"if({value} IS NULL, NULL, struct({value} AS value, {trust}D AS confidence, '{basis}' AS basis))"
         for basis, value, trust in _AMOUNT_EVIDENCE

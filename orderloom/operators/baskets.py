@@ -20,6 +20,17 @@ from orderloom.operators.parallelism import spread
 from orderloom.session import checkpoint, write_out
 
 _MASK_BITS = 64
+_ITEMS_PER_PART = 16
+
+
+def pairs_within(baskets: DataFrame) -> DataFrame:
+    """Each basket's ``copies`` with every two of its sorted ``items``. A wide basket is shared among tasks."""
+    parts = baskets.selectExpr("*", f"explode(sequence(0, size(items) - 1, {_ITEMS_PER_PART})) AS skipped")
+    return (
+        spread(parts, "items", "skipped")
+        .selectExpr("*", f"posexplode(slice(items, skipped + 1, {_ITEMS_PER_PART})) AS (position, item_a)")
+        .selectExpr("item_a", "explode(slice(items, skipped + position + 2, size(items))) AS item_b", "copies")
+    )
 
 
 def frequent_pairs(rows: DataFrame, min_share: Fraction, min_baskets: int = 2) -> DataFrame:
@@ -49,9 +60,7 @@ def frequent_pairs(rows: DataFrame, min_share: Fraction, min_baskets: int = 2) -
         .agg(F.count("*").alias("copies"))
     )
     pairs = (
-        spread(distinct_baskets, "items")
-        .selectExpr("items", "copies", "posexplode(items) AS (position, item_a)")
-        .selectExpr("item_a", "explode(slice(items, position + 2, size(items))) AS item_b", "copies")
+        pairs_within(distinct_baskets)
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("unmasked"))
         .where(F.col("unmasked") >= support - len(widest))

@@ -37,4 +37,5 @@ def lower_medians(histogram: DataFrame, by: Sequence[str], value: str, weight: s
     cumulative = look_back(histogram, by=by, order=[value], _below=total_before(weight))
     sizes = cumulative.groupBy(*by).agg(F.sum(weight).alias("size"))
     holds_middle = f"2 * _below < size AND size <= 2 * (_below + `{weight}`)"
-    return join_to_one(cumulative, sizes, by).where(holds_middle).select(*by, F.col(value).alias("median"), "size")
+    middles = join_to_one(cumulative, sizes, by, row_id=value).where(holds_middle)
+    return middles.select(*by, F.col(value).alias("median"), "size")

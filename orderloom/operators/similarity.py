@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.parallelism import spread
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 
 MAX_EDITS = 2
 _ROWS_PER_SHARD = 64
@@ -35,16 +35,17 @@ def _close_texts(texts: DataFrame) -> DataFrame:
     """The pairs of different texts within reach, with the ``shards`` of the second."""
     # Variants far outgrow the planner's estimate, so they must never be picked for broadcast.
     variants = _deletion_variants(texts).hint("merge")
-    candidates = (
+    candidates = write_out(
         variants.toDF("variant", "left_text")
         .join(variants.toDF("variant", "right_text"), "variant")
         .where("left_text < right_text")
         .select("left_text", "right_text")
         .distinct()
     )
-    candidates = join_to_one(candidates, texts.selectExpr("text_id AS left_text", "text AS other"), "left_text")
-    candidates = join_to_one(candidates, texts.withColumnRenamed("text_id", "right_text"), "right_text")
-    measured = candidates.select(
+    lefts = texts.selectExpr("text_id AS left_text", "text AS other")
+    rights = texts.withColumnRenamed("text_id", "right_text")
+    with_left = join_to_one(candidates, lefts, "left_text", row_id="right_text")
+    measured = join_to_one(with_left, rights, "right_text", row_id="left_text", like=candidates).select(
         "left_text", "right_text", "shards", F.levenshtein("text", "other", MAX_EDITS).alias("distance")
     )
     return measured.where("distance >= 0")
@@ -61,15 +62,13 @@ def similar_pairs(rows: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
         .withColumn("shards", F.ceil(F.col("copies") / _ROWS_PER_SHARD))
     )
-    members = join_to_one(rows, texts, "text").selectExpr("text_id", "id", "pmod(xxhash64(id), shards) AS shard")
+    placed = join_to_one(rows, texts, "text", row_id="id")
+    members = write_out(placed.selectExpr("text_id", "id", "pmod(xxhash64(id), shards) AS shard"))
     repeated = texts.where("copies > 1").selectExpr(
         "text_id AS left_text", "text_id AS right_text", "shards", "0 AS distance"
     )
-    halves = (
-        _close_texts(texts)
-        .union(repeated)
-        .join(members.selectExpr("text_id AS left_text", "id AS left_id"), "left_text")
-    )
+    lefts = members.selectExpr("text_id AS left_text", "id AS left_id")
+    halves = join_to_one(lefts, _close_texts(texts).union(repeated), "left_text", row_id="left_id")
     return (
         spread(halves, "left_id")
         .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))

@@ -5,14 +5,25 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.analytics.goods import find_price_outliers
 from orderloom.catalog import all_queries, equivalent_sql
+from orderloom.models.corrections import suggest_dates
 from orderloom.operators import joins, skew
-from orderloom.operators.joins import Link, join_to_one, look_up
+from orderloom.operators.baskets import pairs_within
+from orderloom.operators.joins import Link, join_to_one, look_up, union_all
+from orderloom.operators.parallelism import task_count
 from orderloom.operators.skew import find_hot_keys
+from orderloom.schema import FEED, ORDER, SUPPLIER
+from orderloom.sources.tables import read_paths
+from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming.loading import orders_touched
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.event_log import recording
+from tests.support.rows import ledger
 
 ROWS = 300_000
+JOB_ROWS = 30_000
 PARTITIONS = 16
 
 
@@ -26,9 +37,9 @@ def static(spark):
     return session
 
 
-def skewed(session, hot_key="0"):
+def skewed(session, hot_key="0", rows=ROWS):
     """Rows of which a third have the same key."""
-    return session.range(ROWS).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
+    return session.range(rows).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
 
 
 def parents(session):
@@ -85,6 +96,46 @@ def test_a_parent_with_very_many_children_is_split_and_childless_ones_stay(stati
     assert fingerprint(joined) == fingerprint(parents(static).join(children, "key", "left"))
 
 
+def orders_of_a_hot_supplier(session, folder):
+    warehouse = Warehouse(session, str(folder))
+    before, rows = warehouse.current, skewed(session, rows=JOB_ROWS)
+    keys = {ORDER: rows.toDF("supplier_id", "order_id"), SUPPLIER: rows.selectExpr("id AS supplier_id")}
+    with warehouse.change() as draft:
+        draft.append({table: union_all([ids, draft.read(table)]) for table, ids in keys.items()})
+    return orders_touched(before, warehouse.current)
+
+
+def dates_of_one_shape(session, folder):
+    sent = skewed(session, rows=JOB_ROWS).selectExpr(
+        "id AS src_seq",
+        "concat('PO', key) AS order_ref",
+        "concat('Supplier ', key) AS supplier_name",
+        "concat('03-06-', 1000 + key % 9000) AS order_date",
+    )
+    return suggest_dates(union_all([sent, read_paths(session, FEED, [])]), ledger(session, {}))
+
+
+def amounts_of_hot_goods(session, folder):
+    amount = "CAST(id * id AS decimal(18,2)) AS order_line_amount"
+    goods = "string(key) AS order_line_description"
+    return find_price_outliers(skewed(session, rows=JOB_ROWS).selectExpr("id AS order_line_id", goods, amount))
+
+
+@pytest.mark.parametrize("job", [orders_of_a_hot_supplier, dates_of_one_shape, amounts_of_hot_goods])
+def test_no_task_of_a_job_gets_a_hot_keys_third_of_the_rows(static, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
+    with recording(static, tmp_path / "events") as log:
+        job(static, tmp_path).write.format("noop").mode("append").save()
+    assert 0 < log.most_rows_shuffled_into_a_task < JOB_ROWS / 4
+
+
+def test_the_pairs_of_one_wide_basket_are_formed_by_many_tasks(static):
+    basket = static.range(1).selectExpr("sequence(1, 1500) AS items", "1 AS copies")
+    pairs = pairs_within(basket)
+    assert pairs.count() == 1500 * 1499 // 2
+    assert largest_task_share(pairs) < 2 / task_count(basket)
+
+
 def test_queries_give_the_same_rows_when_every_common_key_is_salted(scattered, tmp_path, monkeypatch):
     for name, value in {"MIN_SALTED_BYTES": 0, "SAMPLED_SHARE": 0.4, "MIN_SIGHTINGS": 1}.items():
         monkeypatch.setattr(skew, name, value)
