@@ -3,6 +3,10 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark``.
+
+In every stage a null text is the empty text, texts of any length are processed whole, and no rows give no rows.
+Rows with a null id are judged by their text, but are never taken for copies. Repeated rows stay or go together.
+The three filters keep all columns, whatever they are called.
 """
 
 from __future__ import annotations

@@ -7,13 +7,16 @@ import pytest
 import corpus_pipeline
 from orderloom.catalog import equivalent_sql
 from orderloom.llm import queries
+from tests.llm.support import ODD_TEXTS, documents
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import values
 
-WITH_SQL = [queries.nearest_embeddings, queries.near_duplicate_groups, queries.archived_pages, queries.benchmark_overlap]
 
-
-@pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query",
+    [queries.nearest_embeddings, queries.near_duplicate_groups, queries.archived_pages, queries.benchmark_overlap],
+    ids=lambda query: query.__name__,
+)
 def test_a_query_equals_its_sql(spark, data_root, query):
     result = query(spark, str(data_root / "sf0.001"))
     columns, rows = run_sql(equivalent_sql(query), data_root / "sf0.001")
@@ -21,8 +24,10 @@ def test_a_query_equals_its_sql(spark, data_root, query):
     assert_same_rows(result.collect(), rows)
 
 
-def test_the_pipeline_drops_planted_faults_and_tokenizes_the_rest(spark, tmp_path, rng, library_encode):
-    # All documents are made up.
+@pytest.fixture
+def clean(tmp_path, rng):
+    """Write made-up tables with junk, copies and a leak, and give the texts that are none of these."""
+
     def sentence():
         return " ".join("".join(rng.choices("etaonrish", k=rng.randint(2, 8))) for _ in range(12)).capitalize() + "."
 
@@ -37,7 +42,19 @@ def test_the_pipeline_drops_planted_faults_and_tokenizes_the_rest(spark, tmp_pat
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    return clean
+
+
+def test_the_pipeline_drops_planted_faults_and_tokenizes_the_rest(spark, tmp_path, clean, library_encode):
+    result = values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "source", "token_ids", "n_tokens")
+    assert result == [(n, "test", ids, len(ids)) for n, ids in enumerate(map(library_encode, clean))]
+
 
-    result = corpus_pipeline.run(spark, str(tmp_path))
-    encoded = enumerate(map(library_encode, clean))
-    assert values(result, "doc_id", "source", "token_ids", "n_tokens") == [(n, "test", ids, len(ids)) for n, ids in encoded]
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_no_rows(spark, tmp_path, clean, name, stage):
+    good = [(None, clean[0]), (100, clean[1]), (100, clean[1]), (101, clean[2])]
+    docs = documents(spark, [*good, *enumerate(ODD_TEXTS)], **dict.fromkeys(["row", "score", "n_tokens"], "clash"))
+    result = stage(spark, docs, str(tmp_path))
+    assert result.schema == docs.schema or name == "byte_level_bpe"
+    assert values(result.where("doc_id IS NULL OR doc_id >= 100"), "doc_id") == [doc_id for doc_id, _ in good]
+    assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
