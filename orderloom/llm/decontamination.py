@@ -19,14 +19,17 @@ from orderloom.session import Scratch, write_out
 
 WINDOW_WORDS = 10
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+# Java looks single characters up in a table, but tries ranges one after another.
+_ANY_SEPARATOR = "".join(f"\\x{ord(sign):02x}" for sign in _SEPARATORS)
+_WORD = f"[^{_ANY_SEPARATOR}]+"
 # Rows are told apart by id and text together, so ids may be null or repeat.
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    spaced = F.translate("text", ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _window_hash(words: str) -> Column:
@@ -55,14 +58,15 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _verified_hits(docs: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
-    openings = windows.groupBy(F.expr("gram[0] AS word")).agg(F.collect_set(F.size("gram")).alias("lengths"))
     hashes = scratch.write(windows.select("hash"))
-    if fits_broadcast(openings := scratch.write(openings)):
-        # Short items make windows of several lengths. A place is tried only for those that open with its word.
-        places = docs.selectExpr("*", "posexplode(words) AS (start, word)").join(F.broadcast(openings), "word")
+    # Ahead of a plain explode Spark would check for empty arrays, and so split every text twice.
+    places = docs.selectExpr("*", "posexplode_outer(words) AS (start, word)")
+    # Short items make windows of several lengths. A place is tried only for those that open with its word.
+    lengths = F.collect_set(F.size("gram")).alias("lengths")
+    if fits_broadcast(openings := scratch.write(windows.groupBy(F.expr("gram[0] AS word")).agg(lengths))):
+        places = places.join(F.broadcast(openings), "word")
     else:
-        lengths = windows.agg(F.collect_set(F.size("gram"))).first()[0]
-        places = docs.selectExpr("*", "posexplode(words) AS (start, word)").withColumn("lengths", F.lit(lengths))
+        places = places.withColumn("lengths", F.lit(windows.agg(lengths).first()[0]))
     return (
         places.withColumn("length", F.explode(F.col("lengths").cast("array<int>")))
         .where("start + length <= size(words)")
@@ -117,13 +121,13 @@ def cut_contaminated_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """All rows, with each hit word and the separators after it cut out of ``text``. Nothing else changes."""
     packed = docs.select(*_identity(), F.struct("*").alias("row"))
     joined = join_to_stored(packed, found.select(*_DOCUMENT, "spans"), _DOCUMENT, "left")
-    pieces = F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    pieces = F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{_ANY_SEPARATOR}]*"), 0)
     gaps = F.expr(
         """zip_with(
             concat(array(-1), spans.last), concat(spans.first, array(size(pieces))),
             (before, after) -> array_join(slice(pieces, before + 2, after - before - 1), ''))"""
     )
-    rest = F.concat(F.regexp_extract("row.text", f"^[{_SEPARATORS}]*", 0), F.array_join(gaps, ""))
+    rest = F.concat(F.regexp_extract("row.text", f"^[{_ANY_SEPARATOR}]*", 0), F.array_join(gaps, ""))
     split = joined.withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(rest)
     return split.select(F.col("row").withField("text", text).alias("row")).select("row.*")
