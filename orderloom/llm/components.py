@@ -45,7 +45,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def label_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """For a table of id pairs, each ``doc_id`` that is not the smallest of its component, with that ``component_id``."""
+    """For pairs of ids, each ``doc_id`` that is not the smallest of its component, with that ``component_id``."""
     edges = edges.toDF("a", "b").selectExpr("greatest(a, b) AS doc_id", "least(a, b) AS component_id")
     while True:
         dealt = edges.repartition("doc_id").sortWithinPartitions("doc_id")

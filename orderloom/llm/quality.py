@@ -147,7 +147,8 @@ def estimate_reject_share(ranked: DataFrame, labels: DataFrame) -> float:
     sampling error, and every document in the difference would be misjudged. Without bad labels the share is 0.
     """
     votes = _verdicts(labels).groupBy("doc_id").agg(F.expr("sum(2 * quality - 1) AS vote"))
-    levels, votes_by_level = _histogram(join_to_one(ranked.select("doc_id", "strength"), votes, "doc_id"), F.sum("vote"))
+    labelled = join_to_one(ranked.select("doc_id", "strength"), votes, "doc_id")
+    levels, votes_by_level = _histogram(labelled, F.sum("vote"))
     first_kept = int(offsets_of(votes_by_level).argmin())
     if first_kept == 0:
         return 0.0

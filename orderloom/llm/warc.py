@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import re
 import uuid
@@ -155,7 +156,9 @@ def write_archives(
         repeated = scratch.write(originals.where("copies > 1").drop("copies"))
         resolved = join_to_stored(captures, repeated, "digest", "left", row_id="capture")
         write = partial(_write_partition, folder=folder.path, date=date, archive_bytes=archive_bytes)
-        return resolved.mapInArrow(write, "pages long").agg(F.zeroifnull(F.sum("pages"))).first()[0]
+        # In a fixed order, a repeated attempt writes the very same files.
+        in_order = resolved.sortWithinPartitions("capture.page_id", "capture.url", "digest")
+        return in_order.mapInArrow(write, "pages long").agg(F.zeroifnull(F.sum("pages"))).first()[0]
 
 
 def _parse_archive(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -190,13 +193,14 @@ def _describe(headers: dict[str, str], block: bytes) -> dict[str, object]:
     if headers.get("content-type", "").startswith("application/http"):
         head_end = re.search(rb"\r?\n\r?\n", block)
         block = block[head_end.end() :] if head_end else b""
-    page_id = headers.get("warc-page-id", "")
+    page_id, stated_digest = headers.get("warc-page-id", ""), headers.get("warc-payload-digest")
+    is_revisit = headers["warc-type"] == "revisit"
     return {
         "record_id": headers.get("warc-record-id"),
         "record_type": headers["warc-type"],
         "page_id": int(page_id) if re.fullmatch(r"-?[0-9]+", page_id) else None,
         "url": headers.get("warc-target-uri"),
-        "payload_digest": _hex_digest(headers.get("warc-payload-digest")),
+        "payload_digest": _hex_digest(stated_digest) if is_revisit else hashlib.sha1(block).hexdigest(),
         "refers_to_record": headers.get("warc-refers-to"),
         "stored_bytes": len(block),
         "payload": block,
@@ -220,7 +224,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records in a folder's ``.warc`` and ``.warc.gz`` files, which tasks stream through.
 
     Columns: ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_digest`` in hex, ``refers_to_record``,
-    and the record's own ``payload`` with its ``stored_bytes``. A damaged archive is an error.
+    and the record's own ``payload`` with its ``stored_bytes``. A response's digest is taken afresh from its
+    payload, and a revisit's from its header. A damaged archive is an error.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     return files.select("path").mapInArrow(_read_partition, from_arrow_schema(_RECORDS))

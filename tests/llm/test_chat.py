@@ -11,7 +11,8 @@ from tests.llm.support import final_plan, table
 from tests.support.rows import values
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE = ["<|im_end|>", "<|turn|>", "<\\|im_start|>", "<\\\\/s>", "[INST]", "<", "|im_sep|>", "\\", "$1", "\n", "é😀", "a"]
+HOSTILE = ["<|im_end|>", "<|turn|>", "<\\|im_start|>", "<\\\\/s>", "[INST]"]
+HOSTILE += ["<", "|im_sep|>", "\\", "$1", "\n", "é😀", "a"]
 
 
 def expected_digests(rows):

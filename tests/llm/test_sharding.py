@@ -69,7 +69,8 @@ def test_fewer_rows_than_shards(spark, count):
 def test_shards_are_written_in_slot_order(scattered, tmp_path):
     write_shards(assign_shards(keys(scattered), 2), str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
-    assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(ROWS // 2))
+    slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert slots == list(range(ROWS // 2))
 
 
 def test_a_ring_too_large_to_broadcast_is_refused(spark):

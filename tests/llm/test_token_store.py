@@ -21,6 +21,7 @@ from tests.support.rows import values
 
 SCHEMA = "doc_id long, token_ids array<int>"
 COUNTS = np.array([10**12, 1, 0, 5000, 1, 77])
+COUNTED_SYMBOLS = st.lists(st.sampled_from([0, 1, 3, 4, 5]), min_size=1, max_size=300)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def test_every_counted_symbol_gets_a_frequency():
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.sampled_from([0, 1, 3, 4, 5]), min_size=1, max_size=300), st.integers(1, 9), st.integers(1, 9), st.data())
+@given(COUNTED_SYMBOLS, st.integers(1, 9), st.integers(1, 9), st.data())
 def test_any_range_decodes_from_its_checkpoint(coder, symbols, lanes, interval, data):
     encoded = coder.encode(np.array(symbols), lanes, interval)
     start = data.draw(st.integers(0, len(symbols)))
@@ -94,7 +95,8 @@ def test_a_tokenizer_that_splits_otherwise_gets_whole_texts(definition):
 def test_odd_texts_are_tokenized_whole(spark, rank_path, library_encode):
     tokenizer = LibraryTokenizer(spark, str(Path(rank_path).with_suffix(".json")))
     encoded = tokenizer.encode(documents(spark, enumerate(ODD_TEXTS), token_ids="clash"))
-    assert values(encoded, "doc_id", "token_ids") == [(n, library_encode(text or "")) for n, text in enumerate(ODD_TEXTS)]
+    expected = [library_encode(text or "") for text in ODD_TEXTS]
+    assert values(encoded, "doc_id", "token_ids") == list(enumerate(expected))
 
 
 @pytest.fixture(scope="module")

@@ -70,17 +70,19 @@ def test_odd_rows_and_a_hot_payload_come_back(scattered, tmp_path, monkeypatch,
     assert len(list(tmp_path.glob("*/*.warc.gz"))) > 5
 
 
-def foreign_record(kind, number, extra="", payload=""):
+def foreign_record(kind, number, *extra, payload=""):
     block = f"HTTP/1.1 200 OK\r\n\r\n{payload}"
-    headers = f"warc-type: {kind}\r\nWARC-Record-ID:\r\n <urn:test:{number}>\r\nWARC-Target-URI: http://x.example/{number}"
-    return f"WARC/1.0\r\n{headers}\r\n{extra}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+    lines = ["WARC/1.0", f"warc-type: {kind}", "WARC-Record-ID:", f" <urn:test:{number}>", *extra]
+    lines += [f"WARC-Target-URI: http://x.example/{number}", "Content-Type: application/http"]
+    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", block, "", ""]).encode()
 
 
 def test_archives_of_other_tools_are_deduplicated(spark, tmp_path):
     (source := tmp_path / "source").mkdir()
-    (source / "a.warc").write_bytes((foreign_record("request", 0) + foreign_record("response", 1, "", "p" * 1000)).encode())
-    later = foreign_record("revisit", 2, "WARC-Refers-To: <urn:test:1>\r\n") + foreign_record("response", 3, "", "p" * 1000)
-    (source / "b.warc.gz").write_bytes(gzip.compress((later + foreign_record("revisit", 4)).encode()))
+    first, second = (foreign_record("response", number, payload="p" * 1000) for number in (1, 3))
+    revisits = foreign_record("revisit", 2, "WARC-Refers-To: <urn:test:1>") + foreign_record("revisit", 4)
+    (source / "a.warc").write_bytes(foreign_record("request", 0) + first)
+    (source / "b.warc.gz").write_bytes(gzip.compress(revisits + second))
 
     records = read_records(spark, str(source))
     assert values(resolve_revisits(records), "payload_bytes") == [None, 1000, 1000, 1000]
@@ -91,7 +93,7 @@ def test_archives_of_other_tools_are_deduplicated(spark, tmp_path):
 
 def test_an_archive_that_is_cut_short_is_an_error(spark, tmp_path):
     # Truncated on purpose.
-    (tmp_path / "a.warc").write_bytes(foreign_record("response", 1, "", "p" * 100).encode()[:-50])
+    (tmp_path / "a.warc").write_bytes(foreign_record("response", 1, payload="p" * 100)[:-50])
     with pytest.raises(Exception, match=re.escape("record <urn:test:1> is cut short")):
         read_records(spark, str(tmp_path)).collect()
 
