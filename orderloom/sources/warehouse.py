@@ -107,7 +107,7 @@ class Draft(Snapshot):
         self.append(contents)
 
     def take_out(self, table: Table, wanted: DataFrame, key: str) -> DataFrame:
-        """Remove and return the rows whose ``key`` occurs in ``wanted``. Only the files that hold them are rewritten."""
+        """Remove and return the rows whose ``key`` occurs in ``wanted``. Only their files are rewritten."""
         if not self.folders_of(table):
             return self.read(table)
         located = self.read(table).withColumn("_file", F.col("_metadata.file_path"))

@@ -83,7 +83,8 @@ def test_a_burst_spans_gaps_of_7_days_and_counts_from_exactly_25000(run):
 def test_a_supplier_that_starts_at_exactly_80_or_95_percent_is_in_the_next_class(run):
     totals = [(7, 50), (7, 30), (3, 15), (5, "2.5"), (4, "2.5"), (8, 10), (8, -10)]
     orders = [{"supplier_id": supplier, "order_total_amount": total} for supplier, total in totals]
-    classes = run("supplier_concentration", {ORDER: orders}, "spend_rank", "supplier_id", "cumulative_share", "spend_class")
+    columns = "spend_rank", "supplier_id", "cumulative_share", "spend_class"
+    classes = run("supplier_concentration", {ORDER: orders}, *columns)
     shares = map(pytest.approx, (0.8, 0.95, 0.975, 1))
     assert classes == list(zip((1, 2, 3, 4), (7, 3, 4, 5), shares, "ABCC"))
 

@@ -159,4 +159,6 @@ def test_a_report_in_many_small_files_is_numbered_without_shuffling_its_lines(sc
     write_report(scattered.range(2000), Layout([Cell("id", "")], "", "", missing="-"), ["id"], path)
     with recording(scattered, tmp_path / "events") as log:
         assert values(read_report(scattered, path)) == list(enumerate(["", RULE, *map(str, range(2000))], start=1))
-    assert log.rows_shuffled == len(list(Path(path).glob("part-*"))) > 20
+    files = len(list(Path(path).glob("part-*")))
+    # Each file's size is shuffled once to be summed, and once to be put in order.
+    assert files > 20 and log.rows_shuffled == 2 * files
