@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -24,6 +25,12 @@ from orderloom.llm.utf8 import Utf8Stream
 
 # The usual split of byte-level BPE: contractions, letters, digits, other signs and white space. No merge crosses it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of letters and digits that are newer than Unicode 16. tiktoken splits them as other signs.
+_NEWER_THAN_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EEE
+    11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
+"""
 _DECODED_AT_ONCE = 2048
 
 
@@ -41,6 +48,10 @@ class Codec:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._transducer = Transducer(ranks)
         self._split = regex.compile(SPLIT_PATTERN).findall
+        newer = "[" + re.sub(r"\s*([0-9A-F]+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_THAN_UNICODE_16) + "]"
+        self._has_newer = re.compile(newer).search
+        without_newer = re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{newer}]", SPLIT_PATTERN)
+        self._split_as_unicode_16 = regex.compile(without_newer, regex.V1).findall
         self._memo = WordMemo(self._encode_words)
         # The last entry stands for all ids outside the vocabulary.
         self._tokens = np.full(max(ranks.values()) + 2, "\N{REPLACEMENT CHARACTER}".encode(), object)
@@ -48,9 +59,11 @@ class Codec:
             self._tokens[rank] = token
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # The two patterns differ only on the newer characters, and the plain one is faster.
+        split = self._split_as_unicode_16 if self._has_newer(b"".join(words).decode()) else self._split
         ids, offsets = [], [0]
         for word in words:
-            for piece in self._split(word.decode()):
+            for piece in split(word.decode()):
                 ids += self._transducer.encode(piece.encode())
             offsets.append(len(ids))
         return np.array(ids, np.int32), np.array(offsets)

@@ -63,6 +63,12 @@ def test_texts_are_encoded_as_tiktoken_does(codec, library_encode, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_encode, texts))
 
 
+def test_characters_of_every_block_are_split_as_tiktoken_does(codec, library_encode):
+    signs = [chr(code) for code in (*range(0x100), *range(0x100, 0x40000, 23)) if not 0xD800 <= code < 0xE000]
+    texts = [f"{sign}'s\n\n{sign}" for sign in signs]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_encode, texts))
+
+
 def test_another_vocabulary_is_encoded_as_tiktoken_does(rank_path):
     ranks = parse_ranks(Path(rank_path).with_name("byte_bpe_multi_50k.tiktoken").read_text())
     library = tiktoken.Encoding("multi", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
