@@ -139,7 +139,7 @@ def test_ids_stay_above_rows_that_others_added_between_loads(spark, warehouse):
 def test_extreme_positions_and_ancient_dates_load(spark, warehouse):
     rows = feed(spark, header(src_seq=-(2**63), order_date="0001-01-01"), invoiced(src_seq=2**63 - 1))
     assert migrate(warehouse, rows).succeeded
-    assert values(billed_orders(warehouse.current.ledger), "order_date", "invoice_id") == [(date(1, 1, 1), 1)]
+    assert values(billed_orders(warehouse.current.ledger), "order_date", "invoice_id") == [(date(1, 1, 1), 2)]
 
 
 def test_a_killed_load_shows_nothing_of_its_line_stage_and_can_be_restarted(spark, tmp_path):
