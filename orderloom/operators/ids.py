@@ -23,8 +23,8 @@ MAX_LISTED_BLOCKS = 1000
 
 # Block 0 is centred on position 0.
 _BLOCK_OF = "shiftright(shiftright(CAST(`{}` AS long), 31) + 1, 1)"
-# The positive ids are surveyed in 2**12 equal parts.
-_SURVEY_BITS = 51
+# The positive ids are summarised in 2**12 equal parts.
+_PART_BITS = 51
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def widest_unused_range(rows: DataFrame, column: str) -> tuple[int, int]:
 
     It is the widest of all, unless the ids are so evenly spread that no range takes up a 4,096th of the whole.
     """
-    parts = rows.where(F.col(column) > 0).groupBy(F.shiftright(column, _SURVEY_BITS))
+    parts = rows.where(F.col(column) > 0).groupBy(F.shiftright(column, _PART_BITS))
     used = sorted(parts.agg(F.min(column), F.max(column)).collect())
     floors = [0, *(highest for _, _, highest in used)]
     ceilings = [*(lowest - 1 for _, lowest, _ in used), MAX_ID]

@@ -71,14 +71,13 @@ def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
     """What every load starts from, taken in one scan. Only cleaning the lines needs the feed again."""
 
     def outline_feed() -> tuple[DataFrame, Positions]:
-        outline = write_out(
-            use_all_cores(feed.where("order_ref <> ''"), "src_seq", LIGHT_TASK_BYTES).select(
-                "src_seq",
-                parent_ref("order_ref").alias("order_ref"),
-                F.expr(IS_HEADER).alias("is_header"),
-                F.when(F.expr(IS_HEADER), F.struct(*header_values(), *extra)).alias("header"),
-            )
+        outlined = use_all_cores(feed.where("order_ref <> ''"), "src_seq", LIGHT_TASK_BYTES).select(
+            "src_seq",
+            parent_ref("order_ref").alias("order_ref"),
+            F.when(F.expr(IS_HEADER), F.struct(*header_values(), *extra)).alias("header"),
+            F.expr(IS_HEADER).alias("is_header"),
         )
+        outline = write_out(outlined, "is_header")
         return outline, Positions.measure(outline, "src_seq")
 
     (rows, positions), highest = concurrently(stored.spark, outline_feed, lambda: HighestIds.find(stored))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -68,7 +70,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -78,7 +80,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+        own_folder = tempfile.mkdtemp(prefix="orderloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -94,17 +98,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can skip columns, and the planner knows the true size.
 
     Loops need this. A checkpoint keeps its plan's size estimate and joins multiply estimates, so after
     a dozen self-joins the planner spends longer on that arithmetic than the cluster does on the data.
     """
-    return _write_and_reopen(rows, new_folder(rows.sparkSession, "table"))
+    return _write_and_reopen(rows, new_folder(rows.sparkSession, "table"), *partition_by)
 
 
-def _write_and_reopen(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    rows.write.options(**options).parquet(path)
+def _write_and_reopen(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
