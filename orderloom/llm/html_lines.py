@@ -29,11 +29,12 @@ _NEVER_CONTENT = frozenset(
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 # Words by which class names, ids and roles mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary
+    consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -63,6 +64,7 @@ class Element:
     is_suspect: bool = False
     in_main: bool = False
     in_article: bool = False
+    in_comments: bool = False
     in_link: bool = False
     heading: str | None = None
     holds_title: bool = False
@@ -100,6 +102,7 @@ def _open_element(tag: str, attributes: str, parent: Element) -> Element:
         is_suspect=tag == "form" or is_site_header or is_comment or not words.isdisjoint(_FURNITURE_WORDS),
         in_main=parent.in_main or tag == "main" or values.get("role") == "main",
         in_article=parent.in_article or tag == "article",
+        in_comments=parent.in_comments or not words.isdisjoint(_COMMENT_WORDS),
         in_link=parent.in_link or (tag == "a" and "href" in values),
         heading=tag if tag in _HEADINGS else parent.heading,
     )
@@ -166,11 +169,9 @@ class _Page:
 
 def _mark_furniture(elements: list[Element]) -> None:
     """Condemn the suspects, except those that wrap the page's title and most of its text, and all inside them."""
-    for tag in ("main", "article", "h1"):
-        if first := next((element for element in elements if element.tag == tag and not element.is_suspect), None):
-            first.holds_title = True
-            break
+    first_article = next((each for each in elements if each.tag == "article" and not each.in_comments), None)
     for element in reversed(elements[1:]):
+        element.holds_title |= element.tag in ("main", "h1") or element is first_article
         element.parent.chars += element.chars
         element.parent.holds_title |= element.holds_title
         element.parent.blocks += max(element.blocks, element.tag in _BLOCKS and element.chars > 0)

@@ -39,11 +39,13 @@ COMMENT = f"<div><div>A reader</div><p>{ASIDE}</p></div>"
         f"<div><h1>Title</h1></div><div class=x><p>{FIRST}<p>Short.</div><div><a href=/buy>Buy this now</a></div>"
         f"<div class=x><h2>More</h2><p>{SECOND}<p>End.</div><div class=y>{COMMENT * 3}</div>",
         f"<div>{STORY}</div><div>{f'<div><p>{ASIDE}</p></div>' * 9}</div>",
+        f'<main><div class="sidebar-wrap"><article class="sponsored">{STORY}</article><aside>{ASIDE}</aside></div>',
+        f'<div>{STORY}</div><div id="comments"><article>{ASIDE * 9}</article></div>',
     ],
     ids=[
         *("semantic", "main", "class names", "bare divs", "lone lines", "table", "wrappers", "teasers"),
         *("only teasers are articles", "inside", "nested articles", "parts", "raw text", "sections"),
-        *("flat", "interrupted", "outweighed"),
+        *("flat", "interrupted", "outweighed", "misleading names", "only comments are articles"),
     ],
 )
 def test_the_article_is_found(html):
