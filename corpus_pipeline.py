@@ -19,6 +19,7 @@ from orderloom.llm.bpe import BytePairEncoding
 from orderloom.llm.decontamination import drop_contaminated, find_contamination
 from orderloom.llm.near_duplicates import drop_near_duplicates
 from orderloom.llm.queries import RANK_FILE, read_corpus_table, train_quality_model
+from orderloom.llm.tasks import limit_arrow_batches
 from orderloom.llm.tokenizing import vocabulary_path
 from orderloom.operators.parallelism import use_all_cores
 from orderloom.session import Scratch, build_session, write_out
@@ -26,12 +27,14 @@ from orderloom.session import Scratch, build_session, write_out
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranking learnt from the folder's labelled documents rejects."""
+    limit_arrow_batches(spark)
     model, _ = train_quality_model(spark, sf_dir)
     return model.keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and their number. ``BytePairEncoding.decode`` gives it back."""
+    limit_arrow_batches(spark)
     encoded = BytePairEncoding(spark, vocabulary_path(RANK_FILE)).encode(docs).drop("text", "n_tokens")
     return encoded.selectExpr("*", "CAST(size(token_ids) AS long) AS n_tokens")
 

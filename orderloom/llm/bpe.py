@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.tasks import PerWorker, flat_lists, map_texts, stream_texts
+from orderloom.llm.tasks import PerWorker, flat_lists, map_texts, offsets_of, stream_texts
 from orderloom.llm.tokenizing import WordMemo, read_vocabulary
 from orderloom.llm.transducer import Transducer
 from orderloom.llm.utf8 import Utf8Stream
@@ -31,6 +31,7 @@ _NEWER_THAN_UNICODE_16 = """
     11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128
     1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
 """
+_MEMO_BYTES = 32 * 2**20
 _DECODED_AT_ONCE = 2048
 
 
@@ -52,21 +53,18 @@ class Codec:
         self._has_newer = re.compile(newer).search
         without_newer = re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{newer}]", SPLIT_PATTERN)
         self._split_as_unicode_16 = regex.compile(without_newer, regex.V1).findall
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, _MEMO_BYTES)
         # The last entry stands for all ids outside the vocabulary.
         self._tokens = np.full(max(ranks.values()) + 2, "\N{REPLACEMENT CHARACTER}".encode(), object)
         for token, rank in ranks.items():
             self._tokens[rank] = token
+        self._token_bytes = np.fromiter(map(len, self._tokens), np.int32)
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # The two patterns differ only on the newer characters, and the plain one is faster.
         split = self._split_as_unicode_16 if self._has_newer(b"".join(words).decode()) else self._split
-        ids, offsets = [], [0]
-        for word in words:
-            for piece in split(word.decode()):
-                ids += self._transducer.encode(piece.encode())
-            offsets.append(len(ids))
-        return np.array(ids, np.int32), np.array(offsets)
+        ids = self._transducer.encode([piece.encode() for word in words for piece in split(word.decode())])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -13,15 +13,38 @@ from __future__ import annotations
 
 import marshal
 import math
-from collections.abc import Mapping
-from itertools import pairwise
+from array import array
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain, pairwise
 from os.path import commonprefix
+from typing import Any
+
+import numpy as np
+
+from orderloom.llm.tasks import offsets_of
 
 # The tokens that a reading has ended but not emitted, and the bytes of the token that it is inside.
 Reading = tuple[tuple[int, ...], bytes]
 
+# The input symbols are the bytes, and a mark for the end of a piece that flushes the lookahead.
+_END = 256
+_SYMBOLS = 257
 _START = 0
 _BYTES = [bytes([value]) for value in range(256)]
+# Pieces up to the first size advance in step with others, which together have about the second.
+_SHORT_PIECE_BYTES = 128
+_GROUP_BYTES = 2**15
+
+
+class _OnDemand(dict):
+    """A table whose entries are computed when first asked for."""
+
+    def __init__(self, compute: Callable[[int], Any]):
+        self._compute = compute
+
+    def __missing__(self, key: int) -> Any:
+        value = self[key] = self._compute(key)
+        return value
 
 
 class Transducer:
@@ -30,103 +53,148 @@ class Transducer:
     The built part is forgotten when it reaches ``max_transitions``. That bounds memory and changes no output.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 250_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
         self._max_transitions = max_transitions
-        self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {}
-        self._may_follow: dict[tuple[int, ...], bool] = {}
-        # States are numbered in steps of 256, so that a state plus a byte is the key of a transition.
-        self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._states: dict[tuple[int, ...], int] = {}
-        self._final_outputs: list[tuple[int, ...]] = []
-        # Readings are needed only to build transitions, and take a tenth of the room when serialised.
-        self._readings: list[bytes] = []
+        self._histories = _OnDemand(self._history)
+        self._may_follow = _OnDemand(self._stay_apart)
+        # States are numbered in steps of the alphabet, so a state plus a symbol is the key of a transition's number.
+        self._transitions = _OnDemand(self._build)
         self._forget()
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece, in one pass over its bytes."""
-        # A piece that is a token stands for itself, even if no merges lead to it.
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        ids: list[int] = []
-        state, built = _START, self._transitions.get
-        for byte in piece:
-            state, emitted = built(state + byte) or self._build(state, byte)
-            ids += emitted
-        ids += self._final_outputs[state >> 8]
-        return ids
+    def encode(self, pieces: Sequence[bytes]) -> np.ndarray:
+        """The ids of the pieces, one piece after another, in one pass over their bytes."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        unreached = {piece for piece in self._ranks.keys() & set(pieces) if not self._is_reached(self._ranks[piece])}
+        alone = (lengths > _SHORT_PIECE_BYTES) | np.fromiter(map(unreached.__contains__, pieces), bool, len(pieces))
+        cuts = np.flatnonzero((np.diff(np.cumsum(lengths) // _GROUP_BYTES) > 0) | alone[:-1] | alone[1:]) + 1
+        outputs = [
+            self._run(pieces[start]) if alone[start] else self._run_in_step(pieces[start:stop], lengths[start:stop])
+            for start, stop in pairwise([0, *cuts, len(pieces)])
+            if start < stop
+        ]
+        return np.frombuffer(b"".join(outputs), np.int32)
 
     @property
     def longest_lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
-        return max(sum(len(self._tokens[token]) for token in held) for held in self._states)
+        endings = (marshal.loads(readings)[-1][0] for readings in self._readings)
+        return max(sum(len(self._tokens[token]) for token in held) for held in endings)
+
+    def _run(self, piece: bytes) -> bytes:
+        # A piece that is a token stands for itself, even if no merges lead to it.
+        if piece in self._ranks:
+            return array("i", [self._ranks[piece]]).tobytes()
+        output, state = bytearray(), _START
+        for symbol in chain(piece, [_END]):
+            state = self._make_room(state)
+            transition = self._transitions[state + symbol]
+            output += self._outputs[transition]
+            state = self._targets[transition]
+        return bytes(output)
+
+    def _run_in_step(self, pieces: Sequence[bytes], lengths: np.ndarray) -> bytes:
+        """As ``_run`` on each piece, with one array operation for the n-th symbol of them all."""
+        bounds = offsets_of(lengths + 1)
+        symbols = np.frombuffer(b" ".join(pieces) + b" ", np.uint8).astype(np.int64)
+        symbols[bounds[1:] - 1] = _END
+        path = np.empty(len(symbols), np.int64)
+        places, states = bounds[:-1], self._make_room(_START)
+        while len(places):
+            read = symbols[places]
+            path[places] = self._look_up(states + read)
+            places = places[read != _END] + 1
+            states = np.frombuffer(self._targets, np.int64)[path[places - 1]]
+        return b"".join(filter(None, map(self._outputs.__getitem__, path.tolist())))
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Many transitions at once. An array holds the latest key and number per slot, in front of the table."""
+        slots = keys % len(self._recent)
+        found, numbers = self._recent.take(slots, axis=0).T
+        missed = np.flatnonzero(found != keys)
+        numbers[missed] = list(map(self._transitions.__getitem__, keys[missed].tolist()))
+        self._recent[slots[missed]] = np.column_stack([keys[missed], numbers[missed]])
+        return numbers
+
+    def _make_room(self, state: int) -> int:
+        """Forget the built part if it is full, and give the number that ``state`` has afterwards."""
+        if len(self._transitions) < self._max_transitions:
+            return state
+        readings = marshal.loads(self._readings[state // _SYMBOLS])
+        self._forget()
+        return self._state_of(readings)
 
     def _forget(self) -> None:
-        for table in (self._may_follow, self._transitions, self._states, self._final_outputs, self._readings):
-            table.clear()
-        self._state_of((((), b""),))
+        self._may_follow.clear()
+        self._transitions.clear()
+        self._recent = np.full((2 * self._max_transitions + 1, 2), -1, np.int32)
+        self._targets = array("q")
+        self._outputs: list[bytes] = []
+        self._states: dict[bytes, int] = {}
+        self._readings: list[bytes] = []
+        self._state_of([((), b"")])
 
-    def _state_of(self, readings: tuple[Reading, ...]) -> int:
-        """The last reading is the one that ends here. It spells the lookahead, and so identifies the state."""
-        state = self._states.setdefault(readings[-1][0], len(self._readings) << 8)
+    def _state_of(self, readings: list[Reading]) -> int:
+        # Serialised readings take a tenth of the room. In this version of the format, equal ones give equal bytes.
+        serialised = marshal.dumps(readings, 2)
+        state = self._states.setdefault(serialised, len(self._readings) * _SYMBOLS)
         if len(self._states) > len(self._readings):
-            self._final_outputs.append(readings[-1][0])
-            self._readings.append(marshal.dumps(readings))
+            self._readings.append(serialised)
         return state
 
-    def _build(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        readings = marshal.loads(self._readings[state >> 8])
-        if len(self._transitions) >= self._max_transitions:
-            self._forget()
-            state = self._state_of(readings)
+    def _build(self, key: int) -> int:
+        """Add the transition for a state plus a symbol. A state's last reading is the one that ends there."""
+        readings, symbol = marshal.loads(self._readings[key // _SYMBOLS]), key % _SYMBOLS
+        following = readings[-1:] if symbol == _END else self._read(readings, _BYTES[symbol])
+        agreed = following[0][0] and commonprefix([ended for ended, _ in following])
+        if agreed:
+            following = [(ended[len(agreed) :], inside) for ended, inside in following]
+        self._targets.append(self._state_of(following))
+        self._outputs.append(array("i", agreed).tobytes())
+        return len(self._outputs) - 1
+
+    def _read(self, readings: list[Reading], byte: bytes) -> list[Reading]:
+        """One step of the nondeterministic transducer from each reading. Exactly one can end its token."""
         following, ending = [], None
         for ended, inside in readings:
-            inside += _BYTES[byte]
+            inside += byte
             if inside in self._unfinished:
                 following.append((ended, inside))
-            if ending is None and inside in self._ranks:
-                candidate = (*ended, self._ranks[inside])
-                if self._is_encoding(candidate[-2:]):
-                    ending = candidate
-        following.append((ending, b""))
-        agreed = following[0][0] and commonprefix([ended for ended, _ in following])
-        if agreed:
-            following = [(ended[len(agreed) :], inside) for ended, inside in following]
-        transition = self._transitions[state + byte] = self._state_of(tuple(following)), agreed
-        return transition
+            if ending is None and (token := self._ranks.get(inside)) is not None:
+                if self._may_follow[ended[-1] << 32 | token] if ended else self._is_reached(token):
+                    ending = (*ended, token)
+        return [*following, (ending, b"")]
 
     def _history(self, token: int) -> list[tuple[bytes, bytes, float]]:
         """Each step of merging a token's bytes: the first part, the last part and the rank of the next merge."""
-        if token not in self._histories:
-            parts, steps = [_BYTES[byte] for byte in self._tokens[token]], []
-            while not steps or steps[-1][2] < math.inf:
-                merges = ((self._ranks.get(a + b, math.inf), at) for at, (a, b) in enumerate(pairwise(parts)))
-                rank, at = min(merges, default=(math.inf, 0))
-                steps.append((parts[0], parts[-1], rank))
-                parts[at : at + 2] = [b"".join(parts[at : at + 2])]
-            self._histories[token] = steps
-        return self._histories[token]
-
-    def _is_encoding(self, tokens: tuple[int, ...]) -> bool:
-        """Whether merging the bytes of one or two tokens gives just those tokens."""
-        answer = self._may_follow.get(tokens)
-        if answer is None:
-            is_reached = self._history(tokens[-1])[-1][0] == self._tokens[tokens[-1]]
-            answer = self._may_follow[tokens] = is_reached and (len(tokens) == 1 or self._stay_apart(*tokens))
-        return answer
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Replay both histories in order of rank, and see whether a merge across the border ever comes first."""
-        left_steps, right_steps = iter(self._history(left)), iter(self._history(right))
+        parts, steps = [_BYTES[byte] for byte in self._tokens[token]], []
+        while not steps or steps[-1][2] < math.inf:
+            merges = ((self._ranks.get(a + b, math.inf), at) for at, (a, b) in enumerate(pairwise(parts)))
+            rank, at = min(merges, default=(math.inf, 0))
+            steps.append((parts[0], parts[-1], rank))
+            parts[at : at + 2] = [b"".join(parts[at : at + 2])]
+        return steps
+
+    def _is_reached(self, token: int) -> bool:
+        """Whether merging a token's bytes gives that token."""
+        return self._histories[token][-1][0] == self._tokens[token]
+
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens, the halves of ``pair``, gives just those two.
+
+        Both histories are replayed in order of rank, to see whether a merge across the border ever comes first.
+        """
+        left, right = divmod(pair, 2**32)
+        left_steps, right_steps = iter(self._histories[left]), iter(self._histories[right])
         (_, before, left_rank), (after, _, right_rank) = next(left_steps), next(right_steps)
         while True:
             across = self._ranks.get(before + after, math.inf)
             if across < left_rank and across <= right_rank:
                 return False
             if left_rank == right_rank == math.inf:
-                return True
+                return self._is_reached(right)
             if left_rank <= right_rank:
                 _, before, left_rank = next(left_steps)
             else:

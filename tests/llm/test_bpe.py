@@ -46,14 +46,13 @@ def merge_by_hand(piece, ranks):
 def test_any_vocabulary_is_encoded_as_by_merging_even_when_states_are_forgotten(tokens, pieces, max_transitions):
     ranks = BYTE_RANKS | {token: rank for rank, token in enumerate(tokens, start=256)}
     transducer = Transducer(ranks, max_transitions)
-    for piece in map(str.encode, pieces):
-        assert transducer.encode(piece) == merge_by_hand(piece, ranks)
+    pieces = [piece.encode() for piece in (*pieces, "".join(pieces) * 3, *pieces)]
+    assert transducer.encode(pieces).tolist() == [token for piece in pieces for token in merge_by_hand(piece, ranks)]
 
 
 def test_the_lookahead_does_not_grow_with_the_input(ranks):
     transducer = Transducer(ranks)
-    for unit in (b"a", b"thing", b"01", b"="):
-        transducer.encode(unit * 20_000)
+    transducer.encode([unit * 20_000 for unit in (b"a", b"thing", b"01", b"=")])
     assert transducer.longest_lookahead <= 2 * max(map(len, ranks))
 
 
