@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.catalog import all_queries
 from orderloom.functions.dates import create_sql_function
 from orderloom.operators.constraints import BrokenKeyError, require_key
+from orderloom.plans.adoption import OFFENDING_ROWS, adopt_checked
+from orderloom.plans.archive import archive_orders
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.entries import insert_entries
 from orderloom.plans.maintenance import fold_duplicate_suppliers, merge_invoice_states
@@ -24,6 +26,7 @@ from orderloom.plans.nightly import load_and_report
 from orderloom.plans.period_totals import update_period_totals
 from orderloom.plans.quarantine import load_with_quarantine, withdraw_and_resume
 from orderloom.plans.staging import REFUSED_RECORDS, STAGING, land_records
+from orderloom.plans.verification import verify_feed
 from orderloom.quality.integrity import count_violations
 from orderloom.reports.exports import standard_exports, write_reports
 from orderloom.reports.flat_feed import flatten
@@ -82,6 +85,27 @@ def _init(options: argparse.Namespace) -> bool:
     return True
 
 
+def _adopt(options: argparse.Namespace) -> bool:
+    """Copy five typed tables into an empty warehouse, unless any row breaks a rule."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    if not (adopted := adopt_checked(warehouse, read_ledger(warehouse.spark, options.data))):
+        warehouse.read(OFFENDING_ROWS).groupBy("table_name", "problems").count().show(truncate=False)
+    return adopted
+
+
+def _verify(options: argparse.Namespace) -> bool:
+    """Compare every row of a feed with a warehouse's tables, and store the exceptions."""
+    warehouse = Warehouse.existing(build_session(), options.warehouse)
+    verify_feed(warehouse, _read_feed(warehouse.spark, options)).groupBy("verdict").count().orderBy("verdict").show()
+    return True
+
+
+def _archive(options: argparse.Namespace) -> bool:
+    """Move old, settled orders out of the live tables."""
+    archive_orders(Warehouse.existing(build_session(), options.warehouse), options.before)
+    return True
+
+
 def _land(options: argparse.Namespace) -> bool:
     """Land delivered comma-separated records in a warehouse's staging table."""
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -222,7 +246,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_init, warehouse).add_argument("--data", help="a folder of existing tables, which are read in place")
+    command(_adopt, warehouse).add_argument("--data", required=True, help="a folder of the five typed tables")
     command(_run, warehouse, feed, reports)
+    command(_verify, warehouse, feed)
+    command(_archive, warehouse).add_argument("--before", type=date.fromisoformat, required=True, help="an order date")
     command(_land, warehouse).add_argument("--records", required=True, help="a Parquet table of delivered records")
     command(_load, warehouse, feed).add_argument(
         "--bad-rows", choices=["stop", "quarantine", "withdraw"], default="stop"

@@ -18,6 +18,7 @@ LOAD_FAILED = "Migration Failed"
 STAGE_FAILED = "Migration Failed, Error occurred at {place} {key:.50}"
 REPORT_FAILED = "Display Error "
 NO_SECOND_HIGHEST_ORDER = "Display Error => No data found for the second highest order"
+LOGGING_FAILED = {MIGRATION_LOG: "Migration logging failed: ", ERROR_LOG: "Error logging failed: "}
 
 _logger = logging.getLogger(__name__)
 
@@ -42,5 +43,5 @@ def _append(warehouse: Warehouse, log: Table, message: str, details: str | None)
         with warehouse.change() as draft:
             row = draft.read(log).agg(next_id, now_in_utc, F.lit(message), F.lit(details))
             draft.append({log: row.toDF(*log.columns)})
-    except Exception:
-        _logger.exception("Could not add %r to %s", message, log.name)
+    except Exception as cause:
+        _logger.warning("%s%s (the lost entry: %r)", LOGGING_FAILED[log], cause, message)

@@ -1,4 +1,4 @@
-"""Recovery drills, to show on real data that a load can be repeated and survives being killed."""
+"""Recovery drills, to show on real data that a load can be repeated, and survives a kill and lost logs."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.operators.joins import union_all
+from orderloom.plans.audit_log import LOAD_FAILED
 from orderloom.plans.control_totals import table_changes, table_totals
 from orderloom.plans.migration import migrate
-from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LEDGER_TABLES, MIGRATION_LOG, Table
+from orderloom.plans.nightly import load_and_report
+from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LEDGER_TABLES, LOG_TABLES, MIGRATION_LOG, Table
+from orderloom.session import new_folder
+from orderloom.sources.files import Folder
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -66,3 +70,20 @@ def migrate_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that a load killed in its line stage exposes no half-written stage and can be restarted."""
     warehouse = scratch_warehouse(spark, data_dir, LEDGER_TABLES)
     return rehearse_crash(spark, warehouse.root, read_table(spark, data_dir, FEED))
+
+
+@query
+def run_all_unwritable_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that the load and the reports finish, with their true outcome, when neither log can be written."""
+    tables = (*LEDGER_TABLES, *LOG_TABLES)
+    warehouse = scratch_warehouse(spark, data_dir, tables)
+    for log in LOG_TABLES:
+        Folder(spark, warehouse.root).write_text(log.name, "A file where the log's folder belongs blocks all writes.")
+    result = load_and_report(warehouse, read_table(spark, data_dir, FEED), new_folder(spark, "reports"))
+    totals = table_totals(Warehouse(spark, warehouse.root).current, tables).toDF("output_name", "row_count", "amount")
+    reports = (
+        spark.read.text(path, lineSep="\n").selectExpr(f"'{name}' AS output_name", "count(*) AS row_count")
+        for name, path in result.reports.items()
+    )
+    message = result.load.message if result.load else LOAD_FAILED
+    return union_all([totals, *reports]).withColumn("message", F.lit(message))

@@ -39,6 +39,10 @@ class HighestIds:
         folders = {table.name: stored.folders_of(table) for table in LEDGER_TABLES}
         return cls(folders, {key: max(highest or 0, known.ids[key]) for key, highest in zip(_KEYS, found)})
 
+    def save(self, draft: Draft) -> None:
+        """Record what was scanned, to spare the next load from scanning it again."""
+        draft.marks[_MARK] = asdict(self)
+
 
 @dataclass(frozen=True)
 class IdSource:
@@ -50,7 +54,3 @@ class IdSource:
     def assign(self, rows: DataFrame, *tables: Table) -> DataFrame:
         """Add a new id for each of ``tables`` to rows that carry their ``src_seq``."""
         return with_new_ids(rows, self.positions, **{table.key: self.highest.ids[table.key] for table in tables})
-
-    def save(self, draft: Draft) -> None:
-        """Record what was scanned, to spare the next load from scanning it again."""
-        draft.marks[_MARK] = asdict(self.highest)

@@ -112,7 +112,7 @@ class _Load:
         if refusal is None:
             with self.warehouse.change() as draft:
                 draft.append(stages.fan_out(lines, self.ids))
-                self.ids.save(draft)
+                self.ids.highest.save(draft)
         return refusal
 
 

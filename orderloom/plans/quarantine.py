@@ -124,7 +124,7 @@ def load_good_rows(draft: Draft, feed: DataFrame, is_batch: bool = False) -> Dat
     if is_batch:
         additions[PARKED_LINES] = lines.where(is_parked).selectExpr("raw.*", "order_ref AS parent_ref")
     _, draft.marks[_REFUSED_MARK] = concurrently(draft.spark, lambda: draft.append(additions), refused.count)
-    opened.ids.save(draft)
+    opened.ids.highest.save(draft)
     inserted = headers.inserted.union(new_lines.select("src_seq")).withColumn("outcome", F.lit("inserted"))
     return refused.select("src_seq", "outcome").union(inserted)
 

@@ -2,11 +2,14 @@
 
 from datetime import date
 
+from orderloom.plans.adoption import OFFENDING_ROWS, adopt_checked
+from orderloom.plans.archive import ARCHIVE, archive_orders
 from orderloom.plans.entries import REFUSED_ENTRIES, insert_entries
 from orderloom.plans.maintenance import SUPPLIER_REDIRECTS, fold_duplicate_suppliers, merge_invoice_states
 from orderloom.plans.period_totals import PERIOD_TOTALS, update_period_totals
-from orderloom.schema import INVOICE, INVOICE_LINE, INVOICE_LINE_ENTRY, LEDGER_TABLES, ORDER, SUPPLIER
-from tests.support.rows import feed, frame, invoiced, values
+from orderloom.plans.verification import LOAD_EXCEPTIONS, verify_feed
+from orderloom.schema import INVOICE, INVOICE_LINE, INVOICE_LINE_ENTRY, LEDGER_TABLES, LINE, ORDER, SUPPLIER
+from tests.support.rows import feed, frame, header, invoiced, ledger, line, values
 
 JANUARY, FEBRUARY = date(2022, 1, 1), date(2022, 2, 1)
 
@@ -92,3 +95,44 @@ def test_only_months_that_gained_orders_are_rewritten(warehouse):
         (JANUARY, "ACME LTD", 2, 200, True),
         (FEBRUARY, "ACME LTD", 1, 100, False),
     ]
+
+
+def test_tables_are_adopted_whole_or_not_at_all(spark, warehouse):
+    sound = {**dict.fromkeys(LEDGER_TABLES, [{}]), INVOICE_LINE: [{}, *[{"invoice_line_id": None}] * 2]}
+    assert not adopt_checked(warehouse, ledger(spark, {**sound, ORDER: [{"status": ""}, {"order_id": 1}]}))
+    problems = ["order_id:duplicate", "status:missing,order_id:duplicate"]
+    assert values(warehouse.read(OFFENDING_ROWS), "problems") == problems and warehouse.read(SUPPLIER).isEmpty()
+
+    assert adopt_checked(warehouse, ledger(spark, sound))
+    assert values(warehouse.read(INVOICE_LINE), "invoice_line_id") == [1, 2, 3]
+
+
+def test_a_shared_invoice_is_in_both_places_and_archiving_again_changes_nothing(warehouse):
+    old = {"order_date": date(2021, 12, 31), "status": "Closed"}
+    tables = {
+        SUPPLIER: [{}],
+        ORDER: [old, old, {**old, "order_date": JANUARY}],
+        LINE: [{"order_id": order_id} for order_id in (1, 1, 2, 3)],
+        INVOICE: [{}, {}, {"invoice_status": "Pending"}],
+        INVOICE_LINE: [{"order_line_id": n, "invoice_id": each} for n, each in enumerate((1, 2, 3, 2), start=1)],
+    }
+    store(warehouse, tables)
+    archive_orders(warehouse)
+    archive_orders(warehouse)
+    live, archived = ([values(warehouse.read(each), each.key) for each in side] for side in (ARCHIVE, ARCHIVE.values()))
+    assert live == [[1], [2, 3], [3, 4], [2, 3], [3, 4]]
+    assert archived == [[1], [1], [1, 2], [1, 2], [1, 2]]
+
+
+def test_a_feed_row_differs_if_any_of_its_matches_does(spark, warehouse):
+    store(warehouse, {**dict.fromkeys(LEDGER_TABLES, [{}]), INVOICE_LINE: [{}, {"invoice_description": "Credit"}]})
+    amounts = {"order_line_amount": "100", "invoice_amount": "100"}
+    rows = feed(spark, header(), line(**amounts), invoiced(**amounts), invoiced("PO1-1", "INV2", **amounts), line(""))
+    assert values(verify_feed(warehouse, rows)) == [
+        (1, "differs", 1, "order_total_amount"),
+        (2, "equal", 1, None),
+        (3, "differs", 2, "invoice_description"),
+        (4, "absent", 0, None),
+        (5, "ignored", 0, None),
+    ]
+    assert values(warehouse.read(LOAD_EXCEPTIONS), "src_seq") == [1, 3, 4]

@@ -188,4 +188,4 @@ def test_a_log_that_cannot_be_written_does_not_fail_a_published_load(spark, tmp_
 
     warehouse = WithoutLogs(spark, str(tmp_path))
     assert migrate(warehouse, feed(spark, header(), line())).succeeded
-    assert warehouse.read(LINE).count() == 1 and "disk full" in caplog.text
+    assert warehouse.read(LINE).count() == 1 and "Migration logging failed: disk full" in caplog.text
