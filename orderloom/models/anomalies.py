@@ -69,8 +69,8 @@ def _supplier_habits(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Per supplier and kind of purchase: the supplier's name and usual lag, and how often it bills for that kind."""
     names = suppliers.selectExpr("supplier_id", "name AS supplier_name")
     norms = _norms(lines, "supplier_id", "lag").withColumnRenamed("lines", "supplier_lines")
-    kinds = lines.groupBy(*_PURCHASE_KIND).agg(F.count("*").alias("category_lines"))
-    return join_to_one(kinds, norms.join(names, "supplier_id", "left"), "supplier_id")
+    kinds = write_out(lines.groupBy(*_PURCHASE_KIND).agg(F.count("*").alias("category_lines")))
+    return join_to_one(kinds, norms.join(names, "supplier_id", "left"), "supplier_id", row_id="order_description")
 
 
 def _order_rhythms(lines: DataFrame) -> DataFrame:

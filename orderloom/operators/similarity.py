@@ -8,7 +8,7 @@ makes it rare even when many texts share words like "TRADING LTD". No pair is mi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import join_to_one, join_to_stored
 from orderloom.operators.parallelism import spread
 from orderloom.session import checkpoint, write_out
 
@@ -31,17 +31,22 @@ def _deletion_variants(texts: DataFrame) -> DataFrame:
     )
 
 
-def _close_texts(texts: DataFrame) -> DataFrame:
-    """The pairs of different texts within reach, with the ``shards`` of the second."""
+def sharing_a_variant(texts: DataFrame) -> DataFrame:
+    """The ids ``left_text < right_text`` of texts with a variant in common. A crowded one is shared among tasks."""
     # Variants far outgrow the planner's estimate, so they must never be picked for broadcast.
     variants = _deletion_variants(texts).hint("merge")
-    candidates = write_out(
-        variants.toDF("variant", "left_text")
-        .join(variants.toDF("variant", "right_text"), "variant")
-        .where("left_text < right_text")
-        .select("left_text", "right_text")
-        .distinct()
-    )
+    counts = variants.groupBy("variant").count().where("count > 1")
+    shared = write_out(counts.selectExpr("variant", f"ceil(count / {_ROWS_PER_SHARD}) AS shards"))
+    members = write_out(join_to_stored(variants, shared, "variant"))
+    lefts = members.selectExpr("variant", "explode(sequence(0, shards - 1)) AS shard", "text_id AS left_text")
+    rights = members.selectExpr("variant", "pmod(xxhash64(text_id), shards) AS shard", "text_id AS right_text")
+    pairs = spread(lefts, "variant", "shard").join(rights.hint("merge"), ["variant", "shard"])
+    return pairs.where("left_text < right_text").select("left_text", "right_text")
+
+
+def _close_texts(texts: DataFrame) -> DataFrame:
+    """The pairs of different texts within reach, with the ``shards`` of the second."""
+    candidates = write_out(sharing_a_variant(texts).distinct())
     lefts = texts.selectExpr("text_id AS left_text", "text AS other")
     rights = texts.withColumnRenamed("text_id", "right_text")
     with_left = join_to_one(candidates, lefts, "left_text", row_id="right_text")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_to_one, union_all
+from orderloom.operators.joins import join_to_one, present_in, union_all
 from orderloom.operators.ordered import least_before, look_back
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 
 
 def _sweep(rows: DataFrame, events: DataFrame, before: int, after: int) -> DataFrame:
@@ -52,6 +52,6 @@ def least_in_range(rows: DataFrame, events: DataFrame, before: int, after: int)
     settled, still_open = tried.where("NOT is_open").select("id", "key", "event"), tried.where("is_open")
     if still_open.isEmpty():
         return settled
-    rivals = events.groupBy("key", "time").agg(F.min("event").alias("event"))
-    rivals = join_to_one(rivals, still_open.select("key").distinct(), "key", "left_semi")
+    least_per_time = write_out(events.groupBy("key", "time").agg(F.min("event").alias("event")))
+    rivals = present_in(least_per_time, still_open, "key", row_id="time")
     return settled.union(_sweep(still_open, rivals, before, after))

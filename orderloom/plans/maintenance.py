@@ -12,7 +12,7 @@ from orderloom.operators.merge import last_per_key, update_matching
 from orderloom.plans.feed import IS_INVOICED_LINE, clean_lines
 from orderloom.plans.repeats import LINE_KEY, invoices_of, lines_of, orders_mentioned
 from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, Table, number
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, write_out
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -30,7 +30,8 @@ def invoice_state_changes(feed: DataFrame, ledger: Ledger) -> DataFrame:
     valid = good_rows(with_problems(invoiced, [rule for name in _STATE for rule in text_rules(INVOICE[name])]))
     sent = last_per_key(valid.select(*LINE_KEY, "src_seq", F.struct(*_STATE).alias("new")), LINE_KEY, "src_seq")
     stored = invoices_of(ledger, lines_of(ledger, orders_mentioned(ledger.orders, feed)))
-    matches = join_to_one(stored, sent, LINE_KEY).select("invoice_id", "src_seq", "new", F.struct(*_STATE).alias("old"))
+    states = write_out(stored.select(*LINE_KEY, "invoice_id", F.struct(*_STATE).alias("old")).distinct())
+    matches = join_to_one(states, sent, LINE_KEY, row_id="invoice_id").drop(*LINE_KEY)
     return last_per_key(matches, ["invoice_id"], "src_seq").where("new <> old").select("invoice_id", "new.*")
 
 

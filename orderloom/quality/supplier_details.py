@@ -10,6 +10,7 @@ from orderloom.operators.ordered import count_before, last_before, look_back
 from orderloom.plans.feed import IS_HEADER, clean_headers
 from orderloom.plans.stages import latest_suppliers
 from orderloom.schema import FEED, SUPPLIER, SUPPLIER_DETAILS
+from orderloom.session import write_out
 from orderloom.sources.tables import read_table
 
 RAW_SUPPLIER_COLUMNS = ("supplier_name", "supp_contact_name", "supp_address", "supp_contact_number", "supp_email")
@@ -27,14 +28,15 @@ def count_spellings(feed: DataFrame) -> DataFrame:
 
 def list_supplier_variants(feed: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The raw spellings, each with whether its supplier is ``known`` and whether it ``wins`` the load."""
+    variants = write_out(count_spellings(feed))
+    named = variants.withColumn("name", trimmed("supplier_name"))
     names = (
-        union_all([clean_headers(feed).select("name", "src_seq"), suppliers.select("name")])
+        union_all([named.select("name", "last_seq"), suppliers.select("name")])
         .groupBy("name")
-        .agg(F.max("src_seq").alias("winning_seq"), F.bool_or(F.isnull("src_seq")).alias("is_stored"))
+        .agg(F.max("last_seq").alias("winning_seq"), F.bool_or(F.isnull("last_seq")).alias("is_stored"))
         .where("name IS NOT NULL AND winning_seq IS NOT NULL")
     )
-    variants = count_spellings(feed)
-    return join_to_one(variants.withColumn("name", trimmed("supplier_name")), names, "name", "left").selectExpr(
+    return join_to_one(named, names, "name", "left", row_id="last_seq").selectExpr(
         *variants.columns, "is_stored IS TRUE AS known", "last_seq <=> winning_seq AS wins"
     )
 

@@ -36,6 +36,16 @@ def scattered(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def static(spark):
+    """A session that neither broadcasts nor changes a plan while it runs."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -7,36 +7,34 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.goods import find_price_outliers
 from orderloom.catalog import all_queries, equivalent_sql
+from orderloom.models.anomalies import score_anomalies
 from orderloom.models.corrections import suggest_dates
 from orderloom.operators import joins, skew
 from orderloom.operators.baskets import pairs_within
 from orderloom.operators.joins import Link, join_to_one, look_up, union_all
 from orderloom.operators.parallelism import task_count
+from orderloom.operators.ranking import with_rank
+from orderloom.operators.similarity import sharing_a_variant
 from orderloom.operators.skew import find_hot_keys
-from orderloom.schema import FEED, ORDER, SUPPLIER
-from orderloom.sources.tables import read_paths
+from orderloom.operators.time_range import least_in_range
+from orderloom.plans.maintenance import invoice_state_changes
+from orderloom.quality.supplier_details import list_supplier_variants
+from orderloom.reports.orders import ranked_order_details
+from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER
+from orderloom.sources.tables import Ledger, read_paths
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.loading import orders_touched
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.event_log import recording
-from tests.support.rows import ledger
+from tests.support.rows import feed, invoiced, ledger
 
 ROWS = 300_000
 JOB_ROWS = 30_000
+# Those of the static session.
 PARTITIONS = 16
 
 
-@pytest.fixture(scope="module")
-def static(spark):
-    """A session that neither broadcasts nor changes a plan while it runs."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", str(PARTITIONS))
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 def skewed(session, hot_key="0", rows=ROWS):
     """Rows of which a third have the same key."""
     return session.range(rows).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
@@ -121,9 +119,76 @@ def amounts_of_hot_goods(session, folder):
     return find_price_outliers(skewed(session, rows=JOB_ROWS).selectExpr("id AS order_line_id", goods, amount))
 
 
-@pytest.mark.parametrize("job", [orders_of_a_hot_supplier, dates_of_one_shape, amounts_of_hot_goods])
+def ranks_of_a_common_value(session, folder):
+    return with_rank(skewed(session, rows=JOB_ROWS), "key", "rank", dense=True, row_id="id")
+
+
+def spellings_of_a_hot_supplier(session, folder):
+    sent = skewed(session, rows=JOB_ROWS).selectExpr(
+        "id AS src_seq", "'PO1' AS order_ref", "string(key) AS supplier_name", "string(id) AS supp_email"
+    )
+    return list_supplier_variants(union_all([sent, read_paths(session, FEED, [])]), ledger(session, {}).suppliers)
+
+
+def events_of_a_hot_key(session, folder):
+    rows = skewed(session, rows=JOB_ROWS).selectExpr("*", "id AS time")
+    return least_in_range(rows, rows.withColumnRenamed("id", "event"), before=5, after=5)
+
+
+def ledger_with_hot_link(session, hot_table):
+    """Tables linked one to one, except that a third of the rows of ``hot_table`` have the same parent."""
+    amount = f"CAST(if(id < {JOB_ROWS - 1}, 1000, 2000) AS decimal(18,2))"
+    columns = {
+        SUPPLIER: ["string(id) AS name"],
+        ORDER: [
+            *("key AS supplier_id", "concat('PO', id) AS order_ref", "string(id) AS order_description"),
+            *(f"{amount} AS order_total_amount", "DATE '2022-01-01' AS order_date"),
+        ],
+        LINE: [
+            *("key AS order_id", "1 AS order_line_number", "'Pens' AS order_line_description"),
+            f"{amount} AS order_line_amount",
+        ],
+        INVOICE: ["'INV1' AS invoice_reference", "DATE '2022-02-01' AS invoice_date"],
+        INVOICE_LINE: ["id AS invoice_id", "key AS order_line_id"],
+    }
+
+    def read(table):
+        rows = skewed(session, "0" if table == hot_table else "id", JOB_ROWS)
+        return union_all([rows.selectExpr(f"id AS {table.key}", *columns[table]), read_paths(session, table, [])])
+
+    return Ledger(read)
+
+
+def invoices_of_a_hot_line(session, folder):
+    return invoice_state_changes(feed(session, invoiced("PO0-1")), ledger_with_hot_link(session, INVOICE_LINE))
+
+
+def purchases_of_a_hot_supplier(session, folder):
+    return score_anomalies(ledger_with_hot_link(session, ORDER))
+
+
+def tied_orders_of_a_hot_supplier(session, folder):
+    return ranked_order_details(ledger_with_hot_link(session, ORDER))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        orders_of_a_hot_supplier,
+        dates_of_one_shape,
+        amounts_of_hot_goods,
+        ranks_of_a_common_value,
+        spellings_of_a_hot_supplier,
+        events_of_a_hot_key,
+        invoices_of_a_hot_line,
+        purchases_of_a_hot_supplier,
+        tied_orders_of_a_hot_supplier,
+    ],
+)
 def test_no_task_of_a_job_gets_a_hot_keys_third_of_the_rows(static, tmp_path, monkeypatch, job):
     monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     with recording(static, tmp_path / "events") as log:
         job(static, tmp_path).write.format("noop").mode("append").save()
     assert 0 < log.most_rows_shuffled_into_a_task < JOB_ROWS / 4
@@ -136,6 +201,13 @@ def test_the_pairs_of_one_wide_basket_are_formed_by_many_tasks(static):
     assert largest_task_share(pairs) < 2 / task_count(basket)
 
 
+def test_the_pairs_of_one_crowded_variant_are_formed_by_many_tasks(static):
+    texts = static.createDataFrame([(n, "LTD" + 2 * chr(0x4E00 + n)) for n in range(2000)], "text_id long, text string")
+    pairs = sharing_a_variant(texts)
+    assert pairs.count() == 2000 * 1999 // 2
+    assert largest_task_share(pairs) < 1 / 4
+
+
 def test_queries_give_the_same_rows_when_every_common_key_is_salted(scattered, tmp_path, monkeypatch):
     for name, value in {"MIN_SALTED_BYTES": 0, "SAMPLED_SHARE": 0.4, "MIN_SIGHTINGS": 1}.items():
         monkeypatch.setattr(skew, name, value)
