@@ -44,9 +44,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number. ``BytePairEncoding.decode`` gives it back."""
+    """Replace each text by its ``token_ids`` and their number, once decoding them has given the text back."""
     limit_arrow_batches(spark)
-    encoded = BytePairEncoding(spark, vocabulary_path(RANK_FILE)).encode(docs).drop("text", "n_tokens")
+    encoded = BytePairEncoding(spark, vocabulary_path(RANK_FILE)).encode(docs, verify=True).drop("text", "n_tokens")
     return encoded.selectExpr("*", "CAST(size(token_ids) AS long) AS n_tokens")
 
 

@@ -83,6 +83,14 @@ class Codec:
         chunks = (ids[at : at + _DECODED_AT_ONCE] for at in range(0, len(ids), _DECODED_AT_ONCE))
         return "".join(self.decode_stream(chunks))
 
+    def encode_verified(self, texts: pa.Array) -> pa.ListArray:
+        """As ``encode``, but ids that do not decode to their text are an error."""
+        encoded = self.encode(texts)
+        for ids, text in zip(_each_list(encoded), texts):
+            if self.decode(ids) != text.as_py():
+                raise ValueError(f"The ids of the text that starts with {text.as_py()[:40]!r} do not decode to it")
+        return encoded
+
 
 def _each_list(lists: pa.Array) -> list[np.ndarray]:
     ids, offsets = flat_lists(lists)
@@ -98,10 +106,13 @@ class BytePairEncoding:
     def __init__(self, spark: SparkSession, path: str):
         self._codec = PerWorker(spark, Codec, parse_ranks(read_vocabulary(spark, path)))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``token_ids``, the ids of each whole ``text``, in time linear in its length. Null has no ids."""
-        codec = self._codec
-        return docs.withColumn("token_ids", stream_texts(lambda texts: codec.get().encode(texts), "array<int>"))
+    def encode(self, docs: DataFrame, *, verify: bool = False) -> DataFrame:
+        """Add ``token_ids``, the ids of each whole ``text``, in time linear in its length. Null has no ids.
+
+        With ``verify``, each task decodes its ids again and fails unless they spell the text.
+        """
+        codec, encode = self._codec, Codec.encode_verified if verify else Codec.encode
+        return docs.withColumn("token_ids", stream_texts(lambda texts: encode(codec.get(), texts), "array<int>"))
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """Add the ``text`` that ``token_ids`` spell. Null spells nothing; unknown ids and broken UTF-8 give U+FFFD."""

@@ -74,6 +74,17 @@ def test_another_vocabulary_is_encoded_as_tiktoken_does(rank_path):
     assert Codec(ranks).encode(pa.array(ODD_TEXTS[1:])).to_pylist() == list(map(library.encode_ordinary, ODD_TEXTS[1:]))
 
 
+def test_verified_encoding_gives_the_same_ids(codec, library_encode):
+    assert codec.encode_verified(pa.array(ODD_TEXTS[1:])).to_pylist() == list(map(library_encode, ODD_TEXTS[1:]))
+
+
+def test_verified_encoding_refuses_ids_that_spell_another_text():
+    # A made-up damaged vocabulary, in which two bytes have one id.
+    damaged = Codec(BYTE_RANKS | {b"a": BYTE_RANKS[b"b"]})
+    with pytest.raises(ValueError, match="'cat'"):
+        damaged.encode_verified(pa.array(["dog", "cat"]))
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         parse_ranks("YQ== 0")
