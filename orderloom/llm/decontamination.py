@@ -2,7 +2,8 @@
 
 The benchmark is cut into windows of consecutive words, and the set of their hashes is broadcast. Every
 window of every document is probed against it where the document lies. Only the hits go further: they are
-verified word for word and gathered per document.
+verified word for word and gathered per document. A set too large to broadcast is folded into a Bloom filter
+of fixed size, whose few false hits fail the same verification.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Null has no words.
 """
@@ -14,10 +15,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import fits_broadcast, join_to_stored
+from orderloom.operators.joins import fits_broadcast, join_to_one, join_to_stored
 from orderloom.session import Scratch, write_out
 
 WINDOW_WORDS = 10
+# The Bloom filter's 64-bit cells. With ten million benchmark windows, about one clean window in eighty passes it.
+FILTER_CELLS = 2**21
 
 _SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 # Java looks single characters up in a table, but tries ranges one after another.
@@ -40,10 +43,6 @@ def _identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def _broadcast_if_it_fits(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct window's words, as ``gram``, with its ``hash`` and the ``items`` that it comes from."""
     items = benchmark.select(F.expr("coalesce(CAST(item_id AS string), '') AS item"), _words().alias("words"))
@@ -57,8 +56,8 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _verified_hits(docs: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
-    hashes = scratch.write(windows.select("hash"))
+def _document_windows(docs: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``start``, the words ``seen`` and the ``hash`` of each run of words that could be one of the windows."""
     # Ahead of a plain explode Spark would check for empty arrays, and so split every text twice.
     places = docs.selectExpr("*", "posexplode_outer(words) AS (start, word)")
     # Short items make windows of several lengths. A place is tried only for those that open with its word.
@@ -72,18 +71,37 @@ def _verified_hits(docs: DataFrame, windows: DataFrame, scratch: Scratch) -> Dat
         .where("start + length <= size(words)")
         .selectExpr(*_DOCUMENT, "start", "slice(words, start + 1, length) AS seen")
         .withColumn("hash", _window_hash("seen"))
-        .join(_broadcast_if_it_fits(hashes), "hash", "left_semi")
-        .transform(join_to_stored, windows.selectExpr("hash", "gram AS seen", "items"), ["hash", "seen"])
     )
 
 
+def _probe(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """All rows whose ``hash`` is among the stored ones, and possibly a few others, without shuffling any row."""
+    if fits_broadcast(hashes):
+        return rows.join(F.broadcast(hashes), "hash", "left_semi")
+    # The low end of a hash picks a cell, and its high end three bits in that cell.
+    cell = f"pmod(hash, {FILTER_CELLS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in (46, 52, 58))
+    cells = hashes.groupBy(F.expr(cell).alias("cell")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    return rows.join(F.broadcast(cells), F.expr(f"{cell} = cell AND (({bits}) & ~bits) = 0"), "left_semi")
+
+
+def _verified_hits(docs: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
+    suspects = _probe(_document_windows(docs, windows, scratch), scratch.write(windows.select("hash")))
+    grams = windows.selectExpr("hash", "gram AS seen", "items")
+    if fits_broadcast(grams):
+        return suspects.join(F.broadcast(grams), ["hash", "seen"])
+    # Many documents may quote one passage, and one document may repeat it, so both tell its hits apart.
+    stored = scratch.write(suspects.withColumn("place", F.xxhash64(*_DOCUMENT, "start")))
+    return join_to_one(stored, grams, ["hash", "seen"], row_id="place")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """One row per document that holds a window of the benchmark's ``text``, for the functions below.
 
     A window is ``window_words`` consecutive words of an item, or all of them if it has fewer. The row has
     ``n_hit``, the number of words inside any occurrence; their ``spans``, as ``first`` and ``last`` word counted
     from 0; and the ``items`` concerned, sorted as strings. A null ``item_id`` is the empty string, and items that
-    share an id count once. A benchmark too large to broadcast is joined by a shuffle, with the same result.
+    share an id count once. With a benchmark too large to broadcast, the hits are verified by a salted join.
     """
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.write(_benchmark_windows(benchmark, window_words))

@@ -12,8 +12,9 @@ from orderloom.llm.decontamination import (
     find_contamination,
     report_contamination,
 )
-from orderloom.operators import joins
-from tests.llm.support import ODD_TEXTS, documents, table
+from orderloom.operators import joins, skew
+from tests.llm.support import ODD_TEXTS, documents, prose, table
+from tests.support.event_log import recording
 from tests.support.rows import values
 
 ITEMS = "item_id long, text string"
@@ -70,6 +71,25 @@ def test_a_colliding_hash_is_not_a_hit(spark, monkeypatch):
     assert values(find_contamination(docs, table(spark, ITEMS, [(1, PASSAGE)])), "doc_id") == [1]
 
 
+def test_false_hits_of_an_overfull_filter_are_not_hits(spark, rng, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", 1)
+    docs = documents(spark, [(1, PASSAGE), (2, " ".join(prose(rng, 200)))])
+    benchmark = table(spark, ITEMS, [(1, PASSAGE), (2, " ".join(prose(rng, 500)))])
+    assert values(find_contamination(docs, benchmark), "doc_id", "n_hit") == [(1, 10)]
+
+
+def test_a_large_benchmark_shuffles_only_hits_and_shares_out_a_much_quoted_one(static, rng, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
+    rows = [(n, " ".join([*prose(rng, 30), PASSAGE])) for n in range(6000)]
+    with recording(static, tmp_path / "events") as log:
+        found = find_contamination(documents(static, rows), table(static, ITEMS, [(1, PASSAGE)]))
+    assert found.where("n_hit = 10").count() == len(rows)
+    assert log.rows_shuffled < 3 * len(rows)
+    assert log.most_rows_shuffled_into_a_task < len(rows) / 4
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, PASSAGE)]), ([(1, PASSAGE)], [])], ids=["documents", "benchmark"])
 def test_an_empty_table_gives_no_hits(spark, rows, items):
     docs = documents(spark, rows)
