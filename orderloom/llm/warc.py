@@ -232,13 +232,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_originals(records: DataFrame, *columns: str) -> DataFrame:
-    """Give each record the struct ``original``: those columns of the response that holds its payload."""
+    """Give each record the struct ``original``: those columns of the response that holds its payload.
+
+    A revisit need not name a record. Its payload digest then finds the response, or the greatest of several.
+    """
     records = write_out(records)
     responses = records.where("record_type = 'response'").withColumn("original", F.struct(*columns))
-    targets = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(F.max("original").alias("original"))
-    revisits = records.where("record_type = 'revisit'")
-    named = targets.where("refers_to_record IS NOT NULL")
-    return responses.unionByName(join_to_one(revisits, named, "refers_to_record", "left", row_id="record_id"))
+    target = F.coalesce("refers_to_record", "payload_digest")
+    revisits = records.where("record_type = 'revisit'").withColumn("target", target)
+    wanted = write_out(revisits.select("target").dropna().distinct())
+    offered = responses.selectExpr("explode(array(record_id, payload_digest)) AS target", "record_id", "original")
+    revisited = join_to_stored(offered, wanted, "target", "left_semi", row_id="record_id")
+    originals = revisited.groupBy("target").agg(F.max("original").alias("original"))
+    return responses.unionByName(join_to_one(revisits, originals, "target", "left", row_id="record_id").drop("target"))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -91,6 +91,17 @@ def test_archives_of_other_tools_are_deduplicated(spark, tmp_path):
     assert [kind for _, kind in kinds] == ["revisit", "revisit", "response", "response"]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    responses = [foreign_record("response", n, payload=payload) for n, payload in enumerate(["one", "one", "two"])]
+    digests = [f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}" for payload in (b"one", b"lost")]
+    revisits = [foreign_record("revisit", n, digest) for n, digest in enumerate(digests, start=3)]
+    (tmp_path / "a.warc").write_bytes(b"".join(responses + revisits))
+    restored = values(restore_pages(read_records(spark, str(tmp_path))), "url", "html")
+    assert [html for _, html in restored] == [b"one", b"one", b"two", b"one", None]
+
+
 def test_an_archive_that_is_cut_short_is_an_error(spark, tmp_path):
     # Truncated on purpose.
     (tmp_path / "a.warc").write_bytes(foreign_record("response", 1, payload="p" * 100)[:-50])
