@@ -24,6 +24,9 @@ from orderloom.llm.tokenizing import vocabulary_path
 from orderloom.operators.parallelism import use_all_cores
 from orderloom.session import Scratch, build_session, write_out
 
+# The stages before it leave each executor's heap at full size, so the encoder gets less room than by itself.
+ENCODER_TRANSITIONS = 120_000
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranking learnt from the folder's labelled documents rejects."""
@@ -46,7 +49,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and their number, once decoding them has given the text back."""
     limit_arrow_batches(spark)
-    encoded = BytePairEncoding(spark, vocabulary_path(RANK_FILE)).encode(docs, verify=True).drop("text", "n_tokens")
+    encoding = BytePairEncoding(spark, vocabulary_path(RANK_FILE), ENCODER_TRANSITIONS)
+    encoded = encoding.encode(docs, verify=True).drop("text", "n_tokens")
     return encoded.selectExpr("*", "CAST(size(token_ids) AS long) AS n_tokens")
 
 

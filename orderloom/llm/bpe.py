@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.tasks import PerWorker, flat_lists, map_texts, offsets_of, stream_texts
 from orderloom.llm.tokenizing import WordMemo, read_vocabulary
-from orderloom.llm.transducer import Transducer
+from orderloom.llm.transducer import MAX_TRANSITIONS, Transducer
 from orderloom.llm.utf8 import Utf8Stream
 
 # The usual split of byte-level BPE: contractions, letters, digits, other signs and white space. No merge crosses it.
@@ -46,8 +46,8 @@ def parse_ranks(text: str) -> dict[bytes, int]:
 class Codec:
     """Encodes and decodes within one process."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._transducer = Transducer(ranks)
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
+        self._transducer = Transducer(ranks, max_transitions)
         self._split = regex.compile(SPLIT_PATTERN).findall
         newer = "[" + re.sub(r"\s*([0-9A-F]+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_THAN_UNICODE_16) + "]"
         self._has_newer = re.compile(newer).search
@@ -101,10 +101,11 @@ class BytePairEncoding:
     """The vocabulary of a ``.tiktoken`` rank file, applied to DataFrames. It has no special tokens.
 
     Each method keeps all rows and columns, and replaces a column that has the name of its result.
+    A worker keeps about ``max_transitions`` of the transducer: fewer save memory, cost time and change no result.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._codec = PerWorker(spark, Codec, parse_ranks(read_vocabulary(spark, path)))
+    def __init__(self, spark: SparkSession, path: str, max_transitions: int = MAX_TRANSITIONS):
+        self._codec = PerWorker(spark, Codec, parse_ranks(read_vocabulary(spark, path)), max_transitions)
 
     def encode(self, docs: DataFrame, *, verify: bool = False) -> DataFrame:
         """Add ``token_ids``, the ids of each whole ``text``, in time linear in its length. Null has no ids.

@@ -17,13 +17,13 @@ SLICE_BYTES = 2 * 2**20
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have the session send Python about two slices at a time, unless it has a limit of its own.
+    """Have the session send Python a quarter of a slice at a time, unless it has a limit of its own.
 
     Spark's default suits short rows. With documents, each task holds several such batches outside the JVM's heap.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, 2 * SLICE_BYTES)
+        spark.conf.set(setting, SLICE_BYTES // 4)
 
 
 class PerWorker:

@@ -26,6 +26,9 @@ from orderloom.llm.tasks import offsets_of
 # The tokens that a reading has ended but not emitted, and the bytes of the token that it is inside.
 Reading = tuple[tuple[int, ...], bytes]
 
+# A built transition takes about 300 bytes with its share of the states.
+MAX_TRANSITIONS = 400_000
+
 # The input symbols are the bytes, and a mark for the end of a piece that flushes the lookahead.
 _END = 256
 _SYMBOLS = 257
@@ -53,7 +56,7 @@ class Transducer:
     The built part is forgotten when it reaches ``max_transitions``. That bounds memory and changes no output.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
