@@ -169,9 +169,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAI
     """Fit a model to 0/1 ``quality`` labels and cut it at the estimated share of bad documents in ``docs``.
 
     Also returns ``doc_id``, ``strength`` and ``score`` of every row of ``docs``, repeats and null ids included.
-    Other columns of either table are ignored. With no labels, or only good ones, nothing is rejected.
+    Other columns of either table are ignored. Without labels of both kinds, all texts tie and none is rejected.
     """
     model = fit_ranking(docs, preference_pairs(labels, max_pairs), max_pairs)
     ranked = write_out(docs.select("doc_id", model.strength().alias("strength")))
-    model = cut_at_quantile(model, ranked, estimate_reject_share(ranked, labels))
+    model = cut_at_quantile(model, ranked, estimate_reject_share(ranked, labels) if any(model.weights) else 0.0)
     return model, ranked.withColumn("score", model.score(F.col("strength")))

@@ -66,6 +66,11 @@ def test_without_bad_labels_nothing_is_rejected(spark, rows, verdicts):
     assert [score >= 0.5 for score in values(scored, "score")] == [True] * len(rows)
 
 
+def test_bad_labels_alone_do_not_reject_the_whole_corpus(spark):
+    _, scored = train_on_labels(documents(spark, [(1, "a"), (2, "b")]), table(spark, LABELS, [(1, 0)]))
+    assert [score >= 0.5 for score in values(scored, "score")] == [True, True]
+
+
 def test_held_out_labels_are_predicted_and_never_looked_at(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     scores, labels = quality_scores(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
