@@ -12,6 +12,7 @@ The three filters keep all columns, whatever they are called.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,9 @@ from orderloom.llm.queries import RANK_FILE, read_corpus_table, train_quality_mo
 from orderloom.llm.tasks import limit_arrow_batches
 from orderloom.llm.tokenizing import vocabulary_path
 from orderloom.operators.parallelism import use_all_cores
-from orderloom.session import Scratch, build_session, write_out
+from orderloom.session import build_session, new_folder, released_afterwards
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 # The stages before it leave each executor's heap at full size, so the encoder gets less room than by itself.
 ENCODER_TRANSITIONS = 120_000
@@ -62,14 +65,26 @@ STAGES = [
 ]
 
 
+def write_corpus(spark: SparkSession, sf_dir: str, path: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Apply the stages to the folder's documents, write the last one's result to the new folder ``path`` and read it.
+
+    Each earlier result is written as Parquet, reread by the next stage, and removed together with that stage's
+    working tables once it has finished. So at most two results exist at a time, and only ``path`` is left.
+    """
+    *earlier, (_, stage) = stages
+    with released_afterwards(spark):
+        if earlier:
+            docs = write_corpus(spark, sf_dir, new_folder(spark, "stage"), earlier)
+        else:
+            docs = read_corpus_table(spark, sf_dir, "documents")
+        result = stage(spark, use_all_cores(docs, "doc_id"), sf_dir)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *filters, (_, last_stage) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.write(stage(spark, use_all_cores(docs, "doc_id"), sf_dir))
-        return write_out(last_stage(spark, docs, sf_dir))
+    """The folder's documents after all stages, stored under ``spark.checkpoint.dir``."""
+    return write_corpus(spark, sf_dir, new_folder(spark, "corpus"))
 
 
 if __name__ == "__main__":
@@ -77,4 +92,4 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder of documents, labels and benchmark")
     parser.add_argument("output", help="the Parquet folder to create")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    write_corpus(build_session(), options.tables, options.output)

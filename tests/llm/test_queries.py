@@ -1,5 +1,8 @@
 """The corpus queries against their SQL, and the pipeline on documents with planted faults."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +10,7 @@ import pytest
 import corpus_pipeline
 from orderloom.catalog import equivalent_sql
 from orderloom.llm import queries
+from orderloom.session import shared_folder
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import values
@@ -46,8 +50,12 @@ def clean(tmp_path, rng):
 
 
 def test_the_pipeline_drops_planted_faults_and_tokenizes_the_rest(spark, tmp_path, clean, library_encode):
+    shared = Path(urlsplit(shared_folder(spark)).path)
+    before = set(shared.iterdir())
     result = values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "source", "token_ids", "n_tokens")
     assert result == [(n, "test", ids, len(ids)) for n, ids in enumerate(map(library_encode, clean))]
+    [left_behind] = [path for path in set(shared.iterdir()) - before if path.is_dir()]
+    assert left_behind.name.startswith("corpus-") and all(path.is_file() for path in left_behind.iterdir())
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
