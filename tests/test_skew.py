@@ -1,6 +1,7 @@
 """Salting shares a hot key among tasks without any help from adaptive execution, and never changes a result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from orderloom.catalog import all_queries, equivalent_sql
 from orderloom.models.anomalies import score_anomalies
 from orderloom.models.corrections import suggest_dates
 from orderloom.operators import joins, skew
-from orderloom.operators.baskets import pairs_within
+from orderloom.operators.baskets import frequent_pairs, pairs_within
 from orderloom.operators.joins import Link, join_to_one, look_up, union_all
 from orderloom.operators.parallelism import task_count
 from orderloom.operators.ranking import with_rank
@@ -135,6 +136,11 @@ def events_of_a_hot_key(session, folder):
     return least_in_range(rows, rows.withColumnRenamed("id", "event"), before=5, after=5)
 
 
+def baskets_with_a_hot_item(session, folder):
+    rows = skewed(session, rows=JOB_ROWS).selectExpr("id AS basket", "string(key) AS item")
+    return frequent_pairs(rows, Fraction(1, 100))
+
+
 def ledger_with_hot_link(session, hot_table):
     """Tables linked one to one, except that a third of the rows of ``hot_table`` have the same parent."""
     amount = f"CAST(if(id < {JOB_ROWS - 1}, 1000, 2000) AS decimal(18,2))"
@@ -180,6 +186,7 @@ def tied_orders_of_a_hot_supplier(session, folder):
         ranks_of_a_common_value,
         spellings_of_a_hot_supplier,
         events_of_a_hot_key,
+        baskets_with_a_hot_item,
         invoices_of_a_hot_line,
         purchases_of_a_hot_supplier,
         tied_orders_of_a_hot_supplier,
