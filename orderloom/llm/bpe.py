@@ -31,7 +31,7 @@ _NEWER_THAN_UNICODE_16 = """
     11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128
     1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
 """
-_MEMO_BYTES = 32 * 2**20
+_MEMO_BYTES = 12 * 2**20
 _DECODED_AT_ONCE = 2048
 
 

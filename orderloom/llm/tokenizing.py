@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -16,11 +18,27 @@ from tokenizers.pre_tokenizers import ByteLevel
 from orderloom.llm.tasks import PerWorker, as_binaries, as_lists, flat_bytes, map_texts, offsets_of
 from orderloom.sources.files import Folder
 
-# The room that each Python worker gives to words and their ids, and what an entry takes besides its content.
-MEMO_BYTES = 80 * 2**20
-_ENTRY_BYTES = 130
+# The room that each Python worker gives to words and their ids. Making room briefly takes nearly twice as much.
+MEMO_BYTES = 32 * 2**20
+
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_CHUNK_ENTRIES = 2**15
+_SHARE_KEPT = 0.75
 _WORDS_PER_CALL = 100
 
+# What one byte of UTF-8 tells about its character. Outside ASCII, white space starts with C2, E1, E2 or E3.
+_LETTER, _DIGIT, _SIGN, _WHITE, _OTHER_VISIBLE, _UNKNOWN = range(6)
+_BYTES_OF_KIND = {
+    _LETTER: string.ascii_letters.encode(),
+    _DIGIT: string.digits.encode(),
+    _SIGN: string.punctuation.encode(),
+    _WHITE: b" \t\r\n",
+    _OTHER_VISIBLE: bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]),
+}
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, members in _BYTES_OF_KIND.items() if byte in members), _UNKNOWN) for byte in range(256)
+)
+
 
 def vocabulary_path(name: str) -> str:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -38,28 +56,47 @@ def flat_ids(encoded: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded)))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each byte, and for the end, whether it is a space next to a visible ASCII character."""
-    visible = (data > 0x20) & (data < 0x7F)
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-    return starts
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of consecutive texts, and for the end, whether what stands before it can be encoded by itself.
+
+    That holds where a run of ASCII letters, digits or signs gives way to another kind, unless a contraction could
+    begin. It also holds before the last white space ahead of a visible character in the same text, and after it
+    unless it is a blank, which belongs to the word.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    follows_white, cuts = np.zeros((2, len(data) + 1), bool)
+    follows_white[1:-1] = (before == _WHITE) & ((after < _WHITE) | (after == _OTHER_VISIBLE))
+    follows_white[offsets] = False
+    cuts[1:-1] = (before < _WHITE) & (after <= _WHITE) & (before != after) & (data[:-1] != ord("'"))
+    cuts[:-1] |= follows_white[1:]
+    cuts[1:] |= follows_white[1:] & (data != ord(" "))
+    return cuts
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = flat_bytes(texts)
-    is_cut = _word_starts(data)
+    is_cut = _safe_cuts(data, offsets)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _appended(table: pa.Table, rows: pa.RecordBatch) -> pa.Table:
+    """The table with more rows. Only a short last chunk is copied, so that chunks stay few."""
+    chunks = table.to_batches()
+    if chunks and len(chunks[-1]) < _CHUNK_ENTRIES:
+        rows = pa.concat_batches([chunks.pop(), rows])
+    return pa.Table.from_batches([*chunks, rows])
+
+
 class WordMemo:
     """Encodes texts word by word, and passes to ``encode_words`` only those that it does not remember.
 
-    A word starts at a space next to a visible ASCII character. The usual split pattern of byte-level
-    BPE always starts a new match there, so the ids are exactly those of the whole text.
-    ``encode_words`` takes words in UTF-8 and returns what ``flat_ids`` does.
+    Texts are cut only where the usual split pattern of byte-level BPE always starts a new match, so the ids are
+    exactly those of the whole text. ``encode_words`` takes words in UTF-8 and returns what ``flat_ids`` does.
+    Words and ids are kept in Arrow columns, in a quarter of a dictionary's room. Beyond ``limit_bytes``, those
+    that have gone unused the longest are forgotten.
     """
 
     def __init__(
@@ -67,31 +104,34 @@ class WordMemo:
     ):
         self._encode_words = encode_words
         self._limit_bytes = limit_bytes
-        self._packed_ids: dict[bytes, bytes] = {}
-        self._size = 0
+        self._entries = _ENTRIES.empty_table()
+        self._idle_calls = np.zeros(0, np.uint32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = _cut_into_words(texts)
         numbered = words.dictionary_encode()
-        distinct = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(numbered.indices))
+        packed, offsets = flat_bytes(self._look_up(numbered.dictionary).take(numbered.indices))
         return as_lists(packed.view(np.int32), offsets[first_words] // 4)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._packed_ids.get, words))
-        missing = [at for at, packed in enumerate(found) if packed is None]
-        new_words = [words[at] for at in missing]
-        ids, offsets = self._encode_words(new_words)
-        new_ids = as_binaries(ids, 4 * offsets).to_numpy(zero_copy_only=False)
-        for at, packed in zip(missing, new_ids):
-            found[at] = packed
-        self._packed_ids.update(zip(new_words, new_ids))
-        self._size += ids.nbytes + sum(map(len, new_words)) + _ENTRY_BYTES * len(new_words)
-        if self._size > self._limit_bytes:
-            # Frequent words tend to be seen early, so the latest ones make room.
-            while self._size > 0.8 * self._limit_bytes:
-                self._size -= _ENTRY_BYTES + sum(map(len, self._packed_ids.popitem()))
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The entries probe a hash table of these, as they are far fewer."""
+        places = pc.index_in(self._entries["word"], words)
+        is_used, known = places.is_valid(), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        new_words = words.take(missing)
+        ids, offsets = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = as_binaries(ids, 4 * offsets)
+        packed = pa.concat_arrays([*self._entries["ids"].filter(is_used).chunks, new_ids])
+        self._remember(pa.record_batch([new_words, new_ids], _ENTRIES), is_used.to_numpy())
+        return packed.cast(pa.large_binary()).take(np.concatenate([known, missing]).argsort())
+
+    def _remember(self, new: pa.RecordBatch, is_used: np.ndarray) -> None:
+        self._entries = _appended(self._entries, new)
+        self._idle_calls = np.pad((self._idle_calls + 1) * ~is_used, (0, len(new)))
+        while len(self._entries) and self._entries.nbytes > self._limit_bytes:
+            stays = self._idle_calls < np.quantile(self._idle_calls, _SHARE_KEPT, method="lower")
+            self._entries, self._idle_calls = self._entries.filter(stays), self._idle_calls[stays]
+            self._entries = self._entries.combine_chunks()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -128,10 +168,8 @@ def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A call costs more than a word, so words are run together wherever the pattern parts them again."""
         data, offsets = flat_bytes(pa.array(words, pa.large_binary()))
-        starts_run = ~_word_starts(data)[offsets]
+        starts_run = ~_safe_cuts(data, offsets)[offsets]
         starts_run[::_WORDS_PER_CALL] = True
-        # A lone space only seems to have the next word's first character for its neighbour.
-        starts_run[:-1] |= np.diff(offsets) == 1
         ids, _ = encode(as_binaries(data, offsets[starts_run]).view(pa.string()).to_pylist())
         return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
