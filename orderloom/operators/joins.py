@@ -2,6 +2,9 @@
 
 There are two defences. Wherever a join is given a ``row_id``, a column that tells the rows of one key
 apart, it salts the hottest keys, whatever the session's settings. Adaptive execution splits the rest.
+
+A side that is too large to broadcast can still spare the other side a shuffle: a filter of its keys is
+broadcast in its place, and only the rows that pass go into the exact join.
 """
 
 from __future__ import annotations
@@ -12,8 +15,9 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.membership import KeyFilter
 from orderloom.operators.parallelism import is_broadcast_by_planner, planned_bytes
-from orderloom.operators.pruning import MAX_RANGES, in_ranges, key_ranges
+from orderloom.operators.pruning import in_ranges, key_ranges
 from orderloom.operators.skew import SALT, HotKeys, find_hot_keys
 from orderloom.session import checkpoint, write_out
 
@@ -54,6 +58,10 @@ class Link:
         return union_all([self.join_parents(rows, parents), absent_from(parents, rows, self._key)])
 
 
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
 def join_to_one(
     many: DataFrame,
     one: DataFrame,
@@ -72,7 +80,7 @@ def join_to_one(
     stands before or after the join. Null-safe equality partitions by expressions of its own, so the
     join always gets its own shuffles and can always be split.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = _as_list(keys)
     sampled = many if like is None else like
     if row_id and not is_broadcast_by_planner(one) and (hot := find_hot_keys(sampled, keys, row_id)):
         return join_to_one(hot.scatter(many), hot.replicate(one), [*keys, SALT], how).drop(SALT)
@@ -148,6 +156,40 @@ def join_to_stored(
     return join_to_one(many, stored, keys, how, row_id)
 
 
+def join_in_place(
+    wide: DataFrame, stored: DataFrame, keys: str | Sequence[str], how: str = "inner", row_id: str | None = None
+) -> DataFrame:
+    """``join_to_stored`` for rows that are costly to move, most of which have no partner.
+
+    If ``stored`` cannot be broadcast, only the rows that pass a filter of its keys are shuffled. A left or anti
+    join then reads ``wide`` a second time for the others.
+    """
+    if fits_broadcast(stored):
+        return join_to_one(wide, F.broadcast(stored), keys, how)
+    members = KeyFilter(stored, _as_list(keys), wide)
+    joined = join_to_one(members.passing(wide), stored, keys, how, row_id)
+    return joined if how in ("inner", "left_semi") else union_all([joined, members.failing(wide)])
+
+
+def drop_listed(
+    wide: DataFrame, listed: DataFrame, keys: str | Sequence[str], all_keys: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key the stored table ``listed`` lacks, shuffling neither the dropped rows nor most others.
+
+    If the list cannot be broadcast, a filter of it decides. The few keys that the filter would drop by mistake are
+    found beforehand, among the keys alone. ``all_keys`` can give those of ``wide`` from a table that is cheaper to read.
+    """
+    keys = _as_list(keys)
+    listed = listed.select(*keys)
+    if fits_broadcast(listed):
+        return join_to_one(wide, F.broadcast(listed), keys, "left_anti")
+    members = KeyFilter(listed, keys, wide)
+    suspects = members.passing((wide if all_keys is None else all_keys).select(*keys)).distinct()
+    mistaken = write_out(absent_from(suspects, listed, *keys).withColumn("_is_mistaken", F.lit(True)))
+    marked = join_in_place(members.marking(wide, "_is_suspect"), mistaken, keys, "left")
+    return marked.where("NOT _is_suspect OR _is_mistaken").drop("_is_suspect", "_is_mistaken")
+
+
 def join_to_few(
     table: DataFrame,
     few: DataFrame,
@@ -163,7 +205,8 @@ def join_to_few(
 
     Spark sizes a filtered or joined result by its inputs, and would shuffle the whole table before it
     finds out that a handful of rows are left. So for a large table, ``few`` is computed and measured
-    first. Its keys prune the scan, and it is broadcast if it fits the limit.
+    first. Its keys prune the scan, and it is broadcast if it fits the limit. If it does not, a filter of its
+    keys is, so that what is shuffled still follows its size and not the table's.
     """
     if is_small(table):
         return join_to_one(table, few, key, how)
@@ -171,11 +214,10 @@ def join_to_few(
     if few.inputFiles():
         few = checkpoint(few)
     size, has_null = few.agg(_total_bytes(few), F.count_if(F.isnull(key)) > 0).first()
-    fits = size <= BROADCAST_LIMIT_BYTES
-    could_match = in_ranges(key, key_ranges(few, key, MAX_RANGES if fits else 1)) | (F.isnull(key) & F.lit(has_null))
-    table = table.where(could_match)
-    if fits:
+    table = table.where(in_ranges(key, key_ranges(few, key)) | (F.isnull(key) & F.lit(has_null)))
+    if size <= BROADCAST_LIMIT_BYTES:
         return join_to_one(table, F.broadcast(few), key, how)
+    table = KeyFilter(few, [key], table).passing(table)
     if few_row_id:
         return join_to_one(few, table, key, how, few_row_id).select(*table.columns, *few.drop(key).columns)
     return join_to_one(table, few, key, how, row_id)

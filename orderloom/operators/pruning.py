@@ -28,7 +28,9 @@ def key_ranges(rows: DataFrame, key: str, most: int = MAX_RANGES) -> list[tuple[
     text = F.col(key).cast("string")
     if kind in ("int", "bigint"):
         text = F.lpad(text, _LONGEST_PREFIX, "0")
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX if most > 1 else 0)))
+    # Grouping by a prefix that is far too fine would shuffle a row per key, so those are ruled out by an estimate.
+    estimates = rows.agg(*(F.approx_count_distinct(text.substr(1, 1 + n)) for n in range(_LONGEST_PREFIX))).first()
+    lengths = F.explode(F.sequence(F.lit(0), F.lit(sum(estimate <= 2 * most for estimate in estimates))))
     clusters = (
         rows.where(F.isnotnull(key))
         .select(key, lengths.alias("_length"))

@@ -15,6 +15,10 @@ class EventLog:
     def rows_shuffled(self):
         return sum(self._per_task("Shuffle Write Metrics", "Shuffle Records Written"))
 
+    @property
+    def bytes_shuffled(self):
+        return sum(self._per_task("Shuffle Write Metrics", "Shuffle Bytes Written"))
+
     @property
     def rows_written(self):
         return sum(self._per_task("Output Metrics", "Records Written"))
