@@ -28,6 +28,8 @@ _ROWS_PER_GROUP = 100_000
 
 def _piece_number(feed: DataFrame, pieces: int) -> Column:
     """Which of so many consecutive ranges of ``src_seq``, of about equal size, a row lies in."""
+    if pieces == 1:
+        return F.lit(0)
     quantiles = feed.approxQuantile("src_seq", [n / pieces for n in range(1, pieces)], relativeError=0.01 / pieces)
     cuts = F.from_json(F.lit(json.dumps([min(int(cut), MAX_ID) for cut in quantiles])), "array<long>")
     halvings = F.lit([2**power for power in reversed(range(pieces.bit_length()))])
@@ -36,6 +38,12 @@ def _piece_number(feed: DataFrame, pieces: int) -> Column:
     )
 
 
+def _digest(feed: DataFrame) -> Column:
+    """An aggregate that depends on every value and on its column, but not on the order of the rows."""
+    # A hash skips nulls, so it is also told where they are.
+    return F.hex(F.bit_xor(F.xxhash64(*feed.columns, *map(F.isnull, feed.columns))))
+
+
 class Backlog:
     """The backlog of one job, kept inside its warehouse."""
 
@@ -51,7 +59,7 @@ class Backlog:
 
     def add(self, feed: DataFrame, batch_rows: int = BATCH_ROWS, min_pieces: int = 1) -> None:
         """Queue all rows of a feed in pieces of about ``batch_rows`` at most, unless it was queued before."""
-        rows, digest = feed.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*feed.columns)))).first()
+        rows, digest = feed.agg(F.count("*"), _digest(feed)).first()
         queued = self._feeds()
         if not rows or any(name.endswith(f"-{rows}-{digest}") for name in queued):
             return

@@ -1,6 +1,6 @@
-"""A backfill survives being killed, and a small batch costs little however long the history is."""
+"""A backfill survives being killed, and a batch costs the same however long the history is."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import timedelta
 
@@ -13,6 +13,7 @@ from orderloom.schema import FEED, LOG_TABLES
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import loading, monitoring
 from orderloom.streaming.backfill import backfill
+from orderloom.streaming.backlog import Backlog
 from orderloom.streaming.runner import catch_up
 from tests.support.event_log import recording
 from tests.support.rows import SENT_AT, feed, header, invoiced, line, values, write_table
@@ -87,6 +88,29 @@ def test_batches_are_bounded_and_follow_the_order_of_arrival(session, tmp_path):
     assert batches == [[n, n + 1] for n in range(1, 25, 2)]
 
 
+def released(backlog, spark):
+    pieces = 0
+    while backlog.release_next():
+        pieces += 1
+    return pieces, spark.read.option("recursiveFileLookup", True).parquet(backlog.open_outlet())
+
+
+def test_a_feed_of_one_piece_is_queued_once(spark, warehouse):
+    backlog = Backlog(warehouse, "job")
+    for _ in range(2):
+        backlog.add(feed(spark, *order(1)))
+    pieces, rows = released(backlog, spark)
+    assert pieces == 1 and values(rows, "src_seq") == [1, 2, 3]
+
+
+def test_a_feed_that_differs_only_in_which_column_is_null_is_queued(spark, warehouse):
+    backlog = Backlog(warehouse, "job")
+    backlog.add(feed(spark, invoiced(invoice_status=None, invoice_hold_reason="Paid")))
+    backlog.add(feed(spark, invoiced(invoice_status="Paid", invoice_hold_reason=None)))
+    _, rows = released(backlog, spark)
+    assert values(rows, "invoice_status", "invoice_hold_reason") == [(None, "Paid"), ("Paid", None)]
+
+
 @pytest.fixture(scope="module")
 def histories(session, tmp_path_factory):
     """For each job, a warehouse and inbox after 200 orders and after ten times as many."""
@@ -103,12 +127,20 @@ def histories(session, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_small_batch_writes_and_shuffles_as_much_after_ten_times_the_history(histories, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize("nth, broadcast_limit", [(0, joins.BROADCAST_LIMIT_BYTES), (1, 0)], ids=["small", "large"])
+def test_a_batch_with_an_old_key_writes_and_shuffles_as_much_after_ten_times_the_history(
+    histories, tmp_path, monkeypatch, name, nth, broadcast_limit
+):
+    for loads in histories.values():
+        wait(loads)
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
-    batch = [*order(5000), *order(0, "Paid", supp_email="new@acme.example"), header("PX7", supplier_name="New")]
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    resent = order(nth, "Paid", supp_email="new@acme.example")
+    batch = [*order(5000 + nth), *resent, header(f"PX{7 + nth}", supplier_name=f"New {nth}")]
     costs = []
     for warehouse, inbox in (history.result() for history in histories[name]):
-        write_table(inbox, FEED, [{**row, "src_seq": 10**6 + n} for n, row in enumerate(batch)], name="batch")
+        numbered = [{**row, "src_seq": (nth + 1) * 10**6 + n} for n, row in enumerate(batch)]
+        write_table(inbox, FEED, numbered, name=f"batch{nth}")
         with recording(warehouse.spark, tmp_path / inbox.name) as log:
             catch_up(JOBS[name], warehouse, str(inbox))
         costs.append((log.rows_written, log.rows_shuffled))
