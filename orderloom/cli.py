@@ -18,6 +18,7 @@ from orderloom.functions.dates import create_sql_function
 from orderloom.operators.constraints import BrokenKeyError, require_key
 from orderloom.plans.adoption import OFFENDING_ROWS, adopt_checked
 from orderloom.plans.archive import archive_orders
+from orderloom.plans.back_out import CannotBackOut, back_out, load_revocably
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.entries import insert_entries
 from orderloom.plans.maintenance import fold_duplicate_suppliers, merge_invoice_states
@@ -120,6 +121,9 @@ def _load(options: argparse.Namespace) -> bool:
     """Load a feed into a warehouse."""
     spark = build_session()
     warehouse, feed = Warehouse(spark, options.warehouse), _read_feed(spark, options)
+    if options.revocable_as:
+        _show_outcomes(load_revocably(warehouse, feed, options.revocable_as))
+        return True
     if options.bad_rows == "quarantine":
         _show_outcomes(load_with_quarantine(warehouse, feed))
         return True
@@ -132,6 +136,13 @@ def _load(options: argparse.Namespace) -> bool:
     return outcomes[-1].succeeded
 
 
+def _revoke(options: argparse.Namespace) -> bool:
+    """Back a revocable load out of a warehouse, keeping what later ones brought."""
+    changed = back_out(Warehouse.existing(build_session(), options.warehouse), options.name)
+    print(f"{options.name} {'has been' if changed else 'was already'} backed out")
+    return True
+
+
 def _enter(options: argparse.Namespace) -> bool:
     """Insert hand-keyed invoice lines, and set aside those that break a rule."""
     warehouse = Warehouse.existing(build_session(), options.warehouse)
@@ -251,9 +262,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_verify, warehouse, feed)
     command(_archive, warehouse).add_argument("--before", type=date.fromisoformat, required=True, help="an order date")
     command(_land, warehouse).add_argument("--records", required=True, help="a Parquet table of delivered records")
-    command(_load, warehouse, feed).add_argument(
-        "--bad-rows", choices=["stop", "quarantine", "withdraw"], default="stop"
-    )
+    policy = command(_load, warehouse, feed).add_mutually_exclusive_group()
+    policy.add_argument("--bad-rows", choices=["stop", "quarantine", "withdraw"], default="stop")
+    policy.add_argument("--revocable-as", metavar="NAME", help="quarantine bad rows, and keep what 'revoke' needs")
+    command(_revoke, warehouse).add_argument("name", help="the name under which the feed was loaded")
     command(_enter, warehouse).add_argument("--entries", required=True, help="a Parquet table of hand-keyed rows")
     command(_statuses, warehouse, feed)
     command(_report, warehouse, reports)
@@ -280,6 +292,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with nullcontext() if options.action is _list else released_afterwards(build_session()):
             return 0 if options.action(options) else 1
-    except (AnalysisException, BrokenKeyError, FileExistsError, FileNotFoundError) as mistake:
+    except (AnalysisException, BrokenKeyError, CannotBackOut, FileExistsError, FileNotFoundError) as mistake:
         print(f"orderloom: {mistake}", file=sys.stderr)
         return 2

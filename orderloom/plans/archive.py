@@ -1,21 +1,42 @@
-"""Moving old, settled orders out of the live tables. Both sides change as one, so a stopped job is just run again."""
+"""Moving old, settled orders out of the live tables, and back when they gain a line.
 
+Both places change as one, so a stopped job is just run again. Each place is whole by itself: a row's parents are
+always where the row is, if need be as a copy. Loads count archived rows as stored, and so never load them again.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
-from orderloom.operators.joins import absent_from, mentioned_in, union_all
+from orderloom.functions.amounts import as_total
+from orderloom.operators.joins import absent_from, join_to_stored, mentioned_in, union_all
 from orderloom.plans.id_source import HighestIds
+from orderloom.plans.maintenance import SUPPLIER_REDIRECTS
 from orderloom.reports.facts import billed_lines
-from orderloom.schema import INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Table
+from orderloom.schema import ARCHIVE, INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Table
 from orderloom.session import released_afterwards, write_out
-from orderloom.sources.tables import Ledger
-from orderloom.sources.warehouse import Warehouse, scratch_warehouse
+from orderloom.sources.tables import Ledger, archived_paths, read_paths
+from orderloom.sources.warehouse import Draft, Snapshot, Warehouse, scratch_warehouse
 
 ARCHIVE_BEFORE = date(2022, 1, 1)
-ARCHIVE = {table: Table(f"archived_{table.name}", *table.fields) for table in LEDGER_TABLES}
+
+_LIVE = {table: table for table in LEDGER_TABLES}
+
+
+def whole_ledger(tables: Snapshot) -> Ledger:
+    """The live and the archived rows together, as they are now. An invoice that is in both places comes twice."""
+    paths = {table: tables.folders_of(table) + archived_paths(tables.folders, table) for table in LEDGER_TABLES}
+    return Ledger(lambda table: read_paths(tables.spark, table, paths[table]))
+
+
+def ledgers_by_place(tables: Snapshot) -> dict[str, Ledger]:
+    """The ``live`` ledger and, once anything has been archived, the ``archive``."""
+    if not tables.folders_of(ARCHIVE[ORDER]):
+        return {"live": tables.ledger}
+    return {"live": tables.ledger, "archive": Ledger(lambda table: tables.read(ARCHIVE[table]))}
 
 
 def settled_orders(ledger: Ledger, before: date) -> DataFrame:
@@ -24,6 +45,17 @@ def settled_orders(ledger: Ledger, before: date) -> DataFrame:
     return absent_from(closed, billed_lines(ledger).where("invoice_status = 'Pending'"), ORDER.key)
 
 
+def _take_orders(draft: Draft, place: Mapping[Table, Table], wanted: DataFrame) -> dict[Table, DataFrame]:
+    """Take orders out of one place, with all that hangs on them. An invoice that is still needed there also stays."""
+    taken = {ORDER: draft.take_out(place[ORDER], wanted, ORDER.key)}
+    taken[LINE] = draft.take_out(place[LINE], taken[ORDER], ORDER.key)
+    taken[INVOICE_LINE] = draft.take_out(place[INVOICE_LINE], taken[LINE], LINE.key)
+    taken[INVOICE] = write_out(mentioned_in(draft.read(place[INVOICE]), taken[INVOICE_LINE], INVOICE.key))
+    still_billed = mentioned_in(draft.read(place[INVOICE_LINE]), taken[INVOICE], INVOICE.key, row_id=INVOICE_LINE.key)
+    draft.take_out(place[INVOICE], absent_from(taken[INVOICE], still_billed, INVOICE.key), INVOICE.key)
+    return taken
+
+
 def archive_orders(warehouse: Warehouse, before: date = ARCHIVE_BEFORE) -> None:
     """Move settled orders, their lines and their invoice lines to the ``ARCHIVE`` tables, breaking no link.
 
@@ -33,18 +65,50 @@ def archive_orders(warehouse: Warehouse, before: date = ARCHIVE_BEFORE) -> None:
     with released_afterwards(warehouse.spark), warehouse.change() as draft:
         # Later loads must not give out the archived ids again.
         HighestIds.find(draft).save(draft)
-        moved = {ORDER: draft.take_out(ORDER, settled_orders(draft.ledger, before), ORDER.key)}
-        moved[LINE] = draft.take_out(LINE, moved[ORDER], ORDER.key)
-        moved[INVOICE_LINE] = draft.take_out(INVOICE_LINE, moved[LINE], LINE.key)
-        for parent, child in ((INVOICE, INVOICE_LINE), (SUPPLIER, ORDER)):
-            moved[parent] = write_out(mentioned_in(draft.read(parent), moved[child], parent.key))
+        moved = _take_orders(draft, _LIVE, settled_orders(draft.ledger, before))
+        moved[SUPPLIER] = write_out(mentioned_in(draft.read(SUPPLIER), moved[ORDER], SUPPLIER.key))
+        for copied in (INVOICE, SUPPLIER):
             # A copy from an earlier run gives way to the present row.
-            draft.take_out(ARCHIVE[parent], moved[parent], parent.key)
-        unreferenced = absent_from(moved[INVOICE], draft.read(INVOICE_LINE), INVOICE.key)
-        draft.take_out(INVOICE, unreferenced, INVOICE.key)
+            draft.take_out(ARCHIVE[copied], moved[copied], copied.key)
         draft.append({ARCHIVE[table]: rows for table, rows in moved.items()})
 
 
+def restore_orders(draft: Draft, wanted: DataFrame) -> None:
+    """Bring the archived orders among the ``order_id`` values of ``wanted`` back to the live tables, ids and all.
+
+    Their lines, invoice lines and invoices come with them. An invoice that is live already stays as it is, and an
+    order whose supplier has meanwhile been folded into another goes to that one.
+    """
+    if not draft.folders_of(ARCHIVE[ORDER]):
+        return
+    returning = write_out(mentioned_in(draft.read(ARCHIVE[ORDER]).select(ORDER.key), wanted, ORDER.key))
+    if returning.isEmpty():
+        return
+    moved = _take_orders(draft, ARCHIVE, returning)
+    moved[INVOICE] = draft.lacking(INVOICE, moved[INVOICE], [INVOICE.key])
+    redirected = join_to_stored(moved[ORDER], draft.read(SUPPLIER_REDIRECTS), SUPPLIER.key, "left", row_id=ORDER.key)
+    moved[ORDER] = redirected.withColumn(SUPPLIER.key, F.coalesce("surviving_id", SUPPLIER.key))
+    draft.append(moved)
+
+
+def order_summaries(ledger: Ledger, highest_old_line_id: int) -> DataFrame:
+    """Per order: its id, reference, ``line_count``, how many of those lines were ``added``, and the ``invoiced_total``."""
+    billed = ledger.link(LINE.key).join_parents(ledger.invoice_lines, ledger.lines)
+    parts = [
+        ledger.orders.selectExpr(ORDER.key, "order_ref", "true AS is_order"),
+        ledger.lines.select(ORDER.key, LINE.key),
+        billed.select(ORDER.key, "invoice_amount"),
+    ]
+    figures = union_all(parts).groupBy(ORDER.key).agg(
+        F.max("is_order").alias("is_order"),
+        F.max("order_ref").alias("order_ref"),
+        F.count(LINE.key).alias("line_count"),
+        F.count_if(F.col(LINE.key) > highest_old_line_id).alias("lines_added"),
+        as_total(F.sum("invoice_amount")).alias("invoiced_total"),
+    )
+    return figures.where("is_order").drop("is_order")
+
+
 @query
 def archive_settled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the settled orders from before 2022, and show where each stored row is afterwards."""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from orderloom.catalog import query
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.feed import IS_HEADER
+from orderloom.plans.id_source import HighestIds
 from orderloom.plans.quarantine import PARKED_LINES, load_good_rows, logged_load
 from orderloom.schema import FEED, INVOICE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Field, Table, number
 from orderloom.sources.tables import read_table
@@ -48,6 +49,11 @@ def load_with_parked_lines(draft: Draft, rows: DataFrame) -> DataFrame:
     return decided
 
 
+def _inserted(draft: Draft, before: Snapshot, table: Table) -> DataFrame:
+    """The rows that a load has just added, without those that it brought back from the archive."""
+    return draft.read_beyond(before, table).where(F.col(table.key) > HighestIds.saved(draft).ids[table.key])
+
+
 def load_batch(warehouse: Warehouse, rows: DataFrame, batch_no: int) -> bool:
     """Load one batch and record its counts, as one change, and log it. False if it had been loaded before."""
     before = warehouse.current
@@ -58,9 +64,9 @@ def load_batch(warehouse: Warehouse, rows: DataFrame, batch_no: int) -> bool:
             rows_offered=rows.select("src_seq").union(before.read(PARKED_LINES).select("src_seq")),
             suppliers_before=before.read(SUPPLIER),
             suppliers_after=draft.read(SUPPLIER),
-            orders_added=draft.read_beyond(before, ORDER),
-            lines_added=draft.read_beyond(before, LINE),
-            invoices_added=draft.read_beyond(before, INVOICE),
+            orders_added=_inserted(draft, before, ORDER),
+            lines_added=_inserted(draft, before, LINE),
+            invoices_added=_inserted(draft, before, INVOICE),
             rows_quarantined=decided.where("outcome <> 'inserted'"),
             lines_parked=draft.read(PARKED_LINES),
         )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import as_total
@@ -49,8 +49,8 @@ def table_changes(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
     )
 
 
-def supplier_totals(ledger: Ledger) -> DataFrame:
-    """Per supplier, the number and value of its orders, order lines and invoice lines."""
+def supplier_totals(ledger: Ledger, shown: Sequence[Column | str] = ("name",)) -> DataFrame:
+    """Per supplier, its ``shown`` columns, and the number and value of its orders, order lines and invoice lines."""
     billed = ledger.link("order_line_id").join_parents(ledger.invoice_lines, ledger.lines)
     amounts = union_all(
         [
@@ -69,4 +69,4 @@ def supplier_totals(ledger: Ledger) -> DataFrame:
     for total, count in count_of.items():
         figures += [F.zeroifnull(F.sum(count)).alias(count), as_total(F.sum(total)).alias(total)]
     per_supplier = union_all([per_order, ledger.suppliers.select("supplier_id")]).groupBy("supplier_id").agg(*figures)
-    return ledger.suppliers.select("supplier_id", "name").join(per_supplier, "supplier_id").drop("supplier_id")
+    return ledger.suppliers.join(per_supplier, "supplier_id").select(*shown, *per_supplier.columns[1:])

@@ -8,6 +8,7 @@ from orderloom.functions.text import empty_to_null
 from orderloom.operators.constraints import Rule, length_rules, not_null_rules
 from orderloom.operators.ids import MAX_ID, Positions, widest_unused_range, with_new_ids
 from orderloom.operators.joins import Link
+from orderloom.plans.archive import whole_ledger
 from orderloom.schema import INVOICE, INVOICE_LINE, INVOICE_LINE_ENTRY, LINE, Table, text
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger, read_table
@@ -57,8 +58,13 @@ def judge_entries(entries: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def insert_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """Insert the good entries and set the others aside, as one change; the judged entries."""
-    judged = checkpoint(judge_entries(entries, warehouse.current.ledger))
+    """Insert the good entries and set the others aside, as one change; the judged entries.
+
+    An entry's parents must be live, but the ids of archived invoice lines are taken as well.
+    """
+    live, whole = warehouse.current.ledger, whole_ledger(warehouse.current)
+    ledger = Ledger(lambda table: whole.read(table) if table is INVOICE_LINE else live.read(table))
+    judged = checkpoint(judge_entries(entries, ledger))
     as_stored = {"invoice_line_id": F.col("assigned_id"), "invoice_description": empty_to_null("invoice_description")}
     with warehouse.change() as draft:
         draft.append(

@@ -26,10 +26,15 @@ class HighestIds:
     folders: dict[str, list[str]]
     ids: dict[str, int]
 
+    @classmethod
+    def saved(cls, stored: Snapshot) -> HighestIds:
+        """What was last recorded. After a load, its new ids are those above these."""
+        return cls(**stored.marks.get(_MARK, {"folders": {}, "ids": dict.fromkeys(_KEYS, 0)}))
+
     @classmethod
     def find(cls, stored: Snapshot) -> HighestIds:
         """Folders never change, so only those that no earlier load has looked at are scanned."""
-        known = cls(**stored.marks.get(_MARK, {"folders": {}, "ids": dict.fromkeys(_KEYS, 0)}))
+        known = cls.saved(stored)
         scanned = Snapshot(stored.spark, known.folders)
         in_use = union_all(
             stored.read_beyond(scanned, table).select(table.key, *(link.name for link in table.links))
@@ -39,6 +44,12 @@ class HighestIds:
         folders = {table.name: stored.folders_of(table) for table in LEDGER_TABLES}
         return cls(folders, {key: max(highest or 0, known.ids[key]) for key, highest in zip(_KEYS, found)})
 
+    @classmethod
+    def reserve(cls, draft: Draft, ceilings: dict[str, int]) -> None:
+        """Have later loads give out only ids above these, whether or not they are in use."""
+        known = cls.saved(draft)
+        cls(known.folders, {key: max(highest, ceilings[key]) for key, highest in known.ids.items()}).save(draft)
+
     def save(self, draft: Draft) -> None:
         """Record what was scanned, to spare the next load from scanning it again."""
         draft.marks[_MARK] = asdict(self)

@@ -2,12 +2,15 @@
 
 Each stage checks all its rows before it writes, and is published whole or not at all. Earlier stages
 stay. Loading a feed again adds nothing, so a failed or interrupted load is simply run again.
+
+Archived rows count as stored. An archived order that gains a line returns to the live tables along with that line.
 """
 
 from __future__ import annotations
 
 import enum
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +18,13 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.operators.constraints import Refusal, find_refusal, good_rows
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import join_to_one, union_all
 from orderloom.plans import stages
+from orderloom.plans.archive import archive_orders, ledgers_by_place, order_summaries, restore_orders, whole_ledger
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, STAGE_FAILED, log_error, log_migration
 from orderloom.plans.control_totals import supplier_totals, table_totals
 from orderloom.plans.feed import clean_lines
+from orderloom.plans.id_source import HighestIds
 from orderloom.plans.repeats import LINE_IDENTITY, orders_referred_to, stored_claims
 from orderloom.schema import (
     FEED,
@@ -36,7 +41,7 @@ from orderloom.schema import (
 )
 from orderloom.session import checkpoint, released_afterwards
 from orderloom.sources.tables import Ledger, read_table
-from orderloom.sources.warehouse import Snapshot, Warehouse, scratch_warehouse
+from orderloom.sources.warehouse import Draft, Snapshot, Warehouse, scratch_warehouse
 
 
 class Stage(enum.Enum):
@@ -85,14 +90,20 @@ class _Load:
     def run(self, to_run: Sequence[Stage]) -> Outcome:
         steps = {Stage.SUPPLIERS: self.suppliers, Stage.ORDERS: self.orders, Stage.LINES: self.lines}
         for stage in to_run:
-            if refusal := steps[stage](self.warehouse.current.ledger):
+            if refusal := steps[stage](whole_ledger(self.warehouse.current)):
                 return Outcome(stage, refusal)
         return Outcome()
 
+    @contextmanager
+    def _change(self) -> Iterator[Draft]:
+        with self.warehouse.change() as draft:
+            stages.count_load(draft)
+            yield draft
+
     def suppliers(self, ledger: Ledger) -> Refusal | None:
         refusal = find_refusal(self.headers, "name", order="src_seq")
         if refusal is None:
-            with self.warehouse.change() as draft:
+            with self._change() as draft:
                 draft.replace({SUPPLIER: stages.merge_suppliers(ledger.suppliers, self.headers, self.ids)})
         return refusal
 
@@ -100,7 +111,7 @@ class _Load:
         orders = checkpoint(stages.check_new_orders(good_rows(self.headers), ledger.suppliers, ledger.orders))
         refusal = find_refusal(orders, "order_ref")
         if refusal is None:
-            with self.warehouse.change() as draft:
+            with self._change() as draft:
                 draft.append({ORDER: self.ids.assign(orders, ORDER)})
         return refusal
 
@@ -110,7 +121,8 @@ class _Load:
         lines = checkpoint(stages.check_new_lines(clean_lines(self.feed), parents, claimed, self.line_refs))
         refusal = find_refusal(lines, "order_ref")
         if refusal is None:
-            with self.warehouse.change() as draft:
+            with self._change() as draft:
+                restore_orders(draft, lines)
                 draft.append(stages.fan_out(lines, self.ids))
                 self.ids.highest.save(draft)
         return refusal
@@ -145,7 +157,7 @@ def _trial_load(
 
 def stored_id(before: Snapshot, table: Table) -> Column:
     """A row's id if it already had one in ``before``, else null. New ids lie above all earlier ones."""
-    highest = before.read(table).agg(F.max(table.key)).scalar()
+    highest = whole_ledger(before).read(table).agg(F.max(table.key)).scalar()
     return F.when(F.col(table.key) <= highest, F.col(table.key)).alias("stored_id")
 
 
@@ -205,3 +217,20 @@ def migrate_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_tables(WAREHOUSE_TABLES)
     migrate(warehouse, read_table(spark, data_dir, FEED))
     return supplier_totals(warehouse.current.ledger)
+
+
+@query
+def migrate_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the settled orders, then load the feed, and show where each order is and what it has gained."""
+    warehouse = scratch_warehouse(spark, data_dir, LEDGER_TABLES)
+    archive_orders(warehouse)
+    highest = HighestIds.saved(warehouse.current).ids
+    outcome = migrate(warehouse, read_table(spark, data_dir, FEED))
+    return union_all(
+        order_summaries(ledger, highest[LINE.key]).select(
+            F.when(F.col(ORDER.key) <= highest[ORDER.key], F.col(ORDER.key)).alias("stored_id"),
+            *("order_ref", F.lit(place).alias("place"), "line_count", "lines_added", "invoiced_total"),
+            F.lit(outcome.message).alias("message"),
+        )
+        for place, ledger in ledgers_by_place(warehouse.current).items()
+    )

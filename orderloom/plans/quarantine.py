@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from orderloom.catalog import query
 from orderloom.operators.constraints import bad_rows, good_rows
 from orderloom.operators.joins import absent_from, mentioned_in, union_all
 from orderloom.plans import stages
+from orderloom.plans.archive import restore_orders, whole_ledger
 from orderloom.plans.audit_log import LOAD_FAILED, LOAD_SUCCEEDED, log_error, log_migration
 from orderloom.plans.control_totals import count_rows
 from orderloom.plans.feed import clean_headers, clean_lines
@@ -97,14 +98,18 @@ def _look_up_stored(stored: Ledger, line_refs: DataFrame) -> tuple[DataFrame, Da
     return parents, checkpoint(stored_claims(stored, parents))
 
 
-def load_good_rows(draft: Draft, feed: DataFrame, is_batch: bool = False) -> DataFrame:
+def load_good_rows(draft: Draft, feed: DataFrame, is_batch: bool = False, ids: IdSource | None = None) -> DataFrame:
     """Run all three stages on the good rows and quarantine the rest; the ``outcome`` of inserted and bad rows.
 
     Rows are checked before repeats are dropped, so a bad row never hides a later good one. A row that is
     in quarantine already is not put there again. A batch is one small part of a feed: its lines whose order is
-    not loaded yet are parked, and it rewrites only the supplier files that it changes.
+    not loaded yet are parked, and it rewrites only the supplier files that it changes. Archived rows count as
+    stored, and an archived order that gains a line becomes live. New ids lie above all others, unless ``ids`` is given.
     """
-    stored, opened = draft.ledger, stages.open_feed(feed, draft, _raw_row())
+    stored, opened = whole_ledger(draft), stages.open_feed(feed, draft, _raw_row())
+    stages.count_load(draft)
+    opened.ids.highest.save(draft)
+    opened = replace(opened, ids=ids or opened.ids)
     # New orders have no stored lines, so the search for those need not wait for the header stages.
     headers, (stored_parents, claimed) = concurrently(
         draft.spark,
@@ -120,11 +125,11 @@ def load_good_rows(draft: Draft, feed: DataFrame, is_batch: bool = False) -> Dat
         lambda: checkpoint(headers.refused.union(_for_quarantine(lines.where(~is_parked), Stage.LINES))),
     )
 
+    restore_orders(draft, new_lines)
     additions = {**stages.fan_out(new_lines, opened.ids), QUARANTINE: draft.lacking(QUARANTINE, refused, FEED.columns)}
     if is_batch:
         additions[PARKED_LINES] = lines.where(is_parked).selectExpr("raw.*", "order_ref AS parent_ref")
     _, draft.marks[_REFUSED_MARK] = concurrently(draft.spark, lambda: draft.append(additions), refused.count)
-    opened.ids.highest.save(draft)
     inserted = headers.inserted.union(new_lines.select("src_seq")).withColumn("outcome", F.lit("inserted"))
     return refused.select("src_seq", "outcome").union(inserted)
 
@@ -144,13 +149,18 @@ def logged_load(warehouse: Warehouse) -> Iterator[None]:
         log_migration(warehouse, LOAD_SUCCEEDED, f"bad rows quarantined: {refused}" if refused else None)
 
 
+def outcomes_of(feed: DataFrame, decided: DataFrame) -> DataFrame:
+    """The ``outcome`` of every feed row by ``src_seq``, given what ``load_good_rows`` returned."""
+    return feed.join(decided, "src_seq", "left").selectExpr(
+        "src_seq", "coalesce(outcome, if(order_ref <> '', 'skipped', 'ignored')) AS outcome"
+    )
+
+
 def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Load a feed's good rows as one change and log it; the ``outcome`` of every feed row by ``src_seq``."""
     with logged_load(warehouse), warehouse.change() as draft:
         decided = load_good_rows(draft, feed)
-    return feed.join(decided, "src_seq", "left").selectExpr(
-        "src_seq", "coalesce(outcome, if(order_ref <> '', 'skipped', 'ignored')) AS outcome"
-    )
+    return outcomes_of(feed, decided)
 
 
 @dataclass(frozen=True)
@@ -183,7 +193,7 @@ def withdraw_and_resume(warehouse: Warehouse, feed: DataFrame) -> list[Attempt]:
             attempts.append(Attempt(outcome, warehouse.current, feed.limit(0)))
             break
         with warehouse.change() as draft:
-            checked = _check_every_row(feed, draft.ledger, outcome.failed_stage)
+            checked = _check_every_row(feed, whole_ledger(draft), outcome.failed_stage)
             withdrawn = checkpoint(_for_quarantine(checked, outcome.failed_stage))
             draft.append({QUARANTINE: draft.lacking(QUARANTINE, withdrawn, FEED.columns)})
         attempts.append(Attempt(outcome, warehouse.current, withdrawn))

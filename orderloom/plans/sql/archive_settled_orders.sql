@@ -1,8 +1,6 @@
-WITH pending AS (
-    FROM po_line JOIN po_invoice_line USING (order_line_id) JOIN po_invoice USING (invoice_id)
-    WHERE invoice_status = 'Pending'
-),
-settled AS (FROM po_order ANTI JOIN pending USING (order_id) WHERE order_date < '2022-01-01' AND status = 'Closed'),
+WITH
+-- include plans/sql/settled_orders.sql
+,
 placed_line AS (SELECT *, if(order_id IN (SELECT order_id FROM settled), 'archive', 'live') AS place FROM po_line),
 placed_bill AS (
     SELECT invoice_line_id, invoice_id, coalesce(place, 'live') AS place

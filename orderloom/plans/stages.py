@@ -18,7 +18,7 @@ from orderloom.plans.id_source import HighestIds, IdSource
 from orderloom.plans.repeats import drop_repeats
 from orderloom.schema import INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, SUPPLIER_DETAILS, Table
 from orderloom.session import concurrently, write_out
-from orderloom.sources.warehouse import Snapshot
+from orderloom.sources.warehouse import Draft, Snapshot
 
 SUPPLIER_RULES = [rule for field in SUPPLIER.fields[1:] for rule in text_rules(field)]
 
@@ -52,6 +52,18 @@ LINE_RULES = [
     *only_when("match_count = 1 AND order_line_number IS NOT NULL", _LINE_VALUE_RULES),
 ]
 
+_LOADS_MARK = "loads"
+
+
+def load_count(tables: Snapshot) -> int:
+    """A number that grows whenever a load of any kind writes."""
+    return tables.marks.get(_LOADS_MARK, 0)
+
+
+def count_load(draft: Draft) -> None:
+    """Note that this change is a load, or a stage of one."""
+    draft.marks[_LOADS_MARK] = load_count(draft) + 1
+
 
 def check_suppliers(headers: DataFrame) -> DataFrame:
     """Cleaned headers with the ``problems`` of their supplier details."""

@@ -4,12 +4,15 @@ Stored rows are first reduced to their number and their extreme values per key.
 matches exactly if it equals both extremes, so a much-repeated row is never paired with each of them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.joins import join_to_few, join_to_one, mentioned_in, union_all
+from orderloom.plans.archive import ledgers_by_place
 from orderloom.plans.feed import IS_HEADER, clean_headers, clean_lines
 from orderloom.plans.migration import migrate
 from orderloom.plans.repeats import HAS_IDENTITY, LINE_IDENTITY, LINE_KEY, orders_mentioned
@@ -43,15 +46,19 @@ def _sent_values(feed: DataFrame) -> DataFrame:
     return rows.select("src_seq", *_KEY, *_COMPARED)
 
 
-def _stored_values(feed: DataFrame, ledger: Ledger) -> DataFrame:
-    """Per key that the feed could match: the ``match_count``, and each compared column's ``lowest`` and ``highest``."""
+def _possible_matches(feed: DataFrame, ledger: Ledger) -> DataFrame:
     orders = mentioned_in(ledger.orders, feed.where(IS_HEADER), "order_ref", row_id="order_id")
     named = ledger.link("supplier_id").join_parents(orders, ledger.suppliers.select("supplier_id", "name"), "left")
     lines = join_to_few(ledger.lines, orders_mentioned(ledger.orders, feed), "order_id", row_id="order_line_id")
     lines = checkpoint(_as_line(lines.select("order_line_id", "order_line_status", *LINE_IDENTITY)).where(HAS_IDENTITY))
     billed = join_to_few(ledger.invoice_lines, lines, "order_line_id", row_id="invoice_line_id")
     invoiced = join_to_few(ledger.invoices, billed, "invoice_id", few_row_id="invoice_line_id")
-    rows = union_all([_as_header(named), lines, invoiced.where("invoice_reference <> ''")]).select(*_KEY, *_COMPARED)
+    return union_all([_as_header(named), lines, invoiced.where("invoice_reference <> ''")]).select(*_KEY, *_COMPARED)
+
+
+def _stored_values(feed: DataFrame, ledgers: Iterable[Ledger]) -> DataFrame:
+    """Per key that the feed could match: the ``match_count``, and each compared column's ``lowest`` and ``highest``."""
+    rows = union_all(_possible_matches(feed, ledger) for ledger in ledgers)
     texts = {name: empty_to_null(name) for name, kind in rows.select(*_COMPARED).dtypes if kind == "string"}
     # Inside an array, null is a value like any other and not skipped.
     extremes = (
@@ -65,9 +72,9 @@ def verify_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Each feed row's ``verdict``, ``match_count`` and ``differing_columns``. No business row is changed.
 
     The verdict is ``ignored``, ``absent``, ``differs`` or ``equal``. Absent and differing rows become the table
-    ``LOAD_EXCEPTIONS``, with the values of both sides as JSON.
+    ``LOAD_EXCEPTIONS``, with the values of both sides as JSON. Archived rows count as stored.
     """
-    stored = _stored_values(feed, warehouse.current.ledger)
+    stored = _stored_values(feed, ledgers_by_place(warehouse.current).values())
     names = ", ".join(f"if({c} <=> lowest.{c} AND {c} <=> highest.{c}, NULL, '{c}')" for c in _COMPARED)
     is_exception = F.col("verdict") != "equal"
     judged = checkpoint(

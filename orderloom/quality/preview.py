@@ -104,7 +104,7 @@ def find_line_header_mismatches(feed: DataFrame) -> DataFrame:
 @query
 def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which feed rows are new, already stored or repeats within the feed."""
-    return preview_load(read_table(spark, data_dir, FEED), read_ledger(spark, data_dir))
+    return preview_load(read_table(spark, data_dir, FEED), read_ledger(spark, data_dir, with_archive=True))
 
 
 @query

@@ -46,10 +46,12 @@ def supplier_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the branch feed's new orders that would be refused."""
-    return find_order_rejects(read_table(spark, data_dir, BRANCH_FEED), read_ledger(spark, data_dir))
+    stored = read_ledger(spark, data_dir, with_archive=True)
+    return find_order_rejects(read_table(spark, data_dir, BRANCH_FEED), stored)
 
 
 @query
 def line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the branch feed's lines that would be refused, orphans included."""
-    return find_line_rejects(read_table(spark, data_dir, BRANCH_FEED), read_ledger(spark, data_dir))
+    stored = read_ledger(spark, data_dir, with_archive=True)
+    return find_line_rejects(read_table(spark, data_dir, BRANCH_FEED), stored)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.joins import Link
-from orderloom.schema import INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Table
+from orderloom.schema import ARCHIVE, INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Table
 from orderloom.sources.manifest import Manifest, read_manifest
 
 _TABLE_WITH_FOREIGN_KEY = {link.name: table for table in LEDGER_TABLES for link in table.links}
@@ -57,6 +57,11 @@ def locate_table(manifest: Manifest, data_dir: str, table: Table) -> list[str]:
     return manifest.folders.get(table.name, [table_path(data_dir, table)])
 
 
+def archived_paths(folders: Mapping[str, list[str]], table: Table) -> list[str]:
+    """Which of a warehouse's folders hold the rows that have left a live table. Suppliers never leave."""
+    return [] if table is SUPPLIER else folders.get(ARCHIVE[table].name, [])
+
+
 def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     """The rows under ``paths`` with the table's schema; an empty table if there are no paths."""
     if paths:
@@ -70,10 +75,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_paths(spark, table, locate_table(read_manifest(spark, data_dir), data_dir, table))
 
 
-def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """The business tables of a data folder, all as of the same moment."""
+def read_ledger(spark: SparkSession, data_dir: str, with_archive: bool = False) -> Ledger:
+    """The business tables of a data folder, all as of the same moment.
+
+    ``with_archive`` gives what a load counts as stored. An invoice that is both live and archived then comes twice.
+    """
     manifest = read_manifest(spark, data_dir)
-    return Ledger(lambda table: read_paths(spark, table, locate_table(manifest, data_dir, table)))
+    archive = manifest.folders if with_archive else {}
+    return Ledger(
+        lambda table: read_paths(spark, table, locate_table(manifest, data_dir, table) + archived_paths(archive, table))
+    )
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

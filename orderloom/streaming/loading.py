@@ -105,6 +105,7 @@ def orders_touched(before: Snapshot, after: Snapshot) -> DataFrame:
     """The orders that were inserted or gained lines between two snapshots, with what they gained."""
     gains = (
         after.read_beyond(before, LINE)
+        .where(F.isnull(stored_id(before, LINE)))
         .join(after.read_beyond(before, INVOICE_LINE), "order_line_id", "left")
         .groupBy("order_id")
         .agg(

@@ -32,6 +32,14 @@ def test_load_follows_the_policy_for_bad_rows(spark, tmp_path, policy, status, l
     assert Warehouse(spark, f"{tmp_path}/w").read(LINE).count() == lines
 
 
+def test_a_revocable_load_is_backed_out_by_its_name(spark, tmp_path, capsys):
+    write_table(tmp_path, FEED, [header(), line()])
+    assert run(f"load --feed {tmp_path}/po_feed.parquet --warehouse {tmp_path}/w --revocable-as monday") == 0
+    assert [run(f"revoke {name} --warehouse {tmp_path}/w") for name in ("sunday", "monday", "monday")] == [2, 0, 0]
+    assert "monday was already backed out" in capsys.readouterr().out
+    assert Warehouse(spark, f"{tmp_path}/w").read(LINE).isEmpty()
+
+
 @pytest.mark.parametrize("position", [1, None])
 def test_a_feed_whose_positions_are_no_key_is_turned_away(tmp_path, capsys, position):
     write_table(tmp_path, FEED, [header("PO1"), header("PO2", src_seq=position)])
