@@ -46,6 +46,12 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def indices_of_runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All indices of several runs, one run after another, and the offsets of the runs among them."""
+    offsets = offsets_of(stops - starts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts), offsets
+
+
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The runs of ``values`` between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
@@ -82,7 +88,8 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def _valid_text(column: str) -> Column:
+def valid_text(column: str) -> Column:
+    """A text column as Python can take it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
@@ -95,7 +102,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, column:
     def on_slices(texts):
         return pa.concat_arrays([compute(part) for part in _slices(texts)])
 
-    return F.arrow_udf(on_slices, return_type)(_valid_text(column))
+    return F.arrow_udf(on_slices, return_type)(valid_text(column))
 
 
 def stream_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, column: str = "text") -> Column:
@@ -104,4 +111,4 @@ def stream_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, colu
     def slice_by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (compute(part) for texts in batches for part in _slices(texts))
 
-    return F.arrow_udf(slice_by_slice, return_type)(_valid_text(column))
+    return F.arrow_udf(slice_by_slice, return_type)(valid_text(column))
