@@ -74,9 +74,9 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array, safe_cuts: Callable[..., np.ndarray]) -> tuple[pa.Array, np.ndarray]:
     data, offsets = flat_bytes(texts)
-    is_cut = _safe_cuts(data, offsets)
+    is_cut = safe_cuts(data, offsets)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, offsets)
@@ -96,19 +96,23 @@ class WordMemo:
     Texts are cut only where the usual split pattern of byte-level BPE always starts a new match, so the ids are
     exactly those of the whole text. ``encode_words`` takes words in UTF-8 and returns what ``flat_ids`` does.
     Words and ids are kept in Arrow columns, in a quarter of a dictionary's room. Beyond ``limit_bytes``, those
-    that have gone unused the longest are forgotten.
+    that have gone unused the longest are forgotten. Another kind of tokenizer can bring its own ``safe_cuts``.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit_bytes: int = MEMO_BYTES
+        self,
+        encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+        limit_bytes: int = MEMO_BYTES,
+        safe_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray] = _safe_cuts,
     ):
+        self._safe_cuts = safe_cuts
         self._encode_words = encode_words
         self._limit_bytes = limit_bytes
         self._entries = _ENTRIES.empty_table()
         self._idle_calls = np.zeros(0, np.uint32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words, first_words = _cut_into_words(texts)
+        words, first_words = _cut_into_words(texts, self._safe_cuts)
         numbered = words.dictionary_encode()
         packed, offsets = flat_bytes(self._look_up(numbered.dictionary).take(numbered.indices))
         return as_lists(packed.view(np.int32), offsets[first_words] // 4)
