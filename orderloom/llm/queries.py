@@ -10,25 +10,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.alignment import TokenizerPair, count_links, rate_links
 from orderloom.llm.bpe import BytePairEncoding
 from orderloom.llm.chat import digest_conversations, format_conversations
 from orderloom.llm.decontamination import find_contamination, report_contamination
+from orderloom.llm.lexical_search import search_documents
 from orderloom.llm.main_text import extract_main_text
 from orderloom.llm.near_duplicates import group_near_duplicates
 from orderloom.llm.neighbours import quantize, top_k_join
+from orderloom.llm.personal_data import FIXED_KINDS, find_personal_data, fit_tagger
+from orderloom.llm.planted_examples import plant_examples
 from orderloom.llm.quality import QualityModel, train_on_labels
 from orderloom.llm.sharding import assign_shards
 from orderloom.llm.token_store import read_token_store, write_token_store
 from orderloom.llm.tokenizing import LibraryTokenizer, vocabulary_path
 from orderloom.llm.warc import read_records, resolve_revisits, write_archives
 from orderloom.operators.parallelism import use_all_cores
-from orderloom.session import new_folder
+from orderloom.session import new_folder, write_out
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 QUERY_ID_STEP = 50
 NEIGHBOURS = 5
+MATCHES_PER_ITEM = 50
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
@@ -131,3 +137,35 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text and its length."""
     extracted = extract_main_text(_pages(spark, data_dir))
     return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS long) AS n_chars")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what has a fixed format, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    tagger = fit_tagger(plant_examples(read_corpus_table(spark, data_dir, "documents")))
+    return find_personal_data(_documents(spark, data_dir), tagger).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FIXED_KINDS),
+        F.sha2(listed(of_kinds(*FIXED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its terms best."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return search_documents(items, _documents(spark, data_dir), MATCHES_PER_ITEM)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and rate its links by those of the whole corpus."""
+    tokenizers = TokenizerPair(spark, vocabulary_path(TOKENIZER_FILE), vocabulary_path(PIECE_FILE))
+    summaries = write_out(tokenizers.summarise(_documents(spark, data_dir)))
+    rated = rate_links(summaries, count_links(summaries))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
