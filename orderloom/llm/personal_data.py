@@ -3,7 +3,7 @@
 A conditional random field labels every token of every text by its shape and its neighbours, and so finds whatever
 kinds its examples show: names, addresses, account numbers, secrets and the like. Email addresses, IP addresses,
 card numbers and international phone numbers have fixed formats that can be checked. They are matched exactly as
-well, and such a match takes the place of any learnt span that it overlaps.
+well, and such a match takes the place of any learnt span that it covers.
 """
 
 from __future__ import annotations
@@ -74,11 +74,11 @@ def match_formats(text: str) -> list[Span]:
     ]
 
 
-def _apart_from(fixed: list[Span], learnt: list[Span], length: int) -> list[Span]:
+def _not_covered(fixed: list[Span], learnt: list[Span], length: int) -> list[Span]:
     is_taken = np.zeros(length, bool)
     for _, start, end in fixed:
         is_taken[start:end] = True
-    return [span for span in learnt if not is_taken[span[1] : span[2]].any()]
+    return [span for span in learnt if not is_taken[span[1] : span[2]].all()]
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ class Tagger:
             found[row].append(span)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
             if fixed := match_formats(text := texts[row].as_py()):
-                found[row] = fixed + _apart_from(fixed, found[row], len(text))
+                found[row] = fixed + _not_covered(fixed, found[row], len(text))
         return found
 
 

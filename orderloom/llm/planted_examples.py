@@ -60,6 +60,8 @@ _LOOK_ALIKES = [
     *("^. ~", "~. ^. ~", "^. ^. ~", "~ ^. ~", " ".join("~" * 12), " ".join("~" * 30)),
     *("version #.#", "~ #.", "in 19##", "on ##/##/20##", "20##-##-##", "## ~ 20##", "19##-19##", "##:##"),
     *("$###.##", "page ###", "###,###", "## ~", "ISBN 978-#-###-#####-#", "commit " + "%" * 40, "md5 " + "%" * 32),
+    # These have fixed formats, which are matched without the tagger.
+    *("+# (###) ###-####", "+## ## #### ####", "###.##.#.###", "%%%%.##@%%%%.example"),
 ]
 
 
@@ -72,8 +74,9 @@ def _fill(pattern: str, rng: random.Random) -> str:
 
 
 def plant(passage: str, rng: random.Random) -> tuple[str, list[Span]]:
-    """The passage with a look-alike and a value of some kind between its words, and that value's span."""
+    """Some or all of the passage with a look-alike and a value of some kind between its words, and that value's span."""
     words = passage.split()
+    del words[rng.randint(0, 2 * len(words)) :]
     words.insert(rng.randint(0, len(words)), _fill(rng.choice(_LOOK_ALIKES), rng))
     kind, at = rng.choice(list(_KINDS)), rng.randint(0, len(words))
     pattern, setting = map(rng.choice, _KINDS[kind])

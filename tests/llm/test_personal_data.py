@@ -49,7 +49,7 @@ def test_decoding_finds_the_best_of_all_labellings(seed):
 
 
 def test_the_gradient_is_that_of_the_likelihood_over_all_labellings():
-    (crf, features), labels = small_field(7), np.arange(OFFSETS[-1]) % 3
+    (crf, features), labels = small_field(7), np.concatenate([np.arange(size) % 3 for size in np.diff(OFFSETS)])
 
     def loss():
         parts = [(all_labellings(crf, features[:, a:b]), tuple(labels[a:b])) for a, b in pairwise(OFFSETS)]
@@ -88,7 +88,8 @@ def clean_texts(spark, data_root):
 
 def test_values_planted_in_unseen_texts_are_found_and_clean_texts_left_alone(tagger, clean_texts, rng):
     texts, spans = zip(*(plant(text[:300], rng) for text in clean_texts))
-    assert np.mean([found == wanted for found, wanted in zip(tagger.spans(pa.array(texts)), spans)]) > 0.95
+    wanted = [plain_format_spans(text) + planted for text, planted in zip(texts, spans)]
+    assert np.mean([found == each for found, each in zip(tagger.spans(pa.array(texts)), wanted)]) > 0.95
     assert np.mean([bool(found) for found in tagger.spans(pa.array(clean_texts))]) < 0.005
 
 
