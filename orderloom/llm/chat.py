@@ -3,13 +3,16 @@
 A conversation's turns are collected and sorted, neighbours of the same role are merged into one message,
 and the messages are concatenated under a template. Merged turns keep a mark between them and texts are
 escaped, so the original turns can always be read back.
+
+A long conversation is formatted in segments of bounded size, each of which knows the role that spoke just before
+it. A message opens and closes only where the role changes, so the joined segments are the same however they are cut.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby
 
@@ -19,10 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.operators.joins import join_to_stored
-from orderloom.operators.ordered import count_before, look_back
+from orderloom.operators.ordered import last_before, look_back, total_before
 from orderloom.session import write_out
 
-SEGMENT_TURNS = 512
+SEGMENT_BYTES = 2**20
+# A conversation up to this size is digested as one Spark value.
+VALUE_BYTES = 32 * 2**20
+# A turn counts for this much more than its role and text, which also bounds the number of turns in a segment.
+TURN_BYTES = 2**10
 
 # One pair of brackets around other signs. Such strings cannot overlap, nor arise where two texts meet.
 _CONTROL_STRING = r"<[^<>\[\]\\]+>|\[[^<>\[\]\\]+\]"
@@ -50,66 +57,96 @@ class Template:
     def _controls(self) -> tuple[str, ...]:
         return self.start, self.body, self.separator, self.end, *self.reserved
 
-    def _opening(self, then: str) -> str:
+    def opening(self, role: Column) -> Column:
+        """What a message of this role begins with."""
+        return F.concat(F.lit(self.start), self.escape(role), F.lit(self.body))
+
+    def _first_sign(self, then: str) -> str:
         """A pattern for the first sign of a control string whose rest follows after ``then``."""
         return "|".join(f"\\{mark[0]}(?={then}{_literally(mark[1:])})" for mark in self._controls)
 
     def escape(self, text: Column) -> Column:
         r"""Turn ``</s>`` into ``<\/s>``, that into ``<\\/s>``, and so on. Other text stays as it is."""
-        return F.regexp_replace(text, self._opening(r"\\*+"), r"$0\\")
+        return F.regexp_replace(text, self._first_sign(r"\\*+"), r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
-        return F.regexp_replace(text, "(" + self._opening(r"\\++") + r")\\", "$1")
+        return F.regexp_replace(text, "(" + self._first_sign(r"\\++") + r")\\", "$1")
 
 
 def _literally(mark: str) -> str:
     return rf"\Q{mark}\E"
 
 
-def _add_turn(messages: Column, turn: Column) -> Column:
-    last = F.try_element_at(messages, F.lit(-1))
-    extended = last.withField("texts", F.array_append(last.texts, turn.text))
-    opened = F.struct(turn.role.alias("role"), F.array(turn.text).alias("texts"))
-    merged = F.array_append(F.slice(messages, 1, F.size(messages) - 1), extended)
-    return F.when(last.role == turn.role, merged).otherwise(F.array_append(messages, opened))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once. Inside the function of a ``transform`` it would be computed for every element."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _add_span(so_far: Column, piece: Column) -> Column:
-    start, length = so_far.chars + F.length(piece.before), F.length(piece.text)
-    spans = F.array_append(so_far.spans, F.struct(start.alias("start"), length.alias("length")))
-    return F.struct(
-        (start + length + F.length(piece.after)).alias("chars"),
-        F.when(piece.has_loss, spans).otherwise(so_far.spans).alias("spans"),
-    )
+def _messages(turns: Column) -> Column:
+    """Merge each run of turns of one role into its ``role`` and its ``texts``.
+
+    The aggregate is copied at every step, so it holds only where the runs start, and none of their text.
+    """
+
+    def add_turn(starts: Column, at: Column) -> Column:
+        return F.when(F.get(turns, at).role == F.get(turns, at - 1).role, starts).otherwise(F.array_append(starts, at))
+
+    def message(start: Column, stop: Column) -> Column:
+        run = F.slice(turns, start + 1, stop - start)
+        return F.struct(F.get(turns, start).role.alias("role"), run.text.alias("texts"))
+
+    def cut(starts: Column) -> Column:
+        return F.zip_with(starts, F.array_append(F.slice(starts, 2, F.size(starts)), F.size(turns)), message)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array().cast("array<int>"), add_turn, cut)
+
+
+def _loss_spans(pieces: str, length_of: Callable[[Column], Column]) -> Column:
+    def add_piece(so_far: Column, piece: Column) -> Column:
+        start, length = so_far.reached + length_of(piece.before), length_of(piece.text)
+        spans = F.array_append(so_far.spans, F.struct(start.alias("start"), length.alias("length")))
+        return F.struct(
+            (start + length).alias("reached"), F.when(piece.has_loss, spans).otherwise(so_far.spans).alias("spans")
+        )
+
+    nothing = F.struct(F.lit(0), F.array()).cast("struct<reached: int, spans: array<struct<start: int, length: int>>>")
+    return F.aggregate(pieces, nothing, add_piece).spans
 
 
 def _format_segments(turns: DataFrame, template: Template, loss_roles: Sequence[str]) -> DataFrame:
-    def pieces_of(message: Column) -> Column:
-        opening = F.concat(F.lit(template.start), template.escape(message.role), F.lit(template.body))
+    """Format turns that know their ``segment``, their ``previous_role`` and whether they are the last of all."""
+    open_role = F.col("open_role")
+
+    def pieces_of(message: Column, number: Column) -> Column:
+        opening = template.opening(message.role)
+        before = (
+            F.when((number == 0) & open_role.isNull(), opening)
+            .when((number == 0) & (open_role == message.role), template.separator)
+            .otherwise(F.concat(F.lit(template.end), opening))
+        )
         return F.transform(
             message.texts,
             lambda text, at: F.struct(
-                F.when(at == 0, opening).otherwise(template.separator).alias("before"),
+                F.when(at == 0, before).otherwise(template.separator).alias("before"),
                 template.escape(text).alias("text"),
-                F.when(at == F.size(message.texts) - 1, template.end).otherwise("").alias("after"),
                 message.role.isin(*loss_roles).alias("has_loss"),
             ),
         )
 
-    keys = ["conv_id", "segment", "n_segments"]
-    no_messages = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    no_spans = F.struct(F.lit(0), F.array()).cast("struct<chars: int, spans: array<struct<start: int, length: int>>>")
-    texts = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after))
+    collected = turns.groupBy("conv_id", "segment", "conv_bytes").agg(
+        F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "previous_role"))).alias("turns"),
+        F.bool_or("is_last").alias("is_last"),
+    )
+    texts = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text))
     return (
-        turns.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
-        .select(*keys, F.aggregate("turns", no_messages, _add_turn).alias("messages"))
-        .select(*keys, F.flatten(F.transform("messages", pieces_of)).alias("pieces"))
+        collected.withColumn("open_role", F.col("turns")[0].previous_role)
+        .withColumn("pieces", F.flatten(F.transform(_messages(F.col("turns")), pieces_of)))
         .select(
-            *keys,
-            F.array_join(texts, "").alias("text"),
-            F.aggregate("pieces", no_spans, _add_span).spans.alias("loss_spans"),
+            *("conv_id", "conv_bytes", "segment", "is_last", "open_role"),
+            F.concat(F.array_join(texts, ""), F.when(F.col("is_last"), template.end).otherwise("")).alias("text"),
+            _loss_spans("pieces", F.length).alias("loss_spans"),
+            _loss_spans("pieces", F.octet_length).alias("loss_byte_spans"),
         )
     )
 
@@ -118,13 +155,15 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
-    segment_turns: int = SEGMENT_TURNS,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one ``text`` per conversation.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into the ``text`` of each conversation.
 
-    ``loss_spans`` gives the ``start`` (from 0) and ``length``, in code points, of each text of a ``loss_roles``
-    turn. So that no task collects an unbounded group, a conversation of more than ``segment_turns`` turns
-    comes as ``n_segments`` rows, numbered by ``segment``. Each is well formed, and together they hold every turn.
+    ``loss_spans`` gives the ``start`` (from 0) and ``length``, in code points, of each text of a ``loss_roles`` turn,
+    and ``loss_byte_spans`` the same in bytes. So that no task collects an unbounded group, a conversation of more
+    than ``segment_bytes`` comes as several rows, each of at most that size plus one turn. Joined in order of
+    ``segment``, they are its text. They tell its size as ``conv_bytes``, which is null for a shorter one. ``open_role``
+    is the role whose message is still open where a segment begins, and null in the first. ``is_last`` marks the last.
 
     A null text or role is empty. Turns without a number come last, ties go by role and then by text, and
     repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation. Other columns are
@@ -132,21 +171,32 @@ def format_conversations(
     """
     turns = turns.selectExpr(
         "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+    ).withColumn("turn_bytes", F.octet_length("role").cast("long") + F.octet_length("text") + TURN_BYTES)
+    sizes = turns.groupBy("conv_id").agg(F.sum("turn_bytes").alias("conv_bytes"))
+    long_ones = write_out(sizes.where(F.col("conv_bytes") > segment_bytes))
+    whole = join_to_stored(turns, long_ones, "conv_id", "left_anti", row_id="turn").selectExpr(
+        "*", "0L AS segment", "bigint(NULL) AS conv_bytes", "string(NULL) AS previous_role", "true AS is_last"
     )
-    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / segment_turns).alias("n_segments"))
-    long_ones = write_out(sizes.where("n_segments > 1"))
-    whole = join_to_stored(turns, long_ones, "conv_id", "left_anti", row_id="turn")
-    formatted = _format_segments(whole.selectExpr("*", "0L AS segment", "1L AS n_segments"), template, loss_roles)
+    formatted = _format_segments(whole, template, loss_roles)
     if long_ones.isEmpty():
         return formatted
-    to_cut = join_to_stored(turns, long_ones, "conv_id", row_id="turn")
-    numbered = look_back(to_cut, by=["conv_id"], order=_TURN_ORDER, place=count_before())
-    cut = numbered.selectExpr("*", f"place DIV {segment_turns} AS segment")
+    placed = look_back(
+        join_to_stored(turns, long_ones, "conv_id", row_id="turn"),
+        by=["conv_id"],
+        order=_TURN_ORDER,
+        bytes_before=total_before("turn_bytes"),
+        previous_role=last_before("role"),
+    )
+    is_last = "bytes_before + turn_bytes = conv_bytes AS is_last"
+    cut = placed.selectExpr("*", f"bytes_before DIV {segment_bytes} AS segment", is_last)
     return formatted.unionByName(_format_segments(cut, template, loss_roles))
 
 
-def parse_turns(text: Column, template: Template = Template()) -> Column:
-    """The ``role`` and ``text`` of each turn in a formatted text, as they were before merging and escaping."""
+def parse_turns(text: Column, template: Template = Template(), open_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn in a formatted text, as they were before merging and escaping.
+
+    To parse a segment by itself, give its ``open_role``.
+    """
 
     def turns_of(message: Column) -> Column:
         role = F.substr(F.substring_index(message, template.body, 1), F.lit(len(template.start) + 1))
@@ -155,54 +205,77 @@ def parse_turns(text: Column, template: Template = Template()) -> Column:
             texts, lambda part: F.struct(template.unescape(role).alias("role"), template.unescape(part).alias("text"))
         )
 
-    return F.flatten(F.transform(F.array_remove(F.split(text, _literally(template.end)), ""), turns_of))
+    if open_role is None:
+        return F.flatten(F.transform(F.array_remove(F.split(text, _literally(template.end)), ""), turns_of))
+    # Opening the message again puts an empty turn ahead of the segment's own.
+    reopened = parse_turns(F.concat_ws("", template.opening(open_role), text), template)
+    return F.filter(reopened, lambda _, at: (at > 0) | open_role.isNull())
 
 
-def loss_text(text: Column, loss_spans: Column, template: Template = Template()) -> Column:
+def loss_text(text: Column, loss_byte_spans: Column, template: Template = Template()) -> Column:
     """All text under the loss mask, unescaped and with nothing between the spans."""
-    parts = F.transform(loss_spans, lambda span: template.unescape(F.substr(text, span.start + 1, span.length)))
-    return F.array_join(parts, "")
 
+    def parts_of(data: Column) -> Column:
+        return F.transform(
+            loss_byte_spans, lambda span: template.unescape(F.substr(data, span.start + 1, span.length).cast("string"))
+        )
+
+    return F.array_join(_once(text.cast("binary"), parts_of), "")
 
-def digest_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Counts and SHA-256 digests per conversation, read back from its formatted text alone.
 
-    ``turns_sha256`` covers role, line break, text and line break of each turn, and ``loss_sha256`` the text
-    under the mask. Spark cannot carry a hash from row to row, so the segments of a long conversation stream
-    through one in Python.
-    """
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    segments = formatted.withColumn("turns", parse_turns(F.col("text"), template)).withColumns(
-        {
-            "n_turns": F.size("turns").cast("long"),
-            "transcript": F.array_join(lines, ""),
-            "loss": loss_text(F.col("text"), F.col("loss_spans"), template),
-            "formatted_chars": F.length("text").cast("long"),
-        }
-    )
-    whole = segments.where("n_segments = 1").select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-    schema = to_arrow_schema(whole.schema)
+def _digests(conversations: DataFrame) -> DataFrame:
+    turns_sha256, loss_sha256 = "sha2(transcript, 256) AS turns_sha256", "sha2(loss, 256) AS loss_sha256"
+    return conversations.selectExpr("conv_id", "n_turns", turns_sha256, "loss_chars", loss_sha256, "formatted_chars")
+
+
+def _joined(segments: DataFrame) -> DataFrame:
+    parts = F.sort_array(F.collect_list(F.struct("segment", "transcript", "loss")))
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars"))
+    collected = segments.groupBy("conv_id").agg(parts.alias("parts"), *sums)
+    return collected.withColumns({name: F.array_join(f"parts.{name}", "") for name in ("transcript", "loss")})
+
+
+def _streamed_digests(segments: DataFrame) -> DataFrame:
+    """Spark cannot carry a hash from row to row, and one SHA-256 cannot be split, so these pass through Python."""
+    result = _digests(segments).schema
+    schema = to_arrow_schema(result)
 
     def digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        rows = chain.from_iterable(batch[at : at + 1].to_pylist() for batch in batches for at in range(len(batch)))
         for conv_id, parts in groupby(rows, lambda row: row["conv_id"]):
             transcript, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
             for part in parts:
                 transcript.update(part["transcript"].encode())
                 loss.update(part["loss"].encode())
                 n_turns += part["n_turns"]
-                loss_chars += len(part["loss"])
+                loss_chars += part["loss_chars"]
                 chars += part["formatted_chars"]
             values = conv_id, n_turns, transcript.hexdigest(), loss_chars, loss.hexdigest(), chars
             yield pa.record_batch([[value] for value in values], schema=schema)
 
-    cut = segments.where("n_segments > 1").drop("text", "loss_spans", "turns")
-    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return whole.unionByName(in_order.mapInArrow(digest_in_order, whole.schema))
+    return segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment").mapInArrow(digest_in_order, result)
+
+
+def digest_conversations(
+    formatted: DataFrame, template: Template = Template(), value_bytes: int = VALUE_BYTES
+) -> DataFrame:
+    """Counts and SHA-256 digests per conversation, read back from its formatted segments alone.
+
+    ``turns_sha256`` covers role, line break, text and line break of each turn, and ``loss_sha256`` the text under the
+    mask. Neither the size of the segments nor ``value_bytes``, beyond which a digest is streamed, changes any result.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    read_back = {
+        "turns": parse_turns(F.col("text"), template, F.col("open_role")),
+        "loss": loss_text(F.col("text"), F.col("loss_byte_spans"), template),
+    }
+    segments = formatted.withColumns(read_back).select(
+        *("conv_id", "conv_bytes", "segment", "loss"),
+        F.array_join(lines, "").alias("transcript"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    size = F.col("conv_bytes")
+    uncut, long_ones, huge = map(segments.where, (size.isNull(), size <= value_bytes, size > value_bytes))
+    return _digests(uncut).union(_digests(_joined(long_ones))).union(_streamed_digests(huge))

@@ -44,7 +44,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents, ready for costly work on each."""
     return use_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
@@ -59,13 +60,13 @@ def _is_held_out() -> Column:
 def train_quality_model(spark: SparkSession, data_dir: str) -> tuple[QualityModel, DataFrame]:
     """The model and the scores of the folder's documents. A fixed third of the labels is held out to judge it."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
-    return train_on_labels(_documents(spark, data_dir), labels)
+    return train_on_labels(read_documents(spark, data_dir), labels)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize the documents into a token store, and read back each one's place, length and checksum."""
     tokenizer, store = LibraryTokenizer(spark, vocabulary_path(TOKENIZER_FILE)), new_folder(spark, "tokens")
-    encoded = tokenizer.encode(_documents(spark, data_dir))
+    encoded = tokenizer.encode(read_documents(spark, data_dir))
     write_token_store(encoded, store, vocabulary_size=tokenizer.vocabulary_size, end_id=END_OF_DOCUMENT_ID)
     return read_token_store(spark, store, with_ids=False)
 
@@ -73,7 +74,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     encoding = BytePairEncoding(spark, vocabulary_path(RANK_FILE))
-    return encoding.round_trip(_documents(spark, data_dir)).select("doc_id", "round_trip.*")
+    return encoding.round_trip(read_documents(spark, data_dir)).select("doc_id", "round_trip.*")
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
@@ -81,6 +82,11 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     return digest_conversations(format_conversations(turns))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``chat_round_trip`` of the folder's conversations."""
+    return chat_round_trip(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantization."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -90,7 +96,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
-    return group_near_duplicates(_documents(spark, data_dir))
+    return group_near_duplicates(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of how many items."""
-    documents = _documents(spark, data_dir)
+    documents = read_documents(spark, data_dir)
     found = find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
     return report_contamination(documents, found).selectExpr(
         "doc_id",
@@ -149,7 +155,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     tagger = fit_tagger(plant_examples(read_corpus_table(spark, data_dir, "documents")))
-    return find_personal_data(_documents(spark, data_dir), tagger).select(
+    return find_personal_data(read_documents(spark, data_dir), tagger).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FIXED_KINDS),
         F.sha2(listed(of_kinds(*FIXED_KINDS)), 256).alias("base_sha256"),
@@ -160,12 +166,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each benchmark item, the fifty documents that match its terms best."""
     items = read_corpus_table(spark, data_dir, "benchmark")
-    return search_documents(items, _documents(spark, data_dir), MATCHES_PER_ITEM)
+    return search_documents(items, read_documents(spark, data_dir), MATCHES_PER_ITEM)
 
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each document's byte-level and SentencePiece tokens, and rate its links by those of the whole corpus."""
     tokenizers = TokenizerPair(spark, vocabulary_path(TOKENIZER_FILE), vocabulary_path(PIECE_FILE))
-    summaries = write_out(tokenizers.summarise(_documents(spark, data_dir)))
+    summaries = write_out(tokenizers.summarise(read_documents(spark, data_dir)))
     rated = rate_links(summaries, count_links(summaries))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -1,12 +1,12 @@
 """Formatting conversations, and reading them back exactly. All turns here are made up."""
 
-import hashlib
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.chat import Template, digest_conversations, format_conversations, parse_turns
+from orderloom.llm.chat import TURN_BYTES, Template, digest_conversations, format_conversations, parse_turns
+from tests.llm.plain import sha256
 from tests.llm.support import final_plan, table
 from tests.support.rows import values
 
@@ -25,10 +25,6 @@ def expected_digests(rows):
         yield conv_id, len(turns), sha256(transcript), len(loss), sha256(loss)
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def test_neighbours_of_one_role_become_one_message(spark):
     rows = [(1, 7, "assistant", "Bye"), (1, 0, "user", "Hi </s>"), (1, 3, "assistant", "Héllo"), (1, 9, "user", "")]
     formatted = format_conversations(table(spark, SCHEMA, rows))
@@ -62,14 +58,37 @@ def test_odd_rows_are_read_back(scattered):
     assert values(digests.drop("formatted_chars")) == list(expected_digests(rows))
 
 
-def test_a_huge_conversation_is_cut_into_bounded_segments_and_loses_nothing(scattered, rng):
-    rows = [(9, rng.choice([None, 5, n]), rng.choice(["user", "assistant"]), f"text {n % 50}") for n in range(300)]
+def joined(formatted):
+    """Each conversation's whole text, and the texts under its mask by code points and by bytes."""
+    segments = values(formatted, "conv_id", "segment", "text", "loss_spans", "loss_byte_spans")
+    for conv_id, group in groupby(segments, lambda row: row[0]):
+        parts = [row[2:] for row in group]
+        masked = [text[start : start + length] for text, spans, _ in parts for start, length in spans]
+        assert masked == [text.encode()[start:][:length].decode() for text, _, spans in parts for start, length in spans]
+        yield conv_id, "".join(text for text, _, _ in parts), masked
+
+
+@pytest.mark.parametrize("turns_per_segment, value_bytes", [(0.5, 10**9), (2, 0), (16, 10**9)])
+def test_the_size_of_segments_changes_neither_the_text_nor_any_result(scattered, rng, turns_per_segment, value_bytes):
+    rows = [(9, rng.choice([None, 5, n]), rng.choice(["", "assistant"]), f"é </s> {n % 50}") for n in range(300)]
+    rows += [(None, 0, "user", "Go on"), *((None, n, "assistant", "x" * (n % 3)) for n in range(1, 513))]
     rows += [(n, 0, "user", "short") for n in range(5)]
-    formatted = format_conversations(table(scattered, SCHEMA, rows), segment_turns=16)
-    assert values(formatted.where("conv_id = 9").select("segment", F.size(parse_turns(F.col("text"))).alias("n"))) == [
-        *((segment, 16) for segment in range(18)),
-        (18, 12),
-    ]
+    turns = table(scattered, SCHEMA, rows)
+    uncut = format_conversations(turns, segment_bytes=2**62)
+    cut = format_conversations(turns, segment_bytes=int(turns_per_segment * TURN_BYTES))
+
+    sizes = cut.select(F.size(parse_turns(F.col("text"), open_role=F.col("open_role"))).alias("turns"))
+    assert max(values(sizes, "turns")) <= turns_per_segment + 1 and uncut.count() == 7
+    assert list(joined(cut)) == list(joined(uncut))
+    digests = values(digest_conversations(cut, value_bytes=value_bytes))
+    assert digests == values(digest_conversations(uncut))
+    assert digests == [(*row, len(text)) for row, (_, text, _) in zip(expected_digests(rows), joined(uncut))]
+
+
+def test_many_long_turns_come_in_segments_of_bounded_size(spark):
+    rows = [(1, n, "assistant" if n % 4 else "user", f"é{n:04d} " * 3000) for n in range(512)]
+    formatted = format_conversations(table(spark, SCHEMA, rows))
+    assert formatted.agg(F.max(F.octet_length("text"))).first()[0] < 1.1 * 2**20
     assert values(digest_conversations(formatted).drop("formatted_chars")) == list(expected_digests(rows))
 
 
