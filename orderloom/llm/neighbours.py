@@ -16,6 +16,7 @@ prune, and this becomes a blocked comparison of the queries with all rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from orderloom.llm.tasks import as_lists, flat_lists, offsets_of
 from orderloom.session import write_out
 
-PIVOTS = 256
+# There are about as many pivots as rows per cell, within these bounds.
+MIN_PIVOTS, MAX_PIVOTS = 64, 4096
 # The most vector components that one task gets from either side.
 TILE_VALUES = 2**22
 
@@ -34,27 +36,49 @@ _MIN_GROUPS = 4
 _SCORES_AT_ONCE = 2**21
 # Bounds are widened by this angle, which is far more than rounding can cost them.
 _SAFETY_RADIANS = 1e-5
-_MATCHES = "query_id long, vec_id long, score long"
+# From here on, every double is a whole number, and sums of whole numbers may be rounded.
+_EXACT_LIMIT = float(2**52)
+# A score beyond 64 bits travels as its sign, in ``overflow``, since better rows may yet displace it.
+_MATCHES = "query_id long, vec_id long, score long, overflow long"
+
+
+def _is_finite(vector: Column | str) -> Column:
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component. The vector is null if any is null, not finite or beyond 64 bits."""
+    """``floor(scale * x)`` of each component, as a double, which holds it exactly however large it is.
+
+    The vector is null if any component is null or not finite.
+    """
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.abs(x) < float(2**63))
-    return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < _EXACT_LIMIT, F.floor(x).cast("double")).otherwise(x))
+    return F.when(_is_finite(scaled), whole)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     values, offsets = flat_lists(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
     return matrix
 
 
+def _map_vectors(compute: Callable[[np.ndarray], pa.Array], return_type: str, width: int, partners: int) -> Column:
+    """Apply ``compute`` to the ``vector`` column, to few enough rows at a time to compare each with so many partners."""
+    step = _SCORES_AT_ONCE // max(partners, width) + 1
+
+    def in_parts(vectors):
+        parts = (vectors[start : start + step] for start in range(0, len(vectors), step))
+        return pa.concat_arrays([compute(_matrix(part, width)) for part in parts])
+
+    return F.arrow_udf(in_parts, return_type)("vector")
+
+
 def _polar(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's length and direction. The direction of the zero vector is zero."""
-    lengths = np.linalg.norm(matrix.astype(float), axis=1)
-    return lengths, matrix / np.maximum(lengths, 1)[:, None]
+    largest = np.abs(matrix.astype(float)).max(axis=1, initial=1, keepdims=True)
+    relative = np.linalg.norm(matrix / largest, axis=1, keepdims=True)
+    return (largest * relative)[:, 0], matrix / largest / np.maximum(relative, 1)
 
 
 def _angles(directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -73,11 +97,12 @@ def _choose_pivots(data: DataFrame, count: int, width: int) -> np.ndarray:
 def _summarise_data(data: DataFrame, pivots: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` rows of each cell that lie furthest along its pivot."""
 
-    def locate(vectors):
-        along = _matrix(vectors, pivots.shape[1]) @ pivots.T
+    def locate(matrix: np.ndarray) -> pa.Array:
+        along = matrix @ pivots.T
         return pa.StructArray.from_arrays([along.argmax(axis=1), along.max(axis=1)], ["cell", "along"])
 
-    located = data.withColumn("place", F.arrow_udf(locate, "cell long, along double")("vector")).select("*", "place.*")
+    place = _map_vectors(locate, "cell long, along double", pivots.shape[1], len(pivots))
+    located = data.withColumn("place", place).select("*", "place.*")
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("along"), "vec_id"))
     leaders = located.withColumn("rank", rank).where(F.col("rank") <= count).select("vec_id", "vector").toArrow()
     # With one leader per id, at most one of them is any query's own row.
@@ -87,23 +112,20 @@ def _summarise_data(data: DataFrame, pivots: np.ndarray, count: int) -> np.ndarr
 
 def _locate_queries(queries: DataFrame, pivots: np.ndarray, leaders: np.ndarray, count: int) -> DataFrame:
     """Add each query's ``cell``, its ``angle`` to that pivot, and the ``floor``: its ``count``-th best leader."""
-    shared = queries.sparkSession.sparkContext.broadcast(leaders.astype(float))
-
-    def floors_of(directions: np.ndarray) -> np.ndarray:
-        if len(shared.value) < count:
-            return np.full(len(directions), -np.inf)
-        return np.partition(directions @ shared.value.T, -count, axis=1)[:, -count].copy()
-
-    def locate(vectors):
-        lengths, directions = _polar(_matrix(vectors, pivots.shape[1]))
-        angles = _angles(directions, pivots)
-        parts = np.array_split(directions, len(directions) * len(shared.value) // _SCORES_AT_ONCE + 1)
-        # For the zero vector all rows tie, so it needs them all.
-        floors = np.where(lengths > 0, np.concatenate([floors_of(part) for part in parts]), -np.inf)
+    shared = queries.sparkSession.sparkContext.broadcast(_polar(leaders))
+
+    def locate(matrix: np.ndarray) -> pa.Array:
+        (lengths, directions), (leader_lengths, leader_directions) = _polar(matrix), shared.value
+        angles, floors = _angles(directions, pivots), np.full(len(matrix), -np.inf)
+        if len(leader_lengths) >= count:
+            at_least = (directions @ leader_directions.T - _SAFETY_RADIANS) * leader_lengths
+            at_least[~np.isfinite(at_least)] = -np.inf
+            # For the zero vector all rows tie, so it needs them all.
+            floors = np.where(lengths > 0, np.partition(at_least, -count, axis=1)[:, -count], floors)
         columns = [angles.argmin(axis=1), angles.min(axis=1), floors]
         return pa.StructArray.from_arrays(columns, ["cell", "angle", "floor"])
 
-    place = F.arrow_udf(locate, "cell long, angle double, floor double")("vector")
+    place = _map_vectors(locate, "cell long, angle double, floor double", pivots.shape[1], len(pivots) + len(leaders))
     return queries.withColumn("place", place).select("vec_id", "vector", "place.*")
 
 
@@ -136,7 +158,8 @@ class _QueryCells:
         lengths, directions = _polar(data)
         along = directions @ self.pivots.T
         beyond_radius = np.arccos(np.clip(along[:, self.cells], -1, 1)) - self.radii
-        chords = 2 * np.sin(_angles(self.pivots, self.pivots[self.cells]) / 2)[along.argmax(axis=1)]
+        homes, home_of_row = np.unique(along.argmax(axis=1), return_inverse=True)
+        chords = 2 * np.sin(_angles(self.pivots[homes], self.pivots[self.cells]) / 2)[home_of_row]
         leads = along.max(axis=1)[:, None] - along[:, self.cells]
         beyond_bisector = np.arcsin(np.clip(leads / (chords + _SAFETY_RADIANS), 0, 1))
         least_angles = np.maximum(beyond_radius, beyond_bisector)
@@ -144,14 +167,15 @@ class _QueryCells:
 
 
 def _replicate(data: DataFrame, summary: _QueryCells, groups: np.ndarray) -> DataFrame:
-    """Each data row once for every ``group`` that could need it."""
+    """Each data row once for every ``group`` that could need it. The bounds are worked out once."""
     membership = (groups[:, None] == np.arange(groups.max() + 1)).astype(np.float32)
 
-    def groups_needing(vectors):
-        needed = summary.could_need(_matrix(vectors, summary.pivots.shape[1])) @ membership > 0
+    def groups_needing(matrix: np.ndarray) -> pa.Array:
+        needed = summary.could_need(matrix) @ membership > 0
         return as_lists(np.nonzero(needed)[1].astype(np.int32), offsets_of(needed.sum(axis=1)))
 
-    return data.withColumn("group", F.explode(F.arrow_udf(groups_needing, "array<int>")("vector")))
+    needing = _map_vectors(groups_needing, "array<int>", summary.pivots.shape[1], len(summary.pivots))
+    return write_out(data.withColumn("group", needing)).withColumn("group", F.explode("group"))
 
 
 def _entry(values: np.ndarray, index: str) -> Column:
@@ -169,36 +193,53 @@ def _in_tiles(rows: DataFrame, own_side: str, own_parts: np.ndarray, other_side:
     )
 
 
-def _exact_type(queries: np.ndarray, data: np.ndarray) -> type:
-    """The fastest type in which no sum of products is rounded."""
-    largest = _polar(queries)[0].max(initial=0) * _polar(data)[0].max(initial=0)
-    if largest >= 0.99 * 2**63:
-        raise OverflowError("Inner products of these vectors may not fit in 64 bits")
-    return np.float64 if largest < 2**52 else np.int64
+def _best_by_doubles(scores: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Row, column, score and overflow of each row's best, if no score has been rounded."""
+    for _ in range(min(k, scores.shape[1])):
+        # Of equal scores this finds the first, which has the smallest id.
+        columns = scores.argmax(axis=1)
+        rows = np.flatnonzero(scores[np.arange(len(scores)), columns] > -np.inf)
+        yield np.stack([rows, columns[rows], scores[rows, columns[rows]].astype(np.int64), np.zeros_like(rows)])
+        scores[rows, columns[rows]] = -np.inf
+
+
+def _best_by_integers(left: np.ndarray, right: np.ndarray, is_allowed: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """The same for vectors of any size. Doubles only rule rows out, and the rest are scored in unbounded integers."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        rounded = left.astype(float) @ right.astype(float).T
+        error = np.abs(left.astype(float)) @ np.abs(right.astype(float)).T * ((left.shape[1] + 4) / _EXACT_LIMIT)
+        at_least = np.where(is_allowed & np.isfinite(error), rounded - error, -np.inf)
+        floors = np.sort(at_least, axis=1)[:, -min(k, len(right)), None]
+        contenders = is_allowed & ~(rounded + error < floors)
+    whole = np.frompyfunc(int, 1, 1)
+    for row, columns in enumerate(map(np.flatnonzero, contenders)):
+        scores = whole(right[columns]) @ whole(left[row])
+        for best in np.argsort(-scores, kind="stable")[:k]:
+            overflow = int(scores[best] >= 2**63) - int(scores[best] < -(2**63))
+            yield np.array([[row], [columns[best]], [0 if overflow else scores[best]], [overflow]])
 
 
 def _solve_tile(queries: pa.Table, data: pa.Table, k: int, width: int, skip_own_id: bool) -> pa.Table:
     data = data.sort_by("vec_id")
     query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
     left, right = _matrix(queries["vector"], width), _matrix(data["vector"], width)
-    number_type, taken = _exact_type(left, right), np.iinfo(np.int64).min
-    left, right = left.astype(number_type), right.astype(number_type)
-    found, step = [np.empty((3, 0), np.int64)], _SCORES_AT_ONCE // (len(right) + 1) + 1
+    longest, doubles = _polar(right)[0].max(initial=1), right.astype(float, copy=False).T
+    found, step = [np.empty((4, 0), np.int64)], _SCORES_AT_ONCE // (len(right) + 1) + 1
     for start in range(0, len(left) if len(right) else 0, step):
-        ids, scores = query_ids[start : start + step], left[start : start + step] @ right.T
-        if skip_own_id:
-            scores[ids[:, None] == data_ids] = taken
-        for _ in range(min(k, len(right))):
-            # Of equal scores this finds the first, which has the smallest id.
-            best = np.arange(len(ids)), scores.argmax(axis=1)
-            found.append(np.stack([ids, data_ids[best[1]], scores[best].astype(np.int64)])[:, scores[best] > taken])
-            scores[best] = taken
-    return pa.table(dict(zip(["query_id", "vec_id", "score"], np.hstack(found))))
+        ids, some = query_ids[start : start + step], left[start : start + step]
+        is_own = (ids[:, None] == data_ids) & skip_own_id
+        if _polar(some)[0].max() < _EXACT_LIMIT / longest:
+            best = _best_by_doubles(np.where(is_own, -np.inf, some @ doubles), k)
+        else:
+            best = _best_by_integers(some, right, ~is_own, k)
+        found += [np.stack([ids[rows], data_ids[columns], *scores]) for rows, columns, *scores in best]
+    return pa.table(dict(zip(["query_id", "vec_id", "score", "overflow"], np.hstack(found))))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
-    return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    kind = "array<double>" if dict(rows.dtypes)["vector"] in ("array<float>", "array<double>") else "array<long>"
+    typed = rows.selectExpr("CAST(vec_id AS long) AS vec_id", f"CAST(vector AS {kind}) AS vector")
+    return typed.where(F.isnotnull("vec_id") & _is_finite("vector"))
 
 
 def top_k_join(
@@ -207,24 +248,25 @@ def top_k_join(
     k: int,
     *,
     skip_own_id: bool = True,
-    pivots: int = PIVOTS,
+    pivots: int | None = None,
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
     """For each query, the ``k`` data rows of highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both sides have ``vec_id`` and an integer ``vector``; other columns are ignored. ``data`` is read five times,
-    so it should be cheap to read. Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them
-    all. With ``skip_own_id``, rows that have the query's id are not candidates.
+    Both sides have ``vec_id`` and a ``vector`` of whole numbers, as integers or doubles; other columns are ignored.
+    ``data`` is read four times, so it should be cheap to read. Ties go to the smaller id, and a query with fewer than
+    ``k`` candidates gets them all. With ``skip_own_id``, rows that have the query's id are not candidates. Scores are
+    exact for components of any size. Only a score that is to be returned and exceeds 64 bits is an error.
 
-    Rows whose id, vector or any component is null take no part. Short vectors are padded with zeros. Data rows
-    that share an id are separate candidates, and queries that share one count once, with their greatest vector.
-    If either side is empty, so is the result.
+    Rows whose id or vector is null, or that have a null or non-finite component, take no part. Short vectors are padded
+    with zeros. Data rows that share an id are separate candidates, and queries that share one count once, with their
+    greatest vector. If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, data = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")), _usable(data)
-    width = data.unionByName(queries).agg(F.max(F.size("vector"))).first()[0] or 1
-    centres = _choose_pivots(data, pivots, width)
+    rows, width = data.unionByName(queries).agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    centres = _choose_pivots(data, pivots or min(max(math.isqrt(rows), MIN_PIVOTS), MAX_PIVOTS), width)
     needed = k + skip_own_id
     located = write_out(_locate_queries(queries, centres, _summarise_data(data, centres, needed), needed))
     summary = _QueryCells.summarise(located, centres)
@@ -247,6 +289,8 @@ def top_k_join(
     grouped = located.withColumn("group", _entry(group_of_pivot, "cell"))
     query_tiles = _in_tiles(grouped, "query_part", query_parts, "data_part", data_parts).groupBy(*tile)
     data_tiles = _in_tiles(replicas, "data_part", data_parts, "query_part", query_parts).groupBy(*tile)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    matches = query_tiles.cogroup(data_tiles).applyInArrow(solve, _MATCHES)
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    best = query_tiles.cogroup(data_tiles).applyInArrow(solve, _MATCHES).withColumn("rank", rank).where(f"rank <= {k}")
+    too_large = F.raise_error(F.format_string("The score of rows %d and %d exceeds 64 bits", "query_id", "vec_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -1,5 +1,7 @@
 """The Voronoi join against scoring every pair."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,24 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     assert values(top_k_join(rows, rows, 10)) == list(score_all_pairs(usable[:-1], usable, 10))
 
 
+@pytest.mark.parametrize("outlier", [2e7, 1e17, -1e30, 1e300])
+def test_a_vector_of_any_size_takes_part_and_is_scored_exactly(scattered, rng, outlier):
+    rows = [(n, [0.0, *(rng.uniform(-1, 1) for _ in range(3))]) for n in range(60)]
+    rows += [(60, [outlier, 3.0, 3.0, 3.0]), (61, [0.0, 2.0**45, 0.0, 1 / 256]), (62, [0.0, 2.0**45, 0.0, 2 / 256])]
+    embeddings = table(scattered, "vec_id long, embedding array<double>", rows)
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    data = [(vec_id, [math.floor(256 * x) for x in embedding]) for vec_id, embedding in rows]
+    found = top_k_join(vectors.where("vec_id % 5 = 0"), vectors, 4, pivots=6, tile_values=80)
+    assert values(found) == list(score_all_pairs(data[::5], data, 4))
+
+
+def test_only_a_returned_score_beyond_64_bits_is_an_error(spark):
+    queries, data = table(spark, SCHEMA, [(0, [4, 1])]), [(1, [-(2**62), 0]), (2, [2**61 - 1, 3]), (3, [-(2**61), 0])]
+    assert values(top_k_join(queries, table(spark, SCHEMA, data), 2, tile_values=2), "score") == [-(2**63), 2**63 - 1]
+    with pytest.raises(Exception, match="rows 0 and 1 exceeds 64 bits"):
+        top_k_join(queries, table(spark, SCHEMA, data), 3).collect()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = table(spark, SCHEMA, [(1, [1])]), table(spark, SCHEMA, [])
     without_queries, without_data = top_k_join(none, some, 3), top_k_join(some, none, 3)
@@ -58,6 +78,7 @@ def test_an_empty_side_gives_no_rows(spark):
 
 
 def test_quantizing_rounds_down_and_turns_unusable_vectors_into_null(spark):
-    embeddings = [[0.5, -0.001, 0.999], [], None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
+    embeddings = [[0.5, -0.001, 0.999], [], None, [1.0, None], [float("nan")], [float("-inf")], [2.0**100]]
     rows = table(spark, "embedding array<float>", [(embedding,) for embedding in embeddings])
-    assert [row[0] for row in rows.select(quantize(F.col("embedding"))).collect()] == [[128, -1, 255], [], *[None] * 5]
+    quantized = [row[0] for row in rows.select(quantize(F.col("embedding"))).collect()]
+    assert quantized == [[128, -1, 255], [], *[None] * 4, [2**108]]
