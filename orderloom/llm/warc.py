@@ -1,8 +1,10 @@
 """Web archives (WARC 1.1) in which a repeated payload is stored once and revisited.
 
-Only headers are grouped by payload digest, after each task has reduced its own. The originals of repeated
-payloads are then joined to the pages, and every record is written with fresh headers as a gzip member of
-its own. To deduplicate existing archives, pass ``restore_pages(read_records(...))`` to ``write_archives``.
+Only headers are grouped by payload digest, after each task has reduced its own, and joined to the original of
+their payload. Revisit records are written from those headers alone. All other pages are written where they lie, so
+payloads stay off the network. Every record gets fresh headers, and is a gzip member of its own.
+
+To deduplicate existing archives, pass ``restore_pages(read_records(...))`` to ``write_archives``.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.task_files import create_file, open_stream, partition_name
 from orderloom.llm.tasks import SLICE_BYTES
-from orderloom.operators.joins import join_to_one, join_to_stored
-from orderloom.session import Scratch, write_out
+from orderloom.operators.joins import drop_listed, join_in_place, join_to_one, join_to_stored, union_all
+from orderloom.session import released_afterwards, write_out
 from orderloom.sources.files import Folder
 
 # A revisit record has longer headers than a response, so it does not pay for a small payload.
@@ -124,6 +126,13 @@ def _write_partition(
         yield pa.record_batch({"pages": [written]})
 
 
+def _revisits(headers: DataFrame) -> DataFrame:
+    """The headers whose payload is stored with another capture, which is their ``original``."""
+    originals = headers.groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("copies"))
+    repeated = write_out(originals.where("copies > 1").drop("copies"))
+    return join_to_stored(headers, repeated, "digest", row_id="capture").where("capture <> original")
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -149,12 +158,11 @@ def write_archives(
         F.struct(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("url")).alias("capture"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
-    by_digest = captures.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
-    originals = by_digest.agg(F.max("capture").alias("original"), F.count("*").alias("copies"))
 
-    with Scratch(pages.sparkSession) as scratch:
-        repeated = scratch.write(originals.where("copies > 1").drop("copies"))
-        resolved = join_to_stored(captures, repeated, "digest", "left", row_id="capture")
+    with released_afterwards(pages.sparkSession):
+        headers = write_out(captures.drop("payload"))
+        revisits = write_out(_revisits(headers.where(F.col("size") >= min_revisit_bytes)))
+        resolved = union_all([drop_listed(captures, revisits, ["digest", "capture"], all_keys=headers), revisits])
         write = partial(_write_partition, folder=folder.path, date=date, archive_bytes=archive_bytes)
         # In a fixed order, a repeated attempt writes the very same files.
         in_order = resolved.sortWithinPartitions("capture.page_id", "capture.url", "digest")
@@ -242,7 +250,7 @@ def _with_originals(records: DataFrame, *columns: str) -> DataFrame:
     revisits = records.where("record_type = 'revisit'").withColumn("target", target)
     wanted = write_out(revisits.select("target").dropna().distinct())
     offered = responses.selectExpr("explode(array(record_id, payload_digest)) AS target", "record_id", "original")
-    revisited = join_to_stored(offered, wanted, "target", "left_semi", row_id="record_id")
+    revisited = join_in_place(offered, wanted, "target", "left_semi", row_id="record_id")
     originals = revisited.groupBy("target").agg(F.max("original").alias("original"))
     return responses.unionByName(join_to_one(revisits, originals, "target", "left", row_id="record_id").drop("target"))
 

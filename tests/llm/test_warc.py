@@ -11,7 +11,9 @@ import pytest
 
 from orderloom.llm.warc import read_records, resolve_revisits, restore_pages, write_archives
 from orderloom.operators import joins
+from orderloom.session import write_out
 from tests.llm.support import table
+from tests.support.event_log import recording
 from tests.support.rows import values
 
 SCHEMA = "page_id long, url string, html string"
@@ -70,6 +72,17 @@ def test_odd_rows_and_a_hot_payload_come_back(scattered, tmp_path, monkeypatch,
     assert len(list(tmp_path.glob("*/*.warc.gz"))) > 5
 
 
+def test_payloads_are_not_shuffled_even_if_the_repeats_cannot_be_broadcast(static, rng, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    htmls = [rng.randbytes(10_000).hex() for _ in range(950)]
+    pages = write_out(table(static, SCHEMA, [(n, None, html) for n, html in enumerate(htmls + htmls[:50])]))
+    with recording(static, tmp_path / "events") as log:
+        assert write_archives(pages, str(tmp_path / "archives")) == 1000
+    assert log.bytes_shuffled < 0.02 * 1000 * 20_000
+    revisits = resolve_revisits(read_records(static, str(tmp_path / "archives"))).where("record_type = 'revisit'")
+    assert values(revisits, "page_id", "refers_to") == [(n, 950 + n) for n in range(50)]
+
+
 def foreign_record(kind, number, *extra, payload=""):
     block = f"HTTP/1.1 200 OK\r\n\r\n{payload}"
     lines = ["WARC/1.0", f"warc-type: {kind}", "WARC-Record-ID:", f" <urn:test:{number}>", *extra]
