@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 
+from orderloom.llm.set_tiles import bitmap_words, bitmaps
 from orderloom.llm.tasks import as_lists, map_texts, offsets_of, rows_as_lists
 from orderloom.llm.words import chain_hashes, hash_words, scramble
 
@@ -84,12 +85,14 @@ class MinHash:
 
         return map_texts(sketches, "n_shingles long, fingerprint binary, buckets array<long>")
 
-    def shingles(self) -> Column:
-        """The full set of ``text``."""
+    def full_set(self) -> Column:
+        """For ``text``: all its ``shingles``, and their ``bitmap``."""
 
         def full_sets(texts: pa.Array) -> pa.Array:
             sets = self.shingle_sets(texts)
-            hashes = np.concatenate([np.empty(0, np.uint64), *sets])
-            return as_lists(hashes.view(np.int64), offsets_of(list(map(len, sets))))
+            hashes, sizes = np.concatenate(sets).view(np.int64), np.array(list(map(len, sets)))
+            widths = bitmap_words(sizes)
+            columns = as_lists(hashes, offsets_of(sizes)), as_lists(bitmaps(hashes, sizes, widths), offsets_of(widths))
+            return pa.StructArray.from_arrays(columns, ["shingles", "bitmap"])
 
-        return map_texts(full_sets, "array<long>")
+        return map_texts(full_sets, "shingles array<long>, bitmap array<long>")

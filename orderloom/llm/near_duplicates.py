@@ -1,37 +1,72 @@
 """Groups of near-duplicate documents, by MinHash buckets and star-shaped candidate edges.
 
 1. Documents with equal shingle sets are linked outright, and only one of them goes on.
-2. In each bucket, every member is compared with one centre, so ``n`` members make ``n - 1`` candidates.
-   A candidate becomes a link if the full sets are similar enough.
+2. In each bucket, every member is paired with one centre, so ``n`` members make ``n - 1`` candidates. Small bitmaps
+   rule out most of those that are unlike. The others become links if their full sets are similar enough.
 3. Two members may be alike although neither is like the centre. Where a bucket's members have not all ended
    up connected, they are bucketed again by their rarest shingles. Similar sets are certain to share one of
-   those (Xiao, Wang, Lin and Yu, 2008), while texts that only share boilerplate share none. These buckets get
-   stars around more and more centres, until no two members that could be alike are left unconnected.
+   those (Xiao, Wang, Lin and Yu, 2008), while texts that only share boilerplate share none. These documents are
+   packed into blocks, and two blocks are compared if one such bucket leaves a pair between them open.
 
-So no bucket is capped, and no pair that shares a bucket is lost.
+Full sets never travel with a pair. They are sent once to each tile of bounded size that needs them, and only links
+come out. No bucket is capped, and no pair that shares a bucket is lost.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.components import label_components
 from orderloom.llm.minhash import MinHash
-from orderloom.operators.joins import Link, join_to_stored
+from orderloom.llm.set_tiles import Tile, is_similar
+from orderloom.llm.tasks import flat_lists, indices_of_runs
+from orderloom.operators.joins import Link, drop_listed, join_in_place, join_to_one, join_to_stored
+from orderloom.operators.ordered import look_back, total_before
+from orderloom.operators.parallelism import shuffle_partitions
 from orderloom.session import Scratch, write_out
 
 MIN_PERCENT = 75
+# About the most shingles in a block. A tile holds one or two blocks.
+BLOCK_SHINGLES = 2**20
 
-# Each round of the third step takes about this many times as many centres per bucket as the one before.
-_CENTRE_GROWTH = 16
+# A set counts for this many more shingles than it has, which also bounds the number of sets in a block.
+_SHINGLES_PER_ROW = 256
+_LINKS = "doc_id long, centre long"
 
 
-def _is_similar(shared: Column, min_percent: int) -> Column:
-    """Whether sets of ``size`` and ``centre_size`` shingles are linked if they have this many in common."""
-    return 100 * shared.cast("long") >= min_percent * (F.col("size") + F.col("centre_size") - shared)
+def _bits_apart(bitmap: Column, other: Column) -> Column:
+    """The bits in which two bitmaps differ, once one that is twice as wide has been folded."""
+    width = F.least(F.size(bitmap), F.size(other))
+
+    def add_word(bits: Column, at: Column) -> Column:
+        folded_in = F.coalesce(F.get(bitmap, at + width), F.get(other, at + width), F.lit(0))
+        return bits + F.bit_count(F.get(bitmap, at).bitwiseXOR(F.get(other, at)).bitwiseXOR(folded_in))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add_word)
+
+
+def _solve_stars(rows: pa.Table, min_percent: int) -> pa.Table:
+    rows = rows.sort_by("component_id")
+    tile, ids = Tile(rows, min_percent), rows["component_id"].to_numpy()
+    centres, offsets = flat_lists(rows["centres"].combine_chunks())
+    centre_rows, bounds = indices_of_runs(np.searchsorted(ids, centres), np.searchsorted(ids, centres, "right"))
+    for row, (start, stop) in enumerate(pairwise(bounds[offsets].tolist())):
+        tile.link(row, centre_rows[start:stop])
+    return tile.links()
+
+
+def _solve_blocks(rows: pa.Table, min_percent: int) -> pa.Table:
+    tile, blocks = Tile(rows, min_percent), rows["block"].to_numpy()
+    fewer, more = sorted((np.flatnonzero(blocks == rows[side][0].as_py()) for side in ("low", "high")), key=len)
+    tile.link_blocks(fewer, None if rows["low"][0] == rows["high"][0] else more)
+    return tile.links()
 
 
 class _Search:
@@ -56,20 +91,14 @@ class _Search:
         spokes = self._spokes(distinct.select("doc_id", F.explode("buckets").alias("bucket")))
         candidates = self._write(spokes.select("doc_id", "centre").distinct())
         sets = self._full_sets(candidates)
-        labels = label_components(copies.union(self._confirm(candidates, sets)), self._scratch)
+        labels = label_components(copies.union(self._confirm(self._plausible(candidates, sets), sets)), self._scratch)
 
         unsettled = self._write(self._in_mixed_buckets(spokes, labels).select("doc_id", "component_id").distinct())
-        members = self._rare_shingle_buckets(join_to_stored(sets, unsettled, "doc_id"))
-        for round_number in count(1):
-            members = self._write(self._with_centres(members, _CENTRE_GROWTH**round_number))
-            if members.isEmpty():
-                return labels
-            links = self._write(self._confirm(self._write(self._promising_spokes(members)), sets))
-            if not links.isEmpty():
-                labels = label_components(labels.union(links), self._scratch)
-            if members.where("is_outsider AND NOT is_centre").isEmpty():
-                return labels
-            members = _labelled(members.where("NOT is_centre").select("doc_id", "size", "bucket", "rest"), labels)
+        members = self._with_outsiders(self._rare_shingle_buckets(join_in_place(sets, unsettled, "doc_id")))
+        if members.isEmpty():
+            return labels
+        links = self._write(self._settle(members, sets))
+        return labels if links.isEmpty() else label_components(labels.union(links), self._scratch)
 
     def _split_off_copies(self) -> tuple[DataFrame, DataFrame]:
         """The links between equal sets, and the sketch of one document for each different set."""
@@ -89,17 +118,50 @@ class _Search:
     def _full_sets(self, candidates: DataFrame) -> DataFrame:
         """Sets are larger than their texts, so they are made again for the documents that need them."""
         ids = self._write(candidates.selectExpr("explode(array(doc_id, centre)) AS doc_id").distinct())
-        texts = join_to_stored(self._texts, ids, "doc_id", "left_semi")
-        sets = texts.select("doc_id", self._minhash.shingles().alias("shingles"))
+        texts = join_in_place(self._texts, ids, "doc_id", "left_semi")
+        sets = texts.select("doc_id", self._minhash.full_set().alias("set")).select("doc_id", "set.*")
         return self._write(sets.withColumn("size", F.size("shingles").cast("long"))).where("size > 0")
 
-    def _confirm(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
-        members = Link(candidates, "doc_id", "centre").join_parents(candidates, sets)
-        centres = sets.toDF("centre", "centre_shingles", "centre_size")
+    def _plausible(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        """The candidates that neither their sizes nor their bitmaps rule out."""
+        outlines = sets.select("doc_id", "size", "bitmap")
+        members = Link(candidates, "doc_id", "centre").join_parents(candidates, outlines)
+        centres = outlines.toDF("centre", "centre_size", "centre_bitmap")
         pairs = Link(candidates, "centre", "doc_id").join_parents(members, centres)
-        shared = F.size(F.array_intersect("shingles", "centre_shingles"))
-        could_be_similar = _is_similar(F.least("size", "centre_size"), self._min_percent)
-        return pairs.where(could_be_similar & _is_similar(shared, self._min_percent)).select("doc_id", "centre")
+        can_fold = F.expr("size(bitmap) <= 2 * size(centre_bitmap) AND size(centre_bitmap) <= 2 * size(bitmap)")
+        bits = F.when(can_fold, _bits_apart(F.col("bitmap"), F.col("centre_bitmap")))
+        at_least = F.greatest(F.expr("abs(size - centre_size)"), bits)
+        return pairs.where(is_similar(F.expr("size + centre_size"), at_least, self._min_percent))
+
+    def _solve(self, routes: DataFrame, sets: DataFrame, solve: Callable[..., pa.Table], *tile: str) -> DataFrame:
+        """Send each set to the ``tiles`` of its route, and give the links that ``solve`` finds in them."""
+        routes, min_percent = self._write(routes), self._min_percent
+        sent = join_to_stored(sets.select("doc_id", "shingles"), routes, "doc_id").select("*", F.inline("tiles"))
+        # A tile's work does not follow from its bytes, so adaptive execution must not merge the tasks.
+        dealt = sent.drop("doc_id", "tiles").repartition(shuffle_partitions(sent), *tile)
+        return dealt.groupBy(*tile).applyInArrow(lambda rows: solve(rows, min_percent), _LINKS)
+
+    def _confirm(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links that connect what the similar ones of these pairs do.
+
+        All of a member's pairs go to one tile, which it shares with other members of the same first centre.
+        """
+        members = self._write(
+            candidates.groupBy("doc_id").agg(
+                F.sort_array(F.collect_set("centre")).alias("centres"),
+                F.min("centre").alias("star"),
+                (F.max("size") + F.sum(F.col("centre_size") + _SHINGLES_PER_ROW)).alias("load"),
+            )
+        )
+        tiles = math.ceil((members.agg(F.sum("load")).first()[0] or 1) / BLOCK_SHINGLES)
+        stars = members.groupBy("star").agg(F.ceil(8 * F.sum("load") / BLOCK_SHINGLES).alias("parts")).where("parts > 1")
+        part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+        placed = join_to_one(members, stars, "star", "left", row_id="doc_id")
+        placed = placed.withColumn("tile", F.pmod(F.xxhash64("star", part), F.lit(tiles)))
+        needed = placed.selectExpr("doc_id", "tile", "centres").union(placed.selectExpr("explode(centres)", "tile", "NULL"))
+        visits = needed.groupBy("doc_id", "tile").agg(F.max("centres").alias("centres"))
+        routes = visits.selectExpr("doc_id", "doc_id AS component_id", "array(struct(tile, centres)) AS tiles")
+        return self._solve(routes, sets, _solve_stars, "tile")
 
     def _mixed_buckets(self, members: DataFrame) -> DataFrame:
         """The buckets that span several components, with their number of ``members``."""
@@ -117,7 +179,7 @@ class _Search:
         ``rest`` is how many of its shingles are at least as common, and so the most that such a pair can share.
         A shingle that stays within one component cannot make a new link, and is left out.
         """
-        versions = sets.withColumn("version", F.xxhash64("shingles"))
+        versions = sets.drop("bitmap").withColumn("version", F.xxhash64("shingles"))
         shingles = versions.withColumn("bucket", F.explode("shingles")).drop("shingles")
         counted = join_to_stored(shingles, self._mixed_buckets(shingles), "bucket", row_id="doc_id")
         commonest_first = F.sort_array(F.collect_set(F.struct("members", "bucket")), asc=False)
@@ -126,30 +188,45 @@ class _Search:
         ranked = places.withColumn("rest", F.col("place").cast("long") + 1).drop("place")
         return ranked.where(100 * F.col("rest") >= self._min_percent * F.col("size"))
 
-    def _with_centres(self, members: DataFrame, centres: int) -> DataFrame:
-        """The members of buckets that span components, of which about ``centres`` per bucket get ``is_centre``.
+    def _with_outsiders(self, members: DataFrame) -> DataFrame:
+        """The members of buckets that span components. ``is_outsider`` marks those outside the bucket's largest.
 
-        Every unconnected pair has a member outside the bucket's largest component, so only those need to be centres.
+        Every unconnected pair has an outsider, so a huge group of copies is never compared with itself.
         """
         members = self._write(members)
         parts = members.groupBy("bucket", "component_id").count()
         buckets = parts.groupBy("bucket").agg(
             F.max(F.struct("count", "component_id")).component_id.alias("largest"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.sum("count").alias("crowd"),
+            F.count("*").alias("components"),
+        )
+        mixed = join_to_stored(members, self._write(buckets.where("components > 1")), "bucket", row_id="doc_id")
+        is_outsider = "component_id <> largest AS is_outsider"
+        return self._write(mixed.selectExpr("doc_id", "component_id", "size", "bucket", "crowd", is_outsider))
+
+    def _blocks(self, members: DataFrame) -> DataFrame:
+        """Each document's ``block``. Those whose most crowded bucket is the same lie together, outsiders apart."""
+        homes = members.groupBy("doc_id", "component_id").agg(
+            F.max(F.struct("crowd", "bucket", "is_outsider")).alias("home"),
+            (F.max("size") + _SHINGLES_PER_ROW).alias("load"),
         )
-        mixed = join_to_stored(members, self._write(buckets.where("outsiders > 0")), "bucket", row_id="doc_id")
-        is_drawn = (F.xxhash64("doc_id") / float(2**64) + 0.5) * F.col("outsiders") <= centres
-        marked = mixed.withColumn("is_outsider", F.col("component_id") != F.col("largest"))
-        return marked.withColumn("is_centre", F.col("is_outsider") & is_drawn).drop("largest", "outsiders")
-
-    def _promising_spokes(self, members: DataFrame) -> DataFrame:
-        centres = members.where("is_centre").selectExpr(
-            "bucket", "doc_id AS centre", "component_id AS centre_component", "size AS centre_size", "rest AS reach"
+        order = ["is_outsider", "bucket", "doc_id"]
+        placed = look_back(self._write(homes.select("*", "home.*").drop("home")), order=order, start=total_before("load"))
+        return self._write(placed.selectExpr("doc_id", "component_id", f"start DIV {BLOCK_SHINGLES} AS block"))
+
+    def _settle(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The links among the members of these buckets. Two documents meet in one tile at most: that of their blocks."""
+        blocks = self._blocks(members)
+        placed = join_to_stored(members.select("doc_id", "bucket", "is_outsider"), blocks, "doc_id")
+        reach = placed.groupBy("bucket").agg(
+            F.sort_array(F.collect_set("block")).alias("of_all"),
+            F.sort_array(F.collect_set(F.when(F.col("is_outsider"), F.col("block")))).alias("of_outsiders"),
         )
-        pairs = Link(members, "bucket", "doc_id").join_parents(members, centres)
-        is_open = F.expr("component_id <> centre_component AND NOT (is_centre AND doc_id < centre)")
-        promising = pairs.where(is_open & _is_similar(F.least("rest", "reach"), self._min_percent))
-        return promising.select("doc_id", "centre").distinct()
+        met = Link(members, "bucket", "doc_id").join_parents(placed, reach)
+        partners = F.array_distinct(F.flatten(F.collect_set(F.expr("if(is_outsider, of_all, of_outsiders)"))))
+        routes = met.groupBy("doc_id", "component_id", "block").agg(partners.alias("partners"))
+        tiles = "transform(partners, other -> struct(least(block, other) AS low, greatest(block, other) AS high))"
+        return self._solve(routes.withColumn("tiles", F.expr(tiles)).drop("partners"), sets, _solve_blocks, "low", "high")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -178,4 +255,4 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), min_perc
     with Scratch(docs.sparkSession) as scratch:
         dropped = write_out(_Search(docs, minhash, min_percent, scratch).labels().select("doc_id"))
     packed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return join_to_stored(packed, dropped, "doc_id", "left_anti").select("row.*")
+    return drop_listed(packed, dropped, "doc_id").select("row.*")

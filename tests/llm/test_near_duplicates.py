@@ -12,9 +12,11 @@ from orderloom.llm import near_duplicates
 from orderloom.llm.components import label_components
 from orderloom.llm.minhash import MinHash
 from orderloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from orderloom.llm.set_tiles import Tile
 from orderloom.operators import joins
 from orderloom.session import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose, table
+from tests.support.event_log import recording
 from tests.support.rows import values
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -86,7 +88,7 @@ def test_chains_borderline_pairs_boilerplate_and_a_crowd_of_copies(spark, rng):
 
 def test_members_unlike_every_centre_still_find_each_other_without_any_broadcast(scattered, rng, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(near_duplicates, "_CENTRE_GROWTH", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
     # With single words from a small stock, and single bins as bands, every bucket is crowded with unlike texts.
     stock = prose(rng, 14)
     sets = [frozenset(rng.sample(stock, rng.randint(6, 8))) for _ in range(70)]
@@ -101,6 +103,37 @@ def test_members_unlike_every_centre_still_find_each_other_without_any_broadcast
     assert values(found, "doc_id", "component_id") == list(enumerate(map(min, groups)))
 
 
+def form_letters(count):
+    """Letters of 194 words with 12 slots of 8 values, and their groups. Up to five differing slots make a link."""
+    slots = np.random.default_rng(count).integers(8, size=(count, 12))
+    words = ([f"v{n}-{row[n // 15 - 1]}" if n % 15 == 0 < n else f"w{n}" for n in range(194)] for row in slots)
+    groups = np.arange(count)
+    for row in slots:
+        linked = groups[(slots != row).sum(axis=1) <= 5]
+        groups[np.isin(groups, linked)] = linked.min()
+    return list(map(" ".join, words)), groups.tolist()
+
+
+def test_form_letters_are_settled_without_shuffling_a_set_per_pair(spark, tmp_path):
+    shuffled = []
+    for count in (2000, 8000):
+        texts, groups = form_letters(count)
+        with recording(spark, tmp_path / str(count)) as log:
+            found = group_near_duplicates(documents(spark, enumerate(texts)))
+        assert values(found, "doc_id", "component_id") == list(enumerate(groups))
+        shuffled.append((log.rows_shuffled, log.bytes_shuffled))
+    assert all(more < 6 * fewer for fewer, more in zip(*shuffled))
+
+
+def test_bitmaps_keep_nearly_all_unlike_pairs_from_their_full_sets():
+    texts, groups = form_letters(2000)
+    sets = [each.view(np.int64) for each in MinHash().shingle_sets(pa.array(texts))]
+    tile = Tile(pa.table({"component_id": range(2000), "shingles": sets}), 75)
+    tile.link_blocks(np.arange(2000), None)
+    assert [*zip(*tile.links().to_pydict().values())] == [pair for pair in enumerate(groups) if pair[0] != pair[1]]
+    assert tile.compared < 2000
+
+
 def test_odd_rows(spark, rng):
     long_text, other = prose(rng, 60_000), " ".join(prose(rng, 9))
     rows = list(enumerate([*ODD_TEXTS, None, "", " ", "A", " ".join(long_text), " ".join(edited(rng, long_text, 50))]))
