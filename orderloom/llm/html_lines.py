@@ -1,10 +1,13 @@
-"""Stripping a page's markup down to lines: one per block of text, and blank ones where the layout changes.
+"""Stripping a page's markup down to lines: one per block of text, and the blank ones that the markup leaves behind.
 
-The scan takes time linear in the page, and accepts anything: tags may be unclosed, stray or cut short.
+How a source happens to be wrapped must not matter, so the page is laid out afresh. Every edge of a layout element
+leaves a few blank lines, and so does each ``<br>`` that ends no text. The scan takes time linear in the page, and
+accepts anything: tags may be unclosed, stray or cut short.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -15,28 +18,41 @@ from typing import NamedTuple
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("script style title textarea noscript noframes iframe".split())
+_NOT_TEXT = frozenset("audio button canvas label object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_LAYOUT = frozenset("article aside body center div footer form header main nav section td".split())
-_BLOCKS = _HEADINGS | _LAYOUT
-_BLOCKS |= frozenset(
-    """address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr html legend li menu
-    ol p pre summary table tbody tfoot th thead tr ul""".split()
-)
-_NEVER_CONTENT = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
-)
+_PARAGRAPHS = _HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary td th".split())
+_REGIONS = frozenset("article main td".split())
+_BOXES = frozenset("center div footer form header section".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_BLOCKS = _PARAGRAPHS | _REGIONS | _BOXES | _FURNITURE
+_BLOCKS |= frozenset("body br details dl fieldset figure hgroup hr html legend ol table tbody tfoot thead tr ul".split())
 # The open elements that a start tag ends, if they are the innermost block.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
-# Words by which class names, ids and roles mark what surrounds an article.
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary
-    consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+
+_FURNITURE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog menu navigation search".split())
+# Words of class names and ids: those that name what surrounds an article; those that may as well name what
+# one of its sections is about; and those that say nothing by themselves.
+_FURNITURE_WORDS = frozenset(
+    """ad ads adsbygoogle advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments
+    disqus footer masthead nav navbar pagination replies sidebar toolbar topbar""".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising alert banner consent cookie cookies copyright dialog gdpr menu modal navigation newsletter notice
+    popup promo related reply share sharing signup social sponsor sponsored subscribe widget""".split()
+)
+_FILLER_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content global icons inner item left links list main
+    page panel post posts primary reader right section site slot stories text thread top unit user wrap wrapper""".split()
 )
 
+_BLANKS_PER_BOX_EDGE = 3
+_BLANKS_PER_REGION_EDGE = 8
+# What a character counts for in a box that holds nothing but its one bare line, or whose name casts doubt on it.
+_DOUBTFUL = 1 / 3
+# A name that only casts doubt never rules out as much text as this.
+_RUNNING_TEXT_CHARS = 160
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))", re.DOTALL
@@ -44,67 +60,77 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
-_DESCRIPTION = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with)[-_]\S*")
+_WORD_CHARACTER = re.compile(r"\w")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-@dataclass(eq=False, slots=True)
-class Element:
-    """An element, with what it inherits from those around it and sums over those inside it.
+class Line(NamedTuple):
+    """A block's text, or none, and the ``length`` that it counts for.
 
-    ``kind`` is its tag and class. ``box`` is the nearest element, itself included, that is a part of the layout.
+    It ``is_doubtful``, and counts for little or nothing, if it is mere links or the markup suggests that it is furniture.
+    It ``is_prose`` if the markup makes it a paragraph or the like, or a part of an article. ``heading`` is that tag.
     """
 
+    text: str = ""
+    length: int = 0
+    is_prose: bool = False
+    is_doubtful: bool = False
+    heading: str | None = None
+
+
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An element, with what it inherits from those around it and sums over those inside it."""
+
     tag: str
-    parent: Element | None = field(default=None, repr=False)
-    kind: tuple[str, str] = ("", "")
-    box: Element | None = field(default=None, repr=False)
-    is_furniture: bool = False
-    is_suspect: bool = False
+    parent: _Element | None = field(default=None, repr=False)
+    classes: str = ""
+    block: str = ""
+    trust: float = 1
+    is_hidden: bool = False
     in_main: bool = False
     in_article: bool = False
-    in_comments: bool = False
     in_link: bool = False
     heading: str | None = None
     holds_title: bool = False
     chars: int = 0
     blocks: int = 0
+    edge: int = 0
+    is_prose: bool = False
+    is_label: bool = False
 
 
-class Line(NamedTuple):
-    """A block's text, how much of it is links, its heading tag if any, and its box. A blank line has no box."""
+def _trust_in(name: str) -> float:
+    """0 if the whole name says furniture, as ``cookie-notice`` does, and 1 if it does not, as with ``social-history``."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_WORDS
+    if not words or not words <= _FURNITURE_WORDS | _AMBIGUOUS_WORDS:
+        return 1
+    return _DOUBTFUL if name.lower() in _AMBIGUOUS_WORDS else 0
 
-    text: str = ""
-    link_chars: int = 0
-    links: int = 0
-    heading: str | None = None
-    box: Element | None = None
 
-
-def _open_element(tag: str, attributes: str, parent: Element) -> Element:
+def _open_element(tag: str, attributes: str, parent: _Element) -> _Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    # A heading's id is usually made from its own words.
-    names = [values.get("class", ""), values.get("role", ""), "" if tag in _HEADINGS else values.get("id", "")]
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(names)))}
-    is_hidden = (
-        "hidden" in values or values.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(values.get("style", "")))
-    )
-    in_content = parent.in_article or parent.in_main
-    is_site_header = "header" in words and not in_content and words.isdisjoint({"article", "entry", "post", "story"})
+    # Names are heeded only on blocks, and not on headings, whose ids are made from their own words.
+    is_named = values and tag in _BLOCKS and tag not in _HEADINGS
+    names = [*values.get("class", "").split(), values.get("id", "")] if is_named else []
+    is_header = tag == "header" or any(re.fullmatch(r"(?i)(site|page)?[-_]?header", name) for name in names)
     # An article inside another is a comment on it.
-    is_comment = tag == "article" and parent.in_article
-    return Element(
+    is_furniture = tag in _FURNITURE or tag == "form" or (tag == "article" and parent.in_article)
+    is_furniture |= values.get("role") in _FURNITURE_ROLES
+    is_furniture |= is_header and not (parent.in_article or parent.in_main)
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or tag in _NOT_TEXT
+    return _Element(
         tag,
         parent,
-        kind=(tag, values.get("class", "")),
-        is_furniture=is_hidden or tag in _NEVER_CONTENT or (tag == "header" and not in_content),
-        is_suspect=tag == "form" or is_site_header or is_comment or not words.isdisjoint(_FURNITURE_WORDS),
+        classes=values.get("class", ""),
+        block=tag if tag in _BLOCKS else parent.block,
+        trust=0 if is_furniture else min(map(_trust_in, names), default=1),
+        is_hidden=parent.is_hidden or is_hidden or bool(_HIDING_STYLE.search(values.get("style", ""))),
         in_main=parent.in_main or tag == "main" or values.get("role") == "main",
         in_article=parent.in_article or tag == "article",
-        in_comments=parent.in_comments or not words.isdisjoint(_COMMENT_WORDS),
         in_link=parent.in_link or (tag == "a" and "href" in values),
         heading=tag if tag in _HEADINGS else parent.heading,
+        holds_title=tag in ("h1", "main"),
     )
 
 
@@ -124,17 +150,17 @@ class _Page:
     """A page's elements, and its events in order: text in an element, or None at the edge of a block."""
 
     def __init__(self, html: str):
-        self.elements = [Element("", None)]
-        self.events: list[tuple[Element, str | None]] = []
+        self.elements = [_Element("", None)]
+        self.events: list[tuple[_Element, str | None]] = []
         self._open, self._open_blocks = list(self.elements), list(self.elements)
         self._open_tags: Counter[str] = Counter()
         for text, is_end, tag, attributes in _tokens(html):
-            if text:
+            if text and not self._open[-1].is_hidden:
                 self.events.append((self._open[-1], text))
                 self._open[-1].chars += len(text.strip())
             if tag in _VOID or tag in ("", "html", "head", "body") or (is_end and not self._open_tags[tag]):
                 if tag in _BLOCKS:
-                    self.events.append((self.elements[0], None))
+                    self.events.append((_Element(tag, in_article=self._open[-1].in_article), None))
                     self._open[-1].blocks += 1
             elif is_end:
                 self._close(tag)
@@ -167,65 +193,88 @@ class _Page:
                 return
 
 
-def _mark_furniture(elements: list[Element]) -> None:
-    """Condemn the suspects, except those that wrap the page's title and most of its text, and all inside them."""
-    first_article = next((each for each in elements if each.tag == "article" and not each.in_comments), None)
+def _sum_up(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
-        element.holds_title |= element.tag in ("main", "h1") or element is first_article
         element.parent.chars += element.chars
         element.parent.holds_title |= element.holds_title
         element.parent.blocks += max(element.blocks, element.tag in _BLOCKS and element.chars > 0)
-    for element in elements[1:]:
-        is_wrapper = element.holds_title and 2 * element.chars > elements[0].chars
-        element.is_furniture |= element.parent.is_furniture or (element.is_suspect and not is_wrapper)
 
 
-def _mark_boxes(elements: list[Element]) -> None:
-    """Layout elements are boxes, except inside an article and where a run of like ones serves as paragraphs."""
+def _own_trust(element: _Element, root: _Element) -> float:
+    """Whatever wraps the page's title and most of its text is no furniture, however it is named. Nor is such a form."""
+    if (element.holds_title or element.tag == "form") and 2 * element.chars > root.chars:
+        return 1
+    if element.trust != _DOUBTFUL:
+        return element.trust
+    return 1 if element.tag == "section" else _DOUBTFUL * (element.chars >= _RUNNING_TEXT_CHARS)
+
+
+def _usual_edge(element: _Element) -> int:
+    """Inside what a page declares to be its content, layout elements set text less far apart."""
+    if element.parent.in_article:
+        return 0
+    if element.in_article or element.in_main != element.parent.in_main or (element.tag == "td" and element.blocks > 1):
+        return _BLANKS_PER_REGION_EDGE
+    return 0 if element.tag not in _BOXES else 1 if element.in_main else _BLANKS_PER_BOX_EDGE
+
+
+def _lay_out(elements: list[_Element]) -> None:
+    """Settle how far each element's text is trusted, whether it is prose, and how many blank lines its edges leave."""
     root, *others = elements
     counts, chars = Counter(), Counter()
     for element in others:
-        if element.tag in _LAYOUT and element.blocks <= 1:
-            counts[element.parent, element.kind] += 1
-            chars[element.parent, element.kind] += element.chars
-    root.box = root
+        if element.tag in _BOXES and not element.blocks:
+            counts[element.parent, element.classes] += 1
+            chars[element.parent, element.classes] += element.chars
+    divided = {element.parent for element in others if element.tag in _BOXES | _REGIONS and element.blocks}
     for element in others:
-        parent, like = element.parent, (element.parent, element.kind)
-        is_paragraph = element.blocks <= 1 and counts[like] > 1 and 2 * chars[like] > parent.chars
-        opens_content = (element.in_article, element.in_main) != (parent.in_article, parent.in_main)
-        is_box = not parent.in_article and (opens_content or (element.tag in _LAYOUT and not is_paragraph))
-        element.box = element if is_box else parent.box
+        parent, tag, like = element.parent, element.tag, (element.parent, element.classes)
+        own_trust = _own_trust(element, root)
+        element.trust = min(parent.trust, own_trust)
+        # Like boxes of one line each, which make up most of their parent, serve as its paragraphs.
+        is_paragraph = tag in _BOXES and counts[like] > 1 and 2 * chars[like] > parent.chars and parent not in divided
+        if element.chars:
+            element.edge = _BLANKS_PER_BOX_EDGE if own_trust < 1 else 0 if is_paragraph else _usual_edge(element)
+        element.is_label = element.edge > 1 and not element.blocks if tag in _BLOCKS else parent.is_label
+        element.is_prose = element.in_article or is_paragraph or (not element.edge and parent.is_prose)
+        element.is_prose |= tag in _PARAGRAPHS and element.edge < _BLANKS_PER_REGION_EDGE
+
+
+def _lines(parts: list[tuple[_Element, str]]) -> list[Line]:
+    """The line of one block's text, if it has any. A row of links is set apart like a box."""
+    if not (text := " ".join("".join(part for _, part in parts).split())):
+        return []
+    element, links = max(parts, key=lambda part: len(part[1].strip()))[0], [part for at, part in parts if at.in_link]
+    is_links = links and sum(map(str.isalnum, "".join(links))) >= 0.8 * sum(map(str.isalnum, text))
+    is_menu = is_links and len(links) > 2
+    trust = 0 if is_menu or (is_links and not element.heading and element.block != "p") else element.trust
+    weight = min(trust, _DOUBTFUL if element.is_label and not element.is_prose else 1)
+    length = math.ceil(weight * (len(text) if _WORD_CHARACTER.search(text) else 1))
+    margin = _blanks(element, _BLANKS_PER_BOX_EDGE if is_menu else 0)
+    is_prose = element.in_article or (element.is_prose and trust == 1)
+    return [*margin, Line(text, length, is_prose, trust < 1, element.heading), *margin]
+
+
+def _blanks(inside: _Element, count: int) -> list[Line]:
+    return [Line(is_prose=inside.in_article)] * count if count else []
 
 
-def _line(parts: list[tuple[Element, str]]) -> Line:
-    links = [text.strip() for element, text in parts if element.in_link]
-    element = max(parts, key=lambda part: len(part[1].strip()))[0]
-    text = " ".join("".join(text for _, text in parts).split())
-    return Line(text, sum(map(len, links)), len(links), element.heading, element.box)
-
+def _shorten_numbers(text: str) -> str:
+    """``unescape`` refuses a reference of thousands of digits. Eight already lie beyond every character."""
+    return re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text
 
-def strip_markup(html: str, blank_lines: int) -> list[Line]:
-    """The page's lines in order, without scripts, styles and whatever its markup declares to be furniture.
 
-    Each edge of a box leaves ``blank_lines``, however the source happens to be wrapped.
-    """
+def strip_markup(html: str) -> list[Line]:
+    """All that a reader would see of the page, menus and adverts too, as lines in order."""
     page = _Page(html)
-    _mark_furniture(page.elements)
-    _mark_boxes(page.elements)
+    _sum_up(page.elements)
+    _lay_out(page.elements)
     lines, parts = [], []
     for element, text in page.events:
         if text is not None:
-            if not element.is_furniture:
-                parts.append((element, unescape(_shorten_numbers(text))))
+            parts.append((element, unescape(_shorten_numbers(text))))
             continue
-        if parts and (line := _line(parts)).text:
-            lines.append(line)
+        lines += _lines(parts) or _blanks(element, element.tag == "br")
+        lines += _blanks(element.parent, element.edge)
         parts = []
-        if element.parent and element.box is element and not element.is_furniture and lines and lines[-1].text:
-            lines += [Line()] * blank_lines
     return lines
-
-
-def _shorten_numbers(text: str) -> str:
-    """``unescape`` refuses a reference of thousands of digits. Eight already lie beyond every character."""
-    return re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text

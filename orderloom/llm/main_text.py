@@ -1,110 +1,138 @@
 """The main text of web pages, by the distribution of text over blocks of lines (Chen, 2010).
 
-With the markup stripped, an article is a long run of full lines, and what surrounds it is short lines, links
-and blanks. Text lengths are summed over a sliding window of lines. The sum surges where a body of text
-begins and dives to nothing where it ends, and the text between those two points is kept.
+With the markup stripped, an article is a long run of full lines, and what surrounds it is short lines, links and
+blanks. Text lengths are summed over a window that slides along the lines:
+
+* where the sum falls to the lower threshold there is a *dive*, and where it reaches the upper one a *surge*;
+* the lines between two dives are a *stretch*, which counts only if it surges;
+* stretches that no long blank separates form a *body*, and the heaviest body is the article.
+
+The text is kept from the rise to the article's first surge until the dive after its last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, groupby, pairwise
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderloom.llm.html_lines import Element, Line, strip_markup
+from orderloom.llm.html_lines import Line, strip_markup
 from orderloom.llm.tasks import map_texts
 
-WINDOW_LINES = 3
-SURGE_CHARS = 80
+# A title counts for at least so many characters, so that even the shortest article surges.
+TITLE_CHARS = 80
+# Comments can outweigh an article, so a body with a title counts this many times.
+TITLE_WEIGHT = 5
 
-# Comments can outweigh an article, so the stretch under the page's title counts this many times.
-_TITLE_WEIGHT = 5
 
+def _runs(marks: Iterable[object]) -> Iterator[range]:
+    """Where equal marks that are not false stand in a row."""
+    stop = 0
+    for mark, run in groupby(marks):
+        start, stop = stop, stop + len(list(run))
+        if mark:
+            yield range(start, stop)
 
-def _is_links(line: Line) -> bool:
-    return not line.heading and 0 < 0.8 * sum(map(str.isalnum, line.text if line.links else "")) <= line.link_chars
 
+def _is_title(line: Line) -> bool:
+    return line.heading == "h1" and line.length > 0
 
-def _without_menus(lines: Sequence[Line]) -> list[Line]:
-    """A menu is several links in a row, in one line or in neighbouring ones. A single link is ordinary text."""
-    links = [False, *map(_is_links, lines), False]
-    is_menu = (links[at + 1] and (line.links > 2 or links[at] or links[at + 2]) for at, line in enumerate(lines))
-    return [line for line, dropped in zip(lines, is_menu) if not dropped]
 
+def _length(line: Line) -> int:
+    return max(line.length, TITLE_CHARS) if _is_title(line) else line.length
 
-def _lengths(lines: Sequence[Line]) -> list[int]:
-    """What each line adds to the sum. If a page says where its content is, text elsewhere adds nothing."""
-    lengths = [max(len(line.text) - line.link_chars, bool(line.text)) for line in lines]
-    if any(in_main := [length and length * line.box.in_main for length, line in zip(lengths, lines)]):
-        lengths = in_main
-    in_articles = [length and length * line.box.in_article for length, line in zip(lengths, lines)]
-    titles = [line for length, line in zip(lengths, lines) if length and line.heading == "h1"]
-    # Teasers are articles too. They give themselves away by lacking both the title and most of the text.
-    are_teasers = titles and not any(title.box.in_article for title in titles) and 2 * sum(in_articles) < sum(lengths)
-    return in_articles if any(in_articles) and not are_teasers else lengths
 
+def _chars(lines: Sequence[Line], stretches: Sequence[range]) -> int:
+    return sum(_length(lines[at]) for stretch in stretches for at in stretch)
 
-def _stretches(sums: Sequence[int], lengths: Sequence[int]) -> Iterator[range]:
-    """The lines from each rise of the window sum to its next dive."""
-    start = None
-    for at, total in enumerate(sums):
-        if start is None and total and lengths[at]:
-            start = at
-        elif start is not None and not total:
-            yield range(start, at)
-            start = None
 
+def _titled(lines: Sequence[Line], stretches: Sequence[range]) -> int | None:
+    """Which of the stretches is the first to hold a title."""
+    return next((n for n, stretch in enumerate(stretches) if any(_is_title(lines[at]) for at in stretch)), None)
 
-def _continues(box: Element, core: Element, title: Element | None) -> bool:
-    """Whether text in ``box`` carries on that in ``core``, as after a picture or in a further section."""
-    around, around_core = (element.parent and element.parent.box for element in (box, core))
-    is_under_title = title is not None and around_core is title
-    if around is around_core and box.kind == core.kind and not box.in_article:
-        return box is core or is_under_title or box.tag == "section" or bool(box.kind[1])
-    return box is core or (around is core and box.tag == "section") or (is_under_title and box is title)
 
+def _interrupts(run: range, lines: Sequence[Line], is_dense: Sequence[bool]) -> bool:
+    """Whether doubtful text never lifts the sum out of a dive, or lines that count for nothing make it dive."""
+    if lines[run.start].length:
+        return not any(is_dense[run.start : run.stop])
+    is_amid_text = len(run) <= 2 and any(line.length for line in lines[max(run.start - 1, 0) : run.stop + 1])
+    return not is_amid_text and not all(is_dense[run.start : run.stop])
 
-def main_text(html: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
-    """One page's article, a line per block.
 
-    Of the stretches in which the sum surges to ``surge_chars``, or to the page's highest, the heaviest is the core.
-    The text runs from the rise of the first stretch that belongs with it to the dive of the last.
+@dataclass(frozen=True)
+class LineBlocks:
+    """The lines in a window, the sums that make a surge and a dive, and the most blank lines in a row inside a body.
+
+    On a page that never surges, both thresholds are lowered in proportion until it does.
     """
-    lines = _without_menus(strip_markup(html, blank_lines=window_lines))
-    lengths = _lengths(lines)
-    sums = [sum(lengths[at : at + window_lines]) for at in range(len(lengths) + 1)]
-    if not (stretches := list(_stretches(sums, lengths))):
-        return ""
-    threshold = min(surge_chars, max(sums))
-    surging = [n for n, stretch in enumerate(stretches) if any(sums[at] >= threshold for at in stretch)]
-    has_title = [any(lines[at].heading == "h1" for at in stretch) for stretch in stretches]
-    prose = [sum(lengths[at] for at in stretch if not lines[at].heading) for stretch in stretches]
-
-    def follows_title(n: int) -> bool:
-        return n > 0 and has_title[n - 1] and prose[n - 1] < surge_chars and not lines[stretches[n].start].heading
-
-    core = max(surging, key=lambda n: prose[n] * (_TITLE_WEIGHT if has_title[n] else 2 if follows_title(n) else 1))
-    boxes = [lines[stretch.start].box for stretch in stretches]
-    title = next((boxes[n] for n in reversed(range(core + 1)) if has_title[n]), None)
-    parts = [n for n, box in enumerate(boxes) if _continues(box, boxes[core], title)]
-    body = range(stretches[parts[0] - follows_title(parts[0])].start, stretches[parts[-1]].stop)
-    kept = [lines[at] for at in body if lengths[at] and (lines[at].box is boxes[core] or not _is_links(lines[at]))]
-    # A subheading at the very end introduced something that has been left out.
-    while len(kept) > 1 and kept[-1].heading not in (None, "h1"):
-        kept.pop()
-    return "\n".join(line.text for line in kept)
-
-
-def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
+
+    window_lines: int = 5
+    surge_chars: int = 80
+    dive_chars: int = 32
+    gap_lines: int = 7
+
+    def sums(self, lines: Sequence[Line]) -> list[int]:
+        """For each line, the length of the text in the window around it."""
+        before, after = self.window_lines // 2, (self.window_lines - 1) // 2
+        totals = list(accumulate([*[0] * before, *map(_length, lines), *[0] * after], initial=0))
+        return [stop - start for start, stop in zip(totals, totals[self.window_lines :])]
+
+    def _bodies(self, lines: Sequence[Line], stretches: Sequence[range]) -> list[list[range]]:
+        bodies = [[stretches[0]]]
+        for before, stretch in pairwise(stretches):
+            blanks = _runs(not line.text for line in lines[before.start : stretch.stop])
+            if any(len(run) > self.gap_lines for run in blanks):
+                bodies.append([])
+            bodies[-1].append(stretch)
+        return bodies
+
+    def select(self, lines: Sequence[Line]) -> list[int]:
+        """The numbers of the article's lines."""
+        sums = self.sums(lines)
+        surge = max(min(self.surge_chars, max(sums, default=0)), 1)
+        is_dense = [total * max(self.surge_chars, 1) > self.dive_chars * surge for total in sums]
+        doubtful = _runs(line.is_doubtful and 1 + bool(line.length) for line in lines)
+        left_out = {at for run in doubtful if _interrupts(run, lines, is_dense) for at in run}
+        # Paragraphs may be very short, so a dive among them, and among the links that stay, is put off until they end.
+        goes_on = (line.is_prose or (line.is_doubtful and at not in left_out) for at, line in enumerate(lines))
+        stretches = _runs(map(or_, is_dense, goes_on))
+        if not (surging := [run for run in stretches if max(sums[run.start : run.stop]) >= surge]):
+            return []
+
+        def weight(body: Sequence[range]) -> int:
+            return _chars(lines, body) * (1 if _titled(lines, body) is None else TITLE_WEIGHT)
+
+        body = max(self._bodies(lines, surging), key=weight)
+        # An article begins with its title, so a lesser text ahead of that is a notice.
+        if (first := _titled(lines, body)) and _chars(lines, body[:first]) < _chars(lines, body[first:]):
+            body = body[first:]
+        kept = [at for at in range(body[0].start, body[-1].stop) if lines[at].text and at not in left_out]
+        # A last subheading goes with what it introduces, if that has been left out.
+        if kept and lines[kept[-1]].heading not in (None, "h1"):
+            if not left_out.isdisjoint(range(kept[-1], kept[-1] + self.window_lines)):
+                kept.pop()
+        return kept
+
+
+def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
+    """One page's article, a line per block."""
+    lines = strip_markup(html)
+    return "\n".join(lines[at].text for at in blocks.select(lines))
+
+
+def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
     """Add or replace ``text``: the article in each whole ``html``, without menus, adverts, comments and the like.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
     line breaks. A page that is null, empty or all furniture gives the empty text. Of equally heavy bodies of text
-    the first is taken. Every row and column is kept, and nothing is shuffled.
+    the first is taken. Every row and column is kept, so no rows give no rows, and nothing is shuffled.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
-        return pa.array([main_text(html, window_lines, surge_chars) for html in htmls.to_pylist()], pa.string())
+        return pa.array([main_text(html, blocks) for html in htmls.to_pylist()], pa.string())
 
     return pages.withColumn("text", map_texts(extract, "string", "html"))

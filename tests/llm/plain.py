@@ -4,8 +4,10 @@ import hashlib
 import math
 import re
 import string
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from functools import cache
+from html import unescape
 
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -103,3 +105,22 @@ def plain_alignment_report(rows):
         rating = sum(counts[link] == highest[link[1]] for link in links), sum(counts[link] for link in links)
         report.append((doc_id, *sizes, len(groups), len(links), *rating, written and sha256(written)))
     return report
+
+
+def walk_the_ring(ring, positions, shards):
+    """Each key's shard and slot, if row after row tries its own point, then the next, and so on."""
+    capacities = [len(positions) // shards + (shard < len(positions) % shards) for shard in range(shards)]
+    loads, placed, hops = Counter(), {}, 0
+    while len(placed) < len(positions):
+        for position, key in sorted(positions):
+            _, shard = ring[(bisect_right(ring, position, key=lambda point: point[0]) + hops) % len(ring)]
+            if key not in placed and loads[shard] < capacities[shard]:
+                placed[key] = shard, loads[shard], hops
+                loads[shard] += 1
+        hops += 1
+    return placed
+
+
+def all_text(html):
+    blocks = re.split(r"</?(?:p|h1|h2|br|li|td|div)\b[^>]*>", html)
+    return "\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))

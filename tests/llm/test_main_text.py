@@ -1,10 +1,14 @@
 """The main text of made-up pages in several styles of markup."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm.main_text import extract_main_text, main_text
+from orderloom.llm.main_text import LineBlocks, extract_main_text, main_text
+from tests.llm.plain import all_text
 from tests.llm.support import table
 from tests.support.rows import values
 
@@ -52,6 +56,63 @@ def test_the_article_is_found(html):
     assert main_text(html) == TEXT
 
 
+TWO = f"<p>{FIRST}</p><p>{SECOND}</p>"
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "article",
+    [
+        f'{STORY}<section id="social-history">{TWO}</section><section id="related-work"><h2>Work</h2>{TWO}</section>',
+        f'{STORY}<section id="cookies"><h2>Cookies</h2>{TWO}</section>',
+        f'{STORY}<p>It closed at <span class="share-price">42</span> today</p>',
+        f"<div class=lead><h1>Title</h1>{TWO}</div><div class=body>{TWO}</div><div class=conclusion><p>{FIRST}</div>",
+        f"<div>{STORY}</div><div>{TWO}</div>",
+        f'{STORY}<p><a href="/1">The first source</a></p><p><a href="/2">The second source</a></p>',
+        f"{STORY}<h2>To be continued</h2>",
+        f'{STORY}<ul><li>Salt<li><a href="/p">Pepper</a><li>Oil</ul><table><tr><td>1<td>2</table>{TWO}',
+    ],
+    ids=["named sections", "ambiguous name", "named span", "three parts", "two parts", "links", "heading", "lists"],
+)
+def test_nothing_of_an_article_is_lost(article, wrapper):
+    html = f"<nav><ul>{LINKS}</ul></nav><{wrapper}>{article}</{wrapper}><footer>{ASIDE}</footer>"
+    assert main_text(html) == all_text(article)
+
+
+def plain_line_blocks(lines):
+    """The heaviest run of lines whose windows hold over 32 characters, for a page with one that surges."""
+    runs = [[]]
+    for at, line in enumerate(lines):
+        if len("".join(lines[max(at - 2, 0) : at + 3])) > 32:
+            runs[-1].append(line)
+        else:
+            runs.append([])
+    return "\n".join(filter(None, max(runs, key=lambda run: len("".join(run)))))
+
+
+def test_on_flat_pages_the_density_of_text_alone_decides(rng):
+    def lines(count, shortest, longest):
+        return ["x" * rng.randint(shortest, longest) for _ in range(rng.randint(count, 3 * count))]
+
+    for _ in range(200):
+        page = [*lines(6, 0, 6), *lines(5, 20, 200), *lines(6, 0, 6)]
+        assert main_text("<br>".join(page)) == plain_line_blocks(page)
+
+
+def test_short_lines_surge_only_as_a_window_of_several():
+    verses = [f"A verse of the poem, number {n}" for n in range(8)]
+    page = "<br>".join(["Home", "Login", "", "", FIRST, *verses, "", "", "Copyright 2020"])
+    assert main_text(page) == "\n".join([FIRST, *verses])
+    assert main_text(page, LineBlocks(window_lines=1)) == FIRST
+    assert main_text(page, LineBlocks(window_lines=50)) == all_text(page)
+
+
+def test_sample_pages_give_their_articles_with_or_without_telling_markup(data_root):
+    for html in pq.read_table(data_root / "sf0.1" / "pages.parquet")["html"].to_pylist():
+        anonymous = re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", html)
+        assert main_text(html) == main_text(anonymous) == all_text(re.search("(?s)<article>(.*)</article>", html)[1])
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
