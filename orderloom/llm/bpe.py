@@ -100,7 +100,7 @@ def _each_list(lists: pa.Array) -> list[np.ndarray]:
 class BytePairEncoding:
     """The vocabulary of a ``.tiktoken`` rank file, applied to DataFrames. It has no special tokens.
 
-    Each method keeps all rows and columns, and replaces a column that has the name of its result.
+    Each method keeps all rows and columns, and replaces a column that has the name of its result. No rows give no rows.
     A worker keeps about ``max_transitions`` of the transducer: fewer save memory, cost time and change no result.
     """
 

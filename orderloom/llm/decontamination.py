@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import fits_broadcast, join_to_one, join_to_stored
+from orderloom.operators.joins import drop_listed, fits_broadcast, join_in_place, join_to_one, join_to_stored
 from orderloom.session import Scratch, write_out
 
 WINDOW_WORDS = 10
@@ -102,6 +102,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     ``n_hit``, the number of words inside any occurrence; their ``spans``, as ``first`` and ``last`` word counted
     from 0; and the ``items`` concerned, sorted as strings. A null ``item_id`` is the empty string, and items that
     share an id count once. With a benchmark too large to broadcast, the hits are verified by a salted join.
+    If either table is empty, nothing is found.
     """
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.write(_benchmark_windows(benchmark, window_words))
@@ -132,13 +133,13 @@ def report_contamination(docs: DataFrame, found: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows without a hit, repeats included, with all their columns whatever those are called."""
     packed = docs.select(*_identity(), F.struct("*").alias("row"))
-    return join_to_stored(packed, found.select(*_DOCUMENT), _DOCUMENT, "left_anti").select("row.*")
+    return drop_listed(packed, found, _DOCUMENT).select("row.*")
 
 
 def cut_contaminated_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """All rows, with each hit word and the separators after it cut out of ``text``. Nothing else changes."""
     packed = docs.select(*_identity(), F.struct("*").alias("row"))
-    joined = join_to_stored(packed, found.select(*_DOCUMENT, "spans"), _DOCUMENT, "left")
+    joined = join_in_place(packed, found.select(*_DOCUMENT, "spans"), _DOCUMENT, "left")
     pieces = F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{_ANY_SEPARATOR}]*"), 0)
     gaps = F.expr(
         """zip_with(

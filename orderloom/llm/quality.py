@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.tasks import flat_lists, map_texts, offsets_of, rows_as_lists
 from orderloom.llm.text_features import FEATURE_COUNT, describe_texts
-from orderloom.operators.joins import join_to_one
+from orderloom.operators.joins import drop_listed, join_to_one
 from orderloom.operators.parallelism import spread
 from orderloom.session import write_out
 
@@ -165,13 +165,28 @@ def cut_at_quantile(model: QualityModel, ranked: DataFrame, reject_share: float)
     return replace(model, threshold=_cut_before(levels, int(np.abs(rejected - reject_share * rejected[-1]).argmin())))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS) -> tuple[QualityModel, DataFrame]:
-    """Fit a model to 0/1 ``quality`` labels and cut it at the estimated share of bad documents in ``docs``.
+def _identity() -> list[Column]:
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
-    Also returns ``doc_id``, ``strength`` and ``score`` of every row of ``docs``, repeats and null ids included.
-    Other columns of either table are ignored. Without labels of both kinds, all texts tie and none is rejected.
+
+def train_on_labels(
+    docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS, reject_share: float | None = None
+) -> tuple[QualityModel, DataFrame]:
+    """Fit a model to 0/1 ``quality`` labels, and cut it at ``reject_share`` of ``docs``, or else at the estimated one.
+
+    Also returns ``doc_id``, ``text_hash``, ``strength`` and ``score`` of every row of ``docs``, repeats and null ids
+    included, so no rows give no scores. Other columns of either table are ignored. Without labels of both kinds, all
+    texts tie and the estimated share is 0.
     """
     model = fit_ranking(docs, preference_pairs(labels, max_pairs), max_pairs)
-    ranked = write_out(docs.select("doc_id", model.strength().alias("strength")))
-    model = cut_at_quantile(model, ranked, estimate_reject_share(ranked, labels) if any(model.weights) else 0.0)
+    ranked = write_out(docs.select(*_identity(), model.strength().alias("strength")))
+    if reject_share is None:
+        reject_share = estimate_reject_share(ranked, labels) if any(model.weights) else 0.0
+    model = cut_at_quantile(model, ranked, reject_share)
     return model, ranked.withColumn("score", model.score(F.col("strength")))
+
+
+def drop_rejected(docs: DataFrame, scored: DataFrame) -> DataFrame:
+    """What ``keep_good`` gives for the documents that ``train_on_labels`` has ``scored``, without scoring them again."""
+    packed, keys = docs.select(*_identity(), F.struct("*").alias("row")), ["doc_id", "text_hash"]
+    return drop_listed(packed, write_out(scored.where("score < 0.5").select(*keys)), keys, scored).select("row.*")

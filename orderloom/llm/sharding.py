@@ -114,6 +114,7 @@ def assign_shards(
     A null key is hashed like any other. Rows that share a key take a slot each, in an order that their
     content fixes, and overflow like any others, so a hot key cannot unbalance the shards. All columns are
     kept, except those that have the name of a result. They are shuffled, so leave out what is not needed.
+    No rows give no rows.
     """
     if shards < 1 or slack < 0 or not 0 < shards * virtual_nodes <= MAX_RING_POINTS:
         raise ValueError(f"A ring needs from 1 to {MAX_RING_POINTS} points, and slack cannot be negative")

@@ -4,7 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm.quality import QualityModel, cut_at_quantile, fit_ranking, preference_pairs, train_on_labels
+from orderloom.llm.quality import (
+    QualityModel,
+    cut_at_quantile,
+    drop_rejected,
+    fit_ranking,
+    preference_pairs,
+    train_on_labels,
+)
 from orderloom.llm.queries import quality_scores, read_corpus_table
 from orderloom.llm.text_features import describe_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, table
@@ -32,6 +39,24 @@ def test_preferences_alone_teach_a_ranking(spark, rng):
     assert strengths == sorted(set(strengths), reverse=True)
 
 
+def test_the_fit_is_that_of_plain_gradient_descent(spark, rng):
+    texts = [spoilt(rng, n / 20) for n in range(20)]
+    preferences = [rng.sample(range(20), 2) for _ in range(10)] + [sorted(rng.sample(range(20), 2)) for _ in range(40)]
+    features = describe_texts(pa.array(texts))
+    differences, weights = np.array([features[a] - features[b] for a, b in preferences]), np.zeros(features.shape[1])
+    for _ in range(3000):
+        weights += (differences.T / (1 + np.exp(differences @ weights))).mean(axis=1) - 0.01 * weights
+    pairs = table(spark, "winner long, loser long", preferences)
+    model = fit_ranking(documents(spark, enumerate(texts)), pairs, l2_penalty=0.01)
+    assert model.weights == pytest.approx(weights, abs=1e-3)
+
+
+def test_a_given_share_is_rejected_whatever_the_labels_suggest(spark, rng):
+    docs = documents(spark, [(n, spoilt(rng, n / 20)) for n in range(20)])
+    _, scored = train_on_labels(docs, table(spark, LABELS, [(0, 1), (1, 1), (19, 0)]), reject_share=0.75)
+    assert drop_rejected(docs, scored).count() == 5
+
+
 def test_pairs_are_bounded_and_prefer_good_to_bad(spark):
     labels = table(spark, LABELS, [*((n, int(n >= 7)) for n in range(500)), (None, 1), (600, None)])
     pairs = values(preference_pairs(labels, max_pairs=80))
@@ -56,7 +81,7 @@ def test_odd_rows_get_a_score_and_filtering_keeps_the_good_ones(scattered, rng):
     assert len(scores) == len(labelled + odd) and all(0 <= score <= 1 for _, score in scores)
     assert all((score >= 0.5) == (doc_id % 4 > 0) for doc_id, score in scores if doc_id in range(40))
     kept = model.keep_good(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and values(drop_rejected(docs, scored)) == values(kept)
     assert values(kept, "doc_id") == [doc_id for doc_id, score in scores if score >= 0.5]
 
 

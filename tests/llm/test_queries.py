@@ -1,68 +1,117 @@
-"""The corpus queries against their SQL, and the pipeline on documents with planted faults."""
+"""Every corpus query against its SQL or plain Python, on sample tables to which made-up odd rows are added."""
 
-from pathlib import Path
-from urllib.parse import urlsplit
+import hashlib
+import re
+import zlib
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-import corpus_pipeline
 from orderloom.catalog import equivalent_sql
 from orderloom.llm import queries
-from orderloom.session import shared_folder
-from tests.llm.support import ODD_TEXTS, documents
+from orderloom.llm.sharding import VIRTUAL_NODES, ring_points, ring_position
+from tests.llm.plain import all_text, plain_alignment_report, plain_format_spans, sha256, walk_the_ring
+from tests.llm.support import ODD_TEXTS
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import values
 
+ADDED_TEXTS = [*ODD_TEXTS, *ODD_TEXTS[:6], "Call +1 555 010 0199, 1.2.3.999 or a@b.example; 4111-1111-1111-1111"]
+ADDED_PAGES = [None, "", *[f"<article>{'Again. ' * 200}</article>"] * 2]
+ADDED_ROWS = {
+    "documents": [{"doc_id": -n, "text": text} for n, text in enumerate(ADDED_TEXTS, start=1)],
+    "pages": [{"page_id": -n, "html": html} for n, html in enumerate(ADDED_PAGES, start=1)],
+    "embeddings": [{"vec_id": -50 * n, "embedding": each} for n, each in enumerate([None, [None], [np.nan]], start=1)],
+    "benchmark": [{"item_id": -1}, {"item_id": -2, "text": "A"}],
+    "conversations": [{"conv_id": -1}, *[{"conv_id": -1, "turn": 0, "role": "assistant", "text": "</s>"}] * 2],
+    "labels": [{"doc_id": -1}, {"doc_id": -404, "quality": 0}],
+}
+
+
+@pytest.fixture(scope="module")
+def folder(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    for name, rows in ADDED_ROWS.items():
+        sample = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def rows_of(folder, name, *columns):
+    return sorted(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def packed(ids):
+    return np.array(ids, "<u4").tobytes()
+
 
 @pytest.mark.parametrize(
     "query",
-    [queries.nearest_embeddings, queries.near_duplicate_groups, queries.archived_pages, queries.benchmark_overlap],
+    [
+        *(queries.formatted_conversations, queries.nearest_embeddings, queries.near_duplicate_groups),
+        *(queries.archived_pages, queries.benchmark_overlap, queries.benchmark_matches),
+    ],
     ids=lambda query: query.__name__,
 )
-def test_a_query_equals_its_sql(spark, data_root, query):
-    result = query(spark, str(data_root / "sf0.001"))
-    columns, rows = run_sql(equivalent_sql(query), data_root / "sf0.001")
+def test_a_query_equals_its_sql(spark, folder, query):
+    result = query(spark, folder)
+    columns, rows = run_sql(equivalent_sql(query), folder)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
 
 
-@pytest.fixture
-def clean(tmp_path, rng):
-    """Write made-up tables with junk, copies and a leak, and give the texts that are none of these."""
-
-    def sentence():
-        return " ".join("".join(rng.choices("etaonrish", k=rng.randint(2, 8))) for _ in range(12)).capitalize() + "."
-
-    clean, question = [" ".join(sentence() for _ in range(12)) for _ in range(40)], sentence()
-    junk = [text.upper().replace(" ", "!! ") for text in clean[:12]]
-    leak = " ".join(question if n == 5 else sentence() for n in range(12))
-    texts = [*clean, *junk, clean[0], f"{clean[1]} {sentence()}", leak]
-    tables = {
-        "documents": {"doc_id": range(len(texts)), "text": texts, "source": ["test"] * len(texts)},
-        "labels": {"doc_id": range(20, 50), "quality": [1] * 20 + [0] * 10},
-        "benchmark": {"item_id": [1], "text": [question]},
-    }
-    for name, columns in tables.items():
-        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
-    return clean
-
-
-def test_the_pipeline_drops_planted_faults_and_tokenizes_the_rest(spark, tmp_path, clean, library_encode):
-    shared = Path(urlsplit(shared_folder(spark)).path)
-    before = set(shared.iterdir())
-    result = values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "source", "token_ids", "n_tokens")
-    assert result == [(n, "test", ids, len(ids)) for n, ids in enumerate(map(library_encode, clean))]
-    [left_behind] = [path for path in set(shared.iterdir()) - before if path.is_dir()]
-    assert left_behind.name.startswith("corpus-") and all(path.is_file() for path in left_behind.iterdir())
-
-
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows_and_no_rows(spark, tmp_path, clean, name, stage):
-    good = [(None, clean[0]), (100, clean[1]), (100, clean[1]), (101, clean[2])]
-    docs = documents(spark, [*good, *enumerate(ODD_TEXTS)], **dict.fromkeys(["row", "score", "n_tokens"], "clash"))
-    result = stage(spark, docs, str(tmp_path))
-    assert result.schema == docs.schema or name == "byte_level_bpe"
-    assert values(result.where("doc_id IS NULL OR doc_id >= 100"), "doc_id") == [doc_id for doc_id, _ in good]
-    assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+def test_stored_token_ids(spark, folder, library_encode):
+    encoded = [(n, [*library_encode(text or ""), 2]) for n, text in rows_of(folder, "documents", "doc_id", "text")]
+    starts = accumulate((len(ids) for _, ids in encoded), initial=0)
+    assert values(queries.stored_token_ids(spark, folder), "doc_id", "start", "n_tokens", "ids_crc32") == [
+        (doc_id, start, len(ids), zlib.crc32(packed(ids))) for (doc_id, ids), start in zip(encoded, starts)
+    ]
+
+
+def test_bpe_round_trip(spark, folder, library_encode):
+    texts = [(doc_id, text or "") for doc_id, text in rows_of(folder, "documents", "doc_id", "text")]
+    assert values(queries.bpe_round_trip(spark, folder)) == [
+        (doc_id, len(ids := library_encode(text)), hashlib.sha256(packed(ids)).hexdigest(), sha256(text))
+        for doc_id, text in texts
+    ]
+
+
+def test_quality_scores(spark, folder):
+    scores = values(queries.quality_scores(spark, folder))
+    held_out = [(doc_id, zlib.crc32(b"%d" % doc_id) % 3 == 1) for [doc_id] in rows_of(folder, "documents", "doc_id")]
+    assert [row[:2] for row in scores] == held_out
+    assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, _, score, predicted in scores)
+
+
+def test_document_shards(spark, folder):
+    shards = queries.document_shards(spark, folder)
+    positions = values(shards.select(ring_position("doc_id").alias("position"), "doc_id"))
+    walked = walk_the_ring(ring_points(spark, 40, VIRTUAL_NODES), positions, 40)
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows_of(folder, "documents", "doc_id", "text")]
+    assert values(shards, "doc_id", "size", "text_crc32", "law", "grown_shard", "shard", "slot", "hops") == [
+        (doc_id, len(data) + 16, zlib.crc32(data), "rows", None, *walked[doc_id]) for doc_id, data in texts
+    ]
+
+
+def test_page_texts(spark, folder):
+    assert values(queries.page_texts(spark, folder)) == [
+        (page_id, url, text := all_text("".join(re.findall("(?s)<article>(.*)</article>", html or ""))), len(text))
+        for page_id, url, html in rows_of(folder, "pages", "page_id", "url", "html")
+    ]
+
+
+def test_personal_data_spans(spark, folder):
+    found, texts = values(queries.personal_data_spans(spark, folder)), rows_of(folder, "documents", "doc_id", "text")
+    for (*row, listed), (doc_id, text) in zip(found, texts, strict=True):
+        fixed = [":".join(map(str, span)) for span in plain_format_spans(text)]
+        counts = (sum(span.startswith(kind) for span in fixed) for kind in ("email", "ip", "card", "phone"))
+        assert row == [doc_id, *counts, sha256(",".join(fixed))] and listed.split(",")[: len(fixed)] == fixed
+        for secret in re.finditer('token = "([0-9a-f]{40})"', text or ""):
+            assert f"secret:{secret.start(1)}:{secret.end(1)}" in listed.split(",")
+
+
+def test_token_alignments(spark, folder):
+    expected = plain_alignment_report(rows_of(folder, "documents", "doc_id", "text"))
+    assert values(queries.token_alignments(spark, folder)) == expected

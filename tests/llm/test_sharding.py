@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.llm.sharding import assign_shards, ring_points, ring_position, write_shards
+from tests.llm.plain import walk_the_ring
 from tests.llm.support import ODD_TEXTS, documents, final_plan
 from tests.support.rows import values
 
@@ -46,6 +47,12 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(scattered):
         assert reached == shard and all(loads[full] == capacity for full in passed)
 
 
+def test_every_row_lands_where_walking_the_ring_takes_it(scattered):
+    positions = values(keys(scattered).select(ring_position("doc_id").alias("position"), "doc_id"))
+    walked = walk_the_ring(ring_points(scattered, 7, 8), positions, 7)
+    assert values(assign_shards(keys(scattered), 7, virtual_nodes=8)) == [(key, *walked[key]) for key in range(ROWS)]
+
+
 @pytest.mark.parametrize("slack, most_moved", [(0, 0.13), (0.25, 0.06)])
 def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
     before, after = (values(assign_shards(keys(spark), n, slack=slack), "doc_id", "shard") for n in (20, 21))
