@@ -6,7 +6,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents``
 
 In every stage a null text is the empty text, texts of any length are processed whole, and no rows give no rows.
 Rows with a null id are judged by their text, but are never taken for copies. Repeated rows stay or go together.
-The three filters keep all columns, whatever they are called.
+The three filters keep all columns, whatever they are called, and drop rows where they lie, without shuffling texts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.llm.bpe import BytePairEncoding
 from orderloom.llm.decontamination import drop_contaminated, find_contamination
 from orderloom.llm.near_duplicates import drop_near_duplicates
-from orderloom.llm.queries import RANK_FILE, read_corpus_table, train_quality_model
+from orderloom.llm.quality import drop_rejected
+from orderloom.llm.queries import RANK_FILE, read_corpus_table, read_documents, train_quality_model
 from orderloom.llm.tasks import limit_arrow_batches
 from orderloom.llm.tokenizing import vocabulary_path
 from orderloom.operators.parallelism import use_all_cores
@@ -32,25 +33,33 @@ ENCODER_TRANSITIONS = 120_000
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranking learnt from the folder's labelled documents rejects."""
+    """Drop the documents that a ranking learnt from the folder's labelled documents rejects.
+
+    Null and empty texts all get the score of the empty text, and so stay or go together. Setting the threshold takes
+    the scores of all the folder's documents, so if those are the input, they are not scored again.
+    """
     limit_arrow_batches(spark)
-    model, _ = train_quality_model(spark, sf_dir)
-    return model.keep_good(docs)
+    model, scored = train_quality_model(spark, sf_dir)
+    is_scored = use_all_cores(docs, "doc_id").sameSemantics(read_documents(spark, sf_dir))
+    return drop_rejected(docs, scored) if is_scored else model.keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies. Texts without words all stay."""
     limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark. Texts without words hold none, and stay."""
     return drop_contaminated(docs, find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number, once decoding them has given the text back."""
+    """Replace each text by its ``token_ids`` and their number ``n_tokens``, once decoding them has given the text back.
+
+    Null and empty texts stay, with no ids. Columns that already have either name are replaced.
+    """
     limit_arrow_batches(spark)
     encoding = BytePairEncoding(spark, vocabulary_path(RANK_FILE), ENCODER_TRANSITIONS)
     encoded = encoding.encode(docs, verify=True).drop("text", "n_tokens")
