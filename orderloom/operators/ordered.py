@@ -59,17 +59,21 @@ def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
-def look_back(rows: DataFrame, *, by: Sequence[str] = (), order: Sequence[str], **columns: Running) -> DataFrame:
+def look_back(
+    rows: DataFrame, *, by: Sequence[str] = (), order: Sequence[str], then_by: Sequence[str] = (), **columns: Running
+) -> DataFrame:
     """Add one column per keyword, aggregated over the strictly earlier rows of the same ``by`` group.
 
-    ``order`` is ascending and must be unique within a group. Without ``by``, all rows are one group.
+    ``order`` is ascending and must be unique within a group. Without ``by``, all rows are one group. A sample of
+    its values is gathered to cut the blocks, so long columns that only break ties belong in ``then_by``.
     """
+    ranged, order = in_blocks(rows, *by, *order), [*order, *then_by]
     in_block = Window.partitionBy(BLOCK, *by).orderBy(*order)
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     within_block = {name: running.aggregate(running.value).over(earlier) for name, running in columns.items()}
     is_last = F.isnull(F.lead(BLOCK).over(in_block))
     # Left to hash the blocks, the window would give some tasks several and others none.
-    one_per_task = in_blocks(rows, *by, *order).repartitionById(task_count(rows), BLOCK)
+    one_per_task = ranged.repartitionById(task_count(rows), BLOCK)
     blocks = checkpoint(one_per_task.withColumns({**within_block, "_is_last": is_last}))
 
     # Only a block's last group can go on in the next block, so there is one handover per block.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 MAX_RANGES = 32
 
 _LONGEST_PREFIX = 20
+_SAMPLED_KEYS = 4096
 
 
 def key_ranges(rows: DataFrame, key: str, most: int = MAX_RANGES) -> list[tuple[Column, Column]]:
@@ -28,14 +29,16 @@ def key_ranges(rows: DataFrame, key: str, most: int = MAX_RANGES) -> list[tuple[
     text = F.col(key).cast("string")
     if kind in ("int", "bigint"):
         text = F.lpad(text, _LONGEST_PREFIX, "0")
-    # Grouping by a prefix that is far too fine would shuffle a row per key, so those are ruled out by an estimate.
-    estimates = rows.agg(*(F.approx_count_distinct(text.substr(1, 1 + n)) for n in range(_LONGEST_PREFIX))).first()
-    lengths = F.explode(F.sequence(F.lit(0), F.lit(sum(estimate <= 2 * most for estimate in estimates))))
+    keys = rows.where(F.isnotnull(key)).select(F.col(key).alias("key"), text.substr(1, _LONGEST_PREFIX).alias("text"))
+    # A prefix that is too fine for a few of the keys is too fine for all, and grouping by it would shuffle every key.
+    sample = [row.text for row in keys.select("text").head(_SAMPLED_KEYS)]
+    longest = max(n for n in range(_LONGEST_PREFIX + 1) if len({each[:n] for each in sample}) <= most)
     clusters = (
-        rows.where(F.isnotnull(key))
-        .select(key, lengths.alias("_length"))
-        .groupBy("_length", F.left(text, "_length"))
-        .agg(F.min(key).cast("string").alias("lowest"), F.max(key).cast("string").alias("highest"))
+        keys.groupBy(F.col("text").substr(1, longest).alias("text"))
+        .agg(F.min("key").alias("lowest"), F.max("key").alias("highest"))
+        .withColumn("_length", F.explode(F.sequence(F.lit(0), F.lit(longest))))
+        .groupBy("_length", F.left("text", "_length"))
+        .agg(F.min("lowest").cast("string").alias("lowest"), F.max("highest").cast("string").alias("highest"))
         .orderBy("_length")
         .head((_LONGEST_PREFIX + 1) * most + 1)
     )
