@@ -67,11 +67,14 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         r"""Turn ``</s>`` into ``<\/s>``, that into ``<\\/s>``, and so on. Other text stays as it is."""
-        return F.regexp_replace(text, self._first_sign(r"\\*+"), r"$0\\")
+        escaped = F.regexp_replace(text, self._first_sign(r"\\*+"), r"$0\\")
+        # Most texts have no bracket, and looking for one costs far less than the pattern.
+        return F.when(text.contains("<") | text.contains("["), escaped).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
-        return F.regexp_replace(text, "(" + self._first_sign(r"\\++") + r")\\", "$1")
+        unescaped = F.regexp_replace(text, "(" + self._first_sign(r"\\++") + r")\\", "$1")
+        return F.when(text.contains("\\"), unescaped).otherwise(text)
 
 
 def _literally(mark: str) -> str:
@@ -181,9 +184,10 @@ def format_conversations(
     if long_ones.isEmpty():
         return formatted
     placed = look_back(
-        join_to_stored(turns, long_ones, "conv_id", row_id="turn"),
+        join_to_stored(turns, long_ones, "conv_id", row_id="turn").withColumn("text_start", F.expr("left(text, 32)")),
         by=["conv_id"],
-        order=_TURN_ORDER,
+        order=[*_TURN_ORDER[:-1], "text_start"],
+        then_by=["text"],
         bytes_before=total_before("turn_bytes"),
         previous_role=last_before("role"),
     )
