@@ -142,7 +142,7 @@ class TokenizerPair:
         self._aligner = PerWorker(spark, Aligner, *files)
 
     def align(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``groups``: in order, the shortest runs of ``a_ids`` and ``b_ids`` that spell the same bytes."""
+        """Add or replace ``groups``: the shortest runs of ``a_ids`` and ``b_ids`` that spell the same bytes."""
         aligner, groups = self._aligner, "array<struct<a_ids: array<int>, b_ids: array<int>>>"
         return docs.withColumn("groups", stream_texts(lambda texts: aligner.get().groups(texts), groups))
 

@@ -257,7 +257,8 @@ def _streamed_digests(segments: DataFrame) -> DataFrame:
             values = conv_id, n_turns, transcript.hexdigest(), loss_chars, loss.hexdigest(), chars
             yield pa.record_batch([[value] for value in values], schema=schema)
 
-    return segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment").mapInArrow(digest_in_order, result)
+    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return in_order.mapInArrow(digest_in_order, result)
 
 
 def digest_conversations(

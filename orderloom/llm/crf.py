@@ -36,7 +36,7 @@ def _by_step(offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]
 class ChainCrf:
     """``weights`` has a row per feature and a column per label. ``transitions`` scores going from row to column.
 
-    ``openings`` is added to the scores of a sequence's first label. Minus infinity, there or as a transition, forbids it.
+    ``openings`` scores a sequence's first label. Minus infinity, there or as a transition, forbids it.
     """
 
     weights: np.ndarray

@@ -21,11 +21,12 @@ _RAW_TEXT = frozenset("script style title textarea noscript noframes iframe".spl
 _NOT_TEXT = frozenset("audio button canvas label object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary td th".split())
-_REGIONS = frozenset("article main td".split())
 _BOXES = frozenset("center div footer form header section".split())
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
-_BLOCKS = _PARAGRAPHS | _REGIONS | _BOXES | _FURNITURE
-_BLOCKS |= frozenset("body br details dl fieldset figure hgroup hr html legend ol table tbody tfoot thead tr ul".split())
+_BLOCKS = _PARAGRAPHS | _BOXES | _FURNITURE
+_BLOCKS |= frozenset(
+    "article body br details dl fieldset figure hgroup hr html legend main ol table tbody tfoot thead tr ul".split()
+)
 # The open elements that a start tag ends, if they are the innermost block.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -43,7 +44,8 @@ _AMBIGUOUS_WORDS = frozenset(
 )
 _FILLER_WORDS = frozenset(
     """area articles bar block body bottom box buttons container content global icons inner item left links list main
-    page panel post posts primary reader right section site slot stories text thread top unit user wrap wrapper""".split()
+    page panel post posts primary reader right section site slot stories text thread top unit user wrap
+    wrapper""".split()
 )
 
 _BLANKS_PER_BOX_EDGE = 3
@@ -67,7 +69,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Line(NamedTuple):
     """A block's text, or none, and the ``length`` that it counts for.
 
-    It ``is_doubtful``, and counts for little or nothing, if it is mere links or the markup suggests that it is furniture.
+    It ``is_doubtful``, and counts for little or nothing, if it is mere links or the markup suggests furniture.
     It ``is_prose`` if the markup makes it a paragraph or the like, or a part of an article. ``heading`` is that tag.
     """
 
@@ -101,7 +103,7 @@ class _Element:
 
 
 def _trust_in(name: str) -> float:
-    """0 if the whole name says furniture, as ``cookie-notice`` does, and 1 if it does not, as with ``social-history``."""
+    """0 if the whole name says furniture, like ``cookie-notice``, and 1 if it does not, like ``social-history``."""
     words = {word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_WORDS
     if not words or not words <= _FURNITURE_WORDS | _AMBIGUOUS_WORDS:
         return 1

@@ -64,7 +64,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _map_vectors(compute: Callable[[np.ndarray], pa.Array], return_type: str, width: int, partners: int) -> Column:
-    """Apply ``compute`` to the ``vector`` column, to few enough rows at a time to compare each with so many partners."""
+    """Apply ``compute`` to ``vector``, in few enough rows at a time to compare each with so many partners."""
     step = _SCORES_AT_ONCE // max(partners, width) + 1
 
     def in_parts(vectors):
@@ -209,7 +209,8 @@ def _best_by_integers(left: np.ndarray, right: np.ndarray, is_allowed: np.ndarra
         rounded = left.astype(float) @ right.astype(float).T
         error = np.abs(left.astype(float)) @ np.abs(right.astype(float)).T * ((left.shape[1] + 4) / _EXACT_LIMIT)
         at_least = np.where(is_allowed & np.isfinite(error), rounded - error, -np.inf)
-        floors = np.sort(at_least, axis=1)[:, -min(k, len(right)), None]
+        kth = -min(k, len(right))
+        floors = np.partition(at_least, kth, axis=1)[:, kth, None]
         contenders = is_allowed & ~(rounded + error < floors)
     whole = np.frompyfunc(int, 1, 1)
     for row, columns in enumerate(map(np.flatnonzero, contenders)):

@@ -83,7 +83,7 @@ def _not_covered(fixed: list[Span], learnt: list[Span], length: int) -> list[Spa
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted model. Label 0 is outside all spans; kind ``n`` begins with label ``2n + 1`` and goes on with the next."""
+    """A fitted model. Label 0 is outside all spans; kind ``n`` begins with ``2n + 1`` and goes on with the next."""
 
     kinds: tuple[str, ...]
     words: np.ndarray
@@ -158,7 +158,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add or replace ``spans``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each find in ``text``.
+    """Add or replace ``spans``: the ``kind``, ``start`` and exclusive ``end``, in code points of ``text``.
 
     They are ordered by kind, the ``FIXED_KINDS`` first, and then by start. Texts of any length are searched whole, in
     linear time, and null and empty ones have no spans. Every row and column is kept, repeats too, and nothing is

@@ -74,7 +74,7 @@ def _fill(pattern: str, rng: random.Random) -> str:
 
 
 def plant(passage: str, rng: random.Random) -> tuple[str, list[Span]]:
-    """Some or all of the passage with a look-alike and a value of some kind between its words, and that value's span."""
+    """Some or all of the passage with a look-alike and a value between its words, and that value's span."""
     words = passage.split()
     del words[rng.randint(0, 2 * len(words)) :]
     words.insert(rng.randint(0, len(words)), _fill(rng.choice(_LOOK_ALIKES), rng))

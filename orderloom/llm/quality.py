@@ -187,6 +187,6 @@ def train_on_labels(
 
 
 def drop_rejected(docs: DataFrame, scored: DataFrame) -> DataFrame:
-    """What ``keep_good`` gives for the documents that ``train_on_labels`` has ``scored``, without scoring them again."""
+    """What ``keep_good`` gives for documents that ``train_on_labels`` has ``scored``, without scoring them again."""
     packed, keys = docs.select(*_identity(), F.struct("*").alias("row")), ["doc_id", "text_hash"]
     return drop_listed(packed, write_out(scored.where("score < 0.5").select(*keys)), keys, scored).select("row.*")

@@ -6,16 +6,20 @@ bitmap, so shared elements cancel, and two bitmaps differ in no more bits than t
 
 from __future__ import annotations
 
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from orderloom.llm.tasks import flat_lists, indices_of_runs, offsets_of
 
 _ELEMENTS_PER_WORD = 32
+_Numbers = TypeVar("_Numbers", np.ndarray, Column)
 
 
 def bitmap_words(sizes: np.ndarray) -> np.ndarray:
-    """How many 64-bit words the bitmaps of sets of these sizes have: a power of two, for two to four bits an element."""
+    """The 64-bit words in the bitmaps of sets of these sizes: a power of two, for two to four bits an element."""
     return 2 ** np.ceil(np.log2(np.maximum(sizes / _ELEMENTS_PER_WORD, 1))).astype(np.int64)
 
 
@@ -28,8 +32,8 @@ def bitmaps(hashes: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.nda
     return words
 
 
-def is_similar(total_size, difference, min_percent: int):
-    """Whether two sets are linked, given their sizes' sum and how many elements only one has. Takes arrays or columns."""
+def is_similar(total_size: _Numbers, difference: _Numbers, min_percent: int) -> _Numbers:
+    """Whether two sets are linked, given their sizes' sum and how many elements only one has."""
     return (100 + min_percent) * difference <= (100 - min_percent) * total_size
 
 

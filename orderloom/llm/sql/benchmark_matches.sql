@@ -15,7 +15,8 @@ WITH terms AS MATERIALIZED (
             AS weight
     FROM terms WHERE NOT is_item GROUP BY doc_id, term
 ), scores AS (
-    SELECT item_id, doc_id, sum(weight * (1000000000 * occurrences // (1000 * occurrences + 20 * norm)))::BIGINT AS score
+    SELECT item_id, doc_id,
+        sum(weight * (1000000000 * occurrences // (1000 * occurrences + 20 * norm)))::BIGINT AS score
     FROM (SELECT DISTINCT item_id, term FROM terms WHERE is_item) JOIN entries USING (term) JOIN lengths USING (doc_id)
     GROUP BY item_id, doc_id
 )

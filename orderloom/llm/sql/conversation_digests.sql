@@ -3,7 +3,8 @@ marked AS (
     SELECT *, if(role = 'assistant', text, '') AS loss,
         length(if(role = lag(role) OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text),
             '<|turn|>', '<|im_start|>' || role || '<|im_sep|><|im_end|>')) AS marks,
-        len(regexp_extract_all(text, '<\\*(/?s>|\|(im_start|im_sep|im_end|turn|endoftext)\|>)|\[\\*/?INST\]')) AS escapes
+        len(regexp_extract_all(text, '<\\*(/?s>|\|(im_start|im_sep|im_end|turn|endoftext)\|>)|\[\\*/?INST\]'))
+            AS escapes
     FROM turns
 )
 SELECT conv_id, count(*) AS n_turns,

@@ -17,7 +17,7 @@ from orderloom.llm.tokenizing import WordMemo, flat_ids, library_encoder
 _PIECE_SPACE = "▁"
 _WORDS_PER_CALL = 100
 # A model that gives this back unchanged neither normalises, nor trims, nor lacks a piece for any byte.
-_AWKWARD_TEXT = "  A\tﬁ Ａé ​\x01\U0010fffd  "
+_AWKWARD_TEXT = "  A\tﬁ Ａé ​\x01\U0010fffd  "
 
 
 @dataclass(frozen=True)
@@ -86,8 +86,8 @@ def _word_by_word(whole: ByteTokenizer) -> ByteTokenizer:
         own, bounds = indices_of_runs(*np.searchsorted(whole.ends(ids), [stops - lengths, stops]))
         return ids[own], bounds
 
-    memo = WordMemo(encode_words, safe_cuts=safe_cuts)
-    return ByteTokenizer(lambda texts: memo(after_a_space(pc.replace_substring(texts, _PIECE_SPACE, " "))), whole.tokens)
+    memo, tokens = WordMemo(encode_words, safe_cuts=safe_cuts), whole.tokens
+    return ByteTokenizer(lambda texts: memo(after_a_space(pc.replace_substring(texts, _PIECE_SPACE, " "))), tokens)
 
 
 def _sentence_piece(definition: bytes) -> ByteTokenizer:

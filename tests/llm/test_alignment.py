@@ -45,7 +45,7 @@ PIECES = [*" \n\r\t\x00\x7f'.,;)=0é東😀▁ ́", "  ", "the", "ing", "'s", "
 @given(texts=st.lists(st.one_of(st.lists(st.sampled_from(PIECES)).map("".join), st.text()), min_size=1, max_size=4))
 def test_any_texts_get_the_groups_of_their_whole_encodings(aligner, texts):
     found = aligner.groups(pa.array(texts, pa.string())).to_pylist()
-    assert [[(group["a_ids"], group["b_ids"]) for group in groups] for groups in found] == list(map(plain_groups, texts))
+    assert [[tuple(group.values()) for group in groups] for groups in found] == list(map(plain_groups, texts))
 
 
 def test_odd_rows_are_aligned_counted_and_rated(scattered, rng):

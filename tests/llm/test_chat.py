@@ -64,7 +64,7 @@ def joined(formatted):
     for conv_id, group in groupby(segments, lambda row: row[0]):
         parts = [row[2:] for row in group]
         masked = [text[start : start + length] for text, spans, _ in parts for start, length in spans]
-        assert masked == [text.encode()[start:][:length].decode() for text, _, spans in parts for start, length in spans]
+        assert masked == [text.encode()[at:][:length].decode() for text, _, spans in parts for at, length in spans]
         yield conv_id, "".join(text for text, _, _ in parts), masked
 
 

@@ -68,4 +68,5 @@ def test_odd_rows_copies_and_a_term_that_is_everywhere(scattered, rng, sizes):
 def test_ids_of_queries_may_be_text_and_an_empty_side_gives_no_rows(spark):
     items, docs = table(spark, "item_id string, text string", [("q", "b")]), documents(spark, [(1, "a"), (2, "b")])
     assert values(search_documents(items, docs, 3), "item_id", "rank", "doc_id") == [("q", 1, 2)]
-    assert search_documents(items.limit(0), docs, 3).collect() == search_documents(items, docs.limit(0), 3).collect() == []
+    assert search_documents(items.limit(0), docs, 3).collect() == []
+    assert search_documents(items, docs.limit(0), 3).collect() == []

@@ -107,7 +107,8 @@ def test_a_letter_is_redacted(spark, tagger):
 
 
 def test_spans_depend_on_their_own_text_alone(tagger, clean_texts, rng, monkeypatch):
-    texts = [*ODD_TEXTS[1:], *(plant(text[:30], rng)[0] + "\n" + text[:200] for text in clean_texts[:40]), "Mr.", "Bo Li"]
+    texts = [*ODD_TEXTS[1:], *(plant(text[:30], rng)[0] + "\n" + text[:200] for text in clean_texts[:40])]
+    texts += ["Mr.", "Bo Li"]
     alone = [tagger.spans(pa.array([text]))[0] for text in texts]
     monkeypatch.setattr(personal_data, "_TOKENS_AT_ONCE", 100)
     assert tagger.spans(pa.array(texts)) == alone

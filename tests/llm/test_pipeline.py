@@ -75,7 +75,7 @@ def test_the_folders_own_documents_are_scored_only_once(spark, tmp_path, clean):
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.decontaminate])
-def test_clean_texts_are_not_shuffled_even_if_nothing_can_be_broadcast(static, tmp_path, clean, rng, monkeypatch, stage):
+def test_clean_texts_stay_put_even_if_nothing_can_be_broadcast(static, tmp_path, clean, rng, monkeypatch, stage):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     [question] = values(read_corpus_table(static, str(tmp_path), "benchmark"), "text")
     texts = [" ".join(rng.randbytes(400).hex() for _ in range(100)) for _ in range(190)]

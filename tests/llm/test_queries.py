@@ -35,7 +35,8 @@ def folder(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     for name, rows in ADDED_ROWS.items():
         sample = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        added = pa.Table.from_pylist(rows, sample.schema)
+        pq.write_table(pa.concat_tables([sample, added]), folder / f"{name}.parquet")
     return str(folder)
 
 
