@@ -177,7 +177,7 @@ def drop_listed(
     """The rows whose key the stored table ``listed`` lacks, shuffling neither the dropped rows nor most others.
 
     If the list cannot be broadcast, a filter of it decides. The few keys that the filter would drop by mistake are
-    found beforehand, among the keys alone. ``all_keys`` can give those of ``wide`` from a table that is cheaper to read.
+    found beforehand, among the keys alone. ``all_keys`` can give those of ``wide`` from a narrower table.
     """
     keys = _as_list(keys)
     listed = listed.select(*keys)

@@ -17,7 +17,8 @@ from orderloom.session import write_out
 
 # With this many bits per key, about one stranger in ten thousand passes.
 BITS_PER_KEY = 24
-# The filter stops growing here, at 45 million keys. Of 100 million, one stranger in 130 passes; of a billion, nearly all.
+# The filter stops growing here, at 45 million keys. With 100 million, about one stranger in 140 passes, and with
+# a billion nearly all do.
 MAX_FILTER_BYTES = 128 * 2**20
 
 _WORDS = [f"_word{number}" for number in range(8)]

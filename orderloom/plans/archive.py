@@ -92,7 +92,7 @@ def restore_orders(draft: Draft, wanted: DataFrame) -> None:
 
 
 def order_summaries(ledger: Ledger, highest_old_line_id: int) -> DataFrame:
-    """Per order: its id, reference, ``line_count``, how many of those lines were ``added``, and the ``invoiced_total``."""
+    """Per order: its id, reference, ``line_count``, ``lines_added`` above that id, and ``invoiced_total``."""
     billed = ledger.link(LINE.key).join_parents(ledger.invoice_lines, ledger.lines)
     parts = [
         ledger.orders.selectExpr(ORDER.key, "order_ref", "true AS is_order"),

@@ -126,7 +126,7 @@ def _load(draft: Draft, entry: _Entry, rows: DataFrame, positions: Positions) ->
 
 
 def load_revocably(warehouse: Warehouse, feed: DataFrame, name: str) -> DataFrame:
-    """As ``load_with_quarantine``, and keep what ``back_out`` needs. Loads that share a name are backed out together."""
+    """As ``load_with_quarantine``, and keep what ``back_out`` needs. Loads of one name are backed out together."""
     with logged_load(warehouse), warehouse.change() as draft:
         journal, token = _Journal.read(draft), uuid.uuid4().hex[:12]
         if not journal.is_unbroken(draft):
@@ -151,7 +151,7 @@ def _concerned_orders(draft: Draft, wrong: Sequence[_Entry]) -> DataFrame:
 
 
 def _take_out_insertions(draft: Draft, undone: Sequence[_Entry], orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove what these loads inserted for the orders; their invoices, and the hand-keyed lines that hung on any of it."""
+    """Remove what these loads inserted for the orders; their invoices, and the hand-keyed lines that hung on it."""
     draft.take_out(ORDER, orders.where(_given_out(undone, ORDER)), ORDER.key)
     inserted = mentioned_in(draft.read(LINE).where(_given_out(undone, LINE)), orders, ORDER.key, row_id=LINE.key)
     lines = draft.take_out(LINE, inserted, LINE.key)

@@ -45,7 +45,9 @@ WITH
 -- include plans/sql/good_rows_tables.sql
 FROM kept_row
 ),
-phase_row AS MATERIALIZED (SELECT 'loaded' AS phase, * FROM after_both UNION ALL SELECT 'backed_out', * FROM without_branch),
+phase_row AS MATERIALIZED (
+    SELECT 'loaded' AS phase, * FROM after_both UNION ALL SELECT 'backed_out', * FROM without_branch
+),
 phase_order AS (SELECT phase, supplier_id, order_id, order_total_amount AS amount FROM phase_row WHERE part = 'order'),
 phase_line AS (
     SELECT phase, o.supplier_id, order_line_id, order_line_amount AS amount

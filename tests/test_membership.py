@@ -49,9 +49,9 @@ def test_wide_rows_stay_where_they_are(static, tmp_path):
     wide = write_out(static.range(4000).selectExpr("id", noise))
     listed, text_bytes = write_out(wide.where("id % 20 = 0").select("id")), 4000 * 64 * 64
     with recording(static, tmp_path / "join") as joining:
-        join_in_place(wide, listed.selectExpr("id", "1 AS flag"), "id", "left").write.format("noop").mode("append").save()
+        write_out(join_in_place(wide, listed.selectExpr("id", "1 AS flag"), "id", "left"))
     with recording(static, tmp_path / "drop") as dropping:
-        drop_listed(wide, listed, "id").write.format("noop").mode("append").save()
+        write_out(drop_listed(wide, listed, "id"))
     assert joining.bytes_shuffled < 0.06 * text_bytes and dropping.bytes_shuffled < 0.005 * text_bytes
 
 
