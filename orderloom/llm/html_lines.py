@@ -22,11 +22,10 @@ _NOT_TEXT = frozenset("audio button canvas label object select svg template vide
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary td th".split())
 _BOXES = frozenset("center div footer form header section".split())
+_LAYOUT = _BOXES | {"article", "main", "td"}
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
-_BLOCKS = _PARAGRAPHS | _BOXES | _FURNITURE
-_BLOCKS |= frozenset(
-    "article body br details dl fieldset figure hgroup hr html legend main ol table tbody tfoot thead tr ul".split()
-)
+_BLOCKS = _PARAGRAPHS | _LAYOUT | _FURNITURE | frozenset("dl ol table tbody tfoot thead tr ul".split())
+_BLOCKS |= frozenset("body br details fieldset figure hgroup hr html legend".split())
 # The open elements that a start tag ends, if they are the innermost block.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -228,7 +227,7 @@ def _lay_out(elements: list[_Element]) -> None:
         if element.tag in _BOXES and not element.blocks:
             counts[element.parent, element.classes] += 1
             chars[element.parent, element.classes] += element.chars
-    divided = {element.parent for element in others if element.tag in _BOXES | _REGIONS and element.blocks}
+    divided = {element.parent for element in others if element.tag in _LAYOUT and element.blocks}
     for element in others:
         parent, tag, like = element.parent, element.tag, (element.parent, element.classes)
         own_trust = _own_trust(element, root)
