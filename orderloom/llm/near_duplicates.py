@@ -37,7 +37,9 @@ MIN_PERCENT = 75
 BLOCK_SHINGLES = 2**20
 
 # A set counts for this many more shingles than it has, which also bounds the number of sets in a block.
-_SHINGLES_PER_ROW = 256
+_SHINGLES_PER_ROW = 64
+# Stars are hashed to tiles, so a large one is cut into parts of which it takes this many to fill a tile.
+_STAR_PARTS_PER_TILE = 8
 _LINKS = "doc_id long, centre long"
 
 
@@ -154,11 +156,10 @@ class _Search:
             )
         )
         tiles = math.ceil((members.agg(F.sum("load")).first()[0] or 1) / BLOCK_SHINGLES)
-        stars = members.groupBy("star").agg(F.ceil(8 * F.sum("load") / BLOCK_SHINGLES).alias("parts")).where("parts > 1")
-        part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-        placed = join_to_one(members, stars, "star", "left", row_id="doc_id")
-        placed = placed.withColumn("tile", F.pmod(F.xxhash64("star", part), F.lit(tiles)))
-        needed = placed.selectExpr("doc_id", "tile", "centres").union(placed.selectExpr("explode(centres)", "tile", "NULL"))
+        parts = F.ceil(_STAR_PARTS_PER_TILE * F.sum("load") / BLOCK_SHINGLES).alias("parts")
+        placed = join_to_one(members, members.groupBy("star").agg(parts).where("parts > 1"), "star", "left", "doc_id")
+        placed = placed.withColumn("tile", F.expr(f"pmod(xxhash64(star, pmod(xxhash64(doc_id), parts)), {tiles})"))
+        needed = placed.select("doc_id", "tile", "centres").union(placed.selectExpr("explode(centres)", "tile", "NULL"))
         visits = needed.groupBy("doc_id", "tile").agg(F.max("centres").alias("centres"))
         routes = visits.selectExpr("doc_id", "doc_id AS component_id", "array(struct(tile, centres)) AS tiles")
         return self._solve(routes, sets, _solve_stars, "tile")
@@ -210,23 +211,24 @@ class _Search:
             F.max(F.struct("crowd", "bucket", "is_outsider")).alias("home"),
             (F.max("size") + _SHINGLES_PER_ROW).alias("load"),
         )
-        order = ["is_outsider", "bucket", "doc_id"]
-        placed = look_back(self._write(homes.select("*", "home.*").drop("home")), order=order, start=total_before("load"))
+        homes = self._write(homes.select("*", "home.*").drop("home"))
+        placed = look_back(homes, order=["is_outsider", "bucket", "doc_id"], start=total_before("load"))
         return self._write(placed.selectExpr("doc_id", "component_id", f"start DIV {BLOCK_SHINGLES} AS block"))
 
     def _settle(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """The links among the members of these buckets. Two documents meet in one tile at most: that of their blocks."""
+        """The links among the members of these buckets. Two documents are compared in one tile at most."""
         blocks = self._blocks(members)
         placed = join_to_stored(members.select("doc_id", "bucket", "is_outsider"), blocks, "doc_id")
         reach = placed.groupBy("bucket").agg(
             F.sort_array(F.collect_set("block")).alias("of_all"),
             F.sort_array(F.collect_set(F.when(F.col("is_outsider"), F.col("block")))).alias("of_outsiders"),
         )
-        met = Link(members, "bucket", "doc_id").join_parents(placed, reach)
+        met = join_to_stored(placed, self._write(reach), "bucket", row_id="doc_id")
         partners = F.array_distinct(F.flatten(F.collect_set(F.expr("if(is_outsider, of_all, of_outsiders)"))))
         routes = met.groupBy("doc_id", "component_id", "block").agg(partners.alias("partners"))
         tiles = "transform(partners, other -> struct(least(block, other) AS low, greatest(block, other) AS high))"
-        return self._solve(routes.withColumn("tiles", F.expr(tiles)).drop("partners"), sets, _solve_blocks, "low", "high")
+        routes = routes.withColumn("tiles", F.expr(tiles)).drop("partners")
+        return self._solve(routes, sets, _solve_blocks, "low", "high")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
