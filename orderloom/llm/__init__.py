@@ -1,4 +1,4 @@
-"""Preparing training data for language models: extraction, filtering, deduplication, search and tokenization.
+"""Preparing training data for language models: extraction, filtering, redaction, deduplication, search and tokens.
 
 Operators take and return DataFrames. ``queries`` applies each of them to a folder of tables.
 """

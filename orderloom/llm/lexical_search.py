@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.best_position import ImpactLists, Ranking
-from orderloom.llm.tasks import as_binaries, as_lists, flat_bytes, flat_lists, map_texts, offsets_of, valid_text
+from orderloom.llm.tasks import as_binaries, as_lists, flat_bytes, flat_lists, map_texts, valid_text
 from orderloom.operators.joins import join_to_stored, union_all
 from orderloom.operators.ordered import look_back, total_before
 from orderloom.session import Scratch, write_out
