@@ -28,8 +28,8 @@ _LIVE = {table: table for table in LEDGER_TABLES}
 
 def whole_ledger(tables: Snapshot) -> Ledger:
     """The live and the archived rows together, as they are now. An invoice that is in both places comes twice."""
-    paths = {table: tables.folders_of(table) + archived_paths(tables.folders, table) for table in LEDGER_TABLES}
-    return Ledger(lambda table: read_paths(tables.spark, table, paths[table]))
+    spark, folders = tables.spark, dict(tables.folders)
+    return Ledger(lambda table: read_paths(spark, table, folders.get(table.name, []) + archived_paths(folders, table)))
 
 
 def ledgers_by_place(tables: Snapshot) -> dict[str, Ledger]:

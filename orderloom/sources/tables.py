@@ -58,8 +58,8 @@ def locate_table(manifest: Manifest, data_dir: str, table: Table) -> list[str]:
 
 
 def archived_paths(folders: Mapping[str, list[str]], table: Table) -> list[str]:
-    """Which of a warehouse's folders hold the rows that have left a live table. Suppliers never leave."""
-    return [] if table is SUPPLIER else folders.get(ARCHIVE[table].name, [])
+    """Which of a warehouse's folders hold the rows that have left a live table. Suppliers and logs never leave."""
+    return folders.get(ARCHIVE[table].name, []) if table in ARCHIVE and table is not SUPPLIER else []
 
 
 def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Properties of the plans that matter on a cluster: hot keys are split, scans are pruned, broadcasts are bounded."""
 
+import re
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -81,7 +82,8 @@ def test_few_rows_prune_a_large_table_and_are_broadcast_only_if_they_fit(
     joined = joins.join_to_few(lines, wide, "order_id")
 
     plan = final_plan(joined)
-    assert ("BroadcastHashJoin" in plan) == is_broadcast
+    broadcast_keys = set(re.findall(r"BroadcastHashJoin \[.*?\], \[(?:coalesce\()?(\w+)", plan))
+    assert broadcast_keys == {"_one_order_id" if is_broadcast else "_filter_block"}
     assert "GreaterThanOrEqual(order_id,20), LessThanOrEqual(order_id,119)" in plan
     assert joined.count() == lines.join(wide, "order_id").count()
 
