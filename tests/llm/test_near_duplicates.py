@@ -74,7 +74,9 @@ def test_components_of_chains_a_star_and_a_loop(scattered, rng):
     assert labels == sorted((node, min(group)) for group in groups for node in group if node != min(group))
 
 
-def test_chains_borderline_pairs_boilerplate_and_a_crowd_of_copies(spark, rng):
+@pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 1000], ids=["one block", "many blocks"])
+def test_chains_borderline_pairs_boilerplate_and_a_crowd_of_copies(spark, rng, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
     story, boilerplate, original = prose(rng, 400), prose(rng, 80), prose(rng, 120)
     texts = [story[start : start + 104] for start in range(0, 200, 10)]
     for extra in (19, 20, 21):
@@ -88,7 +90,7 @@ def test_chains_borderline_pairs_boilerplate_and_a_crowd_of_copies(spark, rng):
 
 def test_members_unlike_every_centre_still_find_each_other_without_any_broadcast(scattered, rng, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 800)
     # With single words from a small stock, and single bins as bands, every bucket is crowded with unlike texts.
     stock = prose(rng, 14)
     sets = [frozenset(rng.sample(stock, rng.randint(6, 8))) for _ in range(70)]
