@@ -1,16 +1,16 @@
 """Stripping a page's markup down to lines: one per block of text, and the blank ones that the markup leaves behind.
 
 How a source happens to be wrapped must not matter, so the page is laid out afresh. Every edge of a layout element
-leaves a few blank lines, and so does each ``<br>`` that ends no text. The scan takes time linear in the page, and
-accepts anything: tags may be unclosed, stray or cut short.
+leaves a few blank lines, and so does each ``<br>`` that ends no text. Wrappers around the same text share their edges.
+The scan takes time linear in the page, and accepts anything: tags may be unclosed, stray or cut short.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -42,9 +42,9 @@ _AMBIGUOUS_WORDS = frozenset(
     popup promo related reply share sharing signup social sponsor sponsored subscribe widget""".split()
 )
 _FILLER_WORDS = frozenset(
-    """area articles bar block body bottom box buttons container content global icons inner item left links list main
-    page panel post posts primary reader right section site slot stories text thread top unit user wrap
-    wrapper""".split()
+    """area article articles bar block blog body bottom box buttons container content entry global icons inline inner
+    item left links list main page panel post posts primary reader right section site slot stories text thread top
+    unit user wrap wrapper""".split()
 )
 
 _BLANKS_PER_BOX_EDGE = 3
@@ -62,6 +62,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD_CHARACTER = re.compile(r"\w")
+_SENTENCE_END = re.compile(r"[.!?。]\s*+\Z")
+_MENU_SEPARATOR = re.compile("[|·•»›]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -81,7 +83,11 @@ class Line(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element, with what it inherits from those around it and sums over those inside it."""
+    """An element, with what it inherits from those around it and sums over those inside it.
+
+    ``link`` is the same object for all that lies in one link. Each side of the element needs ``edge`` blank lines,
+    and wrappers around the very same text already leave ``shared_edge``.
+    """
 
     tag: str
     parent: _Element | None = field(default=None, repr=False)
@@ -91,12 +97,16 @@ class _Element:
     is_hidden: bool = False
     in_main: bool = False
     in_article: bool = False
-    in_link: bool = False
+    in_chapter: bool = False
+    is_header: bool = False
+    link: object = None
     heading: str | None = None
     holds_title: bool = False
+    has_paragraphs: bool = False
     chars: int = 0
     blocks: int = 0
     edge: int = 0
+    shared_edge: int = 0
     is_prose: bool = False
     is_label: bool = False
 
@@ -115,10 +125,9 @@ def _open_element(tag: str, attributes: str, parent: _Element) -> _Element:
     is_named = values and tag in _BLOCKS and tag not in _HEADINGS
     names = [*values.get("class", "").split(), values.get("id", "")] if is_named else []
     is_header = tag == "header" or any(re.fullmatch(r"(?i)(site|page)?[-_]?header", name) for name in names)
-    # An article inside another is a comment on it.
-    is_furniture = tag in _FURNITURE or tag == "form" or (tag == "article" and parent.in_article)
-    is_furniture |= values.get("role") in _FURNITURE_ROLES
-    is_furniture |= is_header and not (parent.in_article or parent.in_main)
+    # The footer of a quotation names its source, and an article inside another is a comment on it.
+    is_furniture = tag in _FURNITURE and not (tag == "footer" and parent.block in ("blockquote", "figure"))
+    is_furniture |= tag == "form" or (tag == "article" and parent.in_article) or values.get("role") in _FURNITURE_ROLES
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or tag in _NOT_TEXT
     return _Element(
         tag,
@@ -129,7 +138,8 @@ def _open_element(tag: str, attributes: str, parent: _Element) -> _Element:
         is_hidden=parent.is_hidden or is_hidden or bool(_HIDING_STYLE.search(values.get("style", ""))),
         in_main=parent.in_main or tag == "main" or values.get("role") == "main",
         in_article=parent.in_article or tag == "article",
-        in_link=parent.in_link or (tag == "a" and "href" in values),
+        is_header=is_header and not (parent.in_article or parent.in_main),
+        link=object() if tag == "a" and "href" in values else parent.link,
         heading=tag if tag in _HEADINGS else parent.heading,
         holds_title=tag in ("h1", "main"),
     )
@@ -161,14 +171,20 @@ class _Page:
                 self._open[-1].chars += len(text.strip())
             if tag in _VOID or tag in ("", "html", "head", "body") or (is_end and not self._open_tags[tag]):
                 if tag in _BLOCKS:
-                    self.events.append((_Element(tag, in_article=self._open[-1].in_article), None))
-                    self._open[-1].blocks += 1
+                    self._break(tag)
             elif is_end:
                 self._close(tag)
             else:
                 self._start(tag, attributes)
         self.events.append((self.elements[0], None))
 
+    def _break(self, tag: str) -> None:
+        """End a line. A rule outside all blocks divides the page as two boxes would."""
+        parent = self._open[-1]
+        edge = 2 * _BLANKS_PER_BOX_EDGE if tag == "hr" and len(self._open_blocks) == 1 else 0
+        self.events.append((_Element(tag, parent, in_article=parent.in_article, edge=edge), None))
+        parent.blocks += 1
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a" and self._open_tags["a"]:
             self._close("a")
@@ -198,6 +214,7 @@ def _sum_up(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.holds_title |= element.holds_title
+        element.parent.has_paragraphs |= element.tag == "p"
         element.parent.blocks += max(element.blocks, element.tag in _BLOCKS and element.chars > 0)
 
 
@@ -205,6 +222,10 @@ def _own_trust(element: _Element, root: _Element) -> float:
     """Whatever wraps the page's title and most of its text is no furniture, however it is named. Nor is such a form."""
     if (element.holds_title or element.tag == "form") and 2 * element.chars > root.chars:
         return 1
+    # A header is the page's own, unless it heads a section or a box of paragraphs that is not the whole page.
+    box = element.parent
+    if element.is_header and box.tag != "section" and not (box.has_paragraphs and box.chars < root.chars):
+        return 0
     if element.trust != _DOUBTFUL:
         return element.trust
     return 1 if element.tag == "section" else _DOUBTFUL * (element.chars >= _RUNNING_TEXT_CHARS)
@@ -216,24 +237,47 @@ def _usual_edge(element: _Element) -> int:
         return 0
     if element.in_article or element.in_main != element.parent.in_main or (element.tag == "td" and element.blocks > 1):
         return _BLANKS_PER_REGION_EDGE
-    return 0 if element.tag not in _BOXES else 1 if element.in_main else _BLANKS_PER_BOX_EDGE
+    if element.tag not in _BOXES or element.parent.in_chapter:
+        return 0
+    return 1 if element.in_main else _BLANKS_PER_BOX_EDGE
+
+
+def _like_siblings(elements: Iterable[_Element]) -> list[list[_Element]]:
+    """The groups of two or more that have the same parent and classes."""
+    groups = defaultdict(list)
+    for element in elements:
+        groups[element.parent, element.classes].append(element)
+    return [group for group in groups.values() if len(group) > 1]
+
+
+def _paragraph_boxes(root: _Element, elements: list[_Element]) -> set[_Element]:
+    """Like boxes of one line each, which make up most of their parent and so serve as its paragraphs.
+
+    In the box that holds the title, the line may be a block of its own. Elsewhere that is how comments look.
+    """
+
+    def is_one_line(box: _Element) -> bool:
+        return box.blocks <= (box.parent.holds_title and box.parent.chars < root.chars)
+
+    divided = {element.parent for element in elements if element.tag in _LAYOUT and not is_one_line(element)}
+    boxes = (box for box in elements if box.tag in _BOXES and box.parent not in divided)
+    groups = (group for group in _like_siblings(boxes) if 2 * sum(box.chars for box in group) > group[0].parent.chars)
+    return set().union(*groups)
 
 
 def _lay_out(elements: list[_Element]) -> None:
     """Settle how far each element's text is trusted, whether it is prose, and how many blank lines its edges leave."""
     root, *others = elements
-    counts, chars = Counter(), Counter()
-    for element in others:
-        if element.tag in _BOXES and not element.blocks:
-            counts[element.parent, element.classes] += 1
-            chars[element.parent, element.classes] += element.chars
-    divided = {element.parent for element in others if element.tag in _LAYOUT and element.blocks}
+    paragraphs = _paragraph_boxes(root, others)
+    chapters = set().union(*_like_siblings(element for element in others if element.tag == "section"))
     for element in others:
-        parent, tag, like = element.parent, element.tag, (element.parent, element.classes)
-        own_trust = _own_trust(element, root)
+        parent, tag, own_trust = element.parent, element.tag, _own_trust(element, root)
+        if is_paragraph := element in paragraphs or (tag in _BOXES and parent in paragraphs):
+            paragraphs.add(element)
         element.trust = min(parent.trust, own_trust)
-        # Like boxes of one line each, which make up most of their parent, serve as its paragraphs.
-        is_paragraph = tag in _BOXES and counts[like] > 1 and 2 * chars[like] > parent.chars and parent not in divided
+        element.in_chapter = parent.in_chapter or element in chapters
+        if element.chars == parent.chars:
+            element.shared_edge = max(parent.shared_edge, parent.edge if parent.tag in _BLOCKS else 0)
         if element.chars:
             element.edge = _BLANKS_PER_BOX_EDGE if own_trust < 1 else 0 if is_paragraph else _usual_edge(element)
         element.is_label = element.edge > 1 and not element.blocks if tag in _BLOCKS else parent.is_label
@@ -241,13 +285,19 @@ def _lay_out(elements: list[_Element]) -> None:
         element.is_prose |= tag in _PARAGRAPHS and element.edge < _BLANKS_PER_REGION_EDGE
 
 
+def _is_row_of_links(parts: list[tuple[_Element, str]]) -> bool:
+    """Whether there are three links, or two with a separator, that do not make a sentence."""
+    links, between = {at.link for at, _ in parts if at.link}, "".join(part for at, part in parts if not at.link)
+    return len(links) >= (2 if _MENU_SEPARATOR.search(between) else 3) and not _SENTENCE_END.search(between)
+
+
 def _lines(parts: list[tuple[_Element, str]]) -> list[Line]:
     """The line of one block's text, if it has any. A row of links is set apart like a box."""
     if not (text := " ".join("".join(part for _, part in parts).split())):
         return []
-    element, links = max(parts, key=lambda part: len(part[1].strip()))[0], [part for at, part in parts if at.in_link]
+    element, links = max(parts, key=lambda part: len(part[1].strip()))[0], [part for at, part in parts if at.link]
     is_links = links and sum(map(str.isalnum, "".join(links))) >= 0.8 * sum(map(str.isalnum, text))
-    is_menu = is_links and len(links) > 2
+    is_menu = is_links and _is_row_of_links(parts)
     trust = 0 if is_menu or (is_links and not element.heading and element.block != "p") else element.trust
     weight = min(trust, _DOUBTFUL if element.is_label and not element.is_prose else 1)
     length = math.ceil(weight * (len(text) if _WORD_CHARACTER.search(text) else 1))
@@ -276,6 +326,6 @@ def strip_markup(html: str) -> list[Line]:
             parts.append((element, unescape(_shorten_numbers(text))))
             continue
         lines += _lines(parts) or _blanks(element, element.tag == "br")
-        lines += _blanks(element.parent, element.edge)
+        lines += _blanks(element.parent, max(element.edge - element.shared_edge, 0))
         parts = []
     return lines

@@ -45,11 +45,16 @@ COMMENT = f"<div><div>A reader</div><p>{ASIDE}</p></div>"
         f"<div>{STORY}</div><div>{f'<div><p>{ASIDE}</p></div>' * 9}</div>",
         f'<main><div class="sidebar-wrap"><article class="sponsored">{STORY}</article><aside>{ASIDE}</aside></div>',
         f'<div>{STORY}</div><div id="comments"><article>{ASIDE * 9}</article></div>',
+        f"<ul>{LINKS}</ul><hr>{STORY}<hr><p>Copyright 2020 Example Ltd.</p>",
+        f"<p><a href=/>Home</a> | <a href=/in>Login</a></p>{STORY}<p><a href=/p>Privacy</a> · <a href=/t>Terms</a>",
+        f'<article>{STORY}<div class="article-comments">{COMMENT}</div></article><div class="blog-footer"><p>{ASIDE}',
+        f"<div><header><h1>Site</h1></header>{STORY}</div>",
     ],
     ids=[
         *("semantic", "main", "class names", "bare divs", "lone lines", "table", "wrappers", "teasers"),
         *("only teasers are articles", "inside", "nested articles", "parts", "raw text", "sections"),
         *("flat", "interrupted", "outweighed", "misleading names", "only comments are articles"),
+        *("rules", "short menus", "compound names", "header in a wrapper"),
     ],
 )
 def test_the_article_is_found(html):
@@ -71,14 +76,31 @@ TWO = f"<p>{FIRST}</p><p>{SECOND}</p>"
         f'{STORY}<p><a href="/1">The first source</a></p><p><a href="/2">The second source</a></p>',
         f"{STORY}<h2>To be continued</h2>",
         f'{STORY}<ul><li>Salt<li><a href="/p">Pepper</a><li>Oil</ul><table><tr><td>1<td>2</table>{TWO}',
+        f"<div class=row><div class=col>{STORY}</div></div><div class=row><div class=col>{TWO}</div></div>",
+        "<h1>Title</h1>" + "".join(f"<div><div><p>{text}</p></div></div>" for text in (FIRST, SECOND, "End.")),
+        "<h1>Title</h1>" + f"<section><header><h2>Part</h2></header><div>{TWO}</div><div>{TWO}</div></section>" * 3,
+        f"<header><h1>Title</h1></header>{TWO}",
+        f"{STORY}<blockquote><p>{FIRST}</p><footer>The mayor</footer></blockquote>{TWO}",
+        f"{STORY}<p><a href=/1>Anna Berg</a>, <a href=/2>Carl Dunn</a> and <a href=/3>Eva Fisk</a>.</p>",
+        f"{STORY}<p><a href=/1>The <b>only</b> source</a></p>",
+        f"{STORY}<hr><p>A note.</p>",
+    ],
+    ids=[
+        *("named sections", "ambiguous name", "named span", "three parts", "two parts", "links", "heading", "lists"),
+        *("grid", "boxed paragraphs", "chapters", "header", "quotation", "linked names", "styled link", "rule"),
     ],
-    ids=["named sections", "ambiguous name", "named span", "three parts", "two parts", "links", "heading", "lists"],
 )
 def test_nothing_of_an_article_is_lost(article, wrapper):
     html = f"<nav><ul>{LINKS}</ul></nav><{wrapper}>{article}</{wrapper}><footer>{ASIDE}</footer>"
     assert main_text(html) == all_text(article)
 
 
+@pytest.mark.parametrize("depth", [1, 2, 7])
+def test_the_depth_of_wrappers_does_not_matter(depth):
+    parts = (f"<ul>{LINKS}</ul>", STORY, TWO, COMMENT * 9, ASIDE)
+    assert main_text("".join("<div>" * depth + part + "</div>" * depth for part in parts)) == all_text(STORY + TWO)
+
+
 def plain_line_blocks(lines):
     """The heaviest run of lines whose windows hold over 32 characters, for a page with one that surges."""
     runs = [[]]
