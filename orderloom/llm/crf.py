@@ -3,10 +3,15 @@
 A token is a column of feature numbers. A labelling scores the sum of its tokens' feature weights and of the
 transitions between neighbouring labels. Sequences are laid out step by step, longest first, so that one array
 operation advances all that are still running and none needs padding.
+
+A long sequence would take one such step per token, so it is decoded in pieces side by side. Each piece starts from a
+guess, and is done again while what the piece before hands over differs from that. Best paths soon merge, so twice is
+usually enough (Maleki, Musuvathi and Mytkowicz, 2014), and the labels are always those of one unbroken pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,6 +24,10 @@ L2_PENALTY = 1e-4
 
 _SEQUENCES_PER_UPDATE = 128
 _LEARNING_RATE = 0.3
+_PIECE_TOKENS = 128
+
+# From some tokens' scores, a column each, what they add to the scores of their neighbours.
+_Message = Callable[[np.ndarray], np.ndarray]
 
 
 def _by_step(offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
@@ -32,6 +41,43 @@ def _by_step(offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]
     return order, [(slice(before, before + stop - start), slice(start, stop)) for (before, _), (start, stop) in places]
 
 
+def _sweep_pieces(scores: np.ndarray, goes_on: np.ndarray, message: _Message) -> np.ndarray:
+    """Each token's row of scores, plus the message from the total of the one before if the sequence ``goes_on``."""
+    places = np.arange(len(scores))
+    depths = places - np.maximum.accumulate(places * ~goes_on)
+    bounds = np.append(np.flatnonzero(depths % _PIECE_TOKENS == 0), len(scores))
+    stale, sequels = np.arange(len(bounds) - 1), np.flatnonzero(depths[bounds[:-1]])
+    totals, received = np.empty(scores.shape, scores.dtype), np.zeros_like(scores[: len(stale)])
+    while len(stale):
+        tokens, offsets = indices_of_runs(bounds[stale], bounds[stale + 1])
+        order, steps = _by_step(offsets)
+        tokens = tokens[order]
+        laid_out = np.ascontiguousarray(scores.take(tokens, axis=0).T)
+        laid_out[:, : len(stale)] += received[np.searchsorted(bounds, tokens[: len(stale)])].T
+        for before, now in steps:
+            laid_out[:, now] += message(laid_out[:, before])
+        totals[tokens] = laid_out.T
+        sequels = sequels[sequels > stale[0]]
+        sent = message(totals[bounds[sequels] - 1].T).T
+        stale = sequels[(sent != received[sequels]).any(axis=1)]
+        received[sequels] = sent
+    return totals
+
+
+def _sweep(
+    batches: Iterable[np.ndarray], goes_on: np.ndarray, message: _Message, opening: np.ndarray | int = 0
+) -> Iterator[np.ndarray]:
+    """``_sweep_pieces`` over consecutive batches, which it uses up. A sequence's first token gets ``opening``."""
+    start, handed_over = 0, 0
+    for scores in batches:
+        own, start = goes_on[start : start + len(scores)], start + len(scores)
+        scores[~own] += opening
+        scores[0] += handed_over if own[0] else 0
+        totals = _sweep_pieces(scores, own, message)
+        handed_over = message(totals[-1:].T)[:, 0]
+        yield totals
+
+
 @dataclass(frozen=True)
 class ChainCrf:
     """``weights`` has a row per feature and a column per label. ``transitions`` scores going from row to column.
@@ -43,34 +89,37 @@ class ChainCrf:
     transitions: np.ndarray
     openings: np.ndarray
 
-    def _emissions(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _emissions(self, features: np.ndarray) -> np.ndarray:
         scores = self.weights.take(features[0], axis=0)
         for numbers in features[1:]:
             scores += self.weights.take(numbers, axis=0)
-        scores[offsets[:-1]] += self.openings
         return scores
 
-    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The best labelling of each sequence between consecutive ``offsets``, by the Viterbi algorithm."""
-        order, steps = _by_step(offsets)
-        best = np.ascontiguousarray(self._emissions(features, offsets).take(order, axis=0).T)
-        for before, now in steps:
-            best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-        chosen = np.empty(len(order), np.intp)
-        for before, now in reversed(steps):
-            chosen[now] = best[:, now].argmax(axis=0)
-            best[:, before] += self.transitions.take(chosen[now], axis=1)
-        firsts = slice(steps[0][1].start if steps else None)
-        chosen[firsts] = best[:, firsts].argmax(axis=0)
-        labels = np.empty(len(order), np.uint8)
-        labels[order] = chosen
-        return labels
+    def _best_moves_from(self, scores: np.ndarray) -> np.ndarray:
+        # Only differences matter, and scores that grew along a sequence would lose them to rounding.
+        return ((scores - scores.max(axis=0))[:, None] + self.transitions[:, :, None]).max(axis=0)
+
+    def _moves_to_best(self, scores: np.ndarray) -> np.ndarray:
+        return self.transitions.take(scores.argmax(axis=0), axis=1)
+
+    def decode(self, batches: Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+        """The best labelling of each sequence between consecutive ``offsets``, by the Viterbi algorithm.
+
+        The tokens' features come in ``batches``, which may end anywhere. Only their scores are kept.
+        """
+        goes_on = np.ones(offsets[-1] + 1, bool)
+        goes_on[offsets] = False
+        forward = list(_sweep(map(self._emissions, batches), goes_on, self._best_moves_from, self.openings))
+        backward = _sweep((best[::-1] for best in reversed(forward)), goes_on[::-1], self._moves_to_best)
+        labels = (totals.argmax(axis=1).astype(np.uint8) for totals in backward)
+        return np.concatenate([np.empty(0, np.uint8), *labels])[::-1]
 
     def gradient(self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """That of the labels' negative log-likelihood, for the weights and the transitions, by forward-backward."""
         order, steps = _by_step(offsets)
-        emissions, moves = self._emissions(features, offsets)[order], np.exp(self.transitions)
         features, labels = features[:, order], labels[order]
+        emissions, moves = self._emissions(features), np.exp(self.transitions)
+        emissions[: len(offsets) - 1] += self.openings
         odds = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         forward, backward = odds / odds.sum(axis=1, keepdims=True), np.ones_like(odds)
         for before, now in steps:

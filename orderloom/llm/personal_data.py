@@ -89,14 +89,9 @@ class Tagger:
     words: np.ndarray
     crf: ChainCrf
 
-    def _decode(self, tokens: Tokens) -> np.ndarray:
-        cuts = np.flatnonzero(np.diff(tokens.lines[:-1] // _TOKENS_AT_ONCE)) + 1
-        batches = (tokens.lines[first : last + 1] for first, last in pairwise([0, *cuts.tolist(), len(tokens.lines)]))
-        return np.concatenate([self.crf.decode(tokens.features(at, self.words)[0], at - at[0]) for at in batches])
-
     def _learnt_spans(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         tokens = Tokens.of(texts)
-        labels = self._decode(tokens)
+        labels = self.crf.decode(tokens.feature_batches(self.words, _TOKENS_AT_ONCE), tokens.lines)
         kinds = (labels + 1) // 2
         goes_on = np.append((labels % 2 == 0) & (kinds > 0), False)
         firsts, lasts = (np.flatnonzero((kinds > 0) & ~edge) for edge in (goes_on[:-1], goes_on[1:]))

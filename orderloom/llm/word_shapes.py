@@ -7,6 +7,7 @@ character it has, or which sign it is, and whether it touches the token before.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ _KEY_MASKS = np.array([2 ** (8 * chars) - 1 for chars in range(_KEY_CHARS + 1)],
 # The neighbours whose shapes and whose words describe a token.
 _SHAPE_PLACES = (-2, -1, 0, 1, 2)
 _WORD_PLACES = (-3, -2, -1, 0, 1, 2)
+_REACH = max(map(abs, _SHAPE_PLACES + _WORD_PLACES))
 
 
 def _form_of(character: str) -> int:
@@ -94,13 +96,12 @@ class Tokens:
         """A column of feature numbers for each token of some consecutive ``lines``, and a bound on those numbers."""
         tokens, lengths = slice(lines[0], lines[-1]), np.diff(lines)
         # Lines are set apart by zeros, which is what a token sees of a neighbour beyond its line.
-        margin = max(map(abs, _SHAPE_PLACES + _WORD_PLACES))
-        places = np.arange(lengths.sum()) + np.repeat(margin * np.arange(1, len(lines)), lengths)
+        places = np.arange(lengths.sum()) + np.repeat(_REACH * np.arange(1, len(lines)), lengths)
 
         def neighbours(values: np.ndarray, distances: tuple[int, ...]) -> list[np.ndarray]:
-            spaced = np.zeros(len(places) + margin * len(lines), np.int32)
+            spaced = np.zeros(len(places) + _REACH * len(lines), np.int32)
             spaced[places] = values
-            return [spaced[margin + distance :].take(places - margin) for distance in distances]
+            return [spaced[_REACH + distance :].take(places - _REACH) for distance in distances]
 
         nearest = np.searchsorted(words, self.keys[tokens], "right") - 1
         shapes = neighbours(self.shapes[tokens], _SHAPE_PLACES)
@@ -112,3 +113,9 @@ class Tokens:
         ]
         bases = offsets_of([bound for rows, bound in groups for _ in rows]).astype(np.int32)
         return np.stack([row for rows, _ in groups for row in rows]) + bases[:-1, None], int(bases[-1])
+
+    def feature_batches(self, words: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """The ``features`` of all tokens, so many at a time however long their lines are."""
+        for start in range(0, len(self.starts), size):
+            lines = np.unique(self.lines.clip(start - _REACH, start + size + _REACH))
+            yield self.features(lines, words)[0][:, start - lines[0] :][:, :size]

@@ -4,6 +4,7 @@ Every name, address, number and secret here is made up.
 """
 
 import re
+from dataclasses import astuple
 from itertools import pairwise, product
 
 import numpy as np
@@ -45,7 +46,39 @@ def all_labellings(crf, features):
 def test_decoding_finds_the_best_of_all_labellings(seed):
     crf, features = small_field(seed)
     scored = [all_labellings(crf, features[:, start:stop]) for start, stop in pairwise(OFFSETS)]
-    assert crf.decode(features, OFFSETS).tolist() == [label for each in scored for label in max(each, key=each.get)]
+    assert crf.decode([features], OFFSETS).tolist() == [label for each in scored for label in max(each, key=each.get)]
+
+
+def plain_viterbi(crf, features):
+    first, *others = crf.weights.astype(float)[features].sum(axis=0)
+    best, pointers = first + crf.openings, []
+    for emission in others:
+        moves = best[:, None] + crf.transitions
+        best = moves.max(axis=0) + emission
+        pointers.append(moves.argmax(axis=0))
+    labels = [best.argmax()]
+    for pointer in reversed(pointers):
+        labels.append(pointer[labels[-1]])
+    return labels[::-1]
+
+
+@pytest.mark.parametrize("stickiness", [0, 6, 1000], ids=["paths merge", "paths merge late", "paths never merge"])
+@pytest.mark.parametrize("piece, batches", [(1, 1), (3, 7), (16, 2), (128, 1), (128, 700)])
+def test_pieces_and_batches_give_the_labels_of_one_unbroken_pass(monkeypatch, stickiness, piece, batches):
+    monkeypatch.setattr("orderloom.llm.crf._PIECE_TOKENS", piece)
+    # Sums of these weights are exact, so rounding breaks no ties.
+    crf = ChainCrf(*(np.round(64 * weights) / 64 for weights in astuple(small_field(piece)[0])))
+    offsets = np.array([0, 1, 300, 302, 700])
+    crf.transitions[np.diag_indices(3)] = stickiness
+    features = np.random.default_rng(batches).integers(6, size=(2, offsets[-1]))
+    wanted = [label for start, stop in pairwise(offsets) for label in plain_viterbi(crf, features[:, start:stop])]
+    assert crf.decode(np.array_split(features, batches, axis=1), offsets).tolist() == wanted
+
+
+def test_small_differences_still_count_at_the_end_of_a_long_sequence():
+    crf = ChainCrf(np.float32([[100, 100.01], [100.01, 100]]), np.zeros((2, 2), np.float32), np.zeros(2, np.float32))
+    features = np.random.default_rng(0).integers(2, size=(1, 100_000))
+    assert (crf.decode([features], np.array([0, 100_000])) == 1 - features[0]).all()
 
 
 def test_the_gradient_is_that_of_the_likelihood_over_all_labellings():
