@@ -4,6 +4,9 @@ A text's strength is linear in its features, and the chance that one text is pre
 logistic function of the difference in strength. The weights minimise the logistic loss on the feature
 differences of a bounded sample of pairs. Strengths only rank texts, so the cut between kept and rejected
 is a quantile of the strengths of the whole corpus.
+
+The preferred texts also give a profile of character n-grams. How familiar a text is to it is among the features, so
+gibberish ranks low even if no pair shows any. So does a language that none of the preferred texts is in.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.gram_profile import NO_PROFILE, GramProfile
 from orderloom.llm.tasks import flat_lists, map_texts, offsets_of, rows_as_lists
 from orderloom.llm.text_features import FEATURE_COUNT, describe_texts
 from orderloom.operators.joins import drop_listed, join_to_one
 from orderloom.operators.parallelism import spread
-from orderloom.session import write_out
+from orderloom.session import Scratch, write_out
 
 # The most preference pairs that are fitted on. They and their documents' features are held in one process.
 MAX_PAIRS = 20_000
@@ -34,17 +38,18 @@ _MAX_STRENGTH = 128
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``weights`` of the features, and the ``threshold`` of strength below which a text is rejected."""
+    """The features' ``weights`` and ``profile``, and the ``threshold`` of strength below which a text is rejected."""
 
     weights: tuple[float, ...]
     threshold: float = 0.0
+    profile: GramProfile = NO_PROFILE
 
     def strength(self) -> Column:
         """The strength of the whole ``text``, which is the only input. Null counts as the empty text."""
-        weights = np.array(self.weights)
+        weights, profile = np.array(self.weights), self.profile
 
         def strengths(texts: pa.Array) -> pa.Array:
-            exact = (describe_texts(texts) * weights).sum(axis=1).clip(-_MAX_STRENGTH, _MAX_STRENGTH)
+            exact = (describe_texts(texts, profile) * weights).sum(axis=1).clip(-_MAX_STRENGTH, _MAX_STRENGTH)
             return pa.array(np.round(exact * _STEPS_PER_UNIT) / _STEPS_PER_UNIT)
 
         return map_texts(strengths, "double")
@@ -116,17 +121,21 @@ def fit_ranking(
     document are ignored, and an id with several texts stands for the greatest. Without pairs, all texts tie.
     """
     sample = pairs.select("winner", "loser").orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
-    ids = sample.selectExpr("explode(array(winner, loser)) AS doc_id")
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    features = map_texts(lambda part: rows_as_lists(describe_texts(part)), "array<double>")
-    described = spread(texts, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    table = described.select("doc_id", features.alias("features")).toArrow()
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.write(sample)
+        roles = sample.selectExpr("stack(2, winner, true, loser, false) AS (doc_id, wins)")
+        ids = roles.groupBy("doc_id").agg(F.max("wins").alias("wins"))
+        named = spread(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"), "doc_id")
+        texts = scratch.write(named.groupBy("doc_id", "wins").agg(F.max("text").alias("text")))
+        profile = GramProfile.of(texts.where("wins"))
+        features = map_texts(lambda part: rows_as_lists(describe_texts(part, profile)), "array<double>")
+        table, preferences = texts.select("doc_id", features.alias("features")).toArrow(), sample.collect()
 
     matrix = flat_lists(table["features"].combine_chunks())[0].reshape(-1, FEATURE_COUNT)
     row_of = {doc_id: row for row, doc_id in enumerate(table["doc_id"].to_pylist())}
-    known = [(row_of[winner], row_of[loser]) for winner, loser in sample.collect() if {winner, loser} <= row_of.keys()]
+    known = [(row_of[winner], row_of[loser]) for winner, loser in preferences if {winner, loser} <= row_of.keys()]
     winners, losers = np.array(known, np.intp).reshape(-1, 2).T
-    return QualityModel(tuple(_fit_weights(matrix[winners] - matrix[losers], l2_penalty).tolist()))
+    return QualityModel(tuple(_fit_weights(matrix[winners] - matrix[losers], l2_penalty).tolist()), profile=profile)
 
 
 def _histogram(rows: DataFrame, *totals: Column) -> list[np.ndarray]:

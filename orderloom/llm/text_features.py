@@ -1,4 +1,4 @@
-"""Numbers that describe how a whole text is made up, in any language. Each lies roughly between 0 and 1."""
+"""Numbers that describe how a whole text is made up, in any language. None is much larger than 1."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from orderloom.llm.tasks import flat_bytes
+from orderloom.llm.gram_profile import GRAM_BYTES, GramProfile
+from orderloom.llm.tasks import flat_bytes, offsets_of
 from orderloom.llm.words import chain_hashes, hash_words
 
 _SENTENCE_MARKS = ".,;:'\"()-"
@@ -24,46 +26,61 @@ _CHARACTER_CLASSES = (
 _WORD_BUCKETS = 128
 _STATISTICS = 7
 
-FEATURE_COUNT = len(_CHARACTER_CLASSES) + _WORD_BUCKETS + _STATISTICS
+FEATURE_COUNT = len(_CHARACTER_CLASSES) + _WORD_BUCKETS + _STATISTICS + len(GRAM_BYTES)
 
 
-def _run_lengths(values: np.ndarray) -> np.ndarray:
-    """How often each distinct value occurs."""
-    ordered = np.sort(values)
-    ends = np.flatnonzero(ordered[1:] != ordered[:-1])
-    return np.concatenate([ends, [len(values) - 1]]) - np.concatenate([[-1], ends])
+def _owners(offsets: np.ndarray) -> np.ndarray:
+    """For each value, the number of its text."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def _statistics(text: np.ndarray, words: np.ndarray, triples: np.ndarray) -> tuple[float, ...]:
-    lines, counts, total = text.tobytes().split(b"\n"), _run_lengths(words), len(words) + 1
-    return (
-        np.log1p(len(words)) / 10,
-        np.log1p(len(text) / total) / 3,
-        (len(words) - np.count_nonzero(counts)) / total,
-        max(counts.max() - 1, 0) / total,
-        np.count_nonzero(words[1:] == words[:-1]) / total,
-        (len(triples) - np.count_nonzero(_run_lengths(triples))) / total,
-        1 - len(set(lines)) / len(lines),
-    )
+def _count_by_text(values: np.ndarray, offsets: np.ndarray, bound: int) -> np.ndarray:
+    """A row per text that says how often it has each value below the bound."""
+    cells = np.repeat(np.arange(len(offsets) - 1) * bound, np.diff(offsets))
+    cells += values
+    return np.bincount(cells, minlength=(len(offsets) - 1) * bound).reshape(-1, bound)
 
 
-def describe_texts(texts: pa.Array) -> np.ndarray:
-    """A row of ``FEATURE_COUNT`` numbers per text, which depend on that text alone.
+def _repeats(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, how many values repeat an earlier one, and how many of those the commonest accounts for."""
+    keys, counts = np.unique(owners << 32 | hashes.astype(np.uint32), return_counts=True)
+    owners, repeats, most = keys[counts > 1] >> 32, counts[counts > 1] - 1, np.zeros(n_texts, np.int64)
+    np.maximum.at(most, owners, repeats)
+    return np.bincount(owners, repeats, n_texts), most
 
-    They are the shares of character classes and of hashed words; the number and mean length of words; and the
-    shares of repeated words, of the commonest word, of stuttered words, of repeated triples and of repeated lines.
+
+def _repeated_lines(texts: pa.Array) -> np.ndarray:
+    lines = pc.split_pattern(texts, "\n")
+    counts, numbers = pc.list_value_length(lines).to_numpy(), lines.flatten().dictionary_encode().indices.to_numpy()
+    return _repeats(numbers, _owners(offsets_of(counts)), len(texts))[0] / counts
+
+
+def _statistics(texts: pa.Array, words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    owners, totals = _owners(offsets), np.diff(offsets) + 1
+    triples, is_whole = chain_hashes([words[:-2], words[1:-1], words[2:]]), owners[:-2] == owners[2:]
+    is_stutter = (words[1:] == words[:-1]) & (owners[1:] == owners[:-1])
+    return [
+        np.log(totals) / 10,
+        np.log1p(pc.binary_length(texts).to_numpy() / totals) / 3,
+        *(repeats / totals for repeats in _repeats(words, owners, len(texts))),
+        np.bincount(owners[1:][is_stutter], minlength=len(texts)) / totals,
+        _repeats(triples[is_whole], owners[2:][is_whole], len(texts))[0] / totals,
+        _repeated_lines(texts),
+    ]
+
+
+def describe_texts(texts: pa.Array, profile: GramProfile) -> np.ndarray:
+    """A row of ``FEATURE_COUNT`` numbers per text, which depend on no other text.
+
+    They are the shares of character classes and of hashed words; the number and mean length of words; the shares of
+    repeated words, of the commonest word, of stuttered words, of repeated triples and of repeated lines; and how
+    familiar the text's character n-grams are to the ``profile``.
     """
     (data, offsets), (words, word_offsets) = flat_bytes(texts), hash_words(texts)
-    triples = chain_hashes([words[:-2], words[1:-1], words[2:]])
-    buckets = (words % np.uint64(_WORD_BUCKETS)).astype(np.intp)
-    byte_counts, word_counts = np.zeros((len(texts), 256)), np.zeros((len(texts), _WORD_BUCKETS))
-    statistics = np.zeros((len(texts), _STATISTICS))
-    for row in range(len(texts)):
-        text, (first, stop) = data[offsets[row] : offsets[row + 1]], word_offsets[row : row + 2]
-        byte_counts[row] = np.bincount(text, minlength=256)
-        word_counts[row] = np.bincount(buckets[first:stop], minlength=_WORD_BUCKETS)
-        statistics[row] = _statistics(text, words[first:stop], triples[first : max(first, stop - 2)])
+    byte_counts = _count_by_text(data, offsets, 256)
     class_counts = np.stack([byte_counts[:, list(signs.encode())].sum(axis=1) for signs in _CHARACTER_CLASSES], axis=1)
+    word_counts = _count_by_text((words % np.uint64(_WORD_BUCKETS)).astype(np.intp), word_offsets, _WORD_BUCKETS)
     # A few signs or words say little, so the shares of a very short text are damped.
-    class_shares = class_counts / (np.diff(offsets)[:, None] + 10)
-    return np.hstack([np.sqrt(class_shares), word_counts / (np.diff(word_offsets)[:, None] + 10), statistics])
+    n_bytes, n_words = np.diff(offsets)[:, None] + 10, np.diff(word_offsets)[:, None] + 10
+    shares = np.sqrt(class_counts / n_bytes), word_counts / n_words
+    return np.column_stack([*shares, *_statistics(texts, words, word_offsets), *profile.familiarity(texts)])

@@ -1,9 +1,14 @@
 """The ranking on held-out documents, and the threshold against sorting. Hand-written texts are made up."""
 
+from collections import Counter
+from itertools import pairwise
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderloom.llm.gram_profile import NO_PROFILE, GramProfile, count_grams
 from orderloom.llm.quality import (
     QualityModel,
     cut_at_quantile,
@@ -12,7 +17,7 @@ from orderloom.llm.quality import (
     preference_pairs,
     train_on_labels,
 )
-from orderloom.llm.queries import quality_scores, read_corpus_table
+from orderloom.llm.queries import quality_scores, read_corpus_table, train_quality_model
 from orderloom.llm.text_features import describe_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 from tests.support.rows import values
@@ -25,9 +30,58 @@ def spoilt(rng, share):
 
 
 def test_features_are_finite_and_depend_on_their_own_text_alone():
-    together = describe_texts(pa.array(ODD_TEXTS[1:]))
+    texts = [*ODD_TEXTS[1:], "", "a a", "a", "a", ""]
+    profile = GramProfile(count_grams(pa.array(texts)))
+    together = describe_texts(pa.array(texts), profile)
     assert np.isfinite(together).all()
-    assert (together == np.vstack([describe_texts(pa.array([text])) for text in ODD_TEXTS[1:]])).all()
+    assert (together == np.vstack([describe_texts(pa.array([text]), profile) for text in texts])).all()
+
+
+def plain_repetition(text):
+    words, lines = text.encode().lower().split(), text.split("\n")
+    triples = list(zip(words, words[1:], words[2:]))
+    repeats = (
+        len(words) - len(set(words)),
+        max(Counter(words).values(), default=1) - 1,
+        sum(word == following for word, following in pairwise(words)),
+        len(triples) - len(set(triples)),
+    )
+    return [*(count / (len(words) + 1) for count in repeats), 1 - len(set(lines)) / len(lines)]
+
+
+def test_repetition_is_counted_as_it_would_be_text_by_text(rng):
+    texts = [*ODD_TEXTS[1:], *("".join(rng.choices("aAb \n", k=size)) for size in range(200))]
+    shares = describe_texts(pa.array(texts), NO_PROFILE)[:, -7:-2]
+    assert shares == pytest.approx(np.array([plain_repetition(text) for text in texts]))
+
+
+def test_no_n_gram_runs_from_one_text_into_the_next():
+    pairs, triples = count_grams(pa.array(["ABab", "", "a", "ba"]))
+    assert sorted(pairs[pairs > 0]) == [2, 2] and sorted(triples[triples > 0]) == [1, 1]
+
+
+@pytest.mark.parametrize("texts", [ODD_TEXTS * 2, []], ids=["odd", "empty"])
+def test_a_tables_profile_is_that_of_its_texts_taken_together(spark, texts):
+    together, probes = pa.array([text or "" for text in texts], pa.string()), pa.array(ODD_TEXTS[1:])
+    profiles = GramProfile.of(documents(spark, enumerate(texts))), GramProfile(count_grams(together))
+    assert np.array_equal(*(profile.familiarity(probes) for profile in profiles))
+
+
+def test_keyboard_mash_is_rejected_although_no_label_shows_any(spark, data_root, rng):
+    model, _ = train_quality_model(spark, str(data_root / "sf0.1"))
+    mash = [
+        " ".join("".join(rng.choices(keys, k=rng.randint(3, 9))) for _ in range(words))
+        for keys in ("asdfghjkl", ascii_lowercase)
+        for words in (12, 200)
+    ]
+    sound = "The harbour was rebuilt in the spring, after the storm had torn away both of its wooden piers."
+    assert values(model.keep_good(documents(spark, enumerate([*mash, sound]))), "text") == [sound]
+
+
+def test_a_few_labels_do_not_turn_the_ranking_against_rarer_languages(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    verdicts = quality_scores(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    assert verdicts.where("held_out AND predicted <> quality").isEmpty()
 
 
 def test_preferences_alone_teach_a_ranking(spark, rng):
@@ -42,12 +96,12 @@ def test_preferences_alone_teach_a_ranking(spark, rng):
 def test_the_fit_is_that_of_plain_gradient_descent(spark, rng):
     texts = [spoilt(rng, n / 20) for n in range(20)]
     preferences = [rng.sample(range(20), 2) for _ in range(10)] + [sorted(rng.sample(range(20), 2)) for _ in range(40)]
-    features = describe_texts(pa.array(texts))
+    pairs = table(spark, "winner long, loser long", preferences)
+    model = fit_ranking(documents(spark, enumerate(texts)), pairs, l2_penalty=0.01)
+    features = describe_texts(pa.array(texts), model.profile)
     differences, weights = np.array([features[a] - features[b] for a, b in preferences]), np.zeros(features.shape[1])
     for _ in range(3000):
         weights += (differences.T / (1 + np.exp(differences @ weights))).mean(axis=1) - 0.01 * weights
-    pairs = table(spark, "winner long, loser long", preferences)
-    model = fit_ranking(documents(spark, enumerate(texts)), pairs, l2_penalty=0.01)
     assert model.weights == pytest.approx(weights, abs=1e-3)
 
 
