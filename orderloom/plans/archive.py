@@ -1,4 +1,4 @@
-"""Moving old, settled orders out of the live tables, and back when they gain a line.
+"""Moving old, settled orders out of the live tables, and back when they gain a line or an invoice of theirs changes.
 
 Both places change as one, so a stopped job is just run again. Each place is whole by itself: a row's parents are
 always where the row is, if need be as a copy. Loads count archived rows as stored, and so never load them again.
@@ -14,9 +14,18 @@ from orderloom.catalog import query
 from orderloom.functions.amounts import as_total
 from orderloom.operators.joins import absent_from, join_to_stored, mentioned_in, union_all
 from orderloom.plans.id_source import HighestIds
-from orderloom.plans.maintenance import SUPPLIER_REDIRECTS
 from orderloom.reports.facts import billed_lines
-from orderloom.schema import ARCHIVE, INVOICE, INVOICE_LINE, LEDGER_TABLES, LINE, ORDER, SUPPLIER, Table
+from orderloom.schema import (
+    ARCHIVE,
+    INVOICE,
+    INVOICE_LINE,
+    LEDGER_TABLES,
+    LINE,
+    ORDER,
+    SUPPLIER,
+    SUPPLIER_REDIRECTS,
+    Table,
+)
 from orderloom.session import released_afterwards, write_out
 from orderloom.sources.tables import Ledger, archived_paths, read_paths
 from orderloom.sources.warehouse import Draft, Snapshot, Warehouse, scratch_warehouse
@@ -39,6 +48,14 @@ def ledgers_by_place(tables: Snapshot) -> dict[str, Ledger]:
     return {"live": tables.ledger, "archive": Ledger(lambda table: tables.read(ARCHIVE[table]))}
 
 
+def with_surviving_suppliers(tables: Snapshot, orders: DataFrame) -> DataFrame:
+    """The orders, in which any supplier that has meanwhile been folded into another gives way to that one."""
+    if not tables.folders_of(SUPPLIER_REDIRECTS):
+        return orders
+    redirected = join_to_stored(orders, tables.read(SUPPLIER_REDIRECTS), SUPPLIER.key, "left", row_id=ORDER.key)
+    return redirected.withColumn(SUPPLIER.key, F.coalesce("surviving_id", SUPPLIER.key)).drop("surviving_id")
+
+
 def settled_orders(ledger: Ledger, before: date) -> DataFrame:
     """The ids of the closed orders dated before that day that have no pending invoice."""
     closed = ledger.orders.where((F.col("order_date") < before) & (F.col("status") == "Closed")).select(ORDER.key)
@@ -86,11 +103,17 @@ def restore_orders(draft: Draft, wanted: DataFrame) -> None:
         return
     moved = _take_orders(draft, ARCHIVE, returning)
     moved[INVOICE] = draft.lacking(INVOICE, moved[INVOICE], [INVOICE.key])
-    redirected = join_to_stored(moved[ORDER], draft.read(SUPPLIER_REDIRECTS), SUPPLIER.key, "left", row_id=ORDER.key)
-    moved[ORDER] = redirected.withColumn(SUPPLIER.key, F.coalesce("surviving_id", SUPPLIER.key))
+    moved[ORDER] = with_surviving_suppliers(draft, moved[ORDER])
     draft.append(moved)
 
 
+def restore_invoices(draft: Draft, wanted: DataFrame) -> None:
+    """Bring back all archived orders that the ``invoice_id`` values of ``wanted`` bill, so no copy of those stays."""
+    if draft.folders_of(ARCHIVE[ORDER]):
+        bills = mentioned_in(draft.read(ARCHIVE[INVOICE_LINE]), wanted, INVOICE.key, row_id=INVOICE_LINE.key)
+        restore_orders(draft, mentioned_in(draft.read(ARCHIVE[LINE]), bills, LINE.key))
+
+
 def order_summaries(ledger: Ledger, highest_old_line_id: int) -> DataFrame:
     """Per order: its id, reference, ``line_count``, ``lines_added`` above that id, and ``invoiced_total``."""
     billed = ledger.link(LINE.key).join_parents(ledger.invoice_lines, ledger.lines)

@@ -9,15 +9,14 @@ from orderloom.functions.text import match_key
 from orderloom.operators.constraints import good_rows, text_rules, with_problems
 from orderloom.operators.joins import join_to_one
 from orderloom.operators.merge import last_per_key, update_matching
+from orderloom.plans.archive import restore_invoices, whole_ledger
 from orderloom.plans.feed import IS_INVOICED_LINE, clean_lines
 from orderloom.plans.repeats import LINE_KEY, invoices_of, lines_of, orders_mentioned
-from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, Table, number
+from orderloom.schema import FEED, INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, SUPPLIER_REDIRECTS
 from orderloom.session import checkpoint, write_out
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Warehouse, scratch_warehouse
 
-SUPPLIER_REDIRECTS = Table("supplier_redirect", number("supplier_id"), number("surviving_id"))
-
 _STATE = ("invoice_status", "invoice_hold_reason")
 
 
@@ -36,9 +35,14 @@ def invoice_state_changes(feed: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def merge_invoice_states(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Write the invoice table with the feed's latest statuses and hold reasons; the changes made."""
+    """Write the invoice table with the feed's latest statuses and hold reasons; the changes made.
+
+    An archived invoice that changes returns to the live tables with the orders that it bills. Those that are still
+    settled leave again the next time that orders are archived.
+    """
     with warehouse.change() as draft:
-        changes = checkpoint(invoice_state_changes(feed, draft.ledger))
+        changes = checkpoint(invoice_state_changes(feed, whole_ledger(draft)))
+        restore_invoices(draft, changes)
         draft.replace({INVOICE: update_matching(draft.read(INVOICE), changes, ["invoice_id"])})
     return changes
 

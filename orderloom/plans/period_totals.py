@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from orderloom.catalog import query
 from orderloom.functions.dates import month_of
+from orderloom.plans.archive import whole_ledger, with_surviving_suppliers
 from orderloom.plans.migration import Stage, migrate
 from orderloom.schema import FEED, MONEY_TOTAL, ORDER, SUPPLIER, Field, Table, number, text
 from orderloom.sources.tables import read_table
@@ -40,10 +41,12 @@ def update_period_totals(warehouse: Warehouse, rebuild: bool = False) -> None:
     """Build the table, or rewrite just the months that have gained orders since the last call.
 
     Those months are recomputed and not added to, so a repeated call counts nothing twice. Pass
-    ``rebuild`` after changing stored rows, for instance after folding suppliers together.
+    ``rebuild`` after changing stored rows, for instance after folding suppliers together. Archived orders
+    count like live ones, so archiving changes no total.
     """
     with warehouse.change() as draft:
-        orders = draft.read(ORDER).withColumn("period", month_of("order_date"))
+        orders = with_surviving_suppliers(draft, whole_ledger(draft).orders)
+        orders = orders.withColumn("period", month_of("order_date"))
         covered = None if rebuild else draft.marks.get(_COVERED_UP_TO)
         draft.marks[_COVERED_UP_TO] = orders.agg(F.max("order_id")).first()[0] or 0
         if covered is None:

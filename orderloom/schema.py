@@ -143,6 +143,8 @@ INVOICE_LINE = Table(
 )
 LEDGER_TABLES = (SUPPLIER, ORDER, LINE, INVOICE, INVOICE_LINE)
 ARCHIVE = {table: Table(f"archived_{table.name}", *table.fields) for table in LEDGER_TABLES}
+# The suppliers that have been folded into others. Archived orders still carry the old ids.
+SUPPLIER_REDIRECTS = Table("supplier_redirect", number("supplier_id"), number("surviving_id"))
 
 # Hand-keyed invoice lines. A null invoice_line_id asks for a new id.
 INVOICE_LINE_ENTRY = Table(

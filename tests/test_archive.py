@@ -7,8 +7,9 @@ import pytest
 from orderloom.plans.archive import archive_orders, ledgers_by_place
 from orderloom.plans.batches import BATCH_LOG, load_batch
 from orderloom.plans.entries import insert_entries
-from orderloom.plans.maintenance import fold_duplicate_suppliers
+from orderloom.plans.maintenance import fold_duplicate_suppliers, merge_invoice_states
 from orderloom.plans.migration import migrate
+from orderloom.plans.period_totals import PERIOD_TOTALS, update_period_totals
 from orderloom.plans.quarantine import load_with_quarantine
 from orderloom.plans.verification import verify_feed
 from orderloom.quality.integrity import count_violations
@@ -85,6 +86,31 @@ def test_a_returning_order_follows_its_folded_supplier_and_leaves_a_live_invoice
     assert statuses == [(1, "Disputed"), (2, "Paid"), (3, "Paid")]
 
 
+def test_a_changed_invoice_brings_back_every_archived_order_that_it_bills(spark, warehouse):
+    before = ids(warehouse)
+    assert merge_invoice_states(warehouse, feed(spark, *RESENT)).isEmpty() and ids(warehouse) == before
+
+    reopened = feed(spark, invoiced("PO3-1", "INV2", order_line_amount="100", invoice_status="Pending"))
+    assert values(merge_invoice_states(warehouse, reopened), "invoice_id") == [2]
+    assert ids(warehouse) == [[[1, 2, 3], [1, 2, 3], [1, 2, 3], [1, 2, 3, 4, 5]], [[], [], [], []]]
+    assert values(warehouse.read(INVOICE), "invoice_id", "invoice_status") == [(1, "Paid"), (2, "Pending"), (3, "Paid")]
+    assert merge_invoice_states(warehouse, reopened).isEmpty()
+
+
+def test_monthly_totals_keep_archived_orders_also_of_a_folded_supplier(spark, warehouse):
+    def december():
+        return values(warehouse.read(PERIOD_TOTALS).where("period = DATE '2021-12-01'"), "order_count")
+
+    update_period_totals(warehouse)
+    assert december() == [1, 1]
+    fold_duplicate_suppliers(warehouse)
+    update_period_totals(warehouse, rebuild=True)
+    assert december() == [2]
+    migrate(warehouse, feed(spark, header("PO4", order_date="2021-12-15")))
+    update_period_totals(warehouse)
+    assert december() == [3]
+
+
 def test_previews_sign_offs_and_hand_keyed_ids_see_the_archive(spark, warehouse):
     rows = feed(spark, *RESENT)
     stored = read_ledger(spark, warehouse.root, with_archive=True)

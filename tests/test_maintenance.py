@@ -5,10 +5,20 @@ from datetime import date
 from orderloom.plans.adoption import OFFENDING_ROWS, adopt_checked
 from orderloom.plans.archive import archive_orders
 from orderloom.plans.entries import REFUSED_ENTRIES, insert_entries
-from orderloom.plans.maintenance import SUPPLIER_REDIRECTS, fold_duplicate_suppliers, merge_invoice_states
+from orderloom.plans.maintenance import fold_duplicate_suppliers, merge_invoice_states
 from orderloom.plans.period_totals import PERIOD_TOTALS, update_period_totals
 from orderloom.plans.verification import LOAD_EXCEPTIONS, verify_feed
-from orderloom.schema import ARCHIVE, INVOICE, INVOICE_LINE, INVOICE_LINE_ENTRY, LEDGER_TABLES, LINE, ORDER, SUPPLIER
+from orderloom.schema import (
+    ARCHIVE,
+    INVOICE,
+    INVOICE_LINE,
+    INVOICE_LINE_ENTRY,
+    LEDGER_TABLES,
+    LINE,
+    ORDER,
+    SUPPLIER,
+    SUPPLIER_REDIRECTS,
+)
 from tests.support.rows import feed, frame, header, invoiced, ledger, line, store, values
 
 JANUARY, FEBRUARY = date(2022, 1, 1), date(2022, 2, 1)
