@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderloom.llm.tasks import flat_bytes, valid_text
+from orderloom.llm.tasks import flat_bytes, slices_of, valid_text
 
 GRAM_BYTES = (2, 3)
 
@@ -64,7 +64,7 @@ class GramProfile:
         """The profile of all ``text``. Each task hands on one count per bucket."""
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.ravel(sum(count_grams(batch["text"]) for batch in batches))
+            counts = np.ravel(sum(count_grams(part) for batch in batches for part in slices_of(batch["text"])))
             yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
 
         counted = docs.select(valid_text("text").alias("text")).mapInArrow(count_partition, "cell long, grams long")

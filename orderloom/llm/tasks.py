@@ -82,7 +82,8 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts, each of about ``SLICE_BYTES``."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
     return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
@@ -100,7 +101,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, column:
     """
 
     def on_slices(texts):
-        return pa.concat_arrays([compute(part) for part in _slices(texts)])
+        return pa.concat_arrays([compute(part) for part in slices_of(texts)])
 
     return F.arrow_udf(on_slices, return_type)(valid_text(column))
 
@@ -109,6 +110,6 @@ def stream_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, colu
     """As ``map_texts``, for results that outweigh their texts: each slice's result leaves the worker at once."""
 
     def slice_by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(part) for texts in batches for part in _slices(texts))
+        return (compute(part) for texts in batches for part in slices_of(texts))
 
     return F.arrow_udf(slice_by_slice, return_type)(valid_text(column))
