@@ -33,15 +33,19 @@ _NEUTRAL_GRAMS = 50
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length: the bucket of the n-gram that starts at each byte, and the offsets of the texts among those.
 
-    A to Z count as lower case. Where no whole n-gram starts, and once more at the end, the bucket is 0.
+    A to Z count as lower case. Where no whole n-gram starts, and once more at the end, the bucket is 0. So it is for
+    an n-gram with a digit, because numbers have no spelling.
     """
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     windows = np.ndarray(len(data) + 1, "<u4", np.pad(data, (0, 4)), strides=(1,))
+    is_digit = np.pad((data >= ord("0")) & (data <= ord("9")), (0, 4))
     for length in GRAM_BYTES:
         # Multiplicative hashing, by 2**32 over the golden ratio.
         hashes = (windows & np.uint32(256**length - 1)) * np.uint32(0x9E3779B1)
         buckets = (hashes >> (32 - _BUCKET_BITS)).astype(np.uint16) + 1
         buckets[(offsets[1:, None] - np.arange(1, length)).clip(0)] = buckets[-1] = 0
+        for place in range(length):
+            buckets[is_digit[place : place + len(buckets)]] = 0
         yield buckets, offsets
 
 

@@ -55,8 +55,8 @@ def test_repetition_is_counted_as_it_would_be_text_by_text(rng):
     assert shares == pytest.approx(np.array([plain_repetition(text) for text in texts]))
 
 
-def test_no_n_gram_runs_from_one_text_into_the_next():
-    pairs, triples = count_grams(pa.array(["ABab", "", "a", "ba"]))
+def test_no_n_gram_runs_from_one_text_into_the_next_or_holds_a_digit():
+    pairs, triples = count_grams(pa.array(["ABab", "", "a", "ba", "1a22b3"]))
     assert sorted(pairs[pairs > 0]) == [2, 2] and sorted(triples[triples > 0]) == [1, 1]
 
 
@@ -74,8 +74,11 @@ def test_keyboard_mash_is_rejected_although_no_label_shows_any(spark, data_root,
         for keys in ("asdfghjkl", ascii_lowercase)
         for words in (12, 200)
     ]
-    sound = "The harbour was rebuilt in the spring, after the storm had torn away both of its wooden piers."
-    assert values(model.keep_good(documents(spark, enumerate([*mash, sound]))), "text") == [sound]
+    sound = [
+        "Call +1 (555) 010-4477 or +44 20 7946 0000 with the order 4111111111111111, and then ask for the rest of it.",
+        "The harbour was rebuilt in the spring, after the storm had torn away both of its wooden piers.",
+    ]
+    assert values(model.keep_good(documents(spark, enumerate(mash + sound))), "text") == sound
 
 
 def test_a_few_labels_do_not_turn_the_ranking_against_rarer_languages(spark, data_root):
