@@ -15,7 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.membership import KeyFilter
+from orderloom.operators.membership import KeyFilter, filter_capacity
 from orderloom.operators.parallelism import is_broadcast_by_planner, planned_bytes
 from orderloom.operators.pruning import in_ranges, key_ranges
 from orderloom.operators.skew import SALT, HotKeys, find_hot_keys
@@ -24,6 +24,9 @@ from orderloom.session import checkpoint, write_out
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 SMALL_TABLE_BYTES = 8 * 2**20
 
+# A low guess, so that a table's rows are overestimated from the size of its files.
+_STORED_ROW_BYTES = 4
+
 
 class Link:
     """A foreign key: column ``key`` of the stored table ``children``, in which ``row_id`` tells siblings apart.
@@ -147,6 +150,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored.agg(_total_bytes(stored)).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
+def overfills_filter(stored: DataFrame) -> bool:
+    """Whether a stored list has more keys than a filter is made for. Small files are not counted."""
+    return not is_small(stored) and stored.count() > filter_capacity()
+
+
 def join_to_stored(
     many: DataFrame, stored: DataFrame, keys: str | Sequence[str], how: str = "inner", row_id: str | None = None
 ) -> DataFrame:
@@ -217,7 +225,7 @@ def join_to_few(
     table = table.where(in_ranges(key, key_ranges(few, key)) | (F.isnull(key) & F.lit(has_null)))
     if size <= BROADCAST_LIMIT_BYTES:
         return join_to_one(table, F.broadcast(few), key, how)
-    table = KeyFilter(few, [key], table).passing(table)
+    table = KeyFilter(few, [key], table, strangers=planned_bytes(table) // _STORED_ROW_BYTES).passing(table)
     if few_row_id:
         return join_to_one(few, table, key, how, few_row_id).select(*table.columns, *few.drop(key).columns)
     return join_to_one(table, few, key, how, row_id)

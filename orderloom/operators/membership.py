@@ -17,10 +17,13 @@ from orderloom.session import write_out
 
 # With this many bits per key, about one stranger in ten thousand passes.
 BITS_PER_KEY = 24
+# Against a table that dwarfs the set, a filter takes up to this many, which lets one in twenty million pass.
+MOST_BITS_PER_KEY = 96
 # The filter stops growing here, at 45 million keys. With 100 million, about one stranger in 140 passes, and with
 # a billion nearly all do.
 MAX_FILTER_BYTES = 128 * 2**20
 
+_KEYS_PER_STRAY = 10
 _WORDS = [f"_word{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
 _HELPERS = ("_key_hash", "_wanted_block", "_bit_hash", "_filter_block", *_WORDS)
@@ -30,17 +33,41 @@ def _bit(word: int) -> str:
     return f"shiftleft(1L, int(shiftright(_bit_hash, {6 * word}) & 63))"
 
 
+def filter_capacity() -> int:
+    """The most keys that a filter holds without letting more strangers pass than usual."""
+    return 8 * MAX_FILTER_BYTES // BITS_PER_KEY
+
+
+def stray_share(bits_per_key: int) -> float:
+    """The share of strangers that pass. The number of keys in a stranger's block follows a Poisson law."""
+    mean = _BLOCK_BITS / bits_per_key
+    return sum(
+        math.exp(keys * math.log(mean) - mean - math.lgamma(keys + 1)) * (1 - (63 / 64) ** keys) ** len(_WORDS)
+        for keys in range(2 * _BLOCK_BITS)
+    )
+
+
+def _bits_per_key(keys: int, strangers: int) -> int:
+    choices = range(BITS_PER_KEY, MOST_BITS_PER_KEY, 8)
+    enough = (bits for bits in choices if _KEYS_PER_STRAY * stray_share(bits) * strangers <= keys)
+    return next(enough, MOST_BITS_PER_KEY)
+
+
 class KeyFilter:
     """The ``keys`` of ``stored``, which is read twice. Null is a key like any other, and keys may repeat.
 
     Equal numbers of different types hash differently. So the filter needs to see the rows that will be ``probed``,
     if only for the types of their keys.
+
+    A fixed share of a long history would outnumber the keys. Told about how many ``strangers`` to expect, the filter
+    grows until only one of them passes for every ten keys, or until it reaches its limits.
     """
 
-    def __init__(self, stored: DataFrame, keys: Sequence[str], probed: DataFrame):
+    def __init__(self, stored: DataFrame, keys: Sequence[str], probed: DataFrame, strangers: int = 0):
         types = stored.select(*keys).union(probed.select(*keys)).dtypes
         self._key_hash = F.xxhash64(*(F.col(key).cast(kind) for key, kind in types))
-        wanted_bits = min(BITS_PER_KEY * stored.count(), 8 * MAX_FILTER_BYTES)
+        count = stored.count()
+        wanted_bits = min(_bits_per_key(count, strangers) * count, 8 * MAX_FILTER_BYTES)
         self.blocks = max(1, math.ceil(wanted_bits / _BLOCK_BITS))
         words = (F.expr(f"bit_or({_bit(number)}) AS {word}") for number, word in enumerate(_WORDS))
         self._table = write_out(self._hashed(stored).groupBy(F.col("_wanted_block").alias("_filter_block")).agg(*words))

@@ -4,7 +4,7 @@ import pytest
 
 from orderloom.operators import joins, membership
 from orderloom.operators.joins import drop_listed, join_in_place, join_to_one, mentioned_in
-from orderloom.operators.membership import KeyFilter
+from orderloom.operators.membership import KeyFilter, stray_share
 from orderloom.session import write_out
 from tests.support.event_log import recording
 from tests.support.rows import values
@@ -26,6 +26,14 @@ def test_every_stored_key_passes_and_hardly_any_other(spark):
     assert values(members.marking(rows, "passes").where("passes"), "id") == passing
 
 
+@pytest.mark.parametrize("bits_per_key", [8, 16])
+def test_as_many_strangers_pass_as_predicted(spark, monkeypatch, bits_per_key):
+    monkeypatch.setattr(membership, "BITS_PER_KEY", bits_per_key)
+    strangers = spark.range(1_000_000)
+    passed = KeyFilter(spark.range(-50_000, 0), ["id"], strangers).passing(strangers).count()
+    assert passed == pytest.approx(1_000_000 * stray_share(bits_per_key), rel=0.2)
+
+
 def test_the_filter_stops_growing_and_an_empty_one_passes_nothing(spark, monkeypatch):
     monkeypatch.setattr(membership, "MAX_FILTER_BYTES", 640)
     rows = spark.range(5000)
@@ -63,3 +71,14 @@ def test_a_large_batch_of_scattered_keys_shuffles_as_much_after_ten_times_the_hi
             assert mentioned_in(history, batch, "id").count() == 5000
         shuffled.append(log.rows_shuffled)
     assert shuffled[1] < 1.05 * shuffled[0] < 50_000
+
+
+def test_chance_passes_stay_few_when_the_history_dwarfs_the_batch(static, tmp_path):
+    shuffled = []
+    for length in (10_000, 10_000_000):
+        history, batch = write_out(static.range(length)), static.range(0, length, length // 200)
+        found = mentioned_in(history, batch, "id")
+        with recording(static, tmp_path / str(length)) as log:
+            assert len(found.collect()) == 200
+        shuffled.append(log.rows_shuffled)
+    assert shuffled[1] < 1.05 * shuffled[0]
