@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.components import label_components
 from orderloom.llm.minhash import MinHash
+from orderloom.llm.row_masks import drop_in_place, keep_in_place
 from orderloom.llm.set_tiles import Tile, is_similar
 from orderloom.llm.tasks import flat_lists, indices_of_runs
-from orderloom.operators.joins import Link, drop_listed, join_in_place, join_to_one, join_to_stored
+from orderloom.operators.joins import Link, join_in_place, join_to_one, join_to_stored
 from orderloom.operators.ordered import look_back, total_before
 from orderloom.operators.parallelism import shuffle_partitions
 from orderloom.session import Scratch, write_out
@@ -120,7 +121,7 @@ class _Search:
     def _full_sets(self, candidates: DataFrame) -> DataFrame:
         """Sets are larger than their texts, so they are made again for the documents that need them."""
         ids = self._write(candidates.selectExpr("explode(array(doc_id, centre)) AS doc_id").distinct())
-        texts = join_in_place(self._texts, ids, "doc_id", "left_semi")
+        texts = keep_in_place(self._texts, ids, ["doc_id"])
         sets = texts.select("doc_id", self._minhash.full_set().alias("set")).select("doc_id", "set.*")
         return self._write(sets.withColumn("size", F.size("shingles").cast("long"))).where("size > 0")
 
@@ -257,4 +258,4 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), min_perc
     with Scratch(docs.sparkSession) as scratch:
         dropped = write_out(_Search(docs, minhash, min_percent, scratch).labels().select("doc_id"))
     packed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return drop_listed(packed, dropped, "doc_id").select("row.*")
+    return drop_in_place(packed, dropped, ["doc_id"]).select("row.*")

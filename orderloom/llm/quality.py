@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.gram_profile import NO_PROFILE, GramProfile
+from orderloom.llm.row_masks import drop_in_place
 from orderloom.llm.tasks import flat_lists, map_texts, offsets_of, rows_as_lists
 from orderloom.llm.text_features import FEATURE_COUNT, describe_texts
-from orderloom.operators.joins import drop_listed, join_to_one
+from orderloom.operators.joins import join_to_one
 from orderloom.operators.parallelism import spread
 from orderloom.session import Scratch, write_out
 
@@ -198,4 +199,4 @@ def train_on_labels(
 def drop_rejected(docs: DataFrame, scored: DataFrame) -> DataFrame:
     """What ``keep_good`` gives for documents that ``train_on_labels`` has ``scored``, without scoring them again."""
     packed, keys = docs.select(*_identity(), F.struct("*").alias("row")), ["doc_id", "text_hash"]
-    return drop_listed(packed, write_out(scored.where("score < 0.5").select(*keys)), keys, scored).select("row.*")
+    return drop_in_place(packed, write_out(scored.where("score < 0.5").select(*keys)), keys, scored).select("row.*")

@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from orderloom.llm.row_masks import drop_in_place
 from orderloom.llm.task_files import create_file, open_stream, partition_name
 from orderloom.llm.tasks import SLICE_BYTES
-from orderloom.operators.joins import drop_listed, join_in_place, join_to_one, join_to_stored, union_all
+from orderloom.operators.joins import join_in_place, join_to_one, join_to_stored, union_all
 from orderloom.session import released_afterwards, write_out
 from orderloom.sources.files import Folder
 
@@ -162,7 +163,7 @@ def write_archives(
     with released_afterwards(pages.sparkSession):
         headers = write_out(captures.drop("payload"))
         revisits = write_out(_revisits(headers.where(F.col("size") >= min_revisit_bytes)))
-        resolved = union_all([drop_listed(captures, revisits, ["digest", "capture"], all_keys=headers), revisits])
+        resolved = union_all([drop_in_place(captures, revisits, ["digest", "capture"], all_keys=headers), revisits])
         write = partial(_write_partition, folder=folder.path, date=date, archive_bytes=archive_bytes)
         # In a fixed order, a repeated attempt writes the very same files.
         in_order = resolved.sortWithinPartitions("capture.page_id", "capture.url", "digest")
