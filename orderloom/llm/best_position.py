@@ -19,21 +19,22 @@ FIRST_STEP = 16
 
 
 class Ranking(NamedTuple):
-    """Documents by falling score, and by rising id among equal scores."""
+    """Documents by falling score, and by rising id among equal scores. None below the ``floor`` is of interest."""
 
     doc_ids: np.ndarray = np.empty(0, np.int64)
     scores: np.ndarray = np.empty(0, np.int64)
+    floor: int = 0
 
     def merged(self, doc_ids: np.ndarray, scores: np.ndarray, k: int) -> Ranking:
         """The best ``k`` of these and some further documents."""
         could_enter = scores >= self.kth_score(k)
         doc_ids, scores = np.append(self.doc_ids, doc_ids[could_enter]), np.append(self.scores, scores[could_enter])
         best = np.lexsort((doc_ids, -scores))[:k]
-        return Ranking(doc_ids[best], scores[best])
+        return Ranking(doc_ids[best], scores[best], self.floor)
 
     def kth_score(self, k: int) -> int:
-        """The score that a document must reach to enter; 0 while there is room."""
-        return self.scores[k - 1] if len(self.scores) >= k else 0
+        """The score that a document must reach to enter; the floor while there is room."""
+        return self.scores[k - 1] if len(self.scores) >= k else self.floor
 
 
 class ImpactLists:

@@ -8,13 +8,17 @@ Queries are broadcast in blocks of bounded size, and the documents stay where th
    Position Algorithm. A query's k-th score so far carries over from shard to shard.
 4. Only each task's best k per query are shuffled, and merged in two steps.
 
-A very common term therefore makes no hot key, and no posting crosses the network.
+A large corpus is searched in waves of its files, each many times larger than all before it. A query's k-th score
+after one wave is a floor for the next, since the final one cannot be lower. So later tasks stop reading sooner and
+send only the few documents that can still enter, and not k for every query and task.
+
+A very common term makes no hot key, and no posting crosses the network.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,12 +33,16 @@ from orderloom.llm.best_position import ImpactLists, Ranking
 from orderloom.llm.tasks import as_binaries, as_lists, flat_bytes, flat_lists, map_texts, valid_text
 from orderloom.operators.joins import join_to_stored, union_all
 from orderloom.operators.ordered import look_back, total_before
+from orderloom.operators.parallelism import planned_bytes
 from orderloom.session import Scratch, write_out
 
 # About the most that one block's query texts and results take up. Every block costs a pass over the documents.
 QUERY_BLOCK_BYTES = 32 * 2**20
 SHARD_ENTRIES = 2**20
+# About the most stored term counts that are searched without a floor.
+FIRST_WAVE_BYTES = 2**30
 
+_WAVE_GROWTH = 16
 _BYTES_PER_RESULT = 16
 _TASKS_MERGED_AT_ONCE = 1024
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -150,8 +158,25 @@ def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), counted).select("doc_id", "counted.*")
 
 
-def _search_tasks(counted: DataFrame, block: _QueryBlock, k: int, bm25: Bm25, shard_entries: int) -> DataFrame:
-    """Each task's best ``k`` documents for each query."""
+def _waves(stored: DataFrame, first_bytes: int) -> list[DataFrame]:
+    """A stored table in ever larger parts. They go by file, so together they read it once."""
+    size, bounds = planned_bytes(stored), [0, 1]
+    while size > first_bytes * bounds[-1]:
+        bounds.append(_WAVE_GROWTH * bounds[-1])
+    lot = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(bounds[-1]))
+    return [stored.where(lot.between(start, stop - 1)) for start, stop in pairwise(bounds)]
+
+
+def _floors(best: DataFrame, item_ids: pa.Array, k: int) -> np.ndarray:
+    """Each query's k-th score, or 0 if it has fewer results."""
+    kth = best.where(F.col("rank") == k).select("item_id", "score").toArrow()
+    return kth["score"].take(pc.index_in(item_ids, kth["item_id"].combine_chunks())).fill_null(0).to_numpy()
+
+
+def _searcher(
+    counted: DataFrame, block: _QueryBlock, k: int, bm25: Bm25, shard_entries: int
+) -> Callable[[DataFrame, np.ndarray], DataFrame]:
+    """A search of any part of ``counted``, by the statistics of all of it, for the hits that reach given floors."""
     n_docs, n_terms = counted.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
     found = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     holders = np.zeros(len(block.vocabulary), np.int64)
@@ -167,17 +192,23 @@ def _search_tasks(counted: DataFrame, block: _QueryBlock, k: int, bm25: Bm25, sh
         entries = (values[impacts > 0] for values in (rows, terms, impacts))
         return ImpactLists(shard["doc_id"].to_numpy(), *entries, len(weights.value))
 
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_partition(batches: Iterator[pa.RecordBatch], floors: np.ndarray) -> Iterator[pa.RecordBatch]:
         item_ids, term_lists = queries.value
-        rankings = [Ranking()] * len(term_lists)
+        rankings = [Ranking(floor=floor) for floor in floors.tolist()]
         for lists in map(impact_lists, _shards(batches, shard_entries)):
             rankings = [lists.search(terms, k, ranking) for terms, ranking in zip(term_lists, rankings)]
         owners = np.repeat(np.arange(len(rankings)), [len(ranking.scores) for ranking in rankings])
-        doc_ids, scores = map(np.concatenate, zip(Ranking(), *rankings))
+        doc_ids, scores = map(np.concatenate, zip(*((each.doc_ids, each.scores) for each in [Ranking(), *rankings])))
         yield pa.record_batch({"item_id": item_ids.take(owners), "doc_id": doc_ids, "score": scores})
 
-    hits = pa.schema({"item_id": block.item_ids.type, "doc_id": pa.int64(), "score": pa.int64()})
-    return counted.where("size(terms) > 0").mapInArrow(search_partition, from_arrow_schema(hits))
+    def search(part: DataFrame, floors: np.ndarray) -> DataFrame:
+        schema = from_arrow_schema(pa.schema({"item_id": block.item_ids.type, "doc_id": "int64", "score": "int64"}))
+        shared = broadcast(floors)
+        hits = part.where("size(terms) > 0").mapInArrow(lambda batches: search_partition(batches, shared.value), schema)
+        in_groups = hits.withColumn("tasks", F.expr(f"spark_partition_id() DIV {_TASKS_MERGED_AT_ONCE}"))
+        return _keep_best(in_groups, k, "tasks")
+
+    return search
 
 
 def search_documents(
@@ -188,6 +219,7 @@ def search_documents(
     *,
     block_bytes: int = QUERY_BLOCK_BYTES,
     shard_entries: int = SHARD_ENTRIES,
+    first_wave_bytes: int = FIRST_WAVE_BYTES,
 ) -> DataFrame:
     """For each query, the ``k`` documents of highest positive score: ``item_id``, ``rank``, ``doc_id`` and ``score``.
 
@@ -197,14 +229,19 @@ def search_documents(
 
     Null and empty texts have no terms, and take no part in the statistics. Neither do documents with a null id.
     Documents that share an id are separate candidates. Queries that share an id, or have none, are one query with
-    all their terms. If either table is empty, so is the result. The sizes of blocks and shards never change it.
+    all their terms. If either table is empty, so is the result. Sizes of blocks, shards and waves never change it.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if min(k, first_wave_bytes) < 1:
+        raise ValueError("k and first_wave_bytes must be at least 1")
     results = []
     for block in _query_blocks(queries, k, block_bytes):
         with Scratch(docs.sparkSession) as scratch:
-            hits = _search_tasks(scratch.write(_count_terms(docs, block.vocabulary)), block, k, bm25, shard_entries)
-            in_groups = hits.withColumn("tasks", F.expr(f"spark_partition_id() DIV {_TASKS_MERGED_AT_ONCE}"))
-            results.append(write_out(_keep_best(_keep_best(in_groups, k, "tasks"), k)))
+            counted = scratch.write(_count_terms(docs, block.vocabulary))
+            search = _searcher(counted, block, k, bm25, shard_entries)
+            first, *later = _waves(counted, first_wave_bytes)
+            best = _keep_best(search(first, np.zeros(len(block.item_ids), np.int64)), k)
+            for wave in later:
+                best = scratch.write(best)
+                best = _keep_best(best.union(search(wave, _floors(best, block.item_ids, k))), k)
+            results.append(write_out(best))
     return union_all(results)

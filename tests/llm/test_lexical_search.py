@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
-from orderloom.llm.best_position import ImpactLists
+from orderloom.llm import lexical_search
+from orderloom.llm.best_position import ImpactLists, Ranking
 from orderloom.llm.lexical_search import search_documents
+from orderloom.session import temporary_settings, write_out
 from tests.llm.plain import plain_search
 from tests.llm.support import ODD_TEXTS, documents, table
+from tests.support.event_log import recording
 from tests.support.rows import values
 
 ITEMS = "item_id long, text string"
@@ -40,6 +43,17 @@ def test_the_best_are_found_among_many_ties(seed, step):
     assert list(zip(-found.scores, found.doc_ids)) == best
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_a_floor_saves_reading_and_keeps_the_documents_that_tie_with_it(seed):
+    impacts = np.random.default_rng(seed).geometric(0.3, size=(2000, 3))
+    scores, plain, floored = impacts.sum(axis=1), lists_of(impacts), lists_of(impacts)
+    floor = np.sort(scores)[-5]
+    everything = plain.search(np.arange(3), 100, step=1)
+    found = floored.search(np.arange(3), 100, Ranking(floor=floor), step=1)
+    assert found.doc_ids.tolist() == everything.doc_ids[: (scores >= floor).sum()].tolist()
+    assert floored.looked_up < plain.looked_up
+
+
 def test_best_positions_stop_sooner_than_last_read_positions():
     ours = theirs = 0
     for seed in range(30):
@@ -51,7 +65,11 @@ def test_best_positions_stop_sooner_than_last_read_positions():
     assert ours < theirs < 30 * 500 / 2
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 700, "shard_entries": 150}], ids=["whole", "in blocks"])
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"block_bytes": 700, "shard_entries": 150}, {"first_wave_bytes": 1000}],
+    ids=["whole", "in blocks", "in waves"],
+)
 def test_odd_rows_copies_and_a_term_that_is_everywhere(scattered, rng, sizes):
     def text(words):
         return "the " + " ".join(f"W{int(rng.paretovariate(0.7))}" for _ in range(words))
@@ -65,6 +83,20 @@ def test_odd_rows_copies_and_a_term_that_is_everywhere(scattered, rng, sizes):
     assert values(found) == plain_search(items, rows, 7)
 
 
+def test_waves_give_the_same_ranking_and_shuffle_far_less(static, rng, tmp_path, monkeypatch):
+    monkeypatch.setattr(lexical_search, "_WAVE_GROWTH", 3)
+    rows = [(n, " ".join(rng.choices("abcdef", k=rng.randrange(1, 12)))) for n in range(4000)]
+    items = [(n or None, " ".join(rng.sample("abcdef", 2))) for n in range(30)] + [(30, "unheard")]
+    docs, shuffled = write_out(documents(static, rows).repartition(40)), []
+    for first_wave_bytes in (10**9, 8000):
+        with temporary_settings(static, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            with recording(static, tmp_path / str(first_wave_bytes)) as log:
+                found = search_documents(table(static, ITEMS, items), docs, 20, first_wave_bytes=first_wave_bytes)
+        assert values(found) == plain_search(items, rows, 20)
+        shuffled.append(log.rows_shuffled)
+    assert shuffled[1] < 0.8 * shuffled[0]
+
+
 def test_ids_of_queries_may_be_text_and_an_empty_side_gives_no_rows(spark):
     items, docs = table(spark, "item_id string, text string", [("q", "b")]), documents(spark, [(1, "a"), (2, "b")])
     assert values(search_documents(items, docs, 3), "item_id", "rank", "doc_id") == [("q", 1, 2)]
