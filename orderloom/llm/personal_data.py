@@ -164,6 +164,39 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("spans", map_texts(lambda texts: pa.array(copy.get().spans(texts), _ARROW_SPANS), SPANS))
 
 
+def _outcomes(text: str, labelled: list[dict | None] | None, found: list[dict]) -> list[tuple[str, str]]:
+    wanted, got = set(_marked_spans(labelled)), set(_marked_spans(found))
+    stays = ~np.fromiter(map(str.isspace, text), bool, len(text))
+    for _, start, end in got:
+        stays[start:end] = False
+    leaked = [span for span in wanted if stays[max(span[1], 0) : max(span[2], 0)].any()]
+    groups = {"labelled": wanted, "found": got, "exact": wanted & got, "leaked": leaked}
+    return [(kind, outcome) for outcome, spans in groups.items() for kind, _, _ in spans]
+
+
+def score_tagger(examples: DataFrame, tagger: Tagger) -> DataFrame:
+    """How well a tagger does on labelled rows of ``text`` and ``spans``, which should be others than it was fitted on.
+
+    Per ``kind``: the spans that are ``labelled``, ``found`` and both (``exact``), and ``precision`` and ``recall``,
+    null where there is nothing to divide by. ``leaked`` counts the labelled spans of which ``redact`` would leave a
+    character other than white space. A span that is found under another kind is a miss, but not a leak.
+
+    All rows count, repeats too, and only sums per kind are shuffled. Null is no text or no spans. A span counts once
+    in its row, and not at all if it has a null field. Other columns are ignored, and no spans give no rows.
+    """
+    labelled = examples.select(valid_text("text").alias("text"), F.col("spans").cast(SPANS).alias("labelled"))
+    found = find_personal_data(labelled, tagger)
+
+    def count_all(texts, labelled_spans, found_spans):
+        rows = map(_outcomes, texts.to_pylist(), labelled_spans.to_pylist(), found_spans.to_pylist())
+        return pa.array(rows, pa.list_(pa.struct({"kind": pa.string(), "outcome": pa.string()})))
+
+    outcomes = F.arrow_udf(count_all, "array<struct<kind: string, outcome: string>>")("text", "labelled", "spans")
+    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in ("labelled", "found", "exact", "leaked"))
+    shares = {"precision": F.try_divide("exact", "found"), "recall": F.try_divide("exact", "labelled")}
+    return found.select(F.inline(outcomes)).groupBy("kind").agg(*counts).withColumns(shares)
+
+
 def _redacted(text: str, spans: Iterable[dict | None] | None) -> str:
     pieces, done = [], 0
     for kind, start, end in _marked_spans(spans):

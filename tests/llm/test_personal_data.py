@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from orderloom.llm import personal_data
 from orderloom.llm.crf import ChainCrf
-from orderloom.llm.personal_data import SPANS, find_personal_data, fit_tagger, match_formats, redact
+from orderloom.llm.personal_data import SPANS, find_personal_data, fit_tagger, match_formats, redact, score_tagger
 from orderloom.llm.planted_examples import plant, plant_examples
 from orderloom.llm.queries import read_corpus_table
 from tests.llm.plain import plain_format_spans
@@ -172,3 +172,18 @@ def test_without_examples_only_the_formats_are_found(spark):
     tagger = fit_tagger(table(spark, f"text string, spans {SPANS}", []))
     assert tagger.spans(pa.array(["Dr. Kim Doe, a@b.c", ""])) == [[("email", 13, 18)], []]
     assert plant_examples(documents(spark, []), 10).count() == 10
+
+
+def test_scores_tell_misses_from_leaks(spark):
+    schema, text = f"text string, spans {SPANS}", "Kim: kim@acme.example 10.0.0.1"
+    name, email, both = ("person", 0, 3), ("email", 5, 21), ("contact", 5, 30)
+    rows = [(text, [name, email, email]), (text, [both, None, ("ip", None, 30)]), (None, None), ("", [])]
+    examples = table(spark, schema, [*rows, rows[0]], labelled="clash", kind="clash")
+    formats_only = fit_tagger(examples.limit(0))
+    assert values(score_tagger(examples, formats_only)) == [
+        ("contact", 1, 0, 0, 0, None, 0),
+        ("email", 2, 3, 2, 0, 2 / 3, 1),
+        ("ip", 0, 3, 0, 0, 0, None),
+        ("person", 2, 0, 0, 2, None, 0),
+    ]
+    assert score_tagger(examples.limit(0), formats_only).isEmpty()
