@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import drop_listed, fits_broadcast, join_in_place, join_to_one, join_to_stored
+from orderloom.operators.joins import drop_listed, fits_broadcast, join_in_place, join_to_one, join_to_stored, union_all
 from orderloom.session import Scratch, write_out
 
 WINDOW_WORDS = 10
@@ -28,6 +28,8 @@ _ANY_SEPARATOR = "".join(f"\\x{ord(sign):02x}" for sign in _SEPARATORS)
 _WORD = f"[^{_ANY_SEPARATOR}]+"
 # Rows are told apart by id and text together, so ids may be null or repeat.
 _DOCUMENT = ["doc_id", "text_hash"]
+# No word is empty, so this one can mark the end of a text. Where it is found tells the number of words.
+_END = ""
 
 
 def _words() -> Column:
@@ -69,7 +71,7 @@ def _document_windows(docs: DataFrame, windows: DataFrame, scratch: Scratch) ->
     return (
         places.withColumn("length", F.explode(F.col("lengths").cast("array<int>")))
         .where("start + length <= size(words)")
-        .selectExpr(*_DOCUMENT, "start", "slice(words, start + 1, length) AS seen")
+        .selectExpr(*_DOCUMENT, "start", "length", "slice(words, start + 1, length) AS seen")
         .withColumn("hash", _window_hash("seen"))
     )
 
@@ -95,8 +97,21 @@ def _verified_hits(docs: DataFrame, windows: DataFrame, scratch: Scratch) -> Dat
     return join_to_one(stored, grams, ["hash", "seen"], row_id="place")
 
 
+def _gather(hits: DataFrame) -> DataFrame:
+    """Each document's ``n_hit``, ``spans`` and ``items``, from its hits' ``start``, ``length`` and ``items``."""
+    covered = F.collect_set(F.expr("sequence(start, start + length - 1)"))
+    gathered = hits.groupBy(*_DOCUMENT).agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+    )
+    firsts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
+    lasts = "filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)"
+    spans = f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('first', a, 'last', b)) AS spans"
+    return gathered.selectExpr(*_DOCUMENT, "CAST(size(hit) AS long) AS n_hit", spans, "items")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document that holds a window of the benchmark's ``text``, for the functions below.
+    """One row per document that holds a window of the benchmark's ``text``, for dropping or cutting it.
 
     A window is ``window_words`` consecutive words of an item, or all of them if it has fewer. The row has
     ``n_hit``, the number of words inside any occurrence; their ``spans``, as ``first`` and ``last`` word counted
@@ -107,23 +122,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.write(_benchmark_windows(benchmark, window_words))
         hits = _verified_hits(docs.select(*_identity(), _words().alias("words")), windows, scratch)
-        covered = F.collect_set(F.expr("sequence(start, start + size(seen) - 1)"))
-        gathered = hits.groupBy(*_DOCUMENT).agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        )
-        firsts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
-        lasts = "filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)"
-        spans = f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('first', a, 'last', b)) AS spans"
-        return write_out(gathered.selectExpr(*_DOCUMENT, "CAST(size(hit) AS long) AS n_hit", spans, "items"))
-
-
-def report_contamination(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``items``; 0 and empty if it is clean."""
-    counted = docs.select(*_identity(), F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).alias("n_words"))
-    return join_to_stored(counted, found, _DOCUMENT, "left").selectExpr(
+        return write_out(_gather(hits))
+
+
+def report_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_words``, and what ``find_contamination`` tells; 0 and empty if it is clean.
+
+    Each text is read once, whatever its length. Null ids and repeated rows are kept, other columns are ignored, and
+    no rows give no rows. With an empty benchmark, all rows are clean.
+    """
+    spark = docs.sparkSession
+    end = spark.range(1).select(F.array(F.lit(_END)).alias("gram")).withColumn("hash", _window_hash("gram"))
+    ended = docs.select(*_identity(), F.array_append(F.coalesce(_words(), F.array()), _END).alias("words"))
+    with Scratch(spark) as scratch:
+        windows = scratch.write(union_all([_benchmark_windows(benchmark, window_words), end]))
+        hits = write_out(_verified_hits(ended, windows, scratch).select(*_DOCUMENT, "start", "length", "items"))
+    found = write_out(_gather(hits.where("items IS NOT NULL")))
+    return join_to_stored(hits.where("items IS NULL").drop("items"), found, _DOCUMENT, "left").selectExpr(
         "doc_id",
-        "CAST(n_words AS long) AS n_words",
+        "CAST(start AS long) AS n_words",
         "zeroifnull(n_hit) AS n_hit",
         "coalesce(spans, array()) AS spans",
         "coalesce(items, array()) AS items",

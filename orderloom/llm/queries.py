@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.alignment import TokenizerPair, count_links, rate_links
 from orderloom.llm.bpe import BytePairEncoding
 from orderloom.llm.chat import digest_conversations, format_conversations
-from orderloom.llm.decontamination import find_contamination, report_contamination
+from orderloom.llm.decontamination import report_contamination
 from orderloom.llm.lexical_search import search_documents
 from orderloom.llm.main_text import extract_main_text
 from orderloom.llm.near_duplicates import group_near_duplicates
@@ -127,9 +127,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of how many items."""
-    documents = read_documents(spark, data_dir)
-    found = find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
-    return report_contamination(documents, found).selectExpr(
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return report_contamination(read_documents(spark, data_dir), benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

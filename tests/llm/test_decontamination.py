@@ -50,8 +50,21 @@ def test_hits_of_long_and_short_items_in_odd_rows(scattered, rng, monkeypatch, b
     rows = [(None, "café"), *enumerate([*ODD_TEXTS, *(text(n) for n in range(60)), text(20_000)])]
     rows += [(500, "b"), (500, "café b"), (500, "café b")]
     docs = documents(scattered, rows, words="clash", items="clash", text_hash="clash")
-    found = find_contamination(docs, table(scattered, ITEMS, items, doc_id="clash"), window_words=4)
-    assert values(report_contamination(docs, found).drop("spans")) == list(search_everywhere(rows, items, 4))
+    benchmark = table(scattered, ITEMS, items, doc_id="clash")
+    report = report_contamination(docs, benchmark, window_words=4)
+    assert values(report.drop("spans")) == list(search_everywhere(rows, items, 4))
+    found = find_contamination(docs, benchmark, window_words=4)
+    assert values(found.drop("text_hash")) == values(report.where("n_hit > 0").drop("n_words").distinct())
+
+
+@pytest.mark.parametrize("items, n_hit", [([(1, PASSAGE)], 10), ([], 0)], ids=["a benchmark", "an empty one"])
+def test_a_report_reads_the_texts_once(spark, tmp_path, items, n_hit):
+    documents(spark, [(1, f"{PASSAGE} more"), (2, None)]).write.parquet(path := str(tmp_path / "texts"))
+    docs, benchmark = spark.read.parquet(path), table(spark, ITEMS, items)
+    with recording(spark, tmp_path / "events") as log:
+        assert values(report_contamination(docs, benchmark), "n_words", "n_hit") == [(0, 0), (11, n_hit)]
+    assert log.scans_of("texts") == 1
+    assert report_contamination(docs.limit(0), benchmark).isEmpty()
 
 
 def test_spans_or_documents_are_removed_and_clean_ones_left_alone(spark):
