@@ -13,6 +13,9 @@ from orderloom.schema import MONEY, Table
 from orderloom.sources.tables import Ledger
 from orderloom.sources.warehouse import Snapshot
 
+# Sums of wide decimals are slow. Cents are cut here into two integers, whose sums hold for nine billion rows.
+_CENTS_CUT = 10**9
+
 
 def count_rows(**parts: DataFrame) -> DataFrame:
     """One row that has, for each keyword, the number of rows of its DataFrame."""
@@ -54,19 +57,23 @@ def supplier_totals(ledger: Ledger, shown: Sequence[Column | str] = ("name",)) -
     billed = ledger.link("order_line_id").join_parents(ledger.invoice_lines, ledger.lines)
     amounts = union_all(
         [
-            ledger.orders.selectExpr("order_id", "supplier_id", "order_total_amount AS order_total"),
-            ledger.lines.selectExpr("order_id", "order_line_amount AS line_total"),
-            billed.selectExpr("order_id", "invoice_amount AS invoice_total"),
+            ledger.orders.selectExpr("order_id", "supplier_id", "bigint(order_total_amount * 100) AS order_cents"),
+            ledger.lines.selectExpr("order_id", "bigint(order_line_amount * 100) AS line_cents"),
+            billed.selectExpr("order_id", "bigint(invoice_amount * 100) AS invoice_cents"),
         ]
     )
-    count_of = {f"{level}_total": f"{level}_count" for level in ("order", "line", "invoice")}
-    per_order = amounts.groupBy("order_id").agg(
-        F.max("supplier_id").alias("supplier_id"),
-        *(F.count(total).alias(count) for total, count in count_of.items()),
-        *(F.sum(total).alias(total) for total in count_of),
-    )
-    figures = []
-    for total, count in count_of.items():
-        figures += [F.zeroifnull(F.sum(count)).alias(count), as_total(F.sum(total)).alias(total)]
+    parts, figures = [], []
+    for level in ("order", "line", "invoice"):
+        high, low = f"{level}_high", f"{level}_low"
+        parts += [
+            F.count(f"{level}_cents").alias(f"{level}_count"),
+            F.expr(f"sum({level}_cents div {_CENTS_CUT})").alias(high),
+            F.expr(f"sum({level}_cents % {_CENTS_CUT})").alias(low),
+        ]
+        figures += [
+            F.zeroifnull(F.sum(f"{level}_count")).alias(f"{level}_count"),
+            as_total(F.expr(f"(sum({high}) * {_CENTS_CUT}BD + sum({low})) * 0.01BD")).alias(f"{level}_total"),
+        ]
+    per_order = amounts.groupBy("order_id").agg(F.max("supplier_id").alias("supplier_id"), *parts)
     per_supplier = union_all([per_order, ledger.suppliers.select("supplier_id")]).groupBy("supplier_id").agg(*figures)
     return ledger.suppliers.join(per_supplier, "supplier_id").select(*shown, *per_supplier.columns[1:])

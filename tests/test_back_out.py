@@ -2,11 +2,14 @@
 
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from orderloom.operators import joins
 from orderloom.plans.archive import archive_orders
 from orderloom.plans.back_out import CannotBackOut, back_out, load_revocably
+from orderloom.plans.control_totals import supplier_totals
 from orderloom.plans.entries import REFUSED_ENTRIES, insert_entries
 from orderloom.plans.maintenance import merge_invoice_states
 from orderloom.plans.migration import migrate
@@ -14,7 +17,8 @@ from orderloom.plans.quarantine import QUARANTINE, load_with_quarantine
 from orderloom.quality.integrity import count_violations
 from orderloom.schema import ARCHIVE, INVOICE, INVOICE_LINE, INVOICE_LINE_ENTRY, LEDGER_TABLES, LINE, ORDER, SUPPLIER
 from orderloom.sources.warehouse import Warehouse
-from tests.support.rows import feed, frame, header, invoiced, line, store, values
+from tests.support.event_log import recording
+from tests.support.rows import feed, frame, header, invoiced, ledger, line, store, values
 
 
 def by_id(warehouse):
@@ -114,3 +118,28 @@ def test_a_failed_or_impossible_back_out_changes_nothing(spark, warehouse, monke
     migrate(warehouse, feed(spark, line("PO1-2")))
     with pytest.raises(CannotBackOut, match="not in the journal"):
         back_out(warehouse, "wrong")
+
+
+def test_the_last_good_header_counts_and_no_filter_repeats_the_cleaning(spark, warehouse, tmp_path, monkeypatch):
+    def filters(node):
+        own = [node["simpleString"]] if node["nodeName"] == "Filter" else []
+        return own + [text for child in node["children"] for text in filters(child)]
+
+    load_revocably(warehouse, feed(spark, header("PO1", supplier_name="Only wrong")), "wrong")
+    later = header("PO2"), header("PO3", supp_email="new@acme.example"), header("PO4", supp_contact_number=None)
+    load_revocably(warehouse, feed(spark, *later), "right")
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    with recording(spark, tmp_path / "events") as log:
+        assert back_out(warehouse, "wrong")
+    assert values(warehouse.read(SUPPLIER), "name", "email_address") == [("ACME LTD", "new@acme.example")]
+    conditions = [text for event in log.events if "sparkPlanInfo" in event for text in filters(event["sparkPlanInfo"])]
+    assert conditions and not [text for text in conditions if "supp_contact_number" in text]
+    assert not [text for text in conditions if "substring_index" in text and ">=" in text]
+
+
+def test_supplier_totals_are_exact_for_credits_and_beyond_64_bits_of_cents(spark):
+    amounts = [Decimal("9999999999999999.99")] * 20 + [Decimal("-12345678901.23"), Decimal("-0.01"), Decimal("0.07")]
+    lines, billed = ([{name: amount} for amount in amounts] for name in ("order_line_amount", "invoice_amount"))
+    tables = ledger(spark, {SUPPLIER: [{}, {"name": "Idle"}], ORDER: [{}], LINE: lines, INVOICE_LINE: billed[-3:]})
+    expected = [("ACME LTD", 1, 100, 23, sum(amounts), 3, sum(amounts[-3:])), ("Idle", 0, 0, 0, 0, 0, 0)]
+    assert values(supplier_totals(tables)) == expected
