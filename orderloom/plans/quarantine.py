@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.catalog import query
-from orderloom.operators.constraints import bad_rows, good_rows
+from orderloom.operators.constraints import bad_rows, good_rows, with_problems
 from orderloom.operators.joins import absent_from, mentioned_in, union_all
 from orderloom.plans import stages
 from orderloom.plans.archive import restore_orders, whole_ledger
@@ -111,22 +111,25 @@ def load_good_rows(draft: Draft, feed: DataFrame, is_batch: bool = False, ids: I
     opened.ids.highest.save(draft)
     opened = replace(opened, ids=ids or opened.ids)
     # New orders have no stored lines, so the search for those need not wait for the header stages.
-    headers, (stored_parents, claimed) = concurrently(
+    headers, (stored_parents, claimed), uninvoiced = concurrently(
         draft.spark,
         lambda: _load_headers(draft, stored, opened, is_batch),
         lambda: _look_up_stored(stored, opened.line_refs),
+        opened.orders_with_uninvoiced_lines,
     )
     parents = stored_parents.union(headers.written_orders.select(*stored_parents.columns))
-    lines = _settle(stages.check_lines(clean_lines(feed, _raw_row()), parents, opened.line_refs))
+    counted = stages.with_match_counts(clean_lines(feed, _raw_row()), parents, opened.line_refs)
+    lines = _settle(with_problems(counted, stages.LINE_RULES))
     is_parked = F.expr("match_count = 0") & F.lit(is_batch)
     new_lines, refused = concurrently(
         draft.spark,
-        lambda: checkpoint(drop_repeats(good_rows(lines).drop("raw"), claimed)),
+        lambda: checkpoint(drop_repeats(good_rows(lines).drop("raw"), claimed, uninvoiced=uninvoiced)),
         lambda: checkpoint(headers.refused.union(_for_quarantine(lines.where(~is_parked), Stage.LINES))),
     )
 
-    restore_orders(draft, new_lines)
-    additions = {**stages.fan_out(new_lines, opened.ids), QUARANTINE: draft.lacking(QUARANTINE, refused, FEED.columns)}
+    additions = stages.line_additions(new_lines, parents, opened)
+    restore_orders(draft, additions[LINE])
+    additions[QUARANTINE] = draft.lacking(QUARANTINE, refused, FEED.columns)
     if is_batch:
         additions[PARKED_LINES] = lines.where(is_parked).selectExpr("raw.*", "order_ref AS parent_ref")
     _, draft.marks[_REFUSED_MARK] = concurrently(draft.spark, lambda: draft.append(additions), refused.count)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.references import parent_ref
 from orderloom.operators.joins import join_to_few, mentioned_in, union_all
+from orderloom.operators.membership import KeyFilter
 from orderloom.plans.feed import IS_LINE
 from orderloom.session import checkpoint
 from orderloom.sources.tables import Ledger
@@ -62,10 +63,13 @@ def stored_claims(ledger: Ledger, orders: DataFrame) -> DataFrame:
     return union_all([invoices_of(ledger, lines).select(*LINE_KEY), lines.select(*LINE_IDENTITY)])
 
 
-def drop_repeats(lines: DataFrame, stored: DataFrame, exempt: str = "false") -> DataFrame:
+def drop_repeats(
+    lines: DataFrame, stored: DataFrame, exempt: str = "false", uninvoiced: KeyFilter | None = None
+) -> DataFrame:
     """The cleaned lines that repeat neither a line with a lower ``src_seq`` nor a ``stored`` claim.
 
-    Lines with a null in their identity, or that meet the SQL condition ``exempt``, all stay.
+    Lines with a null in their identity, or that meet the SQL condition ``exempt``, all stay. Given a filter of the
+    orders that have ``uninvoiced`` lines among them, the other orders' claims without an invoice are left out.
     """
     details = F.struct(*(name for name in lines.columns if name not in LINE_KEY))
     sent = claims(lines).select(
@@ -74,9 +78,13 @@ def drop_repeats(lines: DataFrame, stored: DataFrame, exempt: str = "false") ->
         F.when(F.col("is_own"), details).alias("line"),
         F.expr(f"if({HAS_IDENTITY} AND NOT ({exempt}), NULL, src_seq)").alias("kept_apart"),
     )
+    claimed = union_all([sent, stored])
+    if uninvoiced:
+        claimed = uninvoiced.marking(claimed, "is_contested").where("invoice_reference IS NOT NULL OR is_contested")
+    # This aggregation sorts. References mostly begin alike, whereas a leading hash decides nearly every comparison.
     return (
-        union_all([sent, stored])
-        .groupBy(*LINE_KEY, "kept_apart")
+        claimed.withColumn("key_hash", F.xxhash64(*LINE_KEY))
+        .groupBy("key_hash", *LINE_KEY, "kept_apart")
         .agg(F.min_by("line", "src_seq").alias("line"), F.bool_or(F.isnull("src_seq")).alias("is_stored"))
         .where("line IS NOT NULL AND NOT is_stored")
         .select(*LINE_KEY, "line.*")

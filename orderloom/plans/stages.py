@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.references import parent_ref
 from orderloom.operators.constraints import lookup_rules, only_when, readable_rule, text_rules, with_problems
 from orderloom.operators.ids import Positions
-from orderloom.operators.joins import look_up
+from orderloom.operators.joins import join_in_place, join_to_one, look_up, union_all
+from orderloom.operators.membership import KeyFilter
 from orderloom.operators.merge import last_per_key, rows_to_insert, upsert
 from orderloom.operators.parallelism import LIGHT_TASK_BYTES, use_all_cores
 from orderloom.plans.feed import IS_HEADER, header_values
@@ -72,12 +73,16 @@ def check_suppliers(headers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OpenFeed:
-    """A feed's source of ids, its headers after ``check_suppliers``, and each line's ``src_seq`` and parent."""
+    """A feed's source of ids, its headers after ``check_suppliers``, and each line's ``src_seq``, parent and kind."""
 
     ids: IdSource
     headers: DataFrame
     line_refs: DataFrame
 
+    def orders_with_uninvoiced_lines(self) -> KeyFilter:
+        """A filter of their ``order_ref``."""
+        return KeyFilter(self.line_refs.where("is_uninvoiced"), ["order_ref"], self.line_refs)
+
 
 def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
     """What every load starts from, taken in one scan. Only cleaning the lines needs the feed again."""
@@ -86,6 +91,7 @@ def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
         outlined = use_all_cores(feed.where("order_ref <> ''"), "src_seq", LIGHT_TASK_BYTES).select(
             "src_seq",
             parent_ref("order_ref").alias("order_ref"),
+            F.expr("coalesce(invoice_reference, '') = '' AS is_uninvoiced"),
             F.when(F.expr(IS_HEADER), F.struct(*header_values(), *extra)).alias("header"),
             F.expr(IS_HEADER).alias("is_header"),
         )
@@ -94,7 +100,8 @@ def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
 
     (rows, positions), highest = concurrently(stored.spark, outline_feed, lambda: HighestIds.find(stored))
     headers = check_suppliers(rows.where("is_header").select("header.*"))
-    return OpenFeed(IdSource(positions, highest), headers, rows.where("NOT is_header").select("src_seq", "order_ref"))
+    line_refs = rows.where("NOT is_header").select("src_seq", "order_ref", "is_uninvoiced")
+    return OpenFeed(IdSource(positions, highest), headers, line_refs)
 
 
 def latest_suppliers(headers: DataFrame) -> DataFrame:
@@ -132,6 +139,22 @@ def check_lines(lines: DataFrame, orders: DataFrame, line_refs: DataFrame | None
     return with_problems(look_up(lines, orders, "order_ref", ORDER.key, "src_seq", line_refs), LINE_RULES)
 
 
+def with_match_counts(lines: DataFrame, orders: DataFrame, line_refs: DataFrame) -> DataFrame:
+    """Cleaned lines with their ``match_count``, the number of ``orders`` that have their reference.
+
+    ``line_refs`` holds all their references. Those without exactly one order are found there, so no other line moves.
+    """
+    sent, known = line_refs.selectExpr("order_ref", "true AS sent"), orders.selectExpr("order_ref", "true AS known")
+    unplaced = (
+        union_all([sent, known])
+        .groupBy("order_ref")
+        .agg(F.count("known").alias("match_count"), F.bool_or("sent").alias("sent"))
+        .where("sent AND match_count <> 1")
+        .drop("sent")
+    )
+    return join_in_place(lines, write_out(unplaced), "order_ref", "left", "src_seq").fillna({"match_count": 1})
+
+
 def check_new_lines(
     lines: DataFrame, orders: DataFrame, stored_claims: DataFrame, line_refs: DataFrame | None = None
 ) -> DataFrame:
@@ -145,3 +168,9 @@ def fan_out(lines: DataFrame, ids: IdSource) -> dict[Table, DataFrame]:
     linked = ids.assign(lines, LINE, INVOICE, INVOICE_LINE)
     invoiced = linked.where("invoice_reference IS NOT NULL")
     return {LINE: linked, INVOICE: invoiced, INVOICE_LINE: invoiced}
+
+
+def line_additions(lines: DataFrame, orders: DataFrame, feed: OpenFeed) -> dict[Table, DataFrame]:
+    """``fan_out`` for good lines that lack their ``order_id``. Only the order lines' own columns travel to fetch it."""
+    rows = fan_out(lines, feed.ids)
+    return {**rows, LINE: join_to_one(rows[LINE], orders, "order_ref", "left", "src_seq", like=feed.line_refs)}

@@ -1,5 +1,6 @@
 """Short ways to write down feed rows and stored rows. Every default is valid, and made up."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -73,6 +74,11 @@ def invoiced(order_ref="PO1-1", invoice_reference="INV1", **values):
     return line(order_ref, invoice_reference=invoice_reference, **{**billing, **values})
 
 
+def noise(seed, length):
+    """Made-up text that does not compress, so that it shows in the bytes shuffled."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def arrow_table(table, rows):
     """Dictionaries as a typed table. Rows without a key are numbered from 1."""
     filled = [{table.key: key, **_STORED_DEFAULTS.get(table, {}), **row} for key, row in enumerate(rows, start=1)]
