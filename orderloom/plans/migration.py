@@ -39,7 +39,7 @@ from orderloom.schema import (
     WAREHOUSE_TABLES,
     Table,
 )
-from orderloom.session import checkpoint, released_afterwards
+from orderloom.session import checkpoint, concurrently, released_afterwards
 from orderloom.sources.tables import Ledger, read_table
 from orderloom.sources.warehouse import Draft, Snapshot, Warehouse, scratch_warehouse
 
@@ -84,16 +84,36 @@ class _Load:
     def __init__(self, warehouse: Warehouse, feed: DataFrame):
         self.warehouse = warehouse
         self.feed = feed
-        opened = stages.open_feed(feed, warehouse.current)
-        self.ids, self.headers, self.line_refs = opened.ids, opened.headers, opened.line_refs
+        self.before = warehouse.current
+        self.opened = stages.open_feed(feed, self.before)
+        self.ids, self.headers, self.line_refs = self.opened.ids, self.opened.headers, self.opened.line_refs
 
     def run(self, to_run: Sequence[Stage]) -> Outcome:
-        steps = {Stage.SUPPLIERS: self.suppliers, Stage.ORDERS: self.orders, Stage.LINES: self.lines}
+        if Stage.LINES not in to_run:
+            return self._run_header_stages(to_run)
+        at = to_run.index(Stage.LINES)
+        # New orders have no stored lines, so the search for those need not wait for the header stages.
+        outcome, stored = concurrently(
+            self.warehouse.spark, lambda: self._run_header_stages(to_run[:at]), self._look_up_stored
+        )
+        if not outcome.succeeded:
+            return outcome
+        if refusal := self.lines(*stored):
+            return Outcome(Stage.LINES, refusal)
+        return self._run_header_stages(to_run[at:])
+
+    def _run_header_stages(self, to_run: Sequence[Stage]) -> Outcome:
+        steps = {Stage.SUPPLIERS: self.suppliers, Stage.ORDERS: self.orders}
         for stage in to_run:
-            if refusal := steps[stage](whole_ledger(self.warehouse.current)):
+            if stage in steps and (refusal := steps[stage](whole_ledger(self.warehouse.current))):
                 return Outcome(stage, refusal)
         return Outcome()
 
+    def _look_up_stored(self) -> tuple[DataFrame, DataFrame]:
+        ledger = whole_ledger(self.before)
+        parents = orders_referred_to(ledger.orders, self.line_refs)
+        return parents, stored_claims(ledger, parents)
+
     @contextmanager
     def _change(self) -> Iterator[Draft]:
         with self.warehouse.change() as draft:
@@ -115,15 +135,16 @@ class _Load:
                 draft.append({ORDER: self.ids.assign(orders, ORDER)})
         return refusal
 
-    def lines(self, ledger: Ledger) -> Refusal | None:
-        parents = orders_referred_to(ledger.orders, self.line_refs)
-        claimed = stored_claims(ledger, parents)
-        lines = checkpoint(stages.check_new_lines(clean_lines(self.feed), parents, claimed, self.line_refs))
+    def lines(self, stored_parents: DataFrame, claimed: DataFrame) -> Refusal | None:
+        new_orders = self.warehouse.current.read_beyond(self.before, ORDER)
+        parents = stored_parents.union(new_orders.select(*stored_parents.columns))
+        lines = checkpoint(stages.check_new_lines(clean_lines(self.feed), parents, claimed, self.opened))
         refusal = find_refusal(lines, "order_ref")
         if refusal is None:
             with self._change() as draft:
-                restore_orders(draft, lines)
-                draft.append(stages.fan_out(lines, self.ids))
+                additions = stages.line_additions(lines, parents, self.opened)
+                restore_orders(draft, additions[LINE])
+                draft.append(additions)
                 self.ids.highest.save(draft)
         return refusal
 

@@ -156,11 +156,12 @@ def with_match_counts(lines: DataFrame, orders: DataFrame, line_refs: DataFrame)
 
 
 def check_new_lines(
-    lines: DataFrame, orders: DataFrame, stored_claims: DataFrame, line_refs: DataFrame | None = None
+    lines: DataFrame, orders: DataFrame, stored_claims: DataFrame, feed: OpenFeed | None = None
 ) -> DataFrame:
-    """As ``check_lines``, but without repeats, whose values are never stored and so cannot do harm."""
-    placed = look_up(lines, orders, "order_ref", ORDER.key, "src_seq", line_refs)
-    return with_problems(drop_repeats(placed, stored_claims, exempt="match_count <> 1"), LINE_RULES)
+    """Cleaned lines with their ``problems``, but without repeats, whose values are never stored and so do no harm."""
+    counted = with_match_counts(lines, orders, feed.line_refs if feed else lines)
+    uninvoiced = feed.orders_with_uninvoiced_lines() if feed else None
+    return with_problems(drop_repeats(counted, stored_claims, "match_count <> 1", uninvoiced), LINE_RULES)
 
 
 def fan_out(lines: DataFrame, ids: IdSource) -> dict[Table, DataFrame]:
