@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.references import parent_ref
-from orderloom.operators.joins import join_to_few, mentioned_in, union_all
+from orderloom.operators.joins import is_small, join_to_few, join_to_one, mentioned_in, union_all
 from orderloom.operators.membership import KeyFilter
 from orderloom.plans.feed import IS_LINE
 from orderloom.session import checkpoint
@@ -27,6 +27,9 @@ LINE_IDENTITY = ("order_ref", "order_line_number", "order_line_description", "or
 LINE_KEY = (*LINE_IDENTITY, "invoice_reference")
 HAS_IDENTITY = " AND ".join(f"{name} IS NOT NULL" for name in LINE_IDENTITY)
 
+# From this share of all lines on, searching for their invoices costs more than joining the whole tables.
+MOST_SEARCHED_SHARE = 1 / 3
+
 
 def claims(lines: DataFrame) -> DataFrame:
     """One row per line and key that it claims. ``is_own`` marks the line's own key."""
@@ -50,9 +53,13 @@ def lines_of(ledger: Ledger, orders: DataFrame) -> DataFrame:
     return checkpoint(lines.select("order_line_id", *LINE_IDENTITY))
 
 
-def invoices_of(ledger: Ledger, stored_lines: DataFrame) -> DataFrame:
-    """The stored lines, once for each invoice that bills them, with that invoice's columns."""
-    links = ledger.invoice_lines.select("invoice_line_id", "order_line_id", "invoice_id")
+def invoices_of(ledger: Ledger, stored_lines: DataFrame, *extra: str) -> DataFrame:
+    """The stored lines, once for each invoice that bills them, with its columns and ``extra`` invoice line columns."""
+    links = ledger.invoice_lines.select("invoice_line_id", "order_line_id", "invoice_id", *extra)
+    if not is_small(links) and stored_lines.count() > MOST_SEARCHED_SHARE * ledger.lines.count():
+        billing = join_to_one(links, ledger.invoices, "invoice_id", row_id="invoice_line_id")
+        billed = join_to_one(billing, stored_lines, "order_line_id", row_id="invoice_line_id", like=links)
+        return billed.drop("invoice_line_id")
     billed = join_to_few(links, stored_lines, "order_line_id", row_id="invoice_line_id")
     return join_to_few(ledger.invoices, billed, "invoice_id", few_row_id="invoice_line_id").drop("invoice_line_id")
 

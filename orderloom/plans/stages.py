@@ -120,15 +120,18 @@ def new_orders(headers: DataFrame, orders: DataFrame) -> DataFrame:
     return rows_to_insert(orders, headers.drop(*SUPPLIER_DETAILS), "order_ref", "src_seq")
 
 
-def check_orders(headers: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Cleaned headers with their ``supplier_id`` and the ``problems`` of their order values."""
-    placed = look_up(headers.drop(*SUPPLIER_DETAILS), suppliers, "name", SUPPLIER.key, row_id="src_seq")
+def check_orders(headers: DataFrame, suppliers: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Cleaned headers with their ``supplier_id`` and the ``problems`` of their order values.
+
+    If the headers are costly to compute, ``like`` can give stored ones in which to look for hot suppliers.
+    """
+    placed = look_up(headers.drop(*SUPPLIER_DETAILS), suppliers, "name", SUPPLIER.key, "src_seq", like)
     return with_problems(placed, ORDER_RULES)
 
 
 def check_new_orders(headers: DataFrame, suppliers: DataFrame, orders: DataFrame) -> DataFrame:
     """As ``check_orders``, but only the headers that would become orders."""
-    return new_orders(check_orders(headers, suppliers), orders)
+    return check_orders(new_orders(headers, orders), suppliers, like=headers)
 
 
 def check_lines(lines: DataFrame, orders: DataFrame, line_refs: DataFrame | None = None) -> DataFrame:
