@@ -18,16 +18,30 @@ MAX_RANGES = 32
 
 _LONGEST_PREFIX = 20
 _SAMPLED_KEYS = 4096
+_WHOLE_NUMBERS = ("int", "bigint")
+# A gap of up to this share of the next range skips too little to repay more comparisons on every row.
+_NARROW_GAP = 0.5
+
+
+def _close_narrow_gaps(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    closed = []
+    for lowest, highest in sorted(ranges):
+        if closed and lowest - closed[-1][1] <= _NARROW_GAP * (highest - lowest):
+            closed[-1] = (closed[-1][0], max(closed[-1][1], highest))
+        else:
+            closed.append((lowest, highest))
+    return closed
 
 
 def key_ranges(rows: DataFrame, key: str, most: int = MAX_RANGES) -> list[tuple[Column, Column]]:
     """Up to ``most`` pairs of literals between which all non-null keys lie.
 
-    Keys are clustered by the longest prefix of their text that gives so few ranges.
+    Keys are clustered by the longest prefix of their text that gives so few ranges. Ranges of whole numbers that
+    nearly touch become one.
     """
     kind = dict(rows.dtypes)[key]
     text = F.col(key).cast("string")
-    if kind in ("int", "bigint"):
+    if kind in _WHOLE_NUMBERS:
         text = F.lpad(text, _LONGEST_PREFIX, "0")
     keys = rows.where(F.isnotnull(key)).select(F.col(key).alias("key"), text.substr(1, _LONGEST_PREFIX).alias("text"))
     # A prefix that is too fine for a few of the keys is too fine for all, and grouping by it would shuffle every key.
@@ -44,7 +58,10 @@ def key_ranges(rows: DataFrame, key: str, most: int = MAX_RANGES) -> list[tuple[
     )
     levels = (list(level) for _, level in groupby(clusters, attrgetter("_length")))
     *_, finest = [], *takewhile(lambda level: len(level) <= most, levels)
-    return [(F.lit(cluster.lowest).cast(kind), F.lit(cluster.highest).cast(kind)) for cluster in finest]
+    ranges = [(cluster.lowest, cluster.highest) for cluster in finest]
+    if kind in _WHOLE_NUMBERS:
+        ranges = _close_narrow_gaps((int(lowest), int(highest)) for lowest, highest in ranges)
+    return [(F.lit(lowest).cast(kind), F.lit(highest).cast(kind)) for lowest, highest in ranges]
 
 
 def in_ranges(column: str, ranges: Iterable[tuple[Column, Column]]) -> Column:

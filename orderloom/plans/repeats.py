@@ -75,8 +75,8 @@ def drop_repeats(
 ) -> DataFrame:
     """The cleaned lines that repeat neither a line with a lower ``src_seq`` nor a ``stored`` claim.
 
-    Lines with a null in their identity, or that meet the SQL condition ``exempt``, all stay. Given a filter of the
-    orders that have ``uninvoiced`` lines among them, the other orders' claims without an invoice are left out.
+    Lines with a null in their identity, or that meet the SQL condition ``exempt``, all stay. Given a filter on parts
+    of the identity that all ``uninvoiced`` lines pass, the claims without an invoice that fail it are left out.
     """
     details = F.struct(*(name for name in lines.columns if name not in LINE_KEY))
     sent = claims(lines).select(

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.references import parent_ref
+from orderloom.functions.text import empty_to_null
 from orderloom.operators.constraints import lookup_rules, only_when, readable_rule, text_rules, with_problems
 from orderloom.operators.ids import Positions
 from orderloom.operators.joins import join_in_place, join_to_one, look_up, union_all
 from orderloom.operators.membership import KeyFilter
 from orderloom.operators.merge import last_per_key, rows_to_insert, upsert
 from orderloom.operators.parallelism import LIGHT_TASK_BYTES, use_all_cores
-from orderloom.plans.feed import IS_HEADER, header_values
+from orderloom.plans.feed import IS_HEADER, IS_LINE, header_values
 from orderloom.plans.id_source import HighestIds, IdSource
 from orderloom.plans.repeats import drop_repeats
 from orderloom.schema import INVOICE, INVOICE_LINE, LINE, ORDER, SUPPLIER, SUPPLIER_DETAILS, Table
@@ -54,6 +55,7 @@ LINE_RULES = [
 ]
 
 _LOADS_MARK = "loads"
+_IS_UNINVOICED = "coalesce(invoice_reference, '') = ''"
 
 
 def load_count(tables: Snapshot) -> int:
@@ -73,15 +75,19 @@ def check_suppliers(headers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OpenFeed:
-    """A feed's source of ids, its headers after ``check_suppliers``, and each line's ``src_seq``, parent and kind."""
+    """A feed's source of ids, its headers after ``check_suppliers``, and each line's ``src_seq``, parent and kind.
+
+    Uninvoiced lines also have their description.
+    """
 
     ids: IdSource
     headers: DataFrame
     line_refs: DataFrame
 
     def orders_with_uninvoiced_lines(self) -> KeyFilter:
-        """A filter of their ``order_ref``."""
-        return KeyFilter(self.line_refs.where("is_uninvoiced"), ["order_ref"], self.line_refs)
+        """A filter of their ``order_ref``, each with the descriptions of those lines."""
+        keys = ["order_ref", "order_line_description"]
+        return KeyFilter(self.line_refs.where("is_uninvoiced"), keys, self.line_refs)
 
 
 def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
@@ -91,7 +97,8 @@ def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
         outlined = use_all_cores(feed.where("order_ref <> ''"), "src_seq", LIGHT_TASK_BYTES).select(
             "src_seq",
             parent_ref("order_ref").alias("order_ref"),
-            F.expr("coalesce(invoice_reference, '') = '' AS is_uninvoiced"),
+            F.expr(_IS_UNINVOICED).alias("is_uninvoiced"),
+            F.expr(f"if({IS_LINE} AND {_IS_UNINVOICED}, order_description, NULL) AS description"),
             F.when(F.expr(IS_HEADER), F.struct(*header_values(), *extra)).alias("header"),
             F.expr(IS_HEADER).alias("is_header"),
         )
@@ -100,7 +107,8 @@ def open_feed(feed: DataFrame, stored: Snapshot, *extra: Column) -> OpenFeed:
 
     (rows, positions), highest = concurrently(stored.spark, outline_feed, lambda: HighestIds.find(stored))
     headers = check_suppliers(rows.where("is_header").select("header.*"))
-    line_refs = rows.where("NOT is_header").select("src_seq", "order_ref", "is_uninvoiced")
+    description = empty_to_null("description").alias("order_line_description")
+    line_refs = rows.where("NOT is_header").select("src_seq", "order_ref", "is_uninvoiced", description)
     return OpenFeed(IdSource(positions, highest), headers, line_refs)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.catalog import query
 from orderloom.functions.display import format_count
 from orderloom.plans.audit_log import NO_SECOND_HIGHEST_ORDER, REPORT_FAILED, log_error
-from orderloom.reports.orders import ranked_order_details, summary_order, summary_rows
+from orderloom.reports.orders import invoice_display, ranked_order_details, summary_order, summary_rows, summary_section
 from orderloom.reports.suppliers import PERIOD_END, PERIOD_START, supplier_period_rows
 from orderloom.schema import LEDGER_TABLES, ORDER, SUPPLIER, Table
 from orderloom.session import checkpoint, concurrently, new_folder
@@ -72,8 +72,11 @@ _logger = logging.getLogger(__name__)
 
 
 def write_summary(warehouse: Warehouse, path: str) -> None:
-    """Write the order and invoice summary, newest order first."""
-    write_report(summary_rows(warehouse.current.ledger), SUMMARY_LAYOUT, summary_order(), path)
+    """Write the order and invoice summary, newest order first. An order's fields are laid out once for all its lines."""
+    of_order, of_invoice = SUMMARY_LAYOUT.split_at("invoice_reference")
+    rows = summary_rows(warehouse.current.ledger, order_text=of_order.line())
+    line = F.concat_ws(SUMMARY_LAYOUT.separator, "order_text", of_invoice.line(**invoice_display()))
+    write_report(rows, SUMMARY_LAYOUT, summary_order(), path, line=line, section=summary_section())
 
 
 def write_second_highest(warehouse: Warehouse, path: str) -> None:

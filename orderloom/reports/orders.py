@@ -27,12 +27,20 @@ SUMMARY_COLUMNS = (
     "invoice_status",
     "action",
 )
+# What a date, or its absence, leaves of a positive long.
+_ORDER_NUMBER_BITS = 30
 
 
-def summary_rows(ledger: Ledger) -> DataFrame:
-    """The order and invoice summary, unsorted, with the columns that ``summary_order`` sorts by.
+def invoice_display() -> dict[str, Column]:
+    """The summary's columns that follow from a line's ``invoice_amount`` and ``invoice_status``."""
+    return {"invoice_total_amount": format_amount("invoice_amount"), "action": action_for(F.col("invoice_status"))}
 
-    Names and order values are formatted once per supplier and order, before they are spread over lines.
+
+def summary_rows(ledger: Ledger, **per_order: Column) -> DataFrame:
+    """The order and invoice summary, unsorted, with the columns that ``summary_order`` and ``invoice_display`` read.
+
+    Names and order values are formatted once per supplier and order, before they are spread over lines. So are
+    any further columns that ``per_order`` derives from them.
     """
     names = ledger.suppliers.select("supplier_id", title_case("name").alias("supplier_name"))
     orders = ledger.link("supplier_id").join_parents(ledger.orders, names).select(
@@ -44,9 +52,9 @@ def summary_rows(ledger: Ledger) -> DataFrame:
         format_amount("order_total_amount").alias("order_total_amount"),
         F.col("status").alias("order_status"),
     )
-    shown = {"invoice_total_amount": format_amount("invoice_amount"), "action": action_for(F.col("invoice_status"))}
-    rows = ledger.link("order_id").join_parents(lines_with_invoices(ledger), orders).withColumns(shown)
-    return rows.select(*SUMMARY_COLUMNS, "order_date", "order_line_id", "invoice_line_id")
+    rows = ledger.link("order_id").join_parents(lines_with_invoices(ledger), orders.withColumns(per_order))
+    unshown = ("order_date", "order_line_id", "invoice_line_id", "invoice_amount")
+    return rows.withColumns(invoice_display()).select(*SUMMARY_COLUMNS, *unshown, *per_order)
 
 
 def summary_order() -> list[Column]:
@@ -54,6 +62,12 @@ def summary_order() -> list[Column]:
     return [F.desc("order_date"), *map(F.asc_nulls_last, ("order_number", "order_line_id", "invoice_line_id"))]
 
 
+def summary_section() -> Column:
+    """An order's date and number as one number that never falls along ``summary_order``. Very high numbers tie."""
+    age = F.coalesce(2**31 - 1 - F.unix_date("order_date").cast("long"), F.lit(2**32))
+    return F.shiftleft(age, _ORDER_NUMBER_BITS) + F.least("order_number", F.lit(2**_ORDER_NUMBER_BITS - 1))
+
+
 def summarise_orders(ledger: Ledger) -> DataFrame:
     """Every order line with its order, supplier, invoice and the action to take, newest order first."""
     return summary_rows(ledger).orderBy(*summary_order()).select(*SUMMARY_COLUMNS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,35 +43,56 @@ class Layout:
         titles = (cell.title.ljust(cell.width or 0)[: cell.width] for cell in self.cells)
         return self.title_separator.join(titles)
 
-    def line(self) -> Column:
-        """A row as one line of text. Line breaks inside values become spaces."""
-        line = F.concat_ws(self.separator, *(self._field(cell) for cell in self.cells))
-        return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    def line(self, **values: Column) -> Column:
+        """A row as one line of text, with any ``values`` in place of its columns. Their line breaks become spaces."""
+        fields = (self._field(cell, values.get(cell.column, cell.column)) for cell in self.cells)
+        return F.concat_ws(self.separator, *fields)
 
-    def text_of(self, column: str) -> Column:
+    def split_at(self, column: str) -> tuple[Layout, Layout]:
+        """The layouts of the fields before that of ``column``, and of the rest."""
+        at = [cell.column for cell in self.cells].index(column)
+        return replace(self, cells=self.cells[:at]), replace(self, cells=self.cells[at:])
+
+    def text_of(self, value: Column | str) -> Column:
         """A value as text, or the mark for a missing one."""
-        return F.coalesce(F.col(column).cast("string"), F.lit(self.missing))
+        return F.coalesce((F.col(value) if isinstance(value, str) else value).cast("string"), F.lit(self.missing))
 
-    def _field(self, cell: Cell) -> Column:
-        value = self.text_of(cell.column)
+    def _field(self, cell: Cell, value: Column | str) -> Column:
+        text = F.replace(F.replace(self.text_of(value), F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
         if cell.width is None:
-            return value
-        return (F.lpad if cell.right_aligned else F.rpad)(value, cell.width, " ")
-
-
-def write_report(rows: DataFrame, layout: Layout, order: Sequence[Column | str], path: str) -> None:
+            return text
+        # A single space would be copied once for every missing character.
+        return (F.lpad if cell.right_aligned else F.rpad)(text, cell.width, " " * cell.width)
+
+
+def write_report(
+    rows: DataFrame,
+    layout: Layout,
+    order: Sequence[Column | str],
+    path: str,
+    *,
+    line: Column | None = None,
+    section: Column | int = 0,
+) -> None:
     """Write the title, a rule and the sorted rows to a new folder.
 
     Rows that tie on ``order`` go to one task, so it should end in something close to unique.
+
+    Spark runs the last step of ``rows`` twice, first to choose the files' ranges. Costly formatting therefore belongs
+    in ``line``, which stands in for the layout's own and is computed once, after the sort.
+
+    ``section`` is a number from 0 up that never falls along ``order``. The more rows it tells apart, the faster
+    the sort is, since it looks into the rows only where their numbers tie.
     """
     heading = rows.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").alias("_section"), F.when(F.col("id") == 0, layout.title).otherwise(RULE).alias("_heading")
+        F.expr("id - 2 AS _section"), F.when(F.col("id") == 0, layout.title).otherwise(RULE).alias("_heading")
     )
-    report = rows.withColumn("_section", F.lit(2)).unionByName(heading, allowMissingColumns=True)
+    report = rows.withColumn("_section", F.lit(section)).unionByName(heading, allowMissingColumns=True)
     keys = ["_section", *order]
     file_limit = [MAX_FILES] if shuffle_partitions(rows) > MAX_FILES else []
     in_order = report.repartitionByRange(*file_limit, *keys).sortWithinPartitions(*keys)
-    in_order.select(F.coalesce("_heading", layout.line())).write.option("maxRecordsPerFile", LINES_PER_FILE).text(path)
+    text = F.coalesce("_heading", layout.line() if line is None else line)
+    in_order.select(text).write.option("maxRecordsPerFile", LINES_PER_FILE).text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
